@@ -1,0 +1,91 @@
+"""The scorecard's additive measures. Counts are of jobs, one per house; area and money cover every phase."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trowel.config import SNAPSHOT_DAY
+from trowel.functions.aggregates import sum_where
+from trowel.functions.calendar import week_index
+from trowel.functions.expressions import literal, named, within
+from trowel.functions.products import IS_SCORED
+from trowel.operators.joins import fill_gaps
+from trowel.operators.reshape import as_report
+from trowel.plans.core.hierarchy import UNIT
+from trowel.plans.core.payments import received_cash
+from trowel.plans.scorecard.events import Population, counted_population, weekly_events
+from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
+from trowel.sources.snapshot import Snapshot
+
+FUNNEL = ("sold", "collected", "built")
+
+FLOW_COLUMNS = """contracts_sold contracts_collected contracts_built sqme_sold sqme_collected sqme_built paint_sold
+    paint_collected paint_built paint_sqme_sold paint_sqme_collected paint_sqme_built sold_then_paid collected_today
+    floors_built plasters_built other_built builds_on_time builds_late revenue cash_received qa_measured
+    qa_passed""".split()
+
+
+def _measures(event: str, today: date) -> dict[str, str]:
+    """The aggregates that one kind of event feeds."""
+    happened = f"event = {literal(event)}"
+
+    def jobs(condition: str = "TRUE") -> str:
+        return f"count_if({happened} AND is_job AND {condition})"
+
+    volumes = {
+        f"contracts_{event}": jobs(),
+        f"sqme_{event}": sum_where("scored_sqme", happened),
+        f"paint_{event}": jobs("product = 'Paint'"),
+        f"paint_sqme_{event}": sum_where("sqme", f"{happened} AND product = 'Paint'"),
+    }
+    return {
+        "sold": {**volumes, "sold_then_paid": jobs("collected IS NOT NULL")},
+        "collected": {**volumes, "collected_today": jobs(f"collected = {literal(today)}")},
+        "built": {
+            **volumes,
+            "floors_built": jobs("product = 'Floor'"),
+            "plasters_built": jobs("product = 'Plaster'"),
+            "other_built": jobs(f"NOT {IS_SCORED}"),
+            "builds_on_time": jobs("build_on_time = 1"),
+            "builds_late": jobs("build_on_time = 0"),
+            "revenue": sum_where("value", happened),
+        },
+        "checked": {"qa_measured": jobs(), "qa_passed": jobs("qa_passed")},
+        "backlog": {"collected_not_built": jobs()},
+    }[event]
+
+
+def contract_totals(grid: Grid, population: Population, events: Collection[str]) -> DataFrame:
+    """The measures of ``events`` for each place and period that has any.
+
+    Contracts are reduced to unit-weeks before they are repeated over places and periods.
+    """
+    measures = {name: total for event in events for name, total in _measures(event, grid.snapshot.today).items()}
+    weekly = weekly_events(grid, population, events).groupBy(*UNIT, "week").agg(*named(**measures))
+    return grid.add_up(weekly, stocks=["collected_not_built"])
+
+
+def cash_totals(grid: Grid) -> DataFrame:
+    """Cash received per place and period. It is dated by payment, and is never a stand-in for revenue."""
+    weekly = (
+        received_cash(grid.snapshot)
+        .where(f"NOT is_contractor AND {within('paid_on', grid.first_week.start, grid.last_week.end)}")
+        .groupBy(*UNIT, *named(week=week_index("paid_on")))
+        .agg(*named(cash_received="sum(amount)"))
+    )
+    return grid.add_up(weekly)
+
+
+def scorecard_flows(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+    """Sales, collections, builds, revenue, cash and quality for every place and period this year.
+
+    Weeks add up to their sets, and units to the places above them.
+    """
+    snapshot = Snapshot(spark, data_dir, today)
+    grid = Grid.year_to_date(snapshot)
+    contracts = contract_totals(grid, counted_population(snapshot), [*FUNNEL, "checked"])
+    flows = fill_gaps(grid.spine(), PLACE_PERIOD, contracts, cash_totals(grid))
+    return as_report(flows, [*PLACE_PERIOD, *FLOW_COLUMNS])

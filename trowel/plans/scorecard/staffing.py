@@ -1,0 +1,139 @@
+"""Targets spread over periods, and the people that each place lacks to meet them."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trowel import config
+from trowel.functions.aggregates import sum_where, sums
+from trowel.functions.calendar import week_index
+from trowel.functions.countries import ESTABLISHMENT, IN_TERRITORY_COUNTRY
+from trowel.functions.expressions import named, within
+from trowel.functions.numbers import at_least_zero, ratio
+from trowel.operators.reshape import as_report, derive, fan_out, zero_filled
+from trowel.periods import WEEKS_IN_MONTH
+from trowel.plans.core.budgets import budget_entries
+from trowel.plans.core.hierarchy import OWN_PLACE, UNIT, WIDER_PLACES, in_scope, spread_to_places
+from trowel.plans.core.targets import monthly_targets
+from trowel.plans.scorecard.events import counted_population
+from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
+from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
+from trowel.sources.snapshot import Snapshot
+
+_WEEK_SHARE = 1 / WEEKS_IN_MONTH
+
+# Aggregates from units to places. A target with nothing to sum stays null, which is not the same as a target of 0.
+_TARGETS = {
+    "n_targeted": "count(unit)",
+    **sums(["build_target", "sqme_target"]),
+    "sales_target": f"sum(build_target * {config.SALES_UPLIFT})",
+    "sqme_sales_target": f"sum(sqme_target * {config.SALES_UPLIFT})",
+    "min_masons": "sum(min_masons)",
+    "min_csos": "DOUBLE(sum(min_csos))",
+}
+
+# Gaps are floored per unit before they are summed: a spare mason in one unit builds nothing in another.
+_EXPECTED_BUILDS = "sum(standard * working)"
+_SHORTFALLS = {
+    "masons_to_hire": f"sum({at_least_zero('mason_gap')})",
+    "territories_short": "count_if(mason_gap > 0)",
+    "csos_short": f"DOUBLE(sum({at_least_zero('cso_gap')}))",
+    "units_short_csos": "count_if(cso_gap > 0)",
+    "expected_builds": _EXPECTED_BUILDS,
+    "usual_builds_per_mason": "coalesce({}, {})".format(
+        ratio(_EXPECTED_BUILDS, sum_where("working", "standard IS NOT NULL")), ratio("sum(standard)", "count(standard)")
+    ),
+}
+
+TARGET_COLUMNS = ["has_targets", *_TARGETS]
+SHORTFALL_COLUMNS = list(_SHORTFALLS)
+
+
+def _over_weeks(grid: Grid, monthly_rows: DataFrame) -> DataFrame:
+    """Repeat monthly figures for each of the month's weeks in each period of the grid."""
+    in_window = monthly_rows.where(within("month", grid.first_week.month, grid.last_week.month))
+    weeks = f"sequence({week_index('month')}, {week_index('last_day(month)')})"
+    return grid.over_periods(in_window.selectExpr("* EXCEPT (month)", f"explode({weeks}) AS week"))
+
+
+def unit_needs(grid: Grid) -> DataFrame:
+    """Each targeted unit's targets per period.
+
+    A week takes a quarter of its own month's volumes. The people needed are a level, so they are averaged.
+    """
+    return (
+        _over_weeks(grid, grid.in_units(monthly_targets(grid.snapshot).drop("district", "manager")))
+        .groupBy(*UNIT, "district", "manager", "month", "week_key", "n_weeks")
+        .agg(
+            *named(
+                build_target=f"CAST(sum(build_target * {_WEEK_SHARE}) AS DECIMAL(26, 11))",
+                sqme_target=f"CAST(sum(sqme_target * {_WEEK_SHARE}) AS DECIMAL(26, 11))",
+                min_masons="avg(min_productive_masons)",
+                min_csos=ESTABLISHMENT,
+                standard=f"CAST(avg(min_build_productivity) * TINYINT(n_weeks) * {_WEEK_SHARE} AS DECIMAL(24, 15))",
+            )
+        )
+        .drop("n_weeks")
+    )
+
+
+def place_targets(grid: Grid) -> DataFrame:
+    """The targets of each place and period that has any."""
+    return spread_to_places(unit_needs(grid)).groupBy(*PLACE_PERIOD).agg(*named(**_TARGETS))
+
+
+def revenue_targets(grid: Grid) -> DataFrame:
+    """Revenue is budgeted by branch, which in Rwanda is the district. Territories and managers have no figure."""
+    budgets = budget_entries(grid.snapshot).where("metric = 'revenue' AND branch IS NOT NULL")
+    places = [
+        {"level": f"IF({IN_TERRITORY_COUNTRY}, 'district', 'branch')", "name": "branch"},
+        {"level": "'country'", "name": "country"},
+    ]
+    placed = fan_out(in_scope(budgets, country=grid.country), ["country", "month", "figure"], places)
+    return _over_weeks(grid, placed).groupBy(*PLACE_PERIOD).agg(*named(revenue_target=f"sum(figure * {_WEEK_SHARE})"))
+
+
+def staffing(grid: Grid, people: DataFrame) -> DataFrame:
+    """The headcounts in ``people`` together with each place's targets and shortfalls.
+
+    Gaps are measured on unit rows and carried up to the wider places, while every row keeps its own headcounts. One
+    aggregation does both, so the costly headcounts are computed once.
+    """
+    rows = derive(
+        derive(unit_needs(grid), **OWN_PLACE).join(people, PLACE_PERIOD, "full"),
+        own_level="level",
+        working="INT(coalesce(masons_on_timesheet, 0))",
+        mason_gap="min_masons - coalesce(masons_total, 0)",
+        cso_gap="min_csos - coalesce(csos_active, 0)",
+    )
+    own_counts = {column: sum_where(column, "level = own_level") for column in HEADCOUNTS}
+    return (
+        fan_out(rows, ["* EXCEPT (level, name)"], [{"level": "level", "name": "name"}, *WIDER_PLACES])
+        .where("name IS NOT NULL")
+        .groupBy(*PLACE_PERIOD)
+        .agg(*named(**own_counts, **_TARGETS, **_SHORTFALLS))
+    )
+
+
+def with_targets(spine: DataFrame, targets: DataFrame) -> DataFrame:
+    """Attach ``place_targets`` or ``staffing`` to spine rows. Missing counts read 0; missing targets stay null."""
+    counts = {*HEADCOUNTS, "n_targeted", "territories_short", "units_short_csos"}
+    joined = zero_filled(spine.join(targets, PLACE_PERIOD, "left"), filter(counts.__contains__, targets.columns))
+    return derive(joined, has_targets="n_targeted > 0")
+
+
+def scorecard_targets(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Monthly build, area, headcount and revenue targets spread over every place and period this year."""
+    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
+    targets = with_targets(grid.spine(), place_targets(grid)).join(revenue_targets(grid), PLACE_PERIOD, "left")
+    return as_report(targets, [*PLACE_PERIOD, *TARGET_COLUMNS, "revenue_target"])
+
+
+def staffing_shortfall(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Masons and sellers to hire in every place and period this year, and the output expected of those at work."""
+    snapshot = Snapshot(spark, data_dir, today)
+    grid = Grid.year_to_date(snapshot)
+    people = headcounts(grid, counted_population(snapshot), places=[OWN_PLACE])
+    return as_report(with_targets(grid.spine(), staffing(grid, people)), [*PLACE_PERIOD, *SHORTFALL_COLUMNS])
