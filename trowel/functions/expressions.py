@@ -62,10 +62,10 @@ def first_label(rules: Mapping[object, str], otherwise: object = None) -> str:
     return first_match(((condition, literal(label)) for label, condition in rules.items()), literal(otherwise))
 
 
-def lookup(expression: str, table: Mapping[object, object], otherwise: object = None) -> str:
-    """Translate ``expression`` through a short table of constants."""
-    rules = ((f"{expression} = {literal(key)}", literal(value)) for key, value in table.items())
-    return first_match(rules, literal(otherwise))
+def lookup(expression: str, table: Mapping[object, object]) -> str:
+    """Translate ``expression`` through a short table of constants; null if it is not in the table."""
+    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in table.items())
+    return f"try_element_at(map({entries}), {expression})"
 
 
 def record(**fields: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trowel.functions.expressions import named
+from trowel.operators.joins import attach
 from trowel.operators.reshape import fan_out
 from trowel.session import checkpointed
 
@@ -92,19 +93,15 @@ def _close_loops(state: DataFrame) -> DataFrame:
         .groupBy(*named(on_loop="loop"))
         .agg(*named(loop_members="count(*)", loop_total="sum(weight)"))
     )
-    return (
-        state.selectExpr("*", "IF(is_landing, loop, node) AS on_loop")
-        .join(loops, "on_loop", "left")
-        .select(
-            "node",
-            "weight",
-            *named(
-                top="IF(loop IS NULL, top, NULL)",
-                depth="IF(loop IS NULL, depth, NULL)",
-                members="coalesce(loop_members, members)",
-                total="coalesce(loop_total, total)",
-            ),
-        )
+    return attach(state.selectExpr("*", "IF(is_landing, loop, node) AS on_loop"), loops, ["on_loop"]).select(
+        "node",
+        "weight",
+        *named(
+            top="IF(loop IS NULL, top, NULL)",
+            depth="IF(loop IS NULL, depth, NULL)",
+            members="coalesce(loop_members, members)",
+            total="coalesce(loop_total, total)",
+        ),
     )
 
 
@@ -129,12 +126,12 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each node's greater neighbours to its smallest one."""
     smallest = _smallest_neighbours(links).withColumnRenamed("node", "other")
-    return links.join(smallest, "other", "left").selectExpr("node", "coalesce(smallest, other) AS other")
+    return attach(links, smallest, ["other"]).selectExpr("node", "coalesce(smallest, other) AS other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Reattach each node and its smaller neighbours to the smallest of them."""
-    attached = links.join(_smallest_neighbours(links), "node")
+    attached = attach(links, _smallest_neighbours(links), ["node"])
     return attached.selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other").distinct()
 
 

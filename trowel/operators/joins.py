@@ -21,6 +21,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, among which one key may be hot, to a ``summary`` that was aggregated by ``keys``.
+
+    In a plain join Spark would reuse the summary's partitioning, and adaptive execution can only split a skewed
+    partition when both sides come straight from a shuffle. Null-safe keys hash differently and so get one. Null keys
+    still match nothing.
+    """
+    return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
+
+
 def fill_gaps(spine: DataFrame, keys: Sequence[str], *actuals: DataFrame) -> DataFrame:
     """Attach sparse ``actuals`` to every row of ``spine``, with 0 where nothing happened."""
     for sparse in actuals:

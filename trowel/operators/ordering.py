@@ -1,7 +1,8 @@
-"""Ranks, running totals and medians inside groups that are too large for one task.
+"""Ranks, running totals and medians inside groups that may be too large for one task.
 
 Reports rank within a country, and there are three of them, so an ordinary window would sort a third of the data on
-one core. Here the rows are range-partitioned instead, which spreads a large group over as many slices as it needs.
+one core. That is only done for groups known to be small. Otherwise the rows are range-partitioned, which spreads a
+large group over as many slices as it needs.
 """
 
 from __future__ import annotations
@@ -18,56 +19,70 @@ from trowel.session import checkpointed
 
 Order = Sequence[Column | str]
 
+# The most rows of one group that a single task may sort.
+MAX_WINDOW_ROWS_SETTING = "spark.trowel.maxWindowRows"
+_MAX_WINDOW_ROWS = 250_000
 
-def running_total(df: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
+
+def running_total(
+    df: DataFrame, groups: Sequence[str], order: Order, weight: str, largest_group: int | None = None
+) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to each row of its group, and ``group_total``.
 
-    ``order`` must leave no ties within a group. Each slice is summed on its own, and a group that spans several
-    slices gets the sums of its other slices added. Range boundaries come from a sample, so the slices are
-    checkpointed: both readers then see the same ones, whichever executors are lost in between.
+    ``order`` must leave no ties within a group. ``largest_group`` is a proven bound on a group's rows, if any.
     """
-    sliced = df.repartitionByRange(*groups, *order)
-    sliced = checkpointed(derive(sliced, _slice="spark_partition_id()", _weight=weight))
-    part = [*groups, "_slice"]
+    limit = int(df.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS)))
+    if largest_group is not None and largest_group <= limit:
+        return _windowed_total(df, groups, order, weight)
+    return _sliced_total(df, groups, order, weight)
 
-    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*named(_sum="sum(_weight)"))
-        .select(
-            *part,
-            *named(
-                _before=f"sum(_sum) OVER ({group} ORDER BY _slice) - _sum",
-                _elsewhere=f"sum(_sum) OVER ({group}) - _sum",
-                _slices=f"count(*) OVER ({group})",
-            ),
-        )
-        .where("_slices > 1")
+
+def _windowed_total(df: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
+    total, in_order = F.expr(f"sum({weight})"), Window.partitionBy(*groups).orderBy(*order)
+    frames = {"running": Window.currentRow, "group_total": Window.unboundedFollowing}
+    return df.withColumns(
+        {name: total.over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()}
     )
 
-    in_order = Window.partitionBy(*part).orderBy(*order)
-    local = sliced.withColumns(
-        {
-            "_running": F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_total": F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+
+def _sliced_total(df: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
+    """Sum each slice on its own, and give a group that spans several slices the sums of its other ones.
+
+    Range boundaries come from a sample, so the slices are checkpointed. Both readers then see the same ones,
+    whichever executors are lost in between.
+    """
+    sliced = checkpointed(derive(df.repartitionByRange(*groups, *order), _slice="spark_partition_id()"))
+    part = [*groups, "_slice"]
+    group = f"PARTITION BY {', '.join(groups)}"
+    carried = derive(
+        sliced.groupBy(*part).agg(*named(_sum=f"sum({weight})")),
+        _before=f"sum(_sum) OVER ({group} ORDER BY _slice) - _sum",
+        _elsewhere=f"sum(_sum) OVER ({group}) - _sum",
+        _slices=f"count(*) OVER ({group})",
     )
     # Only a slice's first and last group can reach beyond it, so at most two rows per slice are broadcast.
-    return join_null_safe(local, F.broadcast(carried), part, "left").select(
-        *df.columns, *named(running="_running + coalesce(_before, 0)", group_total="_total + coalesce(_elsewhere, 0)")
+    spanning = F.broadcast(carried.where("_slices > 1"))
+    return join_null_safe(_windowed_total(sliced, part, order, weight), spanning, part, "left").select(
+        *df.columns,
+        *named(running="running + coalesce(_before, 0)", group_total="group_total + coalesce(_elsewhere, 0)"),
     )
 
 
-def number_rows(df: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, groups: Sequence[str], order: Order, name: str, largest_group: int | None = None
+) -> DataFrame:
     """Add the column ``name``, numbering each group's rows from 1."""
-    return running_total(df, groups, order, "1").withColumnRenamed("running", name).drop("group_total")
+    numbered = running_total(df, groups, order, "1", largest_group)
+    return numbered.selectExpr("* EXCEPT (running, group_total)", f"running AS {name}")
 
 
-def shared_ranks(df: DataFrame, groups: Sequence[str], score: str, name: str) -> DataFrame:
+def shared_ranks(
+    df: DataFrame, groups: Sequence[str], score: str, name: str, largest_group: int | None = None
+) -> DataFrame:
     """One row per group and score, with 1 plus the number of the group's rows that score higher."""
     levels = df.groupBy(*groups, score).agg(*named(_rows="count(*)"))
-    ranked = running_total(levels, groups, [F.desc(score)], "_rows")
-    return ranked.select(*groups, score, *named(**{name: "running - _rows + 1"}))
+    ranked = running_total(levels, groups, [F.desc(score)], "_rows", largest_group)
+    return ranked.selectExpr(*groups, score, f"running - _rows + 1 AS {name}")
 
 
 def top_rows(df: DataFrame, groups: Sequence[str], order: Order, size: int, name: str) -> DataFrame:

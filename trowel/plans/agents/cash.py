@@ -12,6 +12,7 @@ from trowel.functions.calendar import month_of
 from trowel.functions.countries import ESTABLISHMENT, IN_OPERATING_COUNTRY
 from trowel.functions.expressions import literal, named, only_if, within
 from trowel.functions.numbers import ratio
+from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive, fan_out, stack
 from trowel.periods import Week, month_start
 from trowel.plans.core.budgets import budget_entries
@@ -64,7 +65,7 @@ def seller_days(snapshot: Snapshot) -> DataFrame:
         .groupBy("country", "month", *named(unit="branch"))
         .agg(*named(weekly_cash_target=f"{ratio('sum(figure)', ESTABLISHMENT)} / {config.WEEKS_PER_MONTH}"))
     )
-    return days.join(targets, ["country", "unit", "month"], "left")
+    return attach(days, targets, ["country", "unit", "month"])
 
 
 def daily_cash_report(snapshot: Snapshot) -> DataFrame:

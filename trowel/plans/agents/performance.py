@@ -15,6 +15,7 @@ from trowel.functions.expressions import first_label, literal, named, one_of, on
 from trowel.functions.numbers import ratio, settled
 from trowel.functions.products import IS_RETAIL, IS_SCORED
 from trowel.functions.text import mentions
+from trowel.operators.joins import attach
 from trowel.operators.ordering import shared_ranks
 from trowel.operators.reshape import as_report, derive
 from trowel.periods import month_start
@@ -79,8 +80,8 @@ def _with_territory_targets(snapshot: Snapshot, months: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(*named(nearest="min(target_month)"))
     )
-    dated = derive(months.join(served, "month", "left"), target_month="coalesce(nearest, month)")
-    return dated.join(targets, ["territory", "target_month"], "left")
+    dated = derive(attach(months, served, ["month"]), target_month="coalesce(nearest, month)")
+    return attach(dated, targets, ["territory", "target_month"])
 
 
 def territory_performance(snapshot: Snapshot) -> DataFrame:
@@ -141,12 +142,10 @@ def branch_performance(snapshot: Snapshot) -> DataFrame:
         collected=unless_before_signing(gate_reached),
         is_donated=f"value <= 0 OR {mentions('product_text', [config.DONATION_KEYWORD])}",
     )
-    months = (
-        derive(_seller_months(snapshot, contracts, "sales_branch", _branch_measures()), branch="usual.name")
-        .join(derive(sales_branch_targets(snapshot), is_targeted="TRUE"), ["country", "branch", "month"], "left")
-    )
+    months = derive(_seller_months(snapshot, contracts, "sales_branch", _branch_measures()), branch="usual.name")
+    targets = derive(sales_branch_targets(snapshot), is_targeted="TRUE")
     return derive(
-        _against_standards(months),
+        _against_standards(attach(months, targets, ["country", "branch", "month"])),
         has_targets="is_targeted <=> TRUE",
         branch="coalesce(branch, 'Unassigned')",
         home_branch="coalesce(home.name, 'Unassigned')",
@@ -197,7 +196,8 @@ def agent_standing(spark: SparkSession, data_dir: str, today: date = config.SNAP
         then = f"month = {literal(month)}"
         return f"IF(bool_or({then}), max(month_score) FILTER (WHERE {then}), 0D)"
 
-    recent = territory_performance(Snapshot(spark, data_dir, today)).where(f"month >= {literal(months[-1])}")
+    snapshot = Snapshot(spark, data_dir, today)
+    recent = territory_performance(snapshot).where(f"month >= {literal(months[-1])}")
     league = checkpointed(
         derive(recent, month_score="pct_sales_productivity")
         .groupBy("cso_id")
@@ -211,10 +211,11 @@ def agent_standing(spark: SparkSession, data_dir: str, today: date = config.SNAP
             )
         )
     )
-    ranks = shared_ranks(league.where("territory IS NOT NULL AND merit IS NOT NULL"), ["territory"], "merit", "territory_rank")
+    competing = league.where("territory IS NOT NULL AND merit IS NOT NULL")
+    ranks = shared_ranks(competing, ["territory"], "merit", "territory_rank", snapshot.row_count("contracts"))
     standings = {label: f"merit >= {cut}" for cut, label in config.STANDINGS} | {config.LOWEST_STANDING: "merit IS NOT NULL"}
     table = derive(
-        league.join(ranks, ["territory", "merit"], "left"),
+        attach(league, ranks, ["territory", "merit"]),
         standing=first_label(standings),
         is_declining=f"(merit < {settled('score_1')} AND {settled('score_1')} < {settled('score_2')}) <=> TRUE",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.functions.aggregates import sums
 from trowel.functions.countries import IN_OPERATING_COUNTRY
 from trowel.functions.expressions import first_label, literal, named
-from trowel.operators.reshape import as_report, derive, stack
+from trowel.operators.reshape import as_report, stack
 from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.core.hierarchy import UNIT, known_units
 from trowel.plans.core.labour import LINE_PAY, subtotals_by_unit

@@ -57,7 +57,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = con
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the change feed restates the monthly revenue already reported, and through how many contracts."""
     snapshot = Snapshot(spark, data_dir)
-    versions = describe_contracts(stack(snapshot.table("contracts"), snapshot.table("contract_changes")))
+    versions = describe_contracts(stack(snapshot.table("contracts"), snapshot.table("contract_changes")), *VERSION_ORDER)
     booking = only_if(EARNS_REVENUE, record(cell=record(country="country", month=month_of("completed")), value="value"))
     contracts = (
         derive(versions.join(location_places(snapshot), "location_id", "left"), booking=booking)

@@ -20,11 +20,12 @@ from trowel.operators.ordering import number_rows
 from trowel.operators.reshape import as_report, derive
 from trowel.operators.series import block_sums, over_series, with_streak
 from trowel.plans.capacity.constraints import current_planning_grid, planning_population
-from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE
+from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE, most_units
 from trowel.plans.core.labour import weekly_labour
 from trowel.plans.scorecard.flows import FUNNEL, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.staffing import place_targets
+from trowel.sources.snapshot import Snapshot
 
 # The weekly figure behind each block sum.
 _SUMMED = {
@@ -110,7 +111,7 @@ def with_crew_alerts(blocks: DataFrame, weeks: Grid) -> DataFrame:
     )
 
 
-def with_focus(blocks: DataFrame) -> DataFrame:
+def with_focus(snapshot: Snapshot, blocks: DataFrame) -> DataFrame:
     """Add the focus list: each week, the units of each manager (or country) that are furthest behind on area."""
     gaps = derive(
         blocks,
@@ -119,7 +120,7 @@ def with_focus(blocks: DataFrame) -> DataFrame:
     )
     peers = ["country", "level", "manager", "week"]
     listed = derive(
-        number_rows(gaps, peers, [F.desc_nulls_last("full_gap"), "name"], "position"),
+        number_rows(gaps, peers, [F.desc_nulls_last("full_gap"), "name"], "position", most_units(snapshot)),
         focus_rank=only_if(IS_UNIT_LEVEL, "position"),
         is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
     )
@@ -137,4 +138,4 @@ def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNA
 def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each week's four units per manager furthest behind target, how long they have been so, and their weakest link."""
     weeks = complete_weeks(current_planning_grid(spark, data_dir, today))
-    return as_report(with_focus(output_blocks(weeks)), [*PLACE, "week_end", *FOCUS_COLUMNS])
+    return as_report(with_focus(weeks.snapshot, output_blocks(weeks)), [*PLACE, "week_end", *FOCUS_COLUMNS])

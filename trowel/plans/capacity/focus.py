@@ -10,6 +10,7 @@ from trowel import config
 from trowel.functions.calendar import week_index, week_label
 from trowel.functions.expressions import first_match, literal, lookup, within
 from trowel.functions.numbers import ratio
+from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive
 from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
@@ -139,13 +140,13 @@ def with_sentences(rows: DataFrame) -> DataFrame:
 def planning_page(grid: Grid) -> DataFrame:
     """Everything that the planning page shows for each place and week set of ``grid``."""
     weeks = complete_weeks(grid)
-    blocks = with_focus(with_crew_alerts(output_blocks(weeks), weeks))
+    blocks = with_focus(grid.snapshot, with_crew_alerts(output_blocks(weeks), weeks))
     lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
     approvals = weekly_approvals(lines).selectExpr("country", f"{week_index('week_start')} AS last_week", "approval_rate")
     rows = with_latest_block(with_diagnosis(constrained_rows(grid)), blocks, weeks)
     flags = ("is_focus", "is_new_focus", "trig_masons", "trig_earnings")
     page = derive(
-        with_sentences(rows).join(approvals, ["country", "last_week"], "left"),
+        attach(with_sentences(rows), approvals, ["country", "last_week"]),
         week_label=f"IF(is_single_week, {week_label('period_start')}, 'W' || array_join(split(week_key, ''), '+W'))",
         is_current_week="is_single_week AND NOT is_complete",
         sqme_gap_prev_4w="sqme_target_prev_4w - sqme_built_prev_4w",

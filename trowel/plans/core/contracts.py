@@ -8,7 +8,7 @@ from trowel import config
 from trowel.functions.expressions import literal, named, one_of
 from trowel.functions.numbers import amount
 from trowel.functions.products import IS_SCORED, product_class, register_product_class, weighted_area
-from trowel.operators.reshape import as_report, derive
+from trowel.operators.reshape import as_report, derive, derive_once
 from trowel.plans.core.people import person_names, with_supervisor_name
 from trowel.plans.core.places import location_places, sales_places
 from trowel.sources.snapshot import Snapshot, shared_plan
@@ -18,7 +18,6 @@ _CRM_FIELDS = {
     "contract_id": "id",
     "contract_name": "name",
     "contract_type": "type_c",
-    "phase": "phase_c",
     "location_id": "umudugudu_c",
     "own_country": "country_c",
     "cso_id": "signed_by_employee_c",
@@ -57,6 +56,9 @@ _CRM_FIELDS = {
     "is_contractor": "record_type <=> 'Contractor'",
 }
 
+_KEPT_FIELDS = """stage_name associated_project_status build_on_time close_date customer_name customer_phone
+    customer_mobile_phone""".split()
+
 # Of several versions of a contract the greatest in this order stands. The stored row has no change id, so on equal
 # sync times a change beats it.
 VERSION_ORDER = ("synced_at", "change_id")
@@ -70,18 +72,19 @@ def unless_before_signing(day: str) -> str:
     return f"IF({day} < signed, NULL, {day})"
 
 
-def describe_contracts(crm_rows: DataFrame) -> DataFrame:
-    """Add business names and the shared definitions to rows of the contracts table.
+def describe_contracts(crm_rows: DataFrame, *also_keep: str) -> DataFrame:
+    """Rows of the contracts table under business names, with the shared definitions.
 
     A *job* is a first-phase contract. *Open* contracts are live and neither lost nor mere leads; the *master* ones
     are also signed since records begin. ``is_live``, ``is_open`` and ``is_master`` are null where a field they need
     is, which keeps them plain enough to reach the Parquet reader as filters.
     """
+    fields = (f"{field} AS {name}" for name, field in _CRM_FIELDS.items())
+    classified = derive_once(crm_rows, product=product_class(_CRM_FIELDS["product_text"]))
     return derive(
-        derive(crm_rows, **_CRM_FIELDS),
+        classified.selectExpr(*_KEPT_FIELDS, *also_keep, "product", *fields),
         is_open=f"is_live AND NOT {one_of('stage_name', config.NOT_OPEN_STAGES)}",
         is_master=f"is_open AND signed >= {literal(config.RECORDS_SINCE)}",
-        product=product_class("product_text"),
         sqme=weighted_area("area", "product = 'Floor'"),
         scored_sqme=f"IF({IS_SCORED}, sqme, 0)",
         collected=unless_before_signing(GATE_MILESTONE),

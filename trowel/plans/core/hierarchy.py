@@ -10,8 +10,9 @@ from trowel import config
 from trowel.functions.aggregates import latest
 from trowel.functions.countries import IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import literal, named, only_if
-from trowel.operators.reshape import as_report, fan_out
-from trowel.plans.core.targets import monthly_targets, territory_sheets
+from trowel.operators.joins import attach
+from trowel.operators.reshape import as_report, fan_out, stack
+from trowel.plans.core.targets import branch_plan, territory_sheets, to_recipients
 from trowel.sources.snapshot import Snapshot, shared_plan
 
 UNIT = ["country", "unit"]
@@ -32,15 +33,16 @@ Places = Sequence[Mapping[str, str]]
 @shared_plan
 def known_units(snapshot: Snapshot) -> DataFrame:
     """Every unit that has had a target. A territory's latest district and manager hold for all of its history."""
+
+    def newest(column: str, missing: str) -> str:
+        return only_if(IN_TERRITORY_COUNTRY, f"coalesce(max(struct(month, {column})).{column}, {literal(missing)})")
+
+    territories = to_recipients(territory_sheets(snapshot), config.TARGET_REALLOCATION)
+    branches = branch_plan(snapshot).where("metric = 'builds'").selectExpr("country", "branch AS unit")
     return (
-        monthly_targets(snapshot)
+        stack(territories, branches)
         .groupBy(*UNIT)
-        .agg(
-            *named(
-                district=only_if(IN_TERRITORY_COUNTRY, "coalesce(max_by(district, month), 'Unknown')"),
-                manager=only_if(IN_TERRITORY_COUNTRY, "coalesce(max_by(manager, month), 'Unassigned')"),
-            )
-        )
+        .agg(*named(district=newest("district", "Unknown"), manager=newest("manager", "Unassigned")))
     )
 
 
@@ -56,7 +58,12 @@ def units_with_region(snapshot: Snapshot) -> DataFrame:
         .groupBy("manager")
         .agg(*named(region=f"IF({first_wins}, {literal(first_region)}, {literal(second_region)})"))
     )
-    return units.join(regions, "manager", "left")
+    return attach(units, regions, ["manager"])
+
+
+def most_units(snapshot: Snapshot) -> int:
+    """An upper bound on the number of known units, and so on the places of any one level."""
+    return snapshot.row_count("unit_targets", "budget_plans") + len(config.TARGET_REALLOCATION.shares)
 
 
 def spread_to_places(unit_rows: DataFrame, places: Places = ALL_PLACES) -> DataFrame:
@@ -82,5 +89,5 @@ def place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each managed unit to every place that contains it, with the place's size and the unit's region."""
     snapshot = Snapshot(spark, data_dir)
     sizes = spread_to_places(known_units(snapshot)).groupBy(*PLACE).agg(*named(n_units="count(*)"))
-    members = spread_to_places(units_with_region(snapshot)).join(sizes, PLACE)
+    members = attach(spread_to_places(units_with_region(snapshot)), sizes, PLACE)
     return as_report(members, [*PLACE, "unit", "n_units", "region"])

@@ -8,6 +8,7 @@ from trowel import config
 from trowel.functions.countries import IN_BRANCH_COUNTRY, IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import first_match, literal, named
 from trowel.functions.text import non_blank
+from trowel.operators.joins import attach
 from trowel.operators.reshape import derive
 from trowel.sources.snapshot import Snapshot, shared_plan
 
@@ -48,4 +49,4 @@ def sales_places(snapshot: Snapshot) -> DataFrame:
         .agg(*named(serving_branch="min(branch)"))
     )
     sales_branch = f"IF({has_branches}, coalesce(branch, serving_branch, district), district) AS sales_branch"
-    return location_places(snapshot).join(serving, "district", "left").selectExpr(*_PLACE_COLUMNS, sales_branch)
+    return attach(location_places(snapshot), serving, ["district"]).selectExpr(*_PLACE_COLUMNS, sales_branch)

@@ -20,11 +20,10 @@ _QUANTITIES = ("build_target", "sqme_target", "min_productive_masons")
 _ATTRIBUTES = ("district", "manager", "min_build_productivity")
 
 
-def reallocate(targets: DataFrame, rule: config.Reallocation) -> DataFrame:
-    """Pool the donors' quantities month by month and share them out again, keeping the totals.
+def to_recipients(targets: DataFrame, rule: config.Reallocation) -> DataFrame:
+    """Hand each row with a ``unit`` and ``month`` to the units that it counts for, each with its ``share``.
 
-    Each donor row is split among the recipients, whose own rows give way. The per-mason standard is a rate, so it
-    is inherited and not divided.
+    Under the rule a donor's row goes to all recipients, whose own rows give way. Other rows stay with their unit.
     """
     in_force = f"month >= {literal(rule.since)}"
     recipients = ", ".join(record(unit=literal(unit), share=literal(share)) for unit, share in rule.shares.items())
@@ -35,19 +34,23 @@ def reallocate(targets: DataFrame, rule: config.Reallocation) -> DataFrame:
         ],
         otherwise=f"array({record(unit='unit', share='1.0')})",
     )
+    return targets.selectExpr("* EXCEPT (unit)", f"inline({shares})")
+
+
+def reallocate(targets: DataFrame, rule: config.Reallocation) -> DataFrame:
+    """Pool the donors' quantities month by month and share them out again, keeping the totals.
+
+    The per-mason standard is a rate, so it is inherited and not divided.
+    """
     quantities = {column: exact(f"sum({column} * share)") for column in _QUANTITIES}
     attributes = {column: f"max({column})" for column in _ATTRIBUTES}
-    return (
-        targets.selectExpr("* EXCEPT (unit)", f"inline({shares})")
-        .groupBy("country", "unit", "month")
-        .agg(*named(**quantities, **attributes))
-    )
+    return to_recipients(targets, rule).groupBy("country", "unit", "month").agg(*named(**quantities, **attributes))
 
 
 @shared_plan
 def territory_sheets(snapshot: Snapshot) -> DataFrame:
     """The target rows that name a territory and a date."""
-    rows = snapshot.table("unit_targets").withColumnRenamed("unit_name", "unit")
+    rows = derive(snapshot.table("unit_targets"), unit="unit_name", month=month_of("target_date"))
     return rows.where(f"{IN_TERRITORY_COUNTRY} AND unit IS NOT NULL AND target_date IS NOT NULL")
 
 
@@ -57,18 +60,23 @@ def territory_targets(snapshot: Snapshot) -> DataFrame:
     figures = {column: f"max({exact(column)})" for column in (*_QUANTITIES, "min_build_productivity")}
     merged = (
         territory_sheets(snapshot)
-        .groupBy("country", "unit", *named(month=month_of("target_date")))
+        .groupBy("country", "unit", "month")
         .agg(*named(district="max(district)", manager="max(manager)", **figures))
     )
     return reallocate(merged, config.TARGET_REALLOCATION)
 
 
+def branch_plan(snapshot: Snapshot, year: int = config.PLAN_YEAR) -> DataFrame:
+    """The budget entries of ``year`` for the branches of the countries that are managed by branch."""
+    entries = budget_entries(snapshot)
+    return entries.where(f"{IN_BRANCH_COUNTRY} AND branch IS NOT NULL AND budget_year = {literal(year)}")
+
+
 def planned_branch_targets(snapshot: Snapshot, year: int = config.PLAN_YEAR) -> DataFrame:
     """One row per branch and month of ``year`` with a builds budget, and the people that it takes."""
     planned = (
-        budget_entries(snapshot)
-        .where(f"{IN_BRANCH_COUNTRY} AND branch IS NOT NULL")
-        .where(f"budget_year = {literal(year)} AND metric IN ('builds', 'sqme')")
+        branch_plan(snapshot, year)
+        .where("metric IN ('builds', 'sqme')")
         .groupBy("country", "branch", "month")
         .agg(
             *named(

@@ -61,6 +61,7 @@ def cost_to_serve_ytd(spark: SparkSession, data_dir: str, today: date = config.S
 
 def branch_cost_grid(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Branches by month in dollar cost to serve, with year to date and target, the costliest of each country first."""
+    snapshot = Snapshot(spark, data_dir, today)
     monthly = {
         f"m{month:%m}": f"max({ratio('abs(burn_usd)', 'sqme_built')}) FILTER (WHERE month = {literal(month)})"
         for month in months_between(year_start(today), today)
@@ -70,12 +71,13 @@ def branch_cost_grid(spark: SparkSession, data_dir: str, today: date = config.SN
         "ytd_target": ratio("abs(sum(burn_target_usd))", "sum(sqme_target)"),
     }
     branches = (
-        _closed_this_year(branch_statement(Snapshot(spark, data_dir, today)), today)
+        _closed_this_year(branch_statement(snapshot), today)
         .where("burn_usd IS NOT NULL")
         .groupBy("country", "branch")
         .agg(*named(**monthly, **to_date, cost=settled("ytd_cts")))
     )
-    ordered = number_rows(branches, ["country"], [F.desc_nulls_last("cost"), "branch"], "position")
+    costliest_first = [F.desc_nulls_last("cost"), "branch"]
+    ordered = number_rows(branches, ["country"], costliest_first, "position", snapshot.row_count("budget_plans"))
     return as_report(ordered, ["country", "branch", "position", *monthly, *to_date])
 
 

@@ -12,6 +12,7 @@ from trowel.functions.aggregates import pivoted
 from trowel.functions.calendar import month_of
 from trowel.functions.expressions import literal, named, one_of
 from trowel.functions.numbers import exact, ratio
+from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.periods import month_end
 from trowel.plans.core.budgets import budget_entries, exchange_rates
@@ -62,14 +63,12 @@ def branch_statement(snapshot: Snapshot) -> DataFrame:
         .groupBy(*BRANCH_MONTH)
         .agg(*named(**pivoted("metric", "figure", {f"{metric}_target": metric for metric in config.BRANCH_BUDGET_METRICS})))
     )
-    actuals = _profit_and_loss(snapshot, BRANCH_MONTH).join(entries.select("branch").distinct(), "branch", "left_semi")
+    budgeted = entries.select("branch").distinct()
+    actuals = attach(_profit_and_loss(snapshot, BRANCH_MONTH), budgeted, ["branch"], "left_semi")
     books = _profit_and_loss(snapshot, COUNTRY_MONTH).selectExpr(*COUNTRY_MONTH, f"{_BOOKS_CLOSED} AS books_closed")
-    months = (
-        actuals.join(budgets, BRANCH_MONTH, "full")
-        .join(branch_area(snapshot), BRANCH_MONTH, "left")
-        .join(books, COUNTRY_MONTH, "left")
-        .join(exchange_rates(snapshot), COUNTRY_MONTH, "left")
-    )
+    months = actuals.join(budgets, BRANCH_MONTH, "full").join(branch_area(snapshot), BRANCH_MONTH, "left")
+    for country_figures in (books, exchange_rates(snapshot)):
+        months = attach(months, country_figures, COUNTRY_MONTH)
     return derive(
         zero_filled(months, [*config.LEDGER_GROUPS, "books_closed"]),
         burn="revenue - cogs - district_expense",

@@ -52,7 +52,7 @@ def journey_worklist(
         found = found.where(" OR ".join(f"contains(lower({field}), lower({literal(search)}))" for field in _SEARCHED))
 
     order = [F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by), "contract_id"]
-    numbered = number_rows(found, ["country", "app_bucket"], order, "position")
+    numbered = number_rows(found, ["country", "app_bucket"], order, "position", snapshot.row_count("contracts"))
     paged = derive(numbered, page=f"(position - 1) div {literal(page_size)} + 1")
     shown = paged if page is None else paged.where(f"page = {literal(page)}")
     return as_report(shown, ["contract_id", "country", "app_bucket", "position", "page", *_LISTED])

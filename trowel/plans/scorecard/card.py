@@ -6,22 +6,18 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.countries import CURRENCY, WEEKLY_BAR
-from trowel.functions.expressions import only_if
-from trowel.functions.numbers import exact_ratio, ratio
+from trowel.functions.numbers import ratio
 from trowel.operators.joins import fill_gaps
-from trowel.operators.ordering import number_rows
 from trowel.operators.reshape import as_report, derive
-from trowel.operators.series import over_series
 from trowel.periods import year_start
-from trowel.plans.core.hierarchy import PLACE
 from trowel.plans.scorecard.events import Population, counted_population
 from trowel.plans.scorecard.flows import FLOW_COLUMNS, FUNNEL, cash_totals, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
+from trowel.plans.scorecard.ranks import RANK_COLUMNS, area_ranks
 from trowel.plans.scorecard.staffing import SHORTFALL_COLUMNS, TARGET_COLUMNS, revenue_targets, staffing, with_targets
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
@@ -69,38 +65,18 @@ def operating_rows(grid: Grid, population: Population, events: Collection[str] =
     return derive(with_targets(actuals, staffing(grid, headcounts(grid, population))), **_ATTAINMENT, **_PER_HEAD)
 
 
-def with_ranks(rows: DataFrame) -> DataFrame:
-    """Rank places with an area target against their peers, 1 being best, and add the move since the period before."""
-    is_ranked = "level IN ('territory', 'district', 'branch') AND sqme_target > 0"
-    scored = derive(rows, attainment=only_if(is_ranked, exact_ratio("sqme_built", "sqme_target")))
-    peers = ["country", "level", "month", "week_key"]
-    numbered = number_rows(scored, peers, [F.desc_nulls_last("attainment"), "name"], "position")
-    ranked = derive(numbered, rank_sqme=only_if("attainment IS NOT NULL", "position"))
-
-    same_shape = over_series([*PLACE, "week_key"], "month")
-    follows_on = f"lag(month) {same_shape} = add_months(month, IF(is_quarter, -3, -1))"
-    moved = derive(ranked, rank_prev=only_if(follows_on, f"lag(rank_sqme) {same_shape}"))
-    return moved.selectExpr("* EXCEPT (attainment, position)", "rank_prev - rank_sqme AS rank_move")
-
-
 def scorecard(grid: Grid) -> DataFrame:
     """The whole scorecard for ``grid``."""
     operating = operating_rows(grid, counted_population(grid.snapshot), [*FUNNEL, "checked", "backlog"])
-    with_money = fill_gaps(operating, PLACE_PERIOD, cash_totals(grid)).join(revenue_targets(grid), PLACE_PERIOD, "left")
-    rows = derive(with_money, **_MONEY_AND_QUALITY).selectExpr(
-        *PLACE_PERIOD,
-        *_DESCRIPTIONS,
-        *FLOW_COLUMNS,
-        *HEADCOUNTS,
-        "collected_not_built",
-        *TARGET_COLUMNS,
-        "revenue_target",
-        *SHORTFALL_COLUMNS,
-        *_ATTAINMENT,
-        *_PER_HEAD,
-        *_MONEY_AND_QUALITY,
+    rows = (
+        fill_gaps(operating, PLACE_PERIOD, cash_totals(grid))
+        .join(revenue_targets(grid), PLACE_PERIOD, "left")
+        .join(area_ranks(grid), PLACE_PERIOD, "left")
     )
-    return as_report(with_ranks(rows))
+    actuals = [*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built"]
+    targets = [*TARGET_COLUMNS, "revenue_target", *SHORTFALL_COLUMNS]
+    scores = [*_ATTAINMENT, *_PER_HEAD, *_MONEY_AND_QUALITY, *RANK_COLUMNS]
+    return as_report(derive(rows, **_MONEY_AND_QUALITY), [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *scores])
 
 
 def period_scorecard(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import sum_where
-from trowel.functions.expressions import constant, named, only_if
+from trowel.functions.expressions import constant, literal, named, only_if, within
+from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report
-from trowel.periods import WEEKS_IN_QUARTER, Period, Week, month_start, reporting_periods, year_start
+from trowel.periods import WEEKS_IN_QUARTER, Period, Week, month_start, months_between, reporting_periods, year_start
 from trowel.plans.core.hierarchy import (
     ALL_PLACES,
     PLACE,
@@ -98,26 +99,37 @@ class Grid:
 
     def in_units(self, unit_rows: DataFrame) -> DataFrame:
         """Keep the rows of known units and give them their district and manager."""
-        return in_scope(unit_rows, country=self.country).join(self.units, UNIT)
+        return attach(in_scope(unit_rows, country=self.country), self.units, UNIT, "inner")
 
     def over_places(self, unit_rows: DataFrame, places: Places = ALL_PLACES) -> DataFrame:
         """Repeat the rows of known units for each place that contains the unit."""
         return spread_to_places(self.in_units(unit_rows), places)
 
     def over_periods(self, weekly_rows: DataFrame) -> DataFrame:
-        """Repeat rows with a ``week`` index for each period that holds the week: at most eight sets and a quarter."""
+        """Repeat place rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""
         by_week = [
+            [{**_key(period), "is_last_week": week == period.weeks[-1]} for period in self.periods if week in period.weeks]
+            for week in self.first_week.through(self.last_week)
+        ]
+        return _look_up(_by_place(weekly_rows), by_week, "is_last_week boolean", f"week - {self.first_week.index}")
+
+    def over_month_periods(self, monthly_rows: DataFrame) -> DataFrame:
+        """Repeat rows for each period with weeks in their ``month``: ``own_weeks`` of the period's ``n_weeks``."""
+        first, last = self.first_week.month, self.last_week.month
+        by_month = [
             [
-                {**_key(period), "n_weeks": len(period.weeks), "is_last_week": week == period.weeks[-1]}
+                {**_key(period), "n_weeks": len(period.weeks), "own_weeks": own_weeks}
                 for period in self.periods
-                if week in period.weeks
+                if (own_weeks := sum(week.month == month for week in period.weeks))
             ]
-            for week in self.first_week.through(self.last_week)
+            for month in months_between(first, last)
         ]
-        return _look_up(weekly_rows, by_week, "n_weeks int, is_last_week boolean", f"week - {self.first_week.index}")
+        rows = monthly_rows.where(within("month", first, last)).withColumnRenamed("month", "own_month")
+        position = f"INT(months_between(own_month, {literal(first)}))"
+        return _look_up(rows, by_month, "n_weeks tinyint, own_weeks tinyint", position)
 
     def over_quarter_periods(self, quarterly_rows: DataFrame) -> DataFrame:
-        """Repeat rows with a ``quarter`` index for each period in it, the period's weeks given as bit masks."""
+        """Repeat place rows with a ``quarter`` index for each period in it, the period's weeks given as bit masks."""
         first, last = (week.index // WEEKS_IN_QUARTER for week in (self.first_week, self.last_week))
         by_quarter = [
             [
@@ -133,7 +145,7 @@ class Grid:
             for quarter in range(first, last + 1)
         ]
         fields = "all_weeks int, final_week int, wednesdays int"
-        return _look_up(quarterly_rows, by_quarter, fields, f"INT(quarter) - {first}")
+        return _look_up(_by_place(quarterly_rows), by_quarter, fields, f"INT(quarter) - {first}")
 
     def add_up(self, weekly_totals: DataFrame, stocks: Collection[str] = ()) -> DataFrame:
         """Sum measures given by country, unit and week into every place and period.
@@ -172,6 +184,15 @@ def _mask(weeks: Collection[Week]) -> int:
     return sum(1 << week.index % WEEKS_IN_QUARTER for week in weeks)
 
 
+def _by_place(rows: DataFrame) -> DataFrame:
+    """Bring each place's rows together before they are repeated over periods.
+
+    The repeats are then added up inside the task that made them and never reach a shuffle. Unlike a plain
+    repartition, rebalancing splits a place that is too large for one task, as every country is.
+    """
+    return rows.hint("rebalance", *PLACE)
+
+
 def _look_up(rows: DataFrame, periods: list[list[dict]], fields: str, position: str) -> DataFrame:
     table = constant(periods, f"array<array<struct<month date, week_key string, {fields}>>>")
     return rows.selectExpr("*", f"inline(get({table}, {position}))")

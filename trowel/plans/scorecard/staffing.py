@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import sum_where, sums
-from trowel.functions.calendar import week_index
 from trowel.functions.countries import ESTABLISHMENT, IN_TERRITORY_COUNTRY
-from trowel.functions.expressions import named, within
-from trowel.functions.numbers import at_least_zero, ratio
+from trowel.functions.expressions import named
+from trowel.functions.numbers import at_least_zero, exact, ratio
 from trowel.operators.reshape import as_report, derive, fan_out, zero_filled
 from trowel.periods import WEEKS_IN_MONTH
 from trowel.plans.core.budgets import budget_entries
@@ -43,7 +42,7 @@ _SHORTFALLS = {
     "units_short_csos": "count_if(cso_gap > 0)",
     "expected_builds": _EXPECTED_BUILDS,
     "usual_builds_per_mason": "coalesce({}, {})".format(
-        ratio(_EXPECTED_BUILDS, sum_where("working", "standard IS NOT NULL")), ratio("sum(standard)", "count(standard)")
+        ratio(_EXPECTED_BUILDS, sum_where("working", "standard IS NOT NULL")), "avg(standard)"
     ),
 }
 
@@ -51,28 +50,30 @@ TARGET_COLUMNS = ["has_targets", *_TARGETS]
 SHORTFALL_COLUMNS = list(_SHORTFALLS)
 
 
-def _over_weeks(grid: Grid, monthly_rows: DataFrame) -> DataFrame:
-    """Repeat monthly figures for each of the month's weeks in each period of the grid."""
-    in_window = monthly_rows.where(within("month", grid.first_week.month, grid.last_week.month))
-    weeks = f"sequence({week_index('month')}, {week_index('last_day(month)')})"
-    return grid.over_periods(in_window.selectExpr("* EXCEPT (month)", f"explode({weeks}) AS week"))
+def _prorated(monthly_figure: str) -> str:
+    """Aggregate over ``Grid.over_month_periods``: each week takes a quarter of its own month's figure."""
+    return f"CAST(sum({monthly_figure} * own_weeks * {_WEEK_SHARE}) AS DECIMAL(30, 11))"
 
 
-def unit_needs(grid: Grid) -> DataFrame:
-    """Each targeted unit's targets per period.
+def _weekly_mean(monthly_level: str) -> str:
+    """Aggregate over ``Grid.over_month_periods``: the mean over the weeks whose month has a figure."""
+    weeks = sum_where("own_weeks", f"{monthly_level} IS NOT NULL")
+    return f"({exact(f'sum({monthly_level} * own_weeks)')} / TINYINT({weeks}))"
 
-    A week takes a quarter of its own month's volumes. The people needed are a level, so they are averaged.
-    """
+
+def unit_needs(grid: Grid) -> DataFrame:
+    """Each targeted unit's targets per period. Volumes are prorated; the people needed are a level, and are averaged."""
+    targets = monthly_targets(grid.snapshot).drop("district", "manager")
     return (
-        _over_weeks(grid, grid.in_units(monthly_targets(grid.snapshot).drop("district", "manager")))
+        grid.over_month_periods(grid.in_units(targets))
         .groupBy(*UNIT, "district", "manager", "month", "week_key", "n_weeks")
         .agg(
             *named(
-                build_target=f"CAST(sum(build_target * {_WEEK_SHARE}) AS DECIMAL(26, 11))",
-                sqme_target=f"CAST(sum(sqme_target * {_WEEK_SHARE}) AS DECIMAL(26, 11))",
-                min_masons="avg(min_productive_masons)",
+                build_target=_prorated("build_target"),
+                sqme_target=_prorated("sqme_target"),
+                min_masons=_weekly_mean("min_productive_masons"),
                 min_csos=ESTABLISHMENT,
-                standard=f"CAST(avg(min_build_productivity) * TINYINT(n_weeks) * {_WEEK_SHARE} AS DECIMAL(24, 15))",
+                standard=f"DOUBLE({_weekly_mean('min_build_productivity')}) * n_weeks * {_WEEK_SHARE}",
             )
         )
         .drop("n_weeks")
@@ -92,7 +93,7 @@ def revenue_targets(grid: Grid) -> DataFrame:
         {"level": "'country'", "name": "country"},
     ]
     placed = fan_out(in_scope(budgets, country=grid.country), ["country", "month", "figure"], places)
-    return _over_weeks(grid, placed).groupBy(*PLACE_PERIOD).agg(*named(revenue_target=f"sum(figure * {_WEEK_SHARE})"))
+    return grid.over_month_periods(placed).groupBy(*PLACE_PERIOD).agg(*named(revenue_target=_prorated("figure")))
 
 
 def staffing(grid: Grid, people: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def staffing(grid: Grid, people: DataFrame) -> DataFrame:
     rows = derive(
         derive(unit_needs(grid), **OWN_PLACE).join(people, PLACE_PERIOD, "full"),
         own_level="level",
-        working="INT(coalesce(masons_on_timesheet, 0))",
+        working="coalesce(masons_on_timesheet, 0)",
         mason_gap="min_masons - coalesce(masons_total, 0)",
         cso_gap="min_csos - coalesce(csos_active, 0)",
     )

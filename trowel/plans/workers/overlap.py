@@ -11,7 +11,7 @@ from trowel.functions.calendar import calendar_grains, month_of
 from trowel.functions.countries import IN_OPERATING_COUNTRY
 from trowel.functions.expressions import literal, named
 from trowel.operators.graphs import connected_components
-from trowel.operators.joins import fill_gaps
+from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.periods import year_start
 from trowel.plans.core.hierarchy import PLACE, UNIT, known_units, spread_to_places
@@ -61,14 +61,14 @@ def _crew_members(snapshot: Snapshot) -> DataFrame:
     lines = _work_lines(snapshot).where(f"start_date >= {literal(year_start(snapshot.today))}")
     masons = snapshot.table("people").where("staff_position_c = 'Mason'").selectExpr("id AS mason_id")
     # Rows with one id are copies and so share a site, which lets the sites' distinct counts add up.
-    return (
+    regulars = (
         subtotals_by_unit(snapshot, lines, {"mason_id": "mason_id"}, {"lines": "count(DISTINCT id)"})
         .groupBy(*UNIT, "mason_id")
         .agg(*named(lines="sum(lines)"))
         .where(f"lines >= {config.POOL_MIN_LINES}")
         .join(masons, "mason_id", "left_semi")
-        .join(known_units(snapshot), UNIT, "left_semi")
     )
+    return attach(regulars, known_units(snapshot), UNIT, "left_semi")
 
 
 def shared_mason_pools(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -77,18 +77,18 @@ def shared_mason_pools(spark: SparkSession, data_dir: str, today: date = config.
     members = checkpointed(_crew_members(snapshot))
     # Linking each of a mason's units to their first one connects them just as well as linking every pair.
     first_units = members.groupBy("country", "mason_id").agg(*named(first_unit="min(unit)"))
-    links = members.join(first_units, ["country", "mason_id"]).selectExpr(
+    links = attach(members, first_units, ["country", "mason_id"]).selectExpr(
         "struct(country, unit) AS node", "struct(country, first_unit AS unit) AS other"
     )
     roots = connected_components(links).selectExpr("node.*", "root.unit AS root")
 
     def with_pool(rows: DataFrame) -> DataFrame:
-        return derive(rows.join(roots, UNIT, "left"), pool="coalesce(root, unit)")
+        return derive(attach(rows, roots, UNIT), pool="coalesce(root, unit)")
 
     pool = ["country", "pool"]
     units = with_pool(known_units(snapshot).select(*UNIT))
     pool_units = units.groupBy(*pool).agg(*named(pool_units="count(*)"))
     pool_masons = with_pool(members).groupBy(*pool).agg(*named(pool_masons="count(DISTINCT mason_id)"))
     unit_masons = members.groupBy(*UNIT).agg(*named(unit_masons="count(*)"))
-    sized = fill_gaps(fill_gaps(units, UNIT, unit_masons), pool, pool_units, pool_masons)
+    sized = attach(fill_gaps(units, UNIT, unit_masons), fill_gaps(pool_units, pool, pool_masons), pool)
     return as_report(sized, [*UNIT, "pool", "pool_units", "pool_masons", "unit_masons"])

@@ -13,6 +13,7 @@ from trowel.functions.calendar import week_index
 from trowel.functions.countries import CURRENCY, IN_OPERATING_COUNTRY, WEEKLY_BAR
 from trowel.functions.expressions import literal, named, one_of, record, within
 from trowel.functions.numbers import ratio
+from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.periods import QUARTER_KEY, Week, month_start, quarter_start
 from trowel.plans.core.contracts import GATE_MILESTONE, placed_contracts
@@ -90,13 +91,9 @@ def mason_labour(snapshot: Snapshot, units: DataFrame, selection: Selection) ->
     keys = {"mason_id": "mason_id", "typed_name": "mason"}
     subtotals = subtotals_by_unit(snapshot, derive(events, week=week_index("day")), keys, {**totals, "day": "max(day)"})
     name = {"typed_name": latest("typed_name", "day"), "day": "max(day) FILTER (WHERE typed_name IS NOT NULL)"}
-    return (
-        subtotals.groupBy(*UNIT, "mason_id")
-        .agg(*named(**sums(totals), **name))
-        .join(units, UNIT, "left_semi")
-        .groupBy(*_MASON)
-        .agg(*named(**sums(totals), typed_name=name["typed_name"], work_unit=heaviest("unit", "nullif(timesheets, 0)")))
-    )
+    per_unit = attach(subtotals.groupBy(*UNIT, "mason_id").agg(*named(**sums(totals), **name)), units, UNIT, "left_semi")
+    work_unit = heaviest("unit", "nullif(timesheets, 0)")
+    return per_unit.groupBy(*_MASON).agg(*named(**sums(totals), typed_name=name["typed_name"], work_unit=work_unit))
 
 
 def _form_guide(selection: Selection) -> str:
@@ -129,8 +126,7 @@ def mason_workload(snapshot: Snapshot, units: DataFrame, selection: Selection) -
         is_in_hand=f"{recently_buildable} AND (completed IS NULL OR completed > {literal(end)})",
     )
     return (
-        contracts.where("is_done OR is_in_hand")
-        .join(units, UNIT, "left_semi")
+        attach(contracts.where("is_done OR is_in_hand"), units, UNIT, "left_semi")
         .groupBy(*_MASON)
         .agg(
             *named(
@@ -182,11 +178,9 @@ def roster(
         )
     )
     listed = labour.join(workload, _MASON, "full").where("timesheets > 0 OR builds_completed > 0 OR jobs_in_hand > 0")
-    masons = (
-        derive(listed.join(quality, _MASON, "left"), unit="coalesce(work_unit, built_unit, hand_unit)")
-        .join(_unit_rates(snapshot, month_start(selection.end)), UNIT, "left")
-        .join(person_names(snapshot, "mason"), "mason_id", "left")
-    )
+    placed = derive(listed.join(quality, _MASON, "left"), unit="coalesce(work_unit, built_unit, hand_unit)")
+    rated = attach(placed, _unit_rates(snapshot, month_start(selection.end)), UNIT)
+    masons = rated.join(person_names(snapshot, "mason"), "mason_id", "left")
     counted = """timesheets earnings builds_completed builds_on_time builds_late sqme_completed revenue jobs_in_hand
         sqme_in_hand qa_measured qa_passed""".split()
     described = derive(

@@ -12,6 +12,7 @@ from trowel.functions.calendar import week_end, week_label, week_start
 from trowel.functions.countries import CURRENCY
 from trowel.functions.expressions import literal, named, within
 from trowel.functions.numbers import ratio
+from trowel.operators.joins import attach
 from trowel.operators.ordering import histogram_median, running_total
 from trowel.operators.reshape import as_report, derive, stack
 from trowel.periods import month_start
@@ -55,7 +56,7 @@ def _mason_weeks(snapshot: Snapshot, units: DataFrame, places: Places, first: da
     )
     totals = {"timesheets": "work_lines", "earnings": "pay", "builds_completed": "builds"}
     return (
-        spread_to_places(stack(labour, builds).join(units, UNIT), places)
+        spread_to_places(attach(stack(labour, builds), units, UNIT, "inner"), places)
         .groupBy(*PLACE, *keys)
         .agg(*named(**{name: f"coalesce(sum({column}), 0)" for name, column in totals.items()}))
     )
@@ -65,7 +66,8 @@ def _latest_names(snapshot: Snapshot, units: DataFrame, first: date, last: date)
     """The name typed on each mason's latest line, so that a renamed mason reads the same on every row."""
     keys = {"mason_id": "mason_id", "typed_name": "mason"}
     spellings = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, {"last_seen": "max(day)"})
-    return spellings.join(units, UNIT).groupBy("mason_id").agg(*named(latest_name=latest("typed_name", "last_seen")))
+    in_units = attach(spellings, units, UNIT, "left_semi")
+    return in_units.groupBy("mason_id").agg(*named(latest_name=latest("typed_name", "last_seen")))
 
 
 def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_week_end: date | None) -> DataFrame:
@@ -74,7 +76,7 @@ def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_w
     units = units_of(snapshot, None, level, name)
     weeks = in_scope(_mason_weeks(snapshot, units, [OWN_PLACE, DISTRICT_PLACE], first, last), level=level, name=name)
     sheet = derive(
-        scored_against(weeks, WEEK_THRESHOLD).join(_latest_names(snapshot, units, first, last), "mason_id", "left"),
+        attach(scored_against(weeks, WEEK_THRESHOLD), _latest_names(snapshot, units, first, last), ["mason_id"]),
         mason_name="coalesce(latest_name, mason_id)",
         week_end=week_end("week_start"),
         week_label=week_label("week_start"),
@@ -109,9 +111,10 @@ def productivity_bands(spark: SparkSession, data_dir: str, today: date = config.
     week = ["country", "week_start"]
     mason_weeks = _mason_weeks(snapshot, known_units(snapshot), [OWN_PLACE], *_span(today, None))
     histogram = mason_weeks.groupBy(*week, "earnings").agg(*named(masons="count(*)"))
+    cumulative = running_total(histogram, week, ["earnings"], "masons", snapshot.row_count("timesheets") + 1)
     nearly = f"{config.NEARLY_PRODUCTIVE} * bar"
     bands = (
-        derive(running_total(histogram, week, ["earnings"], "masons"), bar=WEEK_THRESHOLD)
+        derive(cumulative, bar=WEEK_THRESHOLD)
         .groupBy(*week)
         .agg(
             *named(

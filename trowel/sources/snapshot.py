@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import wraps
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.sources.schemas import conform
+from trowel.sources.schemas import SCHEMAS, conform
 
 
 class Snapshot:
@@ -29,6 +33,7 @@ class Snapshot:
         self.data_dir = str(data_dir).rstrip("/")
         self.today = today
         self._tables = {name: conform(df, name) for name, df in (tables or {}).items()}
+        self._supplied = set(self._tables)
         self._plans: dict[Callable, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -36,9 +41,18 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = conform(self.spark.read.parquet(self.path(name)), name)
+            reader, footer = self.spark.read, _local_footer(self.path(name))
+            if footer:
+                stored = pa.schema(field for field in footer.schema.to_arrow_schema() if field.name in SCHEMAS[name])
+                reader = reader.schema(from_arrow_schema(stored, prefer_timestamp_ntz=True))
+            self._tables[name] = conform(reader.parquet(self.path(name)), name)
         return self._tables[name]
 
+    def row_count(self, *names: str) -> int:
+        """Rows in the named tables together, which Parquet footers tell. It bounds what is derived from them."""
+        footers = {name: None if name in self._supplied else _local_footer(self.path(name)) for name in names}
+        return sum(footer.num_rows if footer else self.table(name).count() for name, footer in footers.items())
+
     def plan(self, build: Callable[[Snapshot], DataFrame]) -> DataFrame:
         """``build(self)``, declared only once. This reuses the query plan; it caches no rows."""
         if build not in self._plans:
@@ -49,9 +63,15 @@ class Snapshot:
         """The same snapshot with other contents for some tables."""
         changed = Snapshot(self.spark, self.data_dir, self.today, tables)
         changed._tables = {**self._tables, **changed._tables}
+        changed._supplied |= self._supplied
         return changed
 
 
+def _local_footer(path: str) -> pq.FileMetaData | None:
+    """The footer of a table that is one local file. Reading it here saves the job that Spark would start for it."""
+    return pq.read_metadata(path) if os.path.isfile(path) else None
+
+
 def shared_plan(build: Callable[[Snapshot], DataFrame]) -> Callable[[Snapshot], DataFrame]:
     """Mark a relation that several steps of one job ask for, so that they share one declaration of it."""
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY
 from trowel.functions.calendar import month_of
-from trowel.functions.expressions import named, within
+from trowel.functions.expressions import record, within
 from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
 from trowel.periods import month_end
 from trowel.plans.agents.cash import daily_cash_report, money_events
 from trowel.plans.core.contracts import VERSION_ORDER
 from trowel.plans.finance.output import completions, daily_revenue
-from trowel.session import job_folder
+from trowel.session import checkpointed, job_folder
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable, country_month, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
@@ -31,9 +31,18 @@ class SyncedContracts:
         self.table = KeyedTable(snapshot.spark, f"{work_dir}/contracts", ["id"])
         self.table.start_from(derive(snapshot.table("contracts"), change_id="BIGINT(NULL)"))
 
+    def updates(self, changes: DataFrame) -> DataFrame:
+        """The contracts that ``changes`` move on, each with its ``old`` row (null if it is new) and its ``new`` one.
+
+        The winner depends only on the versions seen, so order, repeats and batch boundaries make no difference.
+        """
+        offered = newest_rows(changes, ["id"], VERSION_ORDER).selectExpr("id", "struct(*) AS new")
+        held = self.table.matching(changes.select("id").distinct()).selectExpr("id", "struct(*) AS old")
+        old, new = (record(**{field: f"{row}.{field}" for field in VERSION_ORDER}) for row in ("old", "new"))
+        return checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}"))
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """The winner depends only on the versions seen, so order, repeats and batch boundaries make no difference."""
-        self.table.merge(changes, lambda versions: newest_rows(versions, ["id"], VERSION_ORDER), batch_id)
+        self.table.upsert(self.updates(changes).select("new.*"), batch_id)
 
 
 @dataclass(frozen=True)
@@ -54,41 +63,33 @@ AGENT_CASH = DailyDataset("live_agent_cash", daily_cash_report, "day", money_eve
 class RefreshedDataset:
     """``dataset`` stored by country and month, and kept in step with the synced contracts.
 
-    The store records which version of the contracts it reflects. If a run stops after the contracts have moved on,
-    the replayed batch compares the same two versions again and finishes the job.
+    A batch is committed to the dataset first and to the contracts second. If a run stops in between, the replayed batch
+    finds the same updates and rebuilds the same pieces.
     """
 
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
         self._dataset, self._snapshot = dataset, snapshot
-        self._contracts = SyncedContracts(snapshot, work_dir)
         self._piece = country_month(dataset.row_day)
+        self.contracts = SyncedContracts(snapshot, work_dir)
         self.table = StoredTable(snapshot.spark, f"{work_dir}/rows")
         if not self.table.version().number:
-            synced = self._contracts.table
-            rows = dataset.rows(snapshot.replacing(contracts=synced.read()))
-            self.table.write(rows, split_by=self._piece, progress=synced.stored.version().number)
+            first_rows = dataset.rows(snapshot.replacing(contracts=self.contracts.table.read()))
+            self.table.write(first_rows, split_by=self._piece)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Sync a batch, then rebuild the country-months that hold an event of a changed contract, before or after."""
-        self._contracts.apply(changes, batch_id)
-        synced = self._contracts.table
-        before, after = synced.stored.version(self.table.version().progress), synced.stored.version()
-        if before.number == after.number:
-            return
-
-        old, new = synced.matching(changes, before), synced.matching(changes, after)
-        versions = stack(old, new)
-        # An outdated or repeated change leaves the same version standing on both sides, and touches nothing.
-        unchanged = old.select("id", "change_id").intersect(new.select("id", "change_id"))
-        events = self._dataset.events(self._snapshot.replacing(contracts=versions.join(unchanged, "id", "left_anti")))
-        day = self._dataset.event_day
-        # At most one row for each operating country and calendar month.
-        touched = events.select(*named(piece=country_month(day), month=month_of(day))).distinct().collect()
-
-        months = [cell.month for cell in touched]
-        in_reach = within(self._dataset.row_day, min(months), month_end(max(months))) if touched else "FALSE"
-        rows = self._dataset.rows(self._snapshot.replacing(contracts=synced.read(after))).where(in_reach)
-        self.table.write(rows, split_by=self._piece, replacing=[cell.piece for cell in touched], progress=after.number)
+        """Rebuild the country-months that hold an event of an updated contract, in its old version or its new one."""
+        updates, synced = self.contracts.updates(changes), self.contracts.table
+        winners = updates.select("new.*")
+        if touched := self._pieces_with_events(stack(updates.select("old.*"), winners)):
+            rows = self._dataset.rows(self._snapshot.replacing(contracts=synced.overlaid(synced.read(), winners)))
+            in_reach = within(self._dataset.row_day, min(touched.values()), month_end(max(touched.values())))
+            self.table.write(rows.where(in_reach), split_by=self._piece, replacing=touched)
+        synced.upsert(winners, batch_id)
+
+    def _pieces_with_events(self, contracts: DataFrame) -> dict[str, date]:
+        """Piece names with their months: one for each operating country and calendar month at most."""
+        events, day = self._dataset.events(self._snapshot.replacing(contracts=contracts)), self._dataset.event_day
+        return dict(events.selectExpr(country_month(day), month_of(day)).distinct().collect())
 
 
 def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, store_dir: str | None, batches: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,38 +31,32 @@ class KeyedTable:
         if not self.stored.version().number:
             self.stored.write(rows, piece=_BASE)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.stored.version()
+    def read(self) -> DataFrame:
+        version = self.stored.version()
         base = self.stored.read([_BASE], version)
-        return self._overlaid(base, self.stored.read([_RECENT], version)) if _RECENT in version.folders else base
+        return self.overlaid(base, self.stored.read([_RECENT], version)) if _RECENT in version.folders else base
 
-    def matching(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
+    def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with one of ``rows``."""
-        return join_null_safe(self.read(version), rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        return join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_semi")
+
+    def overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """``new``, and the rows of ``old`` under other keys."""
+        return stack(join_null_safe(old, new.select(*self.keys), self.keys, "left_anti"), new)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which have unique keys, in one commit. A replayed batch changes nothing."""
+        """Insert or replace ``rows`` in one commit. A replayed batch changes nothing.
+
+        The rows must have unique keys. They are read twice, so checkpoint them if they are costly to compute.
+        """
         version = self.stored.version()
         if batch_id <= version.progress:
-            # A stateful query only saves its state when its output is consumed, so consume it.
-            rows.write.format("noop").mode("append").save()
             return
-        rows = rows.persist()
-        try:
-            if self._is_worth_folding(version):
-                self.stored.write(self._overlaid(self.read(version), rows), piece=_BASE, progress=batch_id)
-            else:
-                recent = self._overlaid(self.stored.read([_RECENT], version), rows)
-                self.stored.write(recent, piece=_RECENT, replacing=[_RECENT], progress=batch_id)
-        finally:
-            rows.unpersist()
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys."""
-        self.upsert(combine(stack(self.matching(rows), rows)), batch_id)
-
-    def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return stack(join_null_safe(old, new.select(*self.keys), self.keys, "left_anti"), new)
+        if self._is_worth_folding(version):
+            self.stored.write(self.overlaid(self.read(), rows), piece=_BASE, progress=batch_id)
+        else:
+            recent = self.overlaid(self.stored.read([_RECENT], version), rows)
+            self.stored.write(recent, piece=_RECENT, replacing=[_RECENT], progress=batch_id)
 
     def _is_worth_folding(self, version: Version) -> bool:
         sizes = {

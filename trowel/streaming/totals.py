@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import sums
 from trowel.functions.expressions import literal, named
-from trowel.operators.reshape import as_report
+from trowel.operators.reshape import as_report, stack
 from trowel.periods import year_start
 from trowel.plans.core.inspections import first_checks_since, first_pass_verdicts
 from trowel.plans.core.payments import cash_contracts, live_plans, standing_instalments
@@ -33,7 +33,8 @@ def _keep_aggregated(
     """Run a batch aggregation as a stateful stream, and store the groups that each batch changes."""
     table = KeyedTable(snapshot.spark, f"{work_dir}/rows", keys)
     table.start_from(aggregate(snapshot.table(source).where("FALSE")))
-    drain(aggregate(open_feed(snapshot, source, work_dir, batches)), table.upsert, work_dir)
+    changed_groups = aggregate(open_feed(snapshot, source, work_dir, batches))
+    drain(changed_groups, lambda rows, batch_id: table.upsert(checkpointed(rows), batch_id), work_dir)
     return table.read()
 
 
@@ -81,8 +82,11 @@ def stream_unit_cash(
         plan_days = standing_instalments(instalments, date.max).groupBy("plan_id", "paid_on").agg(*named(**totals))
         return add_up(plan_days.join(plan_units, "plan_id"))
 
+    def add_batch(instalments: DataFrame, batch_id: int) -> None:
+        arrived = checkpointed(unit_days(instalments))
+        table.upsert(add_up(stack(table.matching(arrived), arrived)), batch_id)
+
     table = KeyedTable(spark, f"{work_dir}/rows", keys)
     table.start_from(unit_days(snapshot.table("instalments").where("FALSE")))
-    feed = open_feed(snapshot, "instalments", work_dir, batches)
-    drain(feed, lambda instalments, batch_id: table.merge(unit_days(instalments), add_up, batch_id), work_dir)
+    drain(open_feed(snapshot, "instalments", work_dir, batches), add_batch, work_dir)
     return publish(as_report(table.read().where(f"paid_on <= {literal(today)}")), name)
