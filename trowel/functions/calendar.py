@@ -22,6 +22,12 @@ def week_start(day: str) -> str:
     return f"date_add({month_of(day)}, 7 * {_weeks_into_month(day)})"
 
 
+def start_of_indexed_week(index: str) -> str:
+    """``Week(index).start``."""
+    months = f"INT({index} div {WEEKS_IN_MONTH})"
+    return f"make_date(INT({months} div 12), {months} % 12 + 1, {index} % {WEEKS_IN_MONTH} * 7 + 1)"
+
+
 def week_end(start: str) -> str:
     """Last day of the week that begins on ``start``."""
     return f"IF(day({start}) = 22, last_day({start}), date_add({start}, 6))"
@@ -51,7 +57,8 @@ def week_ends_between(since: str, before: str, first: Week, last: Week) -> str:
 
 def calendar_grains(day: str) -> list[dict[str, str]]:
     """The month, quarter and year that ``day`` lies in, each as a ``grain`` and its ``period_start``."""
-    return [{"grain": f"'{grain}'", "period_start": f"trunc({day}, '{grain}')"} for grain in ("month", "quarter", "year")]
+    grains = ("'month'", "'quarter'", "'year'")
+    return [{"grain": grain, "period_start": f"trunc({day}, {grain})"} for grain in grains]
 
 
 def each_day(days: Iterable[date]) -> str:

@@ -1,26 +1,12 @@
--- uses: placed_contracts agent_tenure sales_branch_targets countries
-WITH sales AS (
-    SELECT cso_id, own_country, sales_branch, is_job, round(sqme, 1) AS sqme,
-        if(value <= 0 OR product_text ILIKE '%donatediscount%', 'gift', if(is_scored, 'scored', 'paint')) AS sort,
-        list_any_value([d50, d75, d100][list_position(['Floor', 'Plaster', 'Paint'], product):]) AS stamp,
-        date_trunc('month', signed) AS sold_in, if(stamp >= signed, date_trunc('month', stamp), NULL) AS paid_in
-    FROM placed_contracts
-    WHERE is_open AND signed IS NOT NULL AND own_country IN ('Uganda', 'Kenya') AND (is_scored OR product = 'Paint')
-),
-monthly AS (
-    SELECT sales.*, month, count(sales_branch) OVER (PARTITION BY cso_id, month, sales_branch) AS votes,
-        if(sold_in = month, sort, NULL) AS sold, if(paid_in = month, sort, NULL) AS paid
-    FROM sales JOIN agent_tenure USING (cso_id)
-    WHERE month IN (sold_in, paid_in)
-),
-actuals AS (
+-- uses: branch_sales agent_tenure sales_branch_targets countries
+WITH actuals AS (
     SELECT cso_id, month, min(own_country) AS country,
         ifnull(first(sales_branch ORDER BY votes DESC, sales_branch), 'Unassigned') AS branch,
         count(*) FILTER (is_job AND sold = 'scored') AS contracts_sold,
         count(*) FILTER (is_job AND paid = 'scored') AS contracts_collected,
         sum(if(sold = 'scored', sqme, 0))::DOUBLE AS sqme_sold, sum(if(paid = 'scored', sqme, 0))::DOUBLE AS sqme_collected,
         count(*) FILTER (is_job AND sold = 'paint') AS paint_sold, count(*) FILTER (is_job AND sold = 'gift') AS donated
-    FROM monthly
+    FROM branch_sales
     GROUP BY cso_id, month
 )
 SELECT agent_tenure.* EXCLUDE (days_available), actuals.* EXCLUDE (cso_id, month),

@@ -19,7 +19,7 @@ from trowel.plans.core.budgets import budget_entries
 from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.core.payments import received_cash
 from trowel.plans.core.people import person_names
-from trowel.plans.journey.stages import staged_contracts
+from trowel.plans.journey.stages import staged_contracts, with_contacts
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -105,15 +105,33 @@ def agent_cash_periods(spark: SparkSession, data_dir: str, today: date = config.
     return as_report(derive(periods, **ratios))
 
 
-def pending_collections(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each sales officer's open follow-ups and the money owed on them.
+def _pending_contracts(snapshot: Snapshot) -> DataFrame:
+    """Open contracts that still have to be collected.
 
     Milestones often go unstamped, so a missing one is not enough: the contract must also be short of its gate and
     show no sign of building.
     """
+    return staged_contracts(snapshot).where("is_open AND collected IS NULL AND stage_code IN ('A', 'B')")
+
+
+def collection_followups(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """The calls behind ``pending_collections``: whom to ring, and how much more would let their build start."""
+    snapshot = Snapshot(spark, data_dir, today)
+    calls = derive(
+        with_contacts(snapshot, _pending_contracts(snapshot)),
+        days_since_payment="days_in_stage",
+        owed="outstanding_amount",
+        short_of_gate="greatest(gate * value - cash_paid, 0)",
+    )
+    columns = """contract_id country unit cso_id cso_name customer_name customer_phone signed days_since_payment owed
+        short_of_gate"""
+    return as_report(calls, columns.split())
+
+
+def pending_collections(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each sales officer's open follow-ups and money owed. An unstamped milestone alone never makes one."""
     pending = (
-        staged_contracts(Snapshot(spark, data_dir, today))
-        .where("is_open AND collected IS NULL AND stage_code IN ('A', 'B')")
+        _pending_contracts(Snapshot(spark, data_dir, today))
         .groupBy("country", "cso_id")
         .agg(
             *named(

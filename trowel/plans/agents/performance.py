@@ -160,9 +160,11 @@ def agent_monthly_territory(spark: SparkSession, data_dir: str, today: date = co
     measures = """territory home_territory is_away_from_home contracts_sold contracts_collected sqme_sold sqme_collected
         target_month min_sales_contracts min_coll_contracts min_sales_sqme min_coll_sqme pct_sales_productivity
         pct_coll_productivity pct_sales_sqme_productivity pct_coll_sqme_productivity"""
-    details = "district home_district assigned_district is_outside_assigned_district manager has_targets sold_missing_sqm"
+    details = """district home_district assigned_district is_outside_assigned_district manager has_targets
+        sold_missing_sqm"""
     columns = ["cso_id", "month", *STAFF_COLUMNS, *measures.split()]
-    months = as_report(territory_performance(Snapshot(spark, data_dir, today)), [*columns, *_STAFF_DETAILS, *details.split()])
+    performance = territory_performance(Snapshot(spark, data_dir, today))
+    months = as_report(performance, [*columns, *_STAFF_DETAILS, *details.split()])
     return publish(months, "agent_monthly_territory").selectExpr(*columns)
 
 
@@ -172,8 +174,8 @@ def agent_monthly_branch(spark: SparkSession, data_dir: str, today: date = confi
     The published view adds their staff record, the split by product and the counts over all phases.
     """
     snapshot = Snapshot(spark, data_dir, today)
-    measures = """is_ranked country branch contracts_sold contracts_collected sqme_sold sqme_collected paint_sold donated
-        min_sales_sqme min_coll_sqme pct_sales_sqme_productivity pct_coll_sqme_productivity"""
+    measures = """is_ranked country branch contracts_sold contracts_collected sqme_sold sqme_collected paint_sold
+        donated min_sales_sqme min_coll_sqme pct_sales_sqme_productivity pct_coll_sqme_productivity"""
     details = """supervisor_name home_branch is_away_from_home has_targets build_target sqme_target min_sales_contracts
         min_coll_contracts pct_sales_productivity pct_coll_productivity"""
     columns = ["cso_id", "month", *STAFF_COLUMNS, *measures.split()]
@@ -184,6 +186,12 @@ def agent_monthly_branch(spark: SparkSession, data_dir: str, today: date = confi
     return as_report(months, columns)
 
 
+def agent_product_mix(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each Ugandan and Kenyan sales officer's monthly volume by product, in jobs and in contracts of every phase."""
+    months = branch_performance(Snapshot(spark, data_dir, today))
+    return as_report(months, ["cso_id", "month", *_branch_measures()])
+
+
 def agent_standing(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """League table of Rwandan sales officers: rank in their territory, months at target, recent scores and standing.
 
@@ -213,10 +221,10 @@ def agent_standing(spark: SparkSession, data_dir: str, today: date = config.SNAP
     )
     competing = league.where("territory IS NOT NULL AND merit IS NOT NULL")
     ranks = shared_ranks(competing, ["territory"], "merit", "territory_rank", snapshot.row_count("contracts"))
-    standings = {label: f"merit >= {cut}" for cut, label in config.STANDINGS} | {config.LOWEST_STANDING: "merit IS NOT NULL"}
+    standings = {label: f"merit >= {cut}" for cut, label in config.STANDINGS}
     table = derive(
         attach(league, ranks, ["territory", "merit"]),
-        standing=first_label(standings),
+        standing=only_if("merit IS NOT NULL", first_label(standings, otherwise=config.LOWEST_STANDING)),
         is_declining=f"(merit < {settled('score_1')} AND {settled('score_1')} < {settled('score_2')}) <=> TRUE",
     )
     flags = ["months_at_target", "no_sales", "territory_rank", "standing", "is_declining"]

@@ -65,7 +65,8 @@ def with_tenure(snapshot: Snapshot, seller_months: DataFrame) -> DataFrame:
 
 def territory_sales(snapshot: Snapshot) -> DataFrame:
     """The contracts that Rwandan sales officers are measured on."""
-    return placed_contracts(snapshot).where(f"is_open AND cso_id IS NOT NULL AND {IN_TERRITORY_COUNTRY} AND {IS_RETAIL}")
+    measured = f"is_open AND cso_id IS NOT NULL AND {IN_TERRITORY_COUNTRY} AND {IS_RETAIL}"
+    return placed_contracts(snapshot).where(measured)
 
 
 def agent_tenure(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -134,5 +135,6 @@ def supervisor_rollup(spark: SparkSession, data_dir: str, today: date = config.S
     )
     people = sellers(snapshot).selectExpr("cso_id AS node", "supervisor_id AS parent")
     return roll_up_chains(fill_gaps(people, ["node"], jobs_sold)).select(
-        *named(person_id="node", top_id="top", depth="depth", team_size="members - 1", own_jobs="weight", team_jobs="total")
+        *named(person_id="node", top_id="top", depth="depth"),
+        *named(team_size="members - 1", own_jobs="weight", team_jobs="total"),
     )

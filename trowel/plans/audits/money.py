@@ -44,7 +44,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = con
     )
     share = "coalesce(exclusion, IF(is_known, 'scorecard_revenue', 'unplaced_value'))"
     shares = {column: column for column in (*exclusions, "unplaced_value", "scorecard_revenue")}
-    revenue = unit_months.groupBy(*COUNTRY_MONTH).agg(*named(completed_value="sum(value)", **pivoted(share, "value", shares)))
+    totals = named(completed_value="sum(value)", **pivoted(share, "value", shares))
+    revenue = unit_months.groupBy(*COUNTRY_MONTH).agg(*totals)
     booked = (
         snapshot.table("ledger_lines")
         .where(f"pl_group = {literal(config.LEDGER_GROUPS['revenue'])} AND {within('month_start', first, last)}")
@@ -57,7 +58,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = con
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the change feed restates the monthly revenue already reported, and through how many contracts."""
     snapshot = Snapshot(spark, data_dir)
-    versions = describe_contracts(stack(snapshot.table("contracts"), snapshot.table("contract_changes")), *VERSION_ORDER)
+    crm_rows = stack(snapshot.table("contracts"), snapshot.table("contract_changes"))
+    versions = describe_contracts(crm_rows, *VERSION_ORDER)
     booking = only_if(EARNS_REVENUE, record(cell=record(country="country", month=month_of("completed")), value="value"))
     contracts = (
         derive(versions.join(location_places(snapshot), "location_id", "left"), booking=booking)

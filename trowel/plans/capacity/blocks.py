@@ -50,7 +50,8 @@ def complete_weeks(grid: Grid) -> Grid:
 
 def output_blocks(weeks: Grid) -> DataFrame:
     """For each place and ``week`` of a grid of single weeks, output and targets over this block and the last."""
-    actuals = fill_gaps(weeks.spine(), PLACE_PERIOD, contract_totals(weeks, planning_population(weeks.snapshot), FUNNEL))
+    totals = contract_totals(weeks, planning_population(weeks.snapshot), FUNNEL)
+    actuals = fill_gaps(weeks.spine(), PLACE_PERIOD, totals)
     weekly = actuals.join(place_targets(weeks), PLACE_PERIOD, "left")
     current = {"weeks_4w": "1", **{f"{name}_4w": measure for name, measure in _SUMMED.items()}}
     previous = {f"{name}_prev_4w": measure for name, measure in _SUMMED.items()}

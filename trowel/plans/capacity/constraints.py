@@ -76,7 +76,10 @@ def with_diagnosis(rows: DataFrame) -> DataFrame:
     def trails_sales(productivity: str) -> str:
         return f"{excess(f'coalesce({productivity}, 0)', 'coalesce(pct_sales_productivity, 0)')} < 0"
 
-    mason_causes = {"headcount": lacks_people("masons_to_hire", "productivity_gap"), "nobody": "masons_on_timesheet = 0"}
+    mason_causes = {
+        "headcount": lacks_people("masons_to_hire", "productivity_gap"),
+        "nobody": "masons_on_timesheet = 0",
+    }
     cso_causes = {
         "headcount": lacks_people("csos_short", "cso_output_gap"),
         "nobody": "csos_active = 0",

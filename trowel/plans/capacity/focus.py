@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.calendar import week_index, week_label
-from trowel.functions.expressions import first_match, literal, lookup, within
+from trowel.functions.expressions import within
 from trowel.functions.numbers import ratio
 from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive
@@ -29,21 +29,13 @@ from trowel.plans.capacity.constraints import (
     planning_grid,
     with_diagnosis,
 )
+from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
 from trowel.plans.core.hierarchy import PLACE
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.workers.pay import weekly_approvals
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
-_CONSTRAINT_READINGS = {
-    "NO TARGET SET": "There are no targets for this month",
-    "NO DATA": "Nothing was collected or built",
-    "BUILD MORE": "Building is the bottleneck",
-    "SELL MORE": "Selling is the bottleneck",
-    "BALANCED": "Building keeps pace with collections",
-}
-_SENTENCES = ["constraint_reading", "diagnosis", "takeaway"]
-
 _BLOCK_ATTAINMENT = {
     f"pct_{name}_{block}": ratio(f"{actual}_{block}", f"{target}_{block}")
     for name, actual, target in [
@@ -69,80 +61,12 @@ def with_latest_block(rows: DataFrame, blocks: DataFrame, weeks: Grid) -> DataFr
     return derive(rows, week=f"least(last_week, {weeks.last_week.index})").join(state, [*PLACE, "week"], "left")
 
 
-def _sentence(template: str, *figures: str) -> str:
-    """``template`` with each ``%s`` filled by a figure, to at most two decimals."""
-    shown = ", ".join(f"format_number(round(DOUBLE({figure}), 2), '0.##')" for figure in figures)
-    return f"format_string({literal(template)}, {shown})" if figures else literal(template)
-
-
-def _mason_reading() -> str:
-    return first_match(
-        [
-            (
-                "mason_cause = 'headcount'",
-                _sentence("Too few masons: %s in place, %s needed, %s to hire.", "masons_total", "min_masons", "masons_to_hire"),
-            ),
-            ("mason_cause = 'nobody'", _sentence("No mason logged any work.")),
-            (
-                "usual_builds_per_mason IS NULL",
-                _sentence("Masons finished %s builds each; there is no standard to compare with.", "builds_per_mason"),
-            ),
-        ],
-        otherwise=_sentence(
-            "Masons finished %s builds each, where the standard is %s.", "builds_per_mason", "usual_builds_per_mason"
-        ),
-    )
-
-
-def _seller_reading() -> str:
-    return first_match(
-        [
-            (
-                "cso_cause = 'headcount'",
-                _sentence("Too few sales officers: %s active, %s needed, %s to hire.", "csos_active", "min_csos", "csos_short"),
-            ),
-            ("cso_cause = 'nobody'", _sentence("No sales officer signed or collected anything.")),
-            ("cso_cause = 'on standard'", _sentence("Sales officers are signing as many contracts as planned.")),
-        ],
-        otherwise=_sentence(
-            "Sales officers signed %s contracts each, where the standard is %s.", "contracts_per_cso", "usual_contracts_per_cso"
-        ),
-    )
-
-
-def with_sentences(rows: DataFrame) -> DataFrame:
-    """Put a diagnosed row into words. The sentences describe; they never instruct.
-
-    The diagnosis is about the row's own weeks. The takeaway first names the weakest link of the latest block.
-    """
-    diagnoses = [
-        ("side = 'masons'", "mason_reading"),
-        ("side = 'csos'", "seller_reading"),
-        ("side = 'payments'", _sentence("Customers have signed, but their payments lag behind.")),
-    ]
-    barely_building = f"{ratio('sqme_built_4w', 'sqme_target_4w')} < {config.ALMOST_NOTHING}"
-    takeaways = [
-        (f"weakest_4w = 'built' AND {barely_building}", "'Hardly anything was built in recent weeks. ' || mason_reading"),
-        ("weakest_4w = 'built'", "'Building has been furthest from target in recent weeks. ' || mason_reading"),
-        ("weakest_4w = 'collected'", "'Payments have been furthest from target in recent weeks, which holds up builds.'"),
-        ("weakest_4w = 'sold'", "'New sales have been furthest from target in recent weeks. ' || seller_reading"),
-    ]
-    return derive(
-        rows,
-        mason_reading=_mason_reading(),
-        seller_reading=_seller_reading(),
-        constraint_reading=lookup("constraint_type", _CONSTRAINT_READINGS),
-        diagnosis=first_match(diagnoses),
-        takeaway=first_match(takeaways, otherwise="'Recent weeks had no area target to measure against.'"),
-    )
-
-
 def planning_page(grid: Grid) -> DataFrame:
     """Everything that the planning page shows for each place and week set of ``grid``."""
     weeks = complete_weeks(grid)
     blocks = with_focus(grid.snapshot, with_crew_alerts(output_blocks(weeks), weeks))
     lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
-    approvals = weekly_approvals(lines).selectExpr("country", f"{week_index('week_start')} AS last_week", "approval_rate")
+    approvals = derive(weekly_approvals(lines), last_week=week_index("week_start"))
     rows = with_latest_block(with_diagnosis(constrained_rows(grid)), blocks, weeks)
     flags = ("is_focus", "is_new_focus", "trig_masons", "trig_earnings")
     page = derive(
@@ -155,7 +79,7 @@ def planning_page(grid: Grid) -> DataFrame:
         **_BLOCK_ATTAINMENT,
     )
     own = [*PLACE_PERIOD, *_PAGE_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
-    return as_report(page, [*own, *BLOCK_COLUMNS, *_BLOCK_ATTAINMENT, *CREW_COLUMNS, *FOCUS_COLUMNS, *_SENTENCES])
+    return as_report(page, [*own, *BLOCK_COLUMNS, *_BLOCK_ATTAINMENT, *CREW_COLUMNS, *FOCUS_COLUMNS, *SENTENCE_COLUMNS])
 
 
 def capacity_focus(
@@ -166,7 +90,8 @@ def capacity_focus(
     today: date = config.SNAPSHOT_DAY,
 ) -> DataFrame:
     """The whole planning page for ``month`` (default: this one) and the six before: figures, blocks, focus, words."""
-    return publish(planning_page(planning_grid(Snapshot(spark, data_dir, today), country, month or today)), "capacity_focus")
+    grid = planning_grid(Snapshot(spark, data_dir, today), country, month or today)
+    return publish(planning_page(grid), "capacity_focus")
 
 
 def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -174,4 +99,4 @@ def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.
     grid = current_planning_grid(spark, data_dir, today)
     weeks = complete_weeks(grid)
     rows = with_sentences(with_latest_block(with_diagnosis(constrained_rows(grid)), output_blocks(weeks), weeks))
-    return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *_SENTENCES])
+    return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *SENTENCE_COLUMNS])

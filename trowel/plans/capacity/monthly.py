@@ -84,13 +84,16 @@ def branch_builds_monthly(spark: SparkSession, data_dir: str, today: date = conf
         measures[f"{prefix}_all"] = f"count_if({counted})"
         measures[f"{prefix}_sqme"] = f"round({total_where('sqme', counted)}, 1)"
 
+    branch = "coalesce(sales_branch, 'Unassigned')"
     builds = (
         sales_contracts(snapshot)
-        .where(f"is_open AND {IS_RETAIL} AND {one_of('own_country', config.BRANCH_COUNTRIES)} AND completed <= {last_day}")
-        .groupBy(*named(country="own_country", branch="coalesce(sales_branch, 'Unassigned')", month=month_of("completed")))
+        .where(f"is_open AND {IS_RETAIL} AND completed <= {last_day}")
+        .where(one_of("own_country", config.BRANCH_COUNTRIES))
+        .groupBy(*named(country="own_country", branch=branch, month=month_of("completed")))
         .agg(*named(**measures))
     )
     targets = derive(sales_branch_targets(snapshot).where(f"month <= {last_day}"), is_targeted="TRUE")
-    months = derive(zero_filled(builds.join(targets, _BRANCH_MONTH, "full"), measures), has_targets="is_targeted <=> TRUE")
+    either = zero_filled(builds.join(targets, _BRANCH_MONTH, "full"), measures)
+    months = derive(either, has_targets="is_targeted <=> TRUE")
     columns = [*_BRANCH_MONTH, *measures, "build_target", "sqme_target", "has_targets"]
     return publish(as_report(months, columns), "branch_builds_monthly")

@@ -12,6 +12,7 @@ from trowel.functions.countries import IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import literal, named, only_if
 from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, fan_out, stack
+from trowel.plans.core.places import sales_places
 from trowel.plans.core.targets import branch_plan, territory_sheets, to_recipients
 from trowel.sources.snapshot import Snapshot, shared_plan
 
@@ -91,3 +92,11 @@ def place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = spread_to_places(known_units(snapshot)).groupBy(*PLACE).agg(*named(n_units="count(*)"))
     members = attach(spread_to_places(units_with_region(snapshot)), sizes, PLACE)
     return as_report(members, [*PLACE, "unit", "n_units", "region"])
+
+
+def location_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each location's contracts are counted, and whether that unit is managed: the list to fix places from."""
+    snapshot = Snapshot(spark, data_dir)
+    managed = known_units(snapshot).selectExpr(*UNIT, "TRUE AS is_known")
+    directory = attach(sales_places(snapshot), managed, UNIT)
+    return directory.selectExpr("* EXCEPT (is_known)", "is_known <=> TRUE AS is_managed")

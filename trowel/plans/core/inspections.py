@@ -16,7 +16,8 @@ from trowel.sources.schemas import IS_LIVE
 def visits(inspections: DataFrame, last: date) -> DataFrame:
     """Live rows of the inspections table that name a contract and are dated up to ``last``."""
     steps = {step: f"startswith(record_type, {literal(step)})" for step in config.BUILD_STEPS.values()}
-    by_qa = f"{mentions('type_c', config.QA_ROLE_KEYWORDS)} AND NOT {mentions('type_c', [config.RESEARCH_ROLE_KEYWORD])}"
+    is_research = mentions("type_c", [config.RESEARCH_ROLE_KEYWORD])
+    by_qa = f"{mentions('type_c', config.QA_ROLE_KEYWORDS)} AND NOT {is_research}"
     return inspections.where(f"{IS_LIVE} AND opportunity_name_c IS NOT NULL AND date_c <= {literal(last)}").select(
         *named(
             visit_id="id",

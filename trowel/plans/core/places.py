@@ -33,7 +33,7 @@ def _locations(snapshot: Snapshot) -> DataFrame:
 def location_places(snapshot: Snapshot) -> DataFrame:
     """Each location's country, district, territory (its sector's), branch and managed unit."""
     locations = _locations(snapshot)
-    sectors = locations.where("territory_c IS NOT NULL").selectExpr("location_id AS sector_c", "territory_c AS territory")
+    sectors = locations.selectExpr("location_id AS sector_c", "territory_c AS territory").where("territory IS NOT NULL")
     in_sectors = locations.join(sectors, "sector_c", "left")
     return derive(in_sectors, unit=f"IF({IN_TERRITORY_COUNTRY}, territory, branch)").selectExpr(*_PLACE_COLUMNS)
 

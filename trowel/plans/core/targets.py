@@ -113,7 +113,8 @@ def sales_branch_targets(snapshot: Snapshot) -> DataFrame:
 
 def unit_month_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly target list for all countries, with the configured territories' targets pooled and re-shared."""
-    columns = "country unit month district manager build_target sqme_target min_productive_masons min_build_productivity"
+    columns = """country unit month district manager build_target sqme_target min_productive_masons
+        min_build_productivity"""
     return as_report(monthly_targets(Snapshot(spark, data_dir)), columns.split())
 
 
@@ -123,3 +124,8 @@ def branch_capacity_targets(
     """Load a year's branch build plan into a stored monthly table, with the masons and sellers that it needs."""
     targets = planned_branch_targets(Snapshot(spark, data_dir), year)
     return materialize(as_report(targets), "branch_capacity_targets", store_dir)
+
+
+def branch_month_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sales target per Ugandan or Kenyan branch and month, collapsed from the sheet's daily rows."""
+    return as_report(sales_branch_targets(Snapshot(spark, data_dir)))

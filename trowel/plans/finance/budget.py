@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 def _layered_entries(snapshot: Snapshot) -> DataFrame:
     """Finance budget entries in two layers: a country's own sheets, and its branches', which lack country overheads."""
-    used = f"{one_of('metric', config.BRANCH_BUDGET_METRICS)} OR branch IS NULL AND {one_of('metric', config.COUNTRY_BUDGET_METRICS)}"
+    used = (
+        f"IF(branch IS NULL, {one_of('metric', config.COUNTRY_BUDGET_METRICS)}, "
+        f"{one_of('metric', config.BRANCH_BUDGET_METRICS)})"
+    )
     return derive(budget_entries(snapshot).where(used), layer="IF(branch IS NULL, 'country', 'branch')")
 
 
@@ -66,7 +69,8 @@ def country_budget(
     )
     stored = materialize(as_report(figures), "country_budget", store_dir)
 
-    check = publish(_costs_of(snapshot, derive(stored, layer="'country'", figure=exact("target_value"))), "country_budget_check")
+    stored_entries = derive(stored, layer="'country'", figure=exact("target_value"))
+    check = publish(_costs_of(snapshot, stored_entries), "country_budget_check")
     # Twelve rows for each configured country at most.
     for row in sorted(check.where(IN_OPERATING_COUNTRY).collect()):
         log.info("Budget cost to serve, %s %s: %s USD", row.country, f"{row.month:%Y-%m}", row.cts_budget_usd)

@@ -37,7 +37,8 @@ def _country_budgets(snapshot: Snapshot) -> DataFrame:
 def cost_to_serve_ytd(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each country's latest and year-to-date cost to serve against budget, in dollars and in local currency."""
     snapshot = Snapshot(spark, data_dir, today)
-    months = _closed_this_year(country_statement(snapshot), today).join(_country_budgets(snapshot), COUNTRY_MONTH, "left")
+    closed = _closed_this_year(country_statement(snapshot), today)
+    months = closed.join(_country_budgets(snapshot), COUNTRY_MONTH, "left")
     currencies = [
         {"currency": "'local'", "burn": "DOUBLE(burn_country)", "budget": "cts_budget"},
         {"currency": "'USD'", "burn": "burn_country_usd", "budget": "cts_budget_usd"},
@@ -94,11 +95,12 @@ def executive_dashboard(
     """
     snapshot = Snapshot(spark, data_dir, today)
     year = year or today.year
+    costs = country_statement(snapshot).select(*COUNTRY_MONTH, "books_closed", "cts_country_usd")
     months = (
         country_months(spark, date(year, 1, 1), min(date(year, 12, 31), today))
         .join(country_area(snapshot), COUNTRY_MONTH, "left")
         .join(monthly_earnings(snapshot), COUNTRY_MONTH, "left")
-        .join(country_statement(snapshot).selectExpr(*COUNTRY_MONTH, "books_closed", "cts_country_usd"), COUNTRY_MONTH, "left")
+        .join(costs, COUNTRY_MONTH, "left")
         .join(_country_budgets(snapshot), COUNTRY_MONTH, "left")
     )
     metrics = [

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.aggregates import pivoted, total_where
+from trowel.functions.aggregates import pivoted, sums, total_where
 from trowel.functions.calendar import calendar_grains, month_of
 from trowel.functions.countries import IN_OPERATING_COUNTRY, IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import constant, literal, named, only_if
@@ -29,7 +29,8 @@ EARNS_REVENUE = f"is_open AND completed IS NOT NULL AND NOT is_contractor AND {I
 
 def country_months(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row for each operating country and each month from ``first`` to ``last``, data or no data."""
-    cells = [{"country": name, "month": month} for name in config.COUNTRY_NAMES for month in months_between(first, last)]
+    months = months_between(first, last)
+    cells = [{"country": country, "month": month} for country in config.COUNTRY_NAMES for month in months]
     return spark.sql(f"SELECT inline({constant(cells, 'array<struct<country string, month date>>')})")
 
 
@@ -104,7 +105,7 @@ def completed_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def built_area(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Scored area built per branch by month, quarter and year. The grains overlap, so a reader picks one."""
     periods = fan_out(branch_area(Snapshot(spark, data_dir, today)), ["*"], calendar_grains("month"))
-    return as_report(periods.groupBy("country", "branch", "grain", "period_start").agg(*named(sqme_built="sum(sqme_built)")))
+    return as_report(periods.groupBy("country", "branch", "grain", "period_start").agg(*named(**sums(["sqme_built"]))))
 
 
 def company_kpi_monthly(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

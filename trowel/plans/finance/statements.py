@@ -21,6 +21,7 @@ from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import materialize
 
 BRANCH_MONTH = ["country", "branch", "month"]
+_BUDGET_COLUMNS = {f"{metric}_target": metric for metric in config.BRANCH_BUDGET_METRICS}
 
 # Cost of goods is the last thing that accounting posts, so a month without any is still open.
 _BOOKS_CLOSED = "IF(cogs = 0, 0L, 1L)"
@@ -61,7 +62,7 @@ def branch_statement(snapshot: Snapshot) -> DataFrame:
     budgets = (
         entries.where(f"month <= {literal(snapshot.today)}")
         .groupBy(*BRANCH_MONTH)
-        .agg(*named(**pivoted("metric", "figure", {f"{metric}_target": metric for metric in config.BRANCH_BUDGET_METRICS})))
+        .agg(*named(**pivoted("metric", "figure", _BUDGET_COLUMNS)))
     )
     budgeted = entries.select("branch").distinct()
     actuals = attach(_profit_and_loss(snapshot, BRANCH_MONTH), budgeted, ["branch"], "left_semi")

@@ -20,6 +20,14 @@ from trowel.plans.journey.stages import staged_contracts
 from trowel.sources.snapshot import Snapshot
 
 _BUCKETS = range(1, 9)
+_STEP_TRACKS = {"compaction": "floor", "screed": "floor", "prior_paint": "wall"}
+_CARD_TOTALS = {
+    "contracts": "count(*)",
+    "sqme": "sum(sqme)",
+    "owed": "sum(outstanding_amount)",
+    "zero_paid": "count_if(is_zero_paid)",
+    "waiting_on_materials": "count_if(stage_code = 'C')",
+}
 _AGE_BANDS = {
     "days_0_30": "days_in_stage <= 30",
     "days_31_60": within("days_in_stage", 31, 60),
@@ -35,18 +43,11 @@ def stage_aging(spark: SparkSession, data_dir: str, today: date = config.SNAPSHO
     The median is read from a histogram of whole days, so no task ever holds a bucket's contracts.
     """
     card = ["country", "app_bucket"]
-    totals = {
-        "contracts": "count(*)",
-        "sqme": "sum(sqme)",
-        "owed": "sum(outstanding_amount)",
-        "zero_paid": "count_if(is_zero_paid)",
-        "waiting_on_materials": "count_if(stage_code = 'C')",
-    }
     histogram = (
         staged_contracts(Snapshot(spark, data_dir, today))
         .where("app_bucket IS NOT NULL")
         .groupBy(*card, "days_in_stage")
-        .agg(*named(**totals, dated="count(days_in_stage)"))
+        .agg(*named(**_CARD_TOTALS, dated="count(days_in_stage)"))
     )
     cumulative = derive(
         histogram,
@@ -54,8 +55,8 @@ def stage_aging(spark: SparkSession, data_dir: str, today: date = config.SNAPSHO
         group_total=f"sum(dated) OVER (PARTITION BY {', '.join(card)})",
     )
     bands = {band: total_where("contracts", condition) for band, condition in _AGE_BANDS.items()}
-    cards = cumulative.groupBy(*card).agg(*named(**sums(totals), median_days=histogram_median("days_in_stage"), **bands))
-    return as_report(cards)
+    measures = named(**sums(_CARD_TOTALS), median_days=histogram_median("days_in_stage"), **bands)
+    return as_report(cumulative.groupBy(*card).agg(*measures))
 
 
 def stage_matrix(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -81,6 +82,7 @@ def backlog_cover(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     """Paid work not yet started in each branch, and the months it would take at the last three whole months' rate."""
     is_waiting = "stage_code IN ('C', 'D')"
     recently = within("completed", month_start(today, -config.BUILD_RATE_MONTHS), month_end(month_start(today, -1)))
+    recent_area = total_where("sqme", f"stage_code = 'L' AND {recently}")
     branches = (
         staged_contracts(Snapshot(spark, data_dir, today))
         .where(IN_OPERATING_COUNTRY)
@@ -90,29 +92,56 @@ def backlog_cover(spark: SparkSession, data_dir: str, today: date = config.SNAPS
                 contracts=f"count_if({is_waiting})",
                 sqme_waiting=total_where("sqme", is_waiting),
                 oldest_days=f"max(days_in_stage) FILTER (WHERE {is_waiting})",
-                monthly_rate=ratio(total_where("sqme", f"stage_code = 'L' AND {recently}"), literal(config.BUILD_RATE_MONTHS)),
+                monthly_rate=ratio(recent_area, literal(config.BUILD_RATE_MONTHS)),
             )
         )
     )
     return as_report(derive(branches.where("contracts > 0"), months_of_work=ratio("sqme_waiting", "monthly_rate")))
 
 
-def waiting_for(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Started houses in each unit by what they wait for: their track's first unpassed check, or else delivery."""
-    snapshot = Snapshot(spark, data_dir, today)
+def unit_funnel(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each unit's contracts in the four phases that its manager follows, from unpaid to finished this month."""
+    phases = {
+        "Sold, not paid": one_of("stage_code", "AB"),
+        "Paid, not started": one_of("stage_code", "CD"),
+        "In progress": one_of("stage_code", "FGHIJK"),
+        "Finished this month": f"stage_code = 'L' AND completed >= {literal(month_start(today))}",
+    }
+    funnel = (
+        derive(staged_contracts(Snapshot(spark, data_dir, today)), phase=first_label(phases))
+        .where(f"{IN_OPERATING_COUNTRY} AND phase IS NOT NULL")
+        .groupBy("country", "unit", "phase")
+        .agg(*named(**_CARD_TOTALS, over_30_days="count_if(days_in_stage > 30)"))
+    )
+    return as_report(funnel)
+
+
+def _started_houses(snapshot: Snapshot) -> DataFrame:
+    """Houses in work, with what is ``awaited``: the first check of their track not yet passed, or else delivery."""
+    passed = {f"{name}_passed": f"bool_or(step = {literal(step)})" for name, step in config.BUILD_STEPS.items()}
     passes = (
-        visits(snapshot.table("inspections"), today)
+        visits(snapshot.table("inspections"), snapshot.today)
         .where("passed AND step IS NOT NULL")
         .groupBy("contract_id")
-        .agg(*named(**{f"{name}_passed": f"bool_or(step = {literal(step)})" for name, step in config.BUILD_STEPS.items()}))
+        .agg(*named(**passed))
     )
-    tracks = {"compaction": "floor", "screed": "floor", "prior_paint": "wall"}
-    pending = {name: f"track = {literal(track)} AND NOT {name}_passed <=> TRUE" for name, track in tracks.items()}
-    started = (
+    houses = (
         staged_contracts(snapshot)
         .where(f"{one_of('stage_code', 'FGHIJ')} AND {IN_OPERATING_COUNTRY} AND unit IS NOT NULL")
         .join(passes, "contract_id", "left")
     )
-    counts = {name: f"count_if(awaited = {literal(name)})" for name in (*pending, "delivery")}
-    awaiting = derive(started, awaited=first_label(pending, otherwise="delivery"))
-    return awaiting.groupBy("country", "unit").agg(*named(**counts, started="count(*)"))
+    due = {name: f"track = {literal(track)} AND NOT {name}_passed <=> TRUE" for name, track in _STEP_TRACKS.items()}
+    return derive(houses, awaited=first_label(due, otherwise="delivery"))
+
+
+def waiting_houses(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """The territory leads' list: every started house with the check or delivery that it is waiting for."""
+    columns = "contract_id country unit mason_id customer_name awaited started days_in_stage"
+    return as_report(_started_houses(Snapshot(spark, data_dir, today)), columns.split())
+
+
+def waiting_for(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Count the started houses of each unit by the check or delivery that they are waiting for."""
+    counts = {name: f"count_if(awaited = {literal(name)})" for name in (*_STEP_TRACKS, "delivery")}
+    houses = _started_houses(Snapshot(spark, data_dir, today))
+    return houses.groupBy("country", "unit").agg(*named(**counts, started="count(*)"))

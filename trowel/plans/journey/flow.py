@@ -88,7 +88,7 @@ def journey_position(spark: SparkSession, data_dir: str, today: date = config.SN
 
 
 def approx_cycle_times(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Approximate median and tail days from signing to payment and from payment to completion, by country and product."""
+    """Approximate median and tail days from signing to payment and on to completion, by country and product."""
     jobs = placed_contracts(Snapshot(spark, data_dir, today)).where(f"is_master AND is_job AND {IN_OPERATING_COUNTRY}")
     legs = [
         {"leg": "'sign_to_collect'", "days": "datediff(collected, signed)", "ended": "collected"},

@@ -174,6 +174,7 @@ def _cleanup_reason(today: date) -> str:
     """The first data-quality rule that a staged contract breaks: impossible records first, then unfinished ones."""
     is_build = "track != 'repair'"
     owes_money = f"NOT ({share_reaches('cash_paid', 'value', '1')} OR is_free)"
+    lacks_final_pass = "track = 'floor' AND NOT final_result <=> 'Pass'"
     is_loan = f"contract_type <=> {literal(config.LOAN_TYPE)}"
     return first_label(
         {
@@ -184,7 +185,7 @@ def _cleanup_reason(today: date) -> str:
             "completion date before work started": f"{is_build} AND recorded_completion < started",
             "final eval pass but no completion date": "stage_code = 'P'",
             "completed but never contracted": "stage_code = 'L' AND signed IS NULL",
-            "completed without final eval record": "stage_code = 'L' AND track = 'floor' AND NOT final_result <=> 'Pass'",
+            "completed without final eval record": f"stage_code = 'L' AND {lacks_final_pass}",
             "completed but not fully paid": f"stage_code IN ('L', 'N') AND {owes_money} AND NOT {is_loan}",
         }
     )
@@ -192,7 +193,7 @@ def _cleanup_reason(today: date) -> str:
 
 @shared_plan
 def staged_contracts(snapshot: Snapshot) -> DataFrame:
-    """Journey contracts with their stage and time in it. Here ``branch`` is the sales branch and ``sqme`` is rounded."""
+    """Journey contracts with their stage and time in it. ``branch`` is the sales branch, and ``sqme`` is rounded."""
     contracts = with_start_dates(snapshot, with_payment_position(on_journey(sales_contracts(snapshot), snapshot.today)))
     anchors = ((f"stage_code = {literal(stage.code)}", stage.waiting_since) for stage in STAGES)
     is_old_work = f"{one_of('stage_code', _OLD_WORK_STAGES)} AND NOT {_IS_CURRENT_COHORT}"

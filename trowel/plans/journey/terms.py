@@ -97,7 +97,8 @@ def journey_dates(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     snapshot = Snapshot(spark, data_dir, today)
     dated = with_start_dates(snapshot, on_journey(all_contracts(snapshot), today))
     starts = ["first_timesheet", "first_plaster_eval", "started"]
-    return as_report(dated, ["contract_id", "signed", "created", *_NEVER_IN_FUTURE, *_ALSO_NEVER_BEFORE_SIGNING, *starts])
+    cleaned = [*_NEVER_IN_FUTURE, *_ALSO_NEVER_BEFORE_SIGNING]
+    return as_report(dated, ["contract_id", "signed", "created", *cleaned, *starts])
 
 
 def journey_payment(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

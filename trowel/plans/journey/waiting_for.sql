@@ -1,11 +1,5 @@
--- uses: placed_contracts journey_stage journey_payment visits
-WITH houses AS (
-    SELECT country, unit, if(track = 'wall', ['Prior Paint'], ['Compaction', 'Screed']) AS needed,
-        ifnull((SELECT list(step) FROM visits WHERE visits.contract_id = house.contract_id AND passed), []) AS cleared
-    FROM placed_contracts AS house JOIN journey_stage USING (contract_id) JOIN journey_payment USING (contract_id)
-    WHERE stage_code BETWEEN 'F' AND 'J' AND in_operation AND unit IS NOT NULL
-)
-SELECT country, unit, count(*) FILTER (awaited = 'Compaction') AS compaction, count(*) FILTER (awaited = 'Screed') AS screed,
-    count(*) FILTER (awaited = 'Prior Paint') AS prior_paint, count(*) FILTER (awaited IS NULL) AS delivery, count(*) AS started
-FROM (SELECT *, list_filter(needed, lambda step: NOT list_contains(cleared, step))[1] AS awaited FROM houses)
+-- uses: waiting_houses
+SELECT country, unit, count(*) FILTER (awaited = 'compaction') AS compaction, count(*) FILTER (awaited = 'screed') AS screed,
+    count(*) FILTER (awaited = 'prior_paint') AS prior_paint, count(*) FILTER (awaited = 'delivery') AS delivery, count(*) AS started
+FROM waiting_houses
 GROUP BY ALL

@@ -54,7 +54,8 @@ def collection_propensity(
     every outcome it uses was known when the first of them was signed. ``outcome`` is null until its 60 days are up.
     """
     snapshot = Snapshot(spark, data_dir, today)
-    paid_by_day = contract_payments(snapshot).groupBy("contract_id", *named(signed="paid_on")).agg(*named(paid="sum(amount)"))
+    payments = contract_payments(snapshot).withColumnRenamed("paid_on", "signed")
+    paid_by_day = payments.groupBy("contract_id", "signed").agg(*named(paid="sum(amount)"))
     contracts = _master_with_features(snapshot).where(f"{IS_RETAIL} AND value > 0 AND signed <= {literal(today)}")
     paid_in_time = f"(datediff(collected, signed) <= {PAYMENT_HORIZON_DAYS}) <=> TRUE"
     examples = derive(
@@ -67,7 +68,9 @@ def collection_propensity(
     return COLLECTION_MODEL.fit_and_score(examples, learn_if, score_if, store_dir)
 
 
-def rework_risk(spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = SNAPSHOT_DAY) -> DataFrame:
+def rework_risk(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """The chance that each recent build fails a first quality check, from its mason, place, product and size.
 
     Builds first checked in this month and the three before are scored, and the model learns from the earlier ones.

@@ -77,7 +77,8 @@ class RiskModel:
         models = Editions(spark, job_folder(spark, store_dir, self.name))
         with models.replacement() as folder:
             base_rate = self.fit(examples.where("is_learned"), folder)
-        scores = self.score(examples.where("is_scored"), models.current()).select("contract_id", self.outcome, "probability")
+        scored = self.score(examples.where("is_scored"), models.current())
+        scores = scored.select("contract_id", self.outcome, "probability")
 
         errors = scores.agg(
             *named(
@@ -98,7 +99,7 @@ class RiskModel:
         records = examples.sparkSession.read.schema(schema).parquet(f"{folder}/track_records")
         surprises, cases = ("surprises - surprise", "cases - 1") if leave_own_out else ("surprises", "cases")
         for factor in self.tracked:
-            holders = records.where(f"factor = {literal(factor)}").selectExpr(f"holder AS {factor}", "cases", "surprises")
+            holders = records.where(f"factor = {literal(factor)}").drop("factor").withColumnRenamed("holder", factor)
             examples = examples.join(holders, factor, "left").selectExpr(
                 "* EXCEPT (cases, surprises)",
                 f"{_RECORD_SCALE} * ({surprises}) / ({cases} + {_PRIOR_CASES}) AS {factor}_record",

@@ -11,8 +11,9 @@ from trowel.functions.aggregates import sums, total_where
 from trowel.functions.countries import IN_OPERATING_COUNTRY
 from trowel.functions.expressions import literal, lookup, named, one_of
 from trowel.functions.numbers import ratio
-from trowel.operators.reshape import as_report, derive, fan_out
-from trowel.periods import year_start
+from trowel.operators.ordering import top_rows
+from trowel.operators.reshape import as_report, derive, fan_out, stack
+from trowel.periods import quarter_start, year_start
 from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.core.inspections import first_checks_since, first_pass_verdicts, first_visit, visits
 from trowel.sources.snapshot import Snapshot
@@ -23,7 +24,8 @@ def _decided_visits(snapshot: Snapshot) -> DataFrame:
 
 
 def _live_sites(snapshot: Snapshot) -> DataFrame:
-    return placed_contracts(snapshot).where(f"is_live AND {IN_OPERATING_COUNTRY}").select("contract_id", "country", "branch")
+    live = placed_contracts(snapshot).where(f"is_live AND {IN_OPERATING_COUNTRY}")
+    return live.select("contract_id", "country", "branch")
 
 
 def first_pass_quality(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -35,12 +37,8 @@ def first_pass_quality(spark: SparkSession, data_dir: str, today: date = config.
     return first_pass_verdicts(inspections, first_checks_since(year_start(today)), today)
 
 
-def quality_outcomes(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Pass, wasted-visit and rework rates per country, branch and quality officer each quarter, against the target.
-
-    Every visit counts, rechecks too. A house that was not ready is a wasted visit and not a failure.
-    """
-    snapshot = Snapshot(spark, data_dir, today)
+def _visit_outcomes(snapshot: Snapshot) -> DataFrame:
+    """Every visit by quality staff counts, rechecks too. A house that was not ready has wasted one, not failed it."""
     not_ready = f"decision = {literal(config.NOT_READY_DECISION)}"
     counts = {
         "visits": "count(*)",
@@ -71,19 +69,18 @@ def quality_outcomes(spark: SparkSession, data_dir: str, today: date = config.SN
     return as_report(rated)
 
 
-def spot_check_agreement(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """How often quality staff and territory leads reach the same verdict on the same work, per branch.
+def _spot_checks(snapshot: Snapshot, since: date = date.min) -> DataFrame:
+    """Per branch, the steps that both sides visited, quality staff on or after ``since``, and how many they agreed on.
 
-    Each side's first visit to a contract's step is compared. Both come out of one aggregation, so no visits are paired.
+    Each side's first visit is compared. Both come out of one aggregation, so no visits are paired.
     """
-    snapshot = Snapshot(spark, data_dir, today)
     by_lead = f"role = {literal(config.LEAD_ROLE)}"
     return (
         _decided_visits(snapshot)
         .where(f"step IS NOT NULL AND (by_qa OR {by_lead})")
         .groupBy("contract_id", "step")
         .agg(*named(inspector=first_visit("by_qa"), lead=first_visit(by_lead)))
-        .where("inspector IS NOT NULL AND lead IS NOT NULL")
+        .where(f"inspector.day >= {literal(since)} AND lead IS NOT NULL")
         .join(_live_sites(snapshot), "contract_id")
         .groupBy("country", "branch")
         .agg(
@@ -96,6 +93,31 @@ def spot_check_agreement(spark: SparkSession, data_dir: str, today: date = confi
     )
 
 
+def quality_outcomes(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Pass, wasted-visit and rework rates per country, branch and quality officer each quarter, against the target."""
+    return _visit_outcomes(Snapshot(spark, data_dir, today))
+
+
+def spot_check_agreement(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """How often quality staff and territory leads reach the same verdict on the same work, per branch."""
+    return _spot_checks(Snapshot(spark, data_dir, today))
+
+
+def quality_focus_lists(
+    spark: SparkSession, data_dir: str, size: int = config.MEETING_LIST_SIZE, today: date = config.SNAPSHOT_DAY
+) -> DataFrame:
+    """For the weekly meeting: each country's worst branches this quarter on pass rate and on agreement with leads."""
+    snapshot, quarter = Snapshot(spark, data_dir, today), quarter_start(today)
+    outcomes = _visit_outcomes(snapshot).where(f"level = 'branch' AND quarter = {literal(quarter)}")
+    entries = stack(
+        derive(outcomes, list_name="'pass rate'", branch="name", checks="visits", score="pass_rate"),
+        derive(_spot_checks(snapshot, quarter), list_name="'agreement'", checks="spot_checks", score="match_rate"),
+    )
+    candidates = entries.where("branch IS NOT NULL")
+    worst = top_rows(candidates, ["list_name", "country"], ["score", "branch"], size, "position")
+    return as_report(worst, ["list_name", "country", "position", "branch", "checks", "score"])
+
+
 def open_qa_tasks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Open inspection tasks by place and type, and how many are already done or on a house no longer in work."""
     snapshot = Snapshot(spark, data_dir, today)

@@ -1,11 +1,4 @@
--- uses: visits placed_contracts
-WITH firsts AS (
-    SELECT DISTINCT ON (contract_id, step, by_qa) contract_id, step, by_qa, passed FROM visits
-    WHERE step IS NOT NULL AND decision_c IS NOT NULL AND (by_qa OR type_c = 'Territory Lead')
-    ORDER BY date_c, created_date NULLS FIRST, id
-)
-SELECT country, branch, count(*) AS spot_checks, count(*) FILTER (staff.passed = leads.passed) AS matched,
-    matched / spot_checks AS match_rate
-FROM firsts AS staff JOIN firsts AS leads USING (contract_id, step) JOIN placed_contracts USING (contract_id)
-WHERE staff.by_qa AND NOT leads.by_qa AND is_live AND in_operation
-GROUP BY country, branch
+-- uses: spot_checks
+SELECT country, branch, count(*) AS spot_checks, count(*) FILTER (agreed) AS matched, avg(agreed::INT) AS match_rate
+FROM spot_checks
+GROUP BY ALL

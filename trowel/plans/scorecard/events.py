@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.calendar import each_day, week_ends_between, week_index
+from trowel.functions.calendar import each_day, start_of_indexed_week, week_ends_between, week_index
 from trowel.functions.countries import IN_OPERATING_COUNTRY
 from trowel.functions.expressions import literal, named, only_if, within
-from trowel.operators.joins import fill_gaps
+from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.core.hierarchy import UNIT
@@ -73,6 +73,16 @@ def _timing(grid: Grid, population: Population, event: str) -> tuple[str, str]:
     return applies, week_ends_between(since, f"least(date_add({since}, {days + 1}), completed)", first, last)
 
 
+def scorecard_drilldown(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """The contracts behind this year's scorecard figures: one row per contract, event and week in which it counts."""
+    snapshot = Snapshot(spark, data_dir, today)
+    grid = Grid.year_to_date(snapshot)
+    counted = counted_population(snapshot)
+    in_known_units = replace(counted, contracts=attach(counted.contracts, grid.units, UNIT, "left_semi"))
+    events = derive(weekly_events(grid, in_known_units, [*_DAYS, *_STOCKS]), week_start=start_of_indexed_week("week"))
+    return as_report(events, "contract_id event week_start country unit cso_id mason_id product is_job sqme".split())
+
+
 def week_end_stocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Jobs and masons on site, and paid jobs still unbuilt, in each unit at the end of every week this year."""
     snapshot = Snapshot(spark, data_dir, today)

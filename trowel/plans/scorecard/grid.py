@@ -108,7 +108,11 @@ class Grid:
     def over_periods(self, weekly_rows: DataFrame) -> DataFrame:
         """Repeat place rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""
         by_week = [
-            [{**_key(period), "is_last_week": week == period.weeks[-1]} for period in self.periods if week in period.weeks]
+            [
+                {**_key(period), "is_last_week": week == period.weeks[-1]}
+                for period in self.periods
+                if week in period.weeks
+            ]
             for week in self.first_week.through(self.last_week)
         ]
         return _look_up(_by_place(weekly_rows), by_week, "is_last_week boolean", f"week - {self.first_week.index}")

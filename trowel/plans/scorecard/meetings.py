@@ -28,14 +28,16 @@ def meeting_focus_lists(
 ) -> DataFrame:
     """This month's worst places on sales and collections, on builds in each region, and on productivity."""
     snapshot = Snapshot(spark, data_dir, today)
-    grid = Grid.year_to_date(snapshot).keeping(lambda period: period.is_whole_month and period.month == month_start(today))
+    this_month = month_start(today)
+    grid = Grid.year_to_date(snapshot).keeping(lambda period: period.is_whole_month and period.month == this_month)
+    weaker_productivity = "least(pct_build_productivity, pct_sales_productivity)"
     is_territory = "level = 'territory'"
     lists = [
         {"list_name": "'sales'", "score": only_if(is_territory, "(pct_of_sales_target + pct_of_coll_target) / 2")},
         {"list_name": "concat('builds ', region)", "score": only_if(is_territory, "pct_of_sqme_target")},
         {
             "list_name": "'productivity'",
-            "score": only_if("level IN ('district', 'branch')", "least(pct_build_productivity, pct_sales_productivity)"),
+            "score": only_if("level IN ('district', 'branch')", weaker_productivity),
         },
     ]
     entries = fan_out(operating_rows(grid, counted_population(snapshot)), ["country", "name"], lists)

@@ -57,7 +57,9 @@ def _person_weeks(grid: Grid, population: Population) -> DataFrame:
     on_contracts = (
         weekly_events(grid, population, [*FUNNEL, "onsite"])
         .select(
-            *UNIT, "week", *named(person=f"IF({is_sale}, cso_id, mason_id)", activity=f"IF({is_sale}, 'selling', event)")
+            *UNIT,
+            "week",
+            *named(person=f"IF({is_sale}, cso_id, mason_id)", activity=f"IF({is_sale}, 'selling', event)"),
         )
         .where("person IS NOT NULL")
         .distinct()

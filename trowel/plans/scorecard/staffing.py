@@ -62,7 +62,7 @@ def _weekly_mean(monthly_level: str) -> str:
 
 
 def unit_needs(grid: Grid) -> DataFrame:
-    """Each targeted unit's targets per period. Volumes are prorated; the people needed are a level, and are averaged."""
+    """Each targeted unit's targets per period. Volumes are prorated; the people needed are a level and are averaged."""
     targets = monthly_targets(grid.snapshot).drop("district", "manager")
     return (
         grid.over_month_periods(grid.in_units(targets))

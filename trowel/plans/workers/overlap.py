@@ -25,7 +25,8 @@ SKETCH_BITS = 14
 
 
 def _work_lines(snapshot: Snapshot) -> DataFrame:
-    return snapshot.table("timesheets").where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY} AND start_date <= {literal(snapshot.today)}")
+    so_far = f"start_date <= {literal(snapshot.today)}"
+    return snapshot.table("timesheets").where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY} AND {so_far}")
 
 
 def crew_sketches(snapshot: Snapshot) -> DataFrame:

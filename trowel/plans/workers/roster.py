@@ -46,8 +46,10 @@ class Selection:
     today: date
 
     @classmethod
-    def of(cls, today: date, start: date | None = None, end: date | None = None, week_set: str | None = None) -> Selection:
-        """The weeks numbered in ``week_set`` (such as ``'13'``, or ``'Q'`` for all) of the months from ``start`` to ``end``.
+    def of(
+        cls, today: date, start: date | None = None, end: date | None = None, week_set: str | None = None
+    ) -> Selection:
+        """The weeks in ``week_set`` (such as ``'13'``, or ``'Q'`` for all) of the months from ``start`` to ``end``.
 
         The default is the quarter so far.
         """
@@ -91,7 +93,8 @@ def mason_labour(snapshot: Snapshot, units: DataFrame, selection: Selection) ->
     keys = {"mason_id": "mason_id", "typed_name": "mason"}
     subtotals = subtotals_by_unit(snapshot, derive(events, week=week_index("day")), keys, {**totals, "day": "max(day)"})
     name = {"typed_name": latest("typed_name", "day"), "day": "max(day) FILTER (WHERE typed_name IS NOT NULL)"}
-    per_unit = attach(subtotals.groupBy(*UNIT, "mason_id").agg(*named(**sums(totals), **name)), units, UNIT, "left_semi")
+    anywhere = subtotals.groupBy(*UNIT, "mason_id").agg(*named(**sums(totals), **name))
+    per_unit = attach(anywhere, units, UNIT, "left_semi")
     work_unit = heaviest("unit", "nullif(timesheets, 0)")
     return per_unit.groupBy(*_MASON).agg(*named(**sums(totals), typed_name=name["typed_name"], work_unit=work_unit))
 

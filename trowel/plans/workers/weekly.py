@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.aggregates import latest, total_where
+from trowel.functions.aggregates import latest, sums, total_where
 from trowel.functions.calendar import week_end, week_label, week_start
 from trowel.functions.countries import CURRENCY
 from trowel.functions.expressions import literal, named, within
 from trowel.functions.numbers import ratio
 from trowel.operators.joins import attach
 from trowel.operators.ordering import histogram_median, running_total
-from trowel.operators.reshape import as_report, derive, stack
+from trowel.operators.reshape import as_report, derive, stack, zero_filled
 from trowel.periods import month_start
 from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.core.hierarchy import (
@@ -50,7 +50,8 @@ def _mason_weeks(snapshot: Snapshot, units: DataFrame, places: Places, first: da
     labour = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, LABOUR_TOTALS)
     builds = (
         placed_contracts(snapshot)
-        .where(f"is_master AND is_job AND product != 'House' AND mason_id IS NOT NULL AND {within('completed', first, last)}")
+        .where("is_master AND is_job AND product != 'House' AND mason_id IS NOT NULL")
+        .where(within("completed", first, last))
         .groupBy(*UNIT, "mason_id", *named(week_start=week_start("completed")))
         .agg(*named(builds="count(*)"))
     )
@@ -102,6 +103,17 @@ def worker_weekly(
     return publish(sheet, "worker_weekly").selectExpr(*_COLUMNS)
 
 
+def worker_daily(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each mason's work and pay per unit and day over the last 18 months, for tracing a week's figure to its days.
+
+    Lines in unknown units and in none are kept, since they are what usually explains a shortfall.
+    """
+    snapshot = Snapshot(spark, data_dir, today)
+    keys = {"mason_id": "mason_id", "day": "day"}
+    subtotals = subtotals_by_unit(snapshot, labour_events(snapshot, *_span(today, None)), keys, LABOUR_TOTALS)
+    return as_report(zero_filled(subtotals.groupBy(*UNIT, *keys).agg(*named(**sums(LABOUR_TOTALS))), ["pay"]))
+
+
 def productivity_bands(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Per country and week, how many masons reach, nearly reach or miss the bar, and their exact median pay.
 

@@ -1,5 +1,6 @@
 """Jobs that keep stored results current as rows arrive.
 
 Rows can be months late and must still count on their own date, so nothing here uses a watermark. Each call works off
-what has arrived and then stops; called again with the same ``store_dir``, it carries on from there.
+what has arrived and then stops; called again with the same ``store_dir``, it carries on from there. A store keeps
+the ``today`` and the lookup tables that it was begun with, so start a new one to move those on.
 """

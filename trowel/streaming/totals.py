@@ -71,7 +71,8 @@ def stream_unit_cash(
     name, keys = "live_unit_cash", ["country", "unit", "paid_on"]
     snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
     own_contracts = cash_contracts(snapshot).where("NOT is_contractor")
-    plan_units = checkpointed(live_plans(snapshot).join(own_contracts, "contract_id").select("plan_id", "country", "unit"))
+    placed_plans = live_plans(snapshot).join(own_contracts, "contract_id")
+    plan_units = checkpointed(placed_plans.select("plan_id", "country", "unit"))
     totals = {"instalments": "count(*)", "cash_received": "sum(amount)"}
 
     def add_up(rows: DataFrame) -> DataFrame:
