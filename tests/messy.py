@@ -22,6 +22,8 @@ _FORMS = ["Compaction Evaluation", "Screed check", "Prior Paint Evaluation", "Mu
 _ROLES = ["Quality Officer", "qa", "AUDITOR", "Territory Lead", "Territory Lead", "R&D Quality", "Mason"]
 _LEDGER_GROUPS = ["Income", "Cost of Goods Sold", "District Overheads", "Country Overheads", "Global Overheads"]
 _LEDGER_GROUPS += ["Other Income", "Suspense"]
+_POSITIONS = [" Sales Rep ", "Sales Agent", " ", "Clerk"]
+_DAYS_FROM_TODAY = [-366, -365, -271, -270, -91, -90, -60, -1, 0, 1, 4, 5, 13, 14]
 _SELLERS = [f"s{number}" for number in range(14)]
 _MASONS = [f"m{number}" for number in range(16)]
 
@@ -37,7 +39,7 @@ class _Draw(random.Random):
         if self.random() < missing:
             return None
         if self.random() < 0.25:
-            return SNAPSHOT_DAY + timedelta(self.choice([-366, -365, -271, -270, -91, -90, -60, -1, 0, 1, 4, 5, 13, 14]))
+            return SNAPSHOT_DAY + timedelta(self.choice(_DAYS_FROM_TODAY))
         year, month = self.choice([(2026, month) for month in (*range(1, 10), 7, 8, 9)] + [(2025, 3), (2024, 1)])
         return date(year, month, 1) + timedelta(self.choice([-1, 0, 6, 7, 13, 14, 20, 21, 25]))
 
@@ -67,7 +69,7 @@ def _locations() -> list[dict]:
 
 def _contract(draw: _Draw, contract_id: str, places: list[str]) -> dict:
     signed = draw.day()
-    usual = {field: draw.after(signed, 0.4) for field in ("d50", "d75", "d100", "deposit", "last_payment", "close_date")}
+    usual = {field: draw.after(signed, 0.4) for field in "d50 d75 d100 deposit last_payment close_date".split()}
     rare = "materials construction insecticide termite varnish paint compaction screed final_eval".split()
     results = ("compaction_result", "screed_result", "prior_paint_result", "final_result")
     return contract(
@@ -134,7 +136,8 @@ def _timesheets(draw: _Draw, ids: list[str], places: list[str]) -> list[dict]:
 def _targets(draw: _Draw) -> list[dict]:
     months = [date(2026, month, draw.choice([1, 15])) for month in (1, 2, 3, 5, 6, 7, 8, 9, 9, 10)]
     units = [("Rwanda", name) for name in _TERRITORIES[:-1]]
-    units += [(country, name + draw.choice(["", " Branch", "  Branch"])) for country in _BRANCHES for name in _BRANCHES[country]]
+    suffixes = ["", " Branch", "  Branch"]
+    units += [(country, name + draw.choice(suffixes)) for country, names in _BRANCHES.items() for name in names]
     return [
         target(
             draw.pick([unit]),
@@ -175,7 +178,7 @@ def _people(draw: _Draw) -> list[dict]:
             "id": person,
             "name": draw.pick(["Vé One", "Sam Two"], 0.2),
             "employee_status_c": draw.pick(["Active", "Active", "active", "Left"], 0.3),
-            "staff_position_c": draw.pick(["Mason"] if person in _MASONS else [" Sales Rep ", "Sales Agent", " ", "Clerk"]),
+            "staff_position_c": draw.pick(["Mason"] if person in _MASONS else _POSITIONS),
             "employee_s_supervisor_c": draw.pick([*everyone, "gone"]),
             "hire_date_c": draw.day(0.3),
         }
@@ -198,8 +201,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return visit(draw.pick(ids[::4]), draw.day(), draw.pick(_RESULTS), created_date=entered, **form, **synced())
 
     def payment() -> dict:
-        amount, status = draw.pick([0.1, 0.2, 250, 250, 500, 1000, -250, 0]), draw.pick(["Paid"] * 8 + ["Refunded"], 0.2)
-        return instalment(draw.choice(ids[::2]) + draw.choice(["", "", "b"]), draw.day(), amount, status_c=status, **synced())
+        amount = draw.pick([0.1, 0.2, 250, 250, 500, 1000, -250, 0])
+        status = draw.pick(["Paid"] * 8 + ["Refunded"], 0.2)
+        plan_name = draw.choice(ids[::2]) + draw.choice(["", "", "b"])
+        return instalment(plan_name, draw.day(), amount, status_c=status, **synced())
 
     def task(number: int) -> dict:
         kind = draw.pick(["Compaction", "Screed", "Prior Paint", "Call"])
@@ -212,19 +217,21 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         amount = draw.pick([0.1, 0.2, -0.3, 100, -100, 250.55])
         return posting(draw.day(0), draw.pick(_LEDGER_GROUPS), amount, country=country, branch=branch)
 
+    def payment_plan(name: str) -> dict:
+        flags = {"is_deleted": draw.flag(), "_fivetran_deleted": draw.flag()}
+        return plan(draw.pick([name.removesuffix("b")]), id=f"plan-{name}", **flags)
+
+    contracts = [_contract(draw, contract_id, places) for contract_id in ids[:-60]]
+    on_the_stamp = [instalment(row["id"], row["date_50_of_total_payment_is_made_c"], 500) for row in contracts[1::10]]
     changes = [_contract(draw, draw.choice(ids[::5]), places) | {"change_id": number} for number in range(400)]
     tasks = [task(number) for number in range(400)]
     return {
         "locations": locations,
         "people": _people(draw),
-        "contracts": [_contract(draw, contract_id, places) for contract_id in ids[:-60]],
+        "contracts": contracts,
         "contract_changes": changes + changes[::7],
-        "payment_plans": [
-            plan(draw.pick([contract_id]), id=f"plan-{contract_id}{second}", is_deleted=draw.flag(), _fivetran_deleted=draw.flag())
-            for contract_id in ids
-            for second in ("", "b")
-        ],
-        "instalments": [payment() for _ in range(2500)],
+        "payment_plans": [payment_plan(contract_id + second) for contract_id in ids for second in ("", "b")],
+        "instalments": [payment() for _ in range(2500)] + on_the_stamp,
         "timesheets": _timesheets(draw, ids, places),
         "inspections": [inspection() for _ in range(2500)],
         "qa_tasks": tasks + tasks[::5],
