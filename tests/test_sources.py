@@ -22,7 +22,8 @@ from trowel.sources.store import StoredTable, materialize
 # Made-up text that a careless export would damage.
 AWKWARD = [None, "", " ", "  padded ", "007", "+000 1", "a,b", "a\tb"]
 AWKWARD += ['say "hi"', '"', '""', "\\", '\\"', "ends\\", "\\N"]
-AWKWARD += ["two\nlines", "\n", "crlf\r\nhere", "cr\rhere", "#comment", "NULL", "Ångström 屋 🏠", "\ufeffmark", "x" * 20_000]
+AWKWARD += ["two\nlines", "\n", "crlf\r\nhere", "cr\rhere"]
+AWKWARD += ["#comment", "NULL", "Ångström 屋 🏠", "\ufeffmark", "x" * 20_000]
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"], ids=["local footer", "through Spark"])
@@ -89,10 +90,11 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
 def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
     editions = Editions(spark, str(tmp_path))
     with editions.replacement() as finished:
-        pass
-    with pytest.raises(RuntimeError), editions.replacement():
+        Path(finished).mkdir(parents=True)
+    with pytest.raises(RuntimeError), editions.replacement() as unfinished:
+        Path(unfinished).mkdir()
         raise RuntimeError("stopped halfway")
-    assert editions.current() == finished
+    assert (editions.current(), editions.unused_folders()) == (finished, [unfinished])
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

@@ -1,7 +1,7 @@
 """Joins with the null and gap behaviour that reports need.
 
-None of them forces a broadcast: places, people and targets all grow with the business, so Spark chooses the strategy
-from measured sizes and splits skewed partitions.
+Places, people and targets all grow with the business, so none of them is broadcast by force. Spark chooses the
+strategy from measured sizes, and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from trowel.operators.reshape import zero_filled
 
 
+def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Broadcast a checkpointed list of keys if it has at most ``limit`` rows, and otherwise leave it to be shuffled.
+
+    Spark cannot tell the size of a checkpoint, and would start shuffling the other side before finding out.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null is a key value like any other."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -14,14 +14,17 @@ def over_series(keys: Sequence[str], time: str, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {time} {frame})"
 
 
-def block_sums(keys: Sequence[str], time: str, measures: Mapping[str, str], size: int, back: int = 0) -> dict[str, str]:
-    """For each ``{name: measure}``, its sum over a block of ``size`` rows that ends ``back`` blocks before this row."""
-    frame = f"ROWS BETWEEN {(back + 1) * size - 1} PRECEDING AND {back * size} PRECEDING"
-    return {name: f"sum({measure}) {over_series(keys, time, frame)}" for name, measure in measures.items()}
+def block_sums(keys: Sequence[str], step: str, measures: Mapping[str, str], size: int, back: int = 0) -> dict[str, str]:
+    """For each ``{name: measure}``, its sum over the ``size`` steps that end ``back`` blocks before this row's.
+
+    Rows on the same step get the same sums, so rows that hold no measure themselves can look their block up.
+    """
+    frame = f"RANGE BETWEEN {(back + 1) * size - 1} PRECEDING AND {back * size} PRECEDING"
+    return {name: f"sum({measure}) {over_series(keys, step, frame)}" for name, measure in measures.items()}
 
 
 def with_streak(df: DataFrame, keys: Sequence[str], step: str, flag: str, name: str) -> DataFrame:
-    """Add how many consecutive rows ending here have ``flag``; 0 without it. ``step`` goes up by one per row."""
+    """Add for how many consecutive steps, ending with this row's, ``flag`` has held; 0 if it does not."""
     series = over_series(keys, step)
     last_break = f"coalesce(max(IF({flag}, NULL, {step})) {series}, min({step}) {series} - 1)"
     return derive(df, **{name: f"{step} - {last_break}"})

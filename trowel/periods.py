@@ -6,6 +6,7 @@ to the dates in a table.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations, groupby
@@ -22,7 +23,7 @@ def month_start(day: date, offset: int = 0) -> date:
 
 
 def month_end(day: date) -> date:
-    return month_start(day, 1) - timedelta(days=1)
+    return day.replace(day=monthrange(day.year, day.month)[1])
 
 
 def quarter_start(day: date) -> date:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trowel import config
 from trowel.config import BLOCK_WEEKS
+from trowel.functions.calendar import start_of_indexed_week, week_end
 from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
 from trowel.operators.joins import fill_gaps
@@ -25,7 +26,6 @@ from trowel.plans.core.labour import weekly_labour
 from trowel.plans.scorecard.flows import FUNNEL, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.staffing import place_targets
-from trowel.sources.snapshot import Snapshot
 
 # The weekly figure behind each block sum.
 _SUMMED = {
@@ -44,28 +44,32 @@ CREW_COLUMNS = ["masons_4w", "masons_prev_4w", "epm_4w", "epm_prev_4w", "trig_ma
 FOCUS_COLUMNS = ["sqme_gap_4w", "focus_rank", "is_focus", "focus_weeks", "is_new_focus", "weakest_4w"]
 
 
-def complete_weeks(grid: Grid) -> Grid:
+def _complete_weeks(grid: Grid) -> Grid:
     return grid.keeping(lambda period: period.is_single_week and period.end < grid.snapshot.today)
 
 
-def output_blocks(weeks: Grid) -> DataFrame:
-    """For each place and ``week`` of a grid of single weeks, output and targets over this block and the last."""
+def _weekly_output(weeks: Grid) -> DataFrame:
+    """Just the figures that blocks add up, for a grid of single weeks."""
     totals = contract_totals(weeks, planning_population(weeks.snapshot), FUNNEL)
-    actuals = fill_gaps(weeks.spine(), PLACE_PERIOD, totals)
-    weekly = actuals.join(place_targets(weeks), PLACE_PERIOD, "left")
-    current = {"weeks_4w": "1", **{f"{name}_4w": measure for name, measure in _SUMMED.items()}}
-    previous = {f"{name}_prev_4w": measure for name, measure in _SUMMED.items()}
-    blocks = weekly.select(
-        *PLACE,
-        "manager",
-        *named(
-            week="last_week",
-            week_end="period_end",
-            **block_sums(PLACE, "last_week", current, BLOCK_WEEKS),
-            **block_sums(PLACE, "last_week", previous, BLOCK_WEEKS, back=1),
-        ),
+    return fill_gaps(weeks.spine(), PLACE_PERIOD, totals).join(place_targets(weeks), PLACE_PERIOD, "left")
+
+
+def with_blocks(grid: Grid, rows: DataFrame) -> DataFrame:
+    """Add output and targets over the current and the previous block to the rows of ``grid``.
+
+    A row's current block ends with ``week``, the latest complete week up to its own last one. So a week that is still
+    open moves nothing, and a set of weeks reads like the last of them.
+    """
+    figures = {"weeks": "1", **_SUMMED}
+    weekly = {name: only_if("is_single_week AND is_complete", figure) for name, figure in figures.items()}
+    current = block_sums(PLACE, "week", {f"{name}_4w": weekly[name] for name in weekly}, BLOCK_WEEKS)
+    previous = block_sums(PLACE, "week", {f"{name}_prev_4w": weekly[name] for name in _SUMMED}, BLOCK_WEEKS, back=1)
+    dated = derive(rows, week=f"least(last_week, {_complete_weeks(grid).last_week.index})")
+    return derive(
+        derive(dated, **current, **previous),
+        week_end=week_end(start_of_indexed_week("week")),
+        weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()),
     )
-    return derive(blocks, weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()))
 
 
 def _weakest_link() -> str:
@@ -94,17 +98,17 @@ def _block_crews(weeks: Grid) -> DataFrame:
     )
 
 
-def with_crew_alerts(blocks: DataFrame, weeks: Grid) -> DataFrame:
+def with_crew_alerts(grid: Grid, blocks: DataFrame) -> DataFrame:
     """Add masons and earnings per mason (epm) for both blocks, and flag a sharp fall from a full previous block."""
-    has_baseline = f"week >= {weeks.first_week.index + 2 * BLOCK_WEEKS - 1}"
+    has_baseline = f"week >= {grid.first_week.index + 2 * BLOCK_WEEKS - 1}"
+    a_block_ago = over_series(PLACE, "week", f"RANGE BETWEEN {BLOCK_WEEKS} PRECEDING AND {BLOCK_WEEKS} PRECEDING")
     earlier = {
-        f"{name}_prev_4w": f"IF({has_baseline}, lag({name}_4w, {BLOCK_WEEKS}) {over_series(PLACE, 'week')}, 0)"
-        for name in ("masons", "paid", "pay")
+        f"{name}_prev_4w": f"IF({has_baseline}, max({name}_4w) {a_block_ago}, 0)" for name in ("masons", "paid", "pay")
     }
     # Pay per mason is compared cross-multiplied, so that a fall of exactly the alert share always counts.
     pay_fell = f"pay_4w * paid_prev_4w <= {config.ALERT_SHARE} * pay_prev_4w * paid_4w"
     return derive(
-        derive(fill_gaps(blocks, [*PLACE, "week"], _block_crews(weeks)), **earlier),
+        derive(fill_gaps(blocks, [*PLACE, "week"], _block_crews(_complete_weeks(grid))), **earlier),
         epm_4w=ratio("pay_4w", "paid_4w"),
         epm_prev_4w=ratio("pay_prev_4w", "paid_prev_4w"),
         trig_masons=f"masons_prev_4w > 0 AND masons_4w <= {config.ALERT_SHARE} * masons_prev_4w",
@@ -112,16 +116,16 @@ def with_crew_alerts(blocks: DataFrame, weeks: Grid) -> DataFrame:
     )
 
 
-def with_focus(snapshot: Snapshot, blocks: DataFrame) -> DataFrame:
+def with_focus(grid: Grid, blocks: DataFrame) -> DataFrame:
     """Add the focus list: each week, the units of each manager (or country) that are furthest behind on area."""
     gaps = derive(
         blocks,
         sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
         full_gap=only_if(f"weeks_4w = {BLOCK_WEEKS}", "sqme_gap_4w"),
     )
-    peers = ["country", "level", "manager", "week"]
+    peers = ["country", "level", "manager", "month", "week_key"]
     listed = derive(
-        number_rows(gaps, peers, [F.desc_nulls_last("full_gap"), "name"], "position", most_units(snapshot)),
+        number_rows(gaps, peers, [F.desc_nulls_last("full_gap"), "name"], "position", most_units(grid.snapshot)),
         focus_rank=only_if(IS_UNIT_LEVEL, "position"),
         is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
     )
@@ -131,12 +135,13 @@ def with_focus(snapshot: Snapshot, blocks: DataFrame) -> DataFrame:
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each place's last four complete weeks against the four before, with alerts on masons and pay per mason."""
-    weeks = complete_weeks(current_planning_grid(spark, data_dir, today))
-    blocks = with_crew_alerts(output_blocks(weeks), weeks)
+    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
+    blocks = with_crew_alerts(weeks, with_blocks(weeks, _weekly_output(weeks)))
     return as_report(blocks, [*PLACE, "week_end", *BLOCK_COLUMNS, *CREW_COLUMNS])
 
 
 def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each week's four units per manager furthest behind target, how long they have been so, and their weakest link."""
-    weeks = complete_weeks(current_planning_grid(spark, data_dir, today))
-    return as_report(with_focus(weeks.snapshot, output_blocks(weeks)), [*PLACE, "week_end", *FOCUS_COLUMNS])
+    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
+    focus = with_focus(weeks, with_blocks(weeks, _weekly_output(weeks)))
+    return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

@@ -16,8 +16,7 @@ from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
     CREW_COLUMNS,
     FOCUS_COLUMNS,
-    complete_weeks,
-    output_blocks,
+    with_blocks,
     with_crew_alerts,
     with_focus,
 )
@@ -30,7 +29,6 @@ from trowel.plans.capacity.constraints import (
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
-from trowel.plans.core.hierarchy import PLACE
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.workers.pay import weekly_approvals
 from trowel.sources.snapshot import Snapshot
@@ -52,30 +50,17 @@ _PAGE_COLUMNS = """parent manager n_units month_label week_label n_weeks is_sing
     builds_per_mason focus_as_of sqme_gap_prev_4w""".split()
 
 
-def with_latest_block(rows: DataFrame, blocks: DataFrame, weeks: Grid) -> DataFrame:
-    """Give each week set the block of the latest complete week up to its own last, so an open week moves nothing.
-
-    Every place has a block for every complete week, which makes this as-of lookup a plain join.
-    """
-    state = blocks.selectExpr("* EXCEPT (manager, week_end)", "week_end AS focus_as_of")
-    return derive(rows, week=f"least(last_week, {weeks.last_week.index})").join(state, [*PLACE, "week"], "left")
-
-
 def planning_page(grid: Grid) -> DataFrame:
     """Everything that the planning page shows for each place and week set of ``grid``."""
-    weeks = complete_weeks(grid)
-    blocks = with_focus(grid.snapshot, with_crew_alerts(output_blocks(weeks), weeks))
+    rows = with_focus(grid, with_crew_alerts(grid, with_blocks(grid, constrained_rows(grid))))
     lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
     approvals = derive(weekly_approvals(lines), last_week=week_index("week_start"))
-    rows = with_latest_block(with_diagnosis(constrained_rows(grid)), blocks, weeks)
-    flags = ("is_focus", "is_new_focus", "trig_masons", "trig_earnings")
     page = derive(
-        attach(with_sentences(rows), approvals, ["country", "last_week"]),
+        attach(with_sentences(with_diagnosis(rows)), approvals, ["country", "last_week"]),
         week_label=f"IF(is_single_week, {week_label('period_start')}, 'W' || array_join(split(week_key, ''), '+W'))",
         is_current_week="is_single_week AND NOT is_complete",
         sqme_gap_prev_4w="sqme_target_prev_4w - sqme_built_prev_4w",
-        focus_weeks="coalesce(focus_weeks, 0)",
-        **{flag: f"coalesce({flag}, FALSE)" for flag in flags},
+        focus_as_of="week_end",
         **_BLOCK_ATTAINMENT,
     )
     own = [*PLACE_PERIOD, *_PAGE_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
@@ -97,6 +82,5 @@ def capacity_focus(
 def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """The plain-language constraint reading, diagnosis and takeaway for each place and week set."""
     grid = current_planning_grid(spark, data_dir, today)
-    weeks = complete_weeks(grid)
-    rows = with_sentences(with_latest_block(with_diagnosis(constrained_rows(grid)), output_blocks(weeks), weeks))
+    rows = derive(with_sentences(with_blocks(grid, with_diagnosis(constrained_rows(grid)))), focus_as_of="week_end")
     return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *SENTENCE_COLUMNS])

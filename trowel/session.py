@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are repeated over periods after a shuffle, so a partition that is small in bytes can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Where every partition of a join's smaller side turns out to be this small, hash it and sort neither side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark describes the plan again after every stage, and the scorecard has dozens.
+    "spark.sql.ui.explainMode": "simple",
     # The scorecard alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

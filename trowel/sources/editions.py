@@ -17,6 +17,7 @@ class Editions:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._pointers = Folder(spark, f"{path}/editions")
+        self._files = Folder(spark, f"{path}/files")
 
     def current(self) -> str:
         """The folder of the latest finished edition."""
@@ -28,6 +29,12 @@ class Editions:
     def exists(self) -> bool:
         return bool(self._pointers.names())
 
+    def unused_folders(self, editions_kept: int = 2) -> list[str]:
+        """Folders that a retention job may clear: all but those of the latest ``editions_kept`` editions."""
+        in_use = {self._pointers.read_text(pointer) for pointer in self._pointers.names()[-editions_kept:]}
+        written = (f"files/{name}" for name in self._files.names())
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
     @contextmanager
     def replacement(self) -> Iterator[str]:
         """Yield a new folder to write into. It becomes the current edition if the block finishes."""

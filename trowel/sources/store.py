@@ -19,7 +19,6 @@ from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trowel.functions.expressions import one_of
@@ -120,8 +119,7 @@ def _manifest_name(number: int) -> str:
 
 def spread_by(df: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: small folders get one file each, and a large one gets many writers."""
-    writers = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(writers, column, F.expr(f"hash({', '.join(df.columns)})"))
+    return df.hint("rebalance", column)
 
 
 def country_month(day: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY
 from trowel.functions.calendar import month_of
-from trowel.functions.expressions import record, within
+from trowel.functions.expressions import one_of, record, within
 from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
 from trowel.periods import month_end
@@ -18,25 +18,35 @@ from trowel.plans.agents.cash import daily_cash_report, money_events
 from trowel.plans.core.contracts import VERSION_ORDER
 from trowel.plans.finance.output import completions, daily_revenue
 from trowel.session import checkpointed, job_folder
+from trowel.sources.schemas import SCHEMAS
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable, country_month, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
 
+# The contract fields behind revenue and behind sellers' cash. Their datasets keep only these in sync.
+_REVENUE_FIELDS = """id synced_at _fivetran_deleted stage_name record_type phase_c umudugudu_c signed_by_employee_c
+    franchisee_mason_building_the_asset_c product_interest_c new_product_interest_c total_payment_amount_c
+    date_associated_project_completed_c""".split()
+_COMMISSION_FIELDS = """customer_signed_date_c date_50_of_total_payment_is_made_c date_100_of_total_payment_is_made_c
+    x_50_cso_commission_rw_c x_100_cso_commission_rw_c""".split()
+
 
 class SyncedContracts:
-    """A stored copy of the contracts table in which each contract's newest version stands."""
+    """A stored copy of the contracts table, or of some of its ``fields``, in which the newest version stands."""
 
-    def __init__(self, snapshot: Snapshot, work_dir: str):
+    def __init__(self, snapshot: Snapshot, work_dir: str, fields: Collection[str] = SCHEMAS["contracts"].keys()):
+        self._columns = [*fields, "change_id"]
         self.table = KeyedTable(snapshot.spark, f"{work_dir}/contracts", ["id"])
-        self.table.start_from(derive(snapshot.table("contracts"), change_id="BIGINT(NULL)"))
+        self.table.start_from(snapshot.table("contracts").selectExpr(*fields, "BIGINT(NULL) AS change_id"))
 
     def updates(self, changes: DataFrame) -> DataFrame:
         """The contracts that ``changes`` move on, each with its ``old`` row (null if it is new) and its ``new`` one.
 
         The winner depends only on the versions seen, so order, repeats and batch boundaries make no difference.
         """
-        offered = newest_rows(changes, ["id"], VERSION_ORDER).selectExpr("id", "struct(*) AS new")
+        newest = newest_rows(changes.selectExpr(*self._columns), ["id"], VERSION_ORDER)
+        offered = newest.selectExpr("id", "struct(*) AS new")
         held = self.table.matching(changes.select("id").distinct()).selectExpr("id", "struct(*) AS old")
         old, new = (record(**{field: f"{row}.{field}" for field in VERSION_ORDER}) for row in ("old", "new"))
         return checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}"))
@@ -54,10 +64,25 @@ class DailyDataset:
     row_day: str
     events: Callable[[Snapshot], DataFrame]
     event_day: str
-
-
-COMPLETED_VALUE = DailyDataset("live_completed_value", daily_revenue, "completed_date", completions, "completed")
-AGENT_CASH = DailyDataset("live_agent_cash", daily_cash_report, "day", money_events, "day")
+    fields: Collection[str]
+
+
+COMPLETED_VALUE = DailyDataset(
+    name="live_completed_value",
+    rows=daily_revenue,
+    row_day="completed_date",
+    events=completions,
+    event_day="completed",
+    fields=_REVENUE_FIELDS,
+)
+AGENT_CASH = DailyDataset(
+    name="live_agent_cash",
+    rows=daily_cash_report,
+    row_day="day",
+    events=money_events,
+    event_day="day",
+    fields=_REVENUE_FIELDS + _COMMISSION_FIELDS,
+)
 
 
 class RefreshedDataset:
@@ -70,27 +95,37 @@ class RefreshedDataset:
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
         self._dataset, self._snapshot = dataset, snapshot
         self._piece = country_month(dataset.row_day)
-        self.contracts = SyncedContracts(snapshot, work_dir)
+        self.contracts = SyncedContracts(snapshot, work_dir, dataset.fields)
         self.table = StoredTable(snapshot.spark, f"{work_dir}/rows")
         if not self.table.version().number:
-            first_rows = dataset.rows(snapshot.replacing(contracts=self.contracts.table.read()))
-            self.table.write(first_rows, split_by=self._piece)
+            self.table.write(dataset.rows(self._snapshot_of(self.contracts.table.read())), split_by=self._piece)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Rebuild the country-months that hold an event of an updated contract, in its old version or its new one."""
         updates, synced = self.contracts.updates(changes), self.contracts.table
         winners = updates.select("new.*")
         if touched := self._pieces_with_events(stack(updates.select("old.*"), winners)):
-            rows = self._dataset.rows(self._snapshot.replacing(contracts=synced.overlaid(synced.read(), winners)))
-            in_reach = within(self._dataset.row_day, min(touched.values()), month_end(max(touched.values())))
-            self.table.write(rows.where(in_reach), split_by=self._piece, replacing=touched)
+            rows = self._dataset.rows(self._snapshot_of(synced.overlaid(synced.read(), winners)))
+            day, months = self._dataset.row_day, sorted(set(touched.values()))
+            # The range can skip whole row groups, and the list drops the remaining rows before any join.
+            in_months = f"{within(day, months[0], month_end(months[-1]))} AND {one_of(month_of(day), months)}"
+            self.table.write(rows.where(in_months), split_by=self._piece, replacing=touched)
         synced.upsert(winners, batch_id)
 
     def _pieces_with_events(self, contracts: DataFrame) -> dict[str, date]:
         """Piece names with their months: one for each operating country and calendar month at most."""
-        events, day = self._dataset.events(self._snapshot.replacing(contracts=contracts)), self._dataset.event_day
+        events, day = self._dataset.events(self._snapshot_of(contracts)), self._dataset.event_day
         return dict(events.selectExpr(country_month(day), month_of(day)).distinct().collect())
 
+    def _snapshot_of(self, contracts: DataFrame) -> Snapshot:
+        """The snapshot with these contracts. A field that is not synced costs nothing, and fails if it is ever read."""
+        unsynced = {
+            field: f"CAST(raise_error('{field} is not among the fields of {self._dataset.name}') AS {data_type})"
+            for field, data_type in SCHEMAS["contracts"].items()
+            if field not in self._dataset.fields
+        }
+        return self._snapshot.replacing(contracts=derive(contracts, **unsynced))
+
 
 def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, store_dir: str | None, batches: int) -> DataFrame:
     work_dir = job_folder(snapshot.spark, store_dir, dataset.name)

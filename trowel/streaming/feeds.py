@@ -13,7 +13,7 @@ from trowel.sources.schemas import ddl
 from trowel.sources.snapshot import Snapshot
 
 BATCHES = 3
-_DELIVERY_BYTES = 128 * 1024 * 1024
+_DELIVERY_BYTES = 8 * 1024 * 1024
 
 
 def open_feed(snapshot: Snapshot, table: str, work_dir: str, batches: int = BATCHES) -> DataFrame:

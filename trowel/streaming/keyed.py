@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trowel.operators.joins import join_null_safe
+from trowel.operators.joins import broadcast_if_few, join_null_safe
 from trowel.operators.reshape import stack
 from trowel.sources.files import Folder
 from trowel.sources.store import StoredTable, Version
 
 _BASE, _RECENT = "base", "recent"
-_FOLD_SHARE = 0.5  # the recent rows are folded into the base once they outgrow this share of its size
+_FOLD_SHARE = 0.1  # the recent rows are folded into the base once they outgrow this share of its size
 
 
 class KeyedTable:
@@ -34,21 +34,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         version = self.stored.version()
         base = self.stored.read([_BASE], version)
-        return self.overlaid(base, self.stored.read([_RECENT], version)) if _RECENT in version.folders else base
+        if _RECENT not in version.folders:
+            return base
+        recent = self.stored.read([_RECENT], version)
+        return stack(self._without(base, recent.select(*self.keys)), recent)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with one of ``rows``."""
         return join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_semi")
 
     def overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """``new``, and the rows of ``old`` under other keys."""
-        return stack(join_null_safe(old, new.select(*self.keys), self.keys, "left_anti"), new)
+        """The checkpointed rows ``new``, and the rows of ``old`` under other keys."""
+        return stack(self._without(old, broadcast_if_few(new.select(*self.keys))), new)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows`` in one commit. A replayed batch changes nothing.
-
-        The rows must have unique keys. They are read twice, so checkpoint them if they are costly to compute.
-        """
+        """Insert or replace checkpointed ``rows`` with unique keys, in one commit. A replay changes nothing."""
         version = self.stored.version()
         if batch_id <= version.progress:
             return
@@ -58,6 +58,9 @@ class KeyedTable:
             recent = self.overlaid(self.stored.read([_RECENT], version), rows)
             self.stored.write(recent, piece=_RECENT, replacing=[_RECENT], progress=batch_id)
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_null_safe(rows, keys, self.keys, "left_anti")
+
     def _is_worth_folding(self, version: Version) -> bool:
         sizes = {
             piece: Folder(self.stored.spark, f"{self.stored.path}/{folder}").size()

@@ -85,7 +85,7 @@ def stream_unit_cash(
 
     def add_batch(instalments: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(unit_days(instalments))
-        table.upsert(add_up(stack(table.matching(arrived), arrived)), batch_id)
+        table.upsert(checkpointed(add_up(stack(table.matching(arrived), arrived))), batch_id)
 
     table = KeyedTable(spark, f"{work_dir}/rows", keys)
     table.start_from(unit_days(snapshot.table("instalments").where("FALSE")))
