@@ -25,6 +25,7 @@ _LEDGER_GROUPS += ["Other Income", "Suspense"]
 _POSITIONS = [" Sales Rep ", "Sales Agent", " ", "Clerk"]
 _DAYS_FROM_TODAY = [-366, -365, -271, -270, -91, -90, -60, -1, 0, 1, 4, 5, 13, 14]
 _SELLERS = [f"s{number}" for number in range(14)]
+_OCCASIONAL_SELLERS = [f"o{number}" for number in range(20)]
 _MASONS = [f"m{number}" for number in range(16)]
 
 
@@ -80,7 +81,7 @@ def _contract(draw: _Draw, contract_id: str, places: list[str]) -> dict:
         phase=draw.pick(["1"] * 9 + ["2", "1.0"]),
         place=draw.pick(places, 0.03),
         country_c=draw.pick(_COUNTRIES),
-        cso=draw.pick([*_SELLERS, "stranger"]),
+        cso=draw.pick([*_SELLERS, "stranger", draw.choice(_OCCASIONAL_SELLERS)]),
         mason=draw.pick([*_MASONS, "s0"], 0.15),
         product=draw.pick(_PRODUCTS, 0.2),
         new_product_interest_c=draw.pick(_PRODUCTS, 0.3),
@@ -173,7 +174,11 @@ def _budgets(draw: _Draw) -> list[dict]:
 
 def _people(draw: _Draw) -> list[dict]:
     everyone = _SELLERS + _MASONS
-    return [
+    occasional = [
+        {"id": person, "employee_status_c": "Active", "staff_position_c": "Sales Rep", "hire_date_c": draw.day(0.3)}
+        for person in _OCCASIONAL_SELLERS
+    ]
+    return occasional + [
         {
             "id": person,
             "name": draw.pick(["Vé One", "Sam Two"], 0.2),

@@ -105,11 +105,12 @@ def test_daily_branch_targets_are_collapsed_and_not_summed(spark, make_data):
     }
 
 
-class TestSqlCalls:
-    @pytest.fixture(scope="class")
-    def sql(self, spark, data):
-        return CapacitySql(Snapshot(spark, data)).sql
+@pytest.fixture(scope="module")
+def sql(spark, data):
+    return CapacitySql(Snapshot(spark, data)).sql
 
+
+class TestSqlCalls:
     @pytest.mark.parametrize(
         ("call", "expected"),
         [

@@ -123,12 +123,14 @@ def test_a_late_line_restates_its_week_exactly_once(spark, make_data, tmp_path,
 
 
 def test_an_earlier_check_that_arrives_late_turns_the_verdict_either_way(spark, make_data, tmp_path):
-    def verdicts() -> dict:
-        return values(jobs.stream_first_pass_quality(spark, data, str(tmp_path)), "contract_id", "qa_passed")
+    def verdicts(**as_of) -> dict:
+        return values(jobs.stream_first_pass_quality(spark, data, str(tmp_path), **as_of), "contract_id", "qa_passed")
 
     data = make_data(feed="inspections")
     deliver(data, "inspections", visit("a", "2026-08-10"), visit("b", "2026-08-10", "Redo"), visit("c", "2026-08-10"))
     assert verdicts() == {"a": True, "b": False, "c": True}
     late = [visit("a", "2025-08-01", "Redo"), visit("b", "2026-08-09"), visit("c", "2026-08-11", "Redo")]
-    deliver(data, "inspections", *late)
+    ahead = [visit(name, "2026-09-18", "Redo", record_type="Screed Evaluation") for name in "cd"]
+    deliver(data, "inspections", *late, *ahead)
     assert verdicts() == {"a": False, "b": True, "c": True}
+    assert verdicts(today=day("2026-09-18")) == {"a": False, "b": True, "c": False, "d": False}

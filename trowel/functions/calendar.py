@@ -13,6 +13,15 @@ def month_of(day: str) -> str:
     return f"trunc({day}, 'month')"
 
 
+def month_label(month: str) -> str:
+    """Reads ``September 2026``."""
+    return f"date_format({month}, 'MMMM yyyy')"
+
+
+def week_number(day: str) -> str:
+    return f"({_weeks_into_month(day)} + 1)"
+
+
 def week_index(day: str) -> str:
     """``Week.of(day).index``."""
     return f"((year({day}) * 12 + month({day}) - 1) * {WEEKS_IN_MONTH} + {_weeks_into_month(day)})"
@@ -36,7 +45,7 @@ def week_end(start: str) -> str:
 def week_label(start: str) -> str:
     """Reads ``W2 (08-14 Sep)``."""
     days = f"date_format({start}, 'dd'), '-', date_format({week_end(start)}, 'dd MMM')"
-    return f"concat('W', {_weeks_into_month(start)} + 1, ' (', {days}, ')')"
+    return f"concat('W', {week_number(start)}, ' (', {days}, ')')"
 
 
 def wednesdays(first: str, last: str) -> str:

@@ -1,5 +1,6 @@
 -- uses: agent_cash_daily
-SELECT *, cash_week / nullif(weekly_cash_target, 0) AS pct_of_weekly_target, cash_month / nullif(revenue_month, 0) AS cash_to_revenue
+SELECT *, cash_week / nullif(weekly_cash_target, 0) AS pct_of_weekly_target,
+    cash_month / nullif(revenue_month, 0) AS cash_to_revenue
 FROM (
     SELECT country, cso_id, sum(if(day(day) = 17, cash_received, 0)) AS cash_day,
         sum(if(day(day) = 17, commission, 0)) AS commission_day, sum(if(day(day) >= 15, cash_received, 0)) AS cash_week,

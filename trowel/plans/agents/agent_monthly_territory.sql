@@ -15,13 +15,16 @@ homes AS (
     GROUP BY cso_id, territory
     ORDER BY count(territory) DESC, territory
 ),
-goals AS (SELECT unit AS territory, month AS target_month, build_target, sqme_target FROM unit_month_targets WHERE country = 'Rwanda'),
+goals AS (SELECT unit AS territory, month AS target_month, build_target, sqme_target FROM unit_month_targets
+    WHERE country = 'Rwanda'),
 actuals AS (
     SELECT cso_id, month, first(territory ORDER BY votes DESC, territory) AS territory,
         count(*) FILTER (is_job AND sold_in = month) AS contracts_sold,
         count(*) FILTER (is_job AND paid_in = month) AS contracts_collected,
-        sum(if(sold_in = month, sqme, 0))::DOUBLE AS sqme_sold, sum(if(paid_in = month, sqme, 0))::DOUBLE AS sqme_collected,
-        ifnull((SELECT min(target_month) FROM goals WHERE date_diff('month', month, target_month) IN (0, 1)), month) AS target_month
+        sum(if(sold_in = month, sqme, 0))::DOUBLE AS sqme_sold,
+        sum(if(paid_in = month, sqme, 0))::DOUBLE AS sqme_collected,
+        ifnull((SELECT min(target_month) FROM goals WHERE date_diff('month', month, target_month) IN (0, 1)),
+            month) AS target_month
     FROM monthly
     GROUP BY cso_id, month
 )

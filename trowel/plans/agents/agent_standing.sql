@@ -1,6 +1,7 @@
 -- uses: agent_monthly_territory
 WITH recent AS (
-    SELECT *, date_diff('month', month, DATE '2026-09-01') AS back FROM agent_monthly_territory WHERE month >= DATE '2026-04-01'
+    SELECT *, date_diff('month', month, DATE '2026-09-01') AS back FROM agent_monthly_territory
+    WHERE month >= DATE '2026-04-01'
 ),
 histories AS (
     SELECT cso_id, first(territory ORDER BY back) FILTER (month IS NOT NULL) AS territory,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import heaviest, sums, total_where
-from trowel.functions.calendar import month_of
+from trowel.functions.calendar import month_label, month_of
 from trowel.functions.countries import ESTABLISHMENT
 from trowel.functions.expressions import first_label, literal, named, one_of, only_if, record
 from trowel.functions.numbers import ratio, settled
@@ -29,7 +29,8 @@ from trowel.sources.store import publish
 
 _SOLD = f"{month_of('signed')} = month"
 _COLLECTED = f"{month_of('collected')} = month"
-_STAFF_DETAILS = ["cso_phone", "hire_date", "employee_status", "position", "days_available", "month_days"]
+_STAFF_DETAILS = """cso_phone hire_date employee_status position days_available month_days month_label is_current_month
+    establishment""".split()
 
 
 def _seller_months(snapshot: Snapshot, contracts: DataFrame, place: str, measures: Mapping[str, str]) -> DataFrame:
@@ -47,7 +48,13 @@ def _seller_months(snapshot: Snapshot, contracts: DataFrame, place: str, measure
         .agg(*named(**sums(measures), usual=commonest, country="min(country)"))
     )
     homes = contracts.groupBy("cso_id", place).agg(*named(**votes)).groupBy("cso_id").agg(*named(home=commonest))
-    placed = derive(months.join(homes, "cso_id", "left"), is_away_from_home="(usual.name != home.name) <=> TRUE")
+    placed = derive(
+        months.join(homes, "cso_id", "left"),
+        is_away_from_home="(usual.name != home.name) <=> TRUE",
+        establishment=ESTABLISHMENT,
+        month_label=month_label("month"),
+        is_current_month=f"month = {literal(month_start(snapshot.today))}",
+    )
     return with_tenure(snapshot, placed)
 
 
@@ -55,7 +62,7 @@ def _against_standards(rows: DataFrame) -> DataFrame:
     """Share the unit's targets over its establishment and the days available, and score the actuals against that."""
 
     def share(target: str, uplift: float = 1) -> str:
-        return ratio(f"{target} * {uplift} * TINYINT(days_available)", f"{ESTABLISHMENT} * month_days")
+        return ratio(f"{target} * {uplift} * TINYINT(days_available)", "establishment * month_days")
 
     return derive(
         rows,

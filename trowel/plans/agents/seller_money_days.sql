@@ -1,7 +1,8 @@
 -- uses: placed_contracts received budget_figures countries
 -- Every day from 2026 on, future ones included.
 WITH money AS (
-    SELECT contract_id, paid_on AS day, amount AS cash FROM received JOIN placed_contracts USING (contract_id) WHERE product <> 'House'
+    SELECT contract_id, paid_on AS day, amount AS cash FROM received JOIN placed_contracts USING (contract_id)
+    WHERE product <> 'House'
     UNION ALL BY NAME
     SELECT contract_id, completed AS day, value AS earned FROM placed_contracts WHERE is_master AND NOT is_contractor
     UNION ALL BY NAME
@@ -23,7 +24,8 @@ days AS (
     WHERE in_operation AND cso_id IS NOT NULL AND year(day) >= 2026
     GROUP BY country, cso_id, day
 )
-SELECT days.country, cso_id, day, people.name AS cso_name, unit, territory, cash_received, revenue_completed, commission,
+SELECT days.country, cso_id, day, people.name AS cso_name, unit, territory, cash_received, revenue_completed,
+    commission,
     figure::DOUBLE / establishment / 4.33 AS weekly_cash_target
 FROM days
 JOIN countries USING (country)

@@ -1,6 +1,7 @@
 -- uses: placed_contracts
 WITH RECURSIVE staff AS (
-    SELECT id, (SELECT boss.id FROM people AS boss WHERE boss.id = own.employee_s_supervisor_c AND boss.id <> own.id) AS boss,
+    SELECT id, (SELECT boss.id FROM people AS boss
+        WHERE boss.id = own.employee_s_supervisor_c AND boss.id <> own.id) AS boss,
         (
             SELECT count(*) FROM placed_contracts
             WHERE cso_id = own.id AND is_master AND is_job AND signed BETWEEN DATE '2026-01-01' AND DATE '2026-09-17'

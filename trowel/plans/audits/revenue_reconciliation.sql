@@ -9,7 +9,8 @@ left_out AS (
         sum(value) FILTER (completed > DATE '2026-09-17') AS future_value,
         sum(value) FILTER (completed <= DATE '2026-09-17' AND product = 'House') AS house_value,
         sum(value) FILTER (completed <= DATE '2026-09-17' AND product <> 'House' AND NOT is_master) AS not_master_value,
-        sum(value) FILTER (completed <= DATE '2026-09-17' AND product <> 'House' AND is_master AND known_units.unit IS NULL)
+        sum(value) FILTER (completed <= DATE '2026-09-17' AND product <> 'House' AND is_master
+            AND known_units.unit IS NULL)
             AS unplaced_value
     FROM placed_contracts LEFT JOIN known_units USING (country, unit)
     WHERE is_open AND NOT is_contractor

@@ -11,13 +11,16 @@ reach AS (
 ),
 volumes AS (
     SELECT country, level, name, week_end, count(*) FILTER (recent) AS weeks_4w,
-        sum(contracts_built) FILTER (recent)::BIGINT AS built_4w, sum(contracts_built) FILTER (NOT recent)::BIGINT AS built_prev_4w,
-        sum(contracts_sold) FILTER (recent)::BIGINT AS sold_4w, sum(contracts_sold) FILTER (NOT recent)::BIGINT AS sold_prev_4w,
+        sum(contracts_built) FILTER (recent)::BIGINT AS built_4w,
+        sum(contracts_built) FILTER (NOT recent)::BIGINT AS built_prev_4w,
+        sum(contracts_sold) FILTER (recent)::BIGINT AS sold_4w,
+        sum(contracts_sold) FILTER (NOT recent)::BIGINT AS sold_prev_4w,
         sum(contracts_collected) FILTER (recent)::BIGINT AS coll_4w,
         sum(contracts_collected) FILTER (NOT recent)::BIGINT AS coll_prev_4w,
         sum(sqme_built) FILTER (recent) AS sqme_built_4w, sum(sqme_built) FILTER (NOT recent) AS sqme_built_prev_4w,
         sum(build_target) FILTER (recent) AS target_4w, sum(build_target) FILTER (NOT recent) AS target_prev_4w,
-        sum(sales_target) FILTER (recent) AS sales_target_4w, sum(sales_target) FILTER (NOT recent) AS sales_target_prev_4w,
+        sum(sales_target) FILTER (recent) AS sales_target_4w,
+        sum(sales_target) FILTER (NOT recent) AS sales_target_prev_4w,
         sum(sqme_target) FILTER (recent) AS sqme_target_4w, sum(sqme_target) FILTER (NOT recent) AS sqme_target_prev_4w
     FROM capacity_constraints JOIN reach USING (month, week_key)
     GROUP BY ALL

@@ -8,7 +8,9 @@ SELECT country, level, name, month, week_key,
         if(csos_active = 0, 'nobody', if(cso_output_gap = 0, 'on standard', 'output'))) AS cso_cause,
     CASE constraint_type
         WHEN 'BUILD MORE' THEN 'masons'
-        WHEN 'SELL MORE' THEN if(ifnull(pct_sales_productivity, 0) - ifnull(pct_coll_productivity, 0) > 1e-9, 'payments', 'csos')
-        WHEN 'BALANCED' THEN if(ifnull(pct_sales_productivity, 0) - ifnull(pct_build_productivity, 0) > 1e-9, 'masons', 'csos')
+        WHEN 'SELL MORE' THEN if(ifnull(pct_sales_productivity, 0) - ifnull(pct_coll_productivity, 0) > 1e-9,
+            'payments', 'csos')
+        WHEN 'BALANCED' THEN if(ifnull(pct_sales_productivity, 0) - ifnull(pct_build_productivity, 0) > 1e-9, 'masons',
+            'csos')
     END AS side
 FROM capacity_constraints

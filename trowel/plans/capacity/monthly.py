@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import total_where
-from trowel.functions.calendar import month_of
+from trowel.functions.calendar import month_label, month_of
 from trowel.functions.countries import ESTABLISHMENT, IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import literal, named, one_of
 from trowel.functions.numbers import exact, ratio
@@ -59,6 +59,7 @@ def territory_capacity_monthly(spark: SparkSession, data_dir: str, today: date =
     targets = territory_targets(snapshot).selectExpr("* EXCEPT (district)", "unit AS territory")
     months = derive(
         actuals.join(targets, _TERRITORY_MONTH, "left"),
+        month_label=month_label("month"),
         district="coalesce(built_in, 'Unassigned')",
         has_targets="unit IS NOT NULL",
         min_masons="min_productive_masons",
@@ -70,7 +71,7 @@ def territory_capacity_monthly(spark: SparkSession, data_dir: str, today: date =
     )
     columns = """territory month builds_completed sqme_built masons_active mason_sqm has_targets build_target min_masons
         masons_short pct_of_build_target builds_per_mason pct_build_productivity""".split()
-    details = ["district", "manager", "sqme_target", "min_build_productivity", "min_csos"]
+    details = ["month_label", "district", "manager", "sqme_target", "min_build_productivity", "min_csos"]
     return publish(as_report(months, [*columns, *details]), "territory_capacity_monthly").selectExpr(*columns)
 
 
@@ -94,6 +95,6 @@ def branch_builds_monthly(spark: SparkSession, data_dir: str, today: date = conf
     )
     targets = derive(sales_branch_targets(snapshot).where(f"month <= {last_day}"), is_targeted="TRUE")
     either = zero_filled(builds.join(targets, _BRANCH_MONTH, "full"), measures)
-    months = derive(either, has_targets="is_targeted <=> TRUE")
+    months = derive(either, has_targets="is_targeted <=> TRUE", month_label=month_label("month"))
     columns = [*_BRANCH_MONTH, *measures, "build_target", "sqme_target", "has_targets"]
-    return publish(as_report(months, columns), "branch_builds_monthly")
+    return publish(as_report(months, [*columns, "month_label"]), "branch_builds_monthly").selectExpr(*columns)

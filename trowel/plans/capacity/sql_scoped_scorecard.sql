@@ -1,6 +1,7 @@
 -- uses: period_scorecard labour place_hierarchy
 WITH uganda AS (
-    SELECT country, level, name, month, week_key, n_weeks, contracts_built, sqme_built, sqme_target, masons_on_timesheet,
+    SELECT country, level, name, month, week_key, n_weeks, contracts_built, sqme_built, sqme_target,
+        masons_on_timesheet,
         collected_not_built
     FROM period_scorecard
     WHERE country = 'Uganda' AND month BETWEEN DATE '2026-02-01' AND DATE '2026-08-01'
@@ -9,7 +10,8 @@ WITH uganda AS (
 cut AS (
     FROM uganda WHERE NOT (week_key = 'Q' AND month = DATE '2026-07-01')
     UNION ALL
-    SELECT country, level, name, DATE '2026-07-01', 'Q', 8, sum(contracts_built)::BIGINT, sum(sqme_built), sum(sqme_target),
+    SELECT country, level, name, DATE '2026-07-01', 'Q', 8, sum(contracts_built)::BIGINT, sum(sqme_built),
+        sum(sqme_target),
         (
             SELECT count(DISTINCT mason_id) FROM labour JOIN place_hierarchy AS place USING (country, unit)
             WHERE kind = 'work' AND day BETWEEN DATE '2026-07-01' AND DATE '2026-08-31'
@@ -22,7 +24,8 @@ cut AS (
 ),
 standings AS (
     SELECT name, month, week_key, level,
-        row_number() OVER (PARTITION BY month, week_key ORDER BY -round(sqme_built / sqme_target, 12), name) AS rank_sqme
+        row_number() OVER (PARTITION BY month, week_key
+            ORDER BY -round(sqme_built / sqme_target, 12), name) AS rank_sqme
     FROM cut
     WHERE level = 'branch' AND sqme_target > 0
 ),

@@ -1,6 +1,7 @@
 -- uses: placed_contracts unit_month_targets
 WITH activity AS (
-    SELECT territory, completed AS day, contract_id, if(product_text NOT ILIKE '%floor%', 0.333 * area, area) AS weighted
+    SELECT territory, completed AS day, contract_id,
+        if(product_text NOT ILIKE '%floor%', 0.333 * area, area) AS weighted
     FROM placed_contracts
     WHERE is_open AND is_job AND country = 'Rwanda' AND territory IS NOT NULL
     UNION ALL BY NAME

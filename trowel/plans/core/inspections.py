@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from trowel import config
-from trowel.functions.expressions import first_label, literal, named, record, within
+from trowel.functions.expressions import first_label, literal, named, only_if, record
 from trowel.functions.text import mentions
+from trowel.operators.reshape import derive
 from trowel.periods import month_start
 from trowel.sources.schemas import IS_LIVE
 
+VERDICT_COLUMNS = ["contract_id", "qa_date", "steps_checked", "qa_passed"]
+
 
 def visits(inspections: DataFrame, last: date) -> DataFrame:
     """Live rows of the inspections table that name a contract and are dated up to ``last``."""
@@ -45,23 +48,27 @@ def first_checks_since(window_start: date) -> date:
     return month_start(window_start, -config.FIRST_CHECK_LOOKBACK_MONTHS)
 
 
-def first_pass_verdicts(inspections: DataFrame, first: date, last: date) -> DataFrame:
-    """Per contract: whether quality staff passed every checked step at its first check from ``first`` to ``last``.
+def first_checks(inspections: DataFrame, first: date, last: date = date.max) -> DataFrame:
+    """Per contract, one column for each build step with its first check by quality staff from ``first`` to ``last``.
 
     It is a single aggregation, so it runs unchanged on a stream of inspections.
     """
     firsts = {column: first_visit(f"step = {literal(step)}") for column, step in config.BUILD_STEPS.items()}
-    return (
-        visits(inspections, last)
-        .where(f"by_qa AND step IS NOT NULL AND {within('day', first, last)}")
-        .groupBy("contract_id")
-        .agg(*named(**firsts))
-        .select(
-            "contract_id",
-            *named(
-                qa_date="least({})".format(", ".join(f"{step}.day" for step in firsts)),
-                steps_checked=" + ".join(f"BIGINT({step} IS NOT NULL)" for step in firsts),
-                qa_passed=" AND ".join(f"coalesce({step}.passed, TRUE)" for step in firsts),
-            ),
-        )
+    checks = visits(inspections, last).where(f"by_qa AND step IS NOT NULL AND day >= {literal(first)}")
+    return checks.groupBy("contract_id").agg(*named(**firsts))
+
+
+def with_verdict(checks: DataFrame, today: date) -> DataFrame:
+    """Add to ``first_checks`` the verdict of those made by ``today``: a contract passes only if all of them did."""
+    made = [only_if(f"{step}.day <= {literal(today)}", step) for step in config.BUILD_STEPS]
+    return derive(
+        checks,
+        qa_date=f"least({', '.join(f'{check}.day' for check in made)})",
+        steps_checked=" + ".join(f"BIGINT({check} IS NOT NULL)" for check in made),
+        qa_passed=" AND ".join(f"coalesce({check}.passed, TRUE)" for check in made),
     )
+
+
+def first_pass_verdicts(inspections: DataFrame, first: date, last: date) -> DataFrame:
+    """The verdict on each contract that quality staff checked from ``first`` to ``last``."""
+    return with_verdict(first_checks(inspections, first, last), last).selectExpr(*VERDICT_COLUMNS)

@@ -1,5 +1,6 @@
 -- uses: placed_timesheets countries
-WITH staffed AS (FROM placed_timesheets JOIN countries USING (country) WHERE mason_id IS NOT NULL AND NOT fivetran_deleted)
+WITH staffed AS (FROM placed_timesheets JOIN countries USING (country)
+    WHERE mason_id IS NOT NULL AND NOT fivetran_deleted)
 SELECT id, country, bar, unit, mason_id, mason, 'work' AS kind, start_date AS day, NULL AS pay
 FROM staffed WHERE start_date IS NOT NULL
 UNION ALL

@@ -1,7 +1,8 @@
 -- uses: branch_capacity_targets
 WITH merged AS (
     SELECT country, unit_name AS unit, date_trunc('month', target_date)::DATE AS month,
-        max(COLUMNS(['district', 'manager', 'build_target', 'sqme_target', 'min_productive_masons', 'min_build_productivity']))
+        max(COLUMNS(['district', 'manager', 'build_target', 'sqme_target', 'min_productive_masons',
+            'min_build_productivity']))
     FROM unit_targets
     WHERE country = 'Rwanda' AND unit_name IS NOT NULL AND target_date IS NOT NULL
     GROUP BY ALL

@@ -8,6 +8,7 @@ WITH branches AS (
     GROUP BY ALL
 )
 SELECT country, branch, row_number() OVER (PARTITION BY country ORDER BY ytd_cts DESC NULLS LAST, branch) AS position,
-    costs[1] AS m01, costs[2] AS m02, costs[3] AS m03, costs[4] AS m04, costs[5] AS m05, costs[6] AS m06, costs[7] AS m07,
+    costs[1] AS m01, costs[2] AS m02, costs[3] AS m03, costs[4] AS m04, costs[5] AS m05, costs[6] AS m06,
+    costs[7] AS m07,
     costs[8] AS m08, costs[9] AS m09, ytd_cts, ytd_target
 FROM branches

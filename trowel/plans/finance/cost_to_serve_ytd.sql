@@ -1,6 +1,7 @@
 -- uses: country_financials budget_cost_to_serve
 WITH closed AS (
-    SELECT country, month, sqme_built, unnest(['local', 'USD']) AS currency, unnest([burn_country, burn_country_usd]) AS burn,
+    SELECT country, month, sqme_built, unnest(['local', 'USD']) AS currency,
+        unnest([burn_country, burn_country_usd]) AS burn,
         unnest([abs(cts_budget), cts_budget_usd]) AS budget
     FROM country_financials LEFT JOIN (FROM budget_cost_to_serve WHERE layer = 'country') USING (country, month)
     WHERE year(month) = 2026 AND books_closed = 1

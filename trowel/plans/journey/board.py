@@ -16,10 +16,9 @@ from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.operators.series import over_series
 from trowel.periods import month_end, month_start
 from trowel.plans.core.inspections import visits
-from trowel.plans.journey.stages import staged_contracts
+from trowel.plans.journey.stages import APP_BUCKETS, staged_contracts
 from trowel.sources.snapshot import Snapshot
 
-_BUCKETS = range(1, 9)
 _STEP_TRACKS = {"compaction": "floor", "screed": "floor", "prior_paint": "wall"}
 _CARD_TOTALS = {
     "contracts": "count(*)",
@@ -73,7 +72,7 @@ def stage_matrix(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
         for shown_under in ("own_place", "NULL")
         for measure in ("contracts", "sqme")
     ]
-    buckets = pivoted("app_bucket", "figure", {f"bucket_{bucket}": bucket for bucket in _BUCKETS})
+    buckets = pivoted("app_bucket", "figure", {f"bucket_{bucket}": bucket for bucket in APP_BUCKETS})
     grid = fan_out(cells, ["country", "app_bucket"], rows).groupBy("country", "place", "measure")
     return as_report(grid.agg(*named(is_total="place IS NULL", **buckets, total="sum(figure)")))
 

@@ -4,7 +4,8 @@ WITH candidates AS (
         [d50, d75, d100][(gate * 4 - 1)::INT],
         (
             SELECT min(paid_on) FROM daily_balances AS paid
-            WHERE paid.contract_id = journey_payment.contract_id AND value > 0 AND balance >= value * gate::DECIMAL(3, 2)
+            WHERE paid.contract_id = journey_payment.contract_id AND value > 0
+                AND balance >= value * gate::DECIMAL(3, 2)
         ),
         last_payment
     ] AS days

@@ -2,8 +2,10 @@
 WITH typed AS (
     SELECT contract_id, signed, created_date::DATE AS created, product, ifnull(signed, DATE '-infinity') AS earliest,
         completed, date_materials_confirmed_c AS materials, compaction_evaluation_date_c AS compaction,
-        max_screed_evaluation_date_c AS screed, varnish_movement_date_c AS varnish, plaster_paint_movement_date_c AS paint,
-        final_evaluation_date_c AS final_eval, dp_date_c AS deposit, last_payment_date_c AS last_payment, d50, d75, d100,
+        max_screed_evaluation_date_c AS screed, varnish_movement_date_c AS varnish,
+        plaster_paint_movement_date_c AS paint,
+        final_evaluation_date_c AS final_eval, dp_date_c AS deposit, last_payment_date_c AS last_payment, d50, d75,
+        d100,
         insecticide_movement_date_c AS insecticide, anti_termite_movement_date_c AS termite,
         actual_construction_start_date_c AS construction
     FROM placed_contracts
@@ -34,6 +36,7 @@ cleaned AS (
 )
 SELECT * EXCLUDE (product),
     list_min([
-        construction, insecticide, termite, first_timesheet, if(product IN ('Plaster', 'Paint'), first_plaster_eval, NULL)
+        construction, insecticide, termite, first_timesheet,
+        if(product IN ('Plaster', 'Paint'), first_plaster_eval, NULL)
     ]) AS started
 FROM cleaned

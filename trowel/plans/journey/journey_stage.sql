@@ -1,6 +1,7 @@
 -- uses: journey_dates journey_payment
 WITH facts AS (
-    SELECT *, track = 'floor' AS on_floor, track = 'wall' AS on_wall, ['Failed', 'Redo', 'Repair minor issues'] AS failures,
+    SELECT *, track = 'floor' AS on_floor, track = 'wall' AS on_wall,
+        ['Failed', 'Redo', 'Repair minor issues'] AS failures,
         compaction_evaluation_results_c AS ground, screed_evaluation_results_c AS surface,
         prior_paint_varnish_evaluation_result_c AS coat
     FROM journey_dates JOIN journey_payment USING (contract_id) JOIN contracts ON id = contract_id

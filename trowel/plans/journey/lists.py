@@ -18,6 +18,7 @@ from trowel.sources.editions import Editions
 from trowel.sources.snapshot import Snapshot
 
 _OPEN_BUCKETS = range(1, 8)
+_SAMPLE_SEARCH = "vé"
 _SEARCHED = ["customer_name", "customer_phone", "cso_name"]
 _LISTED = [*_SEARCHED, "days_in_stage", "pct_paid", "sqme"]
 _EXPORTED = """contract_id app_bucket country branch customer_name customer_phone cso_name signed days_in_stage pct_paid
@@ -28,7 +29,7 @@ def journey_worklist(
     spark: SparkSession,
     data_dir: str,
     bucket: int | None = None,
-    search: str = "vé",
+    search: str = _SAMPLE_SEARCH,
     sort_by: str = "days_in_stage",
     descending: bool = True,
     page: int | None = None,

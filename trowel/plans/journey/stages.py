@@ -155,6 +155,18 @@ STAGES = (
     Stage("O", "Promised, not signed", "TRUE", "created", "promised"),
 )
 
+# The columns of the journey board.
+APP_BUCKETS = {
+    1: "Unpaid, earlier years",
+    2: "Paid but unfinished, earlier years",
+    3: "Unpaid",
+    4: "Paid, waiting for materials",
+    5: "Ready to build",
+    6: "Being built",
+    7: "Waiting for the final check",
+    8: "Finished",
+}
+
 # Paid but unfinished contracts of earlier years share one bucket. Those with materials ready stay out of it, since
 # they can be acted on at once.
 _OLD_WORK_STAGES, _OLD_WORK_BUCKET = "CFGHIJKP", 2
@@ -162,7 +174,7 @@ _OLD_WORK_STAGES, _OLD_WORK_BUCKET = "CFGHIJKP", 2
 JOURNEY_COLUMNS = """contract_id customer_name customer_phone cso_name country branch district territory track
     product_family is_demo is_free pct_paid outstanding_amount is_zero_paid sqme signed started completed stage_code
     stage_class queue_owner simple_bucket app_bucket days_in_stage cleanup_reason""".split()
-_DETAIL_COLUMNS = """contract_name stage_label area value cash_paid created materials_available materials
+_DETAIL_COLUMNS = """contract_name stage_label bucket_label area value cash_paid created materials_available materials
     first_timesheet first_plaster_eval needs_data_cleanup""".split()
 
 
@@ -240,6 +252,7 @@ def customer_journey(spark: SparkSession, data_dir: str, today: date = config.SN
         with_contacts(snapshot, staged_contracts(snapshot)),
         **{name: _stage_attribute(name) for name in ("stage_class", "queue_owner", "simple_bucket")},
         stage_label=_stage_attribute("label"),
+        bucket_label=lookup("app_bucket", APP_BUCKETS),
         cleanup_reason=_cleanup_reason(today),
         needs_data_cleanup="cleanup_reason IS NOT NULL",
     )

@@ -1,6 +1,7 @@
 -- uses: customer_journey placed_contracts
 WITH phases (codes, phase) AS (
-    VALUES ('AB', 'Sold, not paid'), ('CD', 'Paid, not started'), ('FGHIJK', 'In progress'), ('L', 'Finished this month')
+    VALUES ('AB', 'Sold, not paid'), ('CD', 'Paid, not started'), ('FGHIJK', 'In progress'),
+        ('L', 'Finished this month')
 )
 SELECT country, unit, phase, count(*) AS contracts, sum(sqme::DECIMAL(20, 1))::DOUBLE AS sqme,
     sum(outstanding_amount::DECIMAL(20, 4))::DOUBLE AS owed, count(*) FILTER (is_zero_paid) AS zero_paid,

@@ -1,10 +1,13 @@
 -- uses: quality_outcomes spot_checks
 WITH entries (list_name, country, branch, checks, score) AS (
-    SELECT 'pass rate', country, name, visits, pass_rate FROM quality_outcomes WHERE level = 'branch' AND quarter = DATE '2026-07-01'
+    SELECT 'pass rate', country, name, visits, pass_rate FROM quality_outcomes
+    WHERE level = 'branch' AND quarter = DATE '2026-07-01'
     UNION ALL
-    SELECT 'agreement', country, branch, count(*), avg(agreed::INT) FROM spot_checks WHERE inspected >= DATE '2026-07-01' GROUP BY ALL
+    SELECT 'agreement', country, branch, count(*), avg(agreed::INT) FROM spot_checks
+    WHERE inspected >= DATE '2026-07-01' GROUP BY ALL
 )
-SELECT list_name, country, row_number() OVER (PARTITION BY list_name, country ORDER BY round(score, 12), branch) AS position,
+SELECT list_name, country,
+    row_number() OVER (PARTITION BY list_name, country ORDER BY round(score, 12), branch) AS position,
     branch, checks, score
 FROM entries
 WHERE branch IS NOT NULL

@@ -1,13 +1,15 @@
 -- uses: period_spine period_weeks calendar_days place_hierarchy counted_contracts cash_lines first_pass_quality
 WITH dated AS (
-    SELECT *, unnest(['sold', 'collected', 'built', 'checked']) AS what, unnest([signed, collected, completed, qa_date]) AS day
+    SELECT *, unnest(['sold', 'collected', 'built', 'checked']) AS what,
+        unnest([signed, collected, completed, qa_date]) AS day
     FROM counted_contracts LEFT JOIN first_pass_quality USING (contract_id)
     UNION ALL BY NAME
     SELECT 'scorecard' AS rules, country, unit, 'cash' AS what, paid_on AS day, paid_on AS last_day, amount
     FROM cash_lines WHERE NOT is_contractor
 ),
 spread AS (
-    SELECT dated.* EXCLUDE (name), level, place_hierarchy.name, period_weeks.month, week_key, if(is_job, what, NULL) AS job
+    SELECT dated.* EXCLUDE (name), level, place_hierarchy.name, period_weeks.month, week_key,
+        if(is_job, what, NULL) AS job
     FROM dated
     JOIN calendar_days USING (day)
     JOIN period_weeks USING (week_start)

@@ -2,12 +2,14 @@
 WITH card AS (SELECT * EXCLUDE (rules) FROM scorecard_by_rules WHERE rules = 'scorecard'),
 standings AS (
     SELECT country, level, name, month, week_key,
-        row_number() OVER (PARTITION BY country, level, month, week_key ORDER BY -round(pct_of_sqme_target, 12), name) AS rank_sqme
+        row_number() OVER (PARTITION BY country, level, month, week_key
+            ORDER BY -round(pct_of_sqme_target, 12), name) AS rank_sqme
     FROM card
     WHERE level NOT IN ('manager', 'country') AND sqme_target > 0
 ),
 carried_over AS (
-    SELECT country, level, name, (month + to_months(if(week_key = 'Q', 3, 1)))::DATE AS month, week_key, rank_sqme AS rank_prev
+    SELECT country, level, name, (month + to_months(if(week_key = 'Q', 3, 1)))::DATE AS month, week_key,
+        rank_sqme AS rank_prev
     FROM standings
 )
 SELECT *, rank_prev - rank_sqme AS rank_move FROM card NATURAL LEFT JOIN standings NATURAL LEFT JOIN carried_over

@@ -5,7 +5,8 @@ WITH periods AS (
         week_key = if(month = DATE '2026-09-01', '123', '1234') AS is_whole_month,
         if(week_key = 'Q',
             format('Q{} {}', quarter(month), year(month)),
-            if(is_whole_month, '', regexp_replace(week_key, '(.)', '+W\1', 'g')[2:] || ' of ') || strftime(month, '%B %Y')
+            if(is_whole_month, '', regexp_replace(week_key, '(.)', '+W\1', 'g')[2:] || ' of ') || strftime(month,
+                '%B %Y')
         ) AS period_label
     FROM period_weeks
     GROUP BY month, week_key

@@ -1,6 +1,7 @@
 -- uses: period_spine flows_by_rules people_by_rules scorecard_targets shortfall_by_rules countries
 SELECT * EXCLUDE (bar, establishment), bar::DOUBLE AS weekly_threshold,
-    strftime(month, '%B %Y') AS month_label, week_key = 'Q' AS is_quarter, week_key IN ('1', '2', '3', '4') AS is_single_week,
+    strftime(month, '%B %Y') AS month_label, week_key = 'Q' AS is_quarter,
+    week_key IN ('1', '2', '3', '4') AS is_single_week,
     contracts_sold / nullif(sales_target, 0) AS pct_of_sales_target,
     sqme_sold / nullif(sqme_sales_target, 0) AS pct_of_sqme_sales_target,
     sold_then_paid / nullif(contracts_sold, 0) AS pct_sold_then_paid,
@@ -21,8 +22,8 @@ SELECT * EXCLUDE (bar, establishment), bar::DOUBLE AS weekly_threshold,
     contracts_built / nullif(masons_on_timesheet, 0) AS builds_per_mason,
     collected_not_built / nullif(masons_on_timesheet, 0) AS waiting_per_mason
 FROM period_spine
-NATURAL JOIN flows_by_rules
-NATURAL JOIN people_by_rules
-NATURAL JOIN scorecard_targets
-NATURAL JOIN shortfall_by_rules
-NATURAL JOIN countries
+NATURAL LEFT JOIN flows_by_rules
+NATURAL LEFT JOIN people_by_rules
+NATURAL LEFT JOIN scorecard_targets
+NATURAL LEFT JOIN shortfall_by_rules
+NATURAL LEFT JOIN countries

@@ -32,7 +32,8 @@ _FORM_PAY = [f"form_pay_{position}" for position in range(1, config.FORM_WEEKS +
 _ROSTER_COLUMNS = """country mason_id unit status timesheets builds_completed sqme_completed revenue builds_on_time
     builds_late pct_on_time jobs_in_hand sqme_in_hand weekly_rate time_needed_weeks earnings is_productive form
     qa_measured qa_passed pct_qa_pass""".split()
-_DETAIL_COLUMNS = "mason_name unit_parent weeks currency threshold pct_of_threshold period_start period_end".split()
+_DETAIL_COLUMNS = """level name mason_name unit_parent weeks currency weekly_threshold threshold pct_of_threshold
+    period_start period_end wednesdays""".split()
 
 
 @dataclass(frozen=True)
@@ -108,11 +109,13 @@ def _form_guide(selection: Selection) -> str:
             record(
                 position=f"{position}L",
                 week_start=literal(week.start),
+                week_end=literal(week.end),
                 week_label=literal(f"W{week.number} {week.start:%b}"),
                 is_complete=literal(week.end < selection.today),
                 is_selected=literal(week in selection.weeks),
                 earnings=f"DOUBLE({pay})",
                 threshold=f"DOUBLE({threshold})",
+                pct_of_threshold=ratio(pay, threshold),
                 is_productive=f"{pay} >= {threshold}",
             )
         )
@@ -192,11 +195,15 @@ def roster(
         status="IF(timesheets + builds_completed > 0, 'Working', 'Assigned, not started')",
         weeks=_form_guide(selection),
         form="array_join(transform(weeks, week -> IF(week.is_productive, 'Y', 'N')), '')",
+        level=f"STRING({literal(level)})",
+        name=f"STRING({literal(name)})",
         currency=CURRENCY,
+        weekly_threshold=f"DOUBLE({WEEKLY_BAR})",
         period_start=literal(selection.start),
         period_end=literal(selection.end),
+        wednesdays=literal(selection.wednesdays),
     )
-    scored = scored_against(described, f"{WEEKLY_BAR} * {selection.wednesdays}")
+    scored = scored_against(described, "weekly_threshold * wednesdays")
     return as_report(scored, [*_ROSTER_COLUMNS, *_DETAIL_COLUMNS])
 
 
@@ -231,7 +238,8 @@ def worker_form_guide(spark: SparkSession, data_dir: str, today: date = config.S
     snapshot = Snapshot(spark, data_dir, today)
     selection = Selection(tuple(Selection.of(today).form_weeks), today)
     labour = mason_labour(snapshot, known_units(snapshot), selection)
-    return labour.selectExpr(*_MASON, f"inline({_form_guide(selection)})").drop("is_selected")
+    weeks = labour.selectExpr(*_MASON, f"inline({_form_guide(selection)})")
+    return weeks.drop("week_end", "is_selected", "pct_of_threshold")
 
 
 def worker_quality(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import latest, sums, total_where
-from trowel.functions.calendar import week_end, week_label, week_start
-from trowel.functions.countries import CURRENCY
+from trowel.functions.calendar import month_of, wednesdays, week_end, week_label, week_number, week_start
+from trowel.functions.countries import CURRENCY, WEEKLY_BAR
 from trowel.functions.expressions import literal, named, within
 from trowel.functions.numbers import ratio
 from trowel.operators.joins import attach
@@ -79,12 +79,16 @@ def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_w
     sheet = derive(
         attach(scored_against(weeks, WEEK_THRESHOLD), _latest_names(snapshot, units, first, last), ["mason_id"]),
         mason_name="coalesce(latest_name, mason_id)",
+        month=month_of("week_start"),
+        week_no=week_number("week_start"),
         week_end=week_end("week_start"),
+        wednesdays=wednesdays("week_start", "week_end"),
         week_label=week_label("week_start"),
         is_complete_week=f"week_end < {literal(snapshot.today)}",
         currency=CURRENCY,
+        weekly_threshold=f"DOUBLE({WEEKLY_BAR})",
     )
-    return as_report(sheet, [*_COLUMNS, "week_end", "currency"])
+    return as_report(sheet, [*_COLUMNS, "month", "week_no", "week_end", "wednesdays", "currency", "weekly_threshold"])
 
 
 def worker_weekly(

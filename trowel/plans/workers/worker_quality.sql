@@ -9,7 +9,8 @@ WITH verdicts AS (
     GROUP BY ALL
     HAVING DATE '2026-09-17' - min(date_c) <= 90
 )
-SELECT country, mason_id, count(*) AS qa_measured, count(*) FILTER (passed) AS qa_passed, qa_passed / qa_measured AS pct_qa_pass
+SELECT country, mason_id, count(*) AS qa_measured, count(*) FILTER (passed) AS qa_passed,
+    qa_passed / qa_measured AS pct_qa_pass
 FROM placed_contracts JOIN verdicts USING (contract_id)
 WHERE is_master AND in_operation AND mason_id IS NOT NULL
 GROUP BY country, mason_id

@@ -27,7 +27,8 @@ SELECT country, mason_id, unit, if(lines > 0 OR builds_completed > 0, 'Working',
     ifnull(lines, 0) AS timesheets, coalesce(COLUMNS('^(builds_completed|sqme_completed|revenue)$'), 0),
     coalesce(COLUMNS('^builds_(on_time|late)$'), 0), pct_on_time, coalesce(COLUMNS('_in_hand$'), 0), weekly_rate,
     sqme_in_hand / nullif(weekly_rate, 0) AS time_needed_weeks, ifnull(pay, 0) AS earnings,
-    earnings >= 12 * bar AS is_productive, ifnull(letters.letters, 'NNNNN') AS form, coalesce(COLUMNS('^qa_'), 0), pct_qa_pass
+    earnings >= 12 * bar AS is_productive, ifnull(letters.letters, 'NNNNN') AS form, coalesce(COLUMNS('^qa_'), 0),
+    pct_qa_pass
 FROM listed
 NATURAL JOIN countries
 NATURAL LEFT JOIN wages

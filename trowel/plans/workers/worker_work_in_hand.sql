@@ -1,7 +1,8 @@
 -- uses: counted_contracts
 WITH held AS (
     SELECT *, completed BETWEEN DATE '2026-07-01' AND DATE '2026-09-17' AS done,
-        (completed <= DATE '2026-09-17') IS NOT TRUE AND DATE '2026-09-17' - ifnull(gate_stamp, signed) BETWEEN 0 AND 90 AS waiting
+        (completed <= DATE '2026-09-17') IS NOT TRUE AND DATE '2026-09-17' - ifnull(gate_stamp, signed) BETWEEN 0
+            AND 90 AS waiting
     FROM counted_contracts
     WHERE rules = 'scorecard' AND mason_id IS NOT NULL
 )

@@ -23,6 +23,13 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # The scorecard alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets a method longer than this, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Late rows may restate any past week, so streaming state is as large as its result and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
 }

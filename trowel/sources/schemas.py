@@ -113,4 +113,4 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.selectExpr(*SCHEMAS[table])
+    return df if len(found) == len(SCHEMAS[table]) else df.selectExpr(*SCHEMAS[table])

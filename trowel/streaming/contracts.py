@@ -127,8 +127,7 @@ class RefreshedDataset:
         return self._snapshot.replacing(contracts=derive(contracts, **unsynced))
 
 
-def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, store_dir: str | None, batches: int) -> DataFrame:
-    work_dir = job_folder(snapshot.spark, store_dir, dataset.name)
+def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, work_dir: str, batches: int) -> DataFrame:
     refreshed = RefreshedDataset(dataset, snapshot, work_dir)
     drain(open_feed(snapshot, "contract_changes", work_dir, batches), refreshed.apply, work_dir)
     return publish(refreshed.table.read(), dataset.name)
@@ -153,11 +152,16 @@ def refresh_completed_value(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep stored live revenue current from the change feed, rewriting only the country-months that a batch touches."""
-    return _follow_changes(COMPLETED_VALUE, Snapshot(spark, data_dir), store_dir, batches)
+    work_dir = job_folder(spark, store_dir, COMPLETED_VALUE.name)
+    return _follow_changes(COMPLETED_VALUE, Snapshot(spark, data_dir), work_dir, batches)
 
 
 def refresh_agent_cash(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BATCHES, today: date = FEED_DAY
 ) -> DataFrame:
-    """Keep stored daily seller cash current: a changed contract takes its past payments and commission with it."""
-    return _follow_changes(AGENT_CASH, Snapshot(spark, data_dir, today), store_dir, batches)
+    """Keep stored daily seller cash current: a changed contract takes its past payments and commission with it.
+
+    Only contract changes are followed. Each ``today`` has a store of its own, begun from that day's other tables.
+    """
+    work_dir = job_folder(spark, store_dir, f"{AGENT_CASH.name}/{today.isoformat()}")
+    return _follow_changes(AGENT_CASH, Snapshot(spark, data_dir, today), work_dir, batches)

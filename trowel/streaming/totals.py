@@ -12,7 +12,7 @@ from trowel.functions.aggregates import sums
 from trowel.functions.expressions import literal, named
 from trowel.operators.reshape import as_report, stack
 from trowel.periods import year_start
-from trowel.plans.core.inspections import first_checks_since, first_pass_verdicts
+from trowel.plans.core.inspections import VERDICT_COLUMNS, first_checks, first_checks_since, with_verdict
 from trowel.plans.core.payments import cash_contracts, live_plans, standing_instalments
 from trowel.plans.workers.pay import weekly_pay
 from trowel.session import checkpointed, job_folder
@@ -50,14 +50,19 @@ def stream_worker_pay(
 def stream_first_pass_quality(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = BATCHES, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """Keep each contract's first-check verdict current. An earlier check that arrives late can turn it either way."""
+    """Keep each contract's first-check verdict current. An earlier check that arrives late can turn it either way.
+
+    The checks are stored beside the verdict, so one that is dated ahead starts to count once its day has come. Each
+    year looks back from its own January and so has a store of its own.
+    """
 
     def verdicts(inspections: DataFrame) -> DataFrame:
-        return first_pass_verdicts(inspections, first_checks_since(year_start(today)), today)
+        return with_verdict(first_checks(inspections, first_checks_since(year_start(today))), today)
 
     name = "live_first_pass_quality"
-    snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
-    return publish(_keep_aggregated(snapshot, "inspections", verdicts, ["contract_id"], work_dir, batches), name)
+    snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, f"{name}/{today.year}")
+    stored = _keep_aggregated(snapshot, "inspections", verdicts, ["contract_id"], work_dir, batches)
+    return publish(with_verdict(stored, today).where("steps_checked > 0").selectExpr(*VERDICT_COLUMNS), name)
 
 
 def stream_unit_cash(
