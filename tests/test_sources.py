@@ -119,6 +119,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize(("current", "is_set"), [(None, True), ("file:/tmp/1", True), ("hdfs://nn/shared/1", False)])
+def test_the_sessions_checkpoint_setting_decides_the_shared_folder(current, is_set):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: current, setCheckpointDir=chosen.append, master="yarn")
+    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://nn/shared/"}))
+    assert chosen == (["hdfs://nn/shared/"] if is_set else [])
+
+
 def test_the_command_line_runs_a_job_with_typed_options(spark, make_data, tmp_path):
     data = make_data(contracts=[contract(id="old", signed="2026-03-01"), contract(id="new")])
     options = ["--today", "2026-08-04", "--search", "", "--no-descending", "--page", "1", "--page-size", "1"]

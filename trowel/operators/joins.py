@@ -33,8 +33,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Join ``rows``, among which one key may be hot, to a ``summary`` that was aggregated by ``keys``.
 
     In a plain join Spark would reuse the summary's partitioning, and adaptive execution can only split a skewed
-    partition when both sides come straight from a shuffle. Null-safe keys hash differently and so get one. Null keys
-    still match nothing.
+    partition when both sides come straight from a shuffle. Null-safe keys hash differently, so both sides get
+    one. Null keys still match nothing.
     """
     return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
 

@@ -32,7 +32,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = con
     first, last = year_start(today), month_end(today)
     exclusions = {
         "future_value": f"completed > {literal(today)}",
-        "house_value": "product = 'House'",
+        "house_value": "is_house",
         "not_master_value": "NOT is_master <=> TRUE",
     }
     unit_months = (

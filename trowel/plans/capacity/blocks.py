@@ -73,7 +73,7 @@ def with_blocks(grid: Grid, rows: DataFrame) -> DataFrame:
 
 
 def _weakest_link() -> str:
-    """Which link of the chain has the lowest attainment in the current block; the one nearest the end on ties."""
+    """Which link of the chain has the lowest attainment in the current block; the first listed on ties."""
     links = [
         ("built", "sqme_built_4w", "sqme_target_4w"),
         ("collected", "coll_4w", "target_4w"),

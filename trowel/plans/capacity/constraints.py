@@ -40,7 +40,7 @@ def planning_population(snapshot: Snapshot) -> Population:
     It counts first phases only, contractors included, and the area of every product. A collection is the stamped
     milestone taken as it is, and dates later in a started week already count.
     """
-    jobs = placed_contracts(snapshot).where(f"is_master AND is_job AND {IN_OPERATING_COUNTRY} AND product != 'House'")
+    jobs = placed_contracts(snapshot).where(f"is_master AND is_job AND {IN_OPERATING_COUNTRY} AND NOT is_house")
     return Population(derive(jobs, collected="IF(product = 'Floor', d50, d100)", scored_sqme="sqme"), date.max)
 
 

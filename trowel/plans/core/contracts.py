@@ -85,6 +85,7 @@ def describe_contracts(crm_rows: DataFrame, *also_keep: str) -> DataFrame:
         classified.selectExpr(*_KEPT_FIELDS, *also_keep, "product", *fields),
         is_open=f"is_live AND NOT {one_of('stage_name', config.NOT_OPEN_STAGES)}",
         is_master=f"is_open AND signed >= {literal(config.RECORDS_SINCE)}",
+        is_house="product = 'House'",
         sqme=weighted_area("area", "product = 'Floor'"),
         scored_sqme=f"IF({IS_SCORED}, sqme, 0)",
         collected=unless_before_signing(GATE_MILESTONE),

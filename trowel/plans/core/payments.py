@@ -37,7 +37,7 @@ def contract_payments(snapshot: Snapshot) -> DataFrame:
 
 def cash_contracts(snapshot: Snapshot) -> DataFrame:
     """The contracts whose payments count as cash: money paid on an old or lost contract was still received."""
-    return placed_contracts(snapshot).where(f"is_live AND {IN_OPERATING_COUNTRY} AND product != 'House'")
+    return placed_contracts(snapshot).where(f"is_live AND {IN_OPERATING_COUNTRY} AND NOT is_house")
 
 
 @shared_plan

@@ -21,19 +21,22 @@ from trowel.sources.snapshot import Snapshot
 PAYMENT_HORIZON_DAYS = 60
 _TYPICAL_AREA = 30
 
+# A site's record mostly repeats those of its people, so it has to be much longer before it says anything.
 COLLECTION_MODEL = RiskModel(
     name="collection_propensity",
     outcome="outcome",
     numbers=("relative_size", "has_deposit", "deposit_share"),
     categories=("product", "contract_type"),
-    tracked=("cso_id", "site"),
+    tracked={"cso_id": 10, "site": 100},
+    penalty=10,
 )
 REWORK_MODEL = RiskModel(
     name="rework_risk",
     outcome="failed",
     numbers=("relative_size",),
     categories=("product",),
-    tracked=("mason_id", "site"),
+    tracked={"mason_id": 10, "site": 100},
+    penalty=100,
 )
 
 

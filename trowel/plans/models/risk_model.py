@@ -23,9 +23,7 @@ from trowel.sources.store import publish
 log = logging.getLogger(__name__)
 
 _COEFFICIENTS = 256
-_PRIOR_CASES = 10  # a track record starts as this many average cases, so a short one says little
 _RECORD_SCALE = 5  # roughly turns a difference in rates into one in log-odds
-_PENALTY = 2.0  # ridge penalty on the summed, not the mean, log-loss
 _PROBABILITY_PLACES = 6
 
 
@@ -37,7 +35,8 @@ class RiskModel:
     outcome: str
     numbers: tuple[str, ...]  # doubles that vary by about 1
     categories: tuple[str, ...]  # text with few values
-    tracked: tuple[str, ...]  # ids and places with many values
+    tracked: dict[str, int]  # ids and places, each with the number of average cases that a track record starts from
+    penalty: float  # pulls coefficients towards 0; it is weighed against all cases together, so it fades as they grow
 
     def fit(self, learning: DataFrame, folder: str) -> float:
         """Store the track records and the regression under ``folder``. Returns the share of true outcomes."""
@@ -53,7 +52,7 @@ class RiskModel:
         # One featureless case of each kind keeps the fit defined when the history is empty or all of one kind.
         anchors = learning.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
         rows = stack(self._with_track_records(cases, folder, leave_own_out=True), anchors)
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / (count + 2), tol=1e-6)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=self.penalty / (count + 2), tol=1e-6)
         regression.fit(checkpointed(self._with_features(rows).select("label", "features"))).save(f"{folder}/regression")
         return base_rate
 
@@ -98,11 +97,11 @@ class RiskModel:
         schema = "factor string, holder string, cases bigint, surprises double"
         records = examples.sparkSession.read.schema(schema).parquet(f"{folder}/track_records")
         surprises, cases = ("surprises - surprise", "cases - 1") if leave_own_out else ("surprises", "cases")
-        for factor in self.tracked:
+        for factor, prior_cases in self.tracked.items():
             holders = records.where(f"factor = {literal(factor)}").drop("factor").withColumnRenamed("holder", factor)
             examples = examples.join(holders, factor, "left").selectExpr(
                 "* EXCEPT (cases, surprises)",
-                f"{_RECORD_SCALE} * ({surprises}) / ({cases} + {_PRIOR_CASES}) AS {factor}_record",
+                f"{_RECORD_SCALE} * ({surprises}) / ({cases} + {prior_cases}) AS {factor}_record",
             )
         return examples
 

@@ -44,7 +44,7 @@ class Population:
 
 def counted_population(snapshot: Snapshot) -> Population:
     """Master contracts other than whole houses and contractors' work, up to today."""
-    counted = f"is_master AND {IN_OPERATING_COUNTRY} AND product != 'House' AND NOT is_contractor"
+    counted = f"is_master AND {IN_OPERATING_COUNTRY} AND NOT is_house AND NOT is_contractor"
     return Population(placed_contracts(snapshot).where(counted), snapshot.today)
 
 

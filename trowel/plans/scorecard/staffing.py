@@ -11,7 +11,7 @@ from trowel.functions.aggregates import sum_where, sums
 from trowel.functions.countries import ESTABLISHMENT, IN_TERRITORY_COUNTRY
 from trowel.functions.expressions import named
 from trowel.functions.numbers import at_least_zero, exact, ratio
-from trowel.operators.reshape import as_report, derive, fan_out, zero_filled
+from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.periods import WEEKS_IN_MONTH
 from trowel.plans.core.budgets import budget_entries
 from trowel.plans.core.hierarchy import OWN_PLACE, UNIT, WIDER_PLACES, in_scope, spread_to_places
@@ -33,23 +33,24 @@ _TARGETS = {
     "min_csos": "DOUBLE(sum(min_csos))",
 }
 
-# Gaps are floored per unit before they are summed: a spare mason in one unit builds nothing in another.
 _EXPECTED_BUILDS = "sum(standard * working)"
+_WEIGHTED_STANDARD = ratio(_EXPECTED_BUILDS, sum_where("working", "standard IS NOT NULL"))
+
+# Gaps are floored per unit before they are summed: a spare mason in one unit builds nothing in another.
 _SHORTFALLS = {
     "masons_to_hire": f"sum({at_least_zero('mason_gap')})",
     "territories_short": "count_if(mason_gap > 0)",
     "csos_short": f"DOUBLE(sum({at_least_zero('cso_gap')}))",
     "units_short_csos": "count_if(cso_gap > 0)",
     "expected_builds": _EXPECTED_BUILDS,
-    "usual_builds_per_mason": "coalesce({}, {})".format(
-        ratio(_EXPECTED_BUILDS, sum_where("working", "standard IS NOT NULL")), "avg(standard)"
-    ),
+    "usual_builds_per_mason": f"coalesce({_WEIGHTED_STANDARD}, avg(standard))",
 }
 
 TARGET_COLUMNS = ["has_targets", *_TARGETS]
 SHORTFALL_COLUMNS = list(_SHORTFALLS)
 
 
+# The next two narrow their types again, since Spark gives up decimal places once a result would need over 38 digits.
 def _prorated(monthly_figure: str) -> str:
     """Aggregate over ``Grid.over_month_periods``: each week takes a quarter of its own month's figure."""
     return f"CAST(sum({monthly_figure} * own_weeks * {_WEEK_SHARE}) AS DECIMAL(30, 11))"
@@ -120,9 +121,9 @@ def staffing(grid: Grid, people: DataFrame) -> DataFrame:
 
 def with_targets(spine: DataFrame, targets: DataFrame) -> DataFrame:
     """Attach ``place_targets`` or ``staffing`` to spine rows. Missing counts read 0; missing targets stay null."""
-    counts = {*HEADCOUNTS, "n_targeted", "territories_short", "units_short_csos"}
-    joined = zero_filled(spine.join(targets, PLACE_PERIOD, "left"), filter(counts.__contains__, targets.columns))
-    return derive(joined, has_targets="n_targeted > 0")
+    counts = [*HEADCOUNTS, "n_targeted", "territories_short", "units_short_csos"]
+    zeroed = {column: f"coalesce({column}, 0)" for column in counts if column in targets.columns}
+    return derive(spine.join(targets, PLACE_PERIOD, "left"), has_targets="(n_targeted > 0) <=> TRUE", **zeroed)
 
 
 def scorecard_targets(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

@@ -35,7 +35,7 @@ def crew_sketches(snapshot: Snapshot) -> DataFrame:
     return (
         subtotals_by_unit(snapshot, _work_lines(snapshot), keys, {"work_lines": "count(*)"})
         .groupBy(*UNIT, "month")
-        .agg(*named(work_lines="sum(work_lines)", crew=f"hll_sketch_agg(mason_id, {SKETCH_BITS})"))
+        .agg(*named(work_lines="sum(work_lines)", crew=f"hll_sketch_agg(xxhash64(mason_id), {SKETCH_BITS})"))
         .join(known_units(snapshot), UNIT)
     )
 

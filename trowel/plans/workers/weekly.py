@@ -50,7 +50,7 @@ def _mason_weeks(snapshot: Snapshot, units: DataFrame, places: Places, first: da
     labour = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, LABOUR_TOTALS)
     builds = (
         placed_contracts(snapshot)
-        .where("is_master AND is_job AND product != 'House' AND mason_id IS NOT NULL")
+        .where("is_master AND is_job AND NOT is_house AND mason_id IS NOT NULL")
         .where(within("completed", first, last))
         .groupBy(*UNIT, "mason_id", *named(week_start=week_start("completed")))
         .agg(*named(builds="count(*)"))

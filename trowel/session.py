@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder. On a cluster the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and posixpath.normpath(urlparse(configured).path) not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trowel-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trowel-"))
     return context.getCheckpointDir()
 
 
