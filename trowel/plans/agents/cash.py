@@ -25,7 +25,7 @@ from trowel.sources.store import publish
 
 
 def money_events(snapshot: Snapshot) -> DataFrame:
-    """Every instalment, completion and commission on a seller's contracts, each on its own ``day``.
+    """The payments, completions and commissions on a seller's contracts, each on its own ``day``.
 
     No payout date is recorded, so a commission is booked on the day the customer reached its milestone.
     """
@@ -36,7 +36,7 @@ def money_events(snapshot: Snapshot) -> DataFrame:
         {"day": only_if("commission_100 > 0", "d100"), "commission": "commission_100"},
     ]
     events = stack(
-        received_cash(snapshot).selectExpr(*owner, "paid_on AS day", "amount AS cash"),
+        received_cash(snapshot).selectExpr(*owner, "paid_on AS day", "amount AS cash", "largest"),
         fan_out(placed_contracts(snapshot).where("is_master"), owner, earned),
     )
     in_window = within("day", config.AGENT_CASH_SINCE, snapshot.today)
@@ -51,8 +51,8 @@ def seller_days(snapshot: Snapshot) -> DataFrame:
         .agg(
             *named(
                 month=month_of("day"),
-                unit=heaviest("branch", "coalesce(cash, 0)"),
-                territory=heaviest("territory", "coalesce(cash, 0)"),
+                unit=heaviest("branch", "coalesce(largest, 0)"),
+                territory=heaviest("territory", "coalesce(largest, 0)"),
                 cash_received="coalesce(sum(cash), 0)",
                 revenue_completed="coalesce(sum(revenue), 0)",
                 commission="coalesce(sum(commission), 0)",

@@ -25,14 +25,23 @@ def standing_instalments(instalments: DataFrame, today: date) -> DataFrame:
     )
 
 
+def plan_days(instalments: DataFrame, today: date) -> DataFrame:
+    """The standing instalments of each plan and day: how many, their total ``amount`` and the ``largest``.
+
+    Unmatched payments are parked on a suspense plan. Summed like this before any join, it is a plan like the others.
+    """
+    totals = named(instalments="count(*)", amount="sum(amount)", largest="max(amount)")
+    return standing_instalments(instalments, today).groupBy("plan_id", "paid_on").agg(*totals)
+
+
 def live_plans(snapshot: Snapshot) -> DataFrame:
     return snapshot.table("payment_plans").where(IS_LIVE).selectExpr("id AS plan_id", "opportunity_c AS contract_id")
 
 
 @shared_plan
 def contract_payments(snapshot: Snapshot) -> DataFrame:
-    """Standing instalments on live plans, with their ``contract_id``."""
-    return standing_instalments(snapshot.table("instalments"), snapshot.today).join(live_plans(snapshot), "plan_id")
+    """The ``plan_days`` of live plans, with their ``contract_id``. A contract can have several plans."""
+    return plan_days(snapshot.table("instalments"), snapshot.today).join(live_plans(snapshot), "plan_id")
 
 
 def cash_contracts(snapshot: Snapshot) -> DataFrame:
@@ -42,7 +51,7 @@ def cash_contracts(snapshot: Snapshot) -> DataFrame:
 
 @shared_plan
 def received_cash(snapshot: Snapshot) -> DataFrame:
-    """One row per received instalment, with its contract's columns."""
+    """The ``contract_payments`` that count as cash, with their contract's columns."""
     return contract_payments(snapshot).join(cash_contracts(snapshot), "contract_id")
 
 
@@ -68,5 +77,9 @@ def first_day_paid(share: str) -> str:
 
 def cash_lines(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Trace every received instalment through its plan and contract to a seller and a place."""
+    snapshot = Snapshot(spark, data_dir, today)
+    # Plans meet their contracts first, so that the more numerous instalments go through one join and not two.
+    placed_plans = live_plans(snapshot).join(cash_contracts(snapshot), "contract_id")
+    lines = standing_instalments(snapshot.table("instalments"), today).join(placed_plans, "plan_id")
     columns = "instalment_id contract_id cso_id country branch unit paid_on amount is_contractor"
-    return as_report(received_cash(Snapshot(spark, data_dir, today)), columns.split())
+    return as_report(lines, columns.split())

@@ -115,7 +115,8 @@ class Grid:
             ]
             for week in self.first_week.through(self.last_week)
         ]
-        return _look_up(_by_place(weekly_rows), by_week, "is_last_week boolean", f"week - {self.first_week.index}")
+        rows = _by_place_and_quarter(weekly_rows.selectExpr("*", f"week div {WEEKS_IN_QUARTER} AS quarter"))
+        return _look_up(rows, by_week, "is_last_week boolean", f"week - {self.first_week.index}")
 
     def over_month_periods(self, monthly_rows: DataFrame) -> DataFrame:
         """Repeat rows for each period with weeks in their ``month``: ``own_weeks`` of the period's ``n_weeks``."""
@@ -149,7 +150,7 @@ class Grid:
             for quarter in range(first, last + 1)
         ]
         fields = "all_weeks int, final_week int, wednesdays int"
-        return _look_up(_by_place(quarterly_rows), by_quarter, fields, f"INT(quarter) - {first}")
+        return _look_up(_by_place_and_quarter(quarterly_rows), by_quarter, fields, f"INT(quarter) - {first}")
 
     def add_up(self, weekly_totals: DataFrame, stocks: Collection[str] = ()) -> DataFrame:
         """Sum measures given by country, unit and week into every place and period.
@@ -188,13 +189,13 @@ def _mask(weeks: Collection[Week]) -> int:
     return sum(1 << week.index % WEEKS_IN_QUARTER for week in weeks)
 
 
-def _by_place(rows: DataFrame) -> DataFrame:
-    """Bring each place's rows together before they are repeated over periods.
+def _by_place_and_quarter(rows: DataFrame) -> DataFrame:
+    """Bring a place's rows for one quarter together before they are repeated over periods.
 
     The repeats are then added up inside the task that made them and never reach a shuffle. Unlike a plain
     repartition, rebalancing splits a place that is too large for one task, as every country is.
     """
-    return rows.hint("rebalance", *PLACE)
+    return rows.hint("rebalance", *PLACE, "quarter")
 
 
 def _look_up(rows: DataFrame, periods: list[list[dict]], fields: str, position: str) -> DataFrame:

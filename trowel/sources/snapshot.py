@@ -34,7 +34,7 @@ class Snapshot:
         self.today = today
         self._tables = {name: conform(df, name) for name, df in (tables or {}).items()}
         self._supplied = set(self._tables)
-        self._plans: dict[Callable, DataFrame] = {}
+        self._plans: dict[Relation, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -53,30 +53,34 @@ class Snapshot:
         footers = {name: None if name in self._supplied else _local_footer(self.path(name)) for name in names}
         return sum(footer.num_rows if footer else self.table(name).count() for name, footer in footers.items())
 
-    def plan(self, build: Callable[[Snapshot], DataFrame]) -> DataFrame:
-        """``build(self)``, declared only once. This reuses the query plan; it caches no rows."""
-        if build not in self._plans:
-            self._plans[build] = build(self)
-        return self._plans[build]
+    def plan(self, relation: Relation, build: Relation) -> DataFrame:
+        """``relation``, declared by ``build`` only once. This reuses the query plan; it caches no rows."""
+        if relation not in self._plans:
+            self._plans[relation] = build(self)
+        return self._plans[relation]
 
-    def replacing(self, **tables: DataFrame) -> Snapshot:
-        """The same snapshot with other contents for some tables."""
+    def replacing(self, known: Mapping[Relation, DataFrame] | None = None, **tables: DataFrame) -> Snapshot:
+        """The same snapshot with other contents for some tables, and with shared relations already ``known``."""
         changed = Snapshot(self.spark, self.data_dir, self.today, tables)
         changed._tables = {**self._tables, **changed._tables}
         changed._supplied |= self._supplied
+        changed._plans |= known or {}
         return changed
 
 
+Relation = Callable[[Snapshot], DataFrame]
+
+
 def _local_footer(path: str) -> pq.FileMetaData | None:
     """The footer of a table that is one local file. Reading it here saves the job that Spark would start for it."""
     return pq.read_metadata(path) if os.path.isfile(path) else None
 
 
-def shared_plan(build: Callable[[Snapshot], DataFrame]) -> Callable[[Snapshot], DataFrame]:
+def shared_plan(build: Relation) -> Relation:
     """Mark a relation that several steps of one job ask for, so that they share one declaration of it."""
 
     @wraps(build)
     def declared(snapshot: Snapshot) -> DataFrame:
-        return snapshot.plan(build)
+        return snapshot.plan(declared, build)
 
     return declared

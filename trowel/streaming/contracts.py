@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,10 +16,11 @@ from trowel.operators.reshape import derive, stack
 from trowel.periods import month_end
 from trowel.plans.agents.cash import daily_cash_report, money_events
 from trowel.plans.core.contracts import VERSION_ORDER
+from trowel.plans.core.payments import contract_payments
 from trowel.plans.finance.output import completions, daily_revenue
 from trowel.session import checkpointed, job_folder
 from trowel.sources.schemas import SCHEMAS
-from trowel.sources.snapshot import Snapshot
+from trowel.sources.snapshot import Relation, Snapshot
 from trowel.sources.store import StoredTable, country_month, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
@@ -60,11 +61,12 @@ class DailyDataset:
     """A dataset whose rows for one country and day depend only on that country's events of that day."""
 
     name: str
-    rows: Callable[[Snapshot], DataFrame]
+    rows: Relation
     row_day: str
-    events: Callable[[Snapshot], DataFrame]
+    events: Relation
     event_day: str
     fields: Collection[str]
+    unaffected: Collection[Relation] = ()  # costly inputs that no contract change alters, computed once per run
 
 
 COMPLETED_VALUE = DailyDataset(
@@ -82,6 +84,7 @@ AGENT_CASH = DailyDataset(
     events=money_events,
     event_day="day",
     fields=_REVENUE_FIELDS + _COMMISSION_FIELDS,
+    unaffected=[contract_payments],
 )
 
 
@@ -94,6 +97,7 @@ class RefreshedDataset:
 
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
         self._dataset, self._snapshot = dataset, snapshot
+        self._unaffected = {relation: checkpointed(relation(snapshot)) for relation in dataset.unaffected}
         self._piece = country_month(dataset.row_day)
         self.contracts = SyncedContracts(snapshot, work_dir, dataset.fields)
         self.table = StoredTable(snapshot.spark, f"{work_dir}/rows")
@@ -124,7 +128,7 @@ class RefreshedDataset:
             for field, data_type in SCHEMAS["contracts"].items()
             if field not in self._dataset.fields
         }
-        return self._snapshot.replacing(contracts=derive(contracts, **unsynced))
+        return self._snapshot.replacing(self._unaffected, contracts=derive(contracts, **unsynced))
 
 
 def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, work_dir: str, batches: int) -> DataFrame:

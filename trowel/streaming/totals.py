@@ -13,7 +13,7 @@ from trowel.functions.expressions import literal, named
 from trowel.operators.reshape import as_report, stack
 from trowel.periods import year_start
 from trowel.plans.core.inspections import VERDICT_COLUMNS, first_checks, first_checks_since, with_verdict
-from trowel.plans.core.payments import cash_contracts, live_plans, standing_instalments
+from trowel.plans.core.payments import cash_contracts, live_plans, plan_days
 from trowel.plans.workers.pay import weekly_pay
 from trowel.session import checkpointed, job_folder
 from trowel.sources.snapshot import Snapshot
@@ -70,23 +70,22 @@ def stream_unit_cash(
 ) -> DataFrame:
     """Keep each unit's daily cash up to date as instalments arrive, however late.
 
-    Each batch is summed per plan and day before it meets the plans, so a suspense plan with a flood of instalments
-    costs no more than any other. The stored totals are the only state.
+    A batch is summed both before and after it meets the plans, which a single stateful query cannot do. So each batch
+    is added to the stored totals, and they are the only state.
     """
     name, keys = "live_unit_cash", ["country", "unit", "paid_on"]
     snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
     own_contracts = cash_contracts(snapshot).where("NOT is_contractor")
     placed_plans = live_plans(snapshot).join(own_contracts, "contract_id")
     plan_units = checkpointed(placed_plans.select("plan_id", "country", "unit"))
-    totals = {"instalments": "count(*)", "cash_received": "sum(amount)"}
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*named(**sums(totals)))
+        return rows.groupBy(*keys).agg(*named(**sums(["instalments", "cash_received"])))
 
     def unit_days(instalments: DataFrame) -> DataFrame:
         # Payments dated ahead are stored too, and show once their day has come.
-        plan_days = standing_instalments(instalments, date.max).groupBy("plan_id", "paid_on").agg(*named(**totals))
-        return add_up(plan_days.join(plan_units, "plan_id"))
+        paid = plan_days(instalments, date.max).withColumnRenamed("amount", "cash_received")
+        return add_up(paid.join(plan_units, "plan_id"))
 
     def add_batch(instalments: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(unit_days(instalments))
