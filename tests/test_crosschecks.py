@@ -1,6 +1,9 @@
-"""Every job against its independent DuckDB statement, on the sample tables and on the messy ones."""
+"""Every job against its catalog entry and its independent DuckDB statement, on the sample and the messy tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +11,7 @@ from tests.results import assert_same_rows, plan_of, records, stated
 from trowel import crosschecks, jobs
 from trowel.operators.ordering import MAX_WINDOW_ROWS_SETTING
 
-STATED_JOBS = sorted(set(jobs.__all__) & crosschecks.names())
+CATALOG = Path(__file__).parent.parent / "docs" / "datasets.md"
 RESULT_TYPES = {"string", "bigint", "double", "boolean", "date", "timestamp_ntz"}
 
 # The messy tables are run the way that large ones would be: joins by shuffle, and ranks in slices.
@@ -22,25 +25,43 @@ def runs(request, spark, sample_dir, messy_dir):
     def run(name: str, data: str):
         session, data_dir = (spark, sample_dir) if data == "sample" else (large_session, messy_dir)
         result = getattr(jobs, name)(session, data_dir)
-        return result, records(result), stated(name, data_dir)
+        return result, records(result), stated(name, data_dir) if name in crosschecks.names() else None
 
     large_session = spark.newSession()
     for key, value in AS_IF_LARGE.items():
         large_session.conf.set(key, value)
     selected = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
     with ThreadPoolExecutor(5) as pool:
-        return {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+def documented(name: str, heading: str) -> list[str]:
+    """The names listed under ``heading`` in the catalog's entry for a job."""
+    entry = re.search(rf"^### {name}\n.*?^- {heading}: (.*?)\n(?!  )", CATALOG.read_text(encoding="utf-8"), re.M | re.S)
+    return entry.group(1).replace(",", " ").split()
 
 
 @pytest.mark.parametrize("data", ["sample", "messy"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_with_a_scalable_plan(runs, name, data):
-    result, actual, expected = runs[name, data].result()
+@pytest.mark.parametrize("name", sorted(set(jobs.__all__) & crosschecks.names()))
+def test_job_matches_its_statement(runs, name, data):
+    _, actual, expected = runs[name, data].result()
     assert expected, "an empty result would prove nothing"
     assert_same_rows(actual, expected)
-    assert {data_type for _, data_type in result.dtypes} <= RESULT_TYPES
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.mark.parametrize("data", ["messy"])
+@pytest.mark.parametrize("name", jobs.__all__)
+class TestEveryJob:
+    def test_it_has_its_documented_columns_and_key(self, runs, name, data):
+        result, rows, _ = runs[name, data].result()
+        assert result.columns == documented(name, "Columns")
+        assert {data_type for _, data_type in result.dtypes} <= RESULT_TYPES
+        assert len(set(map(itemgetter(*documented(name, "Key")), rows))) == len(rows)
+
+    def test_it_pairs_no_rows_and_runs_no_python(self, runs, name, data):
+        plan = plan_of(runs[name, data].result()[0])
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():

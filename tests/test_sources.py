@@ -87,6 +87,15 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     assert (folder.names(), folder.read_text("1.json")) == (["1.json"], "first")
 
 
+@pytest.mark.parametrize("name", ["plain", "odd [name] {1}"])
+def test_the_latest_pointer_is_found_among_many_and_among_drafts(spark, tmp_path, name):
+    folder = Folder(spark, str(tmp_path / name))
+    assert folder.last_name() is None
+    for pointer in ("09", "11", "_draft", "02", "10"):
+        folder.create_text(pointer, "")
+    assert folder.last_name() == "11"
+
+
 def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
     editions = Editions(spark, str(tmp_path))
     with editions.replacement() as finished:

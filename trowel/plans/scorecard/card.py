@@ -59,15 +59,18 @@ _DESCRIPTIONS = """parent manager region n_units month_label period_label n_week
     is_whole_month is_complete period_start period_end wednesdays""".split()
 
 
-def operating_rows(grid: Grid, population: Population, events: Collection[str] = FUNNEL) -> DataFrame:
+def operating_rows(
+    grid: Grid, population: Population, events: Collection[str] = FUNNEL, with_region: bool = False
+) -> DataFrame:
     """Every place and period with its contract totals, headcounts, targets, shortfalls and the ratios among them."""
-    actuals = fill_gaps(grid.spine(), PLACE_PERIOD, contract_totals(grid, population, events))
+    actuals = fill_gaps(grid.spine(with_region), PLACE_PERIOD, contract_totals(grid, population, events))
     return derive(with_targets(actuals, staffing(grid, headcounts(grid, population))), **_ATTAINMENT, **_PER_HEAD)
 
 
 def scorecard(grid: Grid) -> DataFrame:
     """The whole scorecard for ``grid``."""
-    operating = operating_rows(grid, counted_population(grid.snapshot), [*FUNNEL, "checked", "backlog"])
+    events = [*FUNNEL, "checked", "backlog"]
+    operating = operating_rows(grid, counted_population(grid.snapshot), events, with_region=True)
     rows = (
         fill_gaps(operating, PLACE_PERIOD, cash_totals(grid))
         .join(revenue_targets(grid), PLACE_PERIOD, "left")

@@ -80,20 +80,20 @@ class Grid:
     def units(self) -> DataFrame:
         return in_scope(known_units(self.snapshot), country=self.country)
 
-    def spine(self) -> DataFrame:
-        """One row per place and period with what describes them, so that quiet periods still get a row."""
-        places = (
-            spread_to_places(in_scope(units_with_region(self.snapshot), country=self.country))
-            .groupBy(*PLACE)
-            .agg(
-                *named(
-                    parent=only_if("level = 'territory'", "min(district)"),
-                    manager=only_if("level = 'territory'", "min(manager)"),
-                    region=only_if("level != 'country'", "min(region)"),
-                    n_units="count(*)",
-                )
-            )
-        )
+    def spine(self, with_region: bool = False) -> DataFrame:
+        """One row per place and period with what describes them, so that quiet periods still get a row.
+
+        Regions take a vote over all territories, so they are only worked out on request.
+        """
+        units = in_scope(units_with_region(self.snapshot), country=self.country) if with_region else self.units
+        attributes = {
+            "parent": only_if("level = 'territory'", "min(district)"),
+            "manager": only_if("level = 'territory'", "min(manager)"),
+            "n_units": "count(*)",
+        }
+        if with_region:
+            attributes["region"] = only_if("level != 'country'", "min(region)")
+        places = spread_to_places(units).groupBy(*PLACE).agg(*named(**attributes))
         calendar = constant([self._describe(period) for period in self.periods], f"array<struct<{_PERIOD_FIELDS}>>")
         return places.selectExpr("*", f"inline({calendar})")
 
@@ -207,4 +207,5 @@ def period_spine(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
     """The dense grid of every place and every reporting period this year, with bounds, flags and labels."""
     columns = """parent manager region n_units n_weeks period_start period_end wednesdays is_complete is_whole_month
         period_label"""
-    return as_report(Grid.year_to_date(Snapshot(spark, data_dir, today)).spine(), [*PLACE_PERIOD, *columns.split()])
+    spine = Grid.year_to_date(Snapshot(spark, data_dir, today)).spine(with_region=True)
+    return as_report(spine, [*PLACE_PERIOD, *columns.split()])

@@ -40,7 +40,8 @@ def meeting_focus_lists(
             "score": only_if("level IN ('district', 'branch')", weaker_productivity),
         },
     ]
-    entries = fan_out(operating_rows(grid, counted_population(snapshot)), ["country", "name"], lists)
+    rows = operating_rows(grid, counted_population(snapshot), with_region=True)
+    entries = fan_out(rows, ["country", "name"], lists)
     candidates = derive(entries.where("score IS NOT NULL"), standing=settled("score"))
     worst = top_rows(candidates, ["list_name", "country"], ["standing", "name"], size, "position")
     return as_report(worst, ["list_name", "country", "position", "name", "score"])

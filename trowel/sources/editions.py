@@ -21,13 +21,13 @@ class Editions:
 
     def current(self) -> str:
         """The folder of the latest finished edition."""
-        pointers = self._pointers.names()
-        if not pointers:
+        pointer = self._pointers.last_name()
+        if not pointer:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return f"{self.path}/{self._pointers.read_text(pointers[-1])}"
+        return f"{self.path}/{self._pointers.read_text(pointer)}"
 
     def exists(self) -> bool:
-        return bool(self._pointers.names())
+        return self._pointers.last_name() is not None
 
     def unused_folders(self, editions_kept: int = 2) -> list[str]:
         """Folders that a retention job may clear: all but those of the latest ``editions_kept`` editions."""
@@ -40,5 +40,5 @@ class Editions:
         """Yield a new folder to write into. It becomes the current edition if the block finishes."""
         folder = f"files/{uuid.uuid4().hex}"
         yield f"{self.path}/{folder}"
-        number = int(max(self._pointers.names(), default=0)) + 1
+        number = int(self._pointers.last_name() or 0) + 1
         self._pointers.create_text(f"{number:08d}", folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,7 @@ class Folder:
     """A path on the cluster's file system. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -21,11 +21,17 @@ class Folder:
         return self._system.isDirectory(self._path)
 
     def names(self) -> list[str]:
-        """The entries directly inside, without hidden ones; none if the folder does not exist."""
+        """The entries directly inside in order, without hidden ones; none if the folder does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self) -> str | None:
+        """The last of ``names``, without bringing a long listing into Python."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        entries = self._system.globStatus(self._new_path(f"{literal_path}/[^_.]*"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def size(self) -> int:
         """Bytes in all files below the path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -50,7 +50,7 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one numbered ``number``."""
-        name = _manifest_name(number) if number else max(self._versions.names(), default=None)
+        name = _manifest_name(number) if number else self._versions.last_name()
         return Version(**json.loads(self._versions.read_text(name))) if name else Version()
 
     def read(self, pieces: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
