@@ -16,9 +16,9 @@ from trowel.config import BLOCK_WEEKS
 from trowel.functions.calendar import start_of_indexed_week, week_end
 from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
-from trowel.operators.joins import fill_gaps
+from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.ordering import number_rows
-from trowel.operators.reshape import as_report, derive
+from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.operators.series import block_sums, over_series, with_streak
 from trowel.plans.capacity.constraints import current_planning_grid, planning_population
 from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE, most_units
@@ -37,6 +37,7 @@ _SUMMED = {
     "sales_target": "sales_target",
     "sqme_target": "sqme_target",
 }
+_CREW_FIGURES = {"masons_prev_4w": "masons_4w", "paid_prev_4w": "paid_4w", "pay_prev_4w": "pay_4w"}
 _UNMEASURED = 9  # stands in for an attainment without a target, so that it is not named the weakest
 
 BLOCK_COLUMNS = ["weeks_4w", *(f"{name}_{block}" for name in _SUMMED for block in ("4w", "prev_4w"))]
@@ -51,25 +52,26 @@ def _complete_weeks(grid: Grid) -> Grid:
 def _weekly_output(weeks: Grid) -> DataFrame:
     """Just the figures that blocks add up, for a grid of single weeks."""
     totals = contract_totals(weeks, planning_population(weeks.snapshot), FUNNEL)
-    return fill_gaps(weeks.spine(), PLACE_PERIOD, totals).join(place_targets(weeks), PLACE_PERIOD, "left")
+    rows = fill_gaps(weeks.spine(), PLACE_PERIOD, totals).join(place_targets(weeks), PLACE_PERIOD, "left")
+    return with_block_week(weeks, rows)
 
 
-def with_blocks(grid: Grid, rows: DataFrame) -> DataFrame:
-    """Add output and targets over the current and the previous block to the rows of ``grid``.
+def with_block_week(grid: Grid, rows: DataFrame) -> DataFrame:
+    """Add the ``week`` with which each row's current block ends: the latest complete one up to the row's own last.
 
-    A row's current block ends with ``week``, the latest complete week up to its own last one. So a week that is still
-    open moves nothing, and a set of weeks reads like the last of them.
+    So a week that is still open moves nothing, and a set of weeks reads like the last of them.
     """
+    week = f"least(last_week, {_complete_weeks(grid).last_week.index})"
+    return derive(rows, week=week, week_end=week_end(start_of_indexed_week("week")))
+
+
+def with_blocks(rows: DataFrame) -> DataFrame:
+    """Add output and targets over the current and the previous block to rows with a block ``week``."""
     figures = {"weeks": "1", **_SUMMED}
     weekly = {name: only_if("is_single_week AND is_complete", figure) for name, figure in figures.items()}
     current = block_sums(PLACE, "week", {f"{name}_4w": weekly[name] for name in weekly}, BLOCK_WEEKS)
     previous = block_sums(PLACE, "week", {f"{name}_prev_4w": weekly[name] for name in _SUMMED}, BLOCK_WEEKS, back=1)
-    dated = derive(rows, week=f"least(last_week, {_complete_weeks(grid).last_week.index})")
-    return derive(
-        derive(dated, **current, **previous),
-        week_end=week_end(start_of_indexed_week("week")),
-        weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()),
-    )
+    return derive(derive(rows, **current, **previous), weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()))
 
 
 def _weakest_link() -> str:
@@ -86,29 +88,29 @@ def _weakest_link() -> str:
     return f"least({', '.join(scored)}).link"
 
 
-def _block_crews(weeks: Grid) -> DataFrame:
-    """Distinct masons working and paid, and their pay, in the block that ends with each week."""
-    labour = weeks.over_places(weekly_labour(weeks.snapshot, weeks.first_week.start, weeks.last_week.end))
-    return (
+def with_crews(grid: Grid, rows: DataFrame) -> DataFrame:
+    """Add the distinct masons working and paid in each row's current block, and their pay."""
+    # This is the very relation that the grid's headcounts read, so a plan that has both computes it once.
+    labour = grid.over_places(weekly_labour(grid.snapshot, grid.first_week.start, grid.last_week.end))
+    crews = (
         labour.selectExpr("* EXCEPT (week)", f"explode(sequence(week, week + {BLOCK_WEEKS - 1})) AS week")
         .groupBy(*PLACE, "week", "mason_id")
-        .agg(*named(worked="bool_or(work_lines > 0)", pay="sum(pay)"))
+        .agg(*named(worked="bool_or(work_lines > 0)", paid="bool_or(pay_lines > 0)", pay="sum(pay)"))
         .groupBy(*PLACE, "week")
-        .agg(*named(masons_4w="count_if(worked)", paid_4w="count(pay)", pay_4w="sum(pay)"))
+        .agg(*named(masons_4w="count_if(worked)", paid_4w="count_if(paid)", pay_4w="sum(pay)"))
     )
+    return zero_filled(attach(rows, crews, [*PLACE, "week"]), _CREW_FIGURES.values())
 
 
-def with_crew_alerts(grid: Grid, blocks: DataFrame) -> DataFrame:
+def with_crew_alerts(grid: Grid, crewed: DataFrame) -> DataFrame:
     """Add masons and earnings per mason (epm) for both blocks, and flag a sharp fall from a full previous block."""
     has_baseline = f"week >= {grid.first_week.index + 2 * BLOCK_WEEKS - 1}"
     a_block_ago = over_series(PLACE, "week", f"RANGE BETWEEN {BLOCK_WEEKS} PRECEDING AND {BLOCK_WEEKS} PRECEDING")
-    earlier = {
-        f"{name}_prev_4w": f"IF({has_baseline}, max({name}_4w) {a_block_ago}, 0)" for name in ("masons", "paid", "pay")
-    }
+    earlier = {then: f"IF({has_baseline}, max({now}) {a_block_ago}, 0)" for then, now in _CREW_FIGURES.items()}
     # Pay per mason is compared cross-multiplied, so that a fall of exactly the alert share always counts.
     pay_fell = f"pay_4w * paid_prev_4w <= {config.ALERT_SHARE} * pay_prev_4w * paid_4w"
     return derive(
-        derive(fill_gaps(blocks, [*PLACE, "week"], _block_crews(_complete_weeks(grid))), **earlier),
+        derive(crewed, **earlier),
         epm_4w=ratio("pay_4w", "paid_4w"),
         epm_prev_4w=ratio("pay_prev_4w", "paid_prev_4w"),
         trig_masons=f"masons_prev_4w > 0 AND masons_4w <= {config.ALERT_SHARE} * masons_prev_4w",
@@ -136,12 +138,12 @@ def with_focus(grid: Grid, blocks: DataFrame) -> DataFrame:
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each place's last four complete weeks against the four before, with alerts on masons and pay per mason."""
     weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
-    blocks = with_crew_alerts(weeks, with_blocks(weeks, _weekly_output(weeks)))
+    blocks = with_crew_alerts(weeks, with_blocks(with_crews(weeks, _weekly_output(weeks))))
     return as_report(blocks, [*PLACE, "week_end", *BLOCK_COLUMNS, *CREW_COLUMNS])
 
 
 def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each week's four units per manager furthest behind target, how long they have been so, and their weakest link."""
     weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
-    focus = with_focus(weeks, with_blocks(weeks, _weekly_output(weeks)))
+    focus = with_focus(weeks, with_blocks(_weekly_output(weeks)))
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

@@ -16,8 +16,10 @@ from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
     CREW_COLUMNS,
     FOCUS_COLUMNS,
+    with_block_week,
     with_blocks,
     with_crew_alerts,
+    with_crews,
     with_focus,
 )
 from trowel.plans.capacity.constraints import (
@@ -29,12 +31,14 @@ from trowel.plans.capacity.constraints import (
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
+from trowel.plans.core.hierarchy import PLACE
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.workers.pay import weekly_approvals
+from trowel.session import checkpointed
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
-_BLOCK_ATTAINMENT = {
+_BLOCK_SCORES = {"sqme_gap_prev_4w": "sqme_target_prev_4w - sqme_built_prev_4w"} | {
     f"pct_{name}_{block}": ratio(f"{actual}_{block}", f"{target}_{block}")
     for name, actual, target in [
         ("build", "built", "target"),
@@ -44,27 +48,37 @@ _BLOCK_ATTAINMENT = {
     ]
     for block in ("4w", "prev_4w")
 }
-_PAGE_COLUMNS = """parent manager n_units month_label week_label n_weeks is_single_week period_start period_end
-    is_complete is_current_week n_targeted masons_total masons_onsite masons_built earnings_per_mason approval_rate
-    territories_short units_short_csos pct_of_build_target pct_of_sqme_target pct_of_sales_target pct_of_coll_target
-    builds_per_mason focus_as_of sqme_gap_prev_4w""".split()
+_OWN_COLUMNS = """parent manager n_units month_label n_weeks is_single_week period_start period_end is_complete
+    n_targeted masons_total masons_onsite masons_built earnings_per_mason approval_rate territories_short
+    units_short_csos pct_of_build_target pct_of_sqme_target pct_of_sales_target pct_of_coll_target builds_per_mason
+    contracts_per_cso usual_contracts_per_cso""".split()
+_LABELS = {
+    "week_label": f"IF(is_single_week, {week_label('period_start')}, 'W' || array_join(split(week_key, ''), '+W'))",
+    "is_current_week": "is_single_week AND NOT is_complete",
+    "focus_as_of": "week_end",
+}
 
 
-def planning_page(grid: Grid) -> DataFrame:
-    """Everything that the planning page shows for each place and week set of ``grid``."""
-    rows = with_focus(grid, with_crew_alerts(grid, with_blocks(grid, constrained_rows(grid))))
+def _own_figures(grid: Grid) -> DataFrame:
+    """Each week set's own figures, with the approval rate of its last week to show how settled its pay is."""
     lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
     approvals = derive(weekly_approvals(lines), last_week=week_index("week_start"))
-    page = derive(
-        attach(with_sentences(with_diagnosis(rows)), approvals, ["country", "last_week"]),
-        week_label=f"IF(is_single_week, {week_label('period_start')}, 'W' || array_join(split(week_key, ''), '+W'))",
-        is_current_week="is_single_week AND NOT is_complete",
-        sqme_gap_prev_4w="sqme_target_prev_4w - sqme_built_prev_4w",
-        focus_as_of="week_end",
-        **_BLOCK_ATTAINMENT,
-    )
-    own = [*PLACE_PERIOD, *_PAGE_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
-    return as_report(page, [*own, *BLOCK_COLUMNS, *_BLOCK_ATTAINMENT, *CREW_COLUMNS, *FOCUS_COLUMNS, *SENTENCE_COLUMNS])
+    rows = attach(with_block_week(grid, constrained_rows(grid)), approvals, ["country", "last_week"])
+    return rows.selectExpr(*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, "week", "week_end")
+
+
+def planning_page(grid: Grid) -> DataFrame:
+    """Everything that the planning page shows for each place and week set of ``grid``.
+
+    Blocks and ranks take several shuffles, so they run on the complete single weeks alone and are then joined back.
+    """
+    rows = checkpointed(with_crews(grid, _own_figures(grid)))
+    blocks = with_focus(grid, with_crew_alerts(grid, with_blocks(rows.where("is_single_week AND is_complete"))))
+    carried, place_week = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS], [*PLACE, "week"]
+    joined = with_diagnosis(rows.drop("masons_4w")).join(blocks.selectExpr(*place_week, *carried), place_week, "left")
+    page = derive(with_sentences(joined), **_LABELS, **_BLOCK_SCORES)
+    own = [*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
+    return as_report(page, [*own, *_LABELS, *carried, *_BLOCK_SCORES, *SENTENCE_COLUMNS])
 
 
 def capacity_focus(
@@ -82,5 +96,6 @@ def capacity_focus(
 def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """The plain-language constraint reading, diagnosis and takeaway for each place and week set."""
     grid = current_planning_grid(spark, data_dir, today)
-    rows = derive(with_sentences(with_blocks(grid, with_diagnosis(constrained_rows(grid)))), focus_as_of="week_end")
+    diagnosed = with_block_week(grid, with_diagnosis(constrained_rows(grid)))
+    rows = derive(with_sentences(with_blocks(diagnosed)), focus_as_of="week_end")
     return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *SENTENCE_COLUMNS])
