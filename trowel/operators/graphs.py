@@ -24,7 +24,7 @@ def roll_up_chains(nodes: DataFrame) -> DataFrame:
     """
     parents = nodes.selectExpr("node AS parent", "TRUE AS is_known")
     state = checkpointed(
-        nodes.join(parents, "parent", "left").select(
+        attach(nodes, parents, ["parent"]).select(
             "node",
             "weight",
             *named(

@@ -75,12 +75,20 @@ def daily_cash_report(snapshot: Snapshot) -> DataFrame:
 
 
 def agent_cash_daily(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each sales officer's daily cash, completed contract value and milestone commission, with a weekly cash target."""
+    """Each sales officer's daily cash, completed contract value and milestone commission, with a weekly cash target.
+
+    Sellers are followed day by day, so all three are dated by the day they happened and add up to any longer period.
+    The weekly target is the branch's revenue budget for the month, shared over the establishment and 4.33 weeks.
+    """
     return publish(daily_cash_report(Snapshot(spark, data_dir, today)), "agent_cash_daily")
 
 
 def agent_cash_periods(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each sales officer's cash and commission for ``today``, its week so far and its month so far."""
+    """Each sales officer's cash and commission for ``today``, its week so far and its month so far.
+
+    The week is measured against the latest weekly target. Cash against revenue shows whether money comes in as fast as
+    builds are finished.
+    """
     that_day, that_week = f"day = {literal(today)}", f"day >= {literal(Week.of(today).start)}"
     periods = (
         seller_days(Snapshot(spark, data_dir, today))

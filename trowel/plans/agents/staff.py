@@ -70,7 +70,11 @@ def territory_sales(snapshot: Snapshot) -> DataFrame:
 
 
 def agent_tenure(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """The share of each active month that a sales officer was available, with the flags that qualify their scores."""
+    """The share of each active month that a sales officer was available, with the flags that qualify their scores.
+
+    Someone hired mid-month, or seen before the month is over, should not be held to a whole month's target. *New* means
+    hired within two months before the month began, or later; *unverified* means no status and no hire date on record.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     contracts = all_contracts(snapshot).where("is_open AND cso_id IS NOT NULL")
     months = in_active_months(contracts, ["signed", "d50", "d75", "d100"], today).select("cso_id", "month").distinct()
@@ -78,7 +82,11 @@ def agent_tenure(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
 
 
 def agent_headcount(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Distinct active Rwandan sales officers per territory, district and country each month, counted at each level."""
+    """Distinct active Rwandan sales officers per territory, district and country each month, counted at each level.
+
+    Someone who sells in two territories is still one person in their district, so these rows must never be added up.
+    Former staff are counted apart from current staff.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     where = ["cso_id", "month", "country", "district", "territory"]
     presence = (

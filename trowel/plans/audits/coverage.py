@@ -57,7 +57,10 @@ def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the contracts and timesheet lines that fall out of the scorecards for want of a managed unit."""
+    """Count the contracts and timesheet lines that fall out of the scorecards for want of a managed unit.
+
+    Every row is counted once, under the first thing that it lacks: a country, a unit, or targets for that unit.
+    """
     snapshot = Snapshot(spark, data_dir)
     contracts = (
         placed_contracts(snapshot)

@@ -56,7 +56,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = con
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the change feed restates the monthly revenue already reported, and through how many contracts."""
+    """How the change feed restates the monthly revenue already reported, and through how many contracts.
+
+    A contract that moves to another month or country departs one row and enters another. One that stays with a new
+    value is repriced.
+    """
     snapshot = Snapshot(spark, data_dir)
     crm_rows = stack(snapshot.table("contracts"), snapshot.table("contract_changes"))
     versions = describe_contracts(crm_rows, *VERSION_ORDER)
@@ -92,7 +96,10 @@ def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def milestone_audit(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """How far the stamped 50% and 100% payment dates agree with the days on which instalments really got there."""
+    """How far the stamped 50% and 100% payment dates agree with the days on which instalments really got there.
+
+    Collections and commission are both dated by these stamps, so the findings say how far either can be trusted.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     contracts = placed_contracts(snapshot).where(f"is_master AND value > 0 AND {IN_OPERATING_COUNTRY}")
     milestones = [

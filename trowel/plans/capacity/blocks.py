@@ -136,14 +136,21 @@ def with_focus(grid: Grid, blocks: DataFrame) -> DataFrame:
 
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each place's last four complete weeks against the four before, with alerts on masons and pay per mason."""
+    """Each place's last four complete weeks against the four before, with alerts on masons and pay per mason.
+
+    An alert needs eight complete weeks, and fires when the figure has fallen by a fifth or more.
+    """
     weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
     blocks = with_crew_alerts(weeks, with_blocks(with_crews(weeks, _weekly_output(weeks))))
     return as_report(blocks, [*PLACE, "week_end", *BLOCK_COLUMNS, *CREW_COLUMNS])
 
 
 def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each week's four units per manager furthest behind target, how long they have been so, and their weakest link."""
+    """Each week's four units per manager furthest behind target, how long they have been so, and their weakest link.
+
+    The list goes by the absolute gap in area over four complete weeks, so attention goes where most can be recovered.
+    Branches, which have no manager, compete within their country.
+    """
     weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
     focus = with_focus(weeks, with_blocks(_weekly_output(weeks)))
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

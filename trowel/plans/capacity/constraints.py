@@ -101,12 +101,20 @@ def with_diagnosis(rows: DataFrame) -> DataFrame:
 
 
 def capacity_constraints(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """For each place and week set of the last seven months, whether selling or building is the bottleneck."""
+    """For each place and week set of the last seven months, whether selling or building is the bottleneck.
+
+    A place that builds under 85% of what it collects should build more; one that builds over 115% is running down its
+    queue and should sell more. Contracts are counted under the planning rules, which are older than the scorecard's.
+    """
     rows = constrained_rows(current_planning_grid(spark, data_dir, today))
     return as_report(rows, [*PLACE_PERIOD, *CONSTRAINT_COLUMNS])
 
 
 def capacity_diagnosis(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """For each place and week set, whether building and selling lack people or output per person."""
+    """For each place and week set, whether building and selling lack people or output per person.
+
+    Hiring cures the one and coaching the other. ``side`` says which of the two diagnoses, or late payments, explains
+    the row's constraint.
+    """
     rows = with_diagnosis(constrained_rows(current_planning_grid(spark, data_dir, today)))
     return as_report(rows, [*PLACE_PERIOD, *DIAGNOSIS_COLUMNS])

@@ -76,7 +76,11 @@ def territory_capacity_monthly(spark: SparkSession, data_dir: str, today: date =
 
 
 def branch_builds_monthly(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Monthly builds and area of Ugandan and Kenyan branches beside their targets, even in months without a build."""
+    """Monthly builds and area of Ugandan and Kenyan branches beside their targets, even in months without a build.
+
+    Contracts go by their own country and their sales branch, as in the sellers' bonus scheme. Paint has no target and
+    is shown beside the scored products.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     last_day = literal(month_end(today))
     measures = {}

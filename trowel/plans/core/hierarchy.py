@@ -87,7 +87,11 @@ def units_of(snapshot: Snapshot, country: str | None, level: str | None, name: s
 
 
 def place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each managed unit to every place that contains it, with the place's size and the unit's region."""
+    """Map each managed unit to every place that contains it, with the place's size and the unit's region.
+
+    A territory's latest district and manager hold for all of its history, so that a reorganisation does not break its
+    trends.
+    """
     snapshot = Snapshot(spark, data_dir)
     sizes = spread_to_places(known_units(snapshot)).groupBy(*PLACE).agg(*named(n_units="count(*)"))
     members = attach(spread_to_places(units_with_region(snapshot)), sizes, PLACE)

@@ -76,7 +76,11 @@ def first_day_paid(share: str) -> str:
 
 
 def cash_lines(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Trace every received instalment through its plan and contract to a seller and a place."""
+    """Trace every received instalment through its plan and contract to a seller and a place.
+
+    Every cash figure rests on these rows. Refunds and whole houses stay out; lost and old contracts count, as their
+    money was still received. A payment typed in twice shows twice.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     # Plans meet their contracts first, so that the more numerous instalments go through one join and not two.
     placed_plans = live_plans(snapshot).join(cash_contracts(snapshot), "contract_id")

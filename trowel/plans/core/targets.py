@@ -112,7 +112,10 @@ def sales_branch_targets(snapshot: Snapshot) -> DataFrame:
 
 
 def unit_month_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One monthly target list for all countries, with the configured territories' targets pooled and re-shared."""
+    """One monthly target list for all countries, with the configured territories' targets pooled and re-shared.
+
+    Rwandan territories take theirs from the monthly target sheet, and branches elsewhere from the yearly build plan.
+    """
     columns = """country unit month district manager build_target sqme_target min_productive_masons
         min_build_productivity"""
     return as_report(monthly_targets(Snapshot(spark, data_dir)), columns.split())
@@ -121,7 +124,11 @@ def unit_month_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_capacity_targets(
     spark: SparkSession, data_dir: str, year: int = config.PLAN_YEAR, store_dir: str | None = None
 ) -> DataFrame:
-    """Load a year's branch build plan into a stored monthly table, with the masons and sellers that it needs."""
+    """Load a year's branch build plan into a stored monthly table, with the masons and sellers that it needs.
+
+    These branches have no staffing sheet, so their masons follow from the planned builds at four a month each, and
+    their sellers are the establishment.
+    """
     targets = planned_branch_targets(Snapshot(spark, data_dir), year)
     return materialize(as_report(targets), "branch_capacity_targets", store_dir)
 

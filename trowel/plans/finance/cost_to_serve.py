@@ -61,7 +61,10 @@ def cost_to_serve_ytd(spark: SparkSession, data_dir: str, today: date = config.S
 
 
 def branch_cost_grid(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Branches by month in dollar cost to serve, with year to date and target, the costliest of each country first."""
+    """Branches by month in dollar cost to serve, with year to date and target, the costliest of each country first.
+
+    A month with spend but no builds has no cost of its own, but still weighs on the year to date.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     monthly = {
         f"m{month:%m}": f"max({ratio('abs(burn_usd)', 'sqme_built')}) FILTER (WHERE month = {literal(month)})"

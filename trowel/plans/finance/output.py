@@ -98,17 +98,28 @@ def country_area(snapshot: Snapshot) -> DataFrame:
 
 
 def completed_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live revenue: the contract value of the builds completed each day, by place, seller, mason and product."""
+    """Live revenue: the contract value of the builds completed each day, by place, seller, mason and product.
+
+    It is known as soon as a build is, weeks before accounting closes the month. Every phase and product counts except
+    contractors' work.
+    """
     return publish(daily_revenue(Snapshot(spark, data_dir)), "completed_value_daily")
 
 
 def built_area(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Scored area built per branch by month, quarter and year. The grains overlap, so a reader picks one."""
+    """Scored area built per branch by month, quarter and year. The grains overlap, so a reader picks one.
+
+    This is the divisor of every cost to serve. Contractors' builds and completions dated in the future stay out.
+    """
     periods = fan_out(branch_area(Snapshot(spark, data_dir, today)), ["*"], calendar_grains("month"))
     return as_report(periods.groupBy("country", "branch", "grain", "period_start").agg(*named(**sums(["sqme_built"]))))
 
 
 def company_kpi_monthly(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Monthly area built per country, split by product, against the area budget."""
+    """Monthly area built per country, split by product, against the area budget.
+
+    Only floors and plaster count towards the budget. Unlike the scorecard, this includes builds in units that have no
+    targets.
+    """
     columns = "floor_sqme plaster_sqme paint_sqme other_sqme sqme_built sqme_built_all sqme_target pct_of_target"
     return as_report(country_area(Snapshot(spark, data_dir, today)), [*COUNTRY_MONTH, *columns.split()])

@@ -98,7 +98,11 @@ def country_financials(
 def branch_financials(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = config.SNAPSHOT_DAY
 ) -> DataFrame:
-    """Store actual against budgeted burn and cost to serve for every budgeted branch and month."""
+    """Store actual against budgeted burn and cost to serve for every budgeted branch and month.
+
+    A branch bears only its cost of goods and district overheads, so it reads cheaper than its country. Whether a
+    month's books are closed is decided for the whole country.
+    """
     columns = """country branch month books_closed revenue cogs district_expense other_income revenue_target cogs_target
         district_expense_target sqme_target sqme_built rate_per_usd burn burn_target cost_to_serve cost_to_serve_target
         burn_usd burn_target_usd"""

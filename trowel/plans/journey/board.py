@@ -78,7 +78,11 @@ def stage_matrix(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
 
 
 def backlog_cover(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Paid work not yet started in each branch, and the months it would take at the last three whole months' rate."""
+    """Paid work not yet started in each branch, and the months it would take at the last three whole months' rate.
+
+    The same backlog is a week's work for one branch and a season's for another. A branch that has built nothing lately
+    has no such figure.
+    """
     is_waiting = "stage_code IN ('C', 'D')"
     recently = within("completed", month_start(today, -config.BUILD_RATE_MONTHS), month_end(month_start(today, -1)))
     recent_area = total_where("sqme", f"stage_code = 'L' AND {recently}")

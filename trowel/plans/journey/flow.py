@@ -46,7 +46,11 @@ def _with_paid_date(snapshot: Snapshot) -> DataFrame:
 
 
 def gate_crossing_date(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """When each paid contract crossed its payment gate, recovered from instalments where it was never stamped."""
+    """When each paid contract crossed its payment gate, recovered from instalments where it was never stamped.
+
+    ``source`` says what the date rests on: the stamped milestone, the day the instalments reached the gate, or at worst
+    the last payment.
+    """
     paid = _with_paid_date(Snapshot(spark, data_dir, today)).where("is_paid")
     return as_report(paid, ["contract_id", "paid_date", "source"])
 
@@ -88,7 +92,11 @@ def journey_position(spark: SparkSession, data_dir: str, today: date = config.SN
 
 
 def approx_cycle_times(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Approximate median and tail days from signing to payment and on to completion, by country and product."""
+    """Approximate median and tail days from signing to payment and on to completion, by country and product.
+
+    They show how long customers wait on each side. Counts are exact, and each percentile is a value that occurs, within
+    a thousandth of its true rank.
+    """
     jobs = placed_contracts(Snapshot(spark, data_dir, today)).where(f"is_master AND is_job AND {IN_OPERATING_COUNTRY}")
     legs = [
         {"leg": "'sign_to_collect'", "days": "datediff(collected, signed)", "ended": "collected"},

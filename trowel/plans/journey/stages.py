@@ -226,7 +226,10 @@ def with_contacts(snapshot: Snapshot, contracts: DataFrame) -> DataFrame:
 
 
 def journey_stage(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Place every journey contract in one of the sixteen ``STAGES``."""
+    """Place every journey contract in one of the sixteen ``STAGES``.
+
+    A contract is in the furthest stage that it shows any sign of, because the earlier steps often go unrecorded.
+    """
     return as_report(staged_contracts(Snapshot(spark, data_dir, today)), ["contract_id", "stage_code"])
 
 
@@ -237,7 +240,10 @@ def journey_age(spark: SparkSession, data_dir: str, today: date = config.SNAPSHO
 
 
 def journey_cleanup(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """The contracts whose records are impossible or unfinished, each with the first rule that it breaks."""
+    """The contracts whose records are impossible or unfinished, each with the first rule that it breaks.
+
+    This is the worklist for whoever corrects the CRM. Nothing is corrected here.
+    """
     checked = derive_once(staged_contracts(Snapshot(spark, data_dir, today)), cleanup_reason=_cleanup_reason(today))
     return as_report(checked.where("cleanup_reason IS NOT NULL"), ["contract_id", "stage_code", "cleanup_reason"])
 

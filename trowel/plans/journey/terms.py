@@ -93,7 +93,11 @@ def with_start_dates(snapshot: Snapshot, contracts: DataFrame) -> DataFrame:
 
 
 def journey_dates(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each journey contract's lifecycle dates without the impossible ones, and when its build really started."""
+    """Each journey contract's lifecycle dates without the impossible ones, and when its build really started.
+
+    Nothing can have happened after today, and no payment or start of work before the signing. Such dates are usually
+    left over from an earlier contract, and become null.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     dated = with_start_dates(snapshot, on_journey(all_contracts(snapshot), today))
     starts = ["first_timesheet", "first_plaster_eval", "started"]
@@ -102,7 +106,11 @@ def journey_dates(spark: SparkSession, data_dir: str, today: date = config.SNAPS
 
 
 def journey_payment(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each journey contract's build track, balance, and whether enough is paid to start building."""
+    """Each journey contract's build track, balance, and whether enough is paid to start building.
+
+    A floor may start at half its price. Walls need all of it, except plaster outside Rwanda, which needs three
+    quarters. Demonstrations and gifts have nothing to pay.
+    """
     contracts = on_journey(placed_contracts(Snapshot(spark, data_dir, today)), today)
     columns = "contract_id product_family track is_demo is_free pct_paid outstanding_amount is_zero_paid gate is_paid"
     return as_report(with_payment_position(contracts), columns.split())

@@ -119,7 +119,10 @@ def quality_focus_lists(
 
 
 def open_qa_tasks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Open inspection tasks by place and type, and how many are already done or on a house no longer in work."""
+    """Open inspection tasks by place and type, and how many are already done or on a house no longer in work.
+
+    Tasks are rarely closed by hand, so only the ``actionable`` ones are real work for the quality officers.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     task = ["contract_id", "task_type"]
     requests = (

@@ -84,7 +84,11 @@ def scorecard_drilldown(spark: SparkSession, data_dir: str, today: date = config
 
 
 def week_end_stocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Jobs and masons on site, and paid jobs still unbuilt, in each unit at the end of every week this year."""
+    """Jobs and masons on site, and paid jobs still unbuilt, in each unit at the end of every week this year.
+
+    A job keeps its mason on site for at most 90 days after it became buildable, and stays in the backlog for at most a
+    year after it was paid. Older ones are taken to be stale records.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     grid = Grid.year_to_date(snapshot)
     stocks = (

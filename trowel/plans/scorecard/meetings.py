@@ -26,7 +26,11 @@ _MONTHLY_NEEDS = ["min_masons", "min_csos", "masons_to_hire", "csos_short"]
 def meeting_focus_lists(
     spark: SparkSession, data_dir: str, size: int = config.MEETING_LIST_SIZE, today: date = config.SNAPSHOT_DAY
 ) -> DataFrame:
-    """This month's worst places on sales and collections, on builds in each region, and on productivity."""
+    """This month's worst places on sales and collections, on builds in each region, and on productivity.
+
+    Sales and builds list Rwandan territories. Productivity lists districts and branches by the weaker of their masons'
+    and their sellers' figure. A place without a score is not listed.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     this_month = month_start(today)
     grid = Grid.year_to_date(snapshot).keeping(lambda period: period.is_whole_month and period.month == this_month)

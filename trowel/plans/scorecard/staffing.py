@@ -127,14 +127,21 @@ def with_targets(spine: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def scorecard_targets(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Monthly build, area, headcount and revenue targets spread over every place and period this year."""
+    """Monthly build, area, headcount and revenue targets spread over every place and period this year.
+
+    Each week carries a quarter of its month's volumes, even while it is open, and sales must run 30% ahead of builds. A
+    missing target is null, never 0.
+    """
     grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
     targets = with_targets(grid.spine(), place_targets(grid)).join(revenue_targets(grid), PLACE_PERIOD, "left")
     return as_report(targets, [*PLACE_PERIOD, *TARGET_COLUMNS, "revenue_target"])
 
 
 def staffing_shortfall(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Masons and sellers to hire in every place and period this year, and the output expected of those at work."""
+    """Masons and sellers to hire in every place and period this year, and the output expected of those at work.
+
+    Gaps are measured per unit and then summed, so one unit's surplus never hides another's shortage.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     grid = Grid.year_to_date(snapshot)
     people = headcounts(grid, counted_population(snapshot), places=[OWN_PLACE])

@@ -52,7 +52,11 @@ def estimated_headcounts(sketches: DataFrame) -> DataFrame:
 def approx_mason_headcount(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = config.SNAPSHOT_DAY
 ) -> DataFrame:
-    """Store a small summary of each unit-month's masons, and estimate every wider headcount from the stored copy."""
+    """Store a small summary of each unit-month's masons, and estimate every wider headcount from the stored copy.
+
+    Exact headcounts cannot be added up, so every new place or span would need another pass over the timesheets. The
+    summaries can be merged, for a standard error below 1%.
+    """
     sketches = crew_sketches(Snapshot(spark, data_dir, today))
     return estimated_headcounts(materialize(sketches, "mason_crew_sketches", store_dir))
 
@@ -73,7 +77,11 @@ def _crew_members(snapshot: Snapshot) -> DataFrame:
 
 
 def shared_mason_pools(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Group the units that draw on the same masons, directly or through others. A pool goes by its smallest name."""
+    """Group the units that draw on the same masons, directly or through others. A pool goes by its smallest name.
+
+    Within a pool, unit headcounts overlap and crews could be moved. A mason belongs to a unit after three distinct work
+    lines there this year.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     members = checkpointed(_crew_members(snapshot))
     # Linking each of a mason's units to their first one connects them just as well as linking every pair.

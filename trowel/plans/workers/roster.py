@@ -228,13 +228,19 @@ def worker_roster(
 
 
 def worker_work_in_hand(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """What each mason has finished this quarter and what they still have to build."""
+    """What each mason has finished this quarter and what they still have to build.
+
+    A job is in hand for 90 days after it became buildable, whatever its project status says.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     return as_report(mason_workload(snapshot, known_units(snapshot), Selection.of(today)))
 
 
 def worker_form_guide(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each active mason's last five weeks of pay, empty weeks included, each scored against its own bar."""
+    """Each active mason's last five weeks of pay, empty weeks included, each scored against its own bar.
+
+    It tells one bad week from a pattern. A long fourth week can have two pay days, and then its bar is doubled.
+    """
     snapshot = Snapshot(spark, data_dir, today)
     selection = Selection(tuple(Selection.of(today).form_weeks), today)
     labour = mason_labour(snapshot, known_units(snapshot), selection)
