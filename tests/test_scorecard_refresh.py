@@ -2,6 +2,7 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.results import assert_same_rows, records
 from tests.tables import day, target
@@ -21,6 +22,12 @@ def test_refreshed_and_kept_pieces_together_equal_the_scorecard(spark, messy_dir
     assert_same_rows(records(spark.table("stored_scorecard")), records(jobs.period_scorecard(spark, messy_dir)))
 
 
+def test_a_missing_table_stops_the_refresh_and_is_not_blamed_on_pieces(spark, make_data, tmp_path):
+    without_timesheets = make_data(feed="timesheets", unit_targets=[target("North", "2026-01-01")])
+    with pytest.raises(AnalysisException, match="timesheets"):
+        jobs.refresh_due_scorecard(spark, without_timesheets, str(tmp_path))
+
+
 class TestScheduling:
     """Which pieces are rebuilt when. A stand-in scorecard numbers its builds and fails in the months it is told to."""
 

@@ -94,7 +94,10 @@ class CapacitySql:
         return spark.sql(bound, **frames)
 
     def publish_views(self, *views: str) -> None:
-        """Publish default views, so that plain ``spark.sql`` can read them too. ``sql`` does so on first mention."""
+        """Publish default views, so that plain ``spark.sql`` can read them too.
+
+        ``sql`` does so on first mention. A view holds the figures of that moment until a new instance publishes it.
+        """
         for view in views:
             if dataset := self._unpublished.get(view):
                 publish(dataset.build(self._snapshot, *[None] * len(dataset.parameters)), view)

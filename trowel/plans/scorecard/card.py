@@ -17,8 +17,9 @@ from trowel.plans.scorecard.events import Population, counted_population
 from trowel.plans.scorecard.flows import FLOW_COLUMNS, FUNNEL, cash_totals, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
-from trowel.plans.scorecard.ranks import RANK_COLUMNS, area_ranks
+from trowel.plans.scorecard.ranks import area_ranks
 from trowel.plans.scorecard.staffing import SHORTFALL_COLUMNS, TARGET_COLUMNS, revenue_targets, staffing, with_targets
+from trowel.session import checkpointed
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -71,15 +72,13 @@ def scorecard(grid: Grid) -> DataFrame:
     """The whole scorecard for ``grid``."""
     events = [*FUNNEL, "checked", "backlog"]
     operating = operating_rows(grid, counted_population(grid.snapshot), events, with_region=True)
-    rows = (
-        fill_gaps(operating, PLACE_PERIOD, cash_totals(grid))
-        .join(revenue_targets(grid), PLACE_PERIOD, "left")
-        .join(area_ranks(grid), PLACE_PERIOD, "left")
-    )
+    with_money = fill_gaps(operating, PLACE_PERIOD, cash_totals(grid)).join(revenue_targets(grid), PLACE_PERIOD, "left")
     actuals = [*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built"]
     targets = [*TARGET_COLUMNS, "revenue_target", *SHORTFALL_COLUMNS]
-    scores = [*_ATTAINMENT, *_PER_HEAD, *_MONEY_AND_QUALITY, *RANK_COLUMNS]
-    return as_report(derive(rows, **_MONEY_AND_QUALITY), [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *scores])
+    columns = [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *_ATTAINMENT, *_PER_HEAD, *_MONEY_AND_QUALITY]
+    # The rows are read twice, to rank them and to take the ranks, so they are computed once.
+    rows = checkpointed(as_report(derive(with_money, **_MONEY_AND_QUALITY), columns))
+    return rows.join(area_ranks(grid.snapshot, rows), PLACE_PERIOD, "left")
 
 
 def period_scorecard(

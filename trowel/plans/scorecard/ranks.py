@@ -21,22 +21,17 @@ from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.staffing import place_targets
 from trowel.sources.snapshot import Snapshot
 
-RANK_COLUMNS = ["rank_sqme", "rank_prev", "rank_move"]
 
-
-def area_ranks(grid: Grid) -> DataFrame:
+def area_ranks(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     """Each place's rank among its peers, 1 being best, and its move since the previous period of the same shape.
 
     Only territories, districts and branches with a positive area target compete. Ranking takes several shuffles, so it
-    runs on the two figures that it needs and not on the scorecard's ninety columns.
+    takes just ``sqme_built`` and ``sqme_target`` from ``rows``, and callers join the result back.
     """
-    contenders = place_targets(grid).where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
-    built = contract_totals(grid, counted_population(grid.snapshot), ["built"]).select(*PLACE_PERIOD, "sqme_built")
-    scored = fill_gaps(contenders, PLACE_PERIOD, built).selectExpr(
-        *PLACE_PERIOD, f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment"
-    )
+    contenders = rows.where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
+    scored = contenders.selectExpr(*PLACE_PERIOD, f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment")
     peers = ["country", "level", "month", "week_key"]
-    ranked = number_rows(scored, peers, [F.desc("attainment"), "name"], "position", most_units(grid.snapshot))
+    ranked = number_rows(scored, peers, [F.desc("attainment"), "name"], "position", most_units(snapshot))
 
     # A position is its own period's rank and the next one's previous rank, even if the place does not compete then.
     next_month = f"add_months(month, IF(week_key = {literal(QUARTER_KEY)}, 3, 1))"
@@ -50,5 +45,8 @@ def area_ranks(grid: Grid) -> DataFrame:
 
 def scorecard_ranks(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Where every place stands on area against target in each period this year, and how many places it has moved."""
-    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
-    return grid.spine().join(area_ranks(grid), PLACE_PERIOD, "left").select(*PLACE_PERIOD, *RANK_COLUMNS)
+    snapshot = Snapshot(spark, data_dir, today)
+    grid = Grid.year_to_date(snapshot)
+    built = contract_totals(grid, counted_population(snapshot), ["built"])
+    ranks = area_ranks(snapshot, fill_gaps(place_targets(grid), PLACE_PERIOD, built))
+    return grid.spine().join(ranks, PLACE_PERIOD, "left").select(*ranks.columns)

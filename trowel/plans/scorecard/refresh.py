@@ -8,6 +8,8 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
@@ -80,13 +82,18 @@ class StoredScorecard:
         return age >= (RECENT_MAX_AGE if is_recent else OLDER_MAX_AGE)
 
     def _rebuild_all_possible(self, pieces: list[Piece], now: datetime) -> list[Piece]:
-        """Rebuild ``pieces`` in one pass over the sources. If that fails, halve the list to find the ones at fault."""
+        """Rebuild ``pieces`` in one pass over the sources. If that fails, halve the list to find the ones at fault.
+
+        A missing table or a wrong schema is no one piece's fault, and stops the refresh at once.
+        """
         if not pieces:
             return []
         try:
             self._rebuild(pieces, now)
             return []
-        except Exception:
+        except AnalysisException:
+            raise
+        except (PySparkException, Py4JJavaError, OSError):
             log.exception("Could not rebuild %s", ", ".join(piece.name for piece in pieces))
         if len(pieces) == 1:
             return pieces
