@@ -44,8 +44,8 @@ class LeakRules:
     # Fewer words in common than this can be chance, unless they are the whole item in a row.
     min_common_words: int = 11
     min_item_words: int = 5
-    rank: int = 160
-    min_cosine: float = 0.3
+    rank: int = 96
+    min_cosine: float = 0.25
 
 
 def find_leaks(
@@ -132,20 +132,21 @@ class _Block:
         # Scaled so that a passage scores 1 against itself, however much of it the latent space holds.
         probes = self.space.project(self.passages)
         probes /= np.maximum((probes**2).sum(axis=1, keepdims=True), 1e-12)
+        # A short or plain item is a small part of the passage that holds it, and cannot come as close to that.
+        norms = self.passages.norms(self.space.idf).ravel()
+        least = self.rules.min_cosine * norms / np.maximum(norms, self.space.usual_norm)
         for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
             words, found = words_of(rows["text"]), []
-            for (text, item, start), cosine in self._candidates(Passages(words), probes).items():
+            for (text, item, start), cosine in self._candidates(Passages(words), probes, least).items():
                 if evidence := self._check(words.hashes[words.offsets[text] : words.offsets[text + 1]], item, start):
                     found.append({"text": text, "item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence})
             if found:
                 columns = {name: [match[name] for match in found] for name in found[0]}
                 yield {"document": rows["document"].take(columns.pop("text")), **columns}
 
-    def _candidates(self, passages: Passages, probes: np.ndarray) -> dict[tuple[int, int, int], float]:
+    def _candidates(self, passages: Passages, probes: np.ndarray, least: np.ndarray) -> dict[tuple[int, ...], float]:
         """The best cosine for each text, item and word at which the item would start, where it is high enough."""
         located, found = self.space.project(passages), {}
-        # An item that fills only part of a passage cannot come as close to it.
-        least = (self.rules.min_cosine * np.sqrt(self.passages.size / PASSAGE_WORDS)).astype(np.float32)
         for part in weight_slices(np.full(len(passages), len(probes)), _SCORES_AT_ONCE):
             cosines = located[part] @ probes.T
             ours, theirs = np.divmod(np.flatnonzero(cosines >= least), len(probes))

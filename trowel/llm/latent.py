@@ -24,7 +24,9 @@ PASSAGE_WORDS = 2 * STRIDE
 TERMS = 1 << 20
 
 _COMMON_TERMS = 2048
+_STOP_WORD_SHARE = 0.01
 _OVERSAMPLING = 8
+_ROWS_IN_CACHE = 256
 
 
 class Passages:
@@ -44,25 +46,32 @@ class Passages:
     def __len__(self) -> int:
         return len(self.text)
 
+    def terms(self) -> np.ndarray:
+        """A row of terms for each passage."""
+        return np.hstack([self.strides[:-1], self.strides[1:]]).take(self.first_stride, axis=0)
+
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of counts: passage, term and count of each entry."""
-        terms = np.sort(np.hstack([self.strides[self.first_stride], self.strides[self.first_stride + 1]])).ravel()
+        terms = np.sort(self.terms()).ravel()
         is_new = np.diff(terms, prepend=-1) != 0
         is_new[::PASSAGE_WORDS] = True
         entries = np.flatnonzero(is_new)
         return entries // PASSAGE_WORDS, terms[entries], np.diff(entries, append=len(terms))
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector, over all its terms, as a column."""
+        """The length of each passage's TF-IDF vector, over all its terms, as a column; 1 if it has none."""
         passage, terms, counts = self.term_counts()
-        return np.sqrt(np.bincount(passage, (counts * idf.take(terms)) ** 2), dtype=np.float32)[:, None]
+        squares = np.bincount(passage, (counts * idf.take(terms)) ** 2)
+        return np.sqrt(np.where(squares > 0, squares, 1.0), dtype=np.float32)[:, None]
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis`` has a row for each term that has a ``column``, already weighted by ``idf``; row 0 is for the others."""
+    """``basis`` has a row for each term that has a ``column``, already weighted by ``idf``; the others have column 0.
+    ``usual_norm`` is the root mean square length of the corpus's TF-IDF vectors."""
 
     idf: np.ndarray
+    usual_norm: float
     column: np.ndarray
     basis: np.ndarray
 
@@ -75,22 +84,22 @@ class LatentSpace:
         scaled = self._unscaled(passages) / passages.norms(self.idf) ** 2
         by_stride = np.zeros((len(passages.strides), scaled.shape[1]), np.float32)
         by_stride[passages.first_stride] = scaled
-        by_stride[passages.first_stride + 1] += scaled
+        by_stride[1:] += by_stride[:-1]
+        strides, columns = self._entries(passages)
+        by_column = np.sort(columns.astype(np.int64) << 32 | strides)
+        _add_rows(total, by_column >> 32, by_stride, by_column & 0xFFFFFFFF)
+
+    def _unscaled(self, passages: Passages) -> np.ndarray:
+        by_stride = np.zeros((len(passages.strides), self.basis.shape[1]), np.float32)
+        strides, columns = self._entries(passages)
+        _add_rows(by_stride, strides, self.basis, columns)
+        return (by_stride[:-1] + by_stride[1:]).take(passages.first_stride, axis=0)
 
+    def _entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The stride and column of each word that has a column."""
         columns = self.column.take(passages.strides).ravel()
         places = np.flatnonzero(columns)
-        entries = np.sort(columns[places].astype(np.int64) << 32 | places // STRIDE)
-        starts, strides = run_offsets(entries >> 32)[:-1], entries & 0xFFFFFFFF
-        sums = [np.add.reduceat(axis.take(strides), starts) for axis in by_stride.T.copy()]
-        total[entries[starts] >> 32] += np.array(sums).T
-
-    def _unscaled(self, passages: Passages) -> np.ndarray:
-        columns = self.column.take(passages.strides)
-        by_stride = np.zeros((len(columns), self.basis.shape[1]), np.float32)
-        # A few hundred strides at a time stay in the processor's cache.
-        for start in range(0, len(columns), 256):
-            np.add.reduce(self.basis.take(columns[start : start + 256].T, axis=0), out=by_stride[start : start + 256])
-        return by_stride[passages.first_stride] + by_stride[passages.first_stride + 1]
+        return places // STRIDE, columns[places]
 
 
 def passage_frequencies(docs: DataFrame) -> np.ndarray:
@@ -112,21 +121,22 @@ def fit_latent_space(
 
     The two sides weigh the same in total, or the corpus would leave no direction for what sets the queries apart. The
     columns are the terms of the queries and the corpus's most common ones, which bring in words used in the same
-    company. The corpus is read once, and once more for each of ``power_iterations``.
+    company, less the stop words. The corpus is read once, and once more for each of ``power_iterations``.
     """
-    idf = (np.log((1 + frequencies[0]) / (1 + frequencies)) + 1).astype(np.float32)
-    idf[0] = 0
+    idf = _term_weights(frequencies, queries)
     common = np.argsort(-frequencies, kind="stable")[:_COMMON_TERMS]
-    terms = np.unique(np.concatenate([[0], common[frequencies[common] > 0], queries.strides.ravel()]))
+    terms = np.union1d(common[frequencies[common] > 0], queries.strides)
+    terms = np.append(0, terms[idf[terms] > 0])
     column = np.zeros(TERMS, np.int32)
     column[terms] = np.arange(len(terms))
-    weights = idf[terms, None]
+    weights, n_passages = idf[terms, None], max(frequencies[0], 1)
+    usual_norm = float(np.sqrt(frequencies @ idf**2 / n_passages))
 
     sketch = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING))
     for _ in range(power_iterations + 1):
         probe = np.linalg.qr(sketch).Q
-        space = LatentSpace(idf, column, (probe * weights).astype(np.float32))
-        sketch = _mean_gram_product(docs, space, max(frequencies[0], 1), queries) * weights
+        space = LatentSpace(idf, usual_norm, column, (probe * weights).astype(np.float32))
+        sketch = _mean_gram_product(docs, space, n_passages, queries) * weights
 
     strengths, axes = np.linalg.eigh(probe.T @ sketch)
     is_real = strengths > strengths[-1] * 1e-6
@@ -134,6 +144,37 @@ def fit_latent_space(
     return replace(space, basis=np.ascontiguousarray(singular[:, :rank] * weights, np.float32))
 
 
+def _term_weights(frequencies: np.ndarray, queries: Passages) -> np.ndarray:
+    """Inverse passage frequencies, with 0 for padding and stop words.
+
+    The rarest third of a query passage is never stopped: its words may be common only because it has leaked widely.
+    """
+    idf = np.log((2 + frequencies[0]) / (1 + frequencies)).astype(np.float32)
+    idf[0] = 0
+    is_stopped = frequencies > _STOP_WORD_SHARE * frequencies[0]
+    terms = queries.terms()
+    by_rarity = np.take_along_axis(terms, np.argsort(-idf[terms], kind="stable"), axis=1)
+    is_stopped[by_rarity[3 * np.arange(PASSAGE_WORDS) < queries.size[:, None]]] = False
+    idf[is_stopped] = 0
+    return idf
+
+
+def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: np.ndarray) -> None:
+    """``target[into] += source[taken]`` for a sorted ``into`` that repeats: a sparse matrix times a dense one.
+
+    With the fullest target rows first, the n-th entries of all rows that have n are one contiguous addition.
+    """
+    offsets = run_offsets(into)
+    order = np.argsort(-np.diff(offsets), kind="stable")
+    for first in range(0, len(order), _ROWS_IN_CACHE):
+        rows = order[first : first + _ROWS_IN_CACHE]
+        starts, sizes = offsets[rows], offsets[rows + 1] - offsets[rows]
+        sums = source.take(taken[starts], axis=0)
+        for entry, reach in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0])).tolist(), 1):
+            sums[:reach] += source.take(taken[starts[:reach] + entry], axis=0)
+        target[into[starts]] += sums
+
+
 def _mean_gram_product(docs: DataFrame, space: LatentSpace, n_passages: float, queries: Passages) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast(space)
 
