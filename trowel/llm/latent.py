@@ -147,16 +147,18 @@ def fit_latent_space(
 def _term_weights(frequencies: np.ndarray, queries: Passages) -> np.ndarray:
     """Inverse passage frequencies, with 0 for padding and stop words.
 
-    The rarest third of a query passage is never stopped: its words may be common only because it has leaked widely.
+    A query's words may be common only because it has leaked widely. So a common word is not stopped if just one or
+    two queries use it, or if it is among the rarest third of a query passage; it then weighs as if barely common.
     """
-    idf = np.log((2 + frequencies[0]) / (1 + frequencies)).astype(np.float32)
-    idf[0] = 0
-    is_stopped = frequencies > _STOP_WORD_SHARE * frequencies[0]
-    terms = queries.terms()
-    by_rarity = np.take_along_axis(terms, np.argsort(-idf[terms], kind="stable"), axis=1)
+    common = _STOP_WORD_SHARE * frequencies[0]
+    is_stopped, terms = frequencies > common, queries.terms()
+    used, users = np.unique(np.unique(queries.text[:, None] * TERMS + terms) % TERMS, return_counts=True)
+    by_rarity = np.take_along_axis(terms, np.lexsort((frequencies[terms], terms == 0)), axis=1)
+    is_stopped[used[users <= 2]] = False
     is_stopped[by_rarity[3 * np.arange(PASSAGE_WORDS) < queries.size[:, None]]] = False
-    idf[is_stopped] = 0
-    return idf
+    is_stopped[0] = True
+    idf = np.log((2 + frequencies[0]) / (1 + np.minimum(frequencies, common)))
+    return np.where(is_stopped, 0, idf).astype(np.float32)
 
 
 def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: np.ndarray) -> None:
