@@ -17,7 +17,6 @@ class Editions:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._pointers = Folder(spark, f"{path}/editions")
-        self._files = Folder(spark, f"{path}/files")
 
     def current(self) -> str:
         """The folder of the latest finished edition."""
@@ -30,10 +29,12 @@ class Editions:
         return self._pointers.last_name() is not None
 
     def unused_folders(self, editions_kept: int = 2) -> list[str]:
-        """Folders that a retention job may clear: all but those of the latest ``editions_kept`` editions."""
-        in_use = {self._pointers.read_text(pointer) for pointer in self._pointers.names()[-editions_kept:]}
-        written = (f"files/{name}" for name in self._files.names())
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+        """Folders that a retention job may clear: the finished editions before the latest ``editions_kept``.
+
+        An unfinished one is never named, since it may still be being written.
+        """
+        superseded = self._pointers.names()[: -max(editions_kept, 1)]
+        return [f"{self.path}/{self._pointers.read_text(pointer)}" for pointer in superseded]
 
     @contextmanager
     def replacement(self) -> Iterator[str]:

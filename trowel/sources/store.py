@@ -98,12 +98,17 @@ class StoredTable:
         return new
 
     def unused_folders(self, versions_kept: int = 2) -> list[str]:
-        """Data folders that none of the latest ``versions_kept`` versions reads."""
-        latest = self.version().number
-        kept = (self.version(number) for number in range(max(latest - versions_kept, 0) + 1, latest + 1))
-        in_use = {folder.split("/")[1] for version in kept for folder in version.folders.values()}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in in_use]
+        """Data folders that an earlier version read and none of the latest ``versions_kept`` does.
+
+        A folder that was never committed is never named, since it may still be being written.
+        """
+
+        def writes(numbers: range) -> set[str]:
+            return {folder.split("/")[1] for number in numbers for folder in self.version(number).folders.values()}
+
+        numbers, kept = range(1, self.version().number + 1), max(versions_kept, 1)
+        superseded, data = writes(numbers[:-kept]) - writes(numbers[-kept:]), f"{self.path}/data"
+        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name in superseded]
 
     def _write_pieces(self, rows: DataFrame, folder: str, only: Collection[str] | None) -> dict[str, str]:
         if only is not None:
@@ -127,6 +132,11 @@ def country_month(day: str) -> str:
     return f"concat(country, '_', date_format({day}, 'yyyy-MM'))"
 
 
+def pieces_in(df: DataFrame, piece: str) -> list[str]:
+    """The names that the expression ``piece`` gives the rows. Country-months are bounded by the calendar."""
+    return [name for (name,) in df.selectExpr(piece).distinct().collect()]
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` readable from SQL as ``name``, and return it."""
     df.createOrReplaceTempView(name)
