@@ -90,3 +90,10 @@ def test_cash_counts_on_old_and_lost_contracts_but_not_refunds_or_houses(spark,
     ]
     data = make_data(contracts=contracts, payment_plans=[plan("lost"), plan("house")], instalments=instalments)
     assert values(jobs.cash_lines(spark, data), "instalment_id", "amount") == {"reversal": -5, "blank": 0}
+
+
+def test_a_later_years_branch_plan_counts_once_that_year_has_begun(spark, make_data):
+    data = make_data(budget_plans=[budget("Kenya", "Rift", "builds", [8], year) for year in (2027, 2028)])
+    assert jobs.unit_month_targets(spark, data).isEmpty()
+    targets = jobs.scorecard_targets(spark, data, today=day("2027-01-25")).where("week_key = '1234'")
+    assert values(targets.where("name = 'Rift'"), "month", "build_target") == {"2026-12-01": None, "2027-01-01": 8}

@@ -9,7 +9,7 @@ from datetime import date
 SNAPSHOT_DAY = date(2026, 9, 17)
 # The last day covered by the contract change feed, which runs ahead of the snapshot.
 FEED_DAY = date(2026, 9, 30)
-# The budget year whose branch plans define the managed branches and their targets.
+# The first budget year whose branch plans define the managed branches and their targets. Later ones count once begun.
 PLAN_YEAR = 2026
 
 

@@ -10,14 +10,13 @@ WITH renamed AS (
         date_50_of_total_payment_is_made_c AS d50, seventyfive_payment_made_c AS d75,
         date_100_of_total_payment_is_made_c AS d100,
         CASE
-            WHEN product_text ILIKE '%repair%' THEN 'Repair'
+            WHEN product_text ILIKE '%repair%'
+                OR product_text IN ('Rescreed', 'Masking', 'Recompacting', 'Premium Redo') THEN 'Repair'
             WHEN product_text ILIKE '%paint%' THEN 'Paint'
             WHEN product_text ILIKE '%plaster%' THEN 'Plaster'
-            WHEN product_text ILIKE '%floor%' THEN 'Floor'
+            WHEN product_text ILIKE '%floor%'
+                OR product_text IN ('Cluster', 'Franchise', 'Loan contract', 'Pro Bono') THEN 'Floor'
             WHEN product_text ILIKE '%house%' THEN 'House'
-            -- Legacy product names, none of which holds a keyword.
-            WHEN product_text IN ('Rescreed', 'Masking', 'Recompacting', 'Premium Redo') THEN 'Repair'
-            WHEN product_text IN ('Cluster', 'Franchise', 'Loan contract', 'Pro Bono') THEN 'Floor'
             ELSE if(product_text IS NULL, 'Unknown', 'Other')
         END AS product
     FROM contracts

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import sum_where
 from trowel.functions.calendar import month_of
 from trowel.functions.countries import ESTABLISHMENT, IN_BRANCH_COUNTRY, IN_TERRITORY_COUNTRY
-from trowel.functions.expressions import first_match, literal, named, one_of, record
+from trowel.functions.expressions import first_match, literal, named, one_of, record, within
 from trowel.functions.numbers import exact
 from trowel.functions.text import without_suffix
 from trowel.operators.reshape import as_report, derive, stack
@@ -66,14 +68,15 @@ def territory_targets(snapshot: Snapshot) -> DataFrame:
     return reallocate(merged, config.TARGET_REALLOCATION)
 
 
-def branch_plan(snapshot: Snapshot, year: int = config.PLAN_YEAR) -> DataFrame:
-    """The budget entries of ``year`` for the branches of the countries that are managed by branch."""
+def branch_plan(snapshot: Snapshot, year: int | None = None) -> DataFrame:
+    """The budget entries of the countries that are managed by branch: of ``year``, or of every plan year so far."""
+    first, last = (year, year) if year else (config.PLAN_YEAR, max(config.PLAN_YEAR, snapshot.today.year))
     entries = budget_entries(snapshot)
-    return entries.where(f"{IN_BRANCH_COUNTRY} AND branch IS NOT NULL AND budget_year = {literal(year)}")
+    return entries.where(f"{IN_BRANCH_COUNTRY} AND branch IS NOT NULL AND {within('budget_year', first, last)}")
 
 
-def planned_branch_targets(snapshot: Snapshot, year: int = config.PLAN_YEAR) -> DataFrame:
-    """One row per branch and month of ``year`` with a builds budget, and the people that it takes."""
+def planned_branch_targets(snapshot: Snapshot, year: int | None = None) -> DataFrame:
+    """One row per branch and month of ``branch_plan`` with a builds budget, and the people that it takes."""
     planned = (
         branch_plan(snapshot, year)
         .where("metric IN ('builds', 'sqme')")
@@ -111,14 +114,14 @@ def sales_branch_targets(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def unit_month_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_month_targets(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """One monthly target list for all countries, with the configured territories' targets pooled and re-shared.
 
     Rwandan territories take theirs from the monthly target sheet, and branches elsewhere from the yearly build plan.
     """
     columns = """country unit month district manager build_target sqme_target min_productive_masons
         min_build_productivity"""
-    return as_report(monthly_targets(Snapshot(spark, data_dir)), columns.split())
+    return as_report(monthly_targets(Snapshot(spark, data_dir, today)), columns.split())
 
 
 def branch_capacity_targets(
