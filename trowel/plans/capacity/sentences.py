@@ -20,16 +20,30 @@ _CONSTRAINTS = {
     "BALANCED": "Building keeps pace with collections",
 }
 
-# Each of these lists sentences with their conditions, and the first that applies is used. Braces name a column.
+# Each of these lists sentences with their conditions, and the first that applies is used. Braces hold an expression.
+# Gaps are never netted, so a place of several units can lack people in some while its total meets the need.
 _MASONS = {
-    "Too few masons: {masons_total} of {min_masons} needed, {masons_to_hire} to hire.": "mason_cause = 'headcount'",
+    "Too few masons: {masons_total} of {ceil(min_masons)} needed, {whole_masons_to_hire} to hire.": (
+        "mason_cause = 'headcount' AND n_units = 1"
+    ),
+    "Too few masons in {territories_short} of its {n_units} units, {whole_masons_to_hire} to hire there.": (
+        "mason_cause = 'headcount'"
+    ),
     "No mason logged any work.": "mason_cause = 'nobody'",
     "Builds per mason came to {builds_per_mason}, with no standard to compare.": "usual_builds_per_mason IS NULL",
     "Builds per mason came to {builds_per_mason}; the standard is {usual_builds_per_mason}.": "TRUE",
 }
 _SELLERS = {
-    "Too few sellers: {csos_active} of {min_csos} needed, {csos_short} to hire.": "cso_cause = 'headcount'",
+    "Too few sellers: {csos_active} of {min_csos} needed, {csos_short} to hire.": (
+        "cso_cause = 'headcount' AND n_units = 1"
+    ),
+    "Too few sellers in {units_short_csos} of its {n_units} units, {csos_short} to hire there.": (
+        "cso_cause = 'headcount'"
+    ),
     "No seller signed or collected anything.": "cso_cause = 'nobody'",
+    "Contracts per seller came to {contracts_per_cso}, with no sales target to compare.": (
+        "NOT (sales_target > 0) <=> TRUE"
+    ),
     "Sellers are signing as many contracts as planned.": "cso_cause = 'on standard'",
     "Contracts per seller came to {contracts_per_cso}; the standard is {usual_contracts_per_cso}.": "TRUE",
 }
@@ -44,7 +58,7 @@ _PAYMENTS = "Customers have signed, but their payments lag behind."
 
 
 def _filled_in(sentence: str) -> str:
-    """``sentence`` with each column in braces shown to at most two decimals."""
+    """``sentence`` with each expression in braces shown to at most two decimals."""
     parts = []
     for text, column, _, _ in Formatter().parse(sentence):
         parts.append(literal(text))

@@ -45,6 +45,8 @@ _SHORTFALLS = {
     "expected_builds": _EXPECTED_BUILDS,
     "usual_builds_per_mason": f"coalesce({_WEIGHTED_STANDARD}, avg(standard))",
 }
+# For sentences: a unit that lacks part of a mason hires a whole one.
+_HIRES = {"whole_masons_to_hire": f"sum(ceil({at_least_zero('mason_gap')}))"}
 
 TARGET_COLUMNS = ["has_targets", *_TARGETS]
 SHORTFALL_COLUMNS = list(_SHORTFALLS)
@@ -115,7 +117,7 @@ def staffing(grid: Grid, people: DataFrame) -> DataFrame:
         fan_out(rows, ["* EXCEPT (level, name)"], [{"level": "level", "name": "name"}, *WIDER_PLACES])
         .where("name IS NOT NULL")
         .groupBy(*PLACE_PERIOD)
-        .agg(*named(**own_counts, **_TARGETS, **_SHORTFALLS))
+        .agg(*named(**own_counts, **_TARGETS, **_SHORTFALLS, **_HIRES))
     )
 
 
