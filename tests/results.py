@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from trowel import crosschecks
 from trowel.sources.schemas import SCHEMAS
@@ -63,6 +64,22 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing the print would mix up the plans of several threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills a list with the plan of everything written or checkpointed in the block, which a result's plan hides."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def noted(df: DataFrame) -> DataFrame:
+        plans.append(plan_of(df))
+        return df
+
+    with (
+        patch.object(frame, "write", property(lambda df: write(noted(df)))),
+        patch.object(frame, "checkpoint", lambda df: checkpoint(noted(df))),
+    ):
+        yield plans

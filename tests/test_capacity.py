@@ -1,7 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.results import assert_same_rows, keyed, records, stated
+from tests.results import assert_same_rows, keyed, plan_of, records, stated, stored_plans
 from tests.tables import budget, contract, day, line, target
 from trowel import jobs
 from trowel.plans.capacity.sql_calls import CapacitySql
@@ -63,6 +66,34 @@ def test_sentences_state_the_rows_own_figures(north):
     assert june.takeaway.endswith("Too few masons: 0 of 2 needed, 2 to hire.")
 
 
+def test_a_district_names_its_short_units_and_not_its_netted_total(spark, make_data):
+    targets = [target(unit, "2026-09-01", min_productive_masons=2.5) for unit in ("North", "South")]
+    crews = [line(f"n{number}", "2026-09-02") for number in range(2)]
+    crews += [line(f"s{number}", "2026-09-02", territory="South") for number in range(6)]
+    paid = [contract(d50="2026-09-02", completed="2026-09-03" if number % 2 else None) for number in range(12)]
+    data = make_data(unit_targets=targets, timesheets=crews, contracts=paid)
+    week = keyed(jobs.capacity_takeaways(spark, data).where("month = '2026-09-01' AND week_key = '1'"), "name")
+    assert week["North"].diagnosis == "Too few masons: 2 of 3 needed, 1 to hire."
+    assert week["Hills"].diagnosis == "Too few masons in 1 of its 2 units, 1 to hire there."
+
+
+def test_no_sentence_contradicts_its_row(spark, sample_dir):
+    for row in records(jobs.capacity_focus(spark, sample_dir).select("diagnosis", "takeaway", "sales_target")):
+        said = f"{row['diagnosis']} {row['takeaway']}"
+        assert all(float(have) < float(need) for have, need in re.findall(r"([\d.]+) of ([\d.]+) needed", said))
+        assert not re.search(r"\.\d+ (needed|to hire)", said)
+        assert row["sales_target"] or "as planned" not in said
+
+
+@pytest.mark.parametrize("job", [jobs.capacity_focus, jobs.period_scorecard])
+def test_a_page_is_lazy_and_its_country_reaches_every_timesheet_scan(tuned, data, job):
+    session = tuned({"spark.sql.maxMetadataStringLength": "5000"})
+    with stored_plans(session) as steps:
+        plan = plan_of(job(session, data, country="Uganda"))
+    scans = [step for step in plan.splitlines() if "timesheets.parquet" in step]
+    assert scans and not steps and all("EqualTo(country,Uganda)" in scan for scan in scans)
+
+
 @pytest.fixture(scope="module")
 def messy_page(spark, messy_dir):
     return records(jobs.capacity_focus(spark, messy_dir))
@@ -105,6 +136,15 @@ def test_daily_branch_targets_are_collapsed_and_not_summed(spark, make_data):
     }
 
 
+def test_the_scoped_call_needs_five_tables_and_leaves_views_for_plain_sql(tuned, data, tmp_path):
+    for name in ("contracts", "locations", "timesheets", "unit_targets", "budget_plans"):
+        (tmp_path / f"{name}.parquet").write_bytes(Path(data, f"{name}.parquet").read_bytes())
+    session = tuned({})
+    assert {row.name for row in jobs.sql_scoped_scorecard(session, tmp_path, "Uganda").collect()} == {"Lake", "Uganda"}
+    for view in ("period_scorecard_all", "capacity_focus_all", "worker_weekly_all"):
+        assert session.sql(f"SELECT name FROM {view} WHERE name = 'North'").count()
+
+
 @pytest.fixture(scope="module")
 def sql(spark, data):
     return CapacitySql(Snapshot(spark, data)).sql

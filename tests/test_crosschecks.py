@@ -2,38 +2,58 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
-from tests.results import assert_same_rows, plan_of, records, stated
+from tests.results import assert_same_rows, plan_of, records, stated, stored_plans
 from trowel import crosschecks, jobs
-from trowel.operators.ordering import MAX_WINDOW_ROWS_SETTING
 
 CATALOG = Path(__file__).parent.parent / "docs" / "datasets.md"
 RESULT_TYPES = {"string", "bigint", "double", "boolean", "date", "timestamp_ntz"}
 
-# The messy tables are run the way that large ones would be: joins by shuffle, and ranks in slices.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_WINDOW_ROWS_SETTING: "0"}
+# The messy tables are joined the way that large ones would be, by shuffle.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# The options that some statements are written for.
+STATED_OPTIONS = {
+    "journey_worklist": {"search": "vé"},
+    "quality_scorecard": {"first_day": date(2026, 8, 8), "last_day": date(2026, 8, 21)},
+    "scorecard_refresh": {"run_times": [datetime(2026, 9, 17, 12, minute, tzinfo=UTC) for minute in (0, 20)]},
+    "sql_scoped_scorecard": {"country": "Uganda", "month": date(2026, 8, 1)},
+}
+
+
+def unscalable_steps(plan: str) -> list[str]:
+    return [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module")
+def steps() -> list[str]:
+    """The plan of everything that ``runs`` checkpointed or stored on the way to its results."""
+    return []
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir, messy_dir):
+def runs(request, spark, sample_dir, messy_dir, steps):
     """Runs the selected cases a few at a time, since one small job leaves most cores idle."""
 
     def run(name: str, data: str):
         session, data_dir = (spark, sample_dir) if data == "sample" else (large_session, messy_dir)
-        result = getattr(jobs, name)(session, data_dir)
+        result = getattr(jobs, name)(session, data_dir, **STATED_OPTIONS.get(name, {}))
         return result, records(result), stated(name, data_dir) if name in crosschecks.names() else None
 
     large_session = spark.newSession()
     for key, value in AS_IF_LARGE.items():
         large_session.conf.set(key, value)
-    selected = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    selected = (item.callspec.params for item in request.session.items if {"runs", "name"} <= set(item.fixturenames))
     cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
-    with ThreadPoolExecutor(5) as pool:
-        return {case: pool.submit(run, *case) for case in cases}
+    with stored_plans(spark) as plans, ThreadPoolExecutor(5) as pool:
+        results = {case: pool.submit(run, *case) for case in cases}
+    steps.extend(plans)
+    return results
 
 
 def documented(name: str, heading: str) -> list[str]:
@@ -60,8 +80,11 @@ class TestEveryJob:
         assert len(set(map(itemgetter(*documented(name, "Key")), rows))) == len(rows)
 
     def test_it_pairs_no_rows_and_runs_no_python(self, runs, name, data):
-        plan = plan_of(runs[name, data].result()[0])
-        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+        assert not unscalable_steps(plan_of(runs[name, data].result()[0]))
+
+
+def test_no_job_pairs_rows_or_runs_python_before_a_checkpoint_or_store(runs, steps):
+    assert not [plan for plan in steps if unscalable_steps(plan)]
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():
@@ -71,7 +94,6 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "capacity_focus",
         "capacity_takeaways",
         "collection_propensity",
-        "refresh_due_scorecard",
         "rework_risk",
     }
 

@@ -1,44 +1,66 @@
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import plan_of, values
+from tests.results import plan_of, stored_plans, values
 from trowel.functions.expressions import named
 from trowel.operators.graphs import connected_components, roll_up_chains
 from trowel.operators.joins import attach, fill_gaps, join_null_safe
-from trowel.operators.ordering import histogram_median, newest_rows, number_rows, running_total, shared_ranks, top_rows
+from trowel.operators.ordering import (
+    ByAnything,
+    ByScore,
+    histogram_median,
+    newest_rows,
+    number_rows,
+    running_total,
+    shared_ranks,
+    top_rows,
+)
 from trowel.operators.reshape import derive, derive_once, fan_out
 from trowel.operators.series import block_sums, with_streak
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def scores(size: int = 600) -> list[tuple]:
+def scores(size: int = 3000) -> list[tuple]:
     """Two thirds of the rows are in one group and most scores tie."""
     draw = random.Random(1)
-    teams, points = ["hot"] * 6 + ["a", "b", None], [0, 0, 0, 1, 2, 7, None]
-    return [(draw.choice(teams), row, draw.choice(points)) for row in range(size)]
+    teams, points = ["hot"] * 6 + ["a", "b", None], [0.0, 0.0, -0.0, 1.0, 1.001, 7e9, -2.0, 1e-9, -1e-9, None]
+    return [(draw.choice(teams), str(row), draw.choice(points)) for row in range(size)]
 
 
-@pytest.mark.parametrize("largest_group", [None, 600], ids=["in slices", "in a window"])
-def test_row_numbers_match_a_plain_sort(tuned, largest_group):
-    df = tuned(MANY_SLICES).createDataFrame(scores(), "team string, id int, score int")
-    numbered = number_rows(df, ["team"], [F.desc_nulls_last("score"), "id"], "position", largest_group)
-    teams = defaultdict(list)
-    for team, row, _ in sorted(scores(), key=lambda row: (row[2] is None, -(row[2] or 0), row[1])):
+@pytest.mark.parametrize("kind", [ByScore, ByAnything])
+@pytest.mark.parametrize("descending", [False, True])
+def test_row_numbers_match_a_plain_sort(tuned, kind, descending):
+    df = tuned(MANY_SLICES).createDataFrame(scores(), "team string, id string, score double")
+    numbered = number_rows(df, ["team"], kind("score", "id", descending), "position")
+    teams, sign = defaultdict(list), -1 if descending else 1
+    for team, row, _ in sorted(scores(), key=lambda row: (row[2] is None, sign * (row[2] or 0), row[1])):
         teams[team].append(row)
     assert values(numbered, "id", "position") == {row: n for team in teams.values() for n, row in enumerate(team, 1)}
 
 
-def test_one_huge_group_of_ties_is_spread_over_tasks(tuned):
-    df = tuned(MANY_SLICES).range(8000).selectExpr("'only' AS team", "0 AS score", "id")
-    numbered = number_rows(df, ["team"], ["score", "id"], "position", largest_group=10**9)
+@pytest.mark.parametrize(
+    ("kind", "score", "name"),
+    [
+        (ByScore, "id / 1000", "STRING(id)"),
+        (ByScore, "0", "lpad(id, 4, '0')"),
+        (ByAnything, "0", "'one long prefix ' || lpad(id, 4, '0')"),
+        (ByAnything, "'+250 ' || lpad(id DIV 3000, 4, '0')", "lpad(id, 9, '0')"),
+    ],
+)
+def test_one_huge_group_is_spread_over_tasks_by_a_lazy_plan(tuned, kind, score, name):
+    session = tuned(MANY_SLICES)
+    df = session.range(8000).selectExpr("'only' AS team", "id", f"{score} AS score", f"{name} AS name")
+    with stored_plans(session) as steps:
+        numbered = number_rows(df, ["team"], kind("score", "name"), "position")
     rows = numbered.selectExpr("id", "position", "spark_partition_id() AS task").collect()
     assert all(row.position == row.id + 1 for row in rows)
-    assert len({row.task for row in rows}) > 2
+    assert max(Counter(row.task for row in rows).values()) < 8000 / 4
+    assert not steps and "_cuts" not in plan_of(numbered)
 
 
 def test_equal_scores_share_a_rank(spark):
@@ -50,7 +72,7 @@ def test_histogram_medians_are_exact(tuned):
     draw = random.Random(2)
     samples = {size: [draw.randrange(-5, 40) for _ in range(size)] for size in (1, 2, 3, 50, 301)}
     df = tuned(MANY_SLICES).createDataFrame([(size, x) for size in samples for x in samples[size]], "size int, x int")
-    cumulative = running_total(df.groupBy("size", "x").count(), ["size"], ["x"], "count")
+    cumulative = running_total(df.groupBy("size", "x").count(), ["size"], ByScore("x"), "count")
     medians = cumulative.groupBy("size").agg(*named(median=histogram_median("x")))
     assert values(medians, "size", "median") == {size: statistics.median(sample) for size, sample in samples.items()}
 

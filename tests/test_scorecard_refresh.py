@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.results import assert_same_rows, records
-from tests.tables import day, target
+from tests.tables import day, line, target
 from trowel import jobs
 from trowel.functions.expressions import one_of
 from trowel.plans.scorecard import refresh
@@ -16,16 +16,25 @@ NOON = datetime(2026, 9, 17, 12, tzinfo=timezone.utc)
 
 
 def test_refreshed_and_kept_pieces_together_equal_the_scorecard(spark, messy_dir, tmp_path):
-    jobs.refresh_due_scorecard(spark, messy_dir, str(tmp_path), now=NOON)
-    report = jobs.refresh_due_scorecard(spark, messy_dir, str(tmp_path), now=NOON + timedelta(minutes=15))
+    jobs.scorecard_refresh(spark, messy_dir, str(tmp_path), [NOON])
+    report = jobs.scorecard_refresh(spark, messy_dir, str(tmp_path), [NOON + timedelta(minutes=15)])
     assert {row.month.month for row in report.collect() if row.outcome == "refreshed"} == {7, 8, 9}
-    assert_same_rows(records(spark.table("stored_scorecard")), records(jobs.period_scorecard(spark, messy_dir)))
+    stored = records(spark.table("stored_scorecard"))
+    assert {(row["month"].month > 6, row.pop("built_at").minute) for row in stored} == {(False, 0), (True, 15)}
+    assert_same_rows(stored, records(jobs.period_scorecard(spark, messy_dir)))
+
+
+def test_a_bad_timesheet_fails_only_the_piece_of_its_own_month(spark, make_data, tmp_path):
+    # An amount made up to be too large for any sum.
+    data = make_data(unit_targets=[target("North", "2026-01-01")], timesheets=[line("m", "2026-01-20", 1e30)])
+    report = jobs.scorecard_refresh(spark, data, str(tmp_path), today=day("2026-04-20"))
+    assert [row.outcome for row in report.orderBy("month").collect()] == ["failed", *["refreshed"] * 3]
 
 
 def test_a_missing_table_stops_the_refresh_and_is_not_blamed_on_pieces(spark, make_data, tmp_path):
     without_timesheets = make_data(feed="timesheets", unit_targets=[target("North", "2026-01-01")])
     with pytest.raises(AnalysisException, match="timesheets"):
-        jobs.refresh_due_scorecard(spark, without_timesheets, str(tmp_path))
+        jobs.scorecard_refresh(spark, without_timesheets, str(tmp_path))
 
 
 class TestScheduling:
@@ -38,14 +47,14 @@ class TestScheduling:
         self.open_store = lambda: StoredScorecard(snapshot, str(tmp_path))
         monkeypatch.setattr(refresh, "scorecard", self.stand_in)
 
-    def stand_in(self, grid):
+    def stand_in(self, grid, months):
         if self.builds_before_stop == 0:
             raise KeyboardInterrupt
         self.builds_before_stop -= 1
         failing = one_of("month(month)", self.broken)
         built = f"IF({failing}, raise_error('bad rows'), {self.edition}L) AS contracts_built"
-        months = "explode(sequence(DATE '2026-01-01', DATE '2026-05-01', INTERVAL 1 MONTH)) AS month"
-        rows = grid.snapshot.spark.range(1).selectExpr("'Rwanda' AS country", "'country' AS level", months)
+        each_month = "explode(sequence(DATE '2026-01-01', DATE '2026-05-01', INTERVAL 1 MONTH)) AS month"
+        rows = grid.snapshot.spark.range(1).selectExpr("'Rwanda' AS country", "'country' AS level", each_month)
         return rows.selectExpr("*", "TRUE AS is_whole_month", "0D AS revenue", built)
 
     def run(self, **later) -> tuple[str, list]:
@@ -70,8 +79,12 @@ class TestScheduling:
         assert self.run(minutes=21) == ("sssrs", [1, 1, 2, 3, 2])
 
     def test_after_a_stop_only_the_missing_pieces_are_built(self):
-        self.broken, self.builds_before_stop = [5], 2
+        self.broken, self.builds_before_stop = [5], 3
         with pytest.raises(KeyboardInterrupt):
             self.run()
         self.edition, self.broken, self.builds_before_stop = 2, [], math.inf
         assert self.run(minutes=1) == ("ssrrr", [1, 1, 2, 2, 2])
+
+    def test_a_fault_in_every_piece_costs_one_more_build_each(self):
+        self.broken, self.builds_before_stop = [1, 2, 3, 4, 5], 1 + 5
+        assert self.run() == ("fffff", [None] * 5)

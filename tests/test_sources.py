@@ -11,7 +11,7 @@ from tests.results import plan_of, values
 from tests.tables import contract
 from trowel import jobs
 from trowel.__main__ import main
-from trowel.session import shared_folder
+from trowel.session import SCALE_SETTINGS, shared_folder
 from trowel.sources.delimited import read_delimited, write_delimited
 from trowel.sources.editions import Editions
 from trowel.sources.files import Folder
@@ -45,7 +45,7 @@ def test_extra_columns_are_ignored(spark, make_data):
 def test_tables_can_be_supplied_as_data_frames(spark, make_data):
     snapshot = Snapshot(spark, make_data())
     villages = snapshot.replacing(locations=snapshot.table("locations").where("type_c = 'Village'"))
-    assert (snapshot.row_count("locations"), villages.row_count("locations", "contracts")) == (8, 5)
+    assert (snapshot.table("locations").count(), villages.table("locations").count()) == (8, 5)
 
 
 def test_filters_and_column_choices_reach_the_scan(tuned, sample_dir):
@@ -67,6 +67,7 @@ def test_a_reader_keeps_its_version_while_the_view_moves_on(spark, tmp_path):
     materialize(spark.range(5), "numbers", str(tmp_path))
     assert (first.count(), spark.table("numbers").count()) == (3, 5)
     table = StoredTable(spark, f"{tmp_path}/numbers")
+    (tmp_path / "numbers" / "data" / "in progress").mkdir()
     assert (len(table.unused_folders(versions_kept=2)), len(table.unused_folders(versions_kept=1))) == (0, 1)
 
 
@@ -103,7 +104,17 @@ def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
     with pytest.raises(RuntimeError), editions.replacement() as unfinished:
         Path(unfinished).mkdir()
         raise RuntimeError("stopped halfway")
-    assert (editions.current(), editions.unused_folders()) == (finished, [unfinished])
+    assert (editions.current(), editions.unused_folders()) == (finished, [])
+
+
+def test_retention_names_superseded_editions_but_never_one_in_progress(spark, tmp_path):
+    editions, folders = Editions(spark, str(tmp_path)), []
+    for _ in range(3):
+        with editions.replacement() as folder:
+            Path(folder).mkdir(parents=True)
+            assert editions.unused_folders(editions_kept=1) == folders[:-1]
+        folders.append(folder)
+    assert editions.unused_folders(editions_kept=0) == folders[:-1]
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -136,8 +147,18 @@ def test_the_sessions_checkpoint_setting_decides_the_shared_folder(current, is_s
     assert chosen == (["hdfs://nn/shared/"] if is_set else [])
 
 
+def test_a_callers_session_gets_the_skew_and_state_settings_but_keeps_its_own_choices(tuned, make_data):
+    session, chosen = tuned({}), "spark.sql.adaptive.skewJoin.enabled"
+    for key in SCALE_SETTINGS:
+        session.conf.unset(key)
+    session.conf.set(chosen, "false")
+    with pytest.warns(UserWarning, match=chosen):
+        jobs.built_area(session, make_data())
+    assert {key: session.conf.get(key) for key in SCALE_SETTINGS} == SCALE_SETTINGS | {chosen: "false"}
+
+
 def test_the_command_line_runs_a_job_with_typed_options(spark, make_data, tmp_path):
     data = make_data(contracts=[contract(id="old", signed="2026-03-01"), contract(id="new")])
-    options = ["--today", "2026-08-04", "--search", "", "--no-descending", "--page", "1", "--page-size", "1"]
+    options = ["--today", "2026-08-04", "--no-descending", "--page", "1", "--page-size", "1"]
     main(["journey_worklist", data, *options, "--output", f"{tmp_path}/out"])
     assert values(spark.read.parquet(f"{tmp_path}/out"), "contract_id", "days_in_stage") == {"new": 1}

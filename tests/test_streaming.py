@@ -1,29 +1,35 @@
 """Late rows, replays and restarts. That each stream's final result equals the batch one is among the cross-checks."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.results import keyed, values
+from tests.results import keyed, plan_of, stored_plans, values
 from tests.tables import change, contract, day, deliver, instalment, line, plan, visit
 from trowel import jobs
+from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable
+from trowel.streaming import feeds
+from trowel.streaming.contracts import AGENT_CASH, RefreshedDataset
 from trowel.streaming.keyed import KeyedTable
 
 
 @contextmanager
 def stopping(monkeypatch, when: str):
-    """Expect the job in the block to die just ``before`` or ``after`` its next keyed commit."""
-    upsert = KeyedTable.upsert
+    """Expect the job in the block to die just ``before`` or ``after`` the next commit that records a batch."""
+    write = StoredTable.write
 
-    def dying(table, rows, batch_id):
+    def dying(table, rows, **options):
+        if options.get("progress", -1) < 0:
+            return write(table, rows, **options)
         if when == "after":
-            upsert(table, rows, batch_id)
+            write(table, rows, **options)
         raise OSError("the machine went away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine went away"):
-        patch.setattr(KeyedTable, "upsert", dying)
+        patch.setattr(StoredTable, "write", dying)
         yield
 
 
@@ -51,6 +57,42 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, make_data
         assert StoredTable(spark, f"{tmp_path}/synced_contracts/contracts").version().progress == 2
 
 
+def test_a_batch_is_bounded_in_bytes_however_few_are_asked_for(spark, make_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 1)
+    data = make_data(feed="contract_changes")
+    for number in range(2):
+        deliver(data, "contract_changes", change(number))
+    assert jobs.sync_contract_changes(spark, data, str(tmp_path), batches=1).count() == 2
+    assert StoredTable(spark, f"{tmp_path}/synced_contracts/contracts").version().progress == 1
+
+
+def test_a_few_keys_are_found_without_shuffling_the_table(tuned, tmp_path):
+    session = tuned({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.start_from(session.range(1000))
+    found = table.matching(session.range(2))
+    assert "hashpartitioning" not in plan_of(found) and found.count() == 2
+
+
+def test_one_change_reads_only_its_own_months_and_shuffles_no_payment_table(tuned, make_data, tmp_path):
+    data = make_data(
+        contracts=[contract(id="moved"), contract(id="other")],
+        contract_changes=[change(1, id="moved", place="lake")],
+        payment_plans=[plan("moved"), plan("other")],
+        instalments=[instalment("moved", "2026-02-02", 5), *(instalment("other", f"2026-0{n}-03", 6) for n in "234")],
+    )
+    session = tuned({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"})
+    snapshot = Snapshot(session, data)
+    refreshed = RefreshedDataset(AGENT_CASH, snapshot, str(tmp_path))
+    with stored_plans(session) as steps:
+        refreshed.apply(snapshot.table("contract_changes"), 0)
+    assert set(re.findall(r"piece=([\w-]+)", "".join(steps))) == {"Rwanda_2026-02", "Uganda_2026-02"}
+    paying = [step for step in steps if "instalments.parquet" in step or "payment_plans.parquet" in step]
+    assert len(paying) == 2 and "hashpartitioning" not in "".join(paying)
+    february = refreshed.table.read().where("month(day) = 2")
+    assert values(february, "country", "cash_received") == {"Rwanda": 6, "Uganda": 5}
+
+
 def test_the_newest_version_stands_whatever_the_arrival_order(spark, make_data, tmp_path):
     stored_at = contract()["synced_at"]
     contracts = [contract(id=name) for name in ("tied", "overtaken", "revived")]
@@ -134,3 +176,25 @@ def test_an_earlier_check_that_arrives_late_turns_the_verdict_either_way(spark,
     deliver(data, "inspections", *late, *ahead)
     assert verdicts() == {"a": False, "b": True, "c": True}
     assert verdicts(today=day("2026-09-18")) == {"a": False, "b": True, "c": False, "d": False}
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_the_journey_follows_changes_and_days_through_a_stop(spark, make_data, tmp_path, monkeypatch, when):
+    def journey(today: str) -> dict:
+        rows = keyed(jobs.refresh_customer_journey(spark, data, str(tmp_path), today=day(today)), "contract_id")
+        return {name: (row.stage_before, row.stage_code, row.days_in_stage) for name, row in rows.items()}
+
+    contracts = [contract(id="due", completed="2026-09-19"), contract(id="refunded", paid=500), contract(id="revived")]
+    data = make_data(feed="contract_changes", contracts=contracts)
+    deliver(data, "contract_changes", change(1, id="refunded"), change(2, id="revived", deleted=True))
+    assert journey("2026-09-17") == {"due": ("B", "B", 45), "refunded": ("C", "B", 45)}
+
+    deliver(data, "contract_changes", change(3, id="revived", paid=500), change(4, id="new"), change(1, id="refunded"))
+    with stopping(monkeypatch, when):
+        journey("2026-09-17")
+    assert journey("2026-09-20") == {
+        "due": ("B", "L", 1),
+        "refunded": ("C", "B", 48),
+        "revived": ("B", "C", 48),
+        "new": (None, "B", 48),
+    }

@@ -7,7 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args, get_type_hints
+from types import ModuleType
+from typing import get_args, get_origin, get_type_hints
 
 from trowel import jobs
 from trowel.session import build_session
@@ -23,15 +24,17 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (get_args(hints[name]) or [hints[name]])[0]
         how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, kind)}
+        if get_origin(hints[name]) is Sequence:
+            how["nargs"] = "+"
         flag = f"--{name.replace('_', '-')}"
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
-def _command_line() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trowel", description="Run one analytics job.")
+def _command_line(catalog: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=catalog.__package__, description="Run one analytics job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in catalog.__all__:
+        job = getattr(catalog, name)
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder that holds <table>.parquet for each source table")
@@ -41,13 +44,14 @@ def _command_line() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_command_line().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, catalog: ModuleType = jobs) -> None:
+    """Run one of the jobs that ``catalog`` exports."""
+    options = vars(_command_line(catalog).parse_args(arguments))
     name, output, output_format = (options.pop(key) for key in ("job", "output", "format"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trowel").setLevel(logging.INFO)
 
-    result = getattr(jobs, name)(build_session(), **options)
+    result = getattr(catalog, name)(build_session(), **options)
     if output is None:
         result.show()
     elif output_format in _SEPARATORS:

@@ -2,7 +2,8 @@
 
 They are written for clarity and not for scale: they pair every place with every period, follow chains one step at a
 time and share no code with the jobs. Each is a ``.sql`` file beside the job that it checks, as of the snapshot day,
-and names the other statements that it builds on in a ``-- uses:`` line.
+and names the other statements that it builds on in a ``-- uses:`` line. Those in a ``-- later:`` line are taken as
+of the change feed's last day.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+from trowel.config import FEED_DAY, SNAPSHOT_DAY
 
 
 @cache
@@ -24,11 +25,16 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """The statement ``name`` as one query over the source tables."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_prerequisites(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    later = {part: statement(part).replace(str(SNAPSHOT_DAY), str(FEED_DAY)) for part in _listed(name, "-- later:")}
+    parts = later | {part: _texts()[part] for part in _with_prerequisites(name)}
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+
+
+def _listed(name: str, heading: str) -> list[str]:
+    lines = (line.removeprefix(heading) for line in _texts()[name].splitlines() if line.startswith(heading))
+    return [other for line in lines for other in line.split()]
 
 
 def _with_prerequisites(name: str) -> list[str]:
-    lines = (line.removeprefix(_USES) for line in _texts()[name].splitlines() if line.startswith(_USES))
-    used = [part for line in lines for other in line.split() for part in _with_prerequisites(other)]
+    used = [part for other in _listed(name, "-- uses:") for part in _with_prerequisites(other)]
     return list(dict.fromkeys([*used, name]))

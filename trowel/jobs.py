@@ -1,13 +1,9 @@
 """Every job in one place. Each takes ``(spark, data_dir)`` and optional settings, and returns a DataFrame."""
 
 from trowel.plans.agents.cash import agent_cash_daily, agent_cash_periods, collection_followups, pending_collections
-from trowel.plans.agents.performance import (
-    agent_monthly_branch,
-    agent_monthly_territory,
-    agent_product_mix,
-    agent_standing,
-)
+from trowel.plans.agents.performance import agent_monthly_branch, agent_monthly_territory, agent_product_mix
 from trowel.plans.agents.staff import agent_headcount, agent_tenure, idle_agents, supervisor_rollup
+from trowel.plans.agents.standing import agent_scorecard, agent_standing
 from trowel.plans.audits.coverage import source_load, unplaced_rows
 from trowel.plans.audits.money import milestone_audit, restated_months, revenue_reconciliation
 from trowel.plans.capacity.blocks import capacity_blocks, focus_ranking
@@ -25,6 +21,7 @@ from trowel.plans.finance.output import built_area, company_kpi_monthly, complet
 from trowel.plans.finance.statements import branch_financials, country_financials
 from trowel.plans.journey.board import (
     backlog_cover,
+    journey_board,
     stage_aging,
     stage_matrix,
     unit_funnel,
@@ -32,17 +29,19 @@ from trowel.plans.journey.board import (
     waiting_houses,
 )
 from trowel.plans.journey.flow import approx_cycle_times, gate_crossing_date, journey_events, journey_position
-from trowel.plans.journey.lists import journey_export, journey_worklist
+from trowel.plans.journey.lists import journey_card_list, journey_export, journey_worklist
 from trowel.plans.journey.stages import customer_journey, journey_age, journey_cleanup, journey_stage
 from trowel.plans.journey.terms import journey_dates, journey_payment
 from trowel.plans.models.predictions import collection_propensity, rework_risk
 from trowel.plans.quality.checks import (
     first_pass_quality,
-    open_qa_tasks,
     quality_focus_lists,
     quality_outcomes,
+    quality_scorecard,
+    quality_visits,
     spot_check_agreement,
 )
+from trowel.plans.quality.tasks import open_qa_tasks, qa_task_list
 from trowel.plans.scorecard.card import period_scorecard
 from trowel.plans.scorecard.events import scorecard_drilldown, week_end_stocks
 from trowel.plans.scorecard.flows import scorecard_flows
@@ -50,13 +49,15 @@ from trowel.plans.scorecard.grid import period_spine
 from trowel.plans.scorecard.meetings import meeting_focus_lists, trend_series
 from trowel.plans.scorecard.people import scorecard_people
 from trowel.plans.scorecard.ranks import scorecard_ranks
-from trowel.plans.scorecard.refresh import refresh_due_scorecard, scorecard_refresh
+from trowel.plans.scorecard.refresh import scorecard_refresh
 from trowel.plans.scorecard.staffing import scorecard_targets, staffing_shortfall
+from trowel.plans.scorecard.workbook import meeting_build_trends, meeting_workbook
 from trowel.plans.workers.overlap import approx_mason_headcount, shared_mason_pools
 from trowel.plans.workers.pay import timesheet_approval_rate, worker_earnings_monthly
 from trowel.plans.workers.roster import worker_form_guide, worker_quality, worker_roster, worker_work_in_hand
 from trowel.plans.workers.weekly import productivity_bands, worker_daily, worker_weekly
 from trowel.streaming.contracts import refresh_agent_cash, refresh_completed_value, sync_contract_changes
+from trowel.streaming.journey import refresh_customer_journey
 from trowel.streaming.totals import stream_first_pass_quality, stream_unit_cash, stream_worker_pay
 
 __all__ = [
@@ -66,6 +67,7 @@ __all__ = [
     "agent_monthly_branch",
     "agent_monthly_territory",
     "agent_product_mix",
+    "agent_scorecard",
     "agent_standing",
     "agent_tenure",
     "approx_cycle_times",
@@ -99,6 +101,8 @@ __all__ = [
     "gate_crossing_date",
     "idle_agents",
     "journey_age",
+    "journey_board",
+    "journey_card_list",
     "journey_cleanup",
     "journey_dates",
     "journey_events",
@@ -108,7 +112,9 @@ __all__ = [
     "journey_stage",
     "journey_worklist",
     "location_directory",
+    "meeting_build_trends",
     "meeting_focus_lists",
+    "meeting_workbook",
     "milestone_audit",
     "open_qa_tasks",
     "pending_collections",
@@ -117,11 +123,14 @@ __all__ = [
     "place_hierarchy",
     "product_classes",
     "productivity_bands",
+    "qa_task_list",
     "quality_focus_lists",
     "quality_outcomes",
+    "quality_scorecard",
+    "quality_visits",
     "refresh_agent_cash",
     "refresh_completed_value",
-    "refresh_due_scorecard",
+    "refresh_customer_journey",
     "restated_months",
     "revenue_reconciliation",
     "rework_risk",

@@ -1,87 +1,102 @@
 """Ranks, running totals and medians inside groups that may be too large for one task.
 
 Reports rank within a country, and there are three of them, so an ordinary window would sort a third of the data on
-one core. That is only done for groups known to be small. Otherwise the rows are range-partitioned, which spreads a
-large group over as many slices as it needs.
+one core. Instead a group is cut into *bands* that follow each other in the wanted order. Each band is summed up to its
+rows on its own, and starts from the total of the bands before it. The plan is lazy and the same at every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trowel.functions.expressions import named
-from trowel.operators.joins import join_null_safe
+from trowel.functions.expressions import named, record
 from trowel.operators.reshape import derive
-from trowel.session import checkpointed
 
 Order = Sequence[Column | str]
 
-# The most rows of one group that a single task may sort.
-MAX_WINDOW_ROWS_SETTING = "spark.trowel.maxWindowRows"
-_MAX_WINDOW_ROWS = 250_000
+_SAMPLED_BAND_BITS = 10
 
 
-def running_total(
-    df: DataFrame, groups: Sequence[str], order: Order, weight: str, largest_group: int | None = None
-) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to each row of its group, and ``group_total``.
+@dataclass(frozen=True)
+class ByScore:
+    """Order by the numeric column ``value``, nulls last, and then by the name in ``tie_break``."""
 
-    ``order`` must leave no ties within a group. ``largest_group`` is a proven bound on a group's rows, if any.
-    """
-    limit = int(df.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS)))
-    if largest_group is not None and largest_group <= limit:
-        return _windowed_total(df, groups, order, weight)
-    return _sliced_total(df, groups, order, weight)
+    value: str
+    tie_break: str | None = None
+    descending: bool = False
 
+    @property
+    def order(self) -> str:
+        by_value = f"{self.value} {'DESC' if self.descending else 'ASC'} NULLS LAST"
+        return f"{by_value}, {self.tie_break}" if self.tie_break else by_value
 
-def _windowed_total(df: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
-    total, in_order = F.expr(f"sum({weight})"), Window.partitionBy(*groups).orderBy(*order)
-    frames = {"running": Window.currentRow, "group_total": Window.unboundedFollowing}
-    return df.withColumns(
-        {name: total.over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()}
-    )
+    def with_band(self, rows: DataFrame) -> DataFrame:
+        """Scores within about 1% share a ``_band``. Many places tie on zero or on no score, so those go by initials."""
+        score = f"{'-' if self.descending else ''}DOUBLE({self.value})"
+        band = record(
+            is_missing=f"{self.value} IS NULL",
+            level=f"BIGINT(signum({score})) * ceil(100 * log1p(1000 * abs({score})))",
+            initials=f"IF({score} != 0, '', left({self.tie_break}, 2))" if self.tie_break else "''",
+        )
+        return derive(rows, _band=band)
 
 
-def _sliced_total(df: DataFrame, groups: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Sum each slice on its own, and give a group that spans several slices the sums of its other ones.
+class ByAnything(ByScore):
+    """Order by a ``value`` of any type, with any number of ties, and then by an id that is never null.
 
-    Range boundaries come from a sample, so the slices are checkpointed. Both readers then see the same ones,
-    whichever executors are lost in between.
+    The bands are cut at a fixed number of rows drawn by hash, so they are even whatever the values are. That costs
+    one more look at the rows than ``ByScore`` does.
     """
-    sliced = checkpointed(derive(df.repartitionByRange(*groups, *order), _slice="spark_partition_id()"))
-    part = [*groups, "_slice"]
-    group = f"PARTITION BY {', '.join(groups)}"
-    carried = derive(
-        sliced.groupBy(*part).agg(*named(_sum=f"sum({weight})")),
-        _before=f"sum(_sum) OVER ({group} ORDER BY _slice) - _sum",
-        _elsewhere=f"sum(_sum) OVER ({group}) - _sum",
-        _slices=f"count(*) OVER ({group})",
-    )
-    # Only a slice's first and last group can reach beyond it, so at most two rows per slice are broadcast.
-    spanning = F.broadcast(carried.where("_slices > 1"))
-    return join_null_safe(_windowed_total(sliced, part, order, weight), spanning, part, "left").select(
-        *df.columns,
-        *named(running="running + coalesce(_before, 0)", group_total="group_total + coalesce(_elsewhere, 0)"),
+
+    def with_band(self, rows: DataFrame) -> DataFrame:
+        """A row's ``_band`` is the number of cuts before it, found by binary search."""
+        key = record(value=self.value, tie_break=self.tie_break)
+        comparison = f"(one, other) -> {self._follows('one', 'other')} - {self._follows('other', 'one')}"
+        drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(2**_SAMPLED_BAND_BITS - 1)
+        cuts = drawn.agg(F.expr(f"array_sort(collect_list({key}), {comparison})")).scalar()
+        strides = ", ".join(str(2**bit) for bit in reversed(range(_SAMPLED_BAND_BITS)))
+        step = f"(passed, stride) -> passed + stride * {self._follows(key, 'get(cuts, passed + stride - 1)')}"
+        # Naming the list only once lets Spark refer to it in place, instead of copying it into every row.
+        band = f"transform(array(_cuts), cuts -> aggregate(array({strides}), 0, {step}))[0] AS _band"
+        return rows.withColumn("_cuts", cuts).selectExpr(*rows.columns, band)
+
+    def _follows(self, one: str, other: str) -> str:
+        """1 if ``other`` is a key that comes before the key ``one``, else 0."""
+        by_value = f"{one}.value IS NULL OR {one}.value {'<' if self.descending else '>'} {other}.value"
+        is_later = f"IF({one}.value <=> {other}.value, {one}.tie_break > {other}.tie_break, {by_value})"
+        return f"IF({other} IS NOT NULL AND {is_later}, 1, 0)"
+
+
+def running_total(df: DataFrame, groups: Sequence[str], by: ByScore, weight: str) -> DataFrame:
+    """Add ``running``, the sum of ``weight`` up to each row of its group, and ``group_total``.
+
+    ``by`` must leave no ties within a group. All columns of ``df`` go through two shuffles, so it should be narrow.
+    """
+    part = record(peers=f"struct({', '.join(groups)})", band="_band")
+    # The rows are distinct already. Saying so gives all their readers one shuffle, so that they are computed once.
+    rows = by.with_band(df.distinct()).selectExpr(*df.columns, f"{part} AS _part")
+    bands = derive(
+        rows.groupBy("_part").agg(*named(_sum=f"sum({weight})")),
+        _before="sum(_sum) OVER (PARTITION BY _part.peers ORDER BY _part.band) - _sum",
+        group_total="sum(_sum) OVER (PARTITION BY _part.peers)",
     )
+    in_band = f"sum({weight}) OVER (PARTITION BY _part ORDER BY {by.order} ROWS UNBOUNDED PRECEDING)"
+    return rows.join(bands, "_part").selectExpr(*df.columns, f"_before + {in_band} AS running", "group_total")
 
 
-def number_rows(
-    df: DataFrame, groups: Sequence[str], order: Order, name: str, largest_group: int | None = None
-) -> DataFrame:
+def number_rows(df: DataFrame, groups: Sequence[str], by: ByScore, name: str) -> DataFrame:
     """Add the column ``name``, numbering each group's rows from 1."""
-    numbered = running_total(df, groups, order, "1", largest_group)
-    return numbered.selectExpr("* EXCEPT (running, group_total)", f"running AS {name}")
+    return running_total(df, groups, by, "1").selectExpr(*df.columns, f"running AS {name}")
 
 
-def shared_ranks(
-    df: DataFrame, groups: Sequence[str], score: str, name: str, largest_group: int | None = None
-) -> DataFrame:
+def shared_ranks(df: DataFrame, groups: Sequence[str], score: str, name: str) -> DataFrame:
     """One row per group and score, with 1 plus the number of the group's rows that score higher."""
     levels = df.groupBy(*groups, score).agg(*named(_rows="count(*)"))
-    ranked = running_total(levels, groups, [F.desc(score)], "_rows", largest_group)
+    ranked = running_total(levels, groups, ByScore(score, descending=True), "_rows")
     return ranked.selectExpr(*groups, score, f"running - _rows + 1 AS {name}")
 
 

@@ -29,7 +29,7 @@ def money_events(snapshot: Snapshot) -> DataFrame:
 
     No payout date is recorded, so a commission is booked on the day the customer reached its milestone.
     """
-    owner = ["country", "cso_id", "branch", "territory"]
+    owner = ["contract_id", "country", "cso_id", "branch", "territory"]
     earned = [
         {"day": only_if("NOT is_contractor", "completed"), "revenue": "value"},
         {"day": only_if("commission_50 > 0", "d50"), "commission": "commission_50"},
@@ -43,11 +43,10 @@ def money_events(snapshot: Snapshot) -> DataFrame:
     return events.where(f"cso_id IS NOT NULL AND {IN_OPERATING_COUNTRY} AND {in_window}")
 
 
-def seller_days(snapshot: Snapshot) -> DataFrame:
+def seller_days(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     """Money per seller and day. The day belongs to the place of its largest payment, whose budget sets the target."""
     days = (
-        money_events(snapshot)
-        .groupBy("country", "cso_id", "day")
+        events.groupBy("country", "cso_id", "day")
         .agg(
             *named(
                 month=month_of("day"),
@@ -68,10 +67,11 @@ def seller_days(snapshot: Snapshot) -> DataFrame:
     return attach(days, targets, ["country", "unit", "month"])
 
 
-def daily_cash_report(snapshot: Snapshot) -> DataFrame:
+def daily_cash_report(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     """``seller_days`` as it is delivered, with the seller's name."""
     columns = "country cso_id day cso_name unit territory cash_received revenue_completed commission weekly_cash_target"
-    return as_report(seller_days(snapshot).join(person_names(snapshot, "cso"), "cso_id", "left"), columns.split())
+    days = seller_days(snapshot, events).join(person_names(snapshot, "cso"), "cso_id", "left")
+    return as_report(days, columns.split())
 
 
 def agent_cash_daily(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -79,20 +79,19 @@ def agent_cash_daily(spark: SparkSession, data_dir: str, today: date = config.SN
 
     Sellers are followed day by day, so all three are dated by the day they happened and add up to any longer period.
     The weekly target is the branch's revenue budget for the month, shared over the establishment and 4.33 weeks.
+    The published view adds that month and establishment.
     """
-    return publish(daily_cash_report(Snapshot(spark, data_dir, today)), "agent_cash_daily")
-
+    snapshot = Snapshot(spark, data_dir, today)
+    days = daily_cash_report(snapshot, money_events(snapshot))
+    publish(derive(days, month=month_of("day"), csos_per_unit=f"BIGINT({ESTABLISHMENT})"), "agent_cash_daily")
+    return days
 
-def agent_cash_periods(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each sales officer's cash and commission for ``today``, its week so far and its month so far.
 
-    The week is measured against the latest weekly target. Cash against revenue shows whether money comes in as fast as
-    builds are finished.
-    """
-    that_day, that_week = f"day = {literal(today)}", f"day >= {literal(Week.of(today).start)}"
+def cash_periods(snapshot: Snapshot, day: date) -> DataFrame:
+    """Each seller's money on ``day``, and in its week and month up to it."""
+    that_day, that_week = f"day = {literal(day)}", f"day >= {literal(Week.of(day).start)}"
     periods = (
-        seller_days(Snapshot(spark, data_dir, today))
-        .where(f"day >= {literal(month_start(today))}")
+        seller_days(snapshot, money_events(snapshot).where(within("day", month_start(day), day)))
         .groupBy("country", "cso_id")
         .agg(
             *named(
@@ -110,7 +109,16 @@ def agent_cash_periods(spark: SparkSession, data_dir: str, today: date = config.
         "pct_of_weekly_target": ratio("cash_week", "weekly_cash_target"),
         "cash_to_revenue": ratio("cash_month", "revenue_month"),
     }
-    return as_report(derive(periods, **ratios))
+    return derive(periods, **ratios)
+
+
+def agent_cash_periods(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each sales officer's cash and commission for ``today``, its week so far and its month so far.
+
+    The week is measured against the latest weekly target. Cash against revenue shows whether money comes in as fast as
+    builds are finished.
+    """
+    return as_report(cash_periods(Snapshot(spark, data_dir, today), today))
 
 
 def _pending_contracts(snapshot: Snapshot) -> DataFrame:
@@ -136,19 +144,23 @@ def collection_followups(spark: SparkSession, data_dir: str, today: date = confi
     return as_report(calls, columns.split())
 
 
-def pending_collections(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Each sales officer's open follow-ups and money owed. An unstamped milestone alone never makes one."""
-    pending = (
-        _pending_contracts(Snapshot(spark, data_dir, today))
+def pending_totals(snapshot: Snapshot) -> DataFrame:
+    """The contracts still to be collected, by country and seller."""
+    return (
+        _pending_contracts(snapshot)
         .groupBy("country", "cso_id")
         .agg(
             *named(
                 pending="count(*)",
                 owed="sum(outstanding_amount)",
                 zero_paid="count_if(is_zero_paid)",
-                over_a_year=f"count_if(signed < {literal(today - timedelta(days=365))})",
+                over_a_year=f"count_if(signed < {literal(snapshot.today - timedelta(days=365))})",
                 oldest_signed="min(signed)",
             )
         )
     )
-    return as_report(pending)
+
+
+def pending_collections(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Each sales officer's open follow-ups and money owed. An unstamped milestone alone never makes one."""
+    return as_report(pending_totals(Snapshot(spark, data_dir, today)))

@@ -11,19 +11,17 @@ from trowel import config
 from trowel.functions.aggregates import heaviest, sums, total_where
 from trowel.functions.calendar import month_label, month_of
 from trowel.functions.countries import ESTABLISHMENT
-from trowel.functions.expressions import first_label, literal, named, one_of, only_if, record
-from trowel.functions.numbers import ratio, settled
+from trowel.functions.expressions import literal, named, one_of, only_if, record
+from trowel.functions.numbers import ratio
 from trowel.functions.products import IS_RETAIL, IS_SCORED
 from trowel.functions.text import mentions
 from trowel.operators.joins import attach
-from trowel.operators.ordering import shared_ranks
 from trowel.operators.reshape import as_report, derive
 from trowel.periods import month_start
 from trowel.plans.agents.staff import STAFF_COLUMNS, in_active_months, territory_sales, with_tenure
 from trowel.plans.core.contracts import sales_contracts, unless_before_signing
 from trowel.plans.core.people import person_names
 from trowel.plans.core.targets import sales_branch_targets, territory_targets
-from trowel.session import checkpointed
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -197,42 +195,3 @@ def agent_product_mix(spark: SparkSession, data_dir: str, today: date = config.S
     """Each Ugandan and Kenyan sales officer's monthly volume by product, in jobs and in contracts of every phase."""
     months = branch_performance(Snapshot(spark, data_dir, today))
     return as_report(months, ["cso_id", "month", *_branch_measures()])
-
-
-def agent_standing(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """League table of Rwandan sales officers: rank in their territory, months at target, recent scores and standing.
-
-    A month's score is its sales productivity, and 0 for a month without activity. Declining means two falls running.
-    """
-    months = [month_start(today, -back) for back in range(config.STANDING_MONTHS)]
-    history = ["score", "score_1", "score_2", "score_3", "score_4"]
-
-    def score_in(month: date) -> str:
-        then = f"month = {literal(month)}"
-        return f"IF(bool_or({then}), max(month_score) FILTER (WHERE {then}), 0D)"
-
-    snapshot = Snapshot(spark, data_dir, today)
-    recent = territory_performance(snapshot).where(f"month >= {literal(months[-1])}")
-    league = checkpointed(
-        derive(recent, month_score="pct_sales_productivity")
-        .groupBy("cso_id")
-        .agg(
-            *named(
-                territory="max_by(territory, month)",
-                **{column: score_in(month) for column, month in zip(history, months)},
-                months_at_target=f"count_if({settled('month_score')} >= 1)",
-                no_sales=f"{total_where('contracts_sold', f'month = {literal(months[0])}')} = 0",
-                merit=settled("score"),
-            )
-        )
-    )
-    competing = league.where("territory IS NOT NULL AND merit IS NOT NULL")
-    ranks = shared_ranks(competing, ["territory"], "merit", "territory_rank", snapshot.row_count("contracts"))
-    standings = {label: f"merit >= {cut}" for cut, label in config.STANDINGS}
-    table = derive(
-        attach(league, ranks, ["territory", "merit"]),
-        standing=only_if("merit IS NOT NULL", first_label(standings, otherwise=config.LOWEST_STANDING)),
-        is_declining=f"(merit < {settled('score_1')} AND {settled('score_1')} < {settled('score_2')}) <=> TRUE",
-    )
-    flags = ["months_at_target", "no_sales", "territory_rank", "standing", "is_declining"]
-    return as_report(table, ["cso_id", "territory", *history, *flags])

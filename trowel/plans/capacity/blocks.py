@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trowel import config
 from trowel.config import BLOCK_WEEKS
@@ -17,11 +16,11 @@ from trowel.functions.calendar import start_of_indexed_week, week_end
 from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
 from trowel.operators.joins import attach, fill_gaps
-from trowel.operators.ordering import number_rows
+from trowel.operators.ordering import ByScore, number_rows
 from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.operators.series import block_sums, over_series, with_streak
 from trowel.plans.capacity.constraints import current_planning_grid, planning_population
-from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE, most_units
+from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE
 from trowel.plans.core.labour import weekly_labour
 from trowel.plans.scorecard.flows import FUNNEL, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
@@ -118,21 +117,22 @@ def with_crew_alerts(grid: Grid, crewed: DataFrame) -> DataFrame:
     )
 
 
-def with_focus(grid: Grid, blocks: DataFrame) -> DataFrame:
-    """Add the focus list: each week, the units of each manager (or country) that are furthest behind on area."""
+def focus_lists(grid: Grid) -> DataFrame:
+    """The ``FOCUS_COLUMNS`` by place and complete ``week``: the units of each manager (or country) furthest behind on
+    area. They need only contracts and targets, so wider rows are joined to them and never go through the ranking."""
     gaps = derive(
-        blocks,
+        with_blocks(_weekly_output(_complete_weeks(grid))),
         sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
         full_gap=only_if(f"weeks_4w = {BLOCK_WEEKS}", "sqme_gap_4w"),
-    )
-    peers = ["country", "level", "manager", "month", "week_key"]
+    ).select(*PLACE, "manager", "week", "week_end", "sqme_gap_4w", "full_gap", "weakest_4w")
+    furthest_behind = ByScore("full_gap", "name", descending=True)
     listed = derive(
-        number_rows(gaps, peers, [F.desc_nulls_last("full_gap"), "name"], "position", most_units(grid.snapshot)),
+        number_rows(gaps, ["country", "level", "manager", "week"], furthest_behind, "position"),
         focus_rank=only_if(IS_UNIT_LEVEL, "position"),
         is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
     )
-    streaks = with_streak(listed, PLACE, "week", "is_focus", "focus_weeks")
-    return streaks.selectExpr("* EXCEPT (position, full_gap)", "focus_weeks = 1 AS is_new_focus")
+    streaks = derive(with_streak(listed, PLACE, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
+    return streaks.select(*PLACE, "week", "week_end", *FOCUS_COLUMNS)
 
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -151,6 +151,5 @@ def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     The list goes by the absolute gap in area over four complete weeks, so attention goes where most can be recovered.
     Branches, which have no manager, compete within their country.
     """
-    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
-    focus = with_focus(weeks, with_blocks(_weekly_output(weeks)))
+    focus = focus_lists(current_planning_grid(spark, data_dir, today))
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

@@ -16,11 +16,11 @@ from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
     CREW_COLUMNS,
     FOCUS_COLUMNS,
+    focus_lists,
     with_block_week,
     with_blocks,
     with_crew_alerts,
     with_crews,
-    with_focus,
 )
 from trowel.plans.capacity.constraints import (
     CONSTRAINT_COLUMNS,
@@ -31,10 +31,9 @@ from trowel.plans.capacity.constraints import (
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
-from trowel.plans.core.hierarchy import PLACE
+from trowel.plans.core.hierarchy import PLACE, in_scope
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.workers.pay import weekly_approvals
-from trowel.session import checkpointed
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -62,20 +61,20 @@ _LABELS = {
 def _own_figures(grid: Grid) -> DataFrame:
     """Each week set's own figures, with the approval rate of its last week to show how settled its pay is."""
     lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
-    approvals = derive(weekly_approvals(lines), last_week=week_index("week_start"))
+    approvals = derive(weekly_approvals(in_scope(lines, country=grid.country)), last_week=week_index("week_start"))
     rows = attach(with_block_week(grid, constrained_rows(grid)), approvals, ["country", "last_week"])
-    return rows.selectExpr(*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, "week", "week_end")
+    workings = ["whole_masons_to_hire", "week", "week_end"]
+    return rows.selectExpr(*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *workings)
 
 
 def planning_page(grid: Grid) -> DataFrame:
     """Everything that the planning page shows for each place and week set of ``grid``.
 
-    Blocks and ranks take several shuffles, so they run on the complete single weeks alone and are then joined back.
+    The plan is lazy, so a reader's choice of rows and columns reaches the sources.
     """
-    rows = checkpointed(with_crews(grid, _own_figures(grid)))
-    blocks = with_focus(grid, with_crew_alerts(grid, with_blocks(rows.where("is_single_week AND is_complete"))))
-    carried, place_week = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS], [*PLACE, "week"]
-    joined = with_diagnosis(rows.drop("masons_4w")).join(blocks.selectExpr(*place_week, *carried), place_week, "left")
+    rows = with_crew_alerts(grid, with_blocks(with_crews(grid, _own_figures(grid))))
+    joined = with_diagnosis(rows).join(focus_lists(grid).drop("week_end", "weakest_4w"), [*PLACE, "week"], "left")
+    carried = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS]
     page = derive(with_sentences(joined), **_LABELS, **_BLOCK_SCORES)
     own = [*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
     return as_report(page, [*own, *_LABELS, *carried, *_BLOCK_SCORES, *SENTENCE_COLUMNS])

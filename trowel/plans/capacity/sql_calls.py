@@ -17,11 +17,12 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.functions.expressions import record
+from trowel.functions.expressions import literal, record
 from trowel.functions.products import register_product_class
 from trowel.plans.capacity.constraints import planning_grid
 from trowel.plans.capacity.focus import planning_page
@@ -40,8 +41,8 @@ class _Dataset:
     default_view: str | None = None  # the call without arguments: every place, 18 months back
 
 
-def _scorecard(snapshot: Snapshot, country: str | None, month: date | None, first_month: date | None) -> DataFrame:
-    return scorecard(Grid.of_window(snapshot, country, month, first_month))
+def _scorecard(snapshot: Snapshot, *window, with_cash_and_quality: bool = True) -> DataFrame:
+    return scorecard(Grid.of_window(snapshot, *window), with_cash_and_quality=with_cash_and_quality)
 
 
 def _planning_page(snapshot: Snapshot, country: str | None, month: date | None) -> DataFrame:
@@ -67,16 +68,23 @@ _PLACEHOLDER = re.compile(rf"\{{\s*({'|'.join(_DATASETS)})\s*(\(.*?\))\s*\}}", r
 
 
 class CapacitySql:
-    """Runs SQL that calls the capacity datasets or reads their default views."""
+    """Runs SQL that calls the capacity datasets, and publishes their default views for plain ``spark.sql``.
 
-    def __init__(self, snapshot: Snapshot):
+    The views are plans and hold no rows, so each read computes what it asks for from the sources. Without cash and
+    quality, the scorecard lacks those four columns and the payment and inspection tables need not exist.
+    """
+
+    def __init__(self, snapshot: Snapshot, with_cash_and_quality: bool = True):
         self._snapshot = snapshot
-        self._unpublished = {dataset.default_view: dataset for dataset in _DATASETS.values() if dataset.default_view}
+        self._builds = {name: partial(dataset.build, snapshot) for name, dataset in _DATASETS.items()}
+        self._builds["period_scorecard"] = partial(_scorecard, snapshot, with_cash_and_quality=with_cash_and_quality)
         register_product_class(snapshot.spark)
         for name, dataset in _DATASETS.items():
             signature = ", ".join(f"{parameter} {kind} DEFAULT NULL" for parameter, kind in dataset.parameters.items())
             arguments = record(**{parameter: parameter for parameter in dataset.parameters})
             snapshot.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_arguments({signature}) RETURN {arguments}")
+            if dataset.default_view:
+                publish(self._builds[name](*[None] * len(dataset.parameters)), dataset.default_view)
 
     def sql(self, text: str) -> DataFrame:
         """Run ``text``. As with ``spark.sql`` and DataFrame arguments, a literal brace beside a call is doubled."""
@@ -86,30 +94,26 @@ class CapacitySql:
             name, arguments = call.groups()
             values = spark.sql(f"SELECT {name}_arguments{arguments}").first()[0]
             key = f"{name}_{len(frames)}"
-            frames[key] = _DATASETS[name].build(self._snapshot, *values)
+            frames[key] = self._builds[name](*values)
             return f"{{{key}}}"
 
-        self.publish_views(*(view for view in self._unpublished if view in text.lower()))
         bound = _PLACEHOLDER.sub(bind, text)
         return spark.sql(bound, **frames)
 
-    def publish_views(self, *views: str) -> None:
-        """Publish default views, so that plain ``spark.sql`` can read them too.
-
-        ``sql`` does so on first mention. A view holds the figures of that moment until a new instance publishes it.
-        """
-        for view in views:
-            if dataset := self._unpublished.get(view):
-                publish(dataset.build(self._snapshot, *[None] * len(dataset.parameters)), view)
-                del self._unpublished[view]
 
-
-def sql_scoped_scorecard(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Uganda's scorecard for August 2026 and the six months before, as a SQL user would ask for it."""
-    return CapacitySql(Snapshot(spark, data_dir, today)).sql(
-        """
+def sql_scoped_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    month: date | None = None,
+    first_month: date | None = None,
+    today: date = SNAPSHOT_DAY,
+) -> DataFrame:
+    """Open the capacity datasets to SQL, and call the scorecard's building figures for a country and window."""
+    return CapacitySql(Snapshot(spark, data_dir, today), with_cash_and_quality=False).sql(
+        f"""
         SELECT country, level, name, month, week_key, n_weeks, contracts_built, sqme_built, sqme_target,
                masons_on_timesheet, collected_not_built, rank_sqme, rank_move
-        FROM {period_scorecard('Uganda', DATE '2026-08-01', NULL)}
+        FROM {{period_scorecard({literal(country)}, {literal(month)}, {literal(first_month)})}}
         """
     )

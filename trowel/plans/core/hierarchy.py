@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,22 +63,39 @@ def units_with_region(snapshot: Snapshot) -> DataFrame:
     return attach(units, regions, ["manager"])
 
 
-def most_units(snapshot: Snapshot) -> int:
-    """An upper bound on the number of known units, and so on the places of any one level."""
-    return snapshot.row_count("unit_targets", "budget_plans") + len(config.TARGET_REALLOCATION.shares)
-
-
 def spread_to_places(unit_rows: DataFrame, places: Places = ALL_PLACES) -> DataFrame:
     """Repeat rows that carry a unit, district and manager once for each place (``level``, ``name``) they lie in."""
     return fan_out(unit_rows, ["*"], places).where("name IS NOT NULL")
 
 
-def in_scope(df: DataFrame, **wanted: str | None) -> DataFrame:
+def in_scope(df: DataFrame, **wanted: str | int | None) -> DataFrame:
     """Keep the rows whose columns have the given values. ``None`` means any."""
     conditions = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
     return df.where(" AND ".join(conditions)) if conditions else df
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The place that a page is opened for. Whatever is ``None`` is not narrowed down."""
+
+    country: str | None = None
+    branch: str | None = None
+    territory: str | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie in the place. Only one country is managed by territory."""
+        inside = in_scope(rows, **asdict(self))
+        return inside if self.territory is None else inside.where(IN_TERRITORY_COUNTRY)
+
+    def spread(self, rows: DataFrame, **other_levels: str) -> DataFrame:
+        """Repeat rows for each ``level`` and ``name`` they count towards, but for none that is wider than the place."""
+        names = {"country": "country"} if self.branch is None and self.territory is None else {}
+        names |= {"branch": "branch"} if self.territory is None else {}
+        places = [{"level": literal(level), "name": name} for level, name in (names | other_levels).items()]
+        places.append({"level": only_if(IN_TERRITORY_COUNTRY, "'territory'"), "name": "territory"})
+        return fan_out(rows, ["*"], places).where("level IS NOT NULL")
+
+
 def units_of(snapshot: Snapshot, country: str | None, level: str | None, name: str | None) -> DataFrame:
     """The known units inside the chosen places, each once."""
     units = in_scope(known_units(snapshot), country=country)

@@ -34,13 +34,15 @@ def visits(inspections: DataFrame, last: date) -> DataFrame:
             evaluator_id="evaluator_c",
             decision="decision_c",
             passed="decision_c <=> 'Pass'",
+            comments="comments_c",
         )
     )
 
 
-def first_visit(condition: str) -> str:
-    """Aggregate over ``visits``: the earliest meeting ``condition``, as a struct with its ``day`` and ``passed``."""
-    return f"min({record(day='day', entered='entered', id='visit_id', passed='passed')}) FILTER (WHERE {condition})"
+def first_visit(condition: str, *details: str) -> str:
+    """Aggregate over ``visits``: the earliest meeting ``condition``, with its ``day``, ``passed`` and ``details``."""
+    visit = record(day="day", entered="entered", id="visit_id", passed="passed", **{name: name for name in details})
+    return f"min({visit}) FILTER (WHERE {condition})"
 
 
 def first_checks_since(window_start: date) -> date:

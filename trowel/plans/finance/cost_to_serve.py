@@ -8,12 +8,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trowel import config
 from trowel.functions.expressions import literal, named, only_if
 from trowel.functions.numbers import ratio, settled
-from trowel.operators.ordering import number_rows
+from trowel.operators.ordering import ByScore, number_rows
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.periods import month_start, months_between, year_start
 from trowel.plans.finance.budget import budgeted_costs
@@ -80,8 +79,7 @@ def branch_cost_grid(spark: SparkSession, data_dir: str, today: date = config.SN
         .groupBy("country", "branch")
         .agg(*named(**monthly, **to_date, cost=settled("ytd_cts")))
     )
-    costliest_first = [F.desc_nulls_last("cost"), "branch"]
-    ordered = number_rows(branches, ["country"], costliest_first, "position", snapshot.row_count("budget_plans"))
+    ordered = number_rows(branches, ["country"], ByScore("cost", "branch", descending=True), "position")
     return as_report(ordered, ["country", "branch", "position", *monthly, *to_date])
 
 

@@ -26,6 +26,16 @@ COUNTRY_MONTH = ["country", "month"]
 # Revenue is the contract value of a completed build. Contractors' builds are not the firm's own.
 EARNS_REVENUE = f"is_open AND completed IS NOT NULL AND NOT is_contractor AND {IN_OPERATING_COUNTRY}"
 
+_REVENUE_GRAIN = {
+    "country": "country",
+    "branch": "branch",
+    "territory": only_if(IN_TERRITORY_COUNTRY, "territory"),
+    "cso_id": "cso_id",
+    "mason_id": "mason_id",
+    "product": "product",
+    "completed_date": "completed",
+}
+
 
 def country_months(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row for each operating country and each month from ``first`` to ``last``, data or no data."""
@@ -39,26 +49,21 @@ def completions(snapshot: Snapshot) -> DataFrame:
     return placed_contracts(snapshot).where(EARNS_REVENUE)
 
 
-def daily_revenue(snapshot: Snapshot) -> DataFrame:
-    """``completions`` by day, place, seller, mason and product. Names are joined after the rows are reduced."""
-    grain = {
-        "country": "country",
-        "branch": "branch",
-        "territory": only_if(IN_TERRITORY_COUNTRY, "territory"),
-        "cso_id": "cso_id",
-        "mason_id": "mason_id",
-        "product": "product",
-        "completed_date": "completed",
-    }
+def revenue_events(snapshot: Snapshot) -> DataFrame:
+    """``completions`` with just what daily revenue is made of."""
+    return completions(snapshot).select("contract_id", "is_job", "value", *named(**_REVENUE_GRAIN))
+
+
+def daily_revenue(snapshot: Snapshot, events: DataFrame) -> DataFrame:
+    """``revenue_events`` by day, place, seller, mason and product. Names are joined after the rows are reduced."""
     totals = {"contracts": "count(*)", "jobs": "count_if(is_job)", "completed_value": "sum(value)"}
     days = (
-        completions(snapshot)
-        .groupBy(*named(**grain))
+        events.groupBy(*_REVENUE_GRAIN)
         .agg(*named(**totals))
         .join(person_names(snapshot, "cso"), "cso_id", "left")
         .join(person_names(snapshot, "mason"), "mason_id", "left")
     )
-    return as_report(days, [*grain, "cso_name", "mason_name", *totals])
+    return as_report(days, [*_REVENUE_GRAIN, "cso_name", "mason_name", *totals])
 
 
 def branch_area(snapshot: Snapshot) -> DataFrame:
@@ -103,7 +108,8 @@ def completed_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     It is known as soon as a build is, weeks before accounting closes the month. Every phase and product counts except
     contractors' work.
     """
-    return publish(daily_revenue(Snapshot(spark, data_dir)), "completed_value_daily")
+    snapshot = Snapshot(spark, data_dir)
+    return publish(daily_revenue(snapshot, revenue_events(snapshot)), "completed_value_daily")
 
 
 def built_area(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

@@ -25,6 +25,7 @@ _BUDGET_COLUMNS = {f"{metric}_target": metric for metric in config.BRANCH_BUDGET
 
 # Cost of goods is the last thing that accounting posts, so a month without any is still open.
 _BOOKS_CLOSED = "IF(cogs = 0, 0L, 1L)"
+_MONTH_LABEL = "date_format(month, 'yyyy-MM (MMM)')"
 
 
 def _profit_and_loss(snapshot: Snapshot, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def country_statement(snapshot: Snapshot) -> DataFrame:
     in_dollars = ("burn_country", "burn_company", "cts_country", "cts_company")
     return derive(
         months,
-        month_label="date_format(month, 'yyyy-MM (MMM)')",
+        month_label=_MONTH_LABEL,
         books_closed=_BOOKS_CLOSED,
         burn_branch="revenue - cogs - district_expense",
         burn_country="burn_branch - country_expense",
@@ -86,13 +87,14 @@ def country_financials(
 ) -> DataFrame:
     """Store each country's monthly profit and loss, burn and cost to serve, in local currency and in dollars.
 
-    Other income is carried but is part of no burn.
+    Other income is carried but is part of no burn. The stored table also has the year.
     """
     columns = """country month month_label books_closed revenue cogs district_expense country_expense global_expense
         other_income sqme_built sqme_target rate_per_usd burn_branch burn_country burn_company cts_branch cts_country
         cts_company burn_country_usd burn_company_usd cts_country_usd cts_company_usd"""
     statement = as_report(country_statement(Snapshot(spark, data_dir, today)), columns.split())
-    return materialize(statement, "country_financials", store_dir)
+    stored = materialize(derive(statement, year="BIGINT(year(month))"), "country_financials", store_dir)
+    return stored.select(*statement.columns)
 
 
 def branch_financials(
@@ -101,10 +103,11 @@ def branch_financials(
     """Store actual against budgeted burn and cost to serve for every budgeted branch and month.
 
     A branch bears only its cost of goods and district overheads, so it reads cheaper than its country. Whether a
-    month's books are closed is decided for the whole country.
+    month's books are closed is decided for the whole country. The stored table also has the year and a month label.
     """
     columns = """country branch month books_closed revenue cogs district_expense other_income revenue_target cogs_target
         district_expense_target sqme_target sqme_built rate_per_usd burn burn_target cost_to_serve cost_to_serve_target
         burn_usd burn_target_usd"""
     statement = as_report(branch_statement(Snapshot(spark, data_dir, today)), columns.split())
-    return materialize(statement, "branch_financials", store_dir)
+    labelled = derive(statement, year="BIGINT(year(month))", month_label=_MONTH_LABEL)
+    return materialize(labelled, "branch_financials", store_dir).select(*statement.columns)

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel import config
 from trowel.functions.aggregates import pivoted, sums, total_where
 from trowel.functions.countries import IN_OPERATING_COUNTRY, IN_TERRITORY_COUNTRY
-from trowel.functions.expressions import first_label, literal, named, one_of, within
+from trowel.functions.expressions import first_label, literal, named, one_of, only_if, within
 from trowel.functions.numbers import ratio
 from trowel.operators.ordering import histogram_median
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.operators.series import over_series
 from trowel.periods import month_end, month_start
+from trowel.plans.core.hierarchy import PLACE, Scope
 from trowel.plans.core.inspections import visits
-from trowel.plans.journey.stages import APP_BUCKETS, staged_contracts
+from trowel.plans.journey.stages import APP_BUCKETS, matching_search, staged_contracts, with_contacts
 from trowel.sources.snapshot import Snapshot
+from trowel.sources.store import publish
 
+_BUILDING_BUCKET = 6
+_IS_IN_WORK = f"{one_of('stage_code', 'FGHIJ')} AND unit IS NOT NULL"
 _STEP_TRACKS = {"compaction": "floor", "screed": "floor", "prior_paint": "wall"}
 _CARD_TOTALS = {
     "contracts": "count(*)",
@@ -36,18 +40,9 @@ _AGE_BANDS = {
 }
 
 
-def stage_aging(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """The board's cards: size, money owed, exact median wait and waiting-time bands of each country's buckets.
-
-    The median is read from a histogram of whole days, so no task ever holds a bucket's contracts.
-    """
-    card = ["country", "app_bucket"]
-    histogram = (
-        staged_contracts(Snapshot(spark, data_dir, today))
-        .where("app_bucket IS NOT NULL")
-        .groupBy(*card, "days_in_stage")
-        .agg(*named(**_CARD_TOTALS, dated="count(days_in_stage)"))
-    )
+def _card_figures(contracts: DataFrame, card: list[str]) -> DataFrame:
+    """The figures on each ``card``. Its median is read from a histogram of whole days, which the calendar bounds."""
+    histogram = contracts.groupBy(*card, "days_in_stage").agg(*named(**_CARD_TOTALS, dated="count(days_in_stage)"))
     cumulative = derive(
         histogram,
         running=f"sum(dated) {over_series(card, 'days_in_stage')}",
@@ -58,6 +53,49 @@ def stage_aging(spark: SparkSession, data_dir: str, today: date = config.SNAPSHO
     return as_report(cumulative.groupBy(*card).agg(*measures))
 
 
+def stage_aging(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """Size, money owed, exact median wait and waiting-time bands of each country's buckets, or of one place's."""
+    staged = Scope(country, branch, territory).keep(staged_contracts(Snapshot(spark, data_dir, today)))
+    return _card_figures(staged.where("app_bucket IS NOT NULL"), ["country", "app_bucket"])
+
+
+def carded_contracts(snapshot: Snapshot, scope: Scope) -> DataFrame:
+    """The staged contracts of a place, once for each ``card`` that they are on.
+
+    A card is a bucket's number, except that houses being built are shown by what they wait for.
+    """
+    staged = scope.keep(staged_contracts(snapshot)).where(f"{IN_OPERATING_COUNTRY} AND app_bucket IS NOT NULL")
+    cards = [{"card": f"STRING(nullif(app_bucket, {_BUILDING_BUCKET}))"}, {"card": only_if(_IS_IN_WORK, "awaited")}]
+    return fan_out(_with_awaited(snapshot, staged), ["*"], cards).where("card IS NOT NULL")
+
+
+def journey_board(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    search: str = "",
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """The board's cards for every territory, branch and country, with started houses split by what they wait for.
+
+    Each place's median is its own. A house from an earlier year is on the old-work card as well as on the one that it
+    waits for. ``search`` narrows the board as it does ``journey_card_list``, which lists what a card counts.
+    """
+    snapshot, scope = Snapshot(spark, data_dir, today), Scope(country, branch, territory)
+    carded = carded_contracts(snapshot, scope)
+    found = matching_search(with_contacts(snapshot, carded), search) if search else carded
+    return publish(_card_figures(scope.spread(found), [*PLACE, "card"]), "journey_board")
+
+
 def stage_matrix(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Places by journey bucket, once in contracts and once in weighted area, with a total for each country."""
     place = f"coalesce(IF({IN_TERRITORY_COUNTRY}, territory, branch), 'Unassigned')"
@@ -119,8 +157,8 @@ def unit_funnel(spark: SparkSession, data_dir: str, today: date = config.SNAPSHO
     return as_report(funnel)
 
 
-def _started_houses(snapshot: Snapshot) -> DataFrame:
-    """Houses in work, with what is ``awaited``: the first check of their track not yet passed, or else delivery."""
+def _with_awaited(snapshot: Snapshot, houses: DataFrame) -> DataFrame:
+    """Add what is ``awaited``: the first check of the house's track not yet passed, or else delivery."""
     passed = {f"{name}_passed": f"bool_or(step = {literal(step)})" for name, step in config.BUILD_STEPS.items()}
     passes = (
         visits(snapshot.table("inspections"), snapshot.today)
@@ -128,13 +166,12 @@ def _started_houses(snapshot: Snapshot) -> DataFrame:
         .groupBy("contract_id")
         .agg(*named(**passed))
     )
-    houses = (
-        staged_contracts(snapshot)
-        .where(f"{one_of('stage_code', 'FGHIJ')} AND {IN_OPERATING_COUNTRY} AND unit IS NOT NULL")
-        .join(passes, "contract_id", "left")
-    )
     due = {name: f"track = {literal(track)} AND NOT {name}_passed <=> TRUE" for name, track in _STEP_TRACKS.items()}
-    return derive(houses, awaited=first_label(due, otherwise="delivery"))
+    return derive(houses.join(passes, "contract_id", "left"), awaited=first_label(due, otherwise="delivery"))
+
+
+def _started_houses(snapshot: Snapshot) -> DataFrame:
+    return _with_awaited(snapshot, staged_contracts(snapshot).where(f"{_IS_IN_WORK} AND {IN_OPERATING_COUNTRY}"))
 
 
 def waiting_houses(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

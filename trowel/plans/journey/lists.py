@@ -5,58 +5,83 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.expressions import literal, one_of
-from trowel.operators.ordering import number_rows
+from trowel.operators.ordering import ByAnything, number_rows
 from trowel.operators.reshape import as_report, derive
-from trowel.plans.journey.stages import staged_contracts, with_contacts
+from trowel.plans.core.hierarchy import Scope, in_scope
+from trowel.plans.journey.board import carded_contracts
+from trowel.plans.journey.stages import matching_search, staged_contracts, with_contacts
 from trowel.session import checkpointed, job_folder
 from trowel.sources.delimited import read_delimited, write_delimited
 from trowel.sources.editions import Editions
 from trowel.sources.snapshot import Snapshot
 
 _OPEN_BUCKETS = range(1, 8)
-_SAMPLE_SEARCH = "vé"
-_SEARCHED = ["customer_name", "customer_phone", "cso_name"]
-_LISTED = [*_SEARCHED, "days_in_stage", "pct_paid", "sqme"]
+_LISTED = ["customer_name", "customer_phone", "cso_name", "days_in_stage", "pct_paid", "sqme"]
 _EXPORTED = """contract_id app_bucket country branch customer_name customer_phone cso_name signed days_in_stage pct_paid
     sqme outstanding_amount""".split()
 
 
+def _paged(rows: DataFrame, lists: list[str], by: ByAnything, page: int | None, page_size: int) -> DataFrame:
+    """Number the contracts of each of ``lists``, and keep one page or all."""
+    if page_size < 1:
+        raise ValueError("A page must hold at least one contract")
+    numbered = number_rows(rows.select("contract_id", *lists, *_LISTED), lists, by, "position")
+    paged = derive(numbered, page=f"(position - 1) div {literal(page_size)} + 1")
+    return as_report(in_scope(paged, page=page), ["contract_id", *lists, "position", "page", *_LISTED])
+
+
 def journey_worklist(
     spark: SparkSession,
     data_dir: str,
     bucket: int | None = None,
-    search: str = _SAMPLE_SEARCH,
+    search: str = "",
     sort_by: str = "days_in_stage",
     descending: bool = True,
     page: int | None = None,
     page_size: int = 50,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Call lists per country and open bucket, by default longest wait first, cut into stable pages.
 
     ``search`` is matched literally, in any case, against the customer's name and phone and the seller's name; empty
-    text keeps everything. Nulls sort last either way, and ties go by contract. ``None`` means every bucket or page.
+    text keeps everything. Nulls sort last either way, and ties go by contract. ``None`` means every bucket, page or
+    place. With a place chosen, the pages are numbered within it.
     """
     if sort_by not in _LISTED:
         raise ValueError(f"Cannot sort by {sort_by!r}; choose one of {', '.join(_LISTED)}")
-    if page_size < 1:
-        raise ValueError("A page must hold at least one contract")
+    snapshot, buckets = Snapshot(spark, data_dir, today), _OPEN_BUCKETS if bucket is None else [bucket]
+    staged = Scope(country, branch, territory).keep(staged_contracts(snapshot)).where(one_of("app_bucket", buckets))
+    found = matching_search(with_contacts(snapshot, staged), search)
+    return _paged(found, ["country", "app_bucket"], ByAnything(sort_by, "contract_id", descending), page, page_size)
 
-    snapshot = Snapshot(spark, data_dir, today)
-    in_buckets = staged_contracts(snapshot).where(one_of("app_bucket", _OPEN_BUCKETS if bucket is None else [bucket]))
-    found = with_contacts(snapshot, in_buckets).selectExpr("contract_id", "country", "app_bucket", *_LISTED)
-    if search:
-        found = found.where(" OR ".join(f"contains(lower({field}), lower({literal(search)}))" for field in _SEARCHED))
 
-    order = [F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by), "contract_id"]
-    numbered = number_rows(found, ["country", "app_bucket"], order, "position", snapshot.row_count("contracts"))
-    paged = derive(numbered, page=f"(position - 1) div {literal(page_size)} + 1")
-    shown = paged if page is None else paged.where(f"page = {literal(page)}")
-    return as_report(shown, ["contract_id", "country", "app_bucket", "position", "page", *_LISTED])
+def journey_card_list(
+    spark: SparkSession,
+    data_dir: str,
+    card: str | None = None,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    search: str = "",
+    page: int | None = None,
+    page_size: int = 50,
+    today: date = SNAPSHOT_DAY,
+) -> DataFrame:
+    """Exactly the contracts that each card of ``journey_board`` counts, longest wait first, in stable pages.
+
+    Pages are numbered within the chosen place, or else within each country. ``None`` means every card or page.
+    """
+    snapshot = Snapshot(spark, data_dir, today)
+    carded = in_scope(carded_contracts(snapshot, Scope(country, branch, territory)), card=card)
+    found = matching_search(with_contacts(snapshot, carded), search)
+    longest_wait_first = ByAnything("days_in_stage", "contract_id", descending=True)
+    return _paged(found, ["country", "card"], longest_wait_first, page, page_size)
 
 
 def journey_export(

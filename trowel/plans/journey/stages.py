@@ -225,6 +225,13 @@ def with_contacts(snapshot: Snapshot, contracts: DataFrame) -> DataFrame:
     return reachable.join(person_names(snapshot, "cso"), "cso_id", "left")
 
 
+def matching_search(contacts: DataFrame, search: str) -> DataFrame:
+    """The rows of ``with_contacts`` whose customer, phone number or seller holds ``search`` literally, in any case."""
+    fields = ("customer_name", "customer_phone", "cso_name")
+    is_found = " OR ".join(f"contains(lower({field}), lower({literal(search)}))" for field in fields)
+    return contacts.where(is_found) if search else contacts
+
+
 def journey_stage(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Place every journey contract in one of the sixteen ``STAGES``.
 
@@ -248,19 +255,22 @@ def journey_cleanup(spark: SparkSession, data_dir: str, today: date = config.SNA
     return as_report(checked.where("cleanup_reason IS NOT NULL"), ["contract_id", "stage_code", "cleanup_reason"])
 
 
-def customer_journey(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """One row per contract with its stage, buckets, queue owner, waiting time, balance and cleanup reason.
-
-    Bad records are flagged, never dropped or corrected. The published view has further columns for drilling down.
-    """
-    snapshot = Snapshot(spark, data_dir, today)
+def journey_rows(snapshot: Snapshot) -> DataFrame:
+    """The ``JOURNEY_COLUMNS``, and further ones for drilling down, of every journey contract."""
     journey = derive(
         with_contacts(snapshot, staged_contracts(snapshot)),
         **{name: _stage_attribute(name) for name in ("stage_class", "queue_owner", "simple_bucket")},
         stage_label=_stage_attribute("label"),
         bucket_label=lookup("app_bucket", APP_BUCKETS),
-        cleanup_reason=_cleanup_reason(today),
+        cleanup_reason=_cleanup_reason(snapshot.today),
         needs_data_cleanup="cleanup_reason IS NOT NULL",
     )
-    published = publish(as_report(journey, [*JOURNEY_COLUMNS, *_DETAIL_COLUMNS]), "customer_journey")
-    return published.selectExpr(*JOURNEY_COLUMNS)
+    return as_report(journey, [*JOURNEY_COLUMNS, *_DETAIL_COLUMNS])
+
+
+def customer_journey(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """One row per contract with its stage, buckets, queue owner, waiting time, balance and cleanup reason.
+
+    Bad records are flagged, never dropped or corrected. The published view has further columns for drilling down.
+    """
+    return publish(journey_rows(Snapshot(spark, data_dir, today)), "customer_journey").selectExpr(*JOURNEY_COLUMNS)

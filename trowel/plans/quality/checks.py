@@ -1,153 +1,245 @@
-"""What the quality visits found, and which are still to be made."""
+"""What the quality visits found: in totals, and visit by visit."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.aggregates import sums, total_where
+from trowel.functions.calendar import month_of, week_end, week_start
 from trowel.functions.countries import IN_OPERATING_COUNTRY
-from trowel.functions.expressions import literal, lookup, named, one_of
+from trowel.functions.expressions import first_label, literal, lookup, named, only_if, within
 from trowel.functions.numbers import ratio
-from trowel.operators.ordering import top_rows
 from trowel.operators.reshape import as_report, derive, fan_out, stack
-from trowel.periods import quarter_start, year_start
+from trowel.periods import month_start, year_start
 from trowel.plans.core.contracts import placed_contracts
+from trowel.plans.core.hierarchy import PLACE, Scope, in_scope
 from trowel.plans.core.inspections import first_checks_since, first_pass_verdicts, first_visit, visits
+from trowel.plans.core.people import person_names
+from trowel.plans.scorecard.meetings import worst_places
 from trowel.sources.snapshot import Snapshot
+from trowel.sources.store import publish
 
+_OUTCOMES = ("passed", "not_ready", "rework")
+_VISIT_COUNTS = {"visits": "count(*)", **{name: f"count_if(outcome = {literal(name)})" for name in _OUTCOMES}}
+_VISIT_RATES = {
+    "pass_rate": ratio("passed", "visits"),
+    "not_ready_rate": ratio("not_ready", "visits"),
+    "rework_rate": ratio("rework", "visits"),
+}
+_CHECK_COUNTS = {"spot_checks": "count(*)", "matched": "count_if(is_matched)"}
+_CHECK_RATES = {"match_rate": ratio("matched", "spot_checks")}
+_FOCUS_LISTS = ({"list_name": "'pass rate'", "score": "pass_rate"}, {"list_name": "'agreement'", "score": "match_rate"})
 
-def _decided_visits(snapshot: Snapshot) -> DataFrame:
-    return visits(snapshot.table("inspections"), snapshot.today).where("decision IS NOT NULL")
 
+def pass_target(day: str) -> str:
+    """The pass rate aimed at in the quarter of ``day``."""
+    return lookup(f"trunc({day}, 'quarter')", config.PASS_TARGETS)
 
-def _live_sites(snapshot: Snapshot) -> DataFrame:
-    live = placed_contracts(snapshot).where(f"is_live AND {IN_OPERATING_COUNTRY}")
-    return live.select("contract_id", "country", "branch")
 
+def _between(first_day: date | None, last_day: date | None) -> str:
+    bounds = [f"day {sign} {literal(bound)}" for sign, bound in ((">=", first_day), ("<=", last_day)) if bound]
+    return " AND ".join(bounds) or "TRUE"
 
-def first_pass_quality(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Whether each contract passed every checked build step at the first visit by quality staff.
 
-    A later recheck never changes the result. Visits count from six months before this year's scorecard begins.
-    """
-    inspections = Snapshot(spark, data_dir, today).table("inspections")
-    return first_pass_verdicts(inspections, first_checks_since(year_start(today)), today)
+def _decided_visits(snapshot: Snapshot) -> DataFrame:
+    return visits(snapshot.table("inspections"), snapshot.today).where("decision IS NOT NULL")
 
 
-def _visit_outcomes(snapshot: Snapshot) -> DataFrame:
+def _staff_visits(snapshot: Snapshot) -> DataFrame:
     """Every visit by quality staff counts, rechecks too. A house that was not ready has wasted one, not failed it."""
-    not_ready = f"decision = {literal(config.NOT_READY_DECISION)}"
-    counts = {
-        "visits": "count(*)",
-        "passed": "count_if(passed)",
-        "not_ready": f"count_if({not_ready})",
-        "rework": f"count_if(NOT (passed OR {not_ready}))",
-    }
-    per_contract = (
-        _decided_visits(snapshot)
-        .where("by_qa")
-        .groupBy("contract_id", "evaluator_id", *named(quarter="trunc(day, 'quarter')"))
-        .agg(*named(**counts))
-    )
-    names = {"country": "country", "branch": "branch", "officer": "evaluator_id"}
-    levels = [{"level": literal(level), "name": name} for level, name in names.items()]
-    outcomes = (
-        fan_out(per_contract.join(_live_sites(snapshot), "contract_id"), ["*"], levels)
-        .groupBy("country", "level", "name", "quarter")
-        .agg(*named(**sums(counts)))
-    )
-    rated = derive(
-        outcomes,
-        pass_rate=ratio("passed", "visits"),
-        not_ready_rate=ratio("not_ready", "visits"),
-        rework_rate=ratio("rework", "visits"),
-        pass_target=lookup("quarter", config.PASS_TARGETS),
-    )
-    return as_report(rated)
+    outcomes = {"passed": "passed", "not_ready": f"decision = {literal(config.NOT_READY_DECISION)}"}
+    return derive(_decided_visits(snapshot).where("by_qa"), outcome=first_label(outcomes, otherwise="rework"))
 
 
-def _spot_checks(snapshot: Snapshot, since: date = date.min) -> DataFrame:
-    """Per branch, the steps that both sides visited, quality staff on or after ``since``, and how many they agreed on.
+def _spot_checks(snapshot: Snapshot) -> DataFrame:
+    """The steps that both quality staff and a territory lead visited, each with the day and officer of the former.
 
-    Each side's first visit is compared. Both come out of one aggregation, so no visits are paired.
+    Each side's first visit of all time is compared. Both come out of one aggregation, so no visits are paired.
     """
     by_lead = f"role = {literal(config.LEAD_ROLE)}"
     return (
         _decided_visits(snapshot)
         .where(f"step IS NOT NULL AND (by_qa OR {by_lead})")
         .groupBy("contract_id", "step")
-        .agg(*named(inspector=first_visit("by_qa"), lead=first_visit(by_lead)))
-        .where(f"inspector.day >= {literal(since)} AND lead IS NOT NULL")
-        .join(_live_sites(snapshot), "contract_id")
-        .groupBy("country", "branch")
-        .agg(
-            *named(
-                spot_checks="count(*)",
-                matched="count_if(inspector.passed = lead.passed)",
-                match_rate=ratio("matched", "spot_checks"),
-            )
+        .agg(*named(inspector=first_visit("by_qa", "evaluator_id"), lead=first_visit(by_lead, "decision")))
+        .where("inspector IS NOT NULL AND lead IS NOT NULL")
+        .select(
+            "contract_id",
+            "inspector.day",
+            "inspector.evaluator_id",
+            *named(visit_id="inspector.id", lead_decision="lead.decision", is_matched="inspector.passed = lead.passed"),
         )
     )
 
 
-def quality_outcomes(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Pass, wasted-visit and rework rates per country, branch and quality officer each quarter, against the target."""
-    return _visit_outcomes(Snapshot(spark, data_dir, today))
+def _live_sites(snapshot: Snapshot, scope: Scope) -> DataFrame:
+    return scope.keep(placed_contracts(snapshot)).where(f"is_live AND {IN_OPERATING_COUNTRY}")
 
 
-def spot_check_agreement(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """How often quality staff and territory leads reach the same verdict on the same work, per branch."""
-    return _spot_checks(Snapshot(spark, data_dir, today))
+def _tally(rows: DataFrame, counts: Mapping[str, str], **keys: str) -> DataFrame:
+    """Count per contract before the contracts are joined, so that a much-visited one is like the others."""
+    return rows.groupBy("contract_id", *named(**keys)).agg(*named(**counts))
 
 
-def quality_focus_lists(
-    spark: SparkSession, data_dir: str, size: int = config.MEETING_LIST_SIZE, today: date = config.SNAPSHOT_DAY
-) -> DataFrame:
-    """For the weekly meeting: each country's worst branches this quarter on pass rate and on agreement with leads."""
-    snapshot, quarter = Snapshot(spark, data_dir, today), quarter_start(today)
-    outcomes = _visit_outcomes(snapshot).where(f"level = 'branch' AND quarter = {literal(quarter)}")
-    entries = stack(
-        derive(outcomes, list_name="'pass rate'", branch="name", checks="visits", score="pass_rate"),
-        derive(_spot_checks(snapshot, quarter), list_name="'agreement'", checks="spot_checks", score="match_rate"),
+def _added_up(tallies: DataFrame, keys: list[str]) -> DataFrame:
+    """The totals by ``keys`` of whichever counts the tallies have, and their rates."""
+    counts = [name for name in (*_VISIT_COUNTS, *_CHECK_COUNTS) if name in tallies.columns]
+    rates = (_VISIT_RATES if "visits" in counts else {}) | (_CHECK_RATES if "spot_checks" in counts else {})
+    return derive(tallies.groupBy(*keys).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts})), **rates)
+
+
+def _placed_findings(snapshot: Snapshot, scope: Scope, when: str = "TRUE", **keys: str) -> DataFrame:
+    """The visits and spot checks of the days ``when``, tallied per contract and ``keys``, with their place."""
+    tallies = stack(
+        _tally(_staff_visits(snapshot).where(when), _VISIT_COUNTS, **keys),
+        _tally(_spot_checks(snapshot).where(when), _CHECK_COUNTS, **keys),
     )
-    candidates = entries.where("branch IS NOT NULL")
-    worst = top_rows(candidates, ["list_name", "country"], ["score", "branch"], size, "position")
-    return as_report(worst, ["list_name", "country", "position", "branch", "checks", "score"])
+    return tallies.join(_live_sites(snapshot, scope), "contract_id")
+
+
+def worst_branches(snapshot: Snapshot, scope: Scope, when: str, size: int) -> DataFrame:
+    """Each country's lists of the ``size`` worst branches on pass rate and on agreement, over the days ``when``."""
+    branches = _added_up(derive(_placed_findings(snapshot, scope, when), name="branch"), ["country", "name"])
+    return worst_places(branches, _FOCUS_LISTS, size)
+
+
+def first_pass_quality(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
+    """Whether each contract passed every checked build step at the first visit by quality staff.
+
+    A later recheck never changes the result. Visits count from six months before this year's scorecard begins.
+    """
+    inspections = Snapshot(spark, data_dir, today).table("inspections")
+    return first_pass_verdicts(inspections, first_checks_since(year_start(today)), today)
 
 
-def open_qa_tasks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
-    """Open inspection tasks by place and type, and how many are already done or on a house no longer in work.
+def quality_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """Pass, wasted-visit and rework rates per country, branch and quality officer each quarter, against the target.
 
-    Tasks are rarely closed by hand, so only the ``actionable`` ones are real work for the quality officers.
+    With a place or days chosen, only the visits there and then count.
     """
     snapshot = Snapshot(spark, data_dir, today)
-    task = ["contract_id", "task_type"]
-    requests = (
-        snapshot.table("qa_tasks")
-        .where(f"{one_of('status', config.OPEN_TASK_STATUSES)} AND {one_of('task_type', config.BUILD_STEPS.values())}")
-        .groupBy("task_type", *named(contract_id="opportunity_id"))
-        .agg(*named(tasks="count(DISTINCT id)", requested="min(created_on)"))
-    )
-    checked = (
-        visits(snapshot.table("inspections"), today)
-        .where("by_qa")
-        .selectExpr("contract_id", "step AS task_type", "TRUE AS was_visited")
-        .distinct()
-    )
-    tasks = derive(
-        requests.join(checked, task, "left").join(placed_contracts(snapshot), "contract_id", "left"),
-        is_checked="was_visited <=> TRUE",
-        is_in_work=f"(is_open AND (completed IS NULL OR completed > {literal(today)})) <=> TRUE",
-    )
-    return tasks.groupBy("country", "branch", "task_type").agg(
-        *named(
-            open_tasks="sum(tasks)",
-            already_checked=total_where("tasks", "is_checked"),
-            not_live=total_where("tasks", "NOT is_in_work"),
-            actionable=total_where("tasks", "is_in_work AND NOT is_checked"),
-            oldest_created="min(requested)",
-        )
+    chosen = _staff_visits(snapshot).where(_between(first_day, last_day))
+    tallies = _tally(chosen, _VISIT_COUNTS, officer="evaluator_id", quarter="trunc(day, 'quarter')")
+    placed = tallies.join(_live_sites(snapshot, Scope(country, branch, territory)), "contract_id")
+    levels = [{"level": literal(level), "name": level} for level in ("country", "branch", "officer")]
+    outcomes = _added_up(fan_out(placed, ["*"], levels), [*PLACE, "quarter"])
+    return as_report(derive(outcomes, pass_target=pass_target("quarter")))
+
+
+def spot_check_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """How often quality staff and territory leads reach the same verdict on the same work, per branch.
+
+    With a place or days chosen, only the checks that quality staff made there and then count.
+    """
+    snapshot = Snapshot(spark, data_dir, today)
+    checks = _spot_checks(snapshot).where(_between(first_day, last_day))
+    placed = checks.join(_live_sites(snapshot, Scope(country, branch, territory)), "contract_id")
+    return derive(placed.groupBy("country", "branch").agg(*named(**_CHECK_COUNTS)), **_CHECK_RATES)
+
+
+def quality_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """Visit outcomes and agreement with leads for every place and officer, by week, month, quarter and chosen range.
+
+    The range ends today and starts with the month that it ends in, unless days are given. A spot check belongs to the
+    day and officer of the quality visit. With a place chosen, officers are shown with their visits there.
+    """
+    last_day = last_day or today
+    first_day = first_day or month_start(last_day)
+    if first_day > last_day:
+        raise ValueError(f"The range starts on {first_day}, after it ends on {last_day}")
+    scope = Scope(country, branch, territory)
+    findings = _placed_findings(Snapshot(spark, data_dir, today), scope, officer="evaluator_id", day="day")
+    place_days = _added_up(scope.spread(findings, officer="officer"), [*PLACE, "day"])
+
+    quarter = "trunc(day, 'quarter')"
+    periods = [
+        ("week", week_start("day"), week_end(week_start("day"))),
+        ("month", month_of("day"), "last_day(day)"),
+        ("quarter", quarter, f"last_day(add_months({quarter}, 2))"),
+        ("range", only_if(within("day", first_day, last_day), literal(first_day)), literal(last_day)),
+    ]
+    spans = [{"grain": literal(grain), "period_start": start, "period_end": end} for grain, start, end in periods]
+    keys = [*PLACE, "grain", "period_start", "period_end"]
+    totals = _added_up(fan_out(place_days, ["*"], spans).where("period_start IS NOT NULL"), keys)
+    columns = [*keys, *_VISIT_COUNTS, *_VISIT_RATES, "pass_target", *_CHECK_COUNTS, *_CHECK_RATES]
+    return publish(as_report(derive(totals, pass_target=pass_target("period_end")), columns), "quality_scorecard")
+
+
+def quality_visits(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    branch: str | None = None,
+    territory: str | None = None,
+    officer: str | None = None,
+    outcome: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """The visits behind every quality count: the house, who checked and who built it, the verdict and the comments.
+
+    ``officer`` is an id, and ``outcome`` one of passed, not_ready and rework. A visit that is one side of a spot check
+    also shows the territory lead's decision, and whether the two agree.
+    """
+    if outcome not in (None, *_OUTCOMES):
+        raise ValueError(f"There is no outcome {outcome!r}; choose one of {', '.join(_OUTCOMES)}")
+    snapshot, when = Snapshot(spark, data_dir, today), _between(first_day, last_day)
+    chosen = in_scope(_staff_visits(snapshot), evaluator_id=officer, outcome=outcome).where(when)
+    # Comments can run to thousands of words, so they join last and go through one shuffle instead of four.
+    listed = (
+        derive(chosen.drop("comments"), inspection_id="visit_id", visit_date="day", officer_id="evaluator_id")
+        .join(_live_sites(snapshot, Scope(country, branch, territory)), "contract_id")
+        .join(person_names(snapshot, "officer"), "officer_id", "left")
+        .join(person_names(snapshot, "mason"), "mason_id", "left")
+        .join(_spot_checks(snapshot).select("visit_id", "lead_decision", "is_matched"), "visit_id", "left")
+        .join(chosen.select("visit_id", "comments"), "visit_id", "left")
     )
+    columns = """inspection_id contract_id country branch unit customer_name visit_date form step officer_id
+        officer_name mason_id mason_name decision outcome comments lead_decision is_matched"""
+    return as_report(listed, columns.split())
+
+
+def quality_focus_lists(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = config.MEETING_LIST_SIZE,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = config.SNAPSHOT_DAY,
+) -> DataFrame:
+    """Each country's worst branches on pass rate and on agreement with leads, this month or on the chosen days."""
+    when = _between(first_day or month_start(last_day or today), last_day)
+    worst = worst_branches(Snapshot(spark, data_dir, today), Scope(), when, size)
+    listed = derive(worst, branch="name", checks="IF(list_name = 'agreement', spot_checks, visits)")
+    return as_report(listed, ["list_name", "country", "position", "branch", "checks", "score"])

@@ -19,7 +19,6 @@ from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
 from trowel.plans.scorecard.ranks import area_ranks
 from trowel.plans.scorecard.staffing import SHORTFALL_COLUMNS, TARGET_COLUMNS, revenue_targets, staffing, with_targets
-from trowel.session import checkpointed
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -55,6 +54,7 @@ _MONEY_AND_QUALITY = {
     "pct_qa_pass": ratio("qa_passed", "qa_measured"),
     "waiting_per_mason": ratio("collected_not_built", "masons_on_timesheet"),
 }
+_CASH_AND_QUALITY = ("cash_received", "qa_measured", "qa_passed", "pct_qa_pass")
 
 _DESCRIPTIONS = """parent manager region n_units month_label period_label n_weeks is_single_week is_quarter
     is_whole_month is_complete period_start period_end wednesdays""".split()
@@ -68,17 +68,28 @@ def operating_rows(
     return derive(with_targets(actuals, staffing(grid, headcounts(grid, population))), **_ATTAINMENT, **_PER_HEAD)
 
 
-def scorecard(grid: Grid) -> DataFrame:
-    """The whole scorecard for ``grid``."""
-    events = [*FUNNEL, "checked", "backlog"]
-    operating = operating_rows(grid, counted_population(grid.snapshot), events, with_region=True)
-    with_money = fill_gaps(operating, PLACE_PERIOD, cash_totals(grid)).join(revenue_targets(grid), PLACE_PERIOD, "left")
-    actuals = [*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built"]
+def scorecard(grid: Grid, months: Collection[date] | None = None, with_cash_and_quality: bool = True) -> DataFrame:
+    """The scorecard for ``grid``, as a lazy plan, so that a reader's choice of rows and columns reaches the sources.
+
+    Given ``months``, only their rows are made, and the periods before them are read just for the earlier ranks.
+    Without cash and quality, the payment and inspection tables are not needed.
+    """
+    shown = grid.keeping(lambda period: months is None or period.month in months)
+    compared = {(month, each.week_key) for each in shown.periods for month in (each.month, each.previous_month)}
+    ranks = area_ranks(grid.keeping(lambda period: (period.month, period.week_key) in compared))
+
+    events = [*FUNNEL, "backlog", "checked"] if with_cash_and_quality else [*FUNNEL, "backlog"]
+    rows = operating_rows(shown, counted_population(grid.snapshot), events, with_region=True)
+    if with_cash_and_quality:
+        rows = fill_gaps(rows, PLACE_PERIOD, cash_totals(shown))
+    left_out = () if with_cash_and_quality else _CASH_AND_QUALITY
+    ratios = {name: rule for name, rule in _MONEY_AND_QUALITY.items() if name not in left_out}
+    rows = derive(rows.join(revenue_targets(shown), PLACE_PERIOD, "left"), **ratios)
+
+    actuals = [name for name in (*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built") if name not in left_out]
     targets = [*TARGET_COLUMNS, "revenue_target", *SHORTFALL_COLUMNS]
-    columns = [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *_ATTAINMENT, *_PER_HEAD, *_MONEY_AND_QUALITY]
-    # The rows are read twice, to rank them and to take the ranks, so they are computed once.
-    rows = checkpointed(as_report(derive(with_money, **_MONEY_AND_QUALITY), columns))
-    return rows.join(area_ranks(grid.snapshot, rows), PLACE_PERIOD, "left")
+    columns = [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *_ATTAINMENT, *_PER_HEAD, *ratios]
+    return as_report(rows, columns).join(ranks, PLACE_PERIOD, "left")
 
 
 def period_scorecard(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,23 @@ _TREND_MEASURES = """period_start pct_of_sqme_target pct_of_sales_target pct_of_
     earnings_per_mason csos_active contracts_per_cso""".split()
 _MONTHLY_NEEDS = ["min_masons", "min_csos", "masons_to_hire", "csos_short"]
 
+_IS_TERRITORY = "level = 'territory'"
+TERRITORY_LISTS = (
+    {"list_name": "'sales'", "score": only_if(_IS_TERRITORY, "(pct_of_sales_target + pct_of_coll_target) / 2")},
+    {"list_name": "concat('builds ', region)", "score": only_if(_IS_TERRITORY, "pct_of_sqme_target")},
+)
+_PRODUCTIVITY_LIST = {
+    "list_name": "'productivity'",
+    "score": only_if("level IN ('district', 'branch')", "least(pct_build_productivity, pct_sales_productivity)"),
+}
+
+
+def worst_places(rows: DataFrame, lists: Iterable[Mapping[str, str]], size: int) -> DataFrame:
+    """For each country and each of ``lists`` (``list_name``, ``score``), the ``size`` named rows that score lowest."""
+    entries = fan_out(rows, ["*"], lists).where("score IS NOT NULL AND name IS NOT NULL")
+    candidates = derive(entries, standing=settled("score"))
+    return top_rows(candidates, ["list_name", "country"], ["standing", "name"], size, "position")
+
 
 def meeting_focus_lists(
     spark: SparkSession, data_dir: str, size: int = config.MEETING_LIST_SIZE, today: date = config.SNAPSHOT_DAY
@@ -34,20 +52,8 @@ def meeting_focus_lists(
     snapshot = Snapshot(spark, data_dir, today)
     this_month = month_start(today)
     grid = Grid.year_to_date(snapshot).keeping(lambda period: period.is_whole_month and period.month == this_month)
-    weaker_productivity = "least(pct_build_productivity, pct_sales_productivity)"
-    is_territory = "level = 'territory'"
-    lists = [
-        {"list_name": "'sales'", "score": only_if(is_territory, "(pct_of_sales_target + pct_of_coll_target) / 2")},
-        {"list_name": "concat('builds ', region)", "score": only_if(is_territory, "pct_of_sqme_target")},
-        {
-            "list_name": "'productivity'",
-            "score": only_if("level IN ('district', 'branch')", weaker_productivity),
-        },
-    ]
     rows = operating_rows(grid, counted_population(snapshot), with_region=True)
-    entries = fan_out(rows, ["country", "name"], lists)
-    candidates = derive(entries.where("score IS NOT NULL"), standing=settled("score"))
-    worst = top_rows(candidates, ["list_name", "country"], ["standing", "name"], size, "position")
+    worst = worst_places(rows, [*TERRITORY_LISTS, _PRODUCTIVITY_LIST], size)
     return as_report(worst, ["list_name", "country", "position", "name", "score"])
 
 

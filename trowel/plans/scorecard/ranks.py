@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.expressions import literal, named
 from trowel.functions.numbers import exact_ratio
 from trowel.operators.joins import fill_gaps
-from trowel.operators.ordering import number_rows
+from trowel.operators.ordering import ByScore, number_rows
 from trowel.operators.reshape import fan_out
 from trowel.periods import QUARTER_KEY
-from trowel.plans.core.hierarchy import PLACE, most_units
+from trowel.plans.core.hierarchy import PLACE
 from trowel.plans.scorecard.events import counted_population
 from trowel.plans.scorecard.flows import contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
@@ -22,16 +21,18 @@ from trowel.plans.scorecard.staffing import place_targets
 from trowel.sources.snapshot import Snapshot
 
 
-def area_ranks(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+def area_ranks(grid: Grid) -> DataFrame:
     """Each place's rank among its peers, 1 being best, and its move since the previous period of the same shape.
 
-    Only territories, districts and branches with a positive area target compete. Ranking takes several shuffles, so it
-    takes just ``sqme_built`` and ``sqme_target`` from ``rows``, and callers join the result back.
+    Only territories, districts and branches with a positive area target compete. Ranks need nothing but the area
+    built and its target, so that is all that is read for them, and callers join them to their wider rows.
     """
-    contenders = rows.where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
-    scored = contenders.selectExpr(*PLACE_PERIOD, f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment")
+    built = contract_totals(grid, counted_population(grid.snapshot), ["built"])
+    contenders = place_targets(grid).where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
+    attainment = f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment"
+    scored = fill_gaps(contenders, PLACE_PERIOD, built).selectExpr(*PLACE_PERIOD, attainment)
     peers = ["country", "level", "month", "week_key"]
-    ranked = number_rows(scored, peers, [F.desc("attainment"), "name"], "position", most_units(snapshot))
+    ranked = number_rows(scored, peers, ByScore("attainment", "name", descending=True), "position")
 
     # A position is its own period's rank and the next one's previous rank, even if the place does not compete then.
     next_month = f"add_months(month, IF(week_key = {literal(QUARTER_KEY)}, 3, 1))"
@@ -45,8 +46,6 @@ def area_ranks(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
 
 def scorecard_ranks(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Where every place stands on area against target in each period this year, and how many places it has moved."""
-    snapshot = Snapshot(spark, data_dir, today)
-    grid = Grid.year_to_date(snapshot)
-    built = contract_totals(grid, counted_population(snapshot), ["built"])
-    ranks = area_ranks(snapshot, fill_gaps(place_targets(grid), PLACE_PERIOD, built))
+    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
+    ranks = area_ranks(grid)
     return grid.spine().join(ranks, PLACE_PERIOD, "left").select(*ranks.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import sum_where
-from trowel.functions.expressions import constant, named
+from trowel.functions.expressions import constant, lookup, named
 from trowel.operators.reshape import as_report, zero_filled
 from trowel.periods import month_start
 from trowel.plans.scorecard.card import scorecard
@@ -64,12 +64,14 @@ class StoredScorecard:
         rows = [{**piece._asdict(), "outcome": outcome} for piece, outcome in outcomes.items()]
         listed = constant(rows, "array<struct<country string, month date, outcome string>>")
         report = self.table.spark.sql(f"SELECT inline({listed})")
-        if not self.table.version().number:
+        version = self.table.version()
+        if not version.folders:
             return report.select("*", *named(stored_rows="0L", contracts_built="BIGINT(NULL)", revenue="DOUBLE(NULL)"))
 
         is_total = "level = 'country' AND is_whole_month"
         controls = {column: sum_where(column, is_total) for column in ("contracts_built", "revenue")}
-        stored = publish(self.table.read(), "stored_scorecard")
+        built_at = f"TIMESTAMP({lookup(country_month('month'), version.built_at)}) AS built_at"
+        stored = publish(self.table.read(version=version).selectExpr("*", built_at), "stored_scorecard")
         totals = stored.groupBy("country", "month").agg(*named(stored_rows="count(*)", **controls))
         checked = zero_filled(report.join(totals, ["country", "month"], "left"), ["stored_rows"])
         return as_report(checked, ["country", "month", "outcome", "stored_rows", *controls])
@@ -82,56 +84,39 @@ class StoredScorecard:
         return age >= (RECENT_MAX_AGE if is_recent else OLDER_MAX_AGE)
 
     def _rebuild_all_possible(self, pieces: list[Piece], now: datetime) -> list[Piece]:
-        """Rebuild ``pieces`` in one pass over the sources. If that fails, halve the list to find the ones at fault.
-
-        A missing table or a wrong schema is no one piece's fault, and stops the refresh at once.
-        """
-        if not pieces:
+        """Rebuild ``pieces`` in one pass over the sources. If that fails, try each once alone. Returns the failed."""
+        if not pieces or self._rebuild(pieces, now):
             return []
+        return pieces if len(pieces) == 1 else [piece for piece in pieces if not self._rebuild([piece], now)]
+
+    def _rebuild(self, pieces: Collection[Piece], now: datetime) -> bool:
+        """Whether it worked. A missing table or a wrong schema is no one piece's fault, and stops the refresh."""
+        names, countries = [piece.name for piece in pieces], {piece.country for piece in pieces}
+        grid = replace(self._grid, country=countries.pop()) if len(countries) == 1 else self._grid
         try:
-            self._rebuild(pieces, now)
-            return []
+            rows = scorecard(grid, months={piece.month for piece in pieces})
+            self.table.write(rows, split_by=country_month("month"), replacing=names, built_at=now)
         except AnalysisException:
             raise
         except (PySparkException, Py4JJavaError, OSError):
-            log.exception("Could not rebuild %s", ", ".join(piece.name for piece in pieces))
-        if len(pieces) == 1:
-            return pieces
-        middle = len(pieces) // 2
-        return self._rebuild_all_possible(pieces[:middle], now) + self._rebuild_all_possible(pieces[middle:], now)
-
-    def _rebuild(self, pieces: Collection[Piece], now: datetime) -> None:
-        months, countries = {piece.month for piece in pieces}, {piece.country for piece in pieces}
-        wanted = [period for period in self._grid.periods if period.month in months]
-        # Rank moves need the period before each wanted one.
-        needed = {(month, period.week_key) for period in wanted for month in (period.month, period.previous_month)}
-        grid = self._grid.keeping(lambda period: (period.month, period.week_key) in needed)
-        if len(countries) == 1:
-            grid = replace(grid, country=countries.pop())
-        names = [piece.name for piece in pieces]
-        self.table.write(scorecard(grid), split_by=country_month("month"), replacing=names, built_at=now)
-
-
-def refresh_due_scorecard(
+            log.exception("Could not rebuild %s", ", ".join(names))
+            return False
+        return True
+
+
+def scorecard_refresh(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    now: datetime | None = None,
+    run_times: Sequence[datetime] = (),
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
-    """One scheduled refresh of the stored scorecard, and its report.
+    """Refresh the stored scorecard's due pieces, and report on every piece. Call it on a schedule.
 
-    The three latest months are due after 15 minutes and older ones after a day; a missing piece is always due.
+    The three latest months are due after 15 minutes and older ones after a day; a missing piece is always due. It runs
+    once, by the clock, or else once for each of ``run_times``, and reports the last run. The pieces are published as
+    ``stored_scorecard``, each row with the time that it was ``built_at``.
     """
     stored = StoredScorecard(Snapshot(spark, data_dir, today), job_folder(spark, store_dir, "period_scorecard"))
-    return stored.report(stored.refresh(now or datetime.now(timezone.utc)))
-
-
-def scorecard_refresh(
-    spark: SparkSession, data_dir: str, minutes_later: int = 20, today: date = SNAPSHOT_DAY
-) -> DataFrame:
-    """Try out a refresh interval: fill a new store, refresh it ``minutes_later``, and report what that run redid."""
-    stored = StoredScorecard(Snapshot(spark, data_dir, today), job_folder(spark, None, "period_scorecard"))
-    start = datetime.now(timezone.utc)
-    stored.refresh(start)
-    return stored.report(stored.refresh(start + timedelta(minutes=minutes_later)))
+    runs = [stored.refresh(now) for now in run_times or [datetime.now(timezone.utc)]]
+    return stored.report(runs[-1])

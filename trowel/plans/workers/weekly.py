@@ -13,7 +13,7 @@ from trowel.functions.countries import CURRENCY, WEEKLY_BAR
 from trowel.functions.expressions import literal, named, within
 from trowel.functions.numbers import ratio
 from trowel.operators.joins import attach
-from trowel.operators.ordering import histogram_median, running_total
+from trowel.operators.ordering import ByScore, histogram_median, running_total
 from trowel.operators.reshape import as_report, derive, stack, zero_filled
 from trowel.periods import month_start
 from trowel.plans.core.contracts import placed_contracts
@@ -63,11 +63,11 @@ def _mason_weeks(snapshot: Snapshot, units: DataFrame, places: Places, first: da
     )
 
 
-def _latest_names(snapshot: Snapshot, units: DataFrame, first: date, last: date) -> DataFrame:
-    """The name typed on each mason's latest line, so that a renamed mason reads the same on every row."""
+def _latest_names(snapshot: Snapshot, first: date, last: date) -> DataFrame:
+    """The name typed on each mason's latest line in any unit, so that a renamed mason reads the same everywhere."""
     keys = {"mason_id": "mason_id", "typed_name": "mason"}
     spellings = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, {"last_seen": "max(day)"})
-    in_units = attach(spellings, units, UNIT, "left_semi")
+    in_units = attach(spellings, known_units(snapshot), UNIT, "left_semi")
     return in_units.groupBy("mason_id").agg(*named(latest_name=latest("typed_name", "last_seen")))
 
 
@@ -77,7 +77,7 @@ def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_w
     units = units_of(snapshot, None, level, name)
     weeks = in_scope(_mason_weeks(snapshot, units, [OWN_PLACE, DISTRICT_PLACE], first, last), level=level, name=name)
     sheet = derive(
-        attach(scored_against(weeks, WEEK_THRESHOLD), _latest_names(snapshot, units, first, last), ["mason_id"]),
+        attach(scored_against(weeks, WEEK_THRESHOLD), _latest_names(snapshot, first, last), ["mason_id"]),
         mason_name="coalesce(latest_name, mason_id)",
         month=month_of("week_start"),
         week_no=week_number("week_start"),
@@ -127,7 +127,7 @@ def productivity_bands(spark: SparkSession, data_dir: str, today: date = config.
     week = ["country", "week_start"]
     mason_weeks = _mason_weeks(snapshot, known_units(snapshot), [OWN_PLACE], *_span(today, None))
     histogram = mason_weeks.groupBy(*week, "earnings").agg(*named(masons="count(*)"))
-    cumulative = running_total(histogram, week, ["earnings"], "masons", snapshot.row_count("timesheets") + 1)
+    cumulative = running_total(histogram, week, ByScore("earnings"), "masons")
     nearly = f"{config.NEARLY_PRODUCTIVE} * bar"
     bands = (
         derive(cumulative, bar=WEEK_THRESHOLD)

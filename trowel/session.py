@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
+import warnings
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# The settings without which a job would not hold up on large or skewed data.
+SCALE_SETTINGS = {
     # Facts meet their dimensions in many-to-one joins, where one village, seller or plan can hold a large share
     # of the rows. Adaptive execution splits such a key over many tasks, even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Late rows may restate any past week, so streaming state is as large as its result and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **SCALE_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Rows are repeated over periods after a shuffle, so a partition that is small in bytes can still be much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Where every partition of a join's smaller side turns out to be this small, hash it and sort neither side.
@@ -27,11 +40,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM interprets a method longer than this, which is slower than not fusing the stage at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Late rows may restate any past week, so streaming state is as large as its result and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
 }
@@ -43,10 +51,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_scale_settings(spark: SparkSession) -> SparkSession:
+    """Give a caller's own session the ``SCALE_SETTINGS``. One that is set otherwise stays, with a warning."""
+    for key, value in SCALE_SETTINGS.items():
+        if (chosen := spark.conf.get(key, None)) is None:
+            spark.conf.set(key, value)
+        elif chosen.lower() != value.lower():
+            warnings.warn(f"{key} is {chosen}; on large data the jobs need {value}.", stacklevel=2)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting gets a temporary folder. On a cluster the setting is required.
+    A local session without that setting gets a temporary folder until it exits. On a cluster the setting is required.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -55,7 +73,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trowel-"))
+        own_folder = tempfile.mkdtemp(prefix="trowel-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

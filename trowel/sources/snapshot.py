@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trowel.config import SNAPSHOT_DAY
+from trowel.session import with_scale_settings
 from trowel.sources.schemas import SCHEMAS, conform
 
 
@@ -29,11 +30,10 @@ class Snapshot:
         today: date = SNAPSHOT_DAY,
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        self.spark = spark
+        self.spark = with_scale_settings(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self.today = today
         self._tables = {name: conform(df, name) for name, df in (tables or {}).items()}
-        self._supplied = set(self._tables)
         self._plans: dict[Relation, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -48,11 +48,6 @@ class Snapshot:
             self._tables[name] = conform(reader.parquet(self.path(name)), name)
         return self._tables[name]
 
-    def row_count(self, *names: str) -> int:
-        """Rows in the named tables together, which Parquet footers tell. It bounds what is derived from them."""
-        footers = {name: None if name in self._supplied else _local_footer(self.path(name)) for name in names}
-        return sum(footer.num_rows if footer else self.table(name).count() for name, footer in footers.items())
-
     def plan(self, relation: Relation, build: Relation) -> DataFrame:
         """``relation``, declared by ``build`` only once. This reuses the query plan; it caches no rows."""
         if relation not in self._plans:
@@ -63,7 +58,6 @@ class Snapshot:
         """The same snapshot with other contents for some tables, and with shared relations already ``known``."""
         changed = Snapshot(self.spark, self.data_dir, self.today, tables)
         changed._tables = {**self._tables, **changed._tables}
-        changed._supplied |= self._supplied
         changed._plans |= known or {}
         return changed
 

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY
-from trowel.functions.calendar import month_of
-from trowel.functions.expressions import one_of, record, within
+from trowel.functions.expressions import record
 from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
-from trowel.periods import month_end
 from trowel.plans.agents.cash import daily_cash_report, money_events
 from trowel.plans.core.contracts import VERSION_ORDER
-from trowel.plans.core.payments import contract_payments
-from trowel.plans.finance.output import completions, daily_revenue
+from trowel.plans.core.places import location_places
+from trowel.plans.finance.output import daily_revenue, revenue_events
 from trowel.session import checkpointed, job_folder
 from trowel.sources.schemas import SCHEMAS
 from trowel.sources.snapshot import Relation, Snapshot
-from trowel.sources.store import StoredTable, country_month, publish
+from trowel.sources.store import StoredTable, country_month, pieces_in, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
+from trowel.streaming.updates import Updates
 
 # The contract fields behind revenue and behind sellers' cash. Their datasets keep only these in sync.
 _REVENUE_FIELDS = """id synced_at _fivetran_deleted stage_name record_type phase_c umudugudu_c signed_by_employee_c
@@ -41,19 +40,19 @@ class SyncedContracts:
         self.table = KeyedTable(snapshot.spark, f"{work_dir}/contracts", ["id"])
         self.table.start_from(snapshot.table("contracts").selectExpr(*fields, "BIGINT(NULL) AS change_id"))
 
-    def updates(self, changes: DataFrame) -> DataFrame:
-        """The contracts that ``changes`` move on, each with its ``old`` row (null if it is new) and its ``new`` one.
+    def updates(self, changes: DataFrame) -> Updates:
+        """The contracts that ``changes`` move on.
 
         The winner depends only on the versions seen, so order, repeats and batch boundaries make no difference.
         """
-        newest = newest_rows(changes.selectExpr(*self._columns), ["id"], VERSION_ORDER)
+        newest = checkpointed(newest_rows(changes.selectExpr(*self._columns), ["id"], VERSION_ORDER))
         offered = newest.selectExpr("id", "struct(*) AS new")
-        held = self.table.matching(changes.select("id").distinct()).selectExpr("id", "struct(*) AS old")
+        held = self.table.matching(newest).selectExpr("id", "struct(*) AS old")
         old, new = (record(**{field: f"{row}.{field}" for field in VERSION_ORDER}) for row in ("old", "new"))
-        return checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}"))
+        return Updates(checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}")))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.updates(changes).select("new.*"), batch_id)
+        self.table.upsert(self.updates(changes).new, batch_id)
 
 
 @dataclass(frozen=True)
@@ -61,74 +60,62 @@ class DailyDataset:
     """A dataset whose rows for one country and day depend only on that country's events of that day."""
 
     name: str
-    rows: Relation
-    row_day: str
-    events: Relation
-    event_day: str
+    events: Relation  # placed and dated, each with its contract_id
+    rows: Callable[[Snapshot, DataFrame], DataFrame]
+    day: str
     fields: Collection[str]
-    unaffected: Collection[Relation] = ()  # costly inputs that no contract change alters, computed once per run
+    follows: Collection[str] = ()  # the tables whose rows become events of the contract that they belong to
 
 
-COMPLETED_VALUE = DailyDataset(
-    name="live_completed_value",
-    rows=daily_revenue,
-    row_day="completed_date",
-    events=completions,
-    event_day="completed",
-    fields=_REVENUE_FIELDS,
-)
+COMPLETED_VALUE = DailyDataset("live_completed_value", revenue_events, daily_revenue, "completed_date", _REVENUE_FIELDS)
 AGENT_CASH = DailyDataset(
     name="live_agent_cash",
-    rows=daily_cash_report,
-    row_day="day",
     events=money_events,
-    event_day="day",
+    rows=daily_cash_report,
+    day="day",
     fields=_REVENUE_FIELDS + _COMMISSION_FIELDS,
-    unaffected=[contract_payments],
+    follows=["payment_plans", "instalments"],
 )
 
 
 class RefreshedDataset:
-    """``dataset`` stored by country and month, and kept in step with the synced contracts.
+    """``dataset`` and its events, both stored by country and month, and kept in step with the synced contracts.
 
-    A batch is committed to the dataset first and to the contracts second. If a run stops in between, the replayed batch
-    finds the same updates and rebuilds the same pieces.
+    A batch is committed to the events, the rows and the contracts in that order. If a run stops in between, the
+    replayed batch finds the same updates and rebuilds the same pieces.
     """
 
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
         self._dataset, self._snapshot = dataset, snapshot
-        self._unaffected = {relation: checkpointed(relation(snapshot)) for relation in dataset.unaffected}
-        self._piece = country_month(dataset.row_day)
+        self._places = {location_places: checkpointed(location_places(snapshot))}
+        self._piece = country_month(dataset.day)
         self.contracts = SyncedContracts(snapshot, work_dir, dataset.fields)
-        self.table = StoredTable(snapshot.spark, f"{work_dir}/rows")
+        self.events, self.table = (StoredTable(snapshot.spark, f"{work_dir}/{name}") for name in ("events", "rows"))
         if not self.table.version().number:
-            self.table.write(dataset.rows(self._snapshot_of(self.contracts.table.read())), split_by=self._piece)
+            everything = snapshot.replacing(self._places, contracts=self._whole_rows(self.contracts.table.read()))
+            self.events.write(dataset.events(everything), split_by=self._piece)
+            self.table.write(dataset.rows(snapshot, self.events.read()), split_by=self._piece)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Rebuild the country-months that hold an event of an updated contract, in its old version or its new one."""
-        updates, synced = self.contracts.updates(changes), self.contracts.table
-        winners = updates.select("new.*")
-        if touched := self._pieces_with_events(stack(updates.select("old.*"), winners)):
-            rows = self._dataset.rows(self._snapshot_of(synced.overlaid(synced.read(), winners)))
-            day, months = self._dataset.row_day, sorted(set(touched.values()))
-            # The range can skip whole row groups, and the list drops the remaining rows before any join.
-            in_months = f"{within(day, months[0], month_end(months[-1]))} AND {one_of(month_of(day), months)}"
-            self.table.write(rows.where(in_months), split_by=self._piece, replacing=touched)
-        synced.upsert(winners, batch_id)
-
-    def _pieces_with_events(self, contracts: DataFrame) -> dict[str, date]:
-        """Piece names with their months: one for each operating country and calendar month at most."""
-        events, day = self._dataset.events(self._snapshot_of(contracts)), self._dataset.event_day
-        return dict(events.selectExpr(country_month(day), month_of(day)).distinct().collect())
-
-    def _snapshot_of(self, contracts: DataFrame) -> Snapshot:
-        """The snapshot with these contracts. A field that is not synced costs nothing, and fails if it is ever read."""
+        """Swap the updated contracts' events, and add up just the country-months that held or now hold one."""
+        updates = self.contracts.updates(changes)
+        snapshot_of = updates.surroundings(self._snapshot, self._places, self._dataset.follows)
+        old, new = (self._dataset.events(snapshot_of(self._whole_rows(rows))) for rows in (updates.old, updates.new))
+        if touched := pieces_in(stack(old, new), self._piece):
+            others = self.events.read(touched).join(updates.ids, "contract_id", "left_anti")
+            self.events.write(stack(new, others), split_by=self._piece, replacing=touched)
+            rows = self._dataset.rows(self._snapshot, self.events.read(touched))
+            self.table.write(rows, split_by=self._piece, replacing=touched)
+        self.contracts.table.upsert(updates.new, batch_id)
+
+    def _whole_rows(self, contracts: DataFrame) -> DataFrame:
+        """Add the fields that are not synced. They cost nothing, and fail if they are ever read."""
         unsynced = {
             field: f"CAST(raise_error('{field} is not among the fields of {self._dataset.name}') AS {data_type})"
             for field, data_type in SCHEMAS["contracts"].items()
             if field not in self._dataset.fields
         }
-        return self._snapshot.replacing(self._unaffected, contracts=derive(contracts, **unsynced))
+        return derive(contracts, **unsynced)
 
 
 def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, work_dir: str, batches: int) -> DataFrame:

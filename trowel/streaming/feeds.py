@@ -13,11 +13,12 @@ from trowel.sources.schemas import ddl
 from trowel.sources.snapshot import Snapshot
 
 BATCHES = 3
-_DELIVERY_BYTES = 8 * 1024 * 1024
+MAX_BATCH_BYTES = 16 * 1024**3
+_DELIVERY_BYTES = 8 * 1024**2
 
 
 def open_feed(snapshot: Snapshot, table: str, work_dir: str, batches: int = BATCHES) -> DataFrame:
-    """``table`` as a stream against its declared schema, in about ``batches`` batches.
+    """``table`` as a stream against its declared schema, in ``batches`` or more of ``MAX_BATCH_BYTES`` at most.
 
     A table that is a folder is followed in place, and files added to it later are picked up by the next run. Spark's
     file source cannot split a single file, so such a table is first cut into deliveries by arrival time.
@@ -32,9 +33,8 @@ def open_feed(snapshot: Snapshot, table: str, work_dir: str, batches: int = BATC
             with deliveries.replacement() as folder:
                 rows.repartitionByRange(files, "synced_at", "id").write.parquet(folder)
         path = deliveries.current()
-        rows = spark.read.schema(ddl(table)).parquet(path)
-    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = min(Folder(spark, path).size() // batches + 1, MAX_BATCH_BYTES)
+    return spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], work_dir: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,21 +31,17 @@ class KeyedTable:
         if not self.stored.version().number:
             self.stored.write(rows, piece=_BASE)
 
+    def replace(self, rows: DataFrame, progress: int) -> None:
+        """Store new contents as a whole, which stand for the batches up to number ``progress``."""
+        self.stored.write(rows, piece=_BASE, progress=progress)
+
     def read(self) -> DataFrame:
-        version = self.stored.version()
-        base = self.stored.read([_BASE], version)
-        if _RECENT not in version.folders:
-            return base
-        recent = self.stored.read([_RECENT], version)
-        return stack(self._without(base, recent.select(*self.keys)), recent)
+        return self._current(lambda piece: piece)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with one of ``rows``."""
-        return join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_semi")
-
-    def overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The checkpointed rows ``new``, and the rows of ``old`` under other keys."""
-        return stack(self._without(old, broadcast_if_few(new.select(*self.keys))), new)
+        """The stored rows that share a key with one of the checkpointed ``rows``. A few are found without a shuffle."""
+        keys = broadcast_if_few(rows.select(*self.keys))
+        return self._current(lambda piece: join_null_safe(piece, keys, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace checkpointed ``rows`` with unique keys, in one commit. A replay changes nothing."""
@@ -53,11 +49,23 @@ class KeyedTable:
         if batch_id <= version.progress:
             return
         if self._is_worth_folding(version):
-            self.stored.write(self.overlaid(self.read(), rows), piece=_BASE, progress=batch_id)
+            self.replace(self._overlaid(self.read(), rows), batch_id)
         else:
-            recent = self.overlaid(self.stored.read([_RECENT], version), rows)
+            recent = self._overlaid(self.stored.read([_RECENT], version), rows)
             self.stored.write(recent, piece=_RECENT, replacing=[_RECENT], progress=batch_id)
 
+    def _current(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        version = self.stored.version()
+        base = narrowed(self.stored.read([_BASE], version))
+        if _RECENT not in version.folders:
+            return base
+        recent = narrowed(self.stored.read([_RECENT], version))
+        return stack(self._without(base, recent.select(*self.keys)), recent)
+
+    def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The checkpointed rows ``new``, and the rows of ``old`` under other keys."""
+        return stack(self._without(old, broadcast_if_few(new.select(*self.keys))), new)
+
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return join_null_safe(rows, keys, self.keys, "left_anti")
 

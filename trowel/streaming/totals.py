@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import sums
 from trowel.functions.expressions import literal, named
+from trowel.operators.joins import broadcast_if_few
 from trowel.operators.reshape import as_report, stack
 from trowel.periods import year_start
 from trowel.plans.core.inspections import VERDICT_COLUMNS, first_checks, first_checks_since, with_verdict
@@ -17,7 +18,7 @@ from trowel.plans.core.payments import cash_contracts, live_plans, plan_days
 from trowel.plans.workers.pay import weekly_pay
 from trowel.session import checkpointed, job_folder
 from trowel.sources.snapshot import Snapshot
-from trowel.sources.store import publish
+from trowel.sources.store import StoredTable, country_month, pieces_in, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
 
@@ -71,7 +72,7 @@ def stream_unit_cash(
     """Keep each unit's daily cash up to date as instalments arrive, however late.
 
     A batch is summed both before and after it meets the plans, which a single stateful query cannot do. So each batch
-    is added to the stored totals, and they are the only state.
+    is added to the stored totals of the country-months that it touches, and those totals are the only state.
     """
     name, keys = "live_unit_cash", ["country", "unit", "paid_on"]
     snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
@@ -82,16 +83,19 @@ def stream_unit_cash(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*named(**sums(["instalments", "cash_received"])))
 
-    def unit_days(instalments: DataFrame) -> DataFrame:
-        # Payments dated ahead are stored too, and show once their day has come.
-        paid = plan_days(instalments, date.max).withColumnRenamed("amount", "cash_received")
-        return add_up(paid.join(plan_units, "plan_id"))
+    def unit_days(paid: DataFrame) -> DataFrame:
+        return add_up(plan_units.join(paid.withColumnRenamed("amount", "cash_received"), "plan_id"))
 
     def add_batch(instalments: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(unit_days(instalments))
-        table.upsert(checkpointed(add_up(stack(table.matching(arrived), arrived))), batch_id)
+        if batch_id <= table.version().progress:
+            return
+        # Payments dated ahead are stored too, and show once their day has come.
+        arrived = checkpointed(unit_days(broadcast_if_few(checkpointed(plan_days(instalments, date.max)))))
+        touched = pieces_in(arrived, piece)
+        table.write(add_up(stack(table.read(touched), arrived)), split_by=piece, replacing=touched, progress=batch_id)
 
-    table = KeyedTable(spark, f"{work_dir}/rows", keys)
-    table.start_from(unit_days(snapshot.table("instalments").where("FALSE")))
+    table, piece = StoredTable(spark, f"{work_dir}/days"), country_month("paid_on")
+    if not table.version().number:
+        table.write(unit_days(plan_days(snapshot.table("instalments").where("FALSE"), today)), split_by=piece)
     drain(open_feed(snapshot, "instalments", work_dir, batches), add_batch, work_dir)
     return publish(as_report(table.read().where(f"paid_on <= {literal(today)}")), name)
