@@ -126,3 +126,54 @@ def test_a_circular_reporting_line_has_no_top_and_counts_everyone_once(spark, ma
         ("di", "di", 0, 1, 0, 0),
         ("ed", "di", 1, 0, 0, 0),
     ]
+
+
+@pytest.fixture(scope="module")
+def officers(make_data):
+    """Ana sells in the North, which has no September target, and Bo, Cy and a manager sell at the Lake."""
+    lake = {"place": "lake", "country_c": "Uganda", "signed": "2026-09-02"}
+    payments = {"2026-08-31": 1, "2026-09-14": 20, "2026-09-15": 300, "2026-09-17": 133}
+    return make_data(
+        people=[
+            {"id": "ana", "name": "Ana", "employee_status_c": "Active"},
+            {"id": "bo", "name": "Bo", "employee_status_c": "Active"},
+            {"id": "boss", "name": "Bosco", "staff_position_c": "Branch Manager"},
+        ],
+        unit_targets=[target("North", "2026-08-01"), target("Lake", "2026-09-01", country="Uganda", sqme_target=270)],
+        budget_plans=[budget("Rwanda", "Hills", "revenue", [5 * 4330] * 12)],
+        contracts=[
+            contract(id="paying", paid=454),
+            contract(completed="2026-09-03", d50="2026-09-17", commission_50=7),
+            *(contract(cso=cso, area=area, **lake) for cso, area in (("bo", 10), ("cy", 30), ("boss", 90))),
+        ],
+        payment_plans=[plan("paying")],
+        instalments=[instalment("paying", on, amount) for on, amount in payments.items()],
+    )
+
+
+def test_cash_is_summed_for_the_day_its_week_and_its_month(spark, officers):
+    [row] = jobs.agent_cash_periods(spark, officers).collect()
+    assert tuple(row)[2:] == pytest.approx((133, 7, 433, 453, 7, 1000, 1000, 0.433, 0.453))
+
+
+def test_the_officers_page_ranks_only_sales_staff_and_fills_gaps_with_zero(spark, officers, caplog):
+    caplog.set_level("INFO", "trowel")
+    page = keyed(jobs.agent_scorecard(spark, officers), "cso_id")
+    assert {name: (row.unit, row.unit_rank, row.standing) for name, row in page.items()} == {
+        "ana": ("North", None, None),
+        "bo": ("Lake", 2, "Needs support"),
+        "cy": ("Lake", 1, "Top performer"),
+        "boss": ("Lake", None, "Top performer"),
+    }
+    ana, bo = page["ana"], page["bo"]
+    assert (ana.contracts_sold, ana.cash_week, ana.pending, ana.owed, ana.sales_standard) == (0, 433, 1, 546, None)
+    assert (bo.coll_standard, bo.cash_month, bo.cash_to_revenue) == (270 / 9 * 17 / 30, 0, None)
+    assert "Top performer: 2" in caplog.messages
+
+
+def test_filters_on_the_officers_page_change_no_rank_and_a_day_brings_its_month(spark, officers):
+    chosen = jobs.agent_scorecard(spark, officers, branch="Lake", current_staff_only=True, search="BO")
+    assert values(chosen, "cso_id", "unit_rank") == {"bo": 2}
+    assert values(spark.table("agent_standing_counts"), "standing", "officers") == {"Needs support": 1}
+    [ana] = jobs.agent_scorecard(spark, officers, territory="North", day=day("2026-08-31")).collect()
+    assert (ana.contracts_sold, ana.cash_day, ana.cash_month) == (2, 1, 1)

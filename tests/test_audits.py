@@ -48,3 +48,18 @@ def test_stamps_are_checked_against_the_cash(spark, make_data):
     )
     findings = values(jobs.milestone_audit(spark, data), "milestone", "finding")
     assert findings == {50: "agrees", 100: "not backed by cash"}
+
+
+def test_each_row_is_counted_under_the_first_thing_that_it_lacks(spark, make_data):
+    data = make_data(
+        unit_targets=[target("North", "2026-08-01")],
+        contracts=[contract(place=place) for place in ("north", "north", "south", "reeds", "nowhere")],
+        timesheets=[line("m", "2026-08-03", 5, territory=None)],
+    )
+    assert {key: row[-2:] for key, row in keyed(jobs.unplaced_rows(spark, data), "source", "reason").items()} == {
+        ("contracts", "placed"): (2, 2000),
+        ("contracts", "unit without targets"): (1, 1000),
+        ("contracts", "no unit"): (1, 1000),
+        ("contracts", "no country"): (1, 1000),
+        ("timesheets", "no unit"): (1, 5),
+    }

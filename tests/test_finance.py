@@ -76,3 +76,19 @@ def test_loading_the_budget_reports_its_dollar_cost(spark, data, caplog):
         assert jobs.country_budget(spark, data).count() == 4
     assert "Rwanda 2026-01: 4.0 USD" in caplog.text
     assert values(spark.table("country_budget_check"), "month", "cts_budget_usd") == {"2026-01-01": 4, "2026-02-01": 2}
+
+
+def test_the_branch_grid_converts_each_month_and_sums_the_year(spark, data):
+    [row] = jobs.branch_cost_grid(spark, data).collect()
+    assert (row.branch, row.position, row.m01, row.m02, row.m03) == ("Hills", 1, 100 / 2 / 10, 120 / 4 / 30, None)
+    assert (row.ytd_cts, row.ytd_target) == ((50 + 30) / 40, 30 / 20)
+
+
+def test_only_floors_and_plaster_count_towards_the_area_budget(spark, make_data):
+    products = {"Floor": 10, "Plaster": 1000, "Paint": 2000, "Rescreed": 3000}
+    built = [contract(product=product, area=area, completed="2026-01-10") for product, area in products.items()]
+    data = make_data(contracts=built, budget_plans=[budget("Rwanda", "Hills", "sqme", [686, 5])])
+    assert {month: tuple(row)[2:] for month, row in keyed(jobs.company_kpi_monthly(spark, data), "month").items()} == {
+        "2026-01-01": (10, 333, 666, 999, 343, 2008, 686, 0.5),
+        "2026-02-01": (0, 0, 0, 0, 0, 0, 5, 0),
+    }

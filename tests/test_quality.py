@@ -1,3 +1,5 @@
+import pytest
+
 from tests.results import keyed, values
 from tests.tables import contract, day, visit
 from trowel import jobs
@@ -55,3 +57,54 @@ def test_a_task_can_be_both_done_and_on_a_finished_house(spark, make_data):
         "Hills": (2, 1, 1, 1, day("2026-08-01")),
         None: (1, 0, 1, 0, day("2026-08-01")),
     }
+    tasks = keyed(jobs.qa_task_list(spark, data), "task_id")
+    assert {name: (row.days_open, *row[-3:]) for name, row in tasks.items()} == {
+        "finished": (47, True, True, False),
+        "in work": (47, False, False, True),
+        "gone": (47, False, True, False),
+    }
+    assert jobs.qa_task_list(spark, data, territory="North", task_type="Compaction").count() == 2
+
+
+@pytest.fixture(scope="module")
+def visited(make_data):
+    """One officer checks a house in the North twice, after its lead has, and one in the South once."""
+    return make_data(
+        contracts=[contract(id="n", mason="m"), contract(id="s", place="south")],
+        people=[{"id": "q", "name": "Quinn"}],
+        inspections=[
+            visit("n", "2026-07-30", "Failed", type_c="Territory Lead"),
+            visit("n", "2026-08-08", "pass", id="first", evaluator_c="q", comments_c="cracked " * 3000),
+            visit("n", "2026-08-22", id="recheck", evaluator_c="q"),
+            visit("s", "2026-08-21", "Not Ready for Evaluation", id="wasted", evaluator_c="q"),
+        ],
+    )
+
+
+def test_any_range_of_days_has_its_own_totals_and_spot_checks_take_the_officers_day(spark, visited):
+    days = {"first_day": day("2026-08-08"), "last_day": day("2026-08-21")}
+    card = keyed(jobs.quality_scorecard(spark, visited, **days), "name", "grain", "period_start")
+    assert tuple(card["Hills", "range", "2026-08-08"])[6:] == (2, 0, 1, 1, 0, 0.5, 0.5, 0.9, 1, 1, 1)
+    assert tuple(card["North", "week", "2026-08-22"])[5:] == (day("2026-08-31"), 1, 1, 0, 0, 1, 0, 0, 0.9, 0, 0, None)
+    assert values(jobs.quality_outcomes(spark, visited, **days), "level", "visits")["officer"] == 2
+    assert jobs.spot_check_agreement(spark, visited, first_day=day("2026-08-09")).isEmpty()
+    with pytest.raises(ValueError, match="after it ends"):
+        jobs.quality_scorecard(spark, visited, first_day=day("2026-10-01"))
+
+
+def test_with_a_place_chosen_an_officer_is_shown_with_the_visits_there(spark, visited):
+    jobs.quality_scorecard(spark, visited, territory="North")
+    assert values(spark.table("quality_scorecard").where("grain = 'quarter'"), "name", "visits") == {"North": 2, "q": 2}
+
+
+def test_each_visit_is_listed_whole_and_only_the_first_is_a_spot_check(spark, visited):
+    listed = keyed(jobs.quality_visits(spark, visited), "inspection_id")
+    assert {name: (row.outcome, row.lead_decision, row.is_matched) for name, row in listed.items()} == {
+        "first": ("rework", "Failed", True),
+        "recheck": ("passed", None, None),
+        "wasted": ("not_ready", None, None),
+    }
+    first = listed["first"]
+    assert (first.officer_name, first.mason_id, first.mason_name, len(first.comments)) == ("Quinn", "m", None, 24_000)
+    chosen = jobs.quality_visits(spark, visited, branch="Hills", officer="q", outcome="passed")
+    assert values(chosen, "inspection_id", "unit") == {"recheck": "North"}

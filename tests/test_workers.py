@@ -126,3 +126,24 @@ def test_stored_sketches_alone_estimate_every_headcount(request, spark, tmp_path
             estimate = estimates[tuple(str(row[column]) for column in key)]
             assert estimate.work_lines == row["work_lines"]
             assert abs(estimate.masons - row["masons"]) <= max(1, 0.05 * row["masons"])
+
+
+def test_a_renamed_mason_reads_the_same_in_every_places_sheet(spark, make_data):
+    lines = [line("m", "2026-08-03", mason="Old"), line("m", "2026-09-03", mason="New", territory="South")]
+    data = make_data(unit_targets=[target(unit, "2026-08-01") for unit in ("North", "South")], timesheets=lines)
+    assert values(jobs.worker_weekly(spark, data, "territory", "North"), "mason_id", "mason_name") == {"m": "New"}
+
+
+def test_bands_change_exactly_at_the_bar_and_at_four_fifths_of_it(spark, make_data):
+    lines = [line(f"m{pay}", "2026-09-02", pay) for pay in (25_000, 24_999, 20_000, 19_999)]
+    data = make_data(unit_targets=[target("North", "2026-09-01")], timesheets=lines)
+    assert [tuple(row)[2:] for row in jobs.productivity_bands(spark, data).collect()] == [(4, 1, 2, 1, 0.25, 22_499.5)]
+
+
+def test_a_masons_days_show_work_and_pay_apart_even_outside_any_unit(spark, make_data):
+    lines = [line("m", "2026-09-01", 50, end_date="2026-09-02"), line("m", "2026-09-02", 9, status="Submitted")]
+    days = keyed(jobs.worker_daily(spark, make_data(timesheets=[each | {"territory": None} for each in lines])), "day")
+    assert {on: (row.unit, row.work_lines, row.pay_lines, row.pay) for on, row in days.items()} == {
+        "2026-09-01": (None, 1, 0, 0),
+        "2026-09-02": (None, 1, 1, 50),
+    }
