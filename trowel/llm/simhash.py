@@ -27,7 +27,9 @@ from trowel.llm.cluster import Columns, identity, lookup, per_text, stored
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+PIVOTS = 32
 
+_STRANGERS_PER_BUCKET = 32
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _BYTE_LANES = np.arange(8) * 256
 
@@ -36,8 +38,8 @@ def simhash_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    pivots: int = 32,
-    key_blocks: int = 2,
+    pivots: int = PIVOTS,
+    key_blocks: int | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``kept``.
@@ -48,10 +50,14 @@ def simhash_groups(
     document, and its repeated rows. Other columns are ignored, and no rows give no rows.
 
     A bucket key is ``key_blocks`` out of ``max_distance + key_blocks`` blocks. More make buckets smaller and tables
-    more numerous, without changing the result: 2 gives 15 tables keyed by 21 bits, and 3 gives 35 keyed by 27.
+    more numerous, without changing the result: 2 gives 15 tables keyed by 21 bits, and 3 gives 35 keyed by 27. By
+    default there are just enough that unrelated fingerprints leave buckets small, however large the corpus is.
     """
     return _grouped(docs, shingle_words, max_distance, pivots, key_blocks, chunk_rows).selectExpr(
-        "document.doc_id", "lower(lpad(hex(node), 16, '0')) AS fingerprint", "first.document.doc_id AS component_id", "kept"
+        "document.doc_id",
+        "lower(lpad(hex(node), 16, '0')) AS fingerprint",
+        "first.document.doc_id AS component_id",
+        "kept",
     )
 
 
@@ -59,8 +65,8 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    pivots: int = 32,
-    key_blocks: int = 2,
+    pivots: int = PIVOTS,
+    key_blocks: int | None = None,
 ) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each group that ``simhash_groups`` finds."""
     keepers = _grouped(docs, shingle_words, max_distance, pivots, key_blocks, CHUNK_ROWS).where("kept")
@@ -101,6 +107,13 @@ def _within_distance(rows: pa.RecordBatch, max_distance: int, pivots: int) -> Pa
     return keep
 
 
+def _enough_key_blocks(fingerprints: int, max_distance: int) -> int:
+    blocks = 2
+    while fingerprints > _STRANGERS_PER_BUCKET * 2 ** (64 * blocks / (max_distance + blocks)):
+        blocks += 1
+    return blocks
+
+
 def _key_masks(max_distance: int, key_blocks: int) -> list[int]:
     """For each table, the bits that make its bucket key, as a signed 64-bit number."""
     count = max_distance + key_blocks
@@ -109,17 +122,19 @@ def _key_masks(max_distance: int, key_blocks: int) -> list[int]:
 
 
 def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, key_blocks: int, chunk_rows: int
+    docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, key_blocks: int | None, chunk_rows: int
 ) -> DataFrame:
     def fingerprints(texts: pa.Array) -> Columns:
-        return {"node": np.array([fingerprint(text, shingle_words) for text in utf8_texts(texts)], np.uint64).view("i8")}
+        unsigned = np.array([fingerprint(text, shingle_words) for text in utf8_texts(texts)], np.uint64)
+        return {"node": unsigned.view(np.int64)}
 
     node = per_text(docs.sparkSession, fingerprints, "node long")["node"]
     prints = stored(docs.select(identity().alias("document"), node.alias("node")))
     precedence = F.expr("struct(document.doc_id IS NULL AS is_unnamed, document)")
     nodes = stored(prints.groupBy("node").agg(F.min(precedence).alias("first"), F.count("*").alias("copies")))
 
-    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _key_masks(max_distance, key_blocks)]
+    masks = _key_masks(max_distance, key_blocks or _enough_key_blocks(nodes.count(), max_distance))
+    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     tiles = tiled(nodes.select("node", F.explode(F.array(*keys)).alias("bucket")), chunk_rows)
     links = linked(tiles, partial(_within_distance, max_distance=max_distance, pivots=pivots))
 
