@@ -65,7 +65,7 @@ def remove_boilerplate(
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """Each line that is not blank: its ``document``, its ``position`` there, and hashes of the ``line`` and ``site``."""
+    """Each line that is not blank: its ``document``, its ``position`` there, and hashes of ``line`` and ``site``."""
     return docs.select(
         identity().alias("document"),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),

@@ -30,7 +30,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """A row per tree: the ``features`` and ``thresholds`` of its inner nodes, and the log odds that its ``leaves`` add."""
+    """A row per tree: the ``features`` and ``thresholds`` of its inner nodes, and the log odds of its ``leaves``."""
 
     prior: float
     features: np.ndarray
@@ -94,7 +94,7 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _split_gains(
     binned: np.ndarray, nodes: np.ndarray, size: int, residuals: np.ndarray, curvatures: np.ndarray, settings: Boosting
 ) -> np.ndarray:
-    """For each node of a level and each bin of a feature, what splitting after it gains. The last is no split at all."""
+    """For each node of a level and each bin of a feature, what splitting after it gains. The last is no split."""
     cells = nodes * settings.bins + binned
     rows, pull, resistance = (
         np.bincount(cells, values, size * settings.bins).reshape(size, -1).cumsum(axis=1)

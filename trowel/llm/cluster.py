@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,6 @@ from pyspark.sql.types import StructType
 
 import trowel
 from trowel.llm.arrays import byte_slices
-from trowel.llm.shared_files import create_file
 from trowel.session import shared_folder
 
 Columns = dict[str, Any]
@@ -47,14 +49,15 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "step")
     df.write.parquet(folder)
-    path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    system, path = _in_hadoop(spark, folder)
+    system.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Columns], schema: str) -> DataFrame:
     """A few rows as a constant of the plan, so that no executor has to start Python to read them."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
 def identity(row: str | None = None) -> Column:
@@ -142,14 +145,23 @@ def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None],
     return total
 
 
+def _in_hadoop(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep batches of long texts small, and send this library to executors that do not have it installed."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     if spark.sparkContext not in _shipped:
-        package, archive = Path(trowel.__file__).parent, new_folder(spark, "trowel") + ".zip"
-        with create_file(archive) as stream, zipfile.ZipFile(stream, "w", strict_timestamps=False) as modules:
+        package, archive, content = Path(trowel.__file__).parent, new_folder(spark, "trowel") + ".zip", io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as modules:
             for module in sorted(package.rglob("*.py")):
                 modules.write(module, module.relative_to(package.parent))
+        system, path = _in_hadoop(spark, archive)
+        with closing(system.create(path, False)) as stream:
+            stream.write(content.getvalue())
+        system.deleteOnExit(path)
         spark.sparkContext.addPyFile(archive)
         _shipped.add(spark.sparkContext)

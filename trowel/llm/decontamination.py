@@ -80,7 +80,8 @@ def flag_contaminated(
     return (
         docs.select(identity().alias("document"))
         .join(leaks, "document", "left")
-        .selectExpr("document.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "worst.*")
+        .fillna(0, "n_items")
+        .selectExpr("document.doc_id", "n_items > 0 AS contaminated", "n_items", "worst.*")
     )
 
 
@@ -195,7 +196,8 @@ def _benchmark_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int
         )
     )
     for shelf, block in sorted(items.select("shelf", "block").distinct().collect()):
-        yield from items.where(f"shelf = {shelf} AND block = {block}").toArrow().sort_by("draw").combine_chunks().to_batches()
+        chosen = items.where(f"shelf = {shelf} AND block = {block}")
+        yield from chosen.toArrow().sort_by("draw").combine_chunks().to_batches()
 
 
 def _matches(

@@ -115,7 +115,8 @@ def _comparable(vectors: DataFrame, scope: str | None) -> DataFrame:
     can_link = """scope IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('Infinity'))"""
     digest = "struct(xxhash64(1, scope, embedding) AS high, xxhash64(2, scope, embedding) AS low)"
-    return rows.selectExpr("vec_id", "embedding", "xxhash64(scope) AS scope", f"IF({can_link}, {digest}, NULL) AS content")
+    content = f"IF({can_link}, {digest}, NULL) AS content"
+    return rows.selectExpr("vec_id", "embedding", "xxhash64(scope) AS scope", content)
 
 
 def _same_cell(distance: float, width: float) -> float:

@@ -47,7 +47,7 @@ class LanguageIdentifier:
     def identify(self, texts: pa.Array) -> Columns:
         """Each text's best language, the probability that it is in that one, and its cross-entropy there."""
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "bits": [None] * len(texts)}
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts), "bits": [None] * len(texts)}
         entropies, lengths = cross_entropies(self.models, texts)
         best, bits, is_read = entropies.argmin(axis=1), entropies.min(axis=1), lengths > 0
         among_known = 1 / np.exp2((bits[:, None] - entropies) * lengths[:, None] / self.temperature).sum(axis=1)

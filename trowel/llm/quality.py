@@ -61,12 +61,12 @@ def fit_quality(
     nothing, several labels of a document count as their mean, and repeated rows count once. Without any labelled
     document, every score is one half.
     """
-    targets = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("target"))
+    targets = labels.groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("target")).dropna()
     examples = stored(statistics.select("doc_id", *STATISTICS).distinct().join(targets, "doc_id"))
     # Thinning first keeps the final top-k, which ends in one task, from receiving a full share from every partition.
     share = 1.1 * max_training_rows / max(examples.count(), 1)
-    drawn = examples.withColumn("draw", F.expr("pmod(xxhash64(doc_id), 1L << 53) / (1L << 53)")).where(f"draw < {share}")
-    sample = drawn.orderBy("draw", *STATISTICS).limit(max_training_rows).toArrow()
+    drawn = examples.withColumn("draw", F.expr("pmod(xxhash64(doc_id), 1L << 53) / (1L << 53)"))
+    sample = drawn.where(f"draw < {share}").orderBy("draw", *STATISTICS).limit(max_training_rows).toArrow()
     return grow_forest(_matrix(sample), sample["target"].to_numpy(), settings)
 
 
@@ -81,7 +81,8 @@ def score_quality(statistics: DataFrame, forest: Forest, min_score: float = MIN_
         for batch in batches:
             yield {"doc_id": batch["doc_id"], "score": forest.probabilities(_matrix(batch))}
 
-    scored = map_batches(statistics.select(F.col("doc_id").cast("long"), *STATISTICS), score, "doc_id long, score double")
+    rows = statistics.select(F.col("doc_id").cast("long"), *STATISTICS)
+    scored = map_batches(rows, score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 

@@ -25,6 +25,19 @@ from trowel.llm.token_files import read_token_files, write_token_files
 from trowel.llm.tokens import tokenizer_file
 from trowel.llm.warc import fetch_pages, write_archives
 
+__all__ = [
+    "best_fit_packing",
+    "decontamination",
+    "embedding_dedup",
+    "language_id",
+    "license_scan",
+    "line_dedup",
+    "quality_scores",
+    "simhash_dedup",
+    "token_files",
+    "warc_round_trip",
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
@@ -67,13 +80,8 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The place of each piece of ``docs``, with a checksum standing in for its ids, so that they are not shuffled."""
-    return pack_pieces(_with_checksum(cut_pieces(docs, tokenizer_file())))
+    """Where every piece of every document goes in the training sequences, with a checksum in place of its ids."""
+    return pack_pieces(_with_checksum(cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file())))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

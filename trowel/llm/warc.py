@@ -76,10 +76,10 @@ def write_archives(
             offset = stream.write(info_record(_archive_name(archive), captured_at))
             for batch in chain([first], batches):
                 lines = []
-                for page_id, url, digest, payload, size, original in _rows(batch):
+                for page_id, url, digest, payload, original in _rows(batch):
                     capture = Capture(page_id, target_uri(url), digest)
                     original = original and Capture(original["page_id"], target_uri(original["url"]), digest)
-                    length = stream.write(capture_record(capture, payload, size, original, captured_at))
+                    length = stream.write(capture_record(capture, payload, original, captured_at))
                     kind = REVISIT if original else RESPONSE
                     lines.append(f"{_page_prefix(url, page_id)}{digest} {kind} {archive} {offset} {length}")
                     offset += length
@@ -90,7 +90,7 @@ def write_archives(
 
 
 def fetch_pages(wanted: DataFrame, folder: str) -> DataFrame:
-    """The captures with the ``url`` key and ``page_id`` of a row of ``wanted``, each once however often it is asked for.
+    """The captures with the ``url`` key and ``page_id`` of a row of ``wanted``, each once however often asked for.
 
     Per capture: ``page_id``, ``url`` as recorded, ``record_type``, ``refers_to`` (for a revisit, the page id of its
     response) and the whole ``payload``, which for a revisit is read from that response.
@@ -122,20 +122,21 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with its payload's digest and size and, if it is a revisit, the ``original`` that it repeats."""
+    """Each page with its payload's digest and, if it is a revisit, the ``original`` that it repeats."""
     rows = (
         pages.selectExpr("BIGINT(page_id) AS page_id", "url", "BINARY(coalesce(html, '')) AS payload")
-        .selectExpr("*", "sha2(payload, 256) AS digest", "length(payload) AS size")
-        .selectExpr("*", f"IF(size >= {min_revisit_bytes}, digest, NULL) AS content")
+        .selectExpr("*", "sha2(payload, 256) AS digest")
+        .selectExpr("*", f"IF(length(payload) >= {min_revisit_bytes}, digest, NULL) AS content")
     )
+    first = "min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS first"
     repeated = stored(
         rows.where("content IS NOT NULL")
         .groupBy("content")
-        .agg(F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS first"), F.expr("count(*) AS copies"))
+        .agg(F.expr(first), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
     return lookup(rows, repeated, "content", "copies", spread="page_id").selectExpr(
-        "page_id", "url", "digest", "payload", "size", "IF(first.page_id <=> page_id, NULL, first) AS original"
+        "page_id", "url", "digest", "payload", "IF(first.page_id <=> page_id, NULL, first) AS original"
     )
 
 
@@ -156,8 +157,8 @@ def _fetch(wanted: DataFrame, prefix_of: Callable[..., str], folder: str) -> Dat
 
     def to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         reader = IndexReader(index, shards.value)
-        lines = (line for batch in batches for *block, prefix in _rows(batch) for line in reader.lines_in(block, prefix))
-        return _read_captures(folder, reader, lines)
+        found = (reader.lines_in(block, prefix) for batch in batches for *block, prefix in _rows(batch))
+        return _read_captures(folder, reader, chain.from_iterable(found))
 
     prefixes = stored(map_batches(wanted, to_prefixes, "prefix string").distinct()).orderBy("prefix")
     blocks = map_batches(prefixes, to_blocks, "shard int, offset long, length long, prefix string")

@@ -38,7 +38,7 @@ class Record(NamedTuple):
 
 
 def target_uri(url: str | None) -> str:
-    """A URL as it can stand in a header: spaces, control and non-ASCII characters escaped, and "about:blank" if none."""
+    """A URL fit for a header: spaces, control and non-ASCII characters escaped, and "about:blank" if none."""
     return quote(url, safe=punctuation) if url else "about:blank"
 
 
@@ -54,8 +54,8 @@ def info_record(file_name: str, captured_at: datetime) -> bytes:
     return _member(fields, b"software: trowel\r\nformat: WARC File Format 1.1\r\n")
 
 
-def capture_record(capture: Capture, payload: bytes, size: int, original: Capture | None, captured_at: datetime) -> bytes:
-    """A response with its ``payload``, or, given an ``original``, a revisit with only the HTTP head of ``size`` bytes."""
+def capture_record(capture: Capture, payload: bytes, original: Capture | None, captured_at: datetime) -> bytes:
+    """A response with its ``payload``, or, given an ``original``, a revisit with only the HTTP head."""
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": capture.record_id(),
@@ -73,7 +73,7 @@ def capture_record(capture: Capture, payload: bytes, size: int, original: Captur
             "WARC-Refers-To-Date": fields["WARC-Date"],
             "WARC-Refers-To-Page-ID": original.page_id,
         }
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}".encode()
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode()
     return _member(fields, head + _BLANK_LINE + (b"" if original else payload))
 
 
