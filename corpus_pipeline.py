@@ -13,8 +13,10 @@ from trowel.llm.boilerplate import remove_boilerplate
 from trowel.llm.cluster import stored
 from trowel.llm.decontamination import drop_contaminated
 from trowel.llm.language import drop_unidentified, fit_languages
-from trowel.llm.queries import packing_layout, read_table
+from trowel.llm.packing import cut_pieces, pack_pieces
+from trowel.llm.queries import read_table
 from trowel.llm.simhash import drop_near_duplicates
+from trowel.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_layout(docs)
+    """Every piece of every document with its token ids, their checksum, and its place in a training sequence."""
+    return pack_pieces(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
