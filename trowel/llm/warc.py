@@ -85,7 +85,9 @@ def write_archives(
                     offset += length
                 yield {"line": lines}
 
-    lines = stored(map_batches(_with_originals(pages, min_revisit_bytes), write_archive, "line string"))
+    # In a fixed order, every attempt at a task writes the same bytes, so it does not matter whose file stays.
+    in_order = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "url", "digest")
+    lines = stored(map_batches(in_order, write_archive, "line string"))
     write_index(lines, f"{folder}/index", block_lines)
 
 
