@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_te
 from trowel.llm import queries
 from trowel.llm.characters import words_of
 from trowel.llm.decontamination import common_run, common_subsequence, drop_contaminated, find_leaks, flag_contaminated
-from trowel.llm.latent import Passages, fit_latent_space, passage_frequencies
+from trowel.llm.latent import CosineSearch, Passages, fit_latent_space, passage_frequencies
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 # Made-up benchmark items of 16 to 74 words.
@@ -54,8 +54,17 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, plant
     assert sorted_rows(found.select("doc_id", "item_id", "kind")) == sorted_rows(leaks)
 
 
+def test_an_item_of_common_words_does_not_make_every_passage_a_candidate_for_the_others(spark):
+    texts, plain = [prose(seed, 600) for seed in range(200)], "ka ki ko mu ne ta shi ra yo n " * 3
+    docs, items = table(spark, list(enumerate(texts))), Passages(words_of(pa.array([plain, *dict(ITEMS).values()])))
+    search = CosineSearch(fit_latent_space(docs, passage_frequencies(docs), items, rank=48), items, min_cosine=0.25)
+    corpus = Passages(words_of(pa.array(texts)))
+    assert sum(items.text[query] > 0 for _, query, _ in search.near(corpus)) < 0.002 * len(corpus) * len(items)
+
+
 def test_a_leak_in_a_third_of_the_corpus_is_not_mistaken_for_stop_words(spark):
-    rows = [(n // 2, hidden(n, ITEMS[1][1].split() if n % 3 == 0 else [], 10)) for n in range(150)] + ODD_ROWS
+    leaking = [hidden("copied", ITEMS[4][1].split(), 12), hidden("reworded", paraphrased(ITEMS[9][1].split()), 2)]
+    rows = [(n // 2, prose(n) if n % 3 else leaking[n % 2]) for n in range(150)] + ODD_ROWS
     docs = with_clashing_columns(table(spark, rows))
     kept = drop_contaminated(docs, with_clashing_columns(table(spark, ITEMS, BENCHMARK)))
     clean = [row[:2] for number, row in enumerate(rows) if number % 3 or number >= 150]

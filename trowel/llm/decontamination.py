@@ -19,18 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trowel.llm.arrays import byte_slices, weight_slices
+from trowel.llm.arrays import byte_slices
 from trowel.llm.characters import Words, words_of
 from trowel.llm.cluster import Columns, identity, literal_table, map_batches, stored
-from trowel.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, fit_latent_space, passage_frequencies
+from trowel.llm.latent import PASSAGE_WORDS, STRIDE, CosineSearch, Passages, fit_latent_space, passage_frequencies
 from trowel.operators.joins import broadcast_if_few
 
 # The benchmark is searched in blocks of about this much text, each broadcast with a latent space of its own.
-BLOCK_BYTES = 200_000
+BLOCK_BYTES = 100_000
 
 _MATCHES = """document struct<doc_id: long, digest: long>, item_id long, kind string, cosine double, overlap double,
     longest_run int, has_answer boolean"""
-_SCORES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -126,35 +125,25 @@ class _Block:
     words: Words
     answer_sizes: np.ndarray
     passages: Passages
-    space: LatentSpace
+    index: CosineSearch
     rules: LeakRules
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # Scaled so that a passage scores 1 against itself, however much of it the latent space holds.
-        probes = self.space.project(self.passages)
-        probes /= np.maximum((probes**2).sum(axis=1, keepdims=True), 1e-12)
-        # A short or plain item is a small part of the passage that holds it, and cannot come as close to that.
-        norms = self.passages.norms(self.space.idf).ravel()
-        least = self.rules.min_cosine * norms / np.maximum(norms, self.space.usual_norm)
         for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
             words, found = words_of(rows["text"]), []
-            for (text, item, start), cosine in self._candidates(Passages(words), probes, least).items():
+            for (text, item, start), cosine in self._candidates(Passages(words)).items():
                 if evidence := self._check(words.hashes[words.offsets[text] : words.offsets[text + 1]], item, start):
                     found.append({"text": text, "item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence})
             if found:
                 columns = {name: [match[name] for match in found] for name in found[0]}
                 yield {"document": rows["document"].take(columns.pop("text")), **columns}
 
-    def _candidates(self, passages: Passages, probes: np.ndarray, least: np.ndarray) -> dict[tuple[int, ...], float]:
+    def _candidates(self, passages: Passages) -> dict[tuple[int, int, int], float]:
         """The best cosine for each text, item and word at which the item would start, where it is high enough."""
-        located, found = self.space.project(passages), {}
-        for part in weight_slices(np.full(len(passages), len(probes)), _SCORES_AT_ONCE):
-            cosines = located[part] @ probes.T
-            ours, theirs = np.divmod(np.flatnonzero(cosines >= least), len(probes))
-            starts = passages.start[part][ours] - self.passages.start[theirs]
-            keys = zip(passages.text[part][ours].tolist(), self.passages.text[theirs].tolist(), starts.tolist())
-            for key, cosine in zip(keys, cosines[ours, theirs].tolist()):
-                found[key] = max(cosine, found.get(key, 0))
+        found = {}
+        for ours, theirs, cosine in self.index.near(passages):
+            key = passages.text[ours], self.passages.text[theirs], passages.start[ours] - self.passages.start[theirs]
+            found[key] = max(cosine, found.get(key, 0))
         return found
 
     def _check(self, text: np.ndarray, item: int, start: int) -> Columns | None:
@@ -210,7 +199,8 @@ def _matches(
         if passages := Passages(words):
             given, closing = np.diff(words_of(items["answer"]).offsets), -(-np.diff(words.offsets) // 4)
             space = fit_latent_space(corpus, frequencies, passages, rules.rank)
-            block = _Block(items["item_id"].to_pylist(), words, np.where(given, given, closing), passages, space, rules)
+            index = CosineSearch(space, passages, rules.min_cosine)
+            block = _Block(items["item_id"].to_pylist(), words, np.where(given, given, closing), passages, index, rules)
             found.append(_search(corpus, block))
     evidence = F.struct("overlap", "longest_run", "has_answer", "cosine", "kind")
     return (

@@ -7,13 +7,14 @@ of Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trowel.llm.arrays import offsets_of, ranges, run_offsets
+from trowel.llm.arrays import offsets_of, ranges, run_offsets, weight_slices
 from trowel.llm.characters import Words, words_of
 from trowel.llm.cluster import sum_over_texts
 
@@ -27,6 +28,7 @@ _COMMON_TERMS = 2048
 _STOP_WORD_SHARE = 0.01
 _OVERSAMPLING = 8
 _ROWS_IN_CACHE = 256
+_SCORES_AT_ONCE = 1 << 18
 
 
 class Passages:
@@ -102,6 +104,35 @@ class LatentSpace:
         return places // STRIDE, columns[places]
 
 
+class CosineSearch:
+    """Finds the passages that are close to those of ``queries`` in a latent ``space``."""
+
+    def __init__(self, space: LatentSpace, queries: Passages, min_cosine: float):
+        self._space, self._terms, norms = space, queries.terms(), queries.norms(space.idf)
+        self._weights = space.idf[self._terms] ** 2 / norms
+        # Scaled so that a query scores 1 against itself, however much of it the latent space holds.
+        self._probes = space.project(queries)
+        self._probes /= np.maximum((self._probes**2).sum(axis=1, keepdims=True), 1e-12)
+        # A short or plain query is a small part of the passage that holds it, and cannot come as close to that.
+        self._least = (min_cosine * norms / np.maximum(norms, space.usual_norm)).ravel()
+
+    def near(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """The passage, query and latent cosine of each close pair.
+
+        Few dimensions also bring some unrelated passages close. Those whose own terms do not bear out half of the
+        least cosine are left out.
+        """
+        located, terms, norms = self._space.project(passages), passages.terms(), passages.norms(self._space.idf)
+        for part in weight_slices(np.full(len(passages), len(self._probes)), _SCORES_AT_ONCE):
+            cosines = located[part] @ self._probes.T
+            found = np.flatnonzero(cosines >= self._least)
+            passage, query = part.start + found // len(self._probes), found % len(self._probes)
+            wanted = self._terms[query]
+            counts = sum((column[:, None] == wanted).view(np.int8) for column in terms[passage].T)
+            is_real = 2 * (counts * self._weights[query]).sum(axis=1) >= self._least[query] * norms[passage, 0]
+            yield from zip(passage[is_real].tolist(), query[is_real].tolist(), cosines.take(found[is_real]).tolist())
+
+
 def passage_frequencies(docs: DataFrame) -> np.ndarray:
     """By term, how many passages of all texts hold it. In the place of the padding is the number of passages."""
 
@@ -119,9 +150,10 @@ def fit_latent_space(
 ) -> LatentSpace:
     """The ``rank`` leading right singular vectors of the passages of all ``docs`` and of ``queries``.
 
-    The two sides weigh the same in total, or the corpus would leave no direction for what sets the queries apart. The
-    columns are the terms of the queries and the corpus's most common ones, which bring in words used in the same
-    company, less the stop words. The corpus is read once, and once more for each of ``power_iterations``.
+    The two sides weigh the same in total, or the corpus would leave no direction for the queries. The columns are the
+    terms of the queries and the corpus's most common ones, which bring in words used in the same company, less the
+    stop words. Coordinates are not divided by the singular values, as that would hide a leak that has many copies.
+    The corpus is read once, and once more for each of ``power_iterations``.
     """
     idf = _term_weights(frequencies, queries)
     common = np.argsort(-frequencies, kind="stable")[:_COMMON_TERMS]
@@ -147,17 +179,17 @@ def fit_latent_space(
 def _term_weights(frequencies: np.ndarray, queries: Passages) -> np.ndarray:
     """Inverse passage frequencies, with 0 for padding and stop words.
 
-    A query's words may be common only because it has leaked widely. So a common word is not stopped if just one or
-    two queries use it, or if it is among the rarest third of a query passage; it then weighs as if barely common.
+    A query's words may be common only because it has leaked widely. So a common word that just one or two queries use
+    weighs as if it were barely common, and the rarest third of a query passage is never stopped.
     """
-    common = _STOP_WORD_SHARE * frequencies[0]
-    is_stopped, terms = frequencies > common, queries.terms()
+    common, terms, discounted = _STOP_WORD_SHARE * frequencies[0], queries.terms(), frequencies.copy()
     used, users = np.unique(np.unique(queries.text[:, None] * TERMS + terms) % TERMS, return_counts=True)
-    by_rarity = np.take_along_axis(terms, np.lexsort((frequencies[terms], terms == 0)), axis=1)
-    is_stopped[used[users <= 2]] = False
+    discounted[used[users <= 2]] = np.minimum(frequencies[used[users <= 2]], common)
+    is_stopped = discounted > common
+    by_rarity = np.take_along_axis(terms, np.lexsort((discounted[terms], terms == 0)), axis=1)
     is_stopped[by_rarity[3 * np.arange(PASSAGE_WORDS) < queries.size[:, None]]] = False
     is_stopped[0] = True
-    idf = np.log((2 + frequencies[0]) / (1 + np.minimum(frequencies, common)))
+    idf = np.log((2 + frequencies[0]) / (1 + discounted))
     return np.where(is_stopped, 0, idf).astype(np.float32)
 
 
