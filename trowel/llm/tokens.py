@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import batched, filterfalse, islice
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,9 @@ from trowel.llm.characters import utf8_texts
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 600_000
 _WORDS_AT_ONCE = 500
-_SPACING_PROBE = " The  cat's\that,\n\n12 34 \r\n(naïve) \v- x\f'll end. "
+_PROBE = " The  CAT's\that,\n\n12 34 \r\n(naïve) \v- x\f'll " + " ".join(ascii_letters + mark for mark in punctuation)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -49,60 +50,76 @@ class Encoder:
 class _TextTokenizer:
     """Hands each text to the library as it is."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def ids_of(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def __init__(self, definition: str):
+        self.library = _parse(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self.ids_of(text) for text in utf8_texts(texts)]
+        encoded = [_ids(self.library, text) for text in utf8_texts(texts)]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 
-class _WordTokenizer(_TextTokenizer):
-    """For a tokenizer that drops white space: a text's ids are those of its words, and most words were seen before."""
+class _WordTokenizer:
+    """Encodes each distinct word once, for a tokenizer that drops white space, ignores case and splits off punctuation.
+
+    A word of ASCII letters and closing punctuation is looked up as these two parts. The letters, in lower case, are
+    then already what the tokenizer's model expects, which saves the costly steps before it.
+    """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
-        # No word holds a line break, so as a token of its own it parts the words that are encoded in one call.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator = tokenizer.token_to_id("\n")
+    def __init__(self, definition: str):
+        self._whole = _parse(definition)
+        self._model_only = Tokenizer(self._whole.model)
+        for tokenizer in (self._whole, self._model_only):
+            # No word holds a line break, so as a token of its own it parts the words that are encoded in one call.
+            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
-        coded = words.flatten().dictionary_encode()
-        encoded = pa.array(self._lookup(utf8_texts(coded.dictionary)), pa.large_binary()).take(coded.indices)
-        _, bounds, values = encoded.buffers()
-        offsets = np.frombuffer(bounds, np.int64)[words.offsets.to_numpy()] // ID_TYPE.itemsize
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words, stems = coded.dictionary, pc.ascii_rtrim(coded.dictionary, punctuation)
+        is_plain = pc.ascii_is_alpha(stems)
+        heads = self._lookup(pc.if_else(is_plain, pc.ascii_lower(stems), words))
+        tails = self._lookup(pc.if_else(is_plain, pc.ascii_ltrim(words, ascii_letters), ""))
+        _, bounds, values = pc.binary_join_element_wise(heads, tails, b"").take(coded.indices).buffers()
+        offsets = np.frombuffer(bounds, np.int32)[split.offsets.to_numpy()].astype(np.int64) // ID_TYPE.itemsize
         return np.frombuffer(values or b"", ID_TYPE, offsets[-1]), offsets
 
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
+    def _lookup(self, parts: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             # Common words turn up early, so the older part is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            positions = missing[start : start + _WORDS_AT_ONCE]
-            ids = self.ids_of(b"".join(words[position] + b"\n" for position in positions))
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == self._separator) + 1) * ID_TYPE.itemsize
-            for position, (first, end) in zip(positions, pairwise([0, *ends.tolist()]), strict=True):
-                found[position] = self._known[words[position]] = raw[first : end - ID_TYPE.itemsize]
-        return found
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
+        coded = parts.dictionary_encode()
+        words = utf8_texts(coded.dictionary)
+        missing = list(filterfalse(self._known.__contains__, words))
+        self._learn(self._model_only, filter(bytes.isalpha, missing))
+        self._learn(self._whole, filterfalse(bytes.isalpha, missing))
+        return pa.array(list(map(self._known.get, words)), pa.binary()).take(coded.indices)
+
+    def _learn(self, tokenizer: Tokenizer, words: Iterator[bytes]) -> None:
+        for some in batched(words, _WORDS_AT_ONCE):
+            ids = _ids(tokenizer, b"\n".join(some))
+            raw, breaks = ids.tobytes(), np.flatnonzero(ids == tokenizer.token_to_id("\n")) * ID_TYPE.itemsize
+            spans = map(slice, [0, *(breaks + ID_TYPE.itemsize).tolist()], [*breaks.tolist(), None])
+            self._known.update(zip(some, map(raw.__getitem__, spans), strict=True))
+
+
+def _parse(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> _TextTokenizer:
+def _load(definition: str) -> _TextTokenizer | _WordTokenizer:
+    """Word by word, if that gives the same ids for a text that tries each shortcut and for every added token."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole = _TextTokenizer(tokenizer)
-    probe = _SPACING_PROBE.encode()
-    drops_spacing = np.array_equal(whole.ids_of(probe), np.concatenate([whole.ids_of(word) for word in probe.split()]))
-    has_phrases = any(token.content.split() != [token.content] for token in tokenizer.get_added_tokens_decoder().values())
-    return _WordTokenizer(tokenizer) if drops_spacing and not has_phrases else whole
+    by_text, by_word = _TextTokenizer(definition), _WordTokenizer(definition)
+    probes = pa.array([_PROBE, *(token.content for token in by_text.library.get_added_tokens_decoder().values())])
+    return by_word if np.array_equal(by_word.encode(probes)[0], by_text.encode(probes)[0]) else by_text
