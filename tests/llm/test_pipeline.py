@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, prose, table, with_clashing_columns
@@ -38,5 +39,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == kept[-1]
 
 
+@pytest.mark.parametrize(("stage", "rows_left"), [(0, 0), (1, 10), (2, 7), (3, 10), (4, 10)])
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, stage, rows_left):
+    folder = write_folder(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert len(corpus_pipeline.STAGES[stage][1](spark, docs, folder).collect()) == rows_left
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []

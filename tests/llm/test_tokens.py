@@ -183,10 +183,9 @@ class TestPacking:
             offsets, lengths = zip(*((row.offset, row.length) for row in rows))
             assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= 50
 
-    @pytest.mark.parametrize("length", ["0", "51", "INT(NULL)"])
-    def test_a_piece_that_cannot_be_placed_is_an_error(self, spark, length):
-        with pytest.raises(ValueError, match="from 1 to 50"):
-            pack_pieces(spark.sql(f"SELECT {length} AS length"), 50)
+    def test_a_piece_that_cannot_be_placed_stays_without_a_place(self, spark):
+        pieces = spark.sql("SELECT explode(array(0, 50, 51, NULL)) AS length")
+        assert sorted_rows(pack_pieces(pieces, 50)) == [(0, None, None), (50, 0, 0), (51, None, None), (None,) * 3]
 
     def test_no_rows_give_no_rows(self, spark):
         assert pack_pieces(cut_pieces(table(spark, []), tokenizer_file())).collect() == []

@@ -73,13 +73,11 @@ class OpenSequences:
 
 
 def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Placement]:
-    """Best-fit decreasing for ``counts[length]`` pieces of each length, which are numbered from 0, longest first.
+    """Best-fit decreasing for ``counts[length]`` pieces of lengths 1 to ``capacity``, numbered longest first.
 
     A sequence that has taken a piece is even tighter than before, so it takes all that fit before the next is used.
     Each length splits one run at most in three, so the plan's size depends on ``capacity`` and not on the counts.
     """
-    if not all(length is not None and 0 < length <= capacity for length in counts):
-        raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
     sequences, plan, opened, placed = OpenSequences(capacity), [], 0, 0
     for length in sorted(counts, reverse=True):
         left = counts[length]
@@ -131,12 +129,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Sequences are numbered from 0 and filled without gaps. Each row is a piece of its own, and its other columns come
-    along. Ties in length are broken by a hash of the row, so the result does not depend on partitioning. A null
-    ``length``, or one outside 1 to ``capacity``, raises a ValueError. No rows give no rows.
+    along. Ties in length are broken by a hash of the row, so the result does not depend on partitioning. A row whose
+    ``length`` is null or outside 1 to ``capacity`` has no place, and gets nulls. No rows give no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    usable = F.when(F.col("length").between(1, capacity), F.col("length"))
-    plan = plan_best_fit(dict(pieces.groupBy(usable).count().collect()), capacity)
+    pieces = pieces.drop("sequence_id", "offset")
+    hashable = [pieces[f"`{name}`"] for name, kind in pieces.dtypes if "map<" not in kind]
+    length = F.expr(f"IF(length BETWEEN 1 AND {capacity}, BIGINT(length), 0) AS length")
+    rows = stored(pieces.select(F.struct("*").alias("row"), length, F.xxhash64(*hashable).alias("draw")))
+    fitting = rows.where("length > 0")
+    plan = plan_best_fit(dict(fitting.groupBy("length").count().collect()), capacity)
     shared = pieces.sparkSession.sparkContext.broadcast(np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -153,7 +154,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             }
 
     schema = f"row struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
-    return map_batches(_numbered_by_length(pieces), place, schema).select("row.*", "sequence_id", "offset")
+    placed, unplaced = map_batches(_numbered_by_length(fitting), place, schema), rows.where("length = 0").select("row")
+    return placed.unionByName(unplaced, allowMissingColumns=True).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -171,10 +173,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_by_length(pieces: DataFrame) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and its ``number``, from 0, among the pieces of that length."""
-    hashable = [pieces[f"`{name}`"] for name, kind in pieces.dtypes if "map<" not in kind]
-    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), F.xxhash64(*hashable).alias("draw"))
+def _numbered_by_length(rows: DataFrame) -> DataFrame:
+    """Give each ``row`` its ``number``, from 0, among those of its ``length``, in an order that ``draw`` decides."""
     rows = rows.withColumn("part", F.pmod("draw", F.lit(_NUMBERING_PARTS)))
     parts = (
         rows.groupBy("length", "part")
