@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before it kept. Its result is written to the shared folder and read again,
 so a lost executor never costs more than a part of one stage.
+
+In every stage, texts of any length are read whole, a null ``doc_id`` is an id like any other, and no rows give no
+rows. All but the last return the columns that they were given, extra ones included.
 """
 
 from __future__ import annotations
@@ -20,12 +23,20 @@ from trowel.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them."""
+    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
+
+    Null and empty texts go, as do those without a letter and those that fit several languages equally. A document
+    with a null ``lang`` teaches nothing but is judged like the rest. Repeated rows stay or go together.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site lines. A wholly mirrored document stays as it is, so that the next stage keeps one copy."""
+    """Remove cross-site lines. A wholly mirrored document stays as it is, so that the next stage keeps one copy.
+
+    Every row stays, repeated or not, with ``n_chars`` corrected where lines went. Null and empty texts are unchanged,
+    and a null ``source`` is no site.
+    """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
     cleaned = F.col("original").withField("text", F.col("text")).withField("n_chars", length)
@@ -33,17 +44,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the smallest id, null last, and on a tie the smallest hash of the text; of repeated rows one stays. Null,
+    empty and blank texts are all one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy, quote or paraphrase an item of the benchmark."""
+    """Drop the documents that copy, quote or paraphrase an item of the benchmark.
+
+    Null and empty texts leak nothing and stay. Rows that share an id are judged apart; repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, their checksum, and its place in a training sequence."""
+    """Every piece of every document with its token ids, their checksum, and its place in a training sequence.
+
+    A null or empty text is one piece with just the end id. Repeated rows are each packed, and ties go by a hash.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
 
