@@ -1,4 +1,5 @@
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ def test_a_lookup_spreads_hot_and_null_keys_without_adaptive_execution(tuned):
     assert max(Counter(row.task for row in found).values()) < 1.2 * 9000 / 8
 
 
-def test_a_crowded_bucket_is_cut_into_tiles_that_hold_each_pair_once(spark):
-    entries = spark.range(101).selectExpr("id AS node", "IF(id < 100, 7L, 8L) AS bucket")
+@pytest.mark.parametrize(("crowd", "known"), [("INT(NULL)", 0), ("IF(id < 70, 1, NULL)", 70), ("id % 2", 0)])
+def test_a_large_bucket_is_cut_into_tiles_that_hold_each_unknown_pair_once(spark, crowd, known):
+    entries = spark.range(101).selectExpr("id AS node", "IF(id < 100, 7L, 8L) AS bucket", f"{crowd} AS crowd")
     tiles = tiled(entries, chunk_rows=10).collect()
     pairs = [
         frozenset((one.node, other.node))
@@ -32,7 +34,7 @@ def test_a_crowded_bucket_is_cut_into_tiles_that_hold_each_pair_once(spark):
         for other in tiles
         if one.tile == other.tile and (one.side < other.side or one.side == 0 and one.node < other.node)
     ]
-    assert len(pairs) == len(set(pairs)) == 100 * 99 // 2
+    assert len(pairs) == len(set(pairs)) == comb(100, 2) - comb(known, 2)
     assert max(Counter(row.tile for row in tiles).values()) < 40
 
 

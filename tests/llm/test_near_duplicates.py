@@ -102,6 +102,7 @@ class TestEmbeddings:
         centre, plane = draw.standard_normal(16), np.linalg.qr(draw.standard_normal((16, 2))).Q
         vectors = [*draw.standard_normal((150, 16)), *(centre + 0.12 * draw.standard_normal((90, 16))), *[centre] * 40]
         vectors += [plane @ [np.cos(angle), np.sin(angle)] * (1 + angle) for angle in np.arange(0, 3, 0.199)]
+        vectors += [*(centre + 0.01 * draw.standard_normal((70, 16))), *(-centre + 0.1 * draw.random((40, 16)))]
         ids = draw.permutation(len(vectors)).tolist()
         rows = [(vec_id, vector.tolist(), int(vec_id % 9 == 0)) for vec_id, vector in zip(ids, vectors)]
 
@@ -114,6 +115,13 @@ class TestEmbeddings:
         found = embedding_groups(table(spark, rows, VECTORS), chunk_rows=chunk_rows)
         assert sorted_rows(found) == sorted_rows(expected)
 
+    def test_a_third_of_all_vectors_can_be_near_copies_of_one(self, spark):
+        noise = "transform(sequence(1, 32), axis -> xxhash64(id, axis) / 1e19)"
+        embedding = f"IF(id % 3 = 0, transform({noise}, x -> 1 + x / 10), {noise}) AS embedding"
+        found = embedding_groups(spark.range(60_000).selectExpr("id AS vec_id", embedding), scope=None)
+        expected = [(0, True, 40_000), (19_999, False, 19_999), (19_999, True, 1)]
+        assert sorted_rows(found.groupBy("n_links", "kept").count()) == expected
+
     def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(self, spark):
         unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf]] * 2
         alone = [(number, vector, 1) for number, vector in enumerate(unusable)]

@@ -1,4 +1,4 @@
-"""From hash buckets to groups of near duplicates, however crowded a bucket is.
+"""From hash buckets to groups of near duplicates, however full a bucket is.
 
 A *node* stands for all exact copies of one thing. Nodes that share a bucket are compared inside a task, and only a
 spanning forest of their links leaves it, so no step has more rows than there are bucket entries.
@@ -28,14 +28,25 @@ def tiled(entries: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Deal ``entries`` (``bucket``, ``node``, ...) into tiles that hold each pair of a bucket exactly once.
 
     A bucket is cut into chunks of about ``chunk_rows``. A ``tile`` is one chunk (``side`` 0) or two (-1 and 1), so the
-    work of a crowded bucket spreads over the cluster and none of it is dropped. Lone entries have no tile.
+    work of a large bucket spreads over the cluster and none of it is dropped. Lone entries have no tile.
+
+    Entries may name a ``crowd``, whose members are known to be linked. Where a bucket has just one crowd, its members
+    are paired with the other entries only, so a crowd costs time in proportion to its size and not to its square.
     """
-    sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    crowd = "crowd" if "crowd" in entries.columns else "INT(NULL)"
+    counts = F.count("*").alias("size"), F.expr(f"IF(min({crowd}) = max({crowd}), count({crowd}), 0) AS insiders")
+    sizes = stored(entries.groupBy("bucket").agg(*counts).where("size > greatest(insiders, 1)"))
     return (
         lookup(entries, sizes, "bucket", "size", spread="node")
         .where("size IS NOT NULL")
-        .withColumn("chunks", F.expr(f"ceil(size / {chunk_rows})"))
-        .selectExpr("*", "pmod(xxhash64(node), chunks) AS own", "explode(sequence(0, chunks - 1)) AS partner")
+        .selectExpr(
+            "*",
+            f"{crowd} IS NOT NULL AND insiders > 0 AS is_inside",
+            f"ceil((size - insiders) / {chunk_rows}) AS outside",
+            f"outside + ceil(insiders / {chunk_rows}) AS chunks",
+            "IF(is_inside, outside + pmod(xxhash64(node), chunks - outside), pmod(xxhash64(node), outside)) AS own",
+        )
+        .selectExpr("*", "explode(sequence(0, IF(is_inside, outside, chunks) - 1)) AS partner")
         .selectExpr(
             *entries.columns,
             "least(own, partner) * chunks + greatest(own, partner) AS tile",

@@ -3,6 +3,9 @@
 On unit vectors a cosine of c is a distance of sqrt(2 - 2c). Each table projects a vector on some Gaussian directions
 and quantises the results, so that close vectors tend to get the same cells (Datar et al., "Locality-Sensitive Hashing
 Scheme Based on p-Stable Distributions", 2004). Only vectors that share all cells of some table are compared.
+
+A large share of a corpus can be one vector plus noise, and no hash parts those. But vectors within half the threshold
+angle of one centre are all linked to each other, so such a *crowd* is checked against its centre and then counted.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ MISS_RATE = 1e-5
 
 _CELL_WIDTH_IN_RADII = 4.0
 _VALUES_AT_ONCE = 1 << 19
+# Centres are looked for among about this many vectors. They only save work: the result is the same for any choice.
+_CROWD_SAMPLE = 2000
+_LEAST_CROWD_IN_SAMPLE = 20
 
 
 @dataclass(frozen=True)
@@ -85,14 +91,16 @@ def embedding_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashes = StableHashes.tuned(distinct.count(), min_cosine, miss_rate)
-    to_hash = distinct.select("node", "copies", "scope", "embedding")
-    schema = f"node long, copies long, embedding {dict(rows.dtypes)['embedding']}, buckets array<long>"
-    hashed = stored(map_batches(to_hash, partial(_with_buckets, hashes=hashes), schema))
+    count = distinct.count()
+    hashes, centres = StableHashes.tuned(count, min_cosine, miss_rate), _crowd_centres(distinct, count, min_cosine)
+    schema = f"node long, copies long, embedding {dict(rows.dtypes)['embedding']}, buckets array<long>, crowd int"
+    hash_rows = partial(_with_buckets, hashes=hashes, centres=centres, min_cosine=min_cosine)
+    hashed = stored(map_batches(distinct.select("node", "copies", "scope", "embedding"), hash_rows, schema))
 
     # Vectors join their entries only after the lone ones, which are most, have gone.
-    tiles = tiled(hashed.select("node", F.posexplode("buckets").alias("table", "bucket")), chunk_rows)
-    links = stored(linked(tiles.join(hashed, "node"), partial(_similar_once, min_cosine=min_cosine)))
+    tiles = tiled(hashed.select("node", "crowd", F.posexplode("buckets").alias("table", "bucket")), chunk_rows)
+    compared = linked(tiles.join(hashed.drop("crowd"), "node"), partial(_similar_once, min_cosine=min_cosine))
+    links = stored(compared.unionByName(_crowd_links(hashed)))
 
     degrees = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     nodes = with_group_first(distinct.select("node", "content", "first", "copies"), links).join(degrees, "node", "left")
@@ -141,25 +149,59 @@ def _unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values / np.sqrt(run_sums(values**2, offsets))[vector], offsets
 
 
-def _with_buckets(batches: Iterator[pa.RecordBatch], hashes: StableHashes) -> Iterator[Columns]:
+def _crowd_centres(distinct: DataFrame, count: int, min_cosine: float) -> list[tuple[int, np.ndarray]]:
+    """The scope and mean direction of each group of similar vectors that is well represented in a sample."""
+    drawn = distinct.where(f"pmod(content.high, {count // _CROWD_SAMPLE + 1}) = 0").limit(2 * _CROWD_SAMPLE)
+    centres = []
+    for sample in drawn.select("scope", "embedding").toArrow().combine_chunks().to_batches():
+        scopes, sizes = sample["scope"].to_numpy(), sample["embedding"].value_lengths().to_numpy()
+        for scope, size in set(zip(scopes.tolist(), sizes.tolist())):
+            left = _unit_vectors(sample["embedding"].filter((scopes == scope) & (sizes == size)))[0].reshape(-1, size)
+            while len(left) >= _LEAST_CROWD_IN_SAMPLE:
+                is_near = np.append(True, left[1:] @ left[0] >= min_cosine)
+                if is_near.sum() >= _LEAST_CROWD_IN_SAMPLE:
+                    total = left[is_near].sum(axis=0)
+                    centres.append((scope, total / np.linalg.norm(total)))
+                left = left[~is_near]
+    return centres
+
+
+def _crowd_links(hashed: DataFrame) -> DataFrame:
+    """Each member of a crowd is linked to all the others. The sample bounds the number of crowds."""
+    crowds = hashed.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("members"))
+    return hashed.join(F.broadcast(crowds), "crowd").selectExpr("node", "other", "members - copies AS neighbours")
+
+
+def _with_buckets(
+    batches: Iterator[pa.RecordBatch], hashes: StableHashes, centres: list[tuple[int, np.ndarray]], min_cosine: float
+) -> Iterator[Columns]:
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     for batch in batches:
         sizes = batch["embedding"].value_lengths().to_numpy()
         for size in np.unique(sizes).tolist():
             alike = batch.filter(sizes == size)
             for part in weight_slices(np.full(len(alike), size + hashes.tables * hashes.projections), _VALUES_AT_ONCE):
                 rows = alike[part]
-                units = _unit_vectors(rows["embedding"])[0].reshape(-1, size)
-                buckets = as_lists(hashes.buckets(units, rows["scope"].to_numpy()))
-                yield {name: rows[name] for name in ("node", "copies", "embedding")} | {"buckets": buckets}
+                units, scopes = _unit_vectors(rows["embedding"])[0].reshape(-1, size), rows["scope"].to_numpy()
+                crowds = np.full(len(rows), -1, np.int32)
+                for crowd, (scope, centre) in enumerate(centres):
+                    if len(centre) == size:
+                        crowds[(scopes == scope) & (units @ centre >= half_angle_cosine)] = crowd
+                yield {
+                    **{name: rows[name] for name in ("node", "copies", "embedding")},
+                    "buckets": as_lists(hashes.buckets(units, scopes)),
+                    "crowd": pa.array(crowds, mask=crowds < 0),
+                }
 
 
 def _similar_once(rows: pa.RecordBatch, min_cosine: float) -> PairFilter:
-    """Keep the similar pairs that met in no earlier table, so that links can be counted without being listed."""
+    """Keep the similar pairs that met in no earlier table or crowd, so that links are counted without a list."""
     units, offsets = _unit_vectors(rows["embedding"])
     sizes, table, buckets = np.diff(offsets), rows["table"].to_numpy(), as_matrix(rows["buckets"]).T.copy()
+    crowds = rows["crowd"].fill_null(-1).to_numpy()
 
     def keep(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_new = sizes[left] == sizes[right]
+        is_new = (sizes[left] == sizes[right]) & ((crowds[left] < 0) | (crowds[left] != crowds[right]))
         undecided, earlier = np.flatnonzero(is_new), 0
         while len(undecided := undecided[table[left[undecided]] > earlier]):
             met = buckets[earlier][left[undecided]] == buckets[earlier][right[undecided]]
