@@ -17,13 +17,14 @@ from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
 from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.ordering import ByScore, number_rows
-from trowel.operators.reshape import as_report, derive, zero_filled
+from trowel.operators.reshape import as_report, derive, stack, zero_filled
 from trowel.operators.series import block_sums, over_series, with_streak
 from trowel.plans.capacity.constraints import current_planning_grid, planning_population
-from trowel.plans.core.hierarchy import IS_UNIT_LEVEL, PLACE
+from trowel.plans.core.hierarchy import OWN_PLACE, PLACE, UNIT
 from trowel.plans.core.labour import weekly_labour
 from trowel.plans.scorecard.flows import FUNNEL, contract_totals
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
+from trowel.plans.scorecard.ranks import AREA_TOTALS, weekly_area
 from trowel.plans.scorecard.staffing import place_targets
 
 # The weekly figure behind each block sum.
@@ -117,22 +118,34 @@ def with_crew_alerts(grid: Grid, crewed: DataFrame) -> DataFrame:
     )
 
 
-def focus_lists(grid: Grid) -> DataFrame:
-    """The ``FOCUS_COLUMNS`` by place and complete ``week``: the units of each manager (or country) furthest behind on
-    area. They need only contracts and targets, so wider rows are joined to them and never go through the ranking."""
-    gaps = derive(
-        with_blocks(_weekly_output(_complete_weeks(grid))),
-        sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
-        full_gap=only_if(f"weeks_4w = {BLOCK_WEEKS}", "sqme_gap_4w"),
-    ).select(*PLACE, "manager", "week", "week_end", "sqme_gap_4w", "full_gap", "weakest_4w")
+def _focus_ranks(weeks: Grid) -> DataFrame:
+    """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block.
+
+    That takes several shuffles and needs only area and targets, so wider rows never go through it.
+    """
+    first, last = weeks.first_week.index, weeks.last_week.index
+    spine = weeks.units.selectExpr(*UNIT, "manager", "TRUE AS is_known", f"explode(sequence({first}, {last})) AS week")
+    units = (
+        stack(spine, weekly_area(weeks, planning_population(weeks.snapshot)))
+        .groupBy(*UNIT, "week")
+        .agg(*named(**AREA_TOTALS, manager="max(manager)", is_known="bool_or(is_known)"))
+        .where("is_known")
+    )
+    block = block_sums(UNIT, "week", {name: name for name in AREA_TOTALS}, BLOCK_WEEKS)
+    gap = only_if(f"week >= {first + BLOCK_WEEKS - 1}", f"{exact(block['sqme_target'])} - {exact(block['sqme_built'])}")
+    gaps = units.select("country", "manager", "week", *named(**OWN_PLACE, full_gap=gap))
     furthest_behind = ByScore("full_gap", "name", descending=True)
+    return number_rows(gaps, ["country", "manager", "week"], furthest_behind, "focus_rank").drop("manager")
+
+
+def with_focus(grid: Grid, rows: DataFrame) -> DataFrame:
+    """Add blocks and the focus list: each week, the units of each manager (or country) furthest behind on area."""
     listed = derive(
-        number_rows(gaps, ["country", "level", "manager", "week"], furthest_behind, "position"),
-        focus_rank=only_if(IS_UNIT_LEVEL, "position"),
+        with_blocks(rows.join(_focus_ranks(_complete_weeks(grid)), [*PLACE, "week"], "left")),
+        sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
         is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
     )
-    streaks = derive(with_streak(listed, PLACE, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
-    return streaks.select(*PLACE, "week", "week_end", *FOCUS_COLUMNS)
+    return derive(with_streak(listed, PLACE, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
 
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -151,5 +164,6 @@ def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     The list goes by the absolute gap in area over four complete weeks, so attention goes where most can be recovered.
     Branches, which have no manager, compete within their country.
     """
-    focus = focus_lists(current_planning_grid(spark, data_dir, today))
+    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
+    focus = with_focus(weeks, _weekly_output(weeks))
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

@@ -16,11 +16,11 @@ from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
     CREW_COLUMNS,
     FOCUS_COLUMNS,
-    focus_lists,
     with_block_week,
     with_blocks,
     with_crew_alerts,
     with_crews,
+    with_focus,
 )
 from trowel.plans.capacity.constraints import (
     CONSTRAINT_COLUMNS,
@@ -31,7 +31,7 @@ from trowel.plans.capacity.constraints import (
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
-from trowel.plans.core.hierarchy import PLACE, in_scope
+from trowel.plans.core.hierarchy import in_scope
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.plans.workers.pay import weekly_approvals
 from trowel.sources.snapshot import Snapshot
@@ -72,10 +72,9 @@ def planning_page(grid: Grid) -> DataFrame:
 
     The plan is lazy, so a reader's choice of rows and columns reaches the sources.
     """
-    rows = with_crew_alerts(grid, with_blocks(with_crews(grid, _own_figures(grid))))
-    joined = with_diagnosis(rows).join(focus_lists(grid).drop("week_end", "weakest_4w"), [*PLACE, "week"], "left")
+    rows = with_diagnosis(with_crew_alerts(grid, with_focus(grid, with_crews(grid, _own_figures(grid)))))
     carried = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS]
-    page = derive(with_sentences(joined), **_LABELS, **_BLOCK_SCORES)
+    page = derive(with_sentences(rows), **_LABELS, **_BLOCK_SCORES)
     own = [*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
     return as_report(page, [*own, *_LABELS, *carried, *_BLOCK_SCORES, *SENTENCE_COLUMNS])
 

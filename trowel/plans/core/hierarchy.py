@@ -19,7 +19,6 @@ from trowel.sources.snapshot import Snapshot, shared_plan
 
 UNIT = ["country", "unit"]
 PLACE = ["country", "level", "name"]
-IS_UNIT_LEVEL = "level IN ('territory', 'branch')"
 
 # The places that a unit belongs to. Branches have no district or manager, and so no row at those levels.
 OWN_PLACE = {"level": f"IF({IN_TERRITORY_COUNTRY}, 'territory', 'branch')", "name": "unit"}

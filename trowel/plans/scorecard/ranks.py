@@ -7,19 +7,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.functions.expressions import literal, named
+from trowel.functions.calendar import week_index
+from trowel.functions.expressions import literal, named, within
 from trowel.functions.numbers import exact_ratio
-from trowel.operators.joins import fill_gaps
 from trowel.operators.ordering import ByScore, number_rows
-from trowel.operators.reshape import fan_out
-from trowel.periods import QUARTER_KEY
-from trowel.plans.core.hierarchy import PLACE
-from trowel.plans.scorecard.events import counted_population
-from trowel.plans.scorecard.flows import contract_totals
+from trowel.operators.reshape import fan_out, stack
+from trowel.periods import QUARTER_KEY, WEEKS_IN_MONTH
+from trowel.plans.core.hierarchy import PLACE, UNIT, in_scope
+from trowel.plans.core.targets import monthly_targets
+from trowel.plans.scorecard.events import Population, counted_population, weekly_events
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
-from trowel.plans.scorecard.staffing import place_targets
 from trowel.sources.snapshot import Snapshot
 
+AREA_TOTALS = {"sqme_target": "sum(sqme_target)", "sqme_built": "coalesce(sum(sqme_built), 0)"}
+
+
+def weekly_area(grid: Grid, population: Population) -> DataFrame:
+    """Rows of ``sqme_built`` and of ``sqme_target`` by unit and week of ``grid``, still to be added up."""
+    weeks = f"explode(sequence({week_index('month')}, {week_index('month')} + {WEEKS_IN_MONTH - 1})) AS week"
+    rows = stack(
+        weekly_events(grid, population, ["built"]).selectExpr(*UNIT, "week", "scored_sqme AS sqme_built"),
+        monthly_targets(grid.snapshot).selectExpr(*UNIT, weeks, f"sqme_target * {1 / WEEKS_IN_MONTH} AS sqme_target"),
+    )
+    return in_scope(rows, country=grid.country).where(within("week", grid.first_week.index, grid.last_week.index))
+
 
 def area_ranks(grid: Grid) -> DataFrame:
     """Each place's rank among its peers, 1 being best, and its move since the previous period of the same shape.
@@ -27,10 +38,9 @@ def area_ranks(grid: Grid) -> DataFrame:
     Only territories, districts and branches with a positive area target compete. Ranks need nothing but the area
     built and its target, so that is all that is read for them, and callers join them to their wider rows.
     """
-    built = contract_totals(grid, counted_population(grid.snapshot), ["built"])
-    contenders = place_targets(grid).where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
-    attainment = f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment"
-    scored = fill_gaps(contenders, PLACE_PERIOD, built).selectExpr(*PLACE_PERIOD, attainment)
+    weekly = weekly_area(grid, counted_population(grid.snapshot)).groupBy(*UNIT, "week").agg(*named(**AREA_TOTALS))
+    contenders = grid.add_up(weekly).where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
+    scored = contenders.selectExpr(*PLACE_PERIOD, f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment")
     peers = ["country", "level", "month", "week_key"]
     ranked = number_rows(scored, peers, ByScore("attainment", "name", descending=True), "position")
 
