@@ -81,6 +81,13 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
     assert sorted_rows(flags.select("doc_id", "contaminated", "kind")) == expected
 
 
+def test_any_part_of_a_very_long_item_is_found(spark):
+    words = prose("book", 8000).split()
+    rows = [(start, hidden(start, words[start : start + 30])) for start in range(0, 7971, 797)] + [(-1, prose(1, 900))]
+    found = find_leaks(table(spark, rows), table(spark, [(1, " ".join(words)), (2, "la " * 5000)], BENCHMARK))
+    assert sorted(row.doc_id for row in found.collect()) == list(range(0, 7971, 797))
+
+
 def test_an_empty_side_means_no_leaks(spark):
     assert flag_contaminated(table(spark, []), table(spark, ITEMS, BENCHMARK)).collect() == []
     for items in ([], ODD_ITEMS[:2]):

@@ -1,7 +1,7 @@
 """Find the documents that leak a benchmark, word for word or paraphrased.
 
 Passages of the corpus and of the benchmark are placed in one latent semantic space. Wherever two are close by cosine,
-the stretch of the document around them is aligned with the whole benchmark item, and is a leak if it is:
+the stretch of the document around them is aligned with the benchmark item, and is a leak if it is:
 
 * a **copy**: the longest common subsequence covers ``copy_share`` of the item's words;
 * a **paraphrase**: it covers ``paraphrase_share`` of them, and the item's answer is there as well; or
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ from trowel.operators.joins import broadcast_if_few
 # The benchmark is searched in blocks of about this much text, each broadcast with a latent space of its own.
 BLOCK_BYTES = 100_000
 
+# Longer items are searched as overlapping sections, which bounds a block and the cost of an alignment.
+_SECTION_CHARACTERS = 4000
+_SECTION_OVERLAP = 400
+
 _MATCHES = """document struct<doc_id: long, digest: long>, item_id long, kind string, cosine double, overlap double,
     longest_run int, has_answer boolean"""
 
@@ -60,7 +65,8 @@ def find_leaks(
     item; an item without an answer is taken to end in it, and its last quarter stands in. Words are runs of letters
     and digits in any case. Null and empty texts match nothing, nor do items shorter than ``rules.min_item_words``.
     Rows with the same id and text are one document, and rows with one ``item_id`` one item. Null ids are reported as
-    null, other columns are ignored, and if either table is empty so is the result.
+    null, other columns are ignored, and if either table is empty so is the result. An item of several pages leaks if
+    any section of it does, and the evidence is that section's.
     """
     matches = _matches(docs, benchmark, answer, rules, block_bytes)
     return matches.select("document.doc_id", *matches.columns[1:])
@@ -130,21 +136,23 @@ class _Block:
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
-            words, found = words_of(rows["text"]), []
-            for (text, item, start), cosine in self._candidates(Passages(words)).items():
-                if evidence := self._check(words.hashes[words.offsets[text] : words.offsets[text + 1]], item, start):
-                    found.append({"text": text, "item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence})
-            if found:
-                columns = {name: [match[name] for match in found] for name in found[0]}
-                yield {"document": rows["document"].take(columns.pop("text")), **columns}
-
-    def _candidates(self, passages: Passages) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, item and word at which the item would start, where it is high enough."""
+            words, found = words_of(rows["text"]), {}
+            for (text, item, start), cosine in self._candidates(Passages(words)):
+                known = found.get((text, item), {"overlap": 0})["overlap"]
+                hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+                if known < 1 and (evidence := self._check(hashes, item, start)) and evidence["overlap"] > known:
+                    found[text, item] = {"item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence}
+            if matches := list(found.values()):
+                columns = {name: [match[name] for match in matches] for name in matches[0]}
+                yield {"document": rows["document"].take([text for text, _ in found]), **columns}
+
+    def _candidates(self, passages: Passages) -> list[tuple[tuple[int, int, int], float]]:
+        """Each text, item and word at which the item would start, with the best cosine there; the closest first."""
         found = {}
         for ours, theirs, cosine in self.index.near(passages):
             key = passages.text[ours], self.passages.text[theirs], passages.start[ours] - self.passages.start[theirs]
             found[key] = max(cosine, found.get(key, 0))
-        return found
+        return sorted(found.items(), key=itemgetter(1), reverse=True)
 
     def _check(self, text: np.ndarray, item: int, start: int) -> Columns | None:
         rules, wanted = self.rules, self.words.hashes[self.words.offsets[item] : self.words.offsets[item + 1]].tolist()
@@ -170,11 +178,17 @@ class _Block:
 
 
 def _benchmark_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, a block at a time. A block's size is under ``block_bytes`` plus that of its last item."""
-    answers = (F.col(answer) if answer else F.lit(None)).cast("string")
+    """The distinct items, a block at a time. A block's size is under ``block_bytes`` plus that of one section."""
+    answers, step = (F.col(answer) if answer else F.lit(None)).cast("string"), _SECTION_CHARACTERS - _SECTION_OVERLAP
     items = (
         benchmark.select(F.col("item_id").cast("long"), F.concat_ws(" ", "text", answers), answers)
-        .toDF("item_id", "text", "answer")
+        .toDF("item_id", "whole", "answer")
+        .selectExpr("*", f"explode(sequence(1, greatest(length(whole) - {_SECTION_OVERLAP}, 1), {step})) AS start")
+        .selectExpr(
+            "item_id",
+            f"substr(whole, start, {_SECTION_CHARACTERS}) AS text",
+            f"IF(start + {_SECTION_CHARACTERS} > length(whole), right(answer, {_SECTION_CHARACTERS}), NULL) AS answer",
+        )
         .distinct()
         .selectExpr("*", "octet_length(text) + 1 AS size", "xxhash64(item_id, text) AS draw")
     )
