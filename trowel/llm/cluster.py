@@ -63,7 +63,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Columns], schema: str) ->
 def identity(row: str | None = None) -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. Pass ``row`` if they are inside a struct."""
     prefix = f"{row}." if row else ""
-    return F.struct(F.col(f"{prefix}doc_id").cast("long").alias("doc_id"), F.xxhash64(f"{prefix}text").alias("digest"))
+    # This is the type that it has when read back, so a join with a stored step needs no cast and no further shuffle.
+    return F.struct(f"{prefix}doc_id", F.xxhash64(f"{prefix}text")).cast("struct<doc_id: long, digest: long>")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str) -> DataFrame:
