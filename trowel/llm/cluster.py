@@ -15,7 +15,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,7 +32,8 @@ MAX_HOT_KEYS = 20_000
 COLD_KEY_ROWS = 500
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SLAB_VALUES = 1 << 15
+_SLAB_VALUES = 1 << 13
+_TASKS_PER_SUBTOTAL = 1024
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -118,9 +119,10 @@ def per_text(spark: SparkSession, function: Callable[[pa.Array], Columns], schem
 def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of an array over all texts. ``add(total, texts)`` adds the share of some texts in place.
 
-    Each task's array is cut into slabs that are summed after a shuffle, so only one array is ever collected.
+    Each task's array is cut into slabs. These are summed over groups of tasks and then over the groups, so no task
+    hears from all the others and only one array is ever collected.
     """
-    schema = "start long, slab binary"
+    schema = "start long, task long, slab binary"
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape)
@@ -130,18 +132,19 @@ def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None],
         for start in range(0, total.size, _SLAB_VALUES):
             slab = total.ravel()[start : start + _SLAB_VALUES]
             if slab.any():
-                yield {"start": [start], "slab": [slab.tobytes()]}
+                yield {"start": [start], "task": [TaskContext.get().partitionId()], "slab": [slab.tobytes()]}
 
-    def final_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         slabs = {}
         for batch in batches:
             for start, slab in zip(batch["start"].to_pylist(), batch["slab"].to_pylist()):
                 slabs[start] = slabs.get(start, 0) + np.frombuffer(slab)
-        yield {"start": list(slabs), "slab": [slab.tobytes() for slab in slabs.values()]}
+        yield {"start": list(slabs), "task": [0] * len(slabs), "slab": [slab.tobytes() for slab in slabs.values()]}
 
     partials = map_batches(docs.select("text"), partial_sums, schema)
+    subtotals = map_batches(partials.repartition("start", F.expr(f"task DIV {_TASKS_PER_SUBTOTAL}")), merged, schema)
     total = np.zeros(shape)
-    for start, slab in map_batches(partials.repartition("start"), final_sums, schema).collect():
+    for start, _, slab in map_batches(subtotals.repartition("start"), merged, schema).collect():
         total.ravel()[start : start + _SLAB_VALUES] = np.frombuffer(slab)
     return total
 
