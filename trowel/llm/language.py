@@ -27,6 +27,7 @@ MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 
 _TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 15.0)
+_SHORT_TEXT_SYMBOLS = 100
 _GRAMS_HELD_IN_TASK = 1_000_000
 _IS_CALIBRATING = "pmod(xxhash64(text), 10) = 0"
 # Cross-entropies are never taken to vary by less than this many bits, however alike a few calibration texts are.
@@ -187,7 +188,8 @@ def _calibrate(
     spread = np.fmax(spread, _LEAST_SPREAD)
     gap = np.maximum(np.nan_to_num(foreign, nan=SYMBOL_BITS) - own, 6 * spread)
 
-    # A few labels are wrong, and the floor keeps those from deciding the temperature.
+    # A long text is in doubt only if it mixes languages, so short ones decide. The floor allows for wrong labels.
+    short = scored.where(f"length <= {_SHORT_TEXT_SYMBOLS}")
     posterior = "1 / aggregate(entropies, 0D, (odds, bits) -> odds + pow(2, (entropies[truth] - bits) * length / {}))"
-    losses = scored.selectExpr(*(f"sum(-ln(1e-3 + {posterior.format(each)}))" for each in _TEMPERATURES)).first()
+    losses = short.selectExpr(*(f"sum(-ln(1e-3 + {posterior.format(each)}))" for each in _TEMPERATURES)).first()
     return own + gap / 2, gap / spread**2, _TEMPERATURES[int(np.argmin([loss or 0 for loss in losses]))]
