@@ -174,12 +174,13 @@ def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], size: int
         _paragraphs(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0))
         .where(F.length("paragraph") <= _BACKGROUND_CHARACTERS)
         .select("paragraph")
+        .distinct()
         .orderBy(F.xxhash64("paragraph"))
         .limit(size)
     )
     templates = [row.pairs for row in _templates(docs, notices).collect()]
     wanted = F.from_json(F.lit(str(templates)), "array<array<long>>")
-    sample = stored(_with_grams(drawn))
+    sample = stored(_with_grams(stored(drawn)))
     return sample.where(F.forall(wanted, lambda pairs: 3 * F.size(F.array_intersect(pairs, "pairs")) < F.size(pairs)))
 
 
