@@ -8,10 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_text, with_clashing_columns
-from trowel.llm import queries
+from tests.results import stored_plans
+from trowel.llm import decontamination, queries
 from trowel.llm.characters import words_of
 from trowel.llm.decontamination import common_run, common_subsequence, drop_contaminated, find_leaks, flag_contaminated
-from trowel.llm.latent import CosineSearch, Passages, fit_latent_space, passage_frequencies
+from trowel.llm.latent import CosineSearch, Passages, fit_latent_spaces, passage_frequencies
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 # Made-up benchmark items of 16 to 74 words.
@@ -54,10 +55,29 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, plant
     assert sorted_rows(found.select("doc_id", "item_id", "kind")) == sorted_rows(leaks)
 
 
+def test_many_blocks_share_few_searches_of_the_corpus(spark):
+    docs = table(spark, [(item, hidden(item, text.split())) for item, text in ITEMS] + [(-1, prose(1, 900))])
+    block_bytes = sum(len(text) + 1 for _, text in ITEMS) // (decontamination.BLOCKS_PER_PASS + 2)
+    with stored_plans(spark) as steps:
+        found = find_leaks(docs, table(spark, ITEMS, BENCHMARK), block_bytes=block_bytes)
+    assert sorted_rows(found.select("doc_id", "item_id")) == sorted_rows((item, item) for item, _ in ITEMS)
+    assert sum("MapInArrow" in step for step in steps) == 2
+
+
+def test_spaces_fitted_in_one_pass_equal_those_fitted_alone(spark):
+    docs = table(spark, [(seed, prose(seed, 90)) for seed in range(40)])
+    frequencies, texts = passage_frequencies(docs), [text for _, text in ITEMS]
+    query_sets = [Passages(words_of(pa.array(part))) for part in (texts[:2], texts[2:])]
+    for together, items in zip(fit_latent_spaces(docs, frequencies, query_sets, rank=10), query_sets, strict=True):
+        (alone,) = fit_latent_spaces(docs, frequencies, [items], rank=10)
+        np.testing.assert_allclose(np.abs(together.basis), np.abs(alone.basis), atol=1e-4)
+
+
 def test_an_item_of_common_words_does_not_make_every_passage_a_candidate_for_the_others(spark):
     texts, plain = [prose(seed, 600) for seed in range(200)], "ka ki ko mu ne ta shi ra yo n " * 3
     docs, items = table(spark, list(enumerate(texts))), Passages(words_of(pa.array([plain, *dict(ITEMS).values()])))
-    search = CosineSearch(fit_latent_space(docs, passage_frequencies(docs), items, rank=48), items, min_cosine=0.25)
+    (space,) = fit_latent_spaces(docs, passage_frequencies(docs), [items], rank=48)
+    search = CosineSearch(space, items, min_cosine=0.25)
     corpus = Passages(words_of(pa.array(texts)))
     assert sum(items.text[query] > 0 for _, query, _ in search.near(corpus)) < 0.002 * len(corpus) * len(items)
 
@@ -99,7 +119,7 @@ def test_the_randomised_basis_holds_nearly_what_the_exact_one_does(spark):
     texts = [prose(seed, 90, lang) for seed in range(40) for lang in ("ka", "or")]
     docs = table(spark, list(enumerate(texts)))
     corpus, items = (Passages(words_of(pa.array(part))) for part in (texts, [text for _, text in ITEMS[:8]]))
-    space = fit_latent_space(docs, passage_frequencies(docs), items, rank=10, power_iterations=2)
+    (space,) = fit_latent_spaces(docs, passage_frequencies(docs), [items], rank=10, power_iterations=2)
 
     def dense(passages: Passages) -> np.ndarray:
         matrix, terms = np.zeros((len(passages), len(space.basis))), passages.terms()

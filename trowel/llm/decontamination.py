@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import itemgetter
 
 import numpy as np
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from trowel.llm.arrays import byte_slices
 from trowel.llm.characters import Words, words_of
 from trowel.llm.cluster import Columns, identity, literal_table, map_batches, stored
-from trowel.llm.latent import PASSAGE_WORDS, STRIDE, CosineSearch, Passages, fit_latent_space, passage_frequencies
+from trowel.llm.latent import PASSAGE_WORDS, STRIDE, CosineSearch, Passages, fit_latent_spaces, passage_frequencies
 from trowel.operators.joins import broadcast_if_few
 
 # The benchmark is searched in blocks of about this much text, each broadcast with a latent space of its own.
 BLOCK_BYTES = 100_000
+# This many blocks share their two passes over the corpus. A task holds about 30 MB for each.
+BLOCKS_PER_PASS = 6
 
 # Longer items are searched as overlapping sections, which bounds a block and the cost of an alignment.
 _SECTION_CHARACTERS = 4000
@@ -134,17 +137,17 @@ class _Block:
     index: CosineSearch
     rules: LeakRules
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
-            words, found = words_of(rows["text"]), {}
-            for (text, item, start), cosine in self._candidates(Passages(words)):
-                known = found.get((text, item), {"overlap": 0})["overlap"]
-                hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-                if known < 1 and (evidence := self._check(hashes, item, start)) and evidence["overlap"] > known:
-                    found[text, item] = {"item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence}
-            if matches := list(found.values()):
-                columns = {name: [match[name] for match in matches] for name in matches[0]}
-                yield {"document": rows["document"].take([text for text, _ in found]), **columns}
+    def search(self, documents: pa.Array, words: Words, passages: Passages) -> Iterator[Columns]:
+        """The leaks of these items in some ``documents``, whose texts have been cut into ``words`` and ``passages``."""
+        found = {}
+        for (text, item, start), cosine in self._candidates(passages):
+            known = found.get((text, item), {"overlap": 0})["overlap"]
+            hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            if known < 1 and (evidence := self._check(hashes, item, start)) and evidence["overlap"] > known:
+                found[text, item] = {"item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence}
+        if matches := list(found.values()):
+            columns = {name: [match[name] for match in matches] for name in matches[0]}
+            yield {"document": documents.take([text for text, _ in found]), **columns}
 
     def _candidates(self, passages: Passages) -> list[tuple[tuple[int, int, int], float]]:
         """Each text, item and word at which the item would start, with the best cosine there; the closest first."""
@@ -208,14 +211,9 @@ def _matches(
 ) -> DataFrame:
     corpus = docs.select(identity().alias("document"), "text")
     frequencies, found = passage_frequencies(corpus), [literal_table(docs.sparkSession, [], _MATCHES)]
-    for items in _benchmark_blocks(benchmark, answer, block_bytes):
-        words = words_of(items["text"])
-        if passages := Passages(words):
-            given, closing = np.diff(words_of(items["answer"]).offsets), -(-np.diff(words.offsets) // 4)
-            space = fit_latent_space(corpus, frequencies, passages, rules.rank)
-            index = CosineSearch(space, passages, rules.min_cosine)
-            block = _Block(items["item_id"].to_pylist(), words, np.where(given, given, closing), passages, index, rules)
-            found.append(_search(corpus, block))
+    blocks = _benchmark_blocks(benchmark, answer, block_bytes)
+    for some in batched((items for items in blocks if words_of(items["text"]).hashes.size), BLOCKS_PER_PASS):
+        found.append(_search(corpus, _indexed(some, corpus, frequencies, rules)))
     evidence = F.struct("overlap", "longest_run", "has_answer", "cosine", "kind")
     return (
         reduce(DataFrame.unionByName, found)
@@ -225,8 +223,28 @@ def _matches(
     )
 
 
-def _search(corpus: DataFrame, block: _Block) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast(block)
-    matches = stored(map_batches(corpus, lambda batches: shared.value.search(batches), _MATCHES))
+def _indexed(
+    item_sets: Sequence[pa.RecordBatch], corpus: DataFrame, frequencies: np.ndarray, rules: LeakRules
+) -> list[_Block]:
+    word_sets, blocks = [words_of(items["text"]) for items in item_sets], []
+    query_sets = list(map(Passages, word_sets))
+    spaces = fit_latent_spaces(corpus, frequencies, query_sets, rules.rank)
+    for items, words, queries, space in zip(item_sets, word_sets, query_sets, spaces):
+        given, closing = np.diff(words_of(items["answer"]).offsets), -(-np.diff(words.offsets) // 4)
+        answer_sizes, index = np.where(given, given, closing), CosineSearch(space, queries, rules.min_cosine)
+        blocks.append(_Block(items["item_id"].to_pylist(), words, answer_sizes, queries, index, rules))
+    return blocks
+
+
+def _search(corpus: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
+    shared = corpus.sparkSession.sparkContext.broadcast(blocks)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
+            passages = Passages(words := words_of(rows["text"]))
+            for block in shared.value:
+                yield from block.search(rows["document"], words, passages)
+
+    matches = stored(map_batches(corpus, search, _MATCHES))
     shared.destroy()
     return matches

@@ -7,8 +7,9 @@ of Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,7 @@ class Passages:
         """A row of terms for each passage."""
         return np.hstack([self.strides[:-1], self.strides[1:]]).take(self.first_stride, axis=0)
 
+    @cached_property
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of counts: passage, term and count of each entry."""
         terms = np.sort(self.terms()).ravel()
@@ -62,7 +64,7 @@ class Passages:
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector, over all its terms, as a column; 1 if it has none."""
-        passage, terms, counts = self.term_counts()
+        passage, terms, counts = self.term_counts
         squares = np.bincount(passage, (counts * idf.take(terms)) ** 2)
         return np.sqrt(np.where(squares > 0, squares, 1.0), dtype=np.float32)[:, None]
 
@@ -138,42 +140,56 @@ def passage_frequencies(docs: DataFrame) -> np.ndarray:
 
     def add(total: np.ndarray, texts: pa.Array) -> None:
         passages = Passages(words_of(texts))
-        terms = passages.term_counts()[1]
+        terms = passages.term_counts[1]
         np.add.at(total, terms[terms > 0], 1.0)
         total[0] += len(passages)
 
     return sum_over_texts(docs, add, (TERMS,))
 
 
-def fit_latent_space(
-    docs: DataFrame, frequencies: np.ndarray, queries: Passages, rank: int, power_iterations: int = 0, seed: int = 0
-) -> LatentSpace:
-    """The ``rank`` leading right singular vectors of the passages of all ``docs`` and of ``queries``.
+def fit_latent_spaces(
+    docs: DataFrame,
+    frequencies: np.ndarray,
+    query_sets: Sequence[Passages],
+    rank: int,
+    power_iterations: int = 0,
+    seed: int = 0,
+) -> list[LatentSpace]:
+    """For each set of queries, the ``rank`` leading right singular vectors of its passages and those of all ``docs``.
 
     The two sides weigh the same in total, or the corpus would leave no direction for the queries. The columns are the
     terms of the queries and the corpus's most common ones, which bring in words used in the same company, less the
     stop words. Coordinates are not divided by the singular values, as that would hide a leak that has many copies.
-    The corpus is read once, and once more for each of ``power_iterations``.
+    The corpus is read once for all the sets, and once more for each of ``power_iterations``.
     """
-    idf = _term_weights(frequencies, queries)
     common = np.argsort(-frequencies, kind="stable")[:_COMMON_TERMS]
-    terms = np.union1d(common[frequencies[common] > 0], queries.strides)
+    blanks = [_blank_space(frequencies, common[frequencies[common] > 0], queries) for queries in query_sets]
+    sketches = [np.random.default_rng(seed).standard_normal((len(each.basis), rank + _OVERSAMPLING)) for each in blanks]
+    for _ in range(power_iterations + 1):
+        probes = [np.linalg.qr(sketch).Q for sketch in sketches]
+        products = _mean_gram_products(docs, list(map(_spanned, blanks, probes)), max(frequencies[0], 1), query_sets)
+        sketches = [product * blank.basis for product, blank in zip(products, blanks)]
+    return [_spanned(blank, axes[:, :rank]) for blank, axes in zip(blanks, map(_singular_vectors, probes, sketches))]
+
+
+def _blank_space(frequencies: np.ndarray, common: np.ndarray, queries: Passages) -> LatentSpace:
+    """A space that has its terms but no directions yet: its basis is the one column of their weights."""
+    idf, terms = _term_weights(frequencies, queries), np.union1d(common, queries.strides)
     terms = np.append(0, terms[idf[terms] > 0])
     column = np.zeros(TERMS, np.int32)
     column[terms] = np.arange(len(terms))
-    weights, n_passages = idf[terms, None], max(frequencies[0], 1)
-    usual_norm = float(np.sqrt(frequencies @ idf**2 / n_passages))
+    return LatentSpace(idf, float(np.sqrt(frequencies @ idf**2 / max(frequencies[0], 1))), column, idf[terms, None])
 
-    sketch = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(power_iterations + 1):
-        probe = np.linalg.qr(sketch).Q
-        space = LatentSpace(idf, usual_norm, column, (probe * weights).astype(np.float32))
-        sketch = _mean_gram_product(docs, space, n_passages, queries) * weights
 
+def _spanned(blank: LatentSpace, directions: np.ndarray) -> LatentSpace:
+    return replace(blank, basis=np.ascontiguousarray(directions * blank.basis, np.float32))
+
+
+def _singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Those of A, strongest first, given the orthonormal ``probe`` and ``sketch``, which is AᵀA times it."""
     strengths, axes = np.linalg.eigh(probe.T @ sketch)
     is_real = strengths > strengths[-1] * 1e-6
-    singular = np.linalg.svd(sketch @ (axes[:, is_real] / np.sqrt(strengths[is_real])), full_matrices=False).U
-    return replace(space, basis=np.ascontiguousarray(singular[:, :rank] * weights, np.float32))
+    return np.linalg.svd(sketch @ (axes[:, is_real] / np.sqrt(strengths[is_real])), full_matrices=False).U
 
 
 def _term_weights(frequencies: np.ndarray, queries: Passages) -> np.ndarray:
@@ -209,14 +225,25 @@ def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: n
         target[into[starts]] += sums
 
 
-def _mean_gram_product(docs: DataFrame, space: LatentSpace, n_passages: float, queries: Passages) -> np.ndarray:
-    shared = docs.sparkSession.sparkContext.broadcast(space)
+def _mean_gram_products(
+    docs: DataFrame, spaces: Sequence[LatentSpace], n_passages: float, query_sets: Sequence[Passages]
+) -> list[np.ndarray]:
+    """The products of all spaces lie end to end in one array, so that the texts are read and cut only once."""
+    shared, shapes = docs.sparkSession.sparkContext.broadcast(spaces), [space.basis.shape for space in spaces]
+    offsets = offsets_of([space.basis.size for space in spaces])
+
+    def by_space(total: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(total, offsets[1:-1]), shapes)]
 
     def add(total: np.ndarray, texts: pa.Array) -> None:
-        shared.value.add_gram_product(total, Passages(words_of(texts)))
+        passages = Passages(words_of(texts))
+        for space, product in zip(shared.value, by_space(total)):
+            space.add_gram_product(product, passages)
 
-    of_queries = np.zeros(space.basis.shape)
-    space.add_gram_product(of_queries, queries)
-    of_corpus = sum_over_texts(docs, add, space.basis.shape)
+    products = by_space(sum_over_texts(docs, add, (offsets[-1],)) / n_passages)
     shared.destroy()
-    return of_corpus / n_passages + of_queries / len(queries)
+    for space, queries, product in zip(spaces, query_sets, products):
+        of_queries = np.zeros(product.shape)
+        space.add_gram_product(of_queries, queries)
+        product += of_queries / len(queries)
+    return products
