@@ -78,11 +78,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     values = F.struct(*(column for column in table.columns if column != key))
     total = table.agg(F.sum(weight)).first()[0] or 0
     hot = table.where(F.col(weight) > max(total / MAX_HOT_KEYS, COLD_KEY_ROWS)).select(key, values.alias("_hot"))
-    cold = table.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
+    # One bit of the key costs the shuffle next to nothing, whereas a constant would be optimised out of the join keys.
+    unsalted = F.xxhash64(key).bitwiseAND(1)
+    cold = table.select(key, unsalted.alias("_route"), values.alias("_cold"))
     is_settled = F.col("_hot").isNotNull() | F.col(key).isNull()
     return (
         rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_route", F.when(is_settled, F.xxhash64(key, spread)).otherwise(F.xxhash64(key)))
+        .withColumn("_route", F.when(is_settled, F.xxhash64(key, spread)).otherwise(unsalted))
         .join(cold, [key, "_route"], "left")
         .withColumn("_found", F.coalesce("_hot", "_cold"))
         .select(*rows.columns, "_found.*")
