@@ -145,3 +145,11 @@ class TestEmbeddings:
     def test_the_query_matches_its_statement(self, spark, sample_dir):
         expected = stated("similar_vector_groups", sample_dir, "embeddings")
         assert sorted_rows(queries.embedding_dedup(spark, sample_dir)) == expected
+
+
+def test_unrelated_vectors_seldom_share_a_bucket():
+    units = np.random.default_rng(3).standard_normal((8000, 256))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    buckets = StableHashes.tuned(len(units), 0.98, 1e-5).buckets(units, np.zeros(len(units), np.int64))
+    sizes = np.unique(buckets, return_counts=True)[1]
+    assert sizes[sizes > 1].sum() < 0.06 * buckets.size

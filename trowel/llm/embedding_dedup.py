@@ -28,6 +28,8 @@ MIN_COSINE = 0.98
 MISS_RATE = 1e-5
 
 _CELL_WIDTH_IN_RADII = 4.0
+# A lone entry is shuffled as a few numbers, but one with company takes its whole vector along.
+_STRANGERS_PER_BUCKET = 0.05
 _VALUES_AT_ONCE = 1 << 19
 # Centres are looked for among about this many vectors. They only save work: the result is the same for any choice.
 _CROWD_SAMPLE = 2000
@@ -45,11 +47,11 @@ class StableHashes:
 
     @classmethod
     def tuned(cls, vectors: int, min_cosine: float, miss_rate: float) -> StableHashes:
-        """Enough projections that a vector shares a bucket with under one unrelated one, however many there are; then
+        """Enough projections that a vector seldom shares a bucket with any of so many unrelated ``vectors``; then
         enough tables that a pair right at the threshold is missed with probability ``miss_rate``."""
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = _CELL_WIDTH_IN_RADII * radius
-        projections = math.ceil(math.log(max(vectors, 100)) / -math.log(_same_cell(math.sqrt(2), width)))
+        projections = math.ceil(math.log(_STRANGERS_PER_BUCKET / max(vectors, 100), _same_cell(math.sqrt(2), width)))
         tables = math.ceil(math.log(miss_rate) / math.log1p(-(_same_cell(radius, width) ** projections)))
         return cls(tables, projections, width)
 
@@ -91,8 +93,8 @@ def embedding_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    count = distinct.count()
-    hashes, centres = StableHashes.tuned(count, min_cosine, miss_rate), _crowd_centres(distinct, count, min_cosine)
+    count, largest = distinct.groupBy("scope").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    hashes, centres = StableHashes.tuned(largest, min_cosine, miss_rate), _crowd_centres(distinct, count, min_cosine)
     schema = f"node long, copies long, embedding {dict(rows.dtypes)['embedding']}, buckets array<long>, crowd int"
     hash_rows = partial(_with_buckets, hashes=hashes, centres=centres, min_cosine=min_cosine)
     hashed = stored(map_batches(distinct.select("node", "copies", "scope", "embedding"), hash_rows, schema))
