@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from string import ascii_lowercase
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_te
 from trowel.llm import queries
 from trowel.llm.kneser_ney import ORDER, SYMBOLS, CharacterModel, character_grams, cross_entropies
 from trowel.llm.language import drop_unidentified, fit_languages, identify_languages
+from trowel.llm.sharded_models import ShardReader, fit_models
 
 LEARNED = ["ka", "le", "or"]
 TRAINING = [(seed, prose(seed, 60, lang), lang) for lang in LEARNED for seed in range(60)]
@@ -86,9 +88,40 @@ def test_languages_that_tie_are_rejected_under_the_first_name(spark):
     assert (found.lang_pred, round(found.score, 2), found.rejected) == ("a", 0.33, True)
 
 
-def test_models_stay_within_their_budget(spark):
-    small = fit_languages(table(spark, TRAINING), max_grams=600)
-    assert all(50 < len(model.levels[-1].grams) <= 200 for model in small.models)
+def test_a_large_language_keeps_every_gram_beside_many_stray_labels(spark):
+    # A made-up language of random letters, in which most n-grams are rare.
+    texts = ["".join(random.Random(seed).choices(ascii_lowercase + " ", k=1000)) for seed in range(41)]
+    rows = [(number, text, "large") for number, text in enumerate(texts)]
+    strays = [(-number, "жук", f"stray {number}") for number in range(1, 100)]
+    found = identify_languages(table(spark, rows), fit_languages(table(spark, rows[1:] + strays)))
+    expected, _ = cross_entropies([model_of(*texts[1:])], pa.array(texts))
+    assert [row.cross_entropy for row in found.orderBy("doc_id").collect()] == pytest.approx(expected[:, 0], rel=1e-12)
+
+
+@pytest.mark.parametrize("shard_grams", [7, 100_000])
+def test_sharded_models_and_drafts_equal_those_fitted_in_memory(spark, shard_grams):
+    def counted(texts: list[str]) -> Counter:
+        return Counter(character_grams(pa.array([*texts, ""]))[0].view(np.int64).tolist())
+
+    # Hangul sets a hash's highest bit. Only the first text of a language is missing from its draft.
+    texts = {"a": [prose(1), prose(2), "한국어 문장 " + prose(3, lang="ру")], "b": [prose(4, lang="le")]}
+    drafted = {lang: counted(own[1:]) for lang, own in texts.items()}
+    rows = [(lang, gram, n, drafted[lang][gram]) for lang, own in texts.items() for gram, n in counted(own).items()]
+    schema = pa.schema({"lang": pa.string(), "gram": pa.int64(), "n": pa.int64(), "n_draft": pa.int64()})
+    languages, models, drafts = fit_models(table(spark, rows, schema), shard_grams)
+    grams, _ = character_grams(pa.array([*texts["a"], *texts["b"], prose(5), prose(6, lang="or")]))
+    assert languages == ["a", "b"]
+    for model, own in zip(models + drafts, [texts["a"], texts["b"], texts["a"][1:], texts["b"]], strict=True):
+        for held in (model, replace(model, reader=ShardReader(held_bytes=0))):
+            np.testing.assert_array_equal(held.probabilities(grams), model_of(*own).probabilities(grams))
+
+
+def test_shards_stay_small_and_together_hold_every_gram(spark):
+    small = fit_languages(table(spark, TRAINING), shard_grams=120)
+    for lang, model in zip(LEARNED, small.models, strict=True):
+        whole = model_of(*(text for _, text, label in TRAINING if label == lang))
+        sizes = [shard.n_grams for shard in model.levels[-1]]
+        assert max(sizes) <= 200 and sum(sizes) == len(whole.levels[-1].grams)
     assert small.identify(pa.array([prose("new", 40, lang) for lang in LEARNED]))["lang_pred"].to_pylist() == LEARNED
 
 

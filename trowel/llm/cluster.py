@@ -42,6 +42,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder for files that all executors share. It goes with the application."""
+    folder = new_folder(spark, name)
+    system, path = _in_hadoop(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, which outlives executors and goes with the application.
 
@@ -105,6 +114,19 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def map_groups(
+    df: DataFrame, keys: Sequence[str], function: Callable[[tuple, pa.Table], list[Columns]], schema: str
+) -> DataFrame:
+    """Run ``function`` on the key and the rows of each group, which must fit in memory. It gives rows of ``schema``."""
+    _prepare_workers(df.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(function(tuple(part.as_py() for part in key), rows), arrow_schema)
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
+
+
 def per_text(spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> Column:
     """A struct with the fields of ``schema``, which ``function`` works out for about a megabyte of texts at a time."""
     _prepare_workers(spark)

@@ -7,8 +7,9 @@ shorter suffix a mask away.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,18 @@ class Level(NamedTuple):
     contexts: np.ndarray
     leftovers: np.ndarray
 
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probabilities of n-grams of this order, given those of their suffixes in the order below."""
+        leftovers = _find(self.contexts, self.leftovers, grams >> SYMBOL_BITS, otherwise=1)
+        return lower * leftovers + _find(self.grams, self.shares, grams, otherwise=0)
+
+
+class Model(Protocol):
+    """A character model, in memory or in files."""
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """For each n-gram, the probability of its last symbol."""
+
 
 class CharacterModel:
     """The probability of a symbol after the ``ORDER - 1`` before it."""
@@ -39,16 +52,15 @@ class CharacterModel:
         grams, counts = grams[order], counts[order]
         self.levels: list[Level] = []
         for shorter in reversed(range(ORDER)):
-            self.levels.insert(0, _discounted(grams, counts))
-            grams, counts = np.unique(grams & _last(shorter), return_counts=True)
+            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+            self.levels.insert(0, discounted(grams, counts, discount))
+            grams, counts = np.unique(grams & suffix_mask(shorter), return_counts=True)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the probability of its last symbol, interpolated from the uniform guess upward."""
         result = np.full(len(grams), 1 / SYMBOLS)
         for length, level in enumerate(self.levels, 1):
-            suffixes = grams & _last(length)
-            result *= _find(level.contexts, level.leftovers, suffixes >> SYMBOL_BITS, otherwise=1)
-            result += _find(level.grams, level.shares, suffixes, otherwise=0)
+            result = level.interpolate(grams & suffix_mask(length), result)
         return result
 
 
@@ -68,11 +80,11 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for seen in range(1, ORDER):
         # A text starts from boundaries, not from the end of the one before it.
         positions = offsets[:-1] + seen - 1
-        grams[positions[positions < offsets[1:]]] &= _last(seen)
+        grams[positions[positions < offsets[1:]]] &= suffix_mask(seen)
     return grams, offsets
 
 
-def cross_entropies(models: list[CharacterModel], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def cross_entropies(models: Sequence[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bits per symbol of each text (rows) under each model (columns), and each text's number of symbols."""
     grams, offsets = character_grams(texts)
     coded, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
@@ -92,13 +104,18 @@ def _symbol_tables() -> tuple[np.ndarray, np.ndarray]:
     return np.where(points < SYMBOLS, points, 1 + points % (SYMBOLS - 1)).astype(np.uint16), is_letter
 
 
-def _last(symbols: int) -> np.uint64:
+def suffix_mask(symbols: int) -> np.uint64:
+    """The bits of a hash that hold this many of its last symbols."""
     return np.uint64((1 << symbols * SYMBOL_BITS) - 1)
 
 
-def _discounted(grams: np.ndarray, counts: np.ndarray) -> Level:
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    discount = once / (once + 2 * twice) if once and twice else 0.75
+def discount_of(once: int, twice: int) -> float:
+    """The discount of an order in which this many n-grams have the counts 1 and 2."""
+    return once / (once + 2 * twice) if once and twice else 0.75
+
+
+def discounted(grams: np.ndarray, counts: np.ndarray, discount: float) -> Level:
+    """The level of some sorted n-grams, which must include all that share a context with one of them."""
     offsets = run_offsets(grams >> SYMBOL_BITS)
     totals = run_sums(counts, offsets)
     shares, leftovers = (counts - discount) / totals[owners(offsets)], discount * np.diff(offsets) / totals

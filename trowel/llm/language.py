@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trowel.llm.arrays import as_lists, byte_slices
-from trowel.llm.cluster import Columns, literal_table, map_batches, per_text, stored
-from trowel.llm.kneser_ney import SYMBOL_BITS, CharacterModel, character_grams, cross_entropies
+from trowel.llm.cluster import Columns, map_batches, per_text, stored
+from trowel.llm.kneser_ney import SYMBOL_BITS, character_grams, cross_entropies
+from trowel.llm.sharded_models import SHARD_GRAMS, ShardedModel, fit_models
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
-MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 
 _TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 15.0)
@@ -40,7 +38,7 @@ class LanguageIdentifier:
     each bit below that adds."""
 
     languages: list[str]
-    models: list[CharacterModel]
+    models: list[ShardedModel]
     cutoffs: np.ndarray
     slopes: np.ndarray
     temperature: float
@@ -60,11 +58,12 @@ class LanguageIdentifier:
         }
 
 
-def fit_languages(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageIdentifier:
+def fit_languages(docs: DataFrame, shard_grams: int = SHARD_GRAMS) -> LanguageIdentifier:
     """Learn a model for each ``lang`` from all of its whole texts. Rows with a null text or label teach nothing.
 
-    Every n-gram of every text is counted. So that the models can be broadcast, each language keeps its most frequent
-    ones up to an equal share of ``max_grams``, and more than ``MAX_LANGUAGES`` labels raise a ValueError.
+    Every n-gram of every text is counted and kept, in shards of about ``shard_grams``, whose size changes no result.
+    They lie in the shared folder, so the identifier lasts as long as the application. More than ``MAX_LANGUAGES``
+    labels raise a ValueError.
     """
     labelled = docs.selectExpr("STRING(lang) AS lang", "text", f"{_IS_CALIBRATING} AS is_calibrating").dropna()
     counts = stored(
@@ -72,15 +71,9 @@ def fit_languages(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageIdenti
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.expr("sum(IF(is_calibrating, 0, n)) AS n_draft"))
     )
-    languages, kept = _most_frequent(counts, max_grams)
-    language, grams, totals, draft_totals = (column.to_numpy() for column in kept.toArrow().columns)
-
-    def model(number: int, n: np.ndarray) -> CharacterModel | None:
-        own = (language == number) & (n > 0)
-        return CharacterModel(grams[own].view(np.uint64), n[own]) if own.any() else None
-
-    models = [model(number, totals) for number in range(len(languages))]
-    drafts = [model(number, draft_totals) or whole for number, whole in enumerate(models)]
+    if (labels := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
+        raise ValueError(f"There are {labels} labels, and at most {MAX_LANGUAGES} languages can be learned.")
+    languages, models, drafts = fit_models(counts, shard_grams)
     return LanguageIdentifier(languages, models, *_calibrate(labelled.where("is_calibrating"), languages, drafts))
 
 
@@ -139,27 +132,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from flush()
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> tuple[list[str], DataFrame]:
-    """The languages by name, and the n-grams that they keep, found from a histogram so that none is sorted whole."""
-    if (labels := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
-        raise ValueError(f"There are {labels} labels, and at most {MAX_LANGUAGES} languages can be learned.")
-    # Equal counts are spread over four grades, so that a language with only rare n-grams keeps some.
-    graded = counts.withColumn("grade", F.expr("INT(2 * log2(n)) * 4 + pmod(xxhash64(gram), 4)"))
-    histogram = sorted(graded.groupBy("lang", "grade").count().collect(), reverse=True)
-    least = {}
-    for lang, grades in groupby(histogram, itemgetter("lang")):
-        room = max_grams // labels
-        for _, grade, size in grades:
-            if (room := room - size) >= 0:
-                least[lang] = grade
-    languages = sorted(least)
-    floors = [{"lang": lang, "language": number, "least": least[lang]} for number, lang in enumerate(languages)]
-    floors = F.broadcast(literal_table(counts.sparkSession, floors, "lang string, language int, least long"))
-    return languages, graded.join(floors, "lang").where("grade >= least").select("language", "gram", "n", "n_draft")
-
-
 def _calibrate(
-    texts: DataFrame, languages: list[str], drafts: list[CharacterModel]
+    texts: DataFrame, languages: list[str], drafts: list[ShardedModel]
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Cutoffs, slopes and temperature. Under each model, own and foreign texts are two equally wide bell curves."""
     spark = texts.sparkSession
