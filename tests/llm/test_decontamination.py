@@ -101,6 +101,20 @@ def test_a_reworded_question_leaks_only_with_its_answer(spark):
     assert sorted_rows(flags.select("doc_id", "contaminated", "kind")) == expected
 
 
+@pytest.mark.parametrize("answer", [None, "answer"])
+def test_an_evenly_reworded_item_leaks_unless_its_given_answer_is_lost(spark, answer):
+    items = [(item, text, [None, ""][item % 2]) for item, text in ITEMS[9:]]
+    items.append((99, prose("question", 40), "red green blue cyan pink grey"))
+    rows = []
+    for item, text, given_answer in items:
+        words = f"{text} {given_answer or ''}".split()
+        rows.append((item, hidden(item, [f"other{at}" if at % 3 == 0 else word for at, word in enumerate(words)])))
+    docs = table(spark, rows + [(-seed, prose(seed, 150)) for seed in range(1, 200)])
+    found = find_leaks(docs, table(spark, items, BENCHMARK), answer)
+    expected = [(item, item, "paraphrase") for item, _, given_answer in items if not (answer and given_answer)]
+    assert sorted_rows(found.select("doc_id", "item_id", "kind")) == sorted_rows(expected)
+
+
 def test_any_part_of_a_very_long_item_is_found(spark):
     words = prose("book", 8000).split()
     rows = [(start, hidden(start, words[start : start + 30])) for start in range(0, 7971, 797)] + [(-1, prose(1, 900))]

@@ -70,6 +70,9 @@ def find_leaks(
     Rows with the same id and text are one document, and rows with one ``item_id`` one item. Null ids are reported as
     null, other columns are ignored, and if either table is empty so is the result. An item of several pages leaks if
     any section of it does, and the evidence is that section's.
+
+    A paraphrase must keep ``rules.answer_share`` of a given answer. A quarter that stands in for one may be reworded
+    like the rest of the item, so it is held only to ``rules.paraphrase_share``.
     """
     matches = _matches(docs, benchmark, answer, rules, block_bytes)
     return matches.select("document.doc_id", *matches.columns[1:])
@@ -133,6 +136,7 @@ class _Block:
     item_ids: list[int | None]
     words: Words
     answer_sizes: np.ndarray
+    answer_shares: np.ndarray
     passages: Passages
     index: CosineSearch
     rules: LeakRules
@@ -166,7 +170,7 @@ class _Block:
             return None
 
         answer = wanted[-self.answer_sizes[item] :]
-        has_answer = common_subsequence(answer, stretch) >= rules.answer_share * len(answer)
+        has_answer = common_subsequence(answer, stretch) >= float(self.answer_shares[item]) * len(answer)
         overlap, run = common / len(wanted), common_run(wanted, stretch)
         is_telling = common >= rules.min_common_words or run == len(wanted)
         if is_telling and overlap >= rules.copy_share:
@@ -232,7 +236,8 @@ def _indexed(
     for items, words, queries, space in zip(item_sets, word_sets, query_sets, spaces):
         given, closing = np.diff(words_of(items["answer"]).offsets), -(-np.diff(words.offsets) // 4)
         answer_sizes, index = np.where(given, given, closing), CosineSearch(space, queries, rules.min_cosine)
-        blocks.append(_Block(items["item_id"].to_pylist(), words, answer_sizes, queries, index, rules))
+        answer_shares = np.where(given, rules.answer_share, rules.paraphrase_share)
+        blocks.append(_Block(items["item_id"].to_pylist(), words, answer_sizes, answer_shares, queries, index, rules))
     return blocks
 
 
