@@ -1,10 +1,11 @@
 """Each corpus operator applied, with its production parameters, to the tables of a data folder.
 
-    documents    doc_id, text, lang, source
-    labels       doc_id, quality
-    benchmark    item_id, text
-    embeddings   vec_id, embedding, label
-    pages        page_id, url, html
+    documents       doc_id, text, lang, source
+    labels          doc_id, quality
+    benchmark       item_id, text
+    embeddings      vec_id, embedding, label
+    pages           page_id, url, html
+    conversations   conv_id, turn, role, text
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from trowel.llm.boilerplate import remove_boilerplate
 from trowel.llm.cluster import new_folder, stored
 from trowel.llm.decontamination import flag_contaminated
+from trowel.llm.divergence import distinctive_terms, source_distances, term_profiles
 from trowel.llm.embedding_dedup import embedding_groups
 from trowel.llm.language import fit_languages, identify_languages
 from trowel.llm.licenses import fit_license_classifier, scan_licenses
 from trowel.llm.packing import cut_pieces, pack_pieces
+from trowel.llm.prefix_trie import PrefixTrie, build_trie, ending_digests
 from trowel.llm.quality import document_statistics, fit_quality, score_quality
+from trowel.llm.quality_rules import apply_rules
 from trowel.llm.simhash import simhash_groups
 from trowel.llm.token_files import read_token_files, write_token_files
 from trowel.llm.tokens import tokenizer_file
@@ -27,13 +31,16 @@ from trowel.llm.warc import fetch_pages, write_archives
 
 __all__ = [
     "best_fit_packing",
+    "conversation_trie",
     "decontamination",
     "embedding_dedup",
     "language_id",
     "license_scan",
     "line_dedup",
+    "quality_rules",
     "quality_scores",
     "simhash_dedup",
+    "source_divergence",
     "token_files",
     "warc_round_trip",
 ]
@@ -110,6 +117,32 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     )
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what caching its subtree would save."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each named by its smallest member and depth, with a digest of the conversations that end there."""
+    nodes = trie.nodes.join(ending_digests(trie.endings), "node", "left").drop("node", "parent", "content")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts, and whether it is kept by the rules for documents and for their hosts."""
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept host".split()
+    verdicts = apply_rules(read_table(spark, data_dir, "documents"))
+    return verdicts.selectExpr(*columns, "size(host_rules) > 0 AS host_blocked")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language: its distance to each other source, and its ten most distinctive terms."""
+    corpus = term_profiles(read_table(spark, data_dir, "documents"))
+    pairs = source_distances(corpus).withColumn("part", F.lit("pair"))
+    terms = distinctive_terms(corpus).withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A document without an id is in no fold."""
     return F.expr(f"crc32(BINARY(STRING(doc_id))) % {of} <=> {fold}")
