@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -55,6 +55,18 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return weight_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def gathered[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], size: int) -> Iterator[list[T]]:
+    """Consecutive batches together, until they hold ``size`` bytes, for work that pays off on more than one."""
+    held, held_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (held_bytes := held_bytes + batch.nbytes) >= size:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
+
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """A list column whose lists all have one length, with a row for each."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)

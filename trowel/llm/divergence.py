@@ -8,20 +8,22 @@ its multiplicity. All the terms that a source lacks are its cell of count 0, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trowel.functions.expressions import literal, named
-from trowel.llm.cluster import lookup, stored
+from trowel.functions.expressions import named
+from trowel.llm.arrays import gathered, run_offsets, run_sums
+from trowel.llm.cluster import Columns, lookup, map_batches, stored
 from trowel.operators.joins import attach
 from trowel.operators.ordering import top_rows
 from trowel.operators.reshape import derive, fan_out, stack
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
@@ -29,6 +31,10 @@ SMOOTHING = 2
 # Sources are compared in tiles of about this many by this many, so that no task gets all of a language's pairs.
 SOURCES_PER_BLOCK = 64
 
+_COUNTED_BYTES = 16 << 20
+# By byte: a space for the ASCII characters that are no letters, and a-z for A-Z.
+_FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
+
 
 class TermProfiles(NamedTuple):
     """The stored term counts of a corpus. A *profile* is the number of one source within one language.
@@ -49,9 +55,11 @@ def term_profiles(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> TermPr
     that are in ``min_documents`` of its documents. A null text, language or source is an empty one, and a source
     without any term still has a profile. Repeated rows each count, other columns are ignored, and no rows give no rows.
     """
-    used = stored(_occurrences(docs).groupBy("lang", "source", "term").agg(*named(n="sum(n)", n_docs="sum(n_docs)")))
+    texts = docs.select(*named(**{name: f"coalesce(STRING({name}), '')" for name in ("lang", "source", "text")}))
+    subtotals = map_batches(texts, _count_terms, "lang string, source string, term string, n long, n_docs long")
+    used = stored(subtotals.groupBy("lang", "source", "term").agg(*named(n="sum(n)", n_docs="sum(n_docs)")))
     vocabulary = stored(
-        used.where("term IS NOT NULL")
+        used.where("term != ''")
         .groupBy("lang", "term")
         .agg(*named(lang_n="sum(n)", lang_docs="sum(n_docs)"))
         .where(f"lang_docs >= {min_documents}")
@@ -138,15 +146,26 @@ def source_distances(corpus: TermProfiles, sources_per_block: int = SOURCES_PER_
     )
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """A row with ``n`` 1 for each use of a term, and one with ``n_docs`` 1 for each document that has it."""
-    # Translating is slow, and an ASCII text needs no more than ``lower``.
-    folded = f"IF(length(text) = octet_length(text), lower(text), translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"
-    texts = docs.select(*named(**{name: f"coalesce(STRING({name}), '')" for name in ("lang", "source", "text")}))
-    cut = texts.selectExpr("lang", "source", f"regexp_extract_all({folded}, {literal(TERM)}, 0) AS found")
-    lists = [{"terms": "found", "n": "1", "n_docs": "0"}, {"terms": "array_distinct(found)", "n": "0", "n_docs": "1"}]
-    listed = fan_out(cut, ["lang", "source"], lists)
-    return listed.selectExpr("lang", "source", "n", "n_docs", "explode_outer(terms) AS term")
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Uses and documents by source and term, from one sort of many texts' terms. A text without any has the term ""."""
+    for rows in map(pa.concat_batches, gathered(batches, _COUNTED_BYTES)):
+        rows = rows.sort_by([("lang", "ascending"), ("source", "ascending")])
+        groups = run_offsets(*(rows[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source")))
+        first_of_group = np.repeat(groups[:-1], np.diff(groups))
+
+        _, bounds, content = rows["text"].buffers()
+        folded = [None, bounds, pa.py_buffer(content.to_pybytes().translate(_FOLDED))]
+        cut = pc.ascii_split_whitespace(pa.Array.from_buffers(rows["text"].type, len(rows), folded))
+        terms = cut.flatten().dictionary_encode()
+        uses = np.sort(terms.indices.to_numpy().astype(np.int64) << 32 | cut.value_parent_indices().to_numpy())
+        term, owner = uses >> 32, first_of_group[uses & 0xFFFFFFFF]
+        runs = run_offsets(term, owner)
+        yield {
+            **{name: rows[name].take(owner[runs[:-1]]) for name in ("lang", "source")},
+            "term": terms.dictionary.take(term[runs[:-1]]),
+            "n": np.diff(runs),
+            "n_docs": run_sums(np.diff(uses, prepend=-1) != 0, runs, np.int64),
+        }
 
 
 def _with_profile(rows: DataFrame, corpus: TermProfiles, spread: str) -> DataFrame:
