@@ -68,6 +68,22 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+def partitions_read(df: DataFrame) -> int:
+    """Run ``df``, and say how many partitions the scan of a partitioned table read; the most, if there are several."""
+
+    def counts(step) -> Iterator[int]:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec" and step.metrics().contains("numPartitions"):
+            yield step.metrics().apply("numPartitions").value()
+        elif kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from counts(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        for number in range(step.children().size()):
+            yield from counts(step.children().apply(number))
+
+    df.collect()
+    return max(counts(df._jdf.queryExecution().executedPlan()), default=0)
+
+
 @contextmanager
 def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Fills a list with the plan of everything written or checkpointed in the block, which a result's plan hides."""

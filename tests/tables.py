@@ -161,9 +161,9 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.table({name: column(name, data_type) for name, data_type in declared.items()}), path)
 
 
-def write_tables(folder: Path, feed: str | None = None, **tables: list[dict]) -> str:
-    """Write all source tables but ``feed``, which the caller delivers file by file."""
-    for table in SCHEMAS.keys() - {feed}:
+def write_tables(folder: Path, feed: str | tuple[str, ...] = (), **tables: list[dict]) -> str:
+    """Write all source tables but the one or several in ``feed``, which the caller delivers file by file."""
+    for table in SCHEMAS.keys() - ({feed} if isinstance(feed, str) else feed):
         write_rows(folder / f"{table}.parquet", table, ({"locations": PLACES} | tables).get(table, []))
     return str(folder)
 

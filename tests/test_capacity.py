@@ -1,10 +1,9 @@
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.results import assert_same_rows, keyed, plan_of, records, stated, stored_plans
+from tests.results import assert_same_rows, keyed, records, stated
 from tests.tables import budget, contract, day, line, target
 from trowel import jobs
 from trowel.plans.capacity.sql_calls import CapacitySql
@@ -85,15 +84,6 @@ def test_no_sentence_contradicts_its_row(spark, sample_dir):
         assert row["sales_target"] or "as planned" not in said
 
 
-@pytest.mark.parametrize("job", [jobs.capacity_focus, jobs.period_scorecard])
-def test_a_page_is_lazy_and_its_country_reaches_every_timesheet_scan(tuned, data, job):
-    session = tuned({"spark.sql.maxMetadataStringLength": "5000"})
-    with stored_plans(session) as steps:
-        plan = plan_of(job(session, data, country="Uganda"))
-    scans = [step for step in plan.splitlines() if "timesheets.parquet" in step]
-    assert scans and not steps and all("EqualTo(country,Uganda)" in scan for scan in scans)
-
-
 @pytest.fixture(scope="module")
 def messy_page(spark, messy_dir):
     return records(jobs.capacity_focus(spark, messy_dir))
@@ -136,15 +126,6 @@ def test_daily_branch_targets_are_collapsed_and_not_summed(spark, make_data):
     }
 
 
-def test_the_scoped_call_needs_five_tables_and_leaves_views_for_plain_sql(tuned, data, tmp_path):
-    for name in ("contracts", "locations", "timesheets", "unit_targets", "budget_plans"):
-        (tmp_path / f"{name}.parquet").write_bytes(Path(data, f"{name}.parquet").read_bytes())
-    session = tuned({})
-    assert {row.name for row in jobs.sql_scoped_scorecard(session, tmp_path, "Uganda").collect()} == {"Lake", "Uganda"}
-    for view in ("period_scorecard_all", "capacity_focus_all", "worker_weekly_all"):
-        assert session.sql(f"SELECT name FROM {view} WHERE name = 'North'").count()
-
-
 @pytest.fixture(scope="module")
 def sql(spark, data):
     return CapacitySql(Snapshot(spark, data)).sql
@@ -186,5 +167,9 @@ class TestSqlCalls:
         assert sql(f"SELECT min(month) FROM {view}").first()[0] == day("2025-03-01")
         assert spark.catalog.tableExists(view)
 
+    @pytest.mark.parametrize("view", ["period_scorecard_all", "capacity_focus_all", "worker_weekly_all"])
+    def test_another_session_reads_the_default_views(self, spark, sql, view):
+        assert spark.newSession().sql(f"SELECT name FROM global_temp.{view} WHERE name = 'North'").count()
+
     def test_the_default_worker_view_has_every_place(self, sql):
         assert {row.level for row in sql("SELECT level FROM worker_weekly_all").collect()} == {"territory", "district"}

@@ -22,6 +22,7 @@ STATED_OPTIONS = {
     "journey_worklist": {"search": "vé"},
     "quality_scorecard": {"first_day": date(2026, 8, 8), "last_day": date(2026, 8, 21)},
     "scorecard_refresh": {"run_times": [datetime(2026, 9, 17, 12, minute, tzinfo=UTC) for minute in (0, 20)]},
+    "sorted_list_pages": {"orders": ["visits", "tasks:customer_name", "masons:pct_qa_pass:desc"]},
     "sql_scoped_scorecard": {"country": "Uganda", "month": date(2026, 8, 1)},
 }
 
@@ -94,7 +95,10 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "capacity_focus",
         "capacity_takeaways",
         "collection_propensity",
+        "planning_refresh",
+        "publish_datasets",
         "rework_risk",
+        "weekly_facts",
     }
 
 

@@ -48,6 +48,8 @@ def test_row_numbers_match_a_plain_sort(tuned, kind, descending):
     [
         (ByScore, "id / 1000", "STRING(id)"),
         (ByScore, "0", "lpad(id, 4, '0')"),
+        (ByScore, "0", "'Territory ' || lpad(id, 4, '0')"),
+        (ByScore, "IF(id < 4000, 0.5, 1.5)", "'Territory ' || lpad(id, 4, '0')"),
         (ByAnything, "0", "'one long prefix ' || lpad(id, 4, '0')"),
         (ByAnything, "'+250 ' || lpad(id DIV 3000, 4, '0')", "lpad(id, 9, '0')"),
     ],

@@ -7,7 +7,7 @@ import pytest
 from tests.results import keyed, records
 from tests.tables import budget, contract, day, instalment, line, plan, target, visit
 from trowel import jobs
-from trowel.plans.scorecard.flows import FLOW_COLUMNS
+from trowel.plans.scorecard.figures import FLOW_COLUMNS
 
 
 @pytest.fixture(scope="module")

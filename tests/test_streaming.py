@@ -2,18 +2,20 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.results import keyed, plan_of, stored_plans, values
-from tests.tables import change, contract, day, deliver, instalment, line, plan, visit
+from tests.results import keyed, partitions_read, plan_of, stored_plans, values
+from tests.tables import PLACES, change, contract, day, deliver, instalment, line, plan, visit
 from trowel import jobs
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable
 from trowel.streaming import feeds
+from trowel.streaming import keyed as keyed_tables
 from trowel.streaming.contracts import AGENT_CASH, RefreshedDataset
-from trowel.streaming.keyed import KeyedTable
+from trowel.streaming.keyed import ClusteredTable, KeyedTable
 
 
 @contextmanager
@@ -33,20 +35,84 @@ def stopping(monkeypatch, when: str):
         yield
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(keyed_tables, "MAX_BUCKETS", 4)
+
+
+@contextmanager
+def buckets_read(monkeypatch):
+    """Fills a dict with the number of buckets that the lookups in the block read, and that there are, by table."""
+    found, matching = {}, ClusteredTable.matching
+
+    def noted(table, rows):
+        first_layer = Path(table.stored.path, next(iter(table.stored.version().folders.values())))
+        found[Path(table.stored.path).name] = partitions_read(matching(table, rows)), len(list(first_layer.glob("b*")))
+        return matching(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClusteredTable, "matching", noted)
+        yield found
+
+
 def test_a_keyed_table_keeps_its_base_until_the_changes_outgrow_it(spark, tmp_path):
     def rows(size: int, note: str):
         columns = ["nullif(id, 0) AS key", f"'{note}' AS note", "md5(STRING(id)) AS bulk"]
         return spark.range(size, numPartitions=1).selectExpr(*columns)
 
+    def notes() -> dict:
+        return values(table.read().groupBy("note").count(), "note", "count")
+
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.start_from(rows(2000, "first"))
-    bases = [table.stored.version().folders["base"]]
-    for batch_id, size, note in [(0, 3, "a"), (0, 9, "replayed"), (1, 1500, "b"), (2, 1, "c")]:
-        table.upsert(rows(size, note), batch_id)
-        bases.append(table.stored.version().folders["base"])
-        assert table.read().where("note = 'replayed'").isEmpty()
-    assert [base == bases[0] for base in bases] == [True, True, True, True, False]
-    assert values(table.read().groupBy("note").count(), "note", "count") == {"c": 1, "b": 1499, "first": 500}
+    [base] = table.stored.version().folders.values()
+    for batch_id, size, note in [(0, 400, "a"), (0, 9, "replayed"), (1, 3, "b"), (2, 2, "c")]:
+        table.add(rows(size, note), batch_id)
+    layers = list(table.stored.version().folders.values())
+    assert (layers[0], len(layers), notes()) == (base, 3, {"c": 2, "b": 1, "a": 397, "first": 1600})
+    table.add(rows(1500, "d"), 3)
+    assert (len(table.stored.version().folders), notes()) == (1, {"d": 1500, "first": 500})
+
+
+@pytest.mark.parametrize(("kind", "copies"), [(KeyedTable, 1), (ClusteredTable, 2)])
+def test_one_key_is_found_in_one_bucket_of_each_layer(spark, tmp_path, small_buckets, kind, copies):
+    rows = spark.range(5000, numPartitions=1).selectExpr("nullif(id, 0) AS key", "md5(STRING(id)) AS bulk")
+    table = kind(spark, str(tmp_path), ["key"])
+    table.start_from(rows)
+    assert (partitions_read(table.read()), partitions_read(table.matching(rows.where("key = 7")))) == (4, 1)
+    table.add(rows.limit(20), 0)
+    assert table.matching(rows.limit(20)).count() == 20 * copies
+    assert table.matching(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.sync_contract_changes, "contracts"),
+        (jobs.refresh_completed_value, "contracts places"),
+        (jobs.refresh_agent_cash, "contracts places payment_plans instalments"),
+        (jobs.refresh_customer_journey, "contracts places timesheets inspections people rows"),
+        (jobs.stream_unit_cash, "plan_units"),
+    ],
+)
+def test_a_batch_for_one_contract_reads_one_bucket_of_every_table(
+    spark, make_data, small_buckets, monkeypatch, job, tables
+):
+    names = [f"contract {number}" for number in range(600)]
+    data = make_data(
+        contracts=[contract(id=name, cso=name) for name in names],
+        contract_changes=[change(1, id=names[0], cso=names[0], completed="2026-09-01")],
+        locations=[*PLACES, *({"id": name} for name in names)],
+        people=[{"id": name} for name in names],
+        payment_plans=list(map(plan, names)),
+        instalments=[instalment(name, "2026-08-04", 5) for name in names[: 1 if "plan_units" in tables else None]],
+        timesheets=[line("m", "2026-08-05", opportunity_id=name) for name in names],
+        inspections=[visit(name, "2026-08-06") for name in names],
+    )
+    with buckets_read(monkeypatch) as found:
+        job(spark, data, batches=1)
+    assert found == dict.fromkeys(tables.split(), (1, 4))
 
 
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, make_data, tmp_path):

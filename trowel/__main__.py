@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.sql import Row
+
 from trowel import jobs
 from trowel.session import build_session
 from trowel.sources.delimited import write_delimited
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Row: json.loads}
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 

@@ -86,6 +86,7 @@ FULL_GATE = 1
 # Targets and capacity.
 SALES_UPLIFT = 1.3  # sales target per unit of build target
 BUILDS_PER_MASON = 4  # monthly standard in the branch countries
+WEEKLY_BUILDS_PER_MASON = 1  # what the deep dive holds each mason to
 WEEKS_PER_MONTH = 4.33
 ONSITE_DAYS = 90  # how long a buildable job keeps its mason on site
 BACKLOG_DAYS = 365  # how long a paid, unbuilt job stays in the backlog

@@ -65,7 +65,7 @@ def first_label(rules: Mapping[object, str], otherwise: object = None) -> str:
 def lookup(expression: str, table: Mapping[object, object]) -> str:
     """Translate ``expression`` through a short table of constants; null if it is not in the table."""
     entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in table.items())
-    return f"try_element_at(map({entries}), {expression})"
+    return f"try_element_at(map({entries}), {expression})" if entries else "NULL"
 
 
 def record(**fields: str) -> str:

@@ -6,15 +6,19 @@ from trowel.plans.agents.staff import agent_headcount, agent_tenure, idle_agents
 from trowel.plans.agents.standing import agent_scorecard, agent_standing
 from trowel.plans.audits.coverage import source_load, unplaced_rows
 from trowel.plans.audits.money import milestone_audit, restated_months, revenue_reconciliation
+from trowel.plans.browsing import list_page, sorted_list_pages
 from trowel.plans.capacity.blocks import capacity_blocks, focus_ranking
 from trowel.plans.capacity.constraints import capacity_constraints, capacity_diagnosis
+from trowel.plans.capacity.deep_dive import planning_deep_dive
 from trowel.plans.capacity.focus import capacity_focus, capacity_takeaways
 from trowel.plans.capacity.monthly import branch_builds_monthly, territory_capacity_monthly
+from trowel.plans.capacity.refresh import planning_refresh
 from trowel.plans.capacity.sql_calls import sql_scoped_scorecard
 from trowel.plans.core.contracts import contract_master, product_classes
 from trowel.plans.core.hierarchy import location_directory, place_hierarchy
 from trowel.plans.core.payments import cash_lines
 from trowel.plans.core.targets import branch_capacity_targets, branch_month_targets, unit_month_targets
+from trowel.plans.deployment import publish_datasets
 from trowel.plans.finance.budget import budget_cost_to_serve, country_budget
 from trowel.plans.finance.cost_to_serve import branch_cost_grid, cost_to_serve_ytd, executive_dashboard
 from trowel.plans.finance.output import built_area, company_kpi_monthly, completed_value_daily
@@ -44,13 +48,12 @@ from trowel.plans.quality.checks import (
 from trowel.plans.quality.tasks import open_qa_tasks, qa_task_list
 from trowel.plans.scorecard.card import period_scorecard
 from trowel.plans.scorecard.events import scorecard_drilldown, week_end_stocks
-from trowel.plans.scorecard.flows import scorecard_flows
+from trowel.plans.scorecard.facts import weekly_facts
+from trowel.plans.scorecard.figures import scorecard_flows, scorecard_people, scorecard_targets, staffing_shortfall
 from trowel.plans.scorecard.grid import period_spine
 from trowel.plans.scorecard.meetings import meeting_focus_lists, trend_series
-from trowel.plans.scorecard.people import scorecard_people
 from trowel.plans.scorecard.ranks import scorecard_ranks
 from trowel.plans.scorecard.refresh import scorecard_refresh
-from trowel.plans.scorecard.staffing import scorecard_targets, staffing_shortfall
 from trowel.plans.scorecard.workbook import meeting_build_trends, meeting_workbook
 from trowel.plans.workers.overlap import approx_mason_headcount, shared_mason_pools
 from trowel.plans.workers.pay import timesheet_approval_rate, worker_earnings_monthly
@@ -58,6 +61,7 @@ from trowel.plans.workers.roster import worker_form_guide, worker_quality, worke
 from trowel.plans.workers.weekly import productivity_bands, worker_daily, worker_weekly
 from trowel.streaming.contracts import refresh_agent_cash, refresh_completed_value, sync_contract_changes
 from trowel.streaming.journey import refresh_customer_journey
+from trowel.streaming.sync import refresh_from_all_feeds
 from trowel.streaming.totals import stream_first_pass_quality, stream_unit_cash, stream_worker_pay
 
 __all__ = [
@@ -111,6 +115,7 @@ __all__ = [
     "journey_position",
     "journey_stage",
     "journey_worklist",
+    "list_page",
     "location_directory",
     "meeting_build_trends",
     "meeting_focus_lists",
@@ -121,8 +126,11 @@ __all__ = [
     "period_scorecard",
     "period_spine",
     "place_hierarchy",
+    "planning_deep_dive",
+    "planning_refresh",
     "product_classes",
     "productivity_bands",
+    "publish_datasets",
     "qa_task_list",
     "quality_focus_lists",
     "quality_outcomes",
@@ -131,6 +139,7 @@ __all__ = [
     "refresh_agent_cash",
     "refresh_completed_value",
     "refresh_customer_journey",
+    "refresh_from_all_feeds",
     "restated_months",
     "revenue_reconciliation",
     "rework_risk",
@@ -141,6 +150,7 @@ __all__ = [
     "scorecard_refresh",
     "scorecard_targets",
     "shared_mason_pools",
+    "sorted_list_pages",
     "source_load",
     "spot_check_agreement",
     "sql_scoped_scorecard",
@@ -161,6 +171,7 @@ __all__ = [
     "waiting_for",
     "waiting_houses",
     "week_end_stocks",
+    "weekly_facts",
     "worker_daily",
     "worker_earnings_monthly",
     "worker_form_guide",

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from trowel.operators.reshape import zero_filled
 
+FEW_KEYS = 500_000
 
-def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
+
+def broadcast_if_few(keys: DataFrame, limit: int = FEW_KEYS) -> DataFrame:
     """Broadcast a checkpointed list of keys if it has at most ``limit`` rows, and otherwise leave it to be shuffled.
 
     Spark cannot tell the size of a checkpoint, and would start shuffling the other side before finding out.

@@ -22,8 +22,11 @@ _SAMPLED_BAND_BITS = 10
 
 
 @dataclass(frozen=True)
-class ByScore:
-    """Order by the numeric column ``value``, nulls last, and then by the name in ``tie_break``."""
+class ByAnything:
+    """Order by a ``value`` of any type, nulls last, with any number of ties, and then by an id that is never null.
+
+    The bands are cut at a fixed number of rows drawn by hash, so they are even whatever the values and ids are.
+    """
 
     value: str
     tie_break: str | None = None
@@ -34,23 +37,10 @@ class ByScore:
         by_value = f"{self.value} {'DESC' if self.descending else 'ASC'} NULLS LAST"
         return f"{by_value}, {self.tie_break}" if self.tie_break else by_value
 
-    def with_band(self, rows: DataFrame) -> DataFrame:
-        """Scores within about 1% share a ``_band``. Many places tie on zero or on no score, so those go by initials."""
-        score = f"{'-' if self.descending else ''}DOUBLE({self.value})"
-        band = record(
-            is_missing=f"{self.value} IS NULL",
-            level=f"BIGINT(signum({score})) * ceil(100 * log1p(1000 * abs({score})))",
-            initials=f"IF({score} != 0, '', left({self.tie_break}, 2))" if self.tie_break else "''",
-        )
-        return derive(rows, _band=band)
-
-
-class ByAnything(ByScore):
-    """Order by a ``value`` of any type, with any number of ties, and then by an id that is never null.
-
-    The bands are cut at a fixed number of rows drawn by hash, so they are even whatever the values are. That costs
-    one more look at the rows than ``ByScore`` does.
-    """
+    @property
+    def columns(self) -> list[Column]:
+        """The same order for ``orderBy``."""
+        return [(F.desc_nulls_last if self.descending else F.asc_nulls_last)(self.value), F.asc(self.tie_break)]
 
     def with_band(self, rows: DataFrame) -> DataFrame:
         """A row's ``_band`` is the number of cuts before it, found by binary search."""
@@ -71,6 +61,18 @@ class ByAnything(ByScore):
         return f"IF({other} IS NOT NULL AND {is_later}, 1, 0)"
 
 
+class ByScore(ByAnything):
+    """Order by a numeric ``value``. If it is distinct, and so has no ``tie_break``, its bands need no drawn rows."""
+
+    def with_band(self, rows: DataFrame) -> DataFrame:
+        """Distinct scores within about 1% share a ``_band``. A tie can be of any size, so it has to be cut."""
+        if self.tie_break:
+            return super().with_band(rows)
+        score = f"{'-' if self.descending else ''}DOUBLE({self.value})"
+        level = f"BIGINT(signum({score})) * ceil(100 * log1p(1000 * abs({score})))"
+        return derive(rows, _band=record(is_missing=f"{self.value} IS NULL", level=level))
+
+
 def running_total(df: DataFrame, groups: Sequence[str], by: ByScore, weight: str) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to each row of its group, and ``group_total``.
 

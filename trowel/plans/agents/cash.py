@@ -74,6 +74,11 @@ def daily_cash_report(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     return as_report(days, columns.split())
 
 
+def with_target_basis(days: DataFrame) -> DataFrame:
+    """Add to ``daily_cash_report`` the month and the establishment that its weekly target comes from."""
+    return derive(days, month=month_of("day"), csos_per_unit=f"BIGINT({ESTABLISHMENT})")
+
+
 def agent_cash_daily(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each sales officer's daily cash, completed contract value and milestone commission, with a weekly cash target.
 
@@ -83,7 +88,7 @@ def agent_cash_daily(spark: SparkSession, data_dir: str, today: date = config.SN
     """
     snapshot = Snapshot(spark, data_dir, today)
     days = daily_cash_report(snapshot, money_events(snapshot))
-    publish(derive(days, month=month_of("day"), csos_per_unit=f"BIGINT({ESTABLISHMENT})"), "agent_cash_daily")
+    publish(with_target_basis(days), "agent_cash_daily")
     return days
 
 

@@ -15,17 +15,16 @@ from trowel.config import BLOCK_WEEKS
 from trowel.functions.calendar import start_of_indexed_week, week_end
 from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
-from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.ordering import ByScore, number_rows
-from trowel.operators.reshape import as_report, derive, stack, zero_filled
+from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.operators.series import block_sums, over_series, with_streak
-from trowel.plans.capacity.constraints import current_planning_grid, planning_population
-from trowel.plans.core.hierarchy import OWN_PLACE, PLACE, UNIT
-from trowel.plans.core.labour import weekly_labour
-from trowel.plans.scorecard.flows import FUNNEL, contract_totals
-from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
-from trowel.plans.scorecard.ranks import AREA_TOTALS, weekly_area
-from trowel.plans.scorecard.staffing import place_targets
+from trowel.plans.capacity.constraints import planning_grid
+from trowel.plans.core.hierarchy import OWN_PLACE, PLACE, UNIT, spread_to_places
+from trowel.plans.scorecard.events import FUNNEL, PLANNING_RULES
+from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts
+from trowel.plans.scorecard.figures import place_figures
+from trowel.plans.scorecard.grid import Grid
+from trowel.sources.snapshot import Snapshot
 
 # The weekly figure behind each block sum.
 _SUMMED = {
@@ -49,13 +48,6 @@ def _complete_weeks(grid: Grid) -> Grid:
     return grid.keeping(lambda period: period.is_single_week and period.end < grid.snapshot.today)
 
 
-def _weekly_output(weeks: Grid) -> DataFrame:
-    """Just the figures that blocks add up, for a grid of single weeks."""
-    totals = contract_totals(weeks, planning_population(weeks.snapshot), FUNNEL)
-    rows = fill_gaps(weeks.spine(), PLACE_PERIOD, totals).join(place_targets(weeks), PLACE_PERIOD, "left")
-    return with_block_week(weeks, rows)
-
-
 def with_block_week(grid: Grid, rows: DataFrame) -> DataFrame:
     """Add the ``week`` with which each row's current block ends: the latest complete one up to the row's own last.
 
@@ -65,12 +57,12 @@ def with_block_week(grid: Grid, rows: DataFrame) -> DataFrame:
     return derive(rows, week=week, week_end=week_end(start_of_indexed_week("week")))
 
 
-def with_blocks(rows: DataFrame) -> DataFrame:
+def with_blocks(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
     """Add output and targets over the current and the previous block to rows with a block ``week``."""
-    figures = {"weeks": "1", **_SUMMED}
+    figures, series = {"weeks": "1", **_SUMMED}, [*facts.keys, *PLACE]
     weekly = {name: only_if("is_single_week AND is_complete", figure) for name, figure in figures.items()}
-    current = block_sums(PLACE, "week", {f"{name}_4w": weekly[name] for name in weekly}, BLOCK_WEEKS)
-    previous = block_sums(PLACE, "week", {f"{name}_prev_4w": weekly[name] for name in _SUMMED}, BLOCK_WEEKS, back=1)
+    current = block_sums(series, "week", {f"{name}_4w": weekly[name] for name in weekly}, BLOCK_WEEKS)
+    previous = block_sums(series, "week", {f"{name}_prev_4w": weekly[name] for name in _SUMMED}, BLOCK_WEEKS, back=1)
     return derive(derive(rows, **current, **previous), weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()))
 
 
@@ -88,24 +80,24 @@ def _weakest_link() -> str:
     return f"least({', '.join(scored)}).link"
 
 
-def with_crews(grid: Grid, rows: DataFrame) -> DataFrame:
+def with_crews(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
     """Add the distinct masons working and paid in each row's current block, and their pay."""
-    # This is the very relation that the grid's headcounts read, so a plan that has both computes it once.
-    labour = grid.over_places(weekly_labour(grid.snapshot, grid.first_week.start, grid.last_week.end))
+    keys, labour = [*facts.keys, *PLACE, "week"], spread_to_places(facts.of("person").where("work_lines IS NOT NULL"))
     crews = (
         labour.selectExpr("* EXCEPT (week)", f"explode(sequence(week, week + {BLOCK_WEEKS - 1})) AS week")
-        .groupBy(*PLACE, "week", "mason_id")
+        .groupBy(*keys, "person")
         .agg(*named(worked="bool_or(work_lines > 0)", paid="bool_or(pay_lines > 0)", pay="sum(pay)"))
-        .groupBy(*PLACE, "week")
+        .groupBy(*keys)
         .agg(*named(masons_4w="count_if(worked)", paid_4w="count_if(paid)", pay_4w="sum(pay)"))
     )
-    return zero_filled(attach(rows, crews, [*PLACE, "week"]), _CREW_FIGURES.values())
+    return zero_filled(rows.join(crews, keys, "left"), _CREW_FIGURES.values())
 
 
-def with_crew_alerts(grid: Grid, crewed: DataFrame) -> DataFrame:
+def with_crew_alerts(facts: WeeklyFacts, crewed: DataFrame) -> DataFrame:
     """Add masons and earnings per mason (epm) for both blocks, and flag a sharp fall from a full previous block."""
-    has_baseline = f"week >= {grid.first_week.index + 2 * BLOCK_WEEKS - 1}"
-    a_block_ago = over_series(PLACE, "week", f"RANGE BETWEEN {BLOCK_WEEKS} PRECEDING AND {BLOCK_WEEKS} PRECEDING")
+    has_baseline = f"week >= {facts.first_week} + {2 * BLOCK_WEEKS - 1}"
+    frame = f"RANGE BETWEEN {BLOCK_WEEKS} PRECEDING AND {BLOCK_WEEKS} PRECEDING"
+    a_block_ago = over_series([*facts.keys, *PLACE], "week", frame)
     earlier = {then: f"IF({has_baseline}, max({now}) {a_block_ago}, 0)" for then, now in _CREW_FIGURES.items()}
     # Pay per mason is compared cross-multiplied, so that a fall of exactly the alert share always counts.
     pay_fell = f"pay_4w * paid_prev_4w <= {config.ALERT_SHARE} * pay_prev_4w * paid_4w"
@@ -118,34 +110,37 @@ def with_crew_alerts(grid: Grid, crewed: DataFrame) -> DataFrame:
     )
 
 
-def _focus_ranks(weeks: Grid) -> DataFrame:
+def _focus_ranks(facts: WeeklyFacts) -> DataFrame:
     """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block.
 
     That takes several shuffles and needs only area and targets, so wider rows never go through it.
     """
-    first, last = weeks.first_week.index, weeks.last_week.index
-    spine = weeks.units.selectExpr(*UNIT, "manager", "TRUE AS is_known", f"explode(sequence({first}, {last})) AS week")
-    units = (
-        stack(spine, weekly_area(weeks, planning_population(weeks.snapshot)))
-        .groupBy(*UNIT, "week")
-        .agg(*named(**AREA_TOTALS, manager="max(manager)", is_known="bool_or(is_known)"))
-        .where("is_known")
-    )
-    block = block_sums(UNIT, "week", {name: name for name in AREA_TOTALS}, BLOCK_WEEKS)
-    gap = only_if(f"week >= {first + BLOCK_WEEKS - 1}", f"{exact(block['sqme_target'])} - {exact(block['sqme_built'])}")
-    gaps = units.select("country", "manager", "week", *named(**OWN_PLACE, full_gap=gap))
-    furthest_behind = ByScore("full_gap", "name", descending=True)
-    return number_rows(gaps, ["country", "manager", "week"], furthest_behind, "focus_rank").drop("manager")
+    units = facts.of("unit").where(f"week <= {_complete_weeks(facts.grid).last_week.index}")
+    weekly = {"target": "sqme_target", "built": "coalesce(sqme_built, 0)"}
+    block = block_sums([*facts.keys, *UNIT], "week", weekly, BLOCK_WEEKS)
+    is_full = f"week >= {facts.first_week} + {BLOCK_WEEKS - 1}"
+    gap = only_if(is_full, f"{exact(block['target'])} - {exact(block['built'])}")
+    peers = [*facts.keys, "country", "manager", "week"]
+    gaps = units.select(*peers, *named(**OWN_PLACE, full_gap=gap))
+    return number_rows(gaps, peers, ByScore("full_gap", "name", descending=True), "focus_rank").drop("manager")
 
 
-def with_focus(grid: Grid, rows: DataFrame) -> DataFrame:
+def with_focus(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
     """Add blocks and the focus list: each week, the units of each manager (or country) furthest behind on area."""
+    series = [*facts.keys, *PLACE]
     listed = derive(
-        with_blocks(rows.join(_focus_ranks(_complete_weeks(grid)), [*PLACE, "week"], "left")),
+        with_blocks(facts, rows.join(_focus_ranks(facts), [*series, "week"], "left")),
         sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
         is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
     )
-    return derive(with_streak(listed, PLACE, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
+    return derive(with_streak(listed, series, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
+
+
+def _weekly_output(snapshot: Snapshot, *more_topics: str) -> tuple[WeeklyFacts, DataFrame]:
+    """The facts of the current planning page's complete weeks, and just the figures that blocks add up."""
+    weeks = _complete_weeks(planning_grid(snapshot, None, snapshot.today))
+    facts = fresh_facts(weeks, PLANNING_RULES.only(*FUNNEL, *more_topics))
+    return facts, with_block_week(weeks, place_figures(facts.only(*FUNNEL)))
 
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -153,8 +148,8 @@ def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNA
 
     An alert needs eight complete weeks, and fires when the figure has fallen by a fifth or more.
     """
-    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
-    blocks = with_crew_alerts(weeks, with_blocks(with_crews(weeks, _weekly_output(weeks))))
+    facts, weeks = _weekly_output(Snapshot(spark, data_dir, today), "labour")
+    blocks = with_crew_alerts(facts, with_blocks(facts, with_crews(facts, weeks)))
     return as_report(blocks, [*PLACE, "week_end", *BLOCK_COLUMNS, *CREW_COLUMNS])
 
 
@@ -164,6 +159,5 @@ def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     The list goes by the absolute gap in area over four complete weeks, so attention goes where most can be recovered.
     Branches, which have no manager, compete within their country.
     """
-    weeks = _complete_weeks(current_planning_grid(spark, data_dir, today))
-    focus = with_focus(weeks, _weekly_output(weeks))
+    focus = with_focus(*_weekly_output(Snapshot(spark, data_dir, today)))
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

@@ -7,14 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.countries import IN_OPERATING_COUNTRY
 from trowel.functions.expressions import first_label, first_match
 from trowel.functions.numbers import excess, ratio
 from trowel.operators.reshape import as_report, derive
-from trowel.plans.core.contracts import placed_contracts
 from trowel.plans.scorecard.card import operating_rows
-from trowel.plans.scorecard.events import Population
-from trowel.plans.scorecard.flows import FUNNEL
+from trowel.plans.scorecard.events import PLANNING_RULES
+from trowel.plans.scorecard.facts import WeeklyFacts, live_facts
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.sources.snapshot import Snapshot
 
@@ -30,22 +28,12 @@ def planning_grid(snapshot: Snapshot, country: str | None, month: date | None) -
     return Grid.of_window(snapshot, country, month).keeping(lambda period: not period.is_quarter)
 
 
-def current_planning_grid(spark: SparkSession, data_dir: str, today: date) -> Grid:
-    return planning_grid(Snapshot(spark, data_dir, today), None, today)
+def current_planning_facts(spark: SparkSession, data_dir: str, today: date) -> WeeklyFacts:
+    return live_facts(planning_grid(Snapshot(spark, data_dir, today), None, today), PLANNING_RULES)
 
 
-def planning_population(snapshot: Snapshot) -> Population:
-    """Planning keeps the rules that its targets were set under, which are older than the scorecard's.
-
-    It counts first phases only, contractors included, and the area of every product. A collection is the stamped
-    milestone taken as it is, and dates later in a started week already count.
-    """
-    jobs = placed_contracts(snapshot).where(f"is_master AND is_job AND {IN_OPERATING_COUNTRY} AND NOT is_house")
-    return Population(derive(jobs, collected="IF(product = 'Floor', d50, d100)", scored_sqme="sqme"), date.max)
-
-
-def constrained_rows(grid: Grid) -> DataFrame:
-    """The grid's operating figures under the planning rules, with the side of the chain that limits each row."""
+def constrained_rows(facts: WeeklyFacts) -> DataFrame:
+    """The operating figures of planning facts, with the side of the chain that limits each row."""
     low, high = config.BALANCED_BAND
     verdicts = {
         "NO TARGET SET": "NOT has_targets",
@@ -54,7 +42,7 @@ def constrained_rows(grid: Grid) -> DataFrame:
         "SELL MORE": f"contracts_built > {high} * contracts_collected",
     }
     return derive(
-        operating_rows(grid, planning_population(grid.snapshot), [*FUNNEL, "backlog"]),
+        operating_rows(facts),
         build_coll_ratio=ratio("contracts_built", "contracts_collected"),
         constraint_type=first_label(verdicts, otherwise="BALANCED"),
     )
@@ -106,7 +94,7 @@ def capacity_constraints(spark: SparkSession, data_dir: str, today: date = confi
     A place that builds under 85% of what it collects should build more; one that builds over 115% is running down its
     queue and should sell more. Contracts are counted under the planning rules, which are older than the scorecard's.
     """
-    rows = constrained_rows(current_planning_grid(spark, data_dir, today))
+    rows = constrained_rows(current_planning_facts(spark, data_dir, today))
     return as_report(rows, [*PLACE_PERIOD, *CONSTRAINT_COLUMNS])
 
 
@@ -116,5 +104,5 @@ def capacity_diagnosis(spark: SparkSession, data_dir: str, today: date = config.
     Hiring cures the one and coaching the other. ``side`` says which of the two diagnoses, or late payments, explains
     the row's constraint.
     """
-    rows = with_diagnosis(constrained_rows(current_planning_grid(spark, data_dir, today)))
+    rows = with_diagnosis(constrained_rows(current_planning_facts(spark, data_dir, today)))
     return as_report(rows, [*PLACE_PERIOD, *DIAGNOSIS_COLUMNS])

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trowel import config
-from trowel.functions.calendar import week_index, week_label
-from trowel.functions.expressions import within
+from trowel.functions.calendar import week_label
+from trowel.functions.expressions import named
 from trowel.functions.numbers import ratio
-from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report, derive
 from trowel.plans.capacity.blocks import (
     BLOCK_COLUMNS,
@@ -26,14 +26,14 @@ from trowel.plans.capacity.constraints import (
     CONSTRAINT_COLUMNS,
     DIAGNOSIS_COLUMNS,
     constrained_rows,
-    current_planning_grid,
+    current_planning_facts,
     planning_grid,
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
-from trowel.plans.core.hierarchy import in_scope
-from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
-from trowel.plans.workers.pay import weekly_approvals
+from trowel.plans.scorecard.events import PLANNING_RULES
+from trowel.plans.scorecard.facts import WeeklyFacts, fact_source
+from trowel.plans.scorecard.grid import PLACE_PERIOD
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -58,24 +58,22 @@ _LABELS = {
 }
 
 
-def _own_figures(grid: Grid) -> DataFrame:
+def _own_figures(facts: WeeklyFacts) -> DataFrame:
     """Each week set's own figures, with the approval rate of its last week to show how settled its pay is."""
-    lines = grid.snapshot.table("timesheets").where(within("end_date", grid.first_week.start, grid.last_week.end))
-    approvals = derive(weekly_approvals(in_scope(lines, country=grid.country)), last_week=week_index("week_start"))
-    rows = attach(with_block_week(grid, constrained_rows(grid)), approvals, ["country", "last_week"])
+    keys = [*facts.keys, "country", "last_week"]
+    rates = facts.of("country").select(*keys[:-1], *named(last_week="week", approval_rate=ratio("approved", "lines")))
+    # There is one rate per configured country and week of the calendar.
+    rows = with_block_week(facts.grid, constrained_rows(facts)).join(F.broadcast(rates), keys, "left")
     workings = ["whole_masons_to_hire", "week", "week_end"]
-    return rows.selectExpr(*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *workings)
+    return rows.selectExpr(*facts.keys, *PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *workings)
 
 
-def planning_page(grid: Grid) -> DataFrame:
-    """Everything that the planning page shows for each place and week set of ``grid``.
-
-    The plan is lazy, so a reader's choice of rows and columns reaches the sources.
-    """
-    rows = with_diagnosis(with_crew_alerts(grid, with_focus(grid, with_crews(grid, _own_figures(grid)))))
+def planning_page(facts: WeeklyFacts) -> DataFrame:
+    """Everything that the planning page shows for each place and week set of the planning ``facts``."""
+    rows = with_diagnosis(with_crew_alerts(facts, with_focus(facts, with_crews(facts, _own_figures(facts)))))
     carried = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS]
     page = derive(with_sentences(rows), **_LABELS, **_BLOCK_SCORES)
-    own = [*PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
+    own = [*facts.keys, *PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
     return as_report(page, [*own, *_LABELS, *carried, *_BLOCK_SCORES, *SENTENCE_COLUMNS])
 
 
@@ -84,16 +82,20 @@ def capacity_focus(
     data_dir: str,
     country: str | None = None,
     month: date | None = None,
+    store_dir: str | None = None,
     today: date = config.SNAPSHOT_DAY,
 ) -> DataFrame:
-    """The whole planning page for ``month`` (default: this one) and the six before: figures, blocks, focus, words."""
+    """The whole planning page for ``month`` (default: this one) and the six before: figures, blocks, focus, words.
+
+    It scans each source once; with a ``store_dir`` it reads the facts that ``weekly_facts`` stored there instead.
+    """
     grid = planning_grid(Snapshot(spark, data_dir, today), country, month or today)
-    return publish(planning_page(grid), "capacity_focus")
+    return publish(planning_page(fact_source(spark, store_dir)(grid, PLANNING_RULES)), "capacity_focus")
 
 
 def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """The plain-language constraint reading, diagnosis and takeaway for each place and week set."""
-    grid = current_planning_grid(spark, data_dir, today)
-    diagnosed = with_block_week(grid, with_diagnosis(constrained_rows(grid)))
-    rows = derive(with_sentences(with_blocks(diagnosed)), focus_as_of="week_end")
+    facts = current_planning_facts(spark, data_dir, today)
+    diagnosed = with_block_week(facts.grid, with_diagnosis(constrained_rows(facts)))
+    rows = derive(with_sentences(with_blocks(facts, diagnosed)), focus_as_of="week_end")
     return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *SENTENCE_COLUMNS])

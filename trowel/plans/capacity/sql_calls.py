@@ -1,14 +1,15 @@
 """The capacity datasets for SQL users, callable with typed arguments.
 
-A call goes in braces, where ``spark.sql`` would take a DataFrame::
+``worker_weekly`` and ``capacity_focus`` are table functions of plain SQL. The arguments of ``period_scorecard`` and
+``worker_roster`` decide which periods exist, so they have to be known before the dataset is planned. A call to any of
+the four may therefore go in braces, where ``spark.sql`` would take a DataFrame::
 
     SELECT name, sqme_built
     FROM {period_scorecard('Uganda', DATE '2026-08-01')}
     WHERE is_whole_month
 
-The arguments decide which periods exist and how much of each source is read, so they have to be known before the
-dataset is planned. Each dataset's signature is therefore declared as a SQL function: Spark checks and evaluates the
-arguments, whether positional, named or computed, and the dataset is then built for just those values.
+Each signature is declared as a SQL function: Spark checks and evaluates the arguments, whether positional, named or
+computed, and the dataset is then built for just those values.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,27 +26,29 @@ from trowel.functions.expressions import literal, record
 from trowel.functions.products import register_product_class
 from trowel.plans.capacity.constraints import planning_grid
 from trowel.plans.capacity.focus import planning_page
+from trowel.plans.capacity.table_functions import register_table_functions
 from trowel.plans.scorecard.card import scorecard
+from trowel.plans.scorecard.events import PLANNING_RULES
+from trowel.plans.scorecard.facts import fresh_facts, live_facts
 from trowel.plans.scorecard.grid import Grid
 from trowel.plans.workers.roster import Selection, roster
 from trowel.plans.workers.weekly import weekly_sheet
+from trowel.sources.catalog import share
 from trowel.sources.snapshot import Snapshot
-from trowel.sources.store import publish
 
 
 @dataclass(frozen=True)
 class _Dataset:
     parameters: dict[str, str]  # SQL types by name. Every one may be null or left out.
     build: Callable[..., DataFrame]
-    default_view: str | None = None  # the call without arguments: every place, 18 months back
 
 
-def _scorecard(snapshot: Snapshot, *window, with_cash_and_quality: bool = True) -> DataFrame:
-    return scorecard(Grid.of_window(snapshot, *window), with_cash_and_quality=with_cash_and_quality)
+def _scorecard(snapshot: Snapshot, *window) -> DataFrame:
+    return scorecard(Grid.of_window(snapshot, *window))
 
 
 def _planning_page(snapshot: Snapshot, country: str | None, month: date | None) -> DataFrame:
-    return planning_page(planning_grid(snapshot, country, month))
+    return planning_page(fresh_facts(planning_grid(snapshot, country, month), PLANNING_RULES))
 
 
 def _roster(snapshot: Snapshot, country: str | None, level: str | None, name: str | None, *period) -> DataFrame:
@@ -55,36 +57,41 @@ def _roster(snapshot: Snapshot, country: str | None, level: str | None, name: st
 
 _PLACE = {"level": "STRING", "name": "STRING"}
 _DATASETS = {
-    "period_scorecard": _Dataset(
-        {"country": "STRING", "month": "DATE", "first_month": "DATE"}, _scorecard, "period_scorecard_all"
-    ),
-    "capacity_focus": _Dataset({"country": "STRING", "month": "DATE"}, _planning_page, "capacity_focus_all"),
+    "period_scorecard": _Dataset({"country": "STRING", "month": "DATE", "first_month": "DATE"}, _scorecard),
+    "capacity_focus": _Dataset({"country": "STRING", "month": "DATE"}, _planning_page),
     "worker_roster": _Dataset(
         {"country": "STRING", **_PLACE, "start_day": "DATE", "end_day": "DATE", "week_set": "STRING"}, _roster
     ),
-    "worker_weekly": _Dataset({**_PLACE, "last_week_end": "DATE"}, weekly_sheet, "worker_weekly_all"),
+    "worker_weekly": _Dataset({**_PLACE, "last_week_end": "DATE"}, weekly_sheet),
 }
 _PLACEHOLDER = re.compile(rf"\{{\s*({'|'.join(_DATASETS)})\s*(\(.*?\))\s*\}}", re.DOTALL)
 
 
+def default_views(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The calls without arguments: every place, 18 months back. They are plans over the sources and hold no rows."""
+    return {
+        "period_scorecard": scorecard(Grid.of_window(snapshot), live_facts),
+        "capacity_focus": planning_page(live_facts(planning_grid(snapshot, None, None), PLANNING_RULES)),
+        "worker_weekly": weekly_sheet(snapshot, None, None, None),
+    }
+
+
 class CapacitySql:
-    """Runs SQL that calls the capacity datasets, and publishes their default views for plain ``spark.sql``.
+    """Opens the capacity datasets to plain ``spark.sql``, and runs SQL with calls in braces.
 
-    The views are plans and hold no rows, so each read computes what it asks for from the sources. Without cash and
-    quality, the scorecard lacks those four columns and the payment and inspection tables need not exist.
+    The ``default_views`` become ``<name>_all`` in this session, and ``global_temp.<name>_all`` in every other.
     """
 
-    def __init__(self, snapshot: Snapshot, with_cash_and_quality: bool = True):
+    def __init__(self, snapshot: Snapshot):
         self._snapshot = snapshot
-        self._builds = {name: partial(dataset.build, snapshot) for name, dataset in _DATASETS.items()}
-        self._builds["period_scorecard"] = partial(_scorecard, snapshot, with_cash_and_quality=with_cash_and_quality)
         register_product_class(snapshot.spark)
+        register_table_functions(snapshot)
+        for name, view in default_views(snapshot).items():
+            share(view, f"{name}_all")
         for name, dataset in _DATASETS.items():
             signature = ", ".join(f"{parameter} {kind} DEFAULT NULL" for parameter, kind in dataset.parameters.items())
             arguments = record(**{parameter: parameter for parameter in dataset.parameters})
             snapshot.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_arguments({signature}) RETURN {arguments}")
-            if dataset.default_view:
-                publish(self._builds[name](*[None] * len(dataset.parameters)), dataset.default_view)
 
     def sql(self, text: str) -> DataFrame:
         """Run ``text``. As with ``spark.sql`` and DataFrame arguments, a literal brace beside a call is doubled."""
@@ -94,7 +101,7 @@ class CapacitySql:
             name, arguments = call.groups()
             values = spark.sql(f"SELECT {name}_arguments{arguments}").first()[0]
             key = f"{name}_{len(frames)}"
-            frames[key] = self._builds[name](*values)
+            frames[key] = _DATASETS[name].build(self._snapshot, *values)
             return f"{{{key}}}"
 
         bound = _PLACEHOLDER.sub(bind, text)
@@ -109,11 +116,12 @@ def sql_scoped_scorecard(
     first_month: date | None = None,
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
-    """Open the capacity datasets to SQL, and call the scorecard's building figures for a country and window."""
-    return CapacitySql(Snapshot(spark, data_dir, today), with_cash_and_quality=False).sql(
+    """Open the capacity datasets to SQL, and call the scorecard's main figures for a country and window."""
+    return CapacitySql(Snapshot(spark, data_dir, today)).sql(
         f"""
         SELECT country, level, name, month, week_key, n_weeks, contracts_built, sqme_built, sqme_target,
-               masons_on_timesheet, collected_not_built, rank_sqme, rank_move
+               masons_on_timesheet, collected_not_built, rank_sqme, rank_move, cash_received, qa_measured, qa_passed,
+               pct_qa_pass
         FROM {{period_scorecard({literal(country)}, {literal(month)}, {literal(first_month)})}}
         """
     )

@@ -12,6 +12,7 @@ from trowel.functions.text import mentions
 from trowel.operators.reshape import derive
 from trowel.periods import month_start
 from trowel.sources.schemas import IS_LIVE
+from trowel.sources.snapshot import Snapshot
 
 VERDICT_COLUMNS = ["contract_id", "qa_date", "steps_checked", "qa_passed"]
 
@@ -71,6 +72,7 @@ def with_verdict(checks: DataFrame, today: date) -> DataFrame:
     )
 
 
-def first_pass_verdicts(inspections: DataFrame, first: date, last: date) -> DataFrame:
+def first_pass_verdicts(snapshot: Snapshot, first: date, last: date) -> DataFrame:
     """The verdict on each contract that quality staff checked from ``first`` to ``last``."""
-    return with_verdict(first_checks(inspections, first, last), last).selectExpr(*VERDICT_COLUMNS)
+    checks = first_checks(snapshot.dated("inspections", first, last), first, last)
+    return with_verdict(checks, last).selectExpr(*VERDICT_COLUMNS)

@@ -24,6 +24,19 @@ IS_PAY = f"{IS_WORK} AND is_deleted = FALSE AND status = 'Approved'"
 LINE_PAY = amount("amount_of_payment")
 # A more lenient test, for when a line only has to show that somebody was there: a missing flag keeps it.
 IS_NOT_WITHDRAWN = "NOT is_deleted <=> TRUE AND NOT fivetran_deleted <=> TRUE"
+# A line counts towards the approval rate even without a mason.
+IS_UP_FOR_APPROVAL = "is_deleted = FALSE AND fivetran_deleted = FALSE"
+
+LINE_EVENTS = (
+    {"is_pay": "FALSE", "day": "start_date", "pay": "NULL"},
+    {"is_pay": "TRUE", "day": only_if(IS_PAY, "end_date"), "pay": LINE_PAY},
+)
+# Where a line was worked, and the unit that follows from that once ``site_branches`` are joined.
+SITE = {
+    "site": f"IF({IN_TERRITORY_COUNTRY}, territory, location_id)",
+    "site_district": f"IF({IN_TERRITORY_COUNTRY}, NULL, district)",
+}
+SITE_UNIT = f"IF({IN_TERRITORY_COUNTRY}, site, coalesce(site_branch, site_district))"
 
 # Measures over ``labour_events``.
 LABOUR_TOTALS = {"work_lines": "count_if(NOT is_pay)", "pay_lines": "count_if(is_pay)", "pay": "sum(pay)"}
@@ -31,14 +44,14 @@ LABOUR_TOTALS = {"work_lines": "count_if(NOT is_pay)", "pay_lines": "count_if(is
 
 def labour_events(snapshot: Snapshot, first: date, last: date) -> DataFrame:
     """The work and the pay dated from ``first`` to ``last``: the line's columns with ``day``, ``is_pay``, ``pay``."""
-    lines = (
-        snapshot.table("timesheets")
-        .where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY}")
-        .where(f"{within('start_date', first, last)} OR {within('end_date', first, last)}")
-    )
-    work = {"is_pay": "FALSE", "day": "start_date"}
-    pay = {"is_pay": "TRUE", "day": only_if(IS_PAY, "end_date"), "pay": LINE_PAY}
-    return fan_out(lines, ["*"], [work, pay]).where(within("day", first, last))
+    lines = snapshot.dated("timesheets", first, last).where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY}")
+    return fan_out(lines, ["*"], LINE_EVENTS).where(within("day", first, last))
+
+
+def site_branches(snapshot: Snapshot) -> DataFrame:
+    """The ``site_branch`` of each work ``site`` that has one."""
+    branches = snapshot.table("locations").selectExpr("id AS site", f"{non_blank('branch_c')} AS site_branch")
+    return branches.where("site_branch IS NOT NULL")
 
 
 def subtotals_by_unit(
@@ -50,21 +63,30 @@ def subtotals_by_unit(
     Timesheets are the largest table, so they are reduced per work site before they meet the locations. A unit has
     several sites, which means that callers add the subtotals up once more.
     """
-    site = {
-        "site": f"IF({IN_TERRITORY_COUNTRY}, territory, location_id)",
-        "site_district": f"IF({IN_TERRITORY_COUNTRY}, NULL, district)",
-    }
-    branches = snapshot.table("locations").selectExpr("id AS site", f"{non_blank('branch_c')} AS site_branch")
-    unit = f"IF({IN_TERRITORY_COUNTRY}, site, coalesce(site_branch, site_district)) AS unit"
     return (
-        lines.groupBy("country", *named(**site, **keys))
+        lines.groupBy("country", *named(**SITE, **keys))
         .agg(*named(**measures))
-        .join(branches.where("site_branch IS NOT NULL"), "site", "left")
-        .selectExpr("country", unit, *keys, *measures)
+        .join(site_branches(snapshot), "site", "left")
+        .selectExpr("country", f"{SITE_UNIT} AS unit", *keys, *measures)
     )
 
 
 def weekly_labour(snapshot: Snapshot, first: date, last: date) -> DataFrame:
-    """Subtotals of ``work_lines``, ``pay_lines`` and ``pay`` by country, unit, mason and week index."""
-    keys = {"mason_id": "mason_id", "week": week_index("day")}
-    return subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, LABOUR_TOTALS)
+    """Subtotals by country, unit, mason and week index, from one scan: ``work_lines``, ``pay_lines`` and ``pay``, and
+    how many ``lines`` ended in the week and were ``approved``. Only those last two count lines without a mason."""
+    lines = snapshot.dated("timesheets", first, last).where(f"fivetran_deleted = FALSE AND {IN_OPERATING_COUNTRY}")
+    starts = {"day": "start_date", "is_work": IS_WORK}
+    ends = {
+        "day": "end_date",
+        "pay": only_if(IS_PAY, LINE_PAY),
+        "is_approved": only_if(IS_UP_FOR_APPROVAL, "status <=> 'Approved'"),
+    }
+    totals = {
+        "work_lines": "count_if(is_work)",
+        "pay_lines": "count(pay)",
+        "pay": "sum(pay)",
+        "lines": "count(is_approved)",
+        "approved": "count_if(is_approved)",
+    }
+    events = fan_out(lines, ["*"], [starts, ends]).where(within("day", first, last))
+    return subtotals_by_unit(snapshot, events, {"mason_id": "mason_id", "week": week_index("day")}, totals)

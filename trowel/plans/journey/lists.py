@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.functions.expressions import literal, one_of
-from trowel.operators.ordering import ByAnything, number_rows
-from trowel.operators.reshape import as_report, derive
+from trowel.functions.expressions import one_of
+from trowel.operators.ordering import ByAnything
+from trowel.operators.paging import Cursor, Pages
+from trowel.operators.reshape import as_report
 from trowel.plans.core.hierarchy import Scope, in_scope
 from trowel.plans.journey.board import carded_contracts
 from trowel.plans.journey.stages import matching_search, staged_contracts, with_contacts
@@ -24,13 +25,14 @@ _EXPORTED = """contract_id app_bucket country branch customer_name customer_phon
     sqme outstanding_amount""".split()
 
 
-def _paged(rows: DataFrame, lists: list[str], by: ByAnything, page: int | None, page_size: int) -> DataFrame:
-    """Number the contracts of each of ``lists``, and keep one page or all."""
-    if page_size < 1:
-        raise ValueError("A page must hold at least one contract")
-    numbered = number_rows(rows.select("contract_id", *lists, *_LISTED), lists, by, "position")
-    paged = derive(numbered, page=f"(position - 1) div {literal(page_size)} + 1")
-    return as_report(in_scope(paged, page=page), ["contract_id", *lists, "position", "page", *_LISTED])
+def _paged(rows: DataFrame, pages: Pages, page: int | None, after: Cursor | None) -> DataFrame:
+    """The page ``after`` a row, or else the one numbered ``page``, or else all."""
+    listed = rows.select("contract_id", *pages.within, *_LISTED)
+    if after is not None:
+        paged = pages.numbered_after(as_report(listed), after)
+    else:
+        paged = pages.numbered(listed) if page is None else pages.page(listed, page)
+    return as_report(paged, ["contract_id", *pages.within, "position", "page", *_LISTED])
 
 
 def journey_worklist(
@@ -45,20 +47,23 @@ def journey_worklist(
     country: str | None = None,
     branch: str | None = None,
     territory: str | None = None,
+    after: Cursor | None = None,
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Call lists per country and open bucket, by default longest wait first, cut into stable pages.
 
     ``search`` is matched literally, in any case, against the customer's name and phone and the seller's name; empty
     text keeps everything. Nulls sort last either way, and ties go by contract. ``None`` means every bucket, page or
-    place. With a place chosen, the pages are numbered within it.
+    place. With a place chosen, the pages are numbered within it. Given a page's last row as ``after``, it returns the
+    next page of that row's list without numbering the rest.
     """
     if sort_by not in _LISTED:
         raise ValueError(f"Cannot sort by {sort_by!r}; choose one of {', '.join(_LISTED)}")
     snapshot, buckets = Snapshot(spark, data_dir, today), _OPEN_BUCKETS if bucket is None else [bucket]
     staged = Scope(country, branch, territory).keep(staged_contracts(snapshot)).where(one_of("app_bucket", buckets))
     found = matching_search(with_contacts(snapshot, staged), search)
-    return _paged(found, ["country", "app_bucket"], ByAnything(sort_by, "contract_id", descending), page, page_size)
+    pages = Pages(ByAnything(sort_by, "contract_id", descending), ["country", "app_bucket"], page_size)
+    return _paged(found, pages, page, after)
 
 
 def journey_card_list(
@@ -71,17 +76,19 @@ def journey_card_list(
     search: str = "",
     page: int | None = None,
     page_size: int = 50,
+    after: Cursor | None = None,
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Exactly the contracts that each card of ``journey_board`` counts, longest wait first, in stable pages.
 
     Pages are numbered within the chosen place, or else within each country. ``None`` means every card or page.
+    Given a page's last row as ``after``, it returns the next page of that row's list without numbering the rest.
     """
     snapshot = Snapshot(spark, data_dir, today)
     carded = in_scope(carded_contracts(snapshot, Scope(country, branch, territory)), card=card)
     found = matching_search(with_contacts(snapshot, carded), search)
     longest_wait_first = ByAnything("days_in_stage", "contract_id", descending=True)
-    return _paged(found, ["country", "card"], longest_wait_first, page, page_size)
+    return _paged(found, Pages(longest_wait_first, ["country", "card"], page_size), page, after)
 
 
 def journey_export(

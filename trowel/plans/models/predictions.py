@@ -79,7 +79,7 @@ def rework_risk(
     Builds first checked in this month and the three before are scored, and the model learns from the earlier ones.
     """
     snapshot = Snapshot(spark, data_dir, today)
-    verdicts = first_pass_verdicts(snapshot.table("inspections"), first_checks_since(year_start(today)), today)
+    verdicts = first_pass_verdicts(snapshot, first_checks_since(year_start(today)), today)
     examples = derive(_master_with_features(snapshot).join(verdicts, "contract_id"), failed="NOT qa_passed")
     cutoff = literal(month_start(today, -3))
     return REWORK_MODEL.fit_and_score(examples, f"qa_date < {cutoff}", f"qa_date >= {cutoff}", store_dir)

@@ -111,8 +111,7 @@ def first_pass_quality(spark: SparkSession, data_dir: str, today: date = config.
 
     A later recheck never changes the result. Visits count from six months before this year's scorecard begins.
     """
-    inspections = Snapshot(spark, data_dir, today).table("inspections")
-    return first_pass_verdicts(inspections, first_checks_since(year_start(today)), today)
+    return first_pass_verdicts(Snapshot(spark, data_dir, today), first_checks_since(year_start(today)), today)
 
 
 def quality_outcomes(

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.countries import CURRENCY, WEEKLY_BAR
 from trowel.functions.numbers import ratio
-from trowel.operators.joins import fill_gaps
 from trowel.operators.reshape import as_report, derive
 from trowel.periods import year_start
-from trowel.plans.scorecard.events import Population, counted_population
-from trowel.plans.scorecard.flows import FLOW_COLUMNS, FUNNEL, cash_totals, contract_totals
+from trowel.plans.scorecard.events import FUNNEL, SCORECARD_RULES
+from trowel.plans.scorecard.facts import FactSource, WeeklyFacts, fact_source, fresh_facts, live_facts
+from trowel.plans.scorecard.figures import (
+    FLOW_COLUMNS,
+    SHORTFALL_COLUMNS,
+    TARGET_COLUMNS,
+    place_figures,
+    revenue_targets,
+)
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
-from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
-from trowel.plans.scorecard.ranks import area_ranks
-from trowel.plans.scorecard.staffing import SHORTFALL_COLUMNS, TARGET_COLUMNS, revenue_targets, staffing, with_targets
+from trowel.plans.scorecard.people import HEADCOUNTS
+from trowel.plans.scorecard.ranks import RANK_COLUMNS, RANK_MOVE, RANK_RULES, area_ranks
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
@@ -54,42 +59,37 @@ _MONEY_AND_QUALITY = {
     "pct_qa_pass": ratio("qa_passed", "qa_measured"),
     "waiting_per_mason": ratio("collected_not_built", "masons_on_timesheet"),
 }
-_CASH_AND_QUALITY = ("cash_received", "qa_measured", "qa_passed", "pct_qa_pass")
 
 _DESCRIPTIONS = """parent manager region n_units month_label period_label n_weeks is_single_week is_quarter
     is_whole_month is_complete period_start period_end wednesdays""".split()
 
 
-def operating_rows(
-    grid: Grid, population: Population, events: Collection[str] = FUNNEL, with_region: bool = False
-) -> DataFrame:
-    """Every place and period with its contract totals, headcounts, targets, shortfalls and the ratios among them."""
-    actuals = fill_gaps(grid.spine(with_region), PLACE_PERIOD, contract_totals(grid, population, events))
-    return derive(with_targets(actuals, staffing(grid, headcounts(grid, population))), **_ATTAINMENT, **_PER_HEAD)
+def operating_rows(facts: WeeklyFacts, *others: DataFrame) -> DataFrame:
+    """The ``place_figures`` of facts with the funnel and labour, and the ratios among them."""
+    return derive(place_figures(facts, *others), **_ATTAINMENT, **_PER_HEAD)
+
 
+def funnel_rows(grid: Grid, *more_topics: str) -> DataFrame:
+    """The scorecard's ``operating_rows`` without backlog, cash, quality and ranks."""
+    return operating_rows(live_facts(grid, SCORECARD_RULES.only(*FUNNEL, "onsite", "labour", *more_topics)))
 
-def scorecard(grid: Grid, months: Collection[date] | None = None, with_cash_and_quality: bool = True) -> DataFrame:
-    """The scorecard for ``grid``, as a lazy plan, so that a reader's choice of rows and columns reaches the sources.
+
+def scorecard(grid: Grid, source: FactSource = fresh_facts, months: Collection[date] | None = None) -> DataFrame:
+    """The scorecard for ``grid``, from the weekly facts that ``source`` gives.
 
     Given ``months``, only their rows are made, and the periods before them are read just for the earlier ranks.
-    Without cash and quality, the payment and inspection tables are not needed.
     """
     shown = grid.keeping(lambda period: months is None or period.month in months)
-    compared = {(month, each.week_key) for each in shown.periods for month in (each.month, each.previous_month)}
-    ranks = area_ranks(grid.keeping(lambda period: (period.month, period.week_key) in compared))
-
-    events = [*FUNNEL, "backlog", "checked"] if with_cash_and_quality else [*FUNNEL, "backlog"]
-    rows = operating_rows(shown, counted_population(grid.snapshot), events, with_region=True)
-    if with_cash_and_quality:
-        rows = fill_gaps(rows, PLACE_PERIOD, cash_totals(shown))
-    left_out = () if with_cash_and_quality else _CASH_AND_QUALITY
-    ratios = {name: rule for name, rule in _MONEY_AND_QUALITY.items() if name not in left_out}
-    rows = derive(rows.join(revenue_targets(shown), PLACE_PERIOD, "left"), **ratios)
-
-    actuals = [name for name in (*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built") if name not in left_out]
+    keys = {(month, each.week_key) for each in shown.periods for month in (each.month, each.previous_month)}
+    compared = grid.keeping(lambda period: (period.month, period.week_key) in keys)
+    facts = source(shown, SCORECARD_RULES)
+    ranks = area_ranks(facts if compared == shown else live_facts(compared, RANK_RULES))
+    rows = derive(operating_rows(facts, revenue_targets(shown), ranks), **_MONEY_AND_QUALITY, **RANK_MOVE)
+
+    actuals = [*FLOW_COLUMNS, *HEADCOUNTS, "collected_not_built"]
     targets = [*TARGET_COLUMNS, "revenue_target", *SHORTFALL_COLUMNS]
-    columns = [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *_ATTAINMENT, *_PER_HEAD, *ratios]
-    return as_report(rows, columns).join(ranks, PLACE_PERIOD, "left")
+    ratios = [*_ATTAINMENT, *_PER_HEAD, *_MONEY_AND_QUALITY]
+    return as_report(rows, [*PLACE_PERIOD, *_DESCRIPTIONS, *actuals, *targets, *ratios, *RANK_COLUMNS])
 
 
 def period_scorecard(
@@ -98,12 +98,14 @@ def period_scorecard(
     country: str | None = None,
     month: date | None = None,
     first_month: date | None = None,
+    store_dir: str | None = None,
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """The full scorecard: flows, money, quality, people, targets, ratios and ranks for every place and period.
 
-    By default it covers all countries from January to today.
+    By default it covers all countries from January to today. It scans each source once; with a ``store_dir`` it reads
+    the facts that ``weekly_facts`` stored there instead.
     """
     month = month or today
     grid = Grid.of_window(Snapshot(spark, data_dir, today), country, month, first_month or year_start(month))
-    return publish(scorecard(grid), "period_scorecard")
+    return publish(scorecard(grid, fact_source(spark, store_dir)), "period_scorecard")

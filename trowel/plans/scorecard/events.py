@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -15,71 +14,121 @@ from trowel.functions.expressions import literal, named, only_if, within
 from trowel.operators.joins import attach, fill_gaps
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.plans.core.contracts import placed_contracts
-from trowel.plans.core.hierarchy import UNIT
+from trowel.plans.core.hierarchy import UNIT, in_scope
 from trowel.plans.core.inspections import first_checks_since, first_pass_verdicts
+from trowel.plans.core.payments import live_plans, standing_instalments
 from trowel.plans.scorecard.grid import Grid
 from trowel.sources.snapshot import Snapshot
 
-# The date of each one-day event.
-_DAYS = {"sold": "signed", "collected": "collected", "built": "completed", "checked": "qa_date"}
+FUNNEL = ("sold", "collected", "built")
+STOCKS = ("onsite", "backlog")
+CONTRACT_EVENTS = (*FUNNEL, *STOCKS, "checked", "cashed")
 
-# A job is in a stock at each week's end from a start date, for a limited number of days, until it is completed.
-_STOCKS = {
-    "onsite": (
-        "is_job AND mason_id IS NOT NULL AND (completed IS NOT NULL OR associated_project_status = 'In Progress')",
-        "coalesce(collected, signed)",
-        config.ONSITE_DAYS,
-    ),
-    "backlog": ("is_job", "collected", config.BACKLOG_DAYS),
-}
+_IS_BUILD_WORK = f"is_live AND {IN_OPERATING_COUNTRY} AND NOT is_house"
+_CAN_BE_ON_SITE = "mason_id IS NOT NULL AND (completed IS NOT NULL OR associated_project_status = 'In Progress')"
 
 
 @dataclass(frozen=True)
-class Population:
-    """The placed contracts that a report counts, and the last day on which their events do."""
-
-    contracts: DataFrame
-    last_day: date
-
-
-def counted_population(snapshot: Snapshot) -> Population:
-    """Master contracts other than whole houses and contractors' work, up to today."""
-    counted = f"is_master AND {IN_OPERATING_COUNTRY} AND NOT is_house AND NOT is_contractor"
-    return Population(placed_contracts(snapshot).where(counted), snapshot.today)
+class Rules:
+    """Which contracts a page counts and how, as expressions over ``placed_contracts``, and which ``topics`` it shows.
 
+    Topics are ``CONTRACT_EVENTS``, "labour" and "region". Only the tables that they need are read.
+    """
 
-def weekly_events(grid: Grid, population: Population, events: Collection[str]) -> DataFrame:
-    """One row per contract, ``event`` and ``week`` of the grid in which it applies, from a single scan."""
-    contracts = population.contracts
+    name: str
+    topics: tuple[str, ...]
+    counted: str
+    collected: str = "collected"
+    scored_sqme: str = "scored_sqme"
+    stops_today: bool = True
+
+    @property
+    def events(self) -> list[str]:
+        return [topic for topic in self.topics if topic in CONTRACT_EVENTS]
+
+    def only(self, *topics: str) -> Rules:
+        return replace(self, topics=topics)
+
+
+SCORECARD_RULES = Rules(
+    name="scorecard",
+    topics=(*CONTRACT_EVENTS, "labour", "region"),
+    counted=f"is_master AND {_IS_BUILD_WORK} AND NOT is_contractor",
+)
+# Planning keeps the rules that its targets were set under, which are older. It counts first phases only, contractors
+# included, and the area of every product. A collection is the stamped milestone taken as it is, and dates later in a
+# started week already count.
+PLANNING_RULES = Rules(
+    name="planning",
+    topics=(*FUNNEL, *STOCKS, "labour"),
+    counted=f"is_master AND {_IS_BUILD_WORK} AND is_job",
+    collected="IF(product = 'Floor', d50, d100)",
+    scored_sqme="sqme",
+    stops_today=False,
+)
+
+
+def weekly_events(grid: Grid, *pages: Rules) -> DataFrame:
+    """One row per contract, ``event`` and ``week`` of the grid in which it applies under each of the ``rules``.
+
+    The contracts are scanned once for all of them. A "cashed" row has the ``amount`` of one plan's week.
+    """
+    snapshot, events = grid.snapshot, {event for rules in pages for event in rules.events}
+    contracts = in_scope(placed_contracts(snapshot).where(_IS_BUILD_WORK), country=grid.country)
     if "checked" in events:
-        inspections = grid.snapshot.table("inspections")
-        verdicts = first_pass_verdicts(inspections, first_checks_since(grid.first_month), grid.snapshot.today)
+        verdicts = first_pass_verdicts(snapshot, first_checks_since(grid.first_month), snapshot.today)
         contracts = contracts.join(verdicts, "contract_id", "left")
 
-    timings = {event: _timing(grid, population, event) for event in events}
-    relevant = contracts.where(" OR ".join(f"({applies})" for applies, _ in timings.values()))
-    variants = [{"event": literal(event), "weeks": only_if(*timing)} for event, timing in timings.items()]
-    return fan_out(relevant, ["*"], variants).selectExpr("*", "explode(weeks) AS week")
-
-
-def _timing(grid: Grid, population: Population, event: str) -> tuple[str, str]:
+    variants, relevant = [], []
+    for rules in pages:
+        own = {"rules": literal(rules.name), "collected": rules.collected, "scored_sqme": rules.scored_sqme}
+        timings = {event: _timing(grid, rules, event) for event in rules.events}
+        variants += [{**own, "event": literal(event), "weeks": only_if(*timing)} for event, timing in timings.items()]
+        relevant += [f"({applies})" for applies, _ in timings.values()]
+    counted = derive(contracts, **{f"counts_in_{rules.name}": rules.counted for rules in pages})
+    rows = fan_out(counted.where(" OR ".join(relevant)), ["* EXCEPT (collected, scored_sqme)"], variants)
+    if "cashed" not in events:
+        return rows.selectExpr("*", "explode(weeks) AS week")
+    paid = rows.where("weeks IS NOT NULL").join(_cashed_weeks(grid), ["contract_id", "event"], "left")
+    return paid.selectExpr("*", "explode(coalesce(cashed_weeks, weeks)) AS week")
+
+
+def _timing(grid: Grid, rules: Rules, event: str) -> tuple[str, str]:
     """The condition under which a contract can have ``event`` in the grid, and the array of its weeks."""
-    first, last = grid.first_week, grid.last_week
-    if event in _DAYS:
-        day = _DAYS[event]
-        return within(day, first.start, min(last.end, population.last_day)), f"array({week_index(day)})"
-    eligible, since, days = _STOCKS[event]
-    applies = f"{eligible} AND {within(since, first.start - timedelta(days), last.end)}"
+    first, last, counts = grid.first_week, grid.last_week, f"counts_in_{rules.name}"
+    if event == "cashed":
+        # Money paid on an old or lost contract was still received. Its weeks come from the instalments.
+        return "NOT is_contractor", "array()"
+    if event not in STOCKS:
+        day = {"sold": "signed", "collected": rules.collected, "built": "completed", "checked": "qa_date"}[event]
+        last_day = min(last.end, grid.snapshot.today) if rules.stops_today else last.end
+        return f"{counts} AND {within(day, first.start, last_day)}", f"array({week_index(day)})"
+    # A job is in a stock at each week's end from a start date, for a limited number of days, until it is completed.
+    eligible, since, days = {
+        "onsite": (_CAN_BE_ON_SITE, f"coalesce({rules.collected}, signed)", config.ONSITE_DAYS),
+        "backlog": ("TRUE", rules.collected, config.BACKLOG_DAYS),
+    }[event]
+    applies = f"{counts} AND is_job AND {eligible} AND {within(since, first.start - timedelta(days), last.end)}"
     return applies, week_ends_between(since, f"least(date_add({since}, {days + 1}), completed)", first, last)
 
 
+def _cashed_weeks(grid: Grid) -> DataFrame:
+    """What each live plan received in each week. Summed before the join, the suspense plan is a plan like the others."""
+    snapshot = grid.snapshot
+    return (
+        standing_instalments(snapshot.dated("instalments", grid.first_week.start, grid.last_week.end), snapshot.today)
+        .groupBy("plan_id", *named(week=week_index("paid_on")))
+        .agg(*named(amount="sum(amount)"))
+        .join(live_plans(snapshot), "plan_id")
+        .selectExpr("contract_id", "'cashed' AS event", "array(week) AS cashed_weeks", "amount")
+    )
+
+
 def scorecard_drilldown(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """The contracts behind this year's scorecard figures: one row per contract, event and week in which it counts."""
-    snapshot = Snapshot(spark, data_dir, today)
-    grid = Grid.year_to_date(snapshot)
-    counted = counted_population(snapshot)
-    in_known_units = replace(counted, contracts=attach(counted.contracts, grid.units, UNIT, "left_semi"))
-    events = derive(weekly_events(grid, in_known_units, [*_DAYS, *_STOCKS]), week_start=start_of_indexed_week("week"))
+    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
+    anywhere = weekly_events(grid, SCORECARD_RULES.only(*FUNNEL, "checked", *STOCKS))
+    events = derive(attach(anywhere, grid.units, UNIT, "left_semi"), week_start=start_of_indexed_week("week"))
     return as_report(events, "contract_id event week_start country unit cso_id mason_id product is_job sqme".split())
 
 
@@ -89,10 +138,9 @@ def week_end_stocks(spark: SparkSession, data_dir: str, today: date = config.SNA
     A job keeps its mason on site for at most 90 days after it became buildable, and stays in the backlog for at most a
     year after it was paid. Older ones are taken to be stale records.
     """
-    snapshot = Snapshot(spark, data_dir, today)
-    grid = Grid.year_to_date(snapshot)
+    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
     stocks = (
-        weekly_events(grid, counted_population(snapshot), _STOCKS)
+        weekly_events(grid, SCORECARD_RULES.only(*STOCKS))
         .groupBy(*UNIT, "week", "mason_id")
         .agg(*named(onsite="count_if(event = 'onsite')", backlog="count_if(event = 'backlog')"))
         .groupBy(*UNIT, "week")

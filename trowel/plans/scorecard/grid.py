@@ -9,28 +9,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.aggregates import sum_where
 from trowel.functions.expressions import constant, literal, named, only_if, within
-from trowel.operators.joins import attach
 from trowel.operators.reshape import as_report
 from trowel.periods import WEEKS_IN_QUARTER, Period, Week, month_start, months_between, reporting_periods, year_start
-from trowel.plans.core.hierarchy import (
-    ALL_PLACES,
-    PLACE,
-    UNIT,
-    Places,
-    in_scope,
-    known_units,
-    spread_to_places,
-    units_with_region,
-)
+from trowel.plans.core.hierarchy import PLACE, in_scope, known_units, spread_to_places, units_with_region
 from trowel.sources.snapshot import Snapshot
 
 PLACE_PERIOD = [*PLACE, "month", "week_key"]
 
-_PERIOD_FIELDS = """month date, week_key string, n_weeks bigint, period_start date, period_end date, wednesdays bigint,
-    last_week int, is_complete boolean, is_whole_month boolean, is_single_week boolean, is_quarter boolean,
-    period_label string, month_label string"""
+# Aggregates over the units of a place that describe it.
+PLACE_ATTRIBUTES = {
+    "parent": only_if("level = 'territory'", "min(district)"),
+    "manager": only_if("level = 'territory'", "min(manager)"),
+    "region": only_if("level != 'country'", "min(region)"),
+    "n_units": "count(unit)",
+}
+
+_PERIOD_FIELDS = """n_weeks bigint, period_start date, period_end date, wednesdays bigint, last_week int,
+    is_complete boolean, is_whole_month boolean, is_single_week boolean, is_quarter boolean, period_label string,
+    month_label string"""
 
 
 @dataclass(frozen=True)
@@ -76,62 +73,43 @@ class Grid:
     def last_week(self) -> Week:
         return max((period.weeks[-1] for period in self.periods), default=self.first_week.shifted(-1))
 
+    @property
+    def weeks(self) -> list[Week]:
+        return self.first_week.through(self.last_week)
+
     @property
     def units(self) -> DataFrame:
         return in_scope(known_units(self.snapshot), country=self.country)
 
-    def spine(self, with_region: bool = False) -> DataFrame:
-        """One row per place and period with what describes them, so that quiet periods still get a row.
-
-        Regions take a vote over all territories, so they are only worked out on request.
-        """
-        units = in_scope(units_with_region(self.snapshot), country=self.country) if with_region else self.units
-        attributes = {
-            "parent": only_if("level = 'territory'", "min(district)"),
-            "manager": only_if("level = 'territory'", "min(manager)"),
-            "n_units": "count(*)",
-        }
-        if with_region:
-            attributes["region"] = only_if("level != 'country'", "min(region)")
-        places = spread_to_places(units).groupBy(*PLACE).agg(*named(**attributes))
-        calendar = constant([self._describe(period) for period in self.periods], f"array<struct<{_PERIOD_FIELDS}>>")
-        return places.selectExpr("*", f"inline({calendar})")
-
-    def in_units(self, unit_rows: DataFrame) -> DataFrame:
-        """Keep the rows of known units and give them their district and manager."""
-        return attach(in_scope(unit_rows, country=self.country), self.units, UNIT, "inner")
-
-    def over_places(self, unit_rows: DataFrame, places: Places = ALL_PLACES) -> DataFrame:
-        """Repeat the rows of known units for each place that contains the unit."""
-        return spread_to_places(self.in_units(unit_rows), places)
+    def with_periods_described(self, rows: DataFrame) -> DataFrame:
+        """Give rows with a ``month`` and ``week_key`` the bounds, flags and labels of that period."""
+        months, keys = self._months, sorted({period.week_key for period in self.periods})
+        described = {(period.month, period.week_key): self._describe(period) for period in self.periods}
+        table = constant([described.get((m, key)) for m in months for key in keys], f"array<struct<{_PERIOD_FIELDS}>>")
+        in_month = f"INT(array_position({constant(keys, 'array<string>')}, week_key)) - 1"
+        return rows.selectExpr("*", f"inline(array(get({table}, {self._position('month')} * {len(keys)} + {in_month})))")
 
     def over_periods(self, weekly_rows: DataFrame) -> DataFrame:
-        """Repeat place rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""
-        by_week = [
-            [
-                {**_key(period), "is_last_week": week == period.weeks[-1]}
-                for period in self.periods
-                if week in period.weeks
-            ]
-            for week in self.first_week.through(self.last_week)
-        ]
-        rows = _by_place_and_quarter(weekly_rows.selectExpr("*", f"week div {WEEKS_IN_QUARTER} AS quarter"))
-        return _look_up(rows, by_week, "is_last_week boolean", f"week - {self.first_week.index}")
+        """Repeat rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""
+        by_week = {week: [] for week in self.weeks}
+        for period in self.periods:
+            for week in period.weeks:
+                by_week[week].append({**_key(period), "is_last_week": week == period.weeks[-1]})
+        return _look_up(weekly_rows, list(by_week.values()), "is_last_week boolean", f"week - {self.first_week.index}")
 
     def over_month_periods(self, monthly_rows: DataFrame) -> DataFrame:
         """Repeat rows for each period with weeks in their ``month``: ``own_weeks`` of the period's ``n_weeks``."""
-        first, last = self.first_week.month, self.last_week.month
         by_month = [
             [
                 {**_key(period), "n_weeks": len(period.weeks), "own_weeks": own_weeks}
                 for period in self.periods
                 if (own_weeks := sum(week.month == month for week in period.weeks))
             ]
-            for month in months_between(first, last)
+            for month in self._months
         ]
-        rows = monthly_rows.where(within("month", first, last)).withColumnRenamed("month", "own_month")
-        position = f"INT(months_between(own_month, {literal(first)}))"
-        return _look_up(rows, by_month, "n_weeks tinyint, own_weeks tinyint", position)
+        rows = monthly_rows.where(within("month", self.first_week.month, self.last_week.month))
+        fields = "n_weeks tinyint, own_weeks tinyint"
+        return _look_up(rows.withColumnRenamed("month", "own_month"), by_month, fields, self._position("own_month"))
 
     def over_quarter_periods(self, quarterly_rows: DataFrame) -> DataFrame:
         """Repeat place rows with a ``quarter`` index for each period in it, the period's weeks given as bit masks."""
@@ -152,21 +130,16 @@ class Grid:
         fields = "all_weeks int, final_week int, wednesdays int"
         return _look_up(_by_place_and_quarter(quarterly_rows), by_quarter, fields, f"INT(quarter) - {first}")
 
-    def add_up(self, weekly_totals: DataFrame, stocks: Collection[str] = ()) -> DataFrame:
-        """Sum measures given by country, unit and week into every place and period.
+    @property
+    def _months(self) -> list[date]:
+        return months_between(self.first_week.month, self.last_week.month)
 
-        ``stocks`` add up over units but not over time, so they are read at the period's last week.
-        """
-        measures = {
-            column: sum_where(column, "is_last_week") if column in stocks else f"sum({column})"
-            for column in weekly_totals.columns
-            if column not in (*UNIT, "week")
-        }
-        return self.over_periods(self.over_places(weekly_totals)).groupBy(*PLACE_PERIOD).agg(*named(**measures))
+    def _position(self, month: str) -> str:
+        """Where the column ``month`` stands among ``_months``."""
+        return f"INT(months_between({month}, {literal(self.first_week.month)}))"
 
     def _describe(self, period: Period) -> dict:
         return {
-            **_key(period),
             "n_weeks": len(period.weeks),
             "period_start": period.start,
             "period_end": period.end,
@@ -207,5 +180,8 @@ def period_spine(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
     """The dense grid of every place and every reporting period this year, with bounds, flags and labels."""
     columns = """parent manager region n_units n_weeks period_start period_end wednesdays is_complete is_whole_month
         period_label"""
-    spine = Grid.year_to_date(Snapshot(spark, data_dir, today)).spine(with_region=True)
+    grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
+    places = spread_to_places(units_with_region(grid.snapshot)).groupBy(*PLACE).agg(*named(**PLACE_ATTRIBUTES))
+    calendar = constant(list(map(_key, grid.periods)), "array<struct<month date, week_key string>>")
+    spine = grid.with_periods_described(places.selectExpr("*", f"inline({calendar})"))
     return as_report(spine, [*PLACE_PERIOD, *columns.split()])

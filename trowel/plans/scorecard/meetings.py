@@ -14,8 +14,7 @@ from trowel.operators.ordering import top_rows
 from trowel.operators.reshape import as_report, derive, fan_out
 from trowel.periods import Period, Week, month_start, year_start
 from trowel.plans.core.hierarchy import PLACE
-from trowel.plans.scorecard.card import operating_rows
-from trowel.plans.scorecard.events import counted_population
+from trowel.plans.scorecard.card import funnel_rows
 from trowel.plans.scorecard.grid import Grid
 from trowel.sources.snapshot import Snapshot
 
@@ -52,7 +51,7 @@ def meeting_focus_lists(
     snapshot = Snapshot(spark, data_dir, today)
     this_month = month_start(today)
     grid = Grid.year_to_date(snapshot).keeping(lambda period: period.is_whole_month and period.month == this_month)
-    rows = operating_rows(grid, counted_population(snapshot), with_region=True)
+    rows = funnel_rows(grid, "region")
     worst = worst_places(rows, [*TERRITORY_LISTS, _PRODUCTIVITY_LIST], size)
     return as_report(worst, ["list_name", "country", "position", "name", "score"])
 
@@ -77,5 +76,5 @@ def trend_series(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
         {"series": "'month'", "point": only_if(f"is_whole_month AND month >= {literal(january)}", "month(month)")},
         {"series": "'week'", "point": only_if(is_recent_week, f"last_week - {first_week.index} + 1")},
     ]
-    points = fan_out(derive(operating_rows(grid, counted_population(snapshot)), **needs), ["*"], series)
+    points = fan_out(derive(funnel_rows(grid), **needs), ["*"], series)
     return as_report(points.where("point IS NOT NULL"), [*PLACE, "series", "point", *_TREND_MEASURES, *_MONTHLY_NEEDS])

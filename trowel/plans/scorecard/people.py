@@ -7,29 +7,22 @@ bit for each of its twelve weeks per activity, and each period is then a mask to
 
 from __future__ import annotations
 
-from datetime import date
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import total_where
 from trowel.functions.countries import WEEKLY_BAR
 from trowel.functions.expressions import named
 from trowel.functions.numbers import exact
-from trowel.operators.joins import fill_gaps
-from trowel.operators.reshape import as_report, derive, stack
+from trowel.operators.reshape import derive
 from trowel.periods import WEEKS_IN_QUARTER
-from trowel.plans.core.hierarchy import ALL_PLACES, PLACE, UNIT, Places
-from trowel.plans.core.labour import weekly_labour
-from trowel.plans.scorecard.events import Population, counted_population, weekly_events
-from trowel.plans.scorecard.flows import FUNNEL, contract_totals
-from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
-from trowel.sources.snapshot import Snapshot
+from trowel.plans.core.hierarchy import PLACE, spread_to_places
+from trowel.plans.scorecard.facts import WeeklyFacts
+from trowel.plans.scorecard.grid import PLACE_PERIOD
 
 _ACTIVITIES = {
-    "selling": "activity = 'selling'",
-    "built": "activity = 'built'",
-    "onsite": "activity = 'onsite'",
+    "selling": "selling",
+    "built": "built",
+    "onsite": "onsite",
     "worked": "work_lines > 0",
     "paid": "pay_lines > 0",
 }
@@ -51,46 +44,18 @@ HEADCOUNTS = {
 }
 
 
-def _person_weeks(grid: Grid, population: Population) -> DataFrame:
-    """What each person did in each unit and week, according to contracts and timesheets."""
-    is_sale = "event IN ('sold', 'collected')"
-    on_contracts = (
-        weekly_events(grid, population, [*FUNNEL, "onsite"])
-        .select(
-            *UNIT,
-            "week",
-            *named(person=f"IF({is_sale}, cso_id, mason_id)", activity=f"IF({is_sale}, 'selling', event)"),
-        )
-        .where("person IS NOT NULL")
-        .distinct()
-    )
-    labour = weekly_labour(grid.snapshot, grid.first_week.start, grid.last_week.end)
-    return stack(on_contracts, labour.withColumnRenamed("mason_id", "person"))
-
-
-def headcounts(grid: Grid, population: Population, places: Places = ALL_PLACES) -> DataFrame:
+def headcounts(facts: WeeklyFacts) -> DataFrame:
     """The ``HEADCOUNTS`` of each place and period in which anybody was active."""
     slots = range(WEEKS_IN_QUARTER)
     masks = {name: f"bit_or(IF({active}, shiftleft(1, slot), 0))" for name, active in _ACTIVITIES.items()}
     weekly_pay = {f"pay_{slot}": exact(total_where("pay", f"slot = {slot}")) for slot in slots}
     packed = (
-        derive(grid.over_places(_person_weeks(grid, population), places), slot=f"week % {WEEKS_IN_QUARTER}")
-        .groupBy(*PLACE, "person", *named(quarter=f"week div {WEEKS_IN_QUARTER}"))
+        derive(spread_to_places(facts.of("person")), slot=f"week % {WEEKS_IN_QUARTER}")
+        .groupBy(*facts.keys, *PLACE, "person", *named(quarter=f"week div {WEEKS_IN_QUARTER}"))
         .agg(*named(**masks, **weekly_pay))
     )
 
-    active = grid.over_quarter_periods(packed).where(f"(({' | '.join(masks)}) & all_weeks) != 0")
+    active = facts.grid.over_quarter_periods(packed).where(f"(({' | '.join(masks)}) & all_weeks) != 0")
     period_pay = " + ".join(f"IF((all_weeks & {1 << slot}) != 0, pay_{slot}, 0)" for slot in slots)
-    return derive(active, earnings=f"IF({_PAID}, {period_pay}, NULL)").groupBy(*PLACE_PERIOD).agg(*named(**HEADCOUNTS))
-
-
-def scorecard_people(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Distinct active sellers and working, paid, productive and assigned masons at every level and period this year.
-
-    A mason is *assigned* when on site at the period's end without any work in it.
-    """
-    snapshot = Snapshot(spark, data_dir, today)
-    grid, population = Grid.year_to_date(snapshot), counted_population(snapshot)
-    backlog = contract_totals(grid, population, ["backlog"])
-    people = fill_gaps(grid.spine(), PLACE_PERIOD, headcounts(grid, population), backlog)
-    return as_report(people, [*PLACE_PERIOD, *HEADCOUNTS, "collected_not_built"])
+    earning = derive(active, earnings=f"IF({_PAID}, {period_pay}, NULL)")
+    return earning.groupBy(*facts.keys, *PLACE_PERIOD).agg(*named(**HEADCOUNTS))

@@ -7,55 +7,47 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.functions.calendar import week_index
-from trowel.functions.expressions import literal, named, within
+from trowel.functions.expressions import literal, named
 from trowel.functions.numbers import exact_ratio
 from trowel.operators.ordering import ByScore, number_rows
-from trowel.operators.reshape import fan_out, stack
-from trowel.periods import QUARTER_KEY, WEEKS_IN_MONTH
-from trowel.plans.core.hierarchy import PLACE, UNIT, in_scope
-from trowel.plans.core.targets import monthly_targets
-from trowel.plans.scorecard.events import Population, counted_population, weekly_events
+from trowel.operators.reshape import derive, fan_out
+from trowel.periods import QUARTER_KEY
+from trowel.plans.core.hierarchy import DISTRICT_PLACE, OWN_PLACE, PLACE, spread_to_places
+from trowel.plans.scorecard.events import SCORECARD_RULES
+from trowel.plans.scorecard.facts import WeeklyFacts, live_facts
+from trowel.plans.scorecard.figures import place_figures
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.sources.snapshot import Snapshot
 
-AREA_TOTALS = {"sqme_target": "sum(sqme_target)", "sqme_built": "coalesce(sum(sqme_built), 0)"}
+RANK_RULES = SCORECARD_RULES.only("built")
+RANK_MOVE = {"rank_move": "rank_prev - rank_sqme"}
+RANK_COLUMNS = ["rank_sqme", "rank_prev", *RANK_MOVE]
 
 
-def weekly_area(grid: Grid, population: Population) -> DataFrame:
-    """Rows of ``sqme_built`` and of ``sqme_target`` by unit and week of ``grid``, still to be added up."""
-    weeks = f"explode(sequence({week_index('month')}, {week_index('month')} + {WEEKS_IN_MONTH - 1})) AS week"
-    rows = stack(
-        weekly_events(grid, population, ["built"]).selectExpr(*UNIT, "week", "scored_sqme AS sqme_built"),
-        monthly_targets(grid.snapshot).selectExpr(*UNIT, weeks, f"sqme_target * {1 / WEEKS_IN_MONTH} AS sqme_target"),
-    )
-    return in_scope(rows, country=grid.country).where(within("week", grid.first_week.index, grid.last_week.index))
-
+def area_ranks(facts: WeeklyFacts) -> DataFrame:
+    """For ``place_figures``: each place's rank among its peers, 1 being best, and that of the previous like period.
 
-def area_ranks(grid: Grid) -> DataFrame:
-    """Each place's rank among its peers, 1 being best, and its move since the previous period of the same shape.
-
-    Only territories, districts and branches with a positive area target compete. Ranks need nothing but the area
-    built and its target, so that is all that is read for them, and callers join them to their wider rows.
+    Only territories, districts and branches with a positive area target compete. Ranking takes several shuffles and
+    needs nothing but the area built and its target, so wider rows never go through it.
     """
-    weekly = weekly_area(grid, counted_population(grid.snapshot)).groupBy(*UNIT, "week").agg(*named(**AREA_TOTALS))
-    contenders = grid.add_up(weekly).where("level IN ('territory', 'district', 'branch') AND sqme_target > 0")
-    scored = contenders.selectExpr(*PLACE_PERIOD, f"{exact_ratio('sqme_built', 'sqme_target')} AS attainment")
+    scored = (
+        facts.grid.over_periods(spread_to_places(facts.of("unit"), [OWN_PLACE, DISTRICT_PLACE]))
+        .groupBy(*PLACE_PERIOD)
+        .agg(*named(target="sum(sqme_target)", built="coalesce(sum(sqme_built), 0)"))
+        .where("target > 0")
+        .selectExpr(*PLACE_PERIOD, f"{exact_ratio('built', 'target')} AS attainment")
+    )
     peers = ["country", "level", "month", "week_key"]
     ranked = number_rows(scored, peers, ByScore("attainment", "name", descending=True), "position")
 
     # A position is its own period's rank and the next one's previous rank, even if the place does not compete then.
     next_month = f"add_months(month, IF(week_key = {literal(QUARTER_KEY)}, 3, 1))"
-    roles = [{"month": "month", "current": "position"}, {"month": next_month, "previous": "position"}]
-    return (
-        fan_out(ranked, [*PLACE, "week_key"], roles)
-        .groupBy(*PLACE_PERIOD)
-        .agg(*named(rank_sqme="max(current)", rank_prev="max(previous)", rank_move="max(previous) - max(current)"))
-    )
+    roles = [{"month": "month", "rank_sqme": "position"}, {"month": next_month, "rank_prev": "position"}]
+    return fan_out(ranked, [*PLACE, "week_key"], roles)
 
 
 def scorecard_ranks(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Where every place stands on area against target in each period this year, and how many places it has moved."""
     grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
-    ranks = area_ranks(grid)
-    return grid.spine().join(ranks, PLACE_PERIOD, "left").select(*ranks.columns)
+    places = place_figures(live_facts(grid, SCORECARD_RULES.only()), area_ranks(live_facts(grid, RANK_RULES)))
+    return derive(places, **RANK_MOVE).select(*PLACE_PERIOD, *RANK_COLUMNS)

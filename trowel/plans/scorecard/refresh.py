@@ -1,108 +1,43 @@
-"""Keeping the scorecard stored, one piece per country and month, and redoing only the pieces that are due."""
+"""The scorecard kept stored, so that no reader waits for it."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Sequence
-from dataclasses import replace
-from datetime import date, datetime, timedelta, timezone
-from typing import NamedTuple
+from datetime import date, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import sum_where
-from trowel.functions.expressions import constant, lookup, named
+from trowel.functions.expressions import named
 from trowel.operators.reshape import as_report, zero_filled
-from trowel.periods import month_start
 from trowel.plans.scorecard.card import scorecard
 from trowel.plans.scorecard.grid import Grid
+from trowel.plans.scorecard.pieces import Piece, StoredPage, outcome_rows, read_pieces
 from trowel.session import job_folder
 from trowel.sources.snapshot import Snapshot
-from trowel.sources.store import StoredTable, Version, country_month, publish
+from trowel.sources.store import publish
 
-log = logging.getLogger(__name__)
 
-RECENT_MONTHS = 3
-RECENT_MAX_AGE = timedelta(minutes=15)
-OLDER_MAX_AGE = timedelta(days=1)
+class StoredScorecard(StoredPage):
+    """This year's scorecard, with quarter rows lying in the piece of their first month."""
 
-
-class Piece(NamedTuple):
-    country: str
-    month: date
-
-    @property
-    def name(self) -> str:
-        return f"{self.country}_{self.month:%Y-%m}"
-
-
-class StoredScorecard:
-    """This year's scorecard at ``path``. Call ``refresh`` on a schedule; it picks up wherever the last call stopped."""
-
-    def __init__(self, snapshot: Snapshot, path: str):
-        self.table = StoredTable(snapshot.spark, path)
-        self._grid = Grid.year_to_date(snapshot)
-        # Known units lie in the configured countries, so this list is as short as that one.
-        countries = sorted(row.country for row in self._grid.units.select("country").distinct().collect())
-        months = sorted({period.month for period in self._grid.periods})
-        self._pieces = [Piece(country, month) for country in countries for month in months]
-
-    def refresh(self, now: datetime) -> dict[Piece, str]:
-        """Rebuild the due pieces, and say of every piece whether it was 'refreshed', 'skipped' or 'failed'."""
-        now = now.astimezone(timezone.utc)
-        stored = self.table.version()
-        due = [piece for piece in self._pieces if self._is_due(piece, stored, now)]
-        failed = self._rebuild_all_possible(due, now)
-        outcomes = dict.fromkeys(self._pieces, "skipped")
-        return outcomes | dict.fromkeys(due, "refreshed") | dict.fromkeys(failed, "failed")
+    def build(self, grid: Grid, months: Collection[date]) -> DataFrame:
+        return scorecard(grid, months=months)
 
     def report(self, outcomes: dict[Piece, str]) -> DataFrame:
         """Each piece's outcome beside control totals read back from the store."""
-        rows = [{**piece._asdict(), "outcome": outcome} for piece, outcome in outcomes.items()]
-        listed = constant(rows, "array<struct<country string, month date, outcome string>>")
-        report = self.table.spark.sql(f"SELECT inline({listed})")
-        version = self.table.version()
-        if not version.folders:
+        report = outcome_rows(self.table.spark, outcomes)
+        if not self.table.version().folders:
             return report.select("*", *named(stored_rows="0L", contracts_built="BIGINT(NULL)", revenue="DOUBLE(NULL)"))
 
         is_total = "level = 'country' AND is_whole_month"
         controls = {column: sum_where(column, is_total) for column in ("contracts_built", "revenue")}
-        built_at = f"TIMESTAMP({lookup(country_month('month'), version.built_at)}) AS built_at"
-        stored = publish(self.table.read(version=version).selectExpr("*", built_at), "stored_scorecard")
+        stored = publish(read_pieces(self.table), "stored_scorecard")
         totals = stored.groupBy("country", "month").agg(*named(stored_rows="count(*)", **controls))
         checked = zero_filled(report.join(totals, ["country", "month"], "left"), ["stored_rows"])
         return as_report(checked, ["country", "month", "outcome", "stored_rows", *controls])
 
-    def _is_due(self, piece: Piece, stored: Version, now: datetime) -> bool:
-        if piece.name not in stored.built_at:
-            return True
-        is_recent = piece.month > month_start(self._grid.snapshot.today, -RECENT_MONTHS)
-        age = now - datetime.fromisoformat(stored.built_at[piece.name])
-        return age >= (RECENT_MAX_AGE if is_recent else OLDER_MAX_AGE)
-
-    def _rebuild_all_possible(self, pieces: list[Piece], now: datetime) -> list[Piece]:
-        """Rebuild ``pieces`` in one pass over the sources. If that fails, try each once alone. Returns the failed."""
-        if not pieces or self._rebuild(pieces, now):
-            return []
-        return pieces if len(pieces) == 1 else [piece for piece in pieces if not self._rebuild([piece], now)]
-
-    def _rebuild(self, pieces: Collection[Piece], now: datetime) -> bool:
-        """Whether it worked. A missing table or a wrong schema is no one piece's fault, and stops the refresh."""
-        names, countries = [piece.name for piece in pieces], {piece.country for piece in pieces}
-        grid = replace(self._grid, country=countries.pop()) if len(countries) == 1 else self._grid
-        try:
-            rows = scorecard(grid, months={piece.month for piece in pieces})
-            self.table.write(rows, split_by=country_month("month"), replacing=names, built_at=now)
-        except AnalysisException:
-            raise
-        except (PySparkException, Py4JJavaError, OSError):
-            log.exception("Could not rebuild %s", ", ".join(names))
-            return False
-        return True
-
 
 def scorecard_refresh(
     spark: SparkSession,
@@ -118,5 +53,4 @@ def scorecard_refresh(
     ``stored_scorecard``, each row with the time that it was ``built_at``.
     """
     stored = StoredScorecard(Snapshot(spark, data_dir, today), job_folder(spark, store_dir, "period_scorecard"))
-    runs = [stored.refresh(now) for now in run_times or [datetime.now(timezone.utc)]]
-    return stored.report(runs[-1])
+    return stored.report(stored.refresh_at(run_times))

@@ -13,8 +13,7 @@ from trowel.operators.reshape import as_report, derive, stack
 from trowel.periods import QUARTER_KEY, WEEKS_IN_MONTH, Period, Week, month_start, quarter_start, reporting_periods
 from trowel.plans.core.hierarchy import Scope
 from trowel.plans.quality.checks import pass_target, worst_branches
-from trowel.plans.scorecard.card import operating_rows
-from trowel.plans.scorecard.events import counted_population
+from trowel.plans.scorecard.card import funnel_rows
 from trowel.plans.scorecard.grid import Grid
 from trowel.plans.scorecard.meetings import TERRITORY_LISTS, worst_places
 from trowel.session import checkpointed, job_folder
@@ -81,7 +80,7 @@ class Meeting:
 
         first_month = min(self._period.month, self._trend_weeks[0].month)
         grid = Grid.of_window(self._snapshot, config.TERRITORY_COUNTRY, self._period.end, first_month)
-        rows = operating_rows(grid.keeping(is_needed), counted_population(self._snapshot), with_region=True)
+        rows = funnel_rows(grid.keeping(is_needed), "region")
         # One week's headcount is no hiring gap, so a set of weeks shows the needs of its month.
         needs = {
             need: f"IF(is_quarter, {need}, max({only_if('is_whole_month', need)}) OVER (PARTITION BY name, month))"

@@ -13,7 +13,7 @@ from trowel.functions.expressions import literal, named
 from trowel.functions.numbers import ratio
 from trowel.operators.reshape import as_report, derive
 from trowel.periods import WEEKS_IN_MONTH, month_end
-from trowel.plans.core.labour import IS_PAY, LINE_PAY
+from trowel.plans.core.labour import IS_PAY, IS_UP_FOR_APPROVAL, LINE_PAY
 from trowel.sources.snapshot import Snapshot
 
 # Masons are paid on Wednesdays, so the bar for a stretch of time is one weekly bar for each Wednesday in it.
@@ -44,7 +44,7 @@ def weekly_pay(timesheets: DataFrame) -> DataFrame:
 def weekly_approvals(timesheets: DataFrame) -> DataFrame:
     """Lines and approved lines per country and week of their end date."""
     weeks = (
-        timesheets.where("is_deleted = FALSE AND fivetran_deleted = FALSE")
+        timesheets.where(IS_UP_FOR_APPROVAL)
         .where("country IS NOT NULL AND end_date IS NOT NULL")
         .groupBy("country", *named(week_start=week_start("end_date")))
         .agg(*named(lines="count(*)", approved="count_if(status = 'Approved')"))

@@ -22,14 +22,14 @@ from trowel.plans.core.inspections import first_pass_verdicts
 from trowel.plans.core.labour import labour_events, subtotals_by_unit
 from trowel.plans.core.people import person_names
 from trowel.plans.core.targets import monthly_targets
-from trowel.plans.scorecard.events import counted_population
+from trowel.plans.scorecard.events import SCORECARD_RULES
 from trowel.plans.workers.pay import scored_against
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
 _MASON = ["country", "mason_id"]
 _FORM_PAY = [f"form_pay_{position}" for position in range(1, config.FORM_WEEKS + 1)]
-_ROSTER_COLUMNS = """country mason_id unit status timesheets builds_completed sqme_completed revenue builds_on_time
+ROSTER_COLUMNS = """country mason_id unit status timesheets builds_completed sqme_completed revenue builds_on_time
     builds_late pct_on_time jobs_in_hand sqme_in_hand weekly_rate time_needed_weeks earnings is_productive form
     qa_measured qa_passed pct_qa_pass""".split()
 _DETAIL_COLUMNS = """level name mason_name unit_parent weeks currency weekly_threshold threshold pct_of_threshold
@@ -127,7 +127,7 @@ def mason_workload(snapshot: Snapshot, units: DataFrame, selection: Selection) -
     end = selection.end
     recently_buildable = within(f"coalesce({GATE_MILESTONE}, signed)", end - timedelta(config.ONSITE_DAYS), end)
     contracts = derive(
-        counted_population(snapshot).contracts.where("mason_id IS NOT NULL"),
+        placed_contracts(snapshot).where(f"{SCORECARD_RULES.counted} AND mason_id IS NOT NULL"),
         is_done=within("completed", selection.start, end),
         is_in_hand=f"{recently_buildable} AND (completed IS NULL OR completed > {literal(end)})",
     )
@@ -153,7 +153,7 @@ def mason_workload(snapshot: Snapshot, units: DataFrame, selection: Selection) -
 
 def mason_quality(snapshot: Snapshot, end: date) -> DataFrame:
     """Per mason: first-check results of their contracts in the 90 days to ``end``. One month would be too few."""
-    verdicts = first_pass_verdicts(snapshot.table("inspections"), end - timedelta(config.SKILL_SCAN_DAYS), end)
+    verdicts = first_pass_verdicts(snapshot, end - timedelta(config.SKILL_SCAN_DAYS), end)
     return (
         placed_contracts(snapshot)
         .where(f"is_master AND mason_id IS NOT NULL AND {IN_OPERATING_COUNTRY}")
@@ -204,7 +204,7 @@ def roster(
         wednesdays=literal(selection.wednesdays),
     )
     scored = scored_against(described, "weekly_threshold * wednesdays")
-    return as_report(scored, [*_ROSTER_COLUMNS, *_DETAIL_COLUMNS])
+    return as_report(scored, [*ROSTER_COLUMNS, *_DETAIL_COLUMNS])
 
 
 def worker_roster(
@@ -224,7 +224,7 @@ def worker_roster(
     and the form weeks as an ordered list.
     """
     rows = roster(Snapshot(spark, data_dir, today), country, level, name, Selection.of(today, start, end, week_set))
-    return publish(rows, "worker_roster").selectExpr(*_ROSTER_COLUMNS)
+    return publish(rows, "worker_roster").selectExpr(*ROSTER_COLUMNS)
 
 
 def worker_work_in_hand(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

@@ -1,94 +1,136 @@
-"""Each mason's weeks: work, pay and builds against the productive bar."""
+"""Each mason's weeks: work, pay and builds against the productive bar.
+
+The sheet is stated as SQL text whose arguments are expressions. The job gives it constants and the table function its
+parameters, so the two cannot drift apart.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import latest, sums, total_where
 from trowel.functions.calendar import month_of, wednesdays, week_end, week_label, week_number, week_start
-from trowel.functions.countries import CURRENCY, WEEKLY_BAR
-from trowel.functions.expressions import literal, named, within
+from trowel.functions.countries import CURRENCY, IN_OPERATING_COUNTRY, WEEKLY_BAR
+from trowel.functions.expressions import literal, named, record
 from trowel.functions.numbers import ratio
-from trowel.operators.joins import attach
 from trowel.operators.ordering import ByScore, histogram_median, running_total
-from trowel.operators.reshape import as_report, derive, stack, zero_filled
+from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.periods import month_start
 from trowel.plans.core.contracts import placed_contracts
-from trowel.plans.core.hierarchy import (
-    DISTRICT_PLACE,
-    OWN_PLACE,
-    PLACE,
-    UNIT,
-    Places,
-    in_scope,
-    known_units,
-    spread_to_places,
-    units_of,
+from trowel.plans.core.hierarchy import DISTRICT_PLACE, OWN_PLACE, UNIT, known_units, spread_to_places
+from trowel.plans.core.labour import (
+    IS_WORK,
+    LABOUR_TOTALS,
+    LINE_EVENTS,
+    SITE,
+    SITE_UNIT,
+    labour_events,
+    site_branches,
+    subtotals_by_unit,
 )
-from trowel.plans.core.labour import LABOUR_TOTALS, labour_events, subtotals_by_unit
-from trowel.plans.workers.pay import WEEK_THRESHOLD, scored_against
+from trowel.plans.workers.pay import WEEK_THRESHOLD
+from trowel.sources.schemas import dated_within
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
 
 _COLUMNS = """country level name mason_id week_start mason_name week_label is_complete_week timesheets earnings
     builds_completed threshold pct_of_threshold is_productive""".split()
+# Null-safe keys give both sides a shuffle of their own, so that adaptive execution can split a hot unit.
+_SAME_UNIT = "own.country <=> place.country AND own.unit <=> place.unit"
+
+
+def _default_span(today: date) -> tuple[date, date]:
+    return month_start(today, -config.DEFAULT_HISTORY_MONTHS), today
+
 
+def sheet_inputs(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The relations that ``sheet_sql`` names in braces. None of them depends on the sheet's arguments."""
+    return {
+        "lines": snapshot.partitioned("timesheets").where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY}"),
+        "sites": site_branches(snapshot),
+        "jobs": placed_contracts(snapshot).where("is_master AND is_job AND NOT is_house AND mason_id IS NOT NULL"),
+        "places": spread_to_places(known_units(snapshot), [OWN_PLACE, DISTRICT_PLACE]),
+    }
 
-def _span(today: date, last_week_end: date | None) -> tuple[date, date]:
-    """From the start of the month that holds the fifth week back, or from 18 months back, up to today at most."""
-    if last_week_end is None:
-        return month_start(today, -config.DEFAULT_HISTORY_MONTHS), today
-    return month_start(last_week_end - timedelta(config.WEEKLY_LOOKBACK_DAYS)), min(last_week_end, today)
 
+def sheet_sql(snapshot: Snapshot, level: str, name: str, last_day: str) -> str:
+    """The mason-weeks of the chosen territories, districts and branches, given as expressions; null means every place.
+
+    They run from the start of the month that holds the fifth week before ``last_day``, or from 18 months back, up to
+    that day or today. A mason has the name typed on their latest line in any unit, and so reads the same everywhere.
+    """
+    earliest, today = map(literal, _default_span(snapshot.today))
+    first = f"coalesce({month_of(f'date_sub({last_day}, {config.WEEKLY_LOOKBACK_DAYS})')}, {earliest})"
+    last = f"least({last_day}, {today})"
+    spellings = _subtotals_sql(snapshot, first, last, {"typed_name": "mason"}, {"last_seen": "max(day)"})
+    return f"""
+        WITH names AS (
+            SELECT mason_id AS named_mason, {latest("typed_name", "last_seen")} AS latest_name
+            FROM ({spellings}) AS own LEFT SEMI JOIN {{places}} AS place ON {_SAME_UNIT}
+            GROUP BY mason_id
+        )
+        SELECT country, level, name, mason_id, week_start,
+            coalesce(latest_name, mason_id) AS mason_name,
+            {week_label("week_start")} AS week_label,
+            {week_end("week_start")} < {today} AS is_complete_week,
+            timesheets, DOUBLE(pay) AS earnings, builds_completed,
+            DOUBLE({WEEK_THRESHOLD}) AS threshold,
+            {ratio("pay", "threshold")} AS pct_of_threshold,
+            pay >= BIGINT(threshold) AS is_productive,
+            {month_of("week_start")} AS month,
+            BIGINT({week_number("week_start")}) AS week_no,
+            {week_end("week_start")} AS week_end,
+            {wednesdays("week_start", "week_end")} AS wednesdays,
+            {CURRENCY} AS currency,
+            DOUBLE({WEEKLY_BAR}) AS weekly_threshold
+        FROM ({_weeks_sql(snapshot, first, last)}) LEFT JOIN names ON mason_id <=> named_mason
+        WHERE ({level} IS NULL OR level = {level}) AND ({name} IS NULL OR name = {name})
+    """
 
-def _mason_weeks(snapshot: Snapshot, units: DataFrame, places: Places, first: date, last: date) -> DataFrame:
+
+def _weeks_sql(snapshot: Snapshot, first: str, last: str) -> str:
     """Work lines, pay and finished jobs per place, mason and week. Either source alone is enough for a row."""
-    keys = {"mason_id": "mason_id", "week_start": week_start("day")}
-    labour = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, LABOUR_TOTALS)
-    builds = (
-        placed_contracts(snapshot)
-        .where("is_master AND is_job AND NOT is_house AND mason_id IS NOT NULL")
-        .where(within("completed", first, last))
-        .groupBy(*UNIT, "mason_id", *named(week_start=week_start("completed")))
-        .agg(*named(builds="count(*)"))
-    )
-    totals = {"timesheets": "work_lines", "earnings": "pay", "builds_completed": "builds"}
-    return (
-        spread_to_places(attach(stack(labour, builds), units, UNIT, "inner"), places)
-        .groupBy(*PLACE, *keys)
-        .agg(*named(**{name: f"coalesce(sum({column}), 0)" for name, column in totals.items()}))
-    )
+    totals = {name: LABOUR_TOTALS[name] for name in ("work_lines", "pay")} | {"builds": "0L"}
+    return f"""
+        SELECT own.country, level, name, mason_id, week_start,
+            coalesce(sum(work_lines), 0) AS timesheets, coalesce(sum(pay), 0) AS pay, sum(builds) AS builds_completed
+        FROM (
+            {_subtotals_sql(snapshot, first, last, {"week_start": week_start("day")}, totals)}
+            UNION ALL
+            SELECT country, unit, mason_id, {week_start("completed")}, NULL, NULL, count(*)
+            FROM {{jobs}}
+            WHERE completed >= {first} AND completed <= {last}
+            GROUP BY 1, 2, 3, 4
+        ) AS own
+        JOIN {{places}} AS place ON {_SAME_UNIT}
+        GROUP BY ALL
+    """
 
 
-def _latest_names(snapshot: Snapshot, first: date, last: date) -> DataFrame:
-    """The name typed on each mason's latest line in any unit, so that a renamed mason reads the same everywhere."""
-    keys = {"mason_id": "mason_id", "typed_name": "mason"}
-    spellings = subtotals_by_unit(snapshot, labour_events(snapshot, first, last), keys, {"last_seen": "max(day)"})
-    in_units = attach(spellings, known_units(snapshot), UNIT, "left_semi")
-    return in_units.groupBy("mason_id").agg(*named(latest_name=latest("typed_name", "last_seen")))
+def _subtotals_sql(snapshot: Snapshot, first: str, last: str, key: Mapping[str, str], totals: Mapping[str, str]) -> str:
+    """``subtotals_by_unit`` of each mason's ``labour_events``, for dates that are expressions."""
+    is_dated = dated_within("timesheets", snapshot.partitioned("timesheets").columns, first, last)
+    columns = ", ".join(f"{expression} AS {name}" for name, expression in {**SITE, **key, **totals}.items())
+    return f"""
+        SELECT country, {SITE_UNIT} AS unit, mason_id, {", ".join([*key, *totals])}
+        FROM (
+            SELECT country, mason_id, {columns}
+            FROM {{lines}} LATERAL VIEW inline(array({", ".join(record(**event) for event in LINE_EVENTS)})) events
+            WHERE {is_dated} AND day >= {first} AND day <= {last}
+            GROUP BY country, mason_id, {", ".join([*SITE.values(), *key.values()])}
+        )
+        LEFT JOIN {{sites}} USING (site)
+    """
 
 
 def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_week_end: date | None) -> DataFrame:
-    """The mason-weeks of the chosen territories, districts and branches. ``None`` means every place."""
-    first, last = _span(snapshot.today, last_week_end)
-    units = units_of(snapshot, None, level, name)
-    weeks = in_scope(_mason_weeks(snapshot, units, [OWN_PLACE, DISTRICT_PLACE], first, last), level=level, name=name)
-    sheet = derive(
-        attach(scored_against(weeks, WEEK_THRESHOLD), _latest_names(snapshot, first, last), ["mason_id"]),
-        mason_name="coalesce(latest_name, mason_id)",
-        month=month_of("week_start"),
-        week_no=week_number("week_start"),
-        week_end=week_end("week_start"),
-        wednesdays=wednesdays("week_start", "week_end"),
-        week_label=week_label("week_start"),
-        is_complete_week=f"week_end < {literal(snapshot.today)}",
-        currency=CURRENCY,
-        weekly_threshold=f"DOUBLE({WEEKLY_BAR})",
-    )
-    return as_report(sheet, [*_COLUMNS, "month", "week_no", "week_end", "wednesdays", "currency", "weekly_threshold"])
+    """``sheet_sql`` for given values."""
+    text = sheet_sql(snapshot, literal(level), literal(name), f"CAST({literal(last_week_end)} AS DATE)")
+    return snapshot.spark.sql(text, **sheet_inputs(snapshot))
 
 
 def worker_weekly(
@@ -114,7 +156,7 @@ def worker_daily(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
     """
     snapshot = Snapshot(spark, data_dir, today)
     keys = {"mason_id": "mason_id", "day": "day"}
-    subtotals = subtotals_by_unit(snapshot, labour_events(snapshot, *_span(today, None)), keys, LABOUR_TOTALS)
+    subtotals = subtotals_by_unit(snapshot, labour_events(snapshot, *_default_span(today)), keys, LABOUR_TOTALS)
     return as_report(zero_filled(subtotals.groupBy(*UNIT, *keys).agg(*named(**sums(LABOUR_TOTALS))), ["pay"]))
 
 
@@ -125,8 +167,9 @@ def productivity_bands(spark: SparkSession, data_dir: str, today: date = config.
     """
     snapshot = Snapshot(spark, data_dir, today)
     week = ["country", "week_start"]
-    mason_weeks = _mason_weeks(snapshot, known_units(snapshot), [OWN_PLACE], *_span(today, None))
-    histogram = mason_weeks.groupBy(*week, "earnings").agg(*named(masons="count(*)"))
+    mason_weeks = spark.sql(_weeks_sql(snapshot, *map(literal, _default_span(today))), **sheet_inputs(snapshot))
+    in_units = mason_weeks.where("level != 'district'").withColumnRenamed("pay", "earnings")
+    histogram = in_units.groupBy(*week, "earnings").agg(*named(masons="count(*)"))
     cumulative = running_total(histogram, week, ByScore("earnings"), "masons")
     nearly = f"{config.NEARLY_PRODUCTIVE} * bar"
     bands = (

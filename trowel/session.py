@@ -12,6 +12,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trowel.sources.files import Folder
+
 # The settings without which a job would not hold up on large or skewed data.
 SCALE_SETTINGS = {
     # Facts meet their dimensions in many-to-one joins, where one village, seller or plan can hold a large share
@@ -85,6 +87,22 @@ def job_folder(spark: SparkSession, store_dir: str | None, name: str) -> str:
     return f"{root}/{name}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder that all executors share, and that goes with the application."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    Folder(spark, path).create_temporary()
+    return path
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Another session of the same application, with the settings of ``spark`` but none of its views or functions."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on the cluster's file system. Nothing here deletes or overwrites."""
+    """A path on the cluster's file system. Nothing here overwrites, or deletes what it did not make."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
@@ -36,6 +36,22 @@ class Folder:
         """Bytes in all files below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> list[int]:
+        """Figures that change when files below the path are added, removed or rewritten."""
+        summary, status = self._system.getContentSummary(self._path), self._system.getFileStatus(self._path)
+        return [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
+
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark resolves it: one without is on the cluster's default file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._system.exists(self._path):
+            raise FileExistsError(f"{self._path} exists already")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 # The sync flags deleted rows and leaves them in place. A row with no sync flag at all is not trusted.
@@ -97,12 +99,40 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns by which a large table may be partitioned, each holding the month of one of its dates.
+MONTH_COLUMNS = {
+    "timesheets": {"start_month": "start_date", "end_month": "end_date"},
+    "instalments": {"paid_month": "date_paid_c"},
+    "inspections": {"visit_month": "date_c"},
+}
+
 
 def ddl(table: str) -> str:
     """The declared schema of ``table`` as a DDL string."""
     return ", ".join(f"`{column}` {data_type}" for column, data_type in SCHEMAS[table].items())
 
 
+def dated_within(table: str, columns: Collection[str], first: str, last: str) -> str:
+    """Whether a row of ``table`` has a date from the expression ``first`` to ``last``.
+
+    If its ``columns`` include the ``MONTH_COLUMNS``, that is said of them too, which lets Spark skip other partitions.
+    """
+    months = MONTH_COLUMNS[table]
+    by_day = " OR ".join(f"{day} >= {first} AND {day} <= {last}" for day in months.values())
+    by_month = " OR ".join(f"{month} >= trunc({first}, 'month') AND {month} <= {last}" for month in months)
+    return f"({by_day}) AND ({by_month})" if months.keys() <= set(columns) else f"({by_day})"
+
+
+def padded(df: DataFrame, table: str) -> DataFrame:
+    """Add the columns of ``table`` that a narrow copy of it lacks. They cost nothing, and fail if they are ever read."""
+    missing = (
+        f"CAST(raise_error('{table}.{column} is not among the stored columns') AS {data_type}) AS {column}"
+        for column, data_type in SCHEMAS[table].items()
+        if column not in df.columns
+    )
+    return df.selectExpr("*", *missing)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table``. Extra columns are ignored; a missing or mistyped one stops the job."""
     found = dict(df.dtypes)

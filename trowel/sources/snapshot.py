@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trowel.config import SNAPSHOT_DAY
+from trowel.functions.expressions import literal
 from trowel.session import with_scale_settings
-from trowel.sources.schemas import SCHEMAS, conform
+from trowel.sources.schemas import SCHEMAS, conform, dated_within
+
+# Where a job takes a data folder, this prefix names a database of the catalog instead.
+CATALOG = "catalog:"
 
 
 class Snapshot:
     """The tables under ``data_dir``, each checked against its declared schema when a job first asks for it.
 
-    ``tables`` supplies some or all of them as DataFrames instead, for example from a catalog.
+    With ``catalog:<database>`` as ``data_dir`` they are that database's tables or views. ``tables`` supplies some or
+    all of them as DataFrames instead.
     """
 
     def __init__(
@@ -32,22 +37,33 @@ class Snapshot:
     ):
         self.spark = with_scale_settings(spark)
         self.data_dir = str(data_dir).rstrip("/")
+        self.database = self.data_dir.removeprefix(CATALOG) if self.data_dir.startswith(CATALOG) else None
         self.today = today
-        self._tables = {name: conform(df, name) for name, df in (tables or {}).items()}
+        self._sources = dict(tables or {})
+        self._tables = {name: conform(df, name) for name, df in self._sources.items()}
         self._plans: dict[Relation, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        if self.database:
+            raise ValueError(f"This job follows the files of {name}, and needs a data folder instead of a database")
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader, footer = self.spark.read, _local_footer(self.path(name))
-            if footer:
-                stored = pa.schema(field for field in footer.schema.to_arrow_schema() if field.name in SCHEMAS[name])
-                reader = reader.schema(from_arrow_schema(stored, prefer_timestamp_ntz=True))
-            self._tables[name] = conform(reader.parquet(self.path(name)), name)
+            self._sources[name] = self.spark.table(f"{self.database}.{name}") if self.database else self._files(name)
+            self._tables[name] = conform(self._sources[name], name)
         return self._tables[name]
 
+    def partitioned(self, name: str) -> DataFrame:
+        """The checked table with all its columns, so also those that it is partitioned by."""
+        self.table(name)
+        return self._sources[name]
+
+    def dated(self, name: str, first: date, last: date) -> DataFrame:
+        """The rows with a date from ``first`` to ``last``. A table's partitions for other months are not read."""
+        rows = self.partitioned(name)
+        return conform(rows.where(dated_within(name, rows.columns, literal(first), literal(last))), name)
+
     def plan(self, relation: Relation, build: Relation) -> DataFrame:
         """``relation``, declared by ``build`` only once. This reuses the query plan; it caches no rows."""
         if relation not in self._plans:
@@ -57,10 +73,17 @@ class Snapshot:
     def replacing(self, known: Mapping[Relation, DataFrame] | None = None, **tables: DataFrame) -> Snapshot:
         """The same snapshot with other contents for some tables, and with shared relations already ``known``."""
         changed = Snapshot(self.spark, self.data_dir, self.today, tables)
-        changed._tables = {**self._tables, **changed._tables}
+        changed._sources, changed._tables = self._sources | changed._sources, self._tables | changed._tables
         changed._plans |= known or {}
         return changed
 
+    def _files(self, name: str) -> DataFrame:
+        reader, footer = self.spark.read, _local_footer(self.path(name))
+        if footer:
+            stored = pa.schema(field for field in footer.schema.to_arrow_schema() if field.name in SCHEMAS[name])
+            reader = reader.schema(from_arrow_schema(stored, prefer_timestamp_ntz=True))
+        return reader.parquet(self.path(name))
+
 
 Relation = Callable[[Snapshot], DataFrame]
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
@@ -38,6 +38,7 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)  # by piece, relative to the table
     built_at: dict[str, str] = field(default_factory=dict)  # by piece
     progress: int = -1  # how much of its input a streaming job had applied
+    notes: dict = field(default_factory=dict)  # what else a job must remember about the rows, kept until it is restated
 
 
 class StoredTable:
@@ -67,10 +68,12 @@ class StoredTable:
         df: DataFrame,
         *,
         piece: str = WHOLE,
+        partition_by: Sequence[str] = (),
         split_by: str | None = None,
         replacing: Collection[str] | None = None,
         built_at: datetime | None = None,
         progress: int = -1,
+        notes: dict | None = None,
     ) -> Version:
         """Store ``df`` as the one piece ``piece``, or as the pieces that the expression ``split_by`` names.
 
@@ -80,7 +83,7 @@ class StoredTable:
         old = self.version()
         folder = f"data/{uuid.uuid4().hex}"
         if split_by is None:
-            df.write.parquet(f"{self.path}/{folder}")
+            df.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
             written = {piece: folder}
         else:
             written = self._write_pieces(derive(df, piece=split_by), folder, replacing)
@@ -93,6 +96,7 @@ class StoredTable:
             folders={name: old.folders[name] for name in kept} | written,
             built_at={name: old.built_at[name] for name in kept} | dict.fromkeys(written, stamp),
             progress=progress,
+            notes=old.notes | (notes or {}),
         )
         self._versions.create_text(_manifest_name(new.number), json.dumps(asdict(new)))
         return new
@@ -144,6 +148,17 @@ def publish(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str, store_dir: str | None) -> DataFrame:
-    """Replace the stored table ``name`` with ``df``, point the view ``name`` at it and return it as read back."""
-    table = StoredTable(df.sparkSession, job_folder(df.sparkSession, store_dir, name))
-    return publish(table.read(version=table.write(df)), name)
+    """Replace the stored table ``name`` with ``df``, and return it as read back.
+
+    A view of that name in the current database is moved on to each commit, so every session reads the latest whole
+    table by it, and a failed write leaves it on the one before.
+    """
+    spark = df.sparkSession
+    table = StoredTable(spark, job_folder(spark, store_dir, name))
+    version = table.write(df)
+    files = Folder(spark, f"{table.path}/{version.folders[WHOLE]}").qualified().replace("`", "``")
+    view = f"`{spark.catalog.currentDatabase()}`.`{name}`"
+    # Altering a view is one step, whereas replacing it leaves a moment without one.
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE OR REPLACE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{files}`")
+    return table.read(version=version)

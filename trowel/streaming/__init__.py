@@ -2,5 +2,5 @@
 
 Rows can be months late and must still count on their own date, so nothing here uses a watermark. Each call works off
 what has arrived and then stops; called again with the same ``store_dir``, it carries on from there. Each job
-follows one table: after a change to another, such as the locations, start it on a new store.
+follows the tables that it streams: after a change to another, such as the locations, start it on a new store.
 """

@@ -14,7 +14,6 @@ from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
 from trowel.plans.agents.cash import daily_cash_report, money_events
 from trowel.plans.core.contracts import VERSION_ORDER
-from trowel.plans.core.places import location_places
 from trowel.plans.finance.output import daily_revenue, revenue_events
 from trowel.session import checkpointed, job_folder
 from trowel.sources.schemas import SCHEMAS
@@ -22,7 +21,7 @@ from trowel.sources.snapshot import Relation, Snapshot
 from trowel.sources.store import StoredTable, country_month, pieces_in, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
-from trowel.streaming.updates import Updates
+from trowel.streaming.updates import Surroundings, Updates
 
 # The contract fields behind revenue and behind sellers' cash. Their datasets keep only these in sync.
 _REVENUE_FIELDS = """id synced_at _fivetran_deleted stage_name record_type phase_c umudugudu_c signed_by_employee_c
@@ -40,6 +39,11 @@ class SyncedContracts:
         self.table = KeyedTable(snapshot.spark, f"{work_dir}/contracts", ["id"])
         self.table.start_from(snapshot.table("contracts").selectExpr(*fields, "BIGINT(NULL) AS change_id"))
 
+    @property
+    def progress(self) -> int:
+        """The number of the last batch whose changes are in."""
+        return self.table.stored.version().progress
+
     def updates(self, changes: DataFrame) -> Updates:
         """The contracts that ``changes`` move on.
 
@@ -52,7 +56,7 @@ class SyncedContracts:
         return Updates(checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}")))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.updates(changes).new, batch_id)
+        self.table.add(self.updates(changes).new, batch_id)
 
 
 @dataclass(frozen=True)
@@ -78,44 +82,59 @@ AGENT_CASH = DailyDataset(
 )
 
 
+class MonthlyStore:
+    """The rows of ``dataset`` as ``table`` and its ``events``, both stored by country and month."""
+
+    def __init__(self, dataset: DailyDataset, spark: SparkSession, work_dir: str):
+        self._dataset, self._piece = dataset, country_month(dataset.day)
+        self.events, self.table = (StoredTable(spark, f"{work_dir}/{name}") for name in ("events", "rows"))
+
+    def catch_up(self, everything: Snapshot) -> None:
+        """Work all of it out from a snapshot of all contracts, unless it is stored as of that snapshot's day."""
+        as_of = {"as_of": everything.today.isoformat()}
+        if self.table.version().notes != as_of:
+            self.events.write(self._dataset.events(everything), split_by=self._piece)
+            self.table.write(self._dataset.rows(everything, self.events.read()), split_by=self._piece, notes=as_of)
+
+    def restate(
+        self,
+        snapshot: Snapshot,
+        updates: Updates,
+        surroundings: Surroundings,
+        news: Callable[[DataFrame], DataFrame] = lambda events: events,
+    ) -> None:
+        """Swap the updated contracts' events, and add up just the country-months that held or now hold one.
+
+        A caller that knows some of those events to be as they were keeps only the others in ``news``.
+        """
+        snapshot_of = surroundings.around(updates, self._dataset.follows)
+        old, new = (self._dataset.events(snapshot_of(rows)) for rows in (updates.old, updates.new))
+        events = checkpointed(stack(derive(old, is_new="FALSE"), derive(new, is_new="TRUE")))
+        if touched := pieces_in(news(events), self._piece):
+            others = self.events.read(touched).join(updates.ids, "contract_id", "left_anti")
+            current = stack(events.where("is_new").drop("is_new"), others)
+            self.events.write(current, split_by=self._piece, replacing=touched)
+            rows = self._dataset.rows(snapshot, self.events.read(touched))
+            self.table.write(rows, split_by=self._piece, replacing=touched)
+
+
 class RefreshedDataset:
-    """``dataset`` and its events, both stored by country and month, and kept in step with the synced contracts.
+    """A ``MonthlyStore`` kept in step with the synced contracts.
 
     A batch is committed to the events, the rows and the contracts in that order. If a run stops in between, the
     replayed batch finds the same updates and rebuilds the same pieces.
     """
 
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
-        self._dataset, self._snapshot = dataset, snapshot
-        self._places = {location_places: checkpointed(location_places(snapshot))}
-        self._piece = country_month(dataset.day)
-        self.contracts = SyncedContracts(snapshot, work_dir, dataset.fields)
-        self.events, self.table = (StoredTable(snapshot.spark, f"{work_dir}/{name}") for name in ("events", "rows"))
-        if not self.table.version().number:
-            everything = snapshot.replacing(self._places, contracts=self._whole_rows(self.contracts.table.read()))
-            self.events.write(dataset.events(everything), split_by=self._piece)
-            self.table.write(dataset.rows(snapshot, self.events.read()), split_by=self._piece)
+        self._snapshot, self._surroundings = snapshot, Surroundings(snapshot, work_dir)
+        self._store = MonthlyStore(dataset, snapshot.spark, work_dir)
+        self.contracts, self.table = SyncedContracts(snapshot, work_dir, dataset.fields), self._store.table
+        self._store.catch_up(self._surroundings.whole(self.contracts.table.read()))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Swap the updated contracts' events, and add up just the country-months that held or now hold one."""
         updates = self.contracts.updates(changes)
-        snapshot_of = updates.surroundings(self._snapshot, self._places, self._dataset.follows)
-        old, new = (self._dataset.events(snapshot_of(self._whole_rows(rows))) for rows in (updates.old, updates.new))
-        if touched := pieces_in(stack(old, new), self._piece):
-            others = self.events.read(touched).join(updates.ids, "contract_id", "left_anti")
-            self.events.write(stack(new, others), split_by=self._piece, replacing=touched)
-            rows = self._dataset.rows(self._snapshot, self.events.read(touched))
-            self.table.write(rows, split_by=self._piece, replacing=touched)
-        self.contracts.table.upsert(updates.new, batch_id)
-
-    def _whole_rows(self, contracts: DataFrame) -> DataFrame:
-        """Add the fields that are not synced. They cost nothing, and fail if they are ever read."""
-        unsynced = {
-            field: f"CAST(raise_error('{field} is not among the fields of {self._dataset.name}') AS {data_type})"
-            for field, data_type in SCHEMAS["contracts"].items()
-            if field not in self._dataset.fields
-        }
-        return derive(contracts, **unsynced)
+        self._store.restate(self._snapshot, updates, self._surroundings)
+        self.contracts.table.add(updates.new, batch_id)
 
 
 def _follow_changes(dataset: DailyDataset, snapshot: Snapshot, work_dir: str, batches: int) -> DataFrame:
@@ -152,7 +171,8 @@ def refresh_agent_cash(
 ) -> DataFrame:
     """Keep stored daily seller cash current: a changed contract takes its past payments and commission with it.
 
-    Only contract changes are followed. Each ``today`` has a store of its own, begun from that day's other tables.
+    Only contract changes are followed here; ``refresh_from_all_feeds`` follows the instalments too. Each ``today`` has a
+    store of its own, begun from that day's other tables.
     """
     work_dir = job_folder(spark, store_dir, f"{AGENT_CASH.name}/{today.isoformat()}")
     return _follow_changes(AGENT_CASH, Snapshot(spark, data_dir, today), work_dir, batches)

@@ -9,57 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.config import FEED_DAY, SNAPSHOT_DAY
 from trowel.functions.expressions import literal
 from trowel.operators.reshape import derive
-from trowel.plans.core.places import sales_places
 from trowel.plans.journey.stages import JOURNEY_COLUMNS, journey_rows
-from trowel.session import checkpointed, job_folder
+from trowel.session import job_folder
 from trowel.sources.snapshot import Snapshot
-from trowel.sources.store import publish
+from trowel.sources.store import Version, publish
 from trowel.streaming.contracts import SyncedContracts
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
+from trowel.streaming.updates import Surroundings, Updates
 
 
 class StoredJourney:
-    """The journey as of ``snapshot``'s day, in step with the synced contracts. A new store starts as of ``since``.
+    """The journey at ``path``, in which every row says which day it is ``as_of``.
 
-    Every row says which day it is ``as_of``. A contract that has left the journey keeps a row without a stage, which
-    remembers its ``stage_before`` in case it comes back. A batch is committed to the journey first and to the
-    contracts second, so one that is replayed finds the same updates.
+    A contract that has left the journey keeps a row without a stage, which remembers its ``stage_before`` in case it
+    comes back. Callers commit a batch here first and to the contracts second, so a replay finds the same updates.
     """
 
-    def __init__(self, snapshot: Snapshot, work_dir: str, since: date):
-        self._snapshot = snapshot
-        self._places = {sales_places: checkpointed(sales_places(snapshot))}
-        self._contracts = SyncedContracts(snapshot, work_dir)
-        self.table = KeyedTable(snapshot.spark, f"{work_dir}/rows", ["contract_id"])
-        start = journey_rows(Snapshot(snapshot.spark, snapshot.data_dir, since).replacing(self._places))
-        self.table.start_from(derive(start.select(*JOURNEY_COLUMNS), stage_before="stage_code", as_of=literal(since)))
-
-    def catch_up(self) -> None:
-        """Restage every contract if the stored day is another: all have aged, and any may have a date that has come."""
-        stored, synced = self.table.read(), self._contracts.table
-        if not stored.where(f"as_of != {literal(self._snapshot.today)}").isEmpty():
-            rows = self._staged(self._snapshot.replacing(self._places, contracts=synced.read()), stored)
-            # A batch that reached the journey but not the contracts is undone here, and has to come again.
-            self.table.replace(rows, synced.stored.version().progress)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Restage just the contracts that ``changes`` move on."""
-        updates = self._contracts.updates(changes)
-        snapshot_of = updates.surroundings(self._snapshot, self._places, ["timesheets", "inspections", "people"])
-        changed = updates.new.selectExpr("id AS contract_id")
-        remembered = changed.join(self.table.matching(changed), "contract_id", "left")
-        self.table.upsert(checkpointed(self._staged(snapshot_of(updates.new), remembered)), batch_id)
-        self._contracts.table.upsert(updates.new, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().where("stage_code IS NOT NULL")
-
-    def _staged(self, snapshot: Snapshot, remembered: DataFrame) -> DataFrame:
-        """The journey of ``snapshot``, and a row without a stage for each other contract that is ``remembered``."""
-        journey = journey_rows(snapshot).select(*JOURNEY_COLUMNS)
-        rows = journey.join(remembered.select("contract_id", "stage_before"), "contract_id", "full")
-        return derive(rows, as_of=literal(snapshot.today))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, ["contract_id"])
+
+    def start_from(self, everything: Snapshot) -> None:
+        """Store the journey of a snapshot as the one that ``stage_before`` refers to, unless there is one already."""
+        if not self.table.stored.version().number:
+            rows = derive(journey_rows(everything), stage_before="stage_code", as_of=literal(everything.today))
+            self.table.replace(rows, as_of=everything.today.isoformat())
+
+    def catch_up(self, everything: Snapshot, progress: int) -> None:
+        """Restage every contract if the stored day is another: all have aged, and any may have a date that has come.
+
+        ``everything`` holds the contracts after batch ``progress``. A later batch is undone here, and has to come again.
+        """
+        self.start_from(everything)
+        if self.table.stored.version().notes["as_of"] != (as_of := everything.today.isoformat()):
+            self.table.replace(_staged(everything, self.table.read()), progress, as_of=as_of)
+
+    def restage(self, updates: Updates, surroundings: Surroundings, batch_id: int) -> None:
+        """Restage just the updated contracts."""
+        snapshot = surroundings.around(updates, ["timesheets", "inspections", "people"])(updates.new)
+        changed = updates.rows.selectExpr("id AS contract_id")
+        self.table.add(_staged(snapshot, changed.join(self.table.matching(changed), "contract_id", "left")), batch_id)
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        return self.table.read(version).where("stage_code IS NOT NULL")
+
+
+def _staged(snapshot: Snapshot, remembered: DataFrame) -> DataFrame:
+    """The journey of ``snapshot``, and a row without a stage for each other contract that is ``remembered``."""
+    rows = journey_rows(snapshot).join(remembered.select("contract_id", "stage_before"), "contract_id", "full")
+    return derive(rows, as_of=literal(snapshot.today))
 
 
 def refresh_customer_journey(
@@ -73,11 +71,20 @@ def refresh_customer_journey(
     """Keep the stored customer journey current from the change feed and as days pass, and show what has moved.
 
     ``stage_before`` is a contract's stage on the day ``since``, as of which a new store begins, and null if it was
-    not on the journey then. New timesheets and visits take effect with the next day or the contract's next change.
+    not on the journey then. New timesheets and visits take effect with the next day or the contract's next change;
+    ``refresh_from_all_feeds`` follows them as they come.
     """
     name = "live_customer_journey"
     snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
-    journey = StoredJourney(snapshot, work_dir, since)
-    journey.catch_up()
-    drain(open_feed(snapshot, "contract_changes", work_dir, batches), journey.apply, work_dir)
-    return publish(journey.read(), name).drop("as_of")
+    contracts, surroundings = SyncedContracts(snapshot, work_dir), Surroundings(snapshot, work_dir)
+    journey = StoredJourney(spark, f"{work_dir}/rows")
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        updates = contracts.updates(changes)
+        journey.restage(updates, surroundings, batch_id)
+        contracts.table.add(updates.new, batch_id)
+
+    journey.start_from(Snapshot(spark, data_dir, since))
+    journey.catch_up(surroundings.whole(contracts.table.read()), contracts.progress)
+    drain(open_feed(snapshot, "contract_changes", work_dir, batches), apply, work_dir)
+    return publish(journey.read(), name).select(*JOURNEY_COLUMNS, "stage_before")

@@ -1,26 +1,29 @@
-"""A stored table with one row per key, updated batch by batch."""
+"""Stored tables in which a batch reads and writes about as much as it touches.
+
+Rows lie in folders by a hash *bucket* of their key, so Spark's partition pruning finds a few keys without reading the
+rest. Changed keys are scattered, and rewriting their buckets would rewrite most of the table. So a batch is written as
+a *layer* of its own, and layers are merged once the newer ones have outgrown an older one, which keeps them few.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trowel.operators.joins import broadcast_if_few, join_null_safe
-from trowel.operators.reshape import stack
+from trowel.operators.joins import FEW_KEYS, join_null_safe
+from trowel.operators.ordering import newest_rows
+from trowel.operators.reshape import derive, stack
 from trowel.sources.files import Folder
-from trowel.sources.store import StoredTable, Version
-
-_BASE, _RECENT = "base", "recent"
-_FOLD_SHARE = 0.1  # the recent rows are folded into the base once they outgrow this share of its size
+from trowel.sources.store import StoredTable, Version, spread_by
 
+BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 1 << 14
 
-class KeyedTable:
-    """A large base, and the rows changed since it was written.
 
-    Changed keys are scattered, so rewriting the files that hold them would rewrite most of the table for every batch.
-    A batch rewrites only the recent rows, and readers take those in place of the base rows with the same key.
-    """
+class ClusteredTable:
+    """Rows that are only added to, any number for each value of ``keys``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.stored = StoredTable(spark, path)
@@ -29,49 +32,75 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the first contents, unless an earlier run already has."""
         if not self.stored.version().number:
-            self.stored.write(rows, piece=_BASE)
+            self.replace(rows)
 
-    def replace(self, rows: DataFrame, progress: int) -> None:
+    def replace(self, rows: DataFrame, progress: int = -1, **notes: object) -> None:
         """Store new contents as a whole, which stand for the batches up to number ``progress``."""
-        self.stored.write(rows, piece=_BASE, progress=progress)
+        self._tidy(self._write(rows, 1, progress=progress, notes=notes))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's ``rows`` in one commit. A replay changes nothing."""
+        if batch_id > self.stored.version().progress:
+            self._tidy(self._write(rows, 1, replacing=[], progress=batch_id))
 
-    def read(self) -> DataFrame:
-        return self._current(lambda piece: piece)
+    def read(self, version: Version | None = None) -> DataFrame:
+        version = version or self.stored.version()
+        return self._combined([self._layer(name, version) for name in version.folders])
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with one of the checkpointed ``rows``. A few are found without a shuffle."""
-        keys = broadcast_if_few(rows.select(*self.keys))
-        return self._current(lambda piece: join_null_safe(piece, keys, self.keys, "left_semi"))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace checkpointed ``rows`` with unique keys, in one commit. A replay changes nothing."""
-        version = self.stored.version()
-        if batch_id <= version.progress:
-            return
-        if self._is_worth_folding(version):
-            self.replace(self._overlaid(self.read(), rows), batch_id)
-        else:
-            recent = self._overlaid(self.stored.read([_RECENT], version), rows)
-            self.stored.write(recent, piece=_RECENT, replacing=[_RECENT], progress=batch_id)
-
-    def _current(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        version = self.stored.version()
-        base = narrowed(self.stored.read([_BASE], version))
-        if _RECENT not in version.folders:
-            return base
-        recent = narrowed(self.stored.read([_RECENT], version))
-        return stack(self._without(base, recent.select(*self.keys)), recent)
-
-    def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The checkpointed rows ``new``, and the rows of ``old`` under other keys."""
-        return stack(self._without(old, broadcast_if_few(new.select(*self.keys))), new)
-
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return join_null_safe(rows, keys, self.keys, "left_anti")
-
-    def _is_worth_folding(self, version: Version) -> bool:
-        sizes = {
-            piece: Folder(self.stored.spark, f"{self.stored.path}/{folder}").size()
-            for piece, folder in version.folders.items()
-        }
-        return sizes.get(_RECENT, 0) > _FOLD_SHARE * sizes[_BASE]
+        """The stored rows that share a key with one of the checkpointed ``rows``, from just those keys' buckets."""
+        version, keys = self.stored.version(), rows.select(*self.keys)
+        wanted = dict(keys.groupBy(F.expr(self._bucket(MAX_BUCKETS))).count().collect())
+        keys = F.broadcast(keys) if sum(wanted.values()) <= FEW_KEYS else keys
+        layers = (self._layer(name, version, wanted) for name in version.folders)
+        return self._combined([join_null_safe(layer, keys, self.keys, "left_semi") for layer in layers])
+
+    def _combined(self, layers: list[DataFrame]) -> DataFrame:
+        return stack(*layers)
+
+    def _bucket(self, buckets: int) -> str:
+        """Bucket counts are powers of two, so a key's bucket among many tells its bucket among fewer."""
+        return f"INT(pmod(xxhash64({', '.join(self.keys)}), {buckets}))"
+
+    def _layer(self, name: str, version: Version, wanted: Collection[int] | None = None) -> DataFrame:
+        rows = self.stored.read([name], version)
+        if wanted is not None:
+            rows = rows.where(f"bucket IN ({', '.join({str(each % _buckets_in(name)) for each in wanted}) or 'NULL'})")
+        return rows.drop("bucket")
+
+    def _write(self, rows: DataFrame, buckets: int, **commit: object) -> Version:
+        rows, name = derive(rows, bucket=self._bucket(buckets)), f"{self.stored.version().number}/{buckets}"
+        arranged = spread_by(rows, "bucket") if buckets > 1 else rows
+        return self.stored.write(arranged, piece=name, partition_by=["bucket"], **commit)
+
+    def _tidy(self, version: Version) -> None:
+        """Merge the layers that have been outgrown, and give one that is too large for its buckets more of them."""
+        names, size = [], 0
+        for name, folder in reversed(version.folders.items()):
+            # A large layer is at least half full, and listing all its files for every batch would be slow.
+            if names and _buckets_in(name) // 2 * BUCKET_BYTES > size:
+                break
+            own_size = Folder(self.stored.spark, f"{self.stored.path}/{folder}").size()
+            if names and own_size > 2 * size:
+                break
+            names, size = [name, *names], size + own_size
+        buckets = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if len(names) > 1 or buckets > 1:
+            merged = self._combined([self._layer(name, version) for name in names])
+            self._write(merged, buckets, replacing=names, progress=version.progress)
+
+
+class KeyedTable(ClusteredTable):
+    """One row per key. The keys of a batch must be unique, and its rows replace those stored under them."""
+
+    def _combined(self, layers: list[DataFrame]) -> DataFrame:
+        oldest, *newer = layers
+        if not newer:
+            return oldest
+        aged = stack(*(derive(layer, _age=str(age)) for age, layer in enumerate(newer)))
+        recent = newest_rows(aged, self.keys, ["_age"]) if len(newer) > 1 else aged
+        return stack(join_null_safe(oldest, aged.select(*self.keys), self.keys, "left_anti"), recent.drop("_age"))
+
+
+def _buckets_in(layer: str) -> int:
+    return int(layer.partition("/")[2])

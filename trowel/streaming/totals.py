@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.config import SNAPSHOT_DAY
 from trowel.functions.aggregates import sums
 from trowel.functions.expressions import literal, named
-from trowel.operators.joins import broadcast_if_few
 from trowel.operators.reshape import as_report, stack
 from trowel.periods import year_start
 from trowel.plans.core.inspections import VERDICT_COLUMNS, first_checks, first_checks_since, with_verdict
@@ -21,6 +20,7 @@ from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable, country_month, pieces_in, publish
 from trowel.streaming.feeds import BATCHES, drain, open_feed
 from trowel.streaming.keyed import KeyedTable
+from trowel.streaming.updates import clustered_copy
 
 
 def _keep_aggregated(
@@ -35,7 +35,7 @@ def _keep_aggregated(
     table = KeyedTable(snapshot.spark, f"{work_dir}/rows", keys)
     table.start_from(aggregate(snapshot.table(source).where("FALSE")))
     changed_groups = aggregate(open_feed(snapshot, source, work_dir, batches))
-    drain(changed_groups, lambda rows, batch_id: table.upsert(checkpointed(rows), batch_id), work_dir)
+    drain(changed_groups, lambda rows, batch_id: table.add(checkpointed(rows), batch_id), work_dir)
     return table.read()
 
 
@@ -77,20 +77,21 @@ def stream_unit_cash(
     name, keys = "live_unit_cash", ["country", "unit", "paid_on"]
     snapshot, work_dir = Snapshot(spark, data_dir, today), job_folder(spark, store_dir, name)
     own_contracts = cash_contracts(snapshot).where("NOT is_contractor")
-    placed_plans = live_plans(snapshot).join(own_contracts, "contract_id")
-    plan_units = checkpointed(placed_plans.select("plan_id", "country", "unit"))
+    placed_plans = live_plans(snapshot).join(own_contracts, "contract_id").select("plan_id", "country", "unit")
+    sources = ["payment_plans", "contracts", "locations"]
+    plan_units = clustered_copy(snapshot, f"{work_dir}/plan_units", "plan_id", sources, placed_plans)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*named(**sums(["instalments", "cash_received"])))
 
     def unit_days(paid: DataFrame) -> DataFrame:
-        return add_up(plan_units.join(paid.withColumnRenamed("amount", "cash_received"), "plan_id"))
+        return add_up(plan_units.matching(paid).join(paid.withColumnRenamed("amount", "cash_received"), "plan_id"))
 
     def add_batch(instalments: DataFrame, batch_id: int) -> None:
         if batch_id <= table.version().progress:
             return
         # Payments dated ahead are stored too, and show once their day has come.
-        arrived = checkpointed(unit_days(broadcast_if_few(checkpointed(plan_days(instalments, date.max)))))
+        arrived = checkpointed(unit_days(checkpointed(plan_days(instalments, date.max))))
         touched = pieces_in(arrived, piece)
         table.write(add_up(stack(table.read(touched), arrived)), split_by=piece, replacing=touched, progress=batch_id)
 

@@ -1,21 +1,42 @@
-"""The contracts that one batch of changes moves on, and the few rows of other tables that concern them."""
+"""The contracts that one batch touches, and the few rows of other tables that concern them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from trowel.operators.joins import broadcast_if_few
+from trowel.plans.core.places import location_places, sales_places
 from trowel.session import checkpointed
-from trowel.sources.snapshot import Relation, Snapshot
+from trowel.sources.files import Folder
+from trowel.sources.schemas import padded
+from trowel.sources.snapshot import Snapshot
+from trowel.streaming.keyed import ClusteredTable
 
-# The column by which each table's rows belong to a contract.
-_CONTRACT_COLUMNS = {
-    "payment_plans": "opportunity_c",
-    "timesheets": "opportunity_id",
-    "inspections": "opportunity_name_c",
+
+class Copy(NamedTuple):
+    """The columns of ``table`` that cash and the journey need: the ``key`` that it is looked up by, and ``others``."""
+
+    table: str
+    key: str
+    others: str
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, *self.others.split()]
+
+
+_FLAGS = "is_deleted _fivetran_deleted"
+COPIES = {
+    "people": Copy("people", "id", "name"),
+    "payment_plans": Copy("payment_plans", "opportunity_c", f"id {_FLAGS}"),
+    "plan_owners": Copy("payment_plans", "id", "opportunity_c"),
+    "instalments": Copy("instalments", "payment_c", f"status_c date_paid_c installment_amount_c {_FLAGS}"),
+    "timesheets": Copy("timesheets", "opportunity_id", "start_date is_deleted fivetran_deleted"),
+    "inspections": Copy("inspections", "opportunity_name_c", f"record_type date_c {_FLAGS}"),
 }
 
 
@@ -23,44 +44,80 @@ class Updates:
     """Checkpointed ``rows`` with a contract's ``id``, its ``old`` version (null if it is new) and its ``new`` one."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows
+        self.rows = rows
         self.old = rows.where("old IS NOT NULL").select("old.*")
         self.new = rows.select("new.*")
 
-    @property
+    @cached_property
     def ids(self) -> DataFrame:
         """Their ``contract_id``, to be broadcast if they are few."""
-        return self._sized.selectExpr("id AS contract_id")
-
-    def surroundings(
-        self, snapshot: Snapshot, places: Mapping[Relation, DataFrame], tables: Collection[str]
-    ) -> Callable[[DataFrame], Snapshot]:
-        """A maker of snapshots of these contracts, old or new, in which ``places`` and ``tables`` hold only their rows.
-
-        Semi joins find those rows, so for a small batch the large tables are scanned but never shuffled.
-        """
-        narrowed = {
-            name: _among(snapshot.table(name), self.ids, column)
-            for name, column in _CONTRACT_COLUMNS.items()
-            if name in tables
-        }
-        if "instalments" in tables:
-            plans = narrowed["payment_plans"] = checkpointed(narrowed["payment_plans"])
-            paid = _among(snapshot.table("instalments"), broadcast_if_few(plans.select("id")), "payment_c")
-            narrowed["instalments"] = checkpointed(paid)
-        if "people" in tables:
-            narrowed["people"] = _among(snapshot.table("people"), self._values("signed_by_employee_c"), "id")
-        sites = self._values("umudugudu_c")
-        known = {relation: _among(rows, sites, "location_id") for relation, rows in places.items()}
-        return lambda contracts: snapshot.replacing(known, contracts=contracts, **narrowed)
+        return broadcast_if_few(self.rows.selectExpr("id AS contract_id"))
+
+    def values(self, field: str, name: str) -> DataFrame:
+        """What ``field`` holds in either version, as the column ``name``."""
+        return self.rows.selectExpr(f"explode(array_compact(array(old.{field}, new.{field}))) AS {name}")
 
-    @cached_property
-    def _sized(self) -> DataFrame:
-        return broadcast_if_few(self._rows)
 
-    def _values(self, field: str) -> DataFrame:
-        return self._sized.selectExpr(f"explode(array(old.{field}, new.{field}))")
+def clustered_copy(snapshot: Snapshot, path: str, key: str, sources: Collection[str], rows: DataFrame) -> ClusteredTable:
+    """``rows`` stored by ``key``. They are worked out again only if the files of their ``sources`` have changed."""
+    copy = ClusteredTable(snapshot.spark, path, [key])
+    stamps = [Folder(snapshot.spark, snapshot.path(name)).stamp() for name in sources]
+    if copy.stored.version().notes.get("stamps") != stamps:
+        copy.replace(rows, stamps=stamps)
+    return copy
 
 
-def _among(table: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    return table.join(values.toDF(column), column, "left_semi")
+class Surroundings:
+    """What contracts' figures need beside their own rows, as narrow copies clustered by the key that leads to them.
+
+    The copies of ``streamed`` tables start empty and are added to. The others are taken when they are first needed.
+    """
+
+    def __init__(self, snapshot: Snapshot, work_dir: str, streamed: Collection[str] = ()):
+        self._snapshot, self._path, self._streamed = snapshot, f"{work_dir}/copies", streamed
+        self._copies: dict[str, ClusteredTable] = {}
+
+    def copy(self, name: str) -> ClusteredTable:
+        if name not in self._copies:
+            snapshot, path, wanted = self._snapshot, f"{self._path}/{name}", COPIES[name]
+            rows = snapshot.table(wanted.table).select(*wanted.columns).dropna(subset=wanted.key)
+            if name in self._streamed:
+                self._copies[name] = ClusteredTable(snapshot.spark, path, [wanted.key])
+                self._copies[name].start_from(rows.limit(0))
+            else:
+                self._copies[name] = clustered_copy(snapshot, path, wanted.key, [wanted.table], rows)
+        return self._copies[name]
+
+    def whole(self, contracts: DataFrame) -> Snapshot:
+        """A snapshot of all ``contracts``, in which the streamed tables hold what has arrived."""
+        arrived = {name: padded(self.copy(name).read(), name) for name in self._streamed}
+        return self._with_places(self._places.read(), contracts, arrived)
+
+    def around(self, updates: Updates, tables: Collection[str]) -> Callable[[DataFrame], Snapshot]:
+        """A maker of snapshots of the updated contracts, old or new, in which places and ``tables`` hold only their rows."""
+        found = {}
+        for name in tables:
+            if name == "instalments":
+                found["payment_plans"] = checkpointed(found["payment_plans"])
+                keys = found["payment_plans"].select("id")
+            else:
+                keys = updates.values("signed_by_employee_c", "id") if name == "people" else updates.rows.select("id")
+            found[name] = self.copy(name).matching(keys.toDF(COPIES[name].key))
+        narrowed = {name: padded(rows, name) for name, rows in found.items()}
+        places = self._places.matching(updates.values("umudugudu_c", "location_id"))
+        return lambda contracts: self._with_places(places, contracts, narrowed)
+
+    def paid_days(self, instalments: DataFrame) -> DataFrame:
+        """The ``contract_id`` and ``day`` of some checkpointed instalments."""
+        days = instalments.selectExpr("payment_c AS id", "date_paid_c AS day")
+        owners = self.copy("plan_owners").matching(days)
+        return days.distinct().join(owners, "id").selectExpr("opportunity_c AS contract_id", "day")
+
+    @cached_property
+    def _places(self) -> ClusteredTable:
+        snapshot = self._snapshot
+        return clustered_copy(snapshot, f"{self._path}/places", "location_id", ["locations"], sales_places(snapshot))
+
+    def _with_places(self, places: DataFrame, contracts: DataFrame, tables: dict[str, DataFrame]) -> Snapshot:
+        known = {sales_places: places, location_places: places.drop("sales_branch")}
+        return self._snapshot.replacing(known, contracts=padded(contracts, "contracts"), **tables)
