@@ -8,16 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_text, with_clashing_columns
-from tests.results import stored_plans
-from trowel.llm import decontamination, queries
-from trowel.llm.characters import words_of
-from trowel.llm.decontamination import common_run, common_subsequence, drop_contaminated, find_leaks, flag_contaminated
-from trowel.llm.latent import CosineSearch, Passages, fit_latent_spaces, passage_frequencies
+from trowel.llm import cluster, decontamination, queries
+from trowel.llm.alignment import Item, LeakRules, common_run, common_subsequence
+from trowel.llm.characters import tokens_of, words_of
+from trowel.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from trowel.llm.latent import COLUMNS, Cells, Passages, cosine_search, fit_latent_space, singular_space
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 # Made-up benchmark items of 16 to 74 words.
 ITEMS = [(number, prose(f"item {number}", 16 + 2 * number)) for number in range(30)]
-ODD_ITEMS = [(90, None), (91, ""), (92, "the very same"), ITEMS[0]]
+ODD_ITEMS = [(90, None), (91, ""), (92, "ka ki"), ITEMS[0]]
 
 
 def hidden(seed: object, words: list[str], around: int = 60) -> str:
@@ -47,39 +47,73 @@ def planted() -> tuple[list[tuple], set[tuple]]:
     return rows, leaks | {(7000, 3, "copy"), (None, 4, "copy"), (0, 5, "copy")}
 
 
-@pytest.mark.parametrize("block_bytes", [200_000, 5000], ids=["one block", "two blocks"])
-def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, planted, block_bytes):
+@pytest.mark.parametrize("shard_bytes", [200_000, 700], ids=["one shard", "more than a worker holds"])
+def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, planted, shard_bytes):
     rows, leaks = planted
     docs, benchmark = with_broken_text(table(spark, rows), 9999), table(spark, ITEMS + ODD_ITEMS, BENCHMARK)
-    found = find_leaks(docs, benchmark, block_bytes=block_bytes)
+    found = find_leaks(docs, benchmark, shard_bytes=shard_bytes)
     assert sorted_rows(found.select("doc_id", "item_id", "kind")) == sorted_rows(leaks)
 
 
-def test_many_blocks_share_few_searches_of_the_corpus(spark):
+def test_a_benchmark_of_any_size_takes_three_passes_over_the_corpus(spark, monkeypatch):
+    passes, map_batches = [], cluster.map_batches
+    for module in (cluster, decontamination):
+        monkeypatch.setattr(module, "map_batches", lambda df, *rest: passes.append(df.columns) or map_batches(df, *rest))
     docs = table(spark, [(item, hidden(item, text.split())) for item, text in ITEMS] + [(-1, prose(1, 900))])
-    block_bytes = sum(len(text) + 1 for _, text in ITEMS) // (decontamination.BLOCKS_PER_PASS + 2)
-    with stored_plans(spark) as steps:
-        found = find_leaks(docs, table(spark, ITEMS, BENCHMARK), block_bytes=block_bytes)
+    words = "array_join(transform(sequence(1, 40), word -> hex(xxhash64(id, word) & 1048575)), ' ') AS text"
+    twenty_megabytes = spark.range(100, 85_000).selectExpr("id AS item_id", words)
+    found = find_leaks(docs, table(spark, ITEMS, BENCHMARK).unionByName(twenty_megabytes, allowMissingColumns=True))
     assert sorted_rows(found.select("doc_id", "item_id")) == sorted_rows((item, item) for item, _ in ITEMS)
-    assert sum("MapInArrow" in step for step in steps) == 2
+    assert sum("text" in columns for columns in passes) == 3
 
 
-def test_spaces_fitted_in_one_pass_equal_those_fitted_alone(spark):
-    docs = table(spark, [(seed, prose(seed, 90)) for seed in range(40)])
-    frequencies, texts = passage_frequencies(docs), [text for _, text in ITEMS]
-    query_sets = [Passages(words_of(pa.array(part))) for part in (texts[:2], texts[2:])]
-    for together, items in zip(fit_latent_spaces(docs, frequencies, query_sets, rank=10), query_sets, strict=True):
-        (alone,) = fit_latent_spaces(docs, frequencies, [items], rank=10)
-        np.testing.assert_allclose(np.abs(together.basis), np.abs(alone.basis), atol=1e-4)
+def test_the_search_finds_what_judging_every_document_against_every_item_does(spark):
+    draw, texts, rules = random.Random(1), [prose(seed, 60) for seed in range(150)], LeakRules()
+    for _, text in ITEMS * 10:
+        share = draw.choice([0.1, 0.3, 0.4, 0.5, 0.7])
+        reworded = [prose(draw.random(), 1) if draw.random() < share else word for word in text.split()]
+        texts.append(" ".join([prose(draw.random(), draw.randrange(1, 13)), *reworded, prose(draw.random(), 9)]))
+    docs = table(spark, list(enumerate(texts)))
+    space, cut = fit_latent_space(docs, rules.rank), [tokens_of(pa.array([text])).hashes for text in texts]
+    items = {item: Item.of(*tokens_of(pa.array([text]))[:2]) for item, text in ITEMS}
+    verdicts = ((doc, item, rules.judge(items[item], words, space)) for doc, words in enumerate(cut) for item in items)
+    expected = {(doc, item, evidence["kind"]) for doc, item, evidence in verdicts if evidence}
+    found = set(sorted_rows(find_leaks(docs, table(spark, ITEMS, BENCHMARK)).select("doc_id", "item_id", "kind")))
+    assert len(expected) > 150 and found <= expected and len(found) >= 0.97 * len(expected)
+
+
+def test_short_and_unspaced_items_leak_but_chance_words_do_not(spark):
+    question = "which planet of our solar system has the most moons of all saturn"
+    chinese = "太阳系中哪一颗行星拥有最多的卫星"
+    items = [(1, "name three noble gases"), (2, chinese), (3, question), (4, "yo"), (5, "what is the capital of peru")]
+    rows = [
+        (1, "Name three noble gases!"),
+        (2, hidden(2, ["name", "three", "noble", "gases"])),
+        (3, f"今天的问题是{chinese}请回答"),
+        (4, hidden(4, "what planet in our solar system owns the most moons of all saturn".split())),
+        (5, "Yo."),
+        (6, hidden(6, "what is the capital of spain".split())),
+        (7, "太阳是一颗恒星而月亮是地球的卫星"),
+    ]
+    found = find_leaks(table(spark, rows + [(-n, prose(n)) for n in range(1, 50)]), table(spark, items, BENCHMARK))
+    expected = [(1, 1, "copy"), (2, 1, "copy"), (3, 2, "copy"), (4, 3, "paraphrase"), (5, 4, "copy")]
+    assert sorted_rows(found.select("doc_id", "item_id", "kind")) == expected
+
+
+def test_long_items_are_judged_whole_and_a_tie_goes_to_the_smallest_id(spark):
+    words = prose("essay", 1500).split()
+    items = [(size, " ".join(words[:size])) for size in (600, 700, 1500)] + [(7, " ".join(words[:600]))]
+    rows = [(1, hidden(1, paraphrased(words[560:720])[:100])), (2, " ".join(words[:700]))]
+    flags = flag_contaminated(table(spark, rows), table(spark, items, BENCHMARK))
+    assert sorted_rows(flags.select("doc_id", "n_items", "item_id", "kind")) == [(1, 0, None, None), (2, 4, 7, "copy")]
 
 
 def test_an_item_of_common_words_does_not_make_every_passage_a_candidate_for_the_others(spark):
     texts, plain = [prose(seed, 600) for seed in range(200)], "ka ki ko mu ne ta shi ra yo n " * 3
     docs, items = table(spark, list(enumerate(texts))), Passages(words_of(pa.array([plain, *dict(ITEMS).values()])))
-    (space,) = fit_latent_spaces(docs, passage_frequencies(docs), [items], rank=48)
-    search = CosineSearch(space, items, min_cosine=0.25)
-    corpus = Passages(words_of(pa.array(texts)))
-    assert sum(items.text[query] > 0 for _, query, _ in search.near(corpus)) < 0.002 * len(corpus) * len(items)
+    space, corpus = fit_latent_space(docs, rank=48), Passages(words_of(pa.array(texts)))
+    close = cosine_search(space, items, Cells.of(space, items), corpus, min_cosine=0.25)
+    assert sum((items.text[pairs.query] > 0).sum() for pairs in close) < 0.002 * len(corpus) * len(items)
 
 
 def test_a_leak_in_a_third_of_the_corpus_is_not_mistaken_for_stop_words(spark):
@@ -130,19 +164,16 @@ def test_an_empty_side_means_no_leaks(spark):
 
 
 def test_the_randomised_basis_holds_nearly_what_the_exact_one_does(spark):
-    texts = [prose(seed, 90, lang) for seed in range(40) for lang in ("ka", "or")]
-    docs = table(spark, list(enumerate(texts)))
-    corpus, items = (Passages(words_of(pa.array(part))) for part in (texts, [text for _, text in ITEMS[:8]]))
-    (space,) = fit_latent_spaces(docs, passage_frequencies(docs), [items], rank=10, power_iterations=2)
-
-    def dense(passages: Passages) -> np.ndarray:
-        matrix, terms = np.zeros((len(passages), len(space.basis))), passages.terms()
-        np.add.at(matrix, (np.arange(len(passages))[:, None], space.column[terms]), space.idf[terms])
-        return matrix[:, 1:] / passages.norms(space.idf) / np.sqrt(len(passages))
+    topics = [prose(f"topic {number}", 40, lang).split() for number in range(5) for lang in ("ka", "or")]
+    texts = [" ".join(random.Random(seed).choices(topics[seed % 10], k=70)) + prose(seed, 20) for seed in range(80)]
+    space = singular_space(table(spark, list(enumerate(texts))), rank=10, power_iterations=2)
+    terms = Passages(words_of(pa.array(texts))).terms()
+    matrix = np.zeros((len(terms), space.column.max() + 1))
+    np.add.at(matrix, (np.arange(len(terms))[:, None], space.column[terms]), space.idf[terms])
+    matrix = matrix[:, :COLUMNS] / space.norms(terms)[:, None]
 
-    best = (np.linalg.svd(np.vstack([dense(corpus), dense(items)]), compute_uv=False)[:10] ** 2).sum()
-    held = sum((space.project(part) ** 2).sum() / len(part) for part in (corpus, items))
-    assert 0.98 * best < held < 1.001 * best
+    best = np.linalg.eigvalsh(matrix @ matrix.T)[-10:].sum()
+    assert 0.98 * best < ((matrix @ space.basis) ** 2).sum() < 1.001 * best
 
 
 @given(st.lists(st.integers(0, 4), max_size=90), st.lists(st.integers(0, 4), max_size=90))
@@ -152,7 +183,7 @@ def test_alignments_equal_the_textbook_ones(first, second):
         above, row = row, [0]
         for position, other in enumerate(second):
             row.append(above[position] + 1 if word == other else max(row[-1], above[position + 1]))
-    assert common_subsequence(first, second) == row[-1]
+    assert common_subsequence(first, second) == common_subsequence(first, second, block_words=7) == row[-1]
     assert common_run(first, second) == SequenceMatcher(None, first, second, autojunk=False).find_longest_match().size
 
 

@@ -13,6 +13,16 @@ import pyarrow as pa
 from trowel.llm.arrays import mix, offsets_of
 
 _HASH_BASE = 0x9E3779B97F4A7C15
+# The blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
 
 
 class Words(NamedTuple):
@@ -63,6 +73,13 @@ def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values * powers[: len(values)], starts) * inverses[starts])
 
 
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every run of ``length`` values."""
+    powers, inverses = _powers(max(len(values), 5 << 18))
+    sums = np.insert(np.cumsum(values * powers[: len(values)]), 0, 0)
+    return (sums[length:] - sums[:-length]) * inverses[: len(sums) - length]
+
+
 def words_in(points: np.ndarray, offsets: np.ndarray) -> Words:
     """The runs of letters and digits in the result of ``code_points``, ignoring case."""
     folded = folded_characters().take(points)
@@ -74,3 +91,22 @@ def words_in(points: np.ndarray, offsets: np.ndarray) -> Words:
 def words_of(texts: pa.Array) -> Words:
     """The runs of letters and digits in each text, ignoring case."""
     return words_in(*code_points(texts))
+
+
+def tokens_of(texts: pa.Array) -> Words:
+    """``words_of``, except that in a script without spaces each letter, with the marks on it, is a word."""
+    points, offsets = code_points(texts)
+    if points.max(initial=0) < _UNSPACED_BLOCKS[0][0]:
+        return words_in(points, offsets)
+    is_unspaced, is_letter = (table.take(points) for table in _unspaced_characters())
+    gaps = 1 + np.flatnonzero(is_letter[1:] | is_unspaced[:-1] & ~is_unspaced[1:])
+    return words_in(np.insert(points, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets))
+
+
+@cache
+def _unspaced_characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: whether it is of a script without spaces, and whether it is a letter or digit of one."""
+    is_unspaced = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in _UNSPACED_BLOCKS:
+        is_unspaced[first : last + 1] = True
+    return is_unspaced, is_unspaced & np.strings.isalnum(all_characters())

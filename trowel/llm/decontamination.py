@@ -1,80 +1,61 @@
 """Find the documents that leak a benchmark, word for word or paraphrased.
 
-Passages of the corpus and of the benchmark are placed in one latent semantic space. Wherever two are close by cosine,
-the stretch of the document around them is aligned with the benchmark item, and is a leak if it is:
+One latent semantic space is fitted to the passages of the corpus, and the benchmark's passages are filed in cells of
+their telling terms. Wherever a passage is close by cosine to one that it finds there, the stretch of the document
+around it is aligned with the whole benchmark item and judged by ``LeakRules``.
 
-* a **copy**: the longest common subsequence covers ``copy_share`` of the item's words;
-* a **paraphrase**: it covers ``paraphrase_share`` of them, and the item's answer is there as well; or
-* an **excerpt**: ``excerpt_words`` words in a row are the same.
+The corpus is read three times, whatever the size of the benchmark. That is indexed by tasks, as shards in the shared
+folder, and never passes through the driver.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
-from operator import itemgetter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trowel.llm.arrays import byte_slices
-from trowel.llm.characters import Words, words_of
-from trowel.llm.cluster import Columns, identity, literal_table, map_batches, stored
-from trowel.llm.latent import PASSAGE_WORDS, STRIDE, CosineSearch, Passages, fit_latent_spaces, passage_frequencies
+from trowel.llm.alignment import Item, LeakRules
+from trowel.llm.arrays import byte_slices, gathered, run_offsets
+from trowel.llm.characters import Words, tokens_of
+from trowel.llm.cluster import Columns, identity, map_batches, map_groups, stored
+from trowel.llm.latent import PASSAGE_WORDS, STRIDE, Cells, LatentSpace, Passages, cosine_search, fit_latent_space
+from trowel.llm.shared_files import create_file, open_file
 from trowel.operators.joins import broadcast_if_few
+from trowel.session import temporary_folder
 
-# The benchmark is searched in blocks of about this much text, each broadcast with a latent space of its own.
-BLOCK_BYTES = 100_000
-# This many blocks share their two passes over the corpus. A task holds about 30 MB for each.
-BLOCKS_PER_PASS = 6
-
-# Longer items are searched as overlapping sections, which bounds a block and the cost of an alignment.
-_SECTION_CHARACTERS = 4000
-_SECTION_OVERLAP = 400
+# A shard indexes about this much benchmark text, and takes six times that in memory.
+SHARD_BYTES = 4 << 20
+# A worker keeps this many shards. More are read in turn, once for this much text, which costs less than searching them.
+_SHARDS_HELD = 8
+_SEARCHED_BYTES = 16 << 20
 
 _MATCHES = """document struct<doc_id: long, digest: long>, item_id long, kind string, cosine double, overlap double,
     longest_run int, has_answer boolean"""
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak, and how widely candidates are sought."""
-
-    copy_share: float = 0.8
-    paraphrase_share: float = 0.5
-    answer_share: float = 0.75
-    excerpt_words: int = 13
-    # Fewer words in common than this can be chance, unless they are the whole item in a row.
-    min_common_words: int = 11
-    min_item_words: int = 5
-    rank: int = 96
-    min_cosine: float = 0.25
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     answer: str | None = None,
     rules: LeakRules = LeakRules(),
-    block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Per document and leaked item: ``doc_id``, ``item_id``, ``kind``, and the evidence of the best stretch.
 
     ``benchmark`` has ``item_id`` and ``text``. Its column ``answer``, if one is named, follows the text as part of the
-    item; an item without an answer is taken to end in it, and its last quarter stands in. Words are runs of letters
-    and digits in any case. Null and empty texts match nothing, nor do items shorter than ``rules.min_item_words``.
-    Rows with the same id and text are one document, and rows with one ``item_id`` one item. Null ids are reported as
-    null, other columns are ignored, and if either table is empty so is the result. An item of several pages leaks if
-    any section of it does, and the evidence is that section's.
-
-    A paraphrase must keep ``rules.answer_share`` of a given answer. A quarter that stands in for one may be reworded
-    like the rest of the item, so it is held only to ``rules.paraphrase_share``.
+    item. Items of any length are judged whole. Words are runs of letters and digits in any case, or single letters in
+    scripts without spaces. Null and empty texts match nothing. Rows with the same id and text are one document, and
+    rows with one ``item_id`` one item. Null ids are reported as null, other columns are ignored, and if either table
+    is empty so is the result.
     """
-    matches = _matches(docs, benchmark, answer, rules, block_bytes)
+    matches = _matches(docs, benchmark, answer, rules, shard_bytes)
     return matches.select("document.doc_id", *matches.columns[1:])
 
 
@@ -83,7 +64,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and what ``find_leaks`` says of the item
     with the greatest overlap; on a tie, of the one with the smallest id."""
-    matches = _matches(docs, benchmark, answer, rules, BLOCK_BYTES)
+    matches = _matches(docs, benchmark, answer, rules, SHARD_BYTES)
     leaks = matches.groupBy("document").agg(
         F.count("*").alias("n_items"),
         F.min_by(F.struct(*matches.columns[1:]), F.struct(-F.col("overlap"), "item_id")).alias("worst"),
@@ -100,156 +81,110 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, answer: str | None = None, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    leaking = _matches(docs, benchmark, answer, rules, BLOCK_BYTES).select("document")
+    leaking = _matches(docs, benchmark, answer, rules, SHARD_BYTES).select("document")
     rows = docs.select(F.struct("*").alias("row")).withColumn("document", identity("row"))
     return rows.join(broadcast_if_few(leaking), "document", "left_anti").select("row.*")
 
 
-def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a whole row of the table in one integer (Hyyrö, 2004)."""
-    places: dict[int, int] = {}
-    for position, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << position
-    row = full = (1 << len(first)) - 1
-    for matches in filter(None, map(places.get, second)):
-        matches &= row
-        row = ((row + matches) | (row - matches)) & full
-    return len(first) - row.bit_count()
-
-
-def common_run(first: Sequence[int], second: Sequence[int]) -> int:
-    """The length of the longest run of words that both hold."""
-    places: dict[int, list[int]] = {}
-    for position, word in enumerate(first):
-        places.setdefault(word, []).append(position)
-    longest, runs = 0, {}
-    for word in second:
-        runs = {position: runs.get(position - 1, 0) + 1 for position in places.get(word, ())}
-        longest = max([longest, *runs.values()])
-    return longest
-
-
 @dataclass(frozen=True)
-class _Block:
+class _Shard:
     """Some benchmark items, ready to be searched for."""
 
-    item_ids: list[int | None]
+    item_ids: pa.Array
     words: Words
-    answer_sizes: np.ndarray
-    answer_shares: np.ndarray
+    answer_words: np.ndarray
     passages: Passages
-    index: CosineSearch
-    rules: LeakRules
+    cells: Cells
 
-    def search(self, documents: pa.Array, words: Words, passages: Passages) -> Iterator[Columns]:
+    def search(
+        self, space: LatentSpace, rules: LeakRules, documents: pa.Array, words: Words, passages: Passages
+    ) -> Iterator[Columns]:
         """The leaks of these items in some ``documents``, whose texts have been cut into ``words`` and ``passages``."""
-        found = {}
-        for (text, item, start), cosine in self._candidates(passages):
-            known = found.get((text, item), {"overlap": 0})["overlap"]
-            hashes = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            if known < 1 and (evidence := self._check(hashes, item, start)) and evidence["overlap"] > known:
-                found[text, item] = {"item_id": self.item_ids[item], "cosine": min(cosine, 1), **evidence}
-        if matches := list(found.values()):
+        found, checked = {}, set()
+        for text, number, start, cosine in self._candidates(space, rules, passages):
+            own, known = slice(*self.words.offsets[number : number + 2]), found.get((text, number), {}).get("overlap", 0)
+            slack = PASSAGE_WORDS + max((own.stop - own.start) // 2 - STRIDE, 0)
+            if known == 1 or (place := (text, number, 2 * start // slack)) in checked:
+                continue
+            checked.add(place)
+            item = Item.of(self.words.hashes[own], self.words.lengths[own], self.answer_words[number])
+            whole = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+            evidence = rules.judge(item, whole[max(start - slack, 0) : start + len(item.words) + slack], space)
+            if evidence and evidence["overlap"] > known:
+                found[text, number] = {"cosine": cosine, **evidence}
+        if found:
+            (texts, numbers), matches = zip(*found), list(found.values())
             columns = {name: [match[name] for match in matches] for name in matches[0]}
-            yield {"document": documents.take([text for text, _ in found]), **columns}
+            yield {"document": documents.take(list(texts)), "item_id": self.item_ids.take(list(numbers)), **columns}
 
-    def _candidates(self, passages: Passages) -> list[tuple[tuple[int, int, int], float]]:
+    def _candidates(self, space: LatentSpace, rules: LeakRules, passages: Passages) -> Iterator[tuple]:
         """Each text, item and word at which the item would start, with the best cosine there; the closest first."""
-        found = {}
-        for ours, theirs, cosine in self.index.near(passages):
-            key = passages.text[ours], self.passages.text[theirs], passages.start[ours] - self.passages.start[theirs]
-            found[key] = max(cosine, found.get(key, 0))
-        return sorted(found.items(), key=itemgetter(1), reverse=True)
-
-    def _check(self, text: np.ndarray, item: int, start: int) -> Columns | None:
-        rules, wanted = self.rules, self.words.hashes[self.words.offsets[item] : self.words.offsets[item + 1]].tolist()
-        slack = PASSAGE_WORDS + max(len(wanted) // 2 - STRIDE, 0)
-        stretch = text[max(start - slack, 0) : start + len(wanted) + slack].tolist()
-        common = common_subsequence(wanted, stretch)
-        if len(wanted) < rules.min_item_words or common < min(rules.min_common_words, rules.excerpt_words, len(wanted)):
-            return None
-
-        answer = wanted[-self.answer_sizes[item] :]
-        has_answer = common_subsequence(answer, stretch) >= float(self.answer_shares[item]) * len(answer)
-        overlap, run = common / len(wanted), common_run(wanted, stretch)
-        is_telling = common >= rules.min_common_words or run == len(wanted)
-        if is_telling and overlap >= rules.copy_share:
-            kind = "copy"
-        elif is_telling and overlap >= rules.paraphrase_share and has_answer:
-            kind = "paraphrase"
-        elif run >= rules.excerpt_words:
-            kind = "excerpt"
-        else:
-            return None
-        return {"kind": kind, "overlap": overlap, "longest_run": run, "has_answer": has_answer}
-
-
-def _benchmark_blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, a block at a time. A block's size is under ``block_bytes`` plus that of one section."""
-    answers, step = (F.col(answer) if answer else F.lit(None)).cast("string"), _SECTION_CHARACTERS - _SECTION_OVERLAP
-    items = (
-        benchmark.select(F.col("item_id").cast("long"), F.concat_ws(" ", "text", answers), answers)
-        .toDF("item_id", "whole", "answer")
-        .selectExpr("*", f"explode(sequence(1, greatest(length(whole) - {_SECTION_OVERLAP}, 1), {step})) AS start")
-        .selectExpr(
-            "item_id",
-            f"substr(whole, start, {_SECTION_CHARACTERS}) AS text",
-            f"IF(start + {_SECTION_CHARACTERS} > length(whole), right(answer, {_SECTION_CHARACTERS}), NULL) AS answer",
-        )
-        .distinct()
-        .selectExpr("*", "octet_length(text) + 1 AS size", "xxhash64(item_id, text) AS draw")
+        for ours, theirs, cosine in cosine_search(space, self.passages, self.cells, passages, rules.min_cosine):
+            keys = passages.text[ours], self.passages.text[theirs], passages.start[ours] - self.passages.start[theirs]
+            order = np.lexsort((-cosine, *keys))
+            best = order[run_offsets(*(key[order] for key in keys))[:-1]]
+            best = best[np.argsort(-cosine[best], kind="stable")]
+            yield from zip(*(column[best].tolist() for column in (*keys, cosine)))
+
+
+def _write_shard(uri: str, items: pa.Table, space: LatentSpace) -> None:
+    ids, texts, answers = (items[name].combine_chunks() for name in ("item_id", "text", "answer"))
+    words, content = tokens_of(texts), io.BytesIO()
+    np.savez(
+        content,
+        ids=ids.fill_null(0).to_numpy(),
+        lacks_id=ids.is_null().to_numpy(zero_copy_only=False),
+        answer_words=np.diff(tokens_of(answers).offsets),
+        **words._asdict(),
+        **{f"cell_{name}": array for name, array in Cells.of(space, Passages(words))._asdict().items()},
     )
-    shelves = 1 + (items.agg(F.sum("size")).first()[0] or 0) // (1000 * block_bytes)
-    items = stored(
-        items.selectExpr("*", f"pmod(draw, {shelves}) AS shelf").selectExpr(
-            "*", f"(sum(size) OVER (PARTITION BY shelf ORDER BY draw) - size) DIV {block_bytes} AS block"
-        )
-    )
-    for shelf, block in sorted(items.select("shelf", "block").distinct().collect()):
-        chosen = items.where(f"shelf = {shelf} AND block = {block}")
-        yield from chosen.toArrow().sort_by("draw").combine_chunks().to_batches()
+    with create_file(uri) as stream:
+        stream.write(content.getvalue())
+
+
+@lru_cache(maxsize=_SHARDS_HELD)
+def _read_shard(uri: str) -> _Shard:
+    with open_file(uri) as stream:
+        arrays = np.load(io.BytesIO(stream.read()))
+    words, ids = Words(*(arrays[name] for name in Words._fields)), pa.array(arrays["ids"], mask=arrays["lacks_id"])
+    cells = Cells(*(arrays[f"cell_{name}"] for name in Cells._fields))
+    return _Shard(ids, words, arrays["answer_words"], Passages(words), cells)
+
+
+def _indexed(benchmark: DataFrame, answer: str | None, space: Broadcast, shard_bytes: int) -> list[str]:
+    """Deal the distinct items into shards, and return where those lie."""
+    answers = (F.col(answer) if answer else F.lit(None)).cast("string")
+    items = benchmark.select(F.col("item_id").cast("long"), F.concat_ws(" ", "text", answers), answers)
+    items = items.toDF("item_id", "text", "answer")
+    shards = 1 + (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes
+    folder = temporary_folder(benchmark.sparkSession, "benchmark")
+
+    def write(key: tuple[int], rows: pa.Table) -> list[Columns]:
+        _write_shard(uri := f"{folder}/shard-{key[0]}.npz", rows, space.value)
+        return [{"uri": uri}]
+
+    dealt = items.distinct().withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    return sorted(row.uri for row in map_groups(dealt, ["shard"], write, "uri string").collect())
 
 
 def _matches(
-    docs: DataFrame, benchmark: DataFrame, answer: str | None, rules: LeakRules, block_bytes: int
+    docs: DataFrame, benchmark: DataFrame, answer: str | None, rules: LeakRules, shard_bytes: int
 ) -> DataFrame:
     corpus = docs.select(identity().alias("document"), "text")
-    frequencies, found = passage_frequencies(corpus), [literal_table(docs.sparkSession, [], _MATCHES)]
-    blocks = _benchmark_blocks(benchmark, answer, block_bytes)
-    for some in batched((items for items in blocks if words_of(items["text"]).hashes.size), BLOCKS_PER_PASS):
-        found.append(_search(corpus, _indexed(some, corpus, frequencies, rules)))
+    space = docs.sparkSession.sparkContext.broadcast(fit_latent_space(corpus, rules.rank))
+    found = stored(_search(corpus, space, _indexed(benchmark, answer, space, shard_bytes), rules))
+    space.destroy()
     evidence = F.struct("overlap", "longest_run", "has_answer", "cosine", "kind")
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("document", "item_id")
-        .agg(F.max(evidence).alias("best"))
-        .select("document", "item_id", "best.*")
-    )
-
-
-def _indexed(
-    item_sets: Sequence[pa.RecordBatch], corpus: DataFrame, frequencies: np.ndarray, rules: LeakRules
-) -> list[_Block]:
-    word_sets, blocks = [words_of(items["text"]) for items in item_sets], []
-    query_sets = list(map(Passages, word_sets))
-    spaces = fit_latent_spaces(corpus, frequencies, query_sets, rules.rank)
-    for items, words, queries, space in zip(item_sets, word_sets, query_sets, spaces):
-        given, closing = np.diff(words_of(items["answer"]).offsets), -(-np.diff(words.offsets) // 4)
-        answer_sizes, index = np.where(given, given, closing), CosineSearch(space, queries, rules.min_cosine)
-        answer_shares = np.where(given, rules.answer_share, rules.paraphrase_share)
-        blocks.append(_Block(items["item_id"].to_pylist(), words, answer_sizes, answer_shares, queries, index, rules))
-    return blocks
-
+    return found.groupBy("document", "item_id").agg(F.max(evidence).alias("best")).select("document", "item_id", "best.*")
 
-def _search(corpus: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast(blocks)
 
+def _search(corpus: DataFrame, space: Broadcast, shards: Sequence[str], rules: LeakRules) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
-            passages = Passages(words := words_of(rows["text"]))
-            for block in shared.value:
-                yield from block.search(rows["document"], words, passages)
-
-    matches = stored(map_batches(corpus, search, _MATCHES))
-    shared.destroy()
-    return matches
+        for some in gathered(batches, _SEARCHED_BYTES):
+            slices = (batch[part] for batch in some for part in byte_slices(batch["text"]))
+            cut = [(rows["document"], words := tokens_of(rows["text"]), Passages(words)) for rows in slices]
+            for shard in map(_read_shard, shards):
+                for texts in cut:
+                    yield from shard.search(space.value, rules, *texts)
+
+    return map_batches(corpus, search, _MATCHES)

@@ -7,16 +7,18 @@ of Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trowel.llm.arrays import offsets_of, ranges, run_offsets, weight_slices
-from trowel.llm.characters import Words, words_of
+from trowel.llm.characters import Words, tokens_of
 from trowel.llm.cluster import sum_over_texts
 
 STRIDE = 12
@@ -24,12 +26,24 @@ PASSAGE_WORDS = 2 * STRIDE
 
 # Words are hashed to this many terms. Term 0 is padding.
 TERMS = 1 << 20
-
-_COMMON_TERMS = 2048
-_STOP_WORD_SHARE = 0.01
+# The commonest terms have half of these columns of the matrix to themselves, and the others share the rest by hash.
+COLUMNS = 1 << 13
+
+# A common term is in over this share of the passages, and in over this many.
+_COMMON_SHARE = 0.01
+_COMMON_PASSAGES = 100
+# No term weighs more than one that is in this share of the passages, or a few odd words would outweigh all the rest.
+_RAREST_SHARE = 0.001
+_CELL_GROUP = 6
 _OVERSAMPLING = 8
-_ROWS_IN_CACHE = 256
-_SCORES_AT_ONCE = 1 << 18
+_ROWS_IN_CACHE = 2048
+_PROBES_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 12
+
+
+def terms_of(words: np.ndarray) -> np.ndarray:
+    """The term of each word hash."""
+    return np.maximum(words & (TERMS - 1), 1)
 
 
 class Passages:
@@ -40,149 +54,200 @@ class Passages:
         strides = np.where(sizes > 0, np.maximum(-(-sizes // STRIDE), 2), 0)
         first_strides, counts = offsets_of(strides), np.maximum(strides - 1, 0)
         self.strides = np.zeros((first_strides[-1], STRIDE), np.int32)
-        self.strides.ravel()[ranges(first_strides[:-1] * STRIDE, sizes)] = np.maximum(words.hashes & (TERMS - 1), 1)
+        self.strides.ravel()[ranges(first_strides[:-1] * STRIDE, sizes)] = terms_of(words.hashes)
         self.first_stride = ranges(first_strides[:-1], counts)
         self.text = np.repeat(np.arange(len(sizes)), counts)
         self.start = (self.first_stride - first_strides[self.text]) * STRIDE
-        self.size = np.minimum(sizes[self.text] - self.start, PASSAGE_WORDS)
 
     def __len__(self) -> int:
         return len(self.text)
 
-    def terms(self) -> np.ndarray:
-        """A row of terms for each passage."""
-        return np.hstack([self.strides[:-1], self.strides[1:]]).take(self.first_stride, axis=0)
-
-    @cached_property
-    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of counts: passage, term and count of each entry."""
-        terms = np.sort(self.terms()).ravel()
-        is_new = np.diff(terms, prepend=-1) != 0
-        is_new[::PASSAGE_WORDS] = True
-        entries = np.flatnonzero(is_new)
-        return entries // PASSAGE_WORDS, terms[entries], np.diff(entries, append=len(terms))
-
-    def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each passage's TF-IDF vector, over all its terms, as a column; 1 if it has none."""
-        passage, terms, counts = self.term_counts
-        squares = np.bincount(passage, (counts * idf.take(terms)) ** 2)
-        return np.sqrt(np.where(squares > 0, squares, 1.0), dtype=np.float32)[:, None]
+    def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row of terms for each of the ``chosen`` passages."""
+        return self.strides.take(self.first_stride[chosen, None] + np.arange(2), axis=0).reshape(-1, PASSAGE_WORDS)
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis`` has a row for each term that has a ``column``, already weighted by ``idf``; the others have column 0.
-    ``usual_norm`` is the root mean square length of the corpus's TF-IDF vectors."""
+    """The corpus's ``frequencies`` by term, and the row of ``basis`` that is each term's ``column``."""
 
-    idf: np.ndarray
-    usual_norm: float
+    frequencies: np.ndarray
     column: np.ndarray
     basis: np.ndarray
 
-    def project(self, passages: Passages) -> np.ndarray:
-        """The coordinates of each passage's TF-IDF vector, scaled to length 1 before it is projected."""
-        return self._unscaled(passages) / passages.norms(self.idf)
+    @cached_property
+    def rarity(self) -> np.ndarray:
+        """By term, the log odds against finding it in a passage by chance."""
+        return np.log((1 + self.frequencies[0]) / (1 + self.frequencies), dtype=np.float32)
+
+    @cached_property
+    def idf(self) -> np.ndarray:
+        """The weight of each term, and 0 for padding."""
+        return np.append(np.float32(0), 1 + np.minimum(self.rarity[1:], np.float32(-np.log(_RAREST_SHARE))))
+
+    def norms(self, terms: np.ndarray) -> np.ndarray:
+        """The length of the TF-IDF vector of each row of terms."""
+        passage, distinct, counts = term_counts(terms)
+        return np.sqrt(np.bincount(passage, (counts * self.idf.take(distinct)) ** 2), dtype=np.float32)
+
+    def locate(self, terms: np.ndarray) -> np.ndarray:
+        """The direction in the space of each row of terms."""
+        vectors = sum(self.basis[self.column[nth]] * self.idf[nth, None] for nth in terms.T)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     def add_gram_product(self, total: np.ndarray, passages: Passages) -> None:
-        """Add these passages' share of AᵀA times the basis to ``total``, except for the last weighting by ``idf``."""
-        scaled = self._unscaled(passages) / passages.norms(self.idf) ** 2
-        by_stride = np.zeros((len(passages.strides), scaled.shape[1]), np.float32)
-        by_stride[passages.first_stride] = scaled
+        """Add these passages' share of AᵀA times the basis to ``total``. The rows of A have length 1."""
+        columns = self.column.take(passages.strides).ravel()
+        places = np.flatnonzero(columns < COLUMNS)
+        strides, columns, weights = places // STRIDE, columns[places], self.idf.take(passages.strides.take(places))
+        by_stride = np.zeros((len(passages.strides), self.basis.shape[1]), np.float32)
+        _add_rows(by_stride, strides, self.basis, columns, weights)
+        projected = (by_stride[:-1] + by_stride[1:]).take(passages.first_stride, axis=0)
+
+        by_stride[:] = 0
+        by_stride[passages.first_stride] = projected / self.norms(passages.terms())[:, None] ** 2
         by_stride[1:] += by_stride[:-1]
-        strides, columns = self._entries(passages)
-        by_column = np.sort(columns.astype(np.int64) << 32 | strides)
-        _add_rows(total, by_column >> 32, by_stride, by_column & 0xFFFFFFFF)
+        order = np.argsort(columns, kind="stable")
+        _add_rows(total, columns[order], by_stride, strides[order], weights[order])
 
-    def _unscaled(self, passages: Passages) -> np.ndarray:
-        by_stride = np.zeros((len(passages.strides), self.basis.shape[1]), np.float32)
-        strides, columns = self._entries(passages)
-        _add_rows(by_stride, strides, self.basis, columns)
-        return (by_stride[:-1] + by_stride[1:]).take(passages.first_stride, axis=0)
 
-    def _entries(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """The stride and column of each word that has a column."""
-        columns = self.column.take(passages.strides).ravel()
-        places = np.flatnonzero(columns)
-        return places // STRIDE, columns[places]
+class Neighbours(NamedTuple):
+    """Pairs of a ``passage`` and a ``query`` passage that are close, with their latent ``cosine``."""
+
+    passage: np.ndarray
+    query: np.ndarray
+    cosine: np.ndarray
 
 
-class CosineSearch:
-    """Finds the passages that are close to those of ``queries`` in a latent ``space``."""
+class Cells(NamedTuple):
+    """Query passages filed under their most telling terms: term t has the ``queries`` from ``offsets[t]`` to the next.
+
+    A passage probes the cells of its own terms, and is compared with a query only if it finds it in ``needed`` of them.
+    """
 
-    def __init__(self, space: LatentSpace, queries: Passages, min_cosine: float):
-        self._space, self._terms, norms = space, queries.terms(), queries.norms(space.idf)
-        self._weights = space.idf[self._terms] ** 2 / norms
-        # Scaled so that a query scores 1 against itself, however much of it the latent space holds.
-        self._probes = space.project(queries)
-        self._probes /= np.maximum((self._probes**2).sum(axis=1, keepdims=True), 1e-12)
-        # A short or plain query is a small part of the passage that holds it, and cannot come as close to that.
-        self._least = (min_cosine * norms / np.maximum(norms, space.usual_norm)).ravel()
+    offsets: np.ndarray
+    queries: np.ndarray
+    needed: np.ndarray
 
-    def near(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The passage, query and latent cosine of each close pair.
+    @classmethod
+    def of(cls, space: LatentSpace, queries: Passages) -> Cells:
+        """File each query under the rarer half of every few words, so that any stretch of it can be found.
 
-        Few dimensions also bring some unrelated passages close. Those whose own terms do not bear out half of the
-        least cosine are left out.
+        Terms that the corpus lacks find nothing, and stop words too much. A word may be common only because its text has
+        leaked widely, so it is a stop word only if over two queries use it. A query of stop words keeps its rarest.
         """
-        located, terms, norms = self._space.project(passages), passages.terms(), passages.norms(self._space.idf)
-        for part in weight_slices(np.full(len(passages), len(self._probes)), _SCORES_AT_ONCE):
-            cosines = located[part] @ self._probes.T
-            found = np.flatnonzero(cosines >= self._least)
-            passage, query = part.start + found // len(self._probes), found % len(self._probes)
-            wanted = self._terms[query]
-            counts = sum((column[:, None] == wanted).view(np.int8) for column in terms[passage].T)
-            is_real = 2 * (counts * self._weights[query]).sum(axis=1) >= self._least[query] * norms[passage, 0]
-            yield from zip(passage[is_real].tolist(), query[is_real].tolist(), cosines.take(found[is_real]).tolist())
+        terms = queries.terms()
+        users = np.bincount(np.unique(queries.text[:, None] * TERMS + terms) % TERMS, minlength=TERMS)
+        is_stopped = _is_common(space.frequencies) & (users > 2)
+        frequencies = np.where(terms > 0, space.frequencies[terms], 0)
+        by_rarity = np.where(frequencies > 0, frequencies, np.inf)
+
+        def rank_among(words: int) -> np.ndarray:
+            return by_rarity.reshape(-1, words).argsort(kind="stable").argsort().reshape(terms.shape)
+
+        is_telling = (2 * rank_among(_CELL_GROUP) < _CELL_GROUP) & ~is_stopped[terms] & (frequencies > 0)
+        is_telling |= (rank_among(PASSAGE_WORDS) < _CELL_GROUP // 2) & (frequencies > 0)
+        entries = np.unique(terms[is_telling].astype(np.int64) << 32 | np.nonzero(is_telling)[0])
+        filed = (entries & 0xFFFFFFFF).astype(np.int32)
+        needed = np.where(np.bincount(filed, minlength=len(queries)) > 2, 2, 1).astype(np.int8)
+        return cls(offsets_of(np.bincount(entries >> 32, minlength=TERMS)).astype(np.int32), filed, needed)
+
+    def probe(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of ``terms`` and the queries that meet, a bounded number of pairs at a time."""
+        places = np.flatnonzero((self.offsets[1:] > self.offsets[:-1]).take(terms))
+        probes = np.sort(places // PASSAGE_WORDS * TERMS + terms.take(places))
+        rows, distinct = np.divmod(probes[run_offsets(probes)[:-1]], TERMS)
+        starts, sizes = self.offsets[distinct], self.offsets[distinct + 1] - self.offsets[distinct]
+        for part in weight_slices(np.bincount(rows, sizes).astype(np.int64), _PROBES_AT_ONCE):
+            own = slice(*np.searchsorted(rows, [part.start, part.stop]))
+            meetings = np.repeat(rows[own], sizes[own]) << 32 | self.queries[ranges(starts[own], sizes[own])]
+            pairs, times = np.unique(meetings, return_counts=True)
+            pairs = pairs[times >= self.needed[pairs & 0xFFFFFFFF]]
+            for first in range(0, len(pairs), _PAIRS_AT_ONCE):
+                yield np.divmod(pairs[first : first + _PAIRS_AT_ONCE], 1 << 32)
+
+
+def cosine_search(
+    space: LatentSpace, queries: Passages, cells: Cells, passages: Passages, min_cosine: float
+) -> Iterator[Neighbours]:
+    """The ``passages`` that are close to ``queries`` in the latent space, among those that meet in ``cells``."""
+    terms = passages.terms()
+    for passage, query in cells.probe(terms):
+        cosine, is_close = closeness(space, terms[passage], queries.terms(query), min_cosine)
+        yield Neighbours(passage[is_close], query[is_close], cosine[is_close])
+
+
+def closeness(space: LatentSpace, own: np.ndarray, wanted: np.ndarray, min_cosine: float) -> tuple[np.ndarray, ...]:
+    """The latent cosine of each row of terms with the ``wanted`` row beside it, and whether that is close enough.
+
+    A short query is a small part of a passage that holds it, so less is asked of it, and nothing once all its terms are
+    there. Few dimensions also bring passages close that share only a topic; their own terms must bear out half.
+    """
+    own_norms, wanted_norms = space.norms(own), space.norms(wanted)
+    least = min_cosine * np.minimum(wanted_norms / own_norms, 1)
+    counts = sum((nth[:, None] == wanted).view(np.int8) for nth in own.T)
+    is_borne_out = 2 * (counts * space.idf[wanted] ** 2).sum(axis=1) >= least * own_norms * wanted_norms
+    cosine = np.zeros(len(own))
+    cosine[is_borne_out] = (space.locate(own[is_borne_out]) * space.locate(wanted[is_borne_out])).sum(axis=1)
+    return np.minimum(cosine, 1), (cosine >= least) | ((counts > 0) | (wanted == 0)).all(axis=1)
+
+
+def term_counts(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of terms as a sparse matrix of counts: the row, term and count of each entry."""
+    in_order, is_edge = np.sort(terms).ravel(), np.empty(terms.size + 1, bool)
+    np.not_equal(in_order[1:], in_order[:-1], out=is_edge[1:-1])
+    is_edge[::PASSAGE_WORDS] = True
+    edges = np.flatnonzero(is_edge)
+    return edges[:-1] // PASSAGE_WORDS, in_order.take(edges[:-1]), edges[1:] - edges[:-1]
 
 
 def passage_frequencies(docs: DataFrame) -> np.ndarray:
     """By term, how many passages of all texts hold it. In the place of the padding is the number of passages."""
 
     def add(total: np.ndarray, texts: pa.Array) -> None:
-        passages = Passages(words_of(texts))
-        terms = passages.term_counts[1]
+        passages = Passages(tokens_of(texts))
+        terms = term_counts(passages.terms())[1]
         np.add.at(total, terms[terms > 0], 1.0)
         total[0] += len(passages)
 
     return sum_over_texts(docs, add, (TERMS,))
 
 
-def fit_latent_spaces(
-    docs: DataFrame,
-    frequencies: np.ndarray,
-    query_sets: Sequence[Passages],
-    rank: int,
-    power_iterations: int = 0,
-    seed: int = 0,
-) -> list[LatentSpace]:
-    """For each set of queries, the ``rank`` leading right singular vectors of its passages and those of all ``docs``.
-
-    The two sides weigh the same in total, or the corpus would leave no direction for the queries. The columns are the
-    terms of the queries and the corpus's most common ones, which bring in words used in the same company, less the
-    stop words. Coordinates are not divided by the singular values, as that would hide a leak that has many copies.
-    The corpus is read once for all the sets, and once more for each of ``power_iterations``.
+def singular_space(docs: DataFrame, rank: int, power_iterations: int = 0, seed: int = 0) -> LatentSpace:
+    """The ``rank`` leading right singular vectors of the passages of all ``docs``, less their common words.
+
+    The corpus is read twice, and once more for each of ``power_iterations``.
     """
-    common = np.argsort(-frequencies, kind="stable")[:_COMMON_TERMS]
-    blanks = [_blank_space(frequencies, common[frequencies[common] > 0], queries) for queries in query_sets]
-    sketches = [np.random.default_rng(seed).standard_normal((len(each.basis), rank + _OVERSAMPLING)) for each in blanks]
+    frequencies = passage_frequencies(docs).astype(np.float32)
+    is_common = _is_common(frequencies)
+    column = (np.arange(TERMS) % (COLUMNS // 2)).astype(np.uint16)
+    column[np.argsort(-frequencies * ~is_common, kind="stable")[: COLUMNS // 2]] = np.arange(COLUMNS // 2, COLUMNS)
+    # A passage has few words, so few can be common. Their columns lie beyond the matrix.
+    column[is_common] = COLUMNS + np.arange(is_common.sum())
+
+    sketch = np.random.default_rng(seed).standard_normal((COLUMNS, rank + _OVERSAMPLING))
     for _ in range(power_iterations + 1):
-        probes = [np.linalg.qr(sketch).Q for sketch in sketches]
-        products = _mean_gram_products(docs, list(map(_spanned, blanks, probes)), max(frequencies[0], 1), query_sets)
-        sketches = [product * blank.basis for product, blank in zip(products, blanks)]
-    return [_spanned(blank, axes[:, :rank]) for blank, axes in zip(blanks, map(_singular_vectors, probes, sketches))]
+        probe = np.linalg.qr(sketch).Q
+        sketch = _gram_product(docs, LatentSpace(frequencies, column, np.ascontiguousarray(probe, np.float32)))
+    return LatentSpace(frequencies, column, _singular_vectors(probe, sketch)[:, :rank].astype(np.float32))
+
 
+def fit_latent_space(docs: DataFrame, rank: int, power_iterations: int = 0, seed: int = 0) -> LatentSpace:
+    """The ``singular_space`` with a direction of length 1 for every term, so that terms weigh by their rarity alone.
 
-def _blank_space(frequencies: np.ndarray, common: np.ndarray, queries: Passages) -> LatentSpace:
-    """A space that has its terms but no directions yet: its basis is the one column of their weights."""
-    idf, terms = _term_weights(frequencies, queries), np.union1d(common, queries.strides)
-    terms = np.append(0, terms[idf[terms] > 0])
-    column = np.zeros(TERMS, np.int32)
-    column[terms] = np.arange(len(terms))
-    return LatentSpace(idf, float(np.sqrt(frequencies @ idf**2 / max(frequencies[0], 1))), column, idf[terms, None])
+    Words used in the same company point the same way. Common and unseen ones have no company, and point anywhere. The
+    space depends on nothing but the corpus, and its size on nothing at all.
+    """
+    space = singular_space(docs, rank, power_iterations, seed)
+    directions = np.random.default_rng(seed).standard_normal((int(space.column.max()) + 1, rank), np.float32)
+    fitted = np.flatnonzero(np.linalg.norm(space.basis, axis=1) > 1e-6)
+    directions[fitted] = np.pad(space.basis[fitted], [(0, 0), (0, rank - space.basis.shape[1])])
+    return replace(space, basis=directions / np.linalg.norm(directions, axis=1, keepdims=True))
 
 
-def _spanned(blank: LatentSpace, directions: np.ndarray) -> LatentSpace:
-    return replace(blank, basis=np.ascontiguousarray(directions * blank.basis, np.float32))
+def _is_common(frequencies: np.ndarray) -> np.ndarray:
+    """By term; padding counts as common."""
+    return np.append(True, frequencies[1:] > max(_COMMON_SHARE * frequencies[0], _COMMON_PASSAGES))
 
 
 def _singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -192,58 +257,27 @@ def _singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return np.linalg.svd(sketch @ (axes[:, is_real] / np.sqrt(strengths[is_real])), full_matrices=False).U
 
 
-def _term_weights(frequencies: np.ndarray, queries: Passages) -> np.ndarray:
-    """Inverse passage frequencies, with 0 for padding and stop words.
+def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: np.ndarray, weights: np.ndarray) -> None:
+    """``target[into] += weights * source[taken]`` for a sorted ``into`` that repeats: a sparse matrix times a dense one.
 
-    A query's words may be common only because it has leaked widely. So a common word that just one or two queries use
-    weighs as if it were barely common, and the rarest third of a query passage is never stopped.
+    Target rows with equally many entries are one stacked product.
     """
-    common, terms, discounted = _STOP_WORD_SHARE * frequencies[0], queries.terms(), frequencies.copy()
-    used, users = np.unique(np.unique(queries.text[:, None] * TERMS + terms) % TERMS, return_counts=True)
-    discounted[used[users <= 2]] = np.minimum(frequencies[used[users <= 2]], common)
-    is_stopped = discounted > common
-    by_rarity = np.take_along_axis(terms, np.lexsort((discounted[terms], terms == 0)), axis=1)
-    is_stopped[by_rarity[3 * np.arange(PASSAGE_WORDS) < queries.size[:, None]]] = False
-    is_stopped[0] = True
-    idf = np.log((2 + frequencies[0]) / (1 + discounted))
-    return np.where(is_stopped, 0, idf).astype(np.float32)
-
+    offsets = run_offsets(into)
+    order = np.argsort(np.diff(offsets), kind="stable")
+    starts, sizes = offsets[order], np.diff(offsets)[order]
+    for first, end in pairwise(run_offsets(sizes).tolist()):
+        step = -(-_ROWS_IN_CACHE // sizes[first])
+        for some in range(first, end, step):
+            entries = starts[some : min(some + step, end), None] + np.arange(sizes[first])
+            target[into[entries[:, 0]]] += (weights[entries][:, None] @ source.take(taken[entries], axis=0))[:, 0]
 
-def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: np.ndarray) -> None:
-    """``target[into] += source[taken]`` for a sorted ``into`` that repeats: a sparse matrix times a dense one.
 
-    With the fullest target rows first, the n-th entries of all rows that have n are one contiguous addition.
-    """
-    offsets = run_offsets(into)
-    order = np.argsort(-np.diff(offsets), kind="stable")
-    for first in range(0, len(order), _ROWS_IN_CACHE):
-        rows = order[first : first + _ROWS_IN_CACHE]
-        starts, sizes = offsets[rows], offsets[rows + 1] - offsets[rows]
-        sums = source.take(taken[starts], axis=0)
-        for entry, reach in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0])).tolist(), 1):
-            sums[:reach] += source.take(taken[starts[:reach] + entry], axis=0)
-        target[into[starts]] += sums
-
-
-def _mean_gram_products(
-    docs: DataFrame, spaces: Sequence[LatentSpace], n_passages: float, query_sets: Sequence[Passages]
-) -> list[np.ndarray]:
-    """The products of all spaces lie end to end in one array, so that the texts are read and cut only once."""
-    shared, shapes = docs.sparkSession.sparkContext.broadcast(spaces), [space.basis.shape for space in spaces]
-    offsets = offsets_of([space.basis.size for space in spaces])
-
-    def by_space(total: np.ndarray) -> list[np.ndarray]:
-        return [part.reshape(shape) for part, shape in zip(np.split(total, offsets[1:-1]), shapes)]
+def _gram_product(docs: DataFrame, space: LatentSpace) -> np.ndarray:
+    shared = docs.sparkSession.sparkContext.broadcast(space)
 
     def add(total: np.ndarray, texts: pa.Array) -> None:
-        passages = Passages(words_of(texts))
-        for space, product in zip(shared.value, by_space(total)):
-            space.add_gram_product(product, passages)
+        shared.value.add_gram_product(total, Passages(tokens_of(texts)))
 
-    products = by_space(sum_over_texts(docs, add, (offsets[-1],)) / n_passages)
+    product = sum_over_texts(docs, add, space.basis.shape)
     shared.destroy()
-    for space, queries, product in zip(spaces, query_sets, products):
-        of_queries = np.zeros(product.shape)
-        space.add_gram_product(of_queries, queries)
-        product += of_queries / len(queries)
-    return products
+    return product
