@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_text, with_clashing_columns
-from trowel.llm import queries
-from trowel.llm.kneser_ney import ORDER, SYMBOLS, CharacterModel, character_grams, cross_entropies
+from trowel.llm import queries, sharded_models
+from trowel.llm.kneser_ney import ORDER, SYMBOLS, Level, character_grams, cross_entropies, discount_of, discounted, suffix_mask
 from trowel.llm.language import drop_unidentified, fit_languages, identify_languages
 from trowel.llm.sharded_models import ShardReader, fit_models
 
@@ -17,6 +17,27 @@ LEARNED = ["ka", "le", "or"]
 TRAINING = [(seed, prose(seed, 60, lang), lang) for lang in LEARNED for seed in range(60)]
 
 
+class CharacterModel:
+    """The probability of a symbol after the ``ORDER - 1`` before it, fitted in memory."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        """Fit the counts of distinct full-length n-grams. Each lower order counts the symbols that precede it."""
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+        self.levels: list[Level] = []
+        for shorter in reversed(range(ORDER)):
+            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+            self.levels.insert(0, discounted(grams, counts, discount))
+            grams, counts = np.unique(grams & suffix_mask(shorter), return_counts=True)
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """For each n-gram, the probability of its last symbol, interpolated from the uniform guess upward."""
+        result = np.full(len(grams), 1 / SYMBOLS)
+        for length, level in enumerate(self.levels, 1):
+            result = level.interpolate(grams & suffix_mask(length), result)
+        return result
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     return fit_languages(with_clashing_columns(table(spark, TRAINING + ODD_ROWS)))
@@ -113,7 +134,7 @@ def test_sharded_models_and_drafts_equal_those_fitted_in_memory(spark, shard_gra
     assert languages == ["a", "b"]
     for model, own in zip(models + drafts, [texts["a"], texts["b"], texts["a"][1:], texts["b"]], strict=True):
         for held in (model, replace(model, reader=ShardReader(held_bytes=0))):
-            np.testing.assert_array_equal(held.probabilities(grams), model_of(*own).probabilities(grams))
+            assert np.array_equal(held.probabilities(grams), model_of(*own).probabilities(grams))
 
 
 def test_shards_stay_small_and_together_hold_every_gram(spark):
@@ -125,6 +146,23 @@ def test_shards_stay_small_and_together_hold_every_gram(spark):
     assert small.identify(pa.array([prose("new", 40, lang) for lang in LEARNED]))["lang_pred"].to_pylist() == LEARNED
 
 
+def test_over_a_thousand_labels_are_learned(spark):
+    strays = [(-number, "жук", f"stray {number}") for number in range(1, 1000)]
+    learned = fit_languages(table(spark, TRAINING + strays))
+    assert len(learned.languages) == 1002
+    assert learned.identify(pa.array([prose("new", 40, lang) for lang in LEARNED]))["lang_pred"].to_pylist() == LEARNED
+
+
+def test_a_model_that_is_not_held_is_read_once_for_many_megabytes(identifier, monkeypatch):
+    reads, read_range = [], sharded_models.read_range
+    monkeypatch.setattr(sharded_models, "read_range", lambda uri, *extent: reads.append(uri) or read_range(uri, *extent))
+    unheld = [replace(model, reader=ShardReader(held_bytes=0)) for model in identifier.models]
+    texts = [prose(lang, 50_000, lang) for lang in LEARNED]
+    together, _ = cross_entropies(unheld, pa.array(texts * 8))
+    assert len(reads) == len(set(reads)) == len(LEARNED) * ORDER
+    assert np.allclose(together, np.tile(cross_entropies(unheld, pa.array(texts))[0], (8, 1)))
+
+
 def test_empty_tables_teach_nothing_and_get_no_rows(spark, identifier):
     assert identify_languages(table(spark, []), identifier).collect() == []
     found = identify_languages(table(spark, TRAINING[:1]), fit_languages(table(spark, [])))

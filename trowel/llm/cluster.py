@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import trowel
-from trowel.llm.arrays import byte_slices
+from trowel.llm.arrays import SLICE_BYTES, byte_slices, gathered
 from trowel.session import shared_folder
 
 Columns = dict[str, Any]
@@ -42,15 +42,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Make a new folder for files that all executors share. It goes with the application."""
-    folder = new_folder(spark, name)
-    system, path = _in_hadoop(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, which outlives executors and goes with the application.
 
@@ -127,15 +118,22 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
-def per_text(spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> Column:
-    """A struct with the fields of ``schema``, which ``function`` works out for about a megabyte of texts at a time."""
+def per_text(
+    spark: SparkSession,
+    function: Callable[[pa.Array], Columns],
+    schema: str,
+    text: str = "text",
+    at_once: int = SLICE_BYTES,
+) -> Column:
+    """A struct with the fields of ``schema``, which ``function`` works out for about ``at_once`` bytes of texts."""
     _prepare_workers(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def run(texts):
-        parts = (function(texts[part]) for part in byte_slices(texts))
-        return pa.concat_arrays([pa.RecordBatch.from_pydict(part, arrow_schema).to_struct_array() for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in map(pa.concat_arrays, gathered(batches, at_once)):
+            for part in byte_slices(texts, at_once):
+                yield pa.RecordBatch.from_pydict(function(texts[part]), arrow_schema).to_struct_array()
 
     return F.arrow_udf(run, fields)(text)
 

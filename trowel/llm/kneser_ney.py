@@ -14,7 +14,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from trowel.llm.arrays import offsets_of, owners, run_offsets, run_sums
+from trowel.llm.arrays import byte_slices, offsets_of, owners, run_offsets, run_sums
 from trowel.llm.characters import all_characters, code_points, folded_characters
 
 ORDER = 4
@@ -43,27 +43,6 @@ class Model(Protocol):
         """For each n-gram, the probability of its last symbol."""
 
 
-class CharacterModel:
-    """The probability of a symbol after the ``ORDER - 1`` before it."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """Fit the counts of distinct full-length n-grams. Each lower order counts the symbols that precede it."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        self.levels: list[Level] = []
-        for shorter in reversed(range(ORDER)):
-            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
-            self.levels.insert(0, discounted(grams, counts, discount))
-            grams, counts = np.unique(grams & suffix_mask(shorter), return_counts=True)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the probability of its last symbol, interpolated from the uniform guess upward."""
-        result = np.full(len(grams), 1 / SYMBOLS)
-        for length, level in enumerate(self.levels, 1):
-            result = level.interpolate(grams & suffix_mask(length), result)
-        return result
-
-
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the n-gram that ends at every symbol, and each text's offsets. A text without letters has none."""
     points, bounds = code_points(texts)
@@ -85,13 +64,22 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cross_entropies(models: Sequence[Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per symbol of each text (rows) under each model (columns), and each text's number of symbols."""
-    grams, offsets = character_grams(texts)
-    coded, lengths = pa.array(grams).dictionary_encode(), np.diff(offsets)
-    distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    """The bits per symbol of each text (rows) under each model (columns), and each text's number of symbols.
+
+    Each model is asked once, for the distinct n-grams of all the texts, however many those are.
+    """
+    parts, dictionaries, lengths = [], [], np.zeros(len(texts), np.int64)
+    for rows in byte_slices(texts):
+        grams, offsets = character_grams(texts[rows])
+        coded, lengths[rows] = pa.array(grams).dictionary_encode(), np.diff(offsets)
+        parts.append((rows, coded.indices.to_numpy(), offsets))
+        dictionaries.append(coded.dictionary)
+    merged, starts = pa.concat_arrays(dictionaries).dictionary_encode(), offsets_of(list(map(len, dictionaries)))
     bits = np.zeros((len(texts), len(models)))
     for column, model in enumerate(models):
-        bits[:, column] = run_sums((-np.log2(model.probabilities(distinct))).take(positions), offsets)
+        costs = (-np.log2(model.probabilities(merged.dictionary.to_numpy()))).take(merged.indices.to_numpy())
+        for (rows, positions, offsets), start in zip(parts, starts):
+            bits[rows, column] = run_sums(costs[start:].take(positions), offsets)
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trowel.llm.arrays import as_lists, byte_slices
+from trowel.llm.arrays import SLICE_BYTES, as_lists, byte_slices
 from trowel.llm.cluster import Columns, map_batches, per_text, stored
 from trowel.llm.kneser_ney import SYMBOL_BITS, character_grams, cross_entropies
-from trowel.llm.sharded_models import SHARD_GRAMS, ShardedModel, fit_models
+from trowel.llm.sharded_models import HELD_BYTES, SHARD_GRAMS, ShardedModel, fit_models
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
-MAX_LANGUAGES = 1000
+# A worker scores at most this much text with each look at the models' shards.
+SCORED_BYTES = 32 << 20
 
 _TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 15.0)
 _SHORT_TEXT_SYMBOLS = 100
@@ -62,8 +63,7 @@ def fit_languages(docs: DataFrame, shard_grams: int = SHARD_GRAMS) -> LanguageId
     """Learn a model for each ``lang`` from all of its whole texts. Rows with a null text or label teach nothing.
 
     Every n-gram of every text is counted and kept, in shards of about ``shard_grams``, whose size changes no result.
-    They lie in the shared folder, so the identifier lasts as long as the application. More than ``MAX_LANGUAGES``
-    labels raise a ValueError.
+    They lie in the shared folder, so the identifier lasts as long as the application.
     """
     labelled = docs.selectExpr("STRING(lang) AS lang", "text", f"{_IS_CALIBRATING} AS is_calibrating").dropna()
     counts = stored(
@@ -71,8 +71,6 @@ def fit_languages(docs: DataFrame, shard_grams: int = SHARD_GRAMS) -> LanguageId
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.expr("sum(IF(is_calibrating, 0, n)) AS n_draft"))
     )
-    if (labels := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
-        raise ValueError(f"There are {labels} labels, and at most {MAX_LANGUAGES} languages can be learned.")
     languages, models, drafts = fit_models(counts, shard_grams)
     return LanguageIdentifier(languages, models, *_calibrate(labelled.where("is_calibrating"), languages, drafts))
 
@@ -101,7 +99,13 @@ def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score
 
 def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     shared = spark.sparkContext.broadcast(identifier)
-    return per_text(spark, lambda texts: shared.value.identify(texts), "lang_pred string, score double, bits double")
+    schema = "lang_pred string, score double, bits double"
+    return per_text(spark, lambda texts: shared.value.identify(texts), schema, at_once=_text_per_sweep(identifier.models))
+
+
+def _text_per_sweep(models: list[ShardedModel]) -> int:
+    """Shards that a worker cannot hold are read again for each lot of texts, so larger models get larger lots."""
+    return min(max(sum(model.size for model in models) - HELD_BYTES, SLICE_BYTES), SCORED_BYTES)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -144,7 +148,7 @@ def _calibrate(
         return {"entropies": as_lists(entropies), "length": lengths}
 
     truth = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    measured = per_text(spark, score, "entropies array<double>, length long")
+    measured = per_text(spark, score, "entropies array<double>, length long", at_once=_text_per_sweep(drafts))
     scored = stored(texts.select(truth.alias("truth"), measured.alias("measured")).select("truth", "measured.*"))
     scored = scored.where("length > 0 AND truth >= 0")
 

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trowel.llm.arrays import run_offsets
-from trowel.llm.cluster import Columns, literal_table, map_groups, scratch_folder, stored
+from trowel.llm.cluster import Columns, literal_table, map_groups, stored
 from trowel.llm.kneser_ney import ORDER, SYMBOL_BITS, SYMBOLS, Level, discount_of, discounted, suffix_mask
 from trowel.llm.shared_files import create_file, read_range
+from trowel.session import temporary_folder
 
 # A shard has about this many n-grams, of 12 to 24 bytes each. A larger model has more shards.
 SHARD_GRAMS = 250_000
@@ -67,11 +68,16 @@ class ShardReader:
 
 @dataclass(frozen=True)
 class ShardedModel:
-    """A ``CharacterModel`` in files. ``levels`` has each order's shards, with None where no context fell."""
+    """A character model in files. ``levels`` has each order's shards, with None where no context fell."""
 
     levels: list[list[Shard | None]]
     reader: ShardReader
 
+    @property
+    def size(self) -> int:
+        """The bytes of all its shards."""
+        return _ENTRY_BYTES * sum(each.n_grams + each.n_contexts for shards in self.levels for each in shards if each)
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the probability of its last symbol, looked up in one shard after the other."""
         result = np.full(len(grams), 1 / SYMBOLS)
@@ -99,7 +105,7 @@ def fit_models(
     levels = grams.groupBy("lang", "length").agg(F.count("*").alias("size"), *rare).collect()
     discounts = {(level.lang, level.length, n): discount_of(*level[n]) for level in levels for n in _COUNTS}
     widths = {(level.lang, level.length): -(-level.size // shard_grams) for level in levels}
-    languages, folder = sorted({level.lang for level in levels}), scratch_folder(spark, "languages")
+    languages, folder = sorted({level.lang for level in levels}), temporary_folder(spark, "languages")
 
     def write(key: tuple[str, int, int], rows: pa.Table) -> list[Columns]:
         (lang, length, number), written = key, []
