@@ -8,7 +8,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, stated, table, with_broken_text, with_clashing_columns
-from trowel.llm import queries
+from trowel.llm import embedding_dedup, queries
+from trowel.llm.buckets import linked
 from trowel.llm.embedding_dedup import StableHashes, embedding_groups
 from trowel.llm.simhash import drop_near_duplicates, fingerprint, pivot_table, simhash_groups
 
@@ -122,6 +123,16 @@ class TestEmbeddings:
         expected = [(0, True, 40_000), (19_999, False, 19_999), (19_999, True, 1)]
         assert sorted_rows(found.groupBy("n_links", "kept").count()) == expected
 
+    def test_many_small_crowds_are_counted_and_not_compared(self, spark, monkeypatch):
+        compared = []
+        monkeypatch.setattr(embedding_dedup, "linked", lambda tiles, keep: compared.append(tiles) or linked(tiles, keep))
+        embedding = "transform(sequence(1, 32), axis -> xxhash64(id DIV 100, axis) / 1e19 + xxhash64(axis, id) / 1e21)"
+        vectors = spark.range(30_000).selectExpr("id AS vec_id", f"{embedding} AS embedding")
+        found = embedding_groups(vectors, scope=None)
+        assert found.where("n_links = 99 AND component_id = vec_id DIV 100 * 100").count() == 30_000
+        # Without crowds, each vector would be in a tile of every one of about a hundred tables.
+        assert "buckets" not in compared[0].columns and compared[0].count() < 30_000
+
     def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(self, spark):
         unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf]] * 2
         alone = [(number, vector, 1) for number, vector in enumerate(unusable)]

@@ -6,6 +6,7 @@ Scheme Based on p-Stable Distributions", 2004). Only vectors that share all cell
 
 A large share of a corpus can be one vector plus noise, and no hash parts those. But vectors within half the threshold
 angle of one centre are all linked to each other, so such a *crowd* is checked against its centre and then counted.
+Centres are sought wherever buckets are full, so a crowd is found whatever its share of the corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trowel.llm.arrays import as_lists, as_matrix, mix, offsets_of, owners, ranges, run_sums, weight_slices
+from trowel.llm.arrays import as_lists, mix, offsets_of, owners, ranges, run_sums, weight_slices
 from trowel.llm.buckets import CHUNK_ROWS, PairFilter, linked, tiled, with_group_first
 from trowel.llm.cluster import Columns, lookup, map_batches, stored
 
@@ -31,9 +32,10 @@ _CELL_WIDTH_IN_RADII = 4.0
 # A lone entry is shuffled as a few numbers, but one with company takes its whole vector along.
 _STRANGERS_PER_BUCKET = 0.05
 _VALUES_AT_ONCE = 1 << 19
-# Centres are looked for among about this many vectors. They only save work: the result is the same for any choice.
-_CROWD_SAMPLE = 2000
-_LEAST_CROWD_IN_SAMPLE = 20
+# Crowds are sought in the buckets of this many tables that hold this many vectors. They only save work: the result is
+# the same for any choice.
+_CROWD_TABLES = 16
+_CROWDED_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -93,16 +95,17 @@ def embedding_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    count, largest = distinct.groupBy("scope").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-    hashes, centres = StableHashes.tuned(largest, min_cosine, miss_rate), _crowd_centres(distinct, count, min_cosine)
-    schema = f"node long, copies long, embedding {dict(rows.dtypes)['embedding']}, buckets array<long>, crowd int"
-    hash_rows = partial(_with_buckets, hashes=hashes, centres=centres, min_cosine=min_cosine)
-    hashed = stored(map_batches(distinct.select("node", "copies", "scope", "embedding"), hash_rows, schema))
+    largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    hashes = StableHashes.tuned(largest, min_cosine, miss_rate)
+    points = distinct.select("node", "copies", "scope", "embedding")
+    hashed = stored(map_batches(points, partial(_with_buckets, hashes=hashes), "node long, buckets array<long>"))
+    members = _crowd_members(points, hashed, min_cosine)
 
     # Vectors join their entries only after the lone ones, which are most, have gone.
-    tiles = tiled(hashed.select("node", "crowd", F.posexplode("buckets").alias("table", "bucket")), chunk_rows)
-    compared = linked(tiles.join(hashed.drop("crowd"), "node"), partial(_similar_once, min_cosine=min_cosine))
-    links = stored(compared.unionByName(_crowd_links(hashed)))
+    entries = hashed.join(members, "node", "left").select("node", "crowd", F.posexplode("buckets").alias("table", "bucket"))
+    tiles = tiled(entries, chunk_rows).join(points, "node")
+    compared = linked(tiles, partial(_similar_once, hashes=hashes, min_cosine=min_cosine))
+    links = stored(compared.unionByName(_crowd_links(members)))
 
     degrees = links.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     nodes = with_group_first(distinct.select("node", "content", "first", "copies"), links).join(degrees, "node", "left")
@@ -151,55 +154,76 @@ def _unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values / np.sqrt(run_sums(values**2, offsets))[vector], offsets
 
 
-def _crowd_centres(distinct: DataFrame, count: int, min_cosine: float) -> list[tuple[int, np.ndarray]]:
-    """The scope and mean direction of each group of similar vectors that is well represented in a sample."""
-    drawn = distinct.where(f"pmod(content.high, {count // _CROWD_SAMPLE + 1}) = 0").limit(2 * _CROWD_SAMPLE)
-    centres = []
-    for sample in drawn.select("scope", "embedding").toArrow().combine_chunks().to_batches():
-        scopes, sizes = sample["scope"].to_numpy(), sample["embedding"].value_lengths().to_numpy()
-        for scope, size in set(zip(scopes.tolist(), sizes.tolist())):
-            left = _unit_vectors(sample["embedding"].filter((scopes == scope) & (sizes == size)))[0].reshape(-1, size)
-            while len(left) >= _LEAST_CROWD_IN_SAMPLE:
-                is_near = np.append(True, left[1:] @ left[0] >= min_cosine)
-                if is_near.sum() >= _LEAST_CROWD_IN_SAMPLE:
-                    total = left[is_near].sum(axis=0)
-                    centres.append((scope, total / np.linalg.norm(total)))
-                left = left[~is_near]
-    return centres
-
-
-def _crowd_links(hashed: DataFrame) -> DataFrame:
-    """Each member of a crowd is linked to all the others. The sample bounds the number of crowds."""
-    crowds = hashed.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("members"))
-    return hashed.join(F.broadcast(crowds), "crowd").selectExpr("node", "other", "members - copies AS neighbours")
-
-
-def _with_buckets(
-    batches: Iterator[pa.RecordBatch], hashes: StableHashes, centres: list[tuple[int, np.ndarray]], min_cosine: float
-) -> Iterator[Columns]:
-    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
-    for batch in batches:
-        sizes = batch["embedding"].value_lengths().to_numpy()
-        for size in np.unique(sizes).tolist():
-            alike = batch.filter(sizes == size)
-            for part in weight_slices(np.full(len(alike), size + hashes.tables * hashes.projections), _VALUES_AT_ONCE):
-                rows = alike[part]
-                units, scopes = _unit_vectors(rows["embedding"])[0].reshape(-1, size), rows["scope"].to_numpy()
-                crowds = np.full(len(rows), -1, np.int32)
-                for crowd, (scope, centre) in enumerate(centres):
-                    if len(centre) == size:
-                        crowds[(scopes == scope) & (units @ centre >= half_angle_cosine)] = crowd
-                yield {
-                    **{name: rows[name] for name in ("node", "copies", "embedding")},
-                    "buckets": as_lists(hashes.buckets(units, scopes)),
-                    "crowd": pa.array(crowds, mask=crowds < 0),
-                }
-
-
-def _similar_once(rows: pa.RecordBatch, min_cosine: float) -> PairFilter:
-    """Keep the similar pairs that met in no earlier table or crowd, so that links are counted without a list."""
+def _crowd_members(points: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``node``, ``copies`` and ``crowd`` of each vector within half the threshold angle of its crowd's centre.
+
+    The vectors of full buckets gather behind leaders, and a centre is the mean direction of one leader's followers.
+    """
+    entries = hashed.select("node", F.explode(F.slice("buckets", 1, _CROWD_TABLES)).alias("bucket"))
+    full = entries.groupBy("bucket").agg(F.min("node").alias("crowd"), F.count("*").alias("size"))
+    full = stored(full.where(f"size >= {_CROWDED_BUCKET}"))
+    if full.isEmpty():
+        return points.selectExpr("node", "copies", "node AS crowd").limit(0)
+    entries = stored(lookup(entries, full, "bucket", "size", spread="node").dropna())
+    # A vector follows the smallest node that it meets. The few that missed their crowd's then hear of it from the rest.
+    followers = entries.groupBy("node").agg(F.min("crowd").alias("crowd"), F.collect_list("bucket").alias("buckets"))
+    heard = followers.select("crowd", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    heard = stored(heard.agg(F.min("crowd").alias("crowd"), F.count("*").alias("size")))
+    followers = lookup(entries.select("node", "bucket"), heard, "bucket", "size", spread="node").groupBy("node")
+    followers = points.join(followers.agg(F.min("crowd").alias("crowd")), "node")
+    units = stored(map_batches(followers, _with_units, "node long, copies long, crowd long, unit array<double>"))
+
+    centres = (
+        units.select("node", "crowd", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("crowd", "axis")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("size"), F.expr("bool_or(node = crowd) AS is_led"))
+        .where("is_led")
+        .groupBy("crowd", "size")
+        .agg(F.expr("array_sort(collect_list((axis, total))).total AS centre"), F.expr("sqrt(sum(total * total)) AS norm"))
+    )
+    product = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    is_near = f"norm > 0 AND {product} >= norm * {math.sqrt((1 + min_cosine) / 2) + 1e-9}D"
+    placed = lookup(units, stored(centres), "crowd", "size", spread="node")
+    return stored(placed.where(is_near).select("node", "copies", "crowd"))
+
+
+def _crowd_links(members: DataFrame) -> DataFrame:
+    """Each member of a crowd is linked to all the others."""
+    totals = F.min("node").alias("other"), F.sum("copies").alias("members"), F.count("*").alias("size")
+    counted = lookup(members, stored(members.groupBy("crowd").agg(*totals)), "crowd", "size", spread="node")
+    return counted.selectExpr("node", "other", "members - copies AS neighbours")
+
+
+def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in batches:
+        values, offsets = _unit_vectors(rows["embedding"])
+        units = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+        yield {**{name: rows[name] for name in ("node", "copies", "crowd")}, "unit": units}
+
+
+def _with_buckets(batches: Iterator[pa.RecordBatch], hashes: StableHashes) -> Iterator[Columns]:
+    return ({"node": rows["node"], "buckets": as_lists(_buckets(rows, hashes))} for rows in batches)
+
+
+def _buckets(rows: pa.RecordBatch, hashes: StableHashes) -> np.ndarray:
+    """Each row's bucket in every table."""
+    sizes, scopes = rows["embedding"].value_lengths().to_numpy(), rows["scope"].to_numpy()
+    buckets = np.empty((len(rows), hashes.tables), np.int64)
+    for size in np.unique(sizes).tolist():
+        alike = np.flatnonzero(sizes == size)
+        for part in weight_slices(np.full(len(alike), size + hashes.tables * hashes.projections), _VALUES_AT_ONCE):
+            units = _unit_vectors(rows["embedding"].take(alike[part]))[0].reshape(-1, size)
+            buckets[alike[part]] = hashes.buckets(units, scopes[alike[part]])
+    return buckets
+
+
+def _similar_once(rows: pa.RecordBatch, hashes: StableHashes, min_cosine: float) -> PairFilter:
+    """Keep the similar pairs that met in no earlier table or crowd, so that links are counted without a list.
+
+    A row's other buckets are worked out again from its vector, which is cheaper than shuffling them with every entry.
+    """
     units, offsets = _unit_vectors(rows["embedding"])
-    sizes, table, buckets = np.diff(offsets), rows["table"].to_numpy(), as_matrix(rows["buckets"]).T.copy()
+    sizes, table, buckets = np.diff(offsets), rows["table"].to_numpy(), _buckets(rows, hashes).T.copy()
     crowds = rows["crowd"].fill_null(-1).to_numpy()
 
     def keep(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
