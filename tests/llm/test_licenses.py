@@ -1,10 +1,15 @@
+import re
+from itertools import pairwise
+
+import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, PYTHON_STEPS, prose, sorted_rows, table, with_broken_text, with_clashing_columns
 from tests.results import plan_of, stored_plans
 from trowel.llm import queries
-from trowel.llm.license_notices import NOTICES
-from trowel.llm.licenses import fit_license_classifier, license_paragraphs, scan_licenses
+from trowel.llm.license_notices import NOTICES, OTHER_NAMES
+from trowel.llm.licenses import DENIAL, fit_license_classifier, license_paragraphs, scan_licenses
 
 # Statements made up for the tests, in wordings that the classifier has not been trained on.
 UNSEEN = {
@@ -22,7 +27,28 @@ UNSEEN = {
     "He lost his license and was released in the morning.": "unknown",
     "The general public has all rights to a reserved seat.": "unknown",
     "We moved from Apache to another server at MIT.": "unknown",
+    "Licensed under the terms of the Acme commercial license.": "unknown",
+    "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+    "SPDX-License-Identifier: BUSL-1.1": "unknown",
+    "Licensed under the Elastic License, Version 2.0.": "unknown",
+    "Licensed under the Eclipse Public License, version 2.0.": "unknown",
+    "This code is not released under the MIT License.": "unknown",
+    "It isn't GPL licensed, whatever they say.": "unknown",
+    "Formerly under the GNU GPL, it is now released under the MIT License.": "MIT",
+    "Copyright 2031 Example Ltd. All Rights Reserved. Licensed under the Apache License, Version 2.0": "Apache",
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": "BSD",
 }
+# Ways to state a licence, licences of known families, and other licences, none of which is in the training wording.
+NEW_STATEMENTS = [
+    "Everything in this folder may be used under the {} licence, see COPYING",
+    "We offer our code to all under the {} license",
+    "The authors make these files available under the terms of the {} License",
+    "license = {}",
+    "Contributions are accepted and shipped under the {} license.",
+]
+KNOWN = {"MIT": "MIT", "Apache-2.0": "Apache", "BSD-3-Clause": "BSD", "ISC": "ISC", "GPLv3": "GPL", "AGPL": "AGPL"}
+KNOWN |= {"GNU Lesser General Public": "LGPL", "Mozilla Public": "MPL", "CC-BY-ND": "CC-BY-ND", "CC0": "public-domain"}
+STRANGERS = ["Server Side Public", "Business Source", "EPL-2.0", "WTFPL", "Sleepycat", "Llama 3 Community", "NASA 1.3"]
 
 
 @pytest.fixture(scope="module")
@@ -33,15 +59,46 @@ def classifier(spark):
 
 
 def test_known_and_unseen_wordings_are_recognised_among_other_paragraphs(spark, classifier):
-    cases = UNSEEN | {notice: family for family in NOTICES for notice in NOTICES[family]}
+    cases = UNSEEN | {re.sub(r"[][]", "", notice): family for family in NOTICES for notice in NOTICES[family]}
     rows = [(number, f"{prose(number)}\n{text}\n{prose(-number)}") for number, text in enumerate(cases)]
     found = scan_licenses(table(spark, rows), classifier).orderBy("doc_id").collect()
     assert dict(zip(cases, (row.license for row in found))) == cases
     assert {row.position for row in found} == {4, None}
 
 
+def test_precision_and_recall_on_wordings_and_licences_that_were_held_out(spark, classifier):
+    assert not set(STRANGERS) & set(OTHER_NAMES)
+    names = KNOWN | dict.fromkeys(STRANGERS, "unknown")
+    cases = [(statement.format(name), family) for statement in NEW_STATEMENTS for name, family in names.items()]
+    docs = table(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = {cases[row.doc_id]: row.license for row in scan_licenses(docs, classifier).collect()}
+    named = {case: family for case, family in found.items() if family != "unknown"}
+    assert not {case: family for case, family in named.items() if family != case[1]}
+    assert len(named) >= 0.9 * len(KNOWN) * len(NEW_STATEMENTS)
+
+
+def test_probabilities_equal_those_of_a_plain_scorer(spark, classifier):
+    def chained(*values: bytes) -> int:
+        seed = 42
+        for value in values:
+            seed = xxh64_intdigest(value, seed)
+        return seed
+
+    def best(text: str) -> tuple[str, float]:
+        said = re.sub(DENIAL, " ", text.lower().replace("licenc", "licens"))
+        words = [chained(word.encode()) for word in re.findall(r"[^\W_]+", said)]
+        pairs = [chained(*(word.to_bytes(8, "little") for word in pair)) for pair in pairwise(words)]
+        grams = set(np.array(words + pairs, np.uint64).view(np.int64).tolist()) & classifier.weights.keys()
+        odds = np.exp(np.sum([classifier.intercepts, *map(classifier.weights.get, grams)], axis=0))
+        return classifier.classes[odds.argmax()], odds.max() / odds.sum()
+
+    expected = {number: best(text) for number, text in enumerate(UNSEEN) if best(text)[0] != "unknown"}
+    found = license_paragraphs(table(spark, list(enumerate(UNSEEN))), classifier).collect()
+    assert {row.doc_id: (row.family, pytest.approx(row.probability)) for row in found} == expected
+
+
 def test_a_prediction_that_no_notice_bears_out_is_reported_but_not_confirmed(spark, classifier):
-    docs = table(spark, [(1, "GNU Affero AGPL license")])
+    docs = table(spark, [(1, "Affero General Public, AGPL, AGPLv3: terms")])
     [finding], [summary] = license_paragraphs(docs, classifier).collect(), scan_licenses(docs, classifier).collect()
     assert (finding.family, finding.confirmed, summary.license, summary.n_unconfirmed) == ("AGPL", False, "unknown", 1)
     assert finding.probability > 0.5 > finding.similarity
@@ -51,7 +108,7 @@ def test_odd_rows_each_get_their_answer(spark, classifier):
     both = "All rights reserved.\nReleased under the MIT License."
     stating = [(None, both), (1, both), (1, both), (9006, f"{prose('long', 100_000)}\n{both}")]
     docs = with_clashing_columns(with_broken_text(table(spark, stating + ODD_ROWS), 9999))
-    expected = [(row[0], "proprietary", ["MIT", "proprietary"]) for row in stating]
+    expected = [(row[0], "MIT", ["MIT", "proprietary"]) for row in stating]
     expected += [(row[0], "unknown", []) for row in [*ODD_ROWS, (9999,)]]
     assert sorted_rows(scan_licenses(docs, classifier).select("doc_id", "license", "families")) == sorted_rows(expected)
 

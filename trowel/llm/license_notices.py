@@ -1,96 +1,131 @@
-"""The wording that the licence scan learns from and compares with."""
+"""The wording that the licence scan learns from and compares with.
 
-# By family: the notices that the licences ask for, telling sentences of their texts, and common short statements.
-NOTICES = {
+In a notice, square brackets mark the words that tell its family. A paragraph must hold all of those to match it.
+"""
+
+# The usual ways of stating a licence by name.
+STATEMENTS = (
+    "Licensed under the {} License.",
+    "Released under the {}.",
+    "Licensed under {}.",
+    "Distributed under the terms of the {} license.",
+    "Available under a {} license.",
+    "Published under {}.",
+    "Use of this source code is governed by a {}-style license.",
+    "This file is subject to the terms of the {}.",
+    "Covered by the {}.",
+    "SPDX-License-Identifier: {}",
+    "License: {}",
+    "{} License",
+    "{} licensed",
+)
+
+# By family, the names and SPDX identifiers of its licences, without versions.
+NAMES = {
+    "MIT": ("MIT",),
+    "Apache": ("Apache", "Apache 2.0", "Apache Software"),
+    "BSD": ("BSD", "BSD 2-Clause", "BSD 3-Clause", "3-Clause BSD", "2-Clause BSD"),
+    "ISC": ("ISC",),
+    "GPL": ("GPL", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3", "GNU LGPL", "GNU Lesser General Public", "GNU Library General Public"),
+    "AGPL": ("AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public"),
+    "MPL": ("MPL", "Mozilla Public"),
+    "CC-BY": ("CC BY", "Creative Commons Attribution"),
+    "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "CC-BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+    "CC-BY-NC": (
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ),
+    "public-domain": ("CC0", "Unlicense", "Creative Commons Zero"),
+}
+
+# By family, telling sentences of the licence texts and of the headers that they ask for.
+SENTENCES = {
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the terms of the MIT license.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
     ),
     "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Distributed under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the [Apache] License, Version 2.0.",
+        "You may obtain a copy of the License at http://www.[apache.org/licenses]/LICENSE-2.0",
     ),
     "BSD": (
-        "Distributed under the BSD 3-Clause License.",
-        "Licensed under the BSD 2-Clause License.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that "
         "the following conditions are met.",
     ),
     "ISC": (
-        "Licensed under the ISC License.",
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is "
         "hereby granted.",
     ),
-    "GPL": (
-        "Licensed under the GNU General Public License, version 3.",
-        "Distributed under the GNU General Public License, version 2.",
-        "Released under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation.",
-    ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "Released under the GNU LGPL.",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation.",
-    ),
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the GNU AGPL.",
-        "SPDX-License-Identifier: AGPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation.",
-    ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "Available under the CC BY 3.0 license.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License.",
-    ),
+    **{
+        family: (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the [{name}] "
+            "License as published by the Free Software Foundation.",
+        )
+        for family, name in {
+            "GPL": "GNU General Public",
+            "LGPL": "GNU Lesser General Public",
+            "AGPL": "GNU Affero General Public",
+        }.items()
+    },
+    "MPL": ("This Source Code Form is subject to the terms of the [Mozilla Public] License, v. 2.0.",),
     "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "Dedicated to the public domain under CC0 1.0.",
-        "This work is in the public domain.",
-        "SPDX-License-Identifier: CC0-1.0",
+        "This is free and unencumbered software released into the [public domain].",
+        "Dedicated to the [public domain].",
+        "This work is in the [public domain].",
     ),
     "proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        "[All rights reserved].",
+        "No part of this publication [may be reproduced] without the prior written permission of the publisher.",
+        "[Unauthorized copying] of this file, via any medium, is strictly prohibited.",
     ),
 }
 
+# The family that grants nothing. Beside a grant it is only part of the copyright line.
+NO_GRANT = "proprietary"
+
+NOTICES = {
+    family: (
+        *SENTENCES.get(family, ()),
+        *(statement.format(f"[{name}]") for name in NAMES.get(family, ()) for statement in STATEMENTS),
+    )
+    for family in NAMES | SENTENCES
+}
+
+# Licences of no family above. Stated in the same ways, they teach that the name decides and not the words around it.
+OTHER_NAMES = (
+    "Academic Free",
+    "Artistic",
+    "Boost Software",
+    "CDDL",
+    "CeCILL",
+    "Common Public",
+    "European Union Public",
+    "GNU Free Documentation",
+    "LaTeX Project Public",
+    "Microsoft Public",
+    "ODbL",
+    "Open Data Commons Attribution",
+    "Open Government",
+    "OpenSSL",
+    "PHP",
+    "PostgreSQL",
+    "PSF",
+    "SIL Open Font",
+    "Zlib",
+    "end user",
+    "evaluation",
+    "same",
+)
+
+# What may follow the name of any licence.
+VERSIONS = ("", "", "1.0", "2.0", "2.1", "3.0", "4.0 International", "2.0-only", "3.0-or-later", "v3")
+
 # What is commonly written before a notice of any family.
 LEAD_INS = (
     "",
@@ -100,6 +135,8 @@ LEAD_INS = (
     "Unless otherwise noted, content on this site is",
     "Copyright (c) 2019 The Authors.",
     "Copyright 2024 the contributors.",
+    "Version 2.0 of this program is",
+    "This is version 3.",
 )
 
 # Sentences that use the words of licences and state none.

@@ -1,8 +1,9 @@
 """Find the licence statements in documents with a trained paragraph classifier and template comparison.
 
 A multinomial logistic regression over the words and word pairs of a paragraph names a licence family or "unknown".
-The unknown class is calibrated on examples that the regression has not seen. A prediction counts only if the paragraph
-also holds most of the word pairs of one of that family's notices.
+The unknown class is calibrated on whole wordings and on other licences that a draft of it has not seen. A prediction
+counts only if it is likely, and the paragraph holds all the telling words and most of the word pairs of one of that
+family's notices. What a paragraph denies or puts in the past is not read.
 
 The scan is DataFrame operations alone: the sparse dot product is a broadcast join of n-grams with their weights.
 """
@@ -10,29 +11,39 @@ The scan is DataFrame operations alone: the sparse dot product is a broadcast jo
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
+from zlib import crc32
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trowel.llm.cluster import identity, literal_table, stored
-from trowel.llm.license_notices import LEAD_INS, LOOKALIKES, NOTICES
+from trowel.functions.expressions import constant, literal
+from trowel.llm.cluster import Columns, identity, literal_table, stored
+from trowel.llm.license_notices import LEAD_INS, LOOKALIKES, NO_GRANT, NOTICES, OTHER_NAMES, STATEMENTS, VERSIONS
 
 UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.6
+MIN_PROBABILITY = 0.5
 BACKGROUND_PARAGRAPHS = 1500
 
 # A line that starts in lower case, after any comment marker, continues a wrapped paragraph.
 PARAGRAPH_BREAK = r"\n(?![ \t#*/]*\p{Ll})"
+# From a word that denies to the end of its clause.
+DENIAL = (
+    r"(?:n['’]t|(?<![a-z])(?:not|cannot|never|neither|no longer|unlike|instead of|rather than|formerly|previously)) "
+    r".*?(?=[,;:!?)]|\.(?:\s|$)| and | but |\n|$)"
+)
 
-_EXAMPLES_PER_CLASS = 120
-_BACKGROUND_CHARACTERS = 2000
-_CALIBRATION_ERRORS = 0.005
+_MARKED = re.compile(r"\[(.*)\]")
+_IS_MARKED = "forall(each.marks, mark -> array_contains(grams, mark))"
+_EXAMPLES_PER_CLASS = 240
+_UNKNOWN_LEADS = [step / 4 for step in range(-8, 25)]
 
 
 @dataclass(frozen=True)
@@ -51,40 +62,30 @@ class LicenseClassifier:
 def fit_license_classifier(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, background: int = BACKGROUND_PARAGRAPHS
 ) -> LicenseClassifier:
-    """Learn the families of ``notices`` from variants of them, and "unknown" from look-alikes and from ``docs``.
+    """Learn the families of ``notices`` from variants of them, and "unknown" from other licences and from ``docs``.
 
-    At most ``background`` paragraphs of the corpus, drawn by hash, serve as ordinary text; those that resemble a
-    notice are left out. The features are the n-grams of the given wording, so the model's size does not depend on
-    the corpus, which may also be empty.
+    At most ``background`` paragraphs of the corpus, of any length and drawn by hash, serve as ordinary text; those that
+    resemble a notice are left out. The features are the n-grams of the given wording, so the model's size does not
+    depend on the corpus, which may also be empty.
     """
     spark = docs.sparkSession
-    wording = [*LEAD_INS, *LOOKALIKES, *(notice for family in notices.values() for notice in family)]
-    known = _with_grams(literal_table(spark, [{"paragraph": text} for text in wording], "paragraph string"))
+    others = [statement.format(f"[{name}]") for name in OTHER_NAMES for statement in STATEMENTS]
+    wordings = [[*LOOKALIKES, *others], *notices.values()]
+    plain = [{"paragraph": text} for texts in (LEAD_INS, VERSIONS, *wordings) for text in texts]
+    known = _with_grams(literal_table(spark, plain, "paragraph string"))
     vocabulary = sorted({gram for row in known.select("grams").collect() for gram in row.grams})
 
-    variants = _with_grams(literal_table(spark, _variants(notices), "label int, paragraph string"))
-    ordinary = _background(docs, notices, background).withColumn("label", F.lit(0))
-    examples = variants.unionByName(ordinary).selectExpr(
-        "label", "CAST(grams AS array<string>) AS grams", "pmod(xxhash64(paragraph), 5) = 0 AS is_calibrating"
-    )
+    variants = literal_table(spark, _variants(wordings, list(notices)), "label int, paragraph string, is_held_out boolean")
+    ordinary = _background(docs, notices, vocabulary, background).withColumn("label", F.lit(0))
+    columns = ["label", "CAST(grams AS array<string>) AS grams", "is_held_out"]
+    examples = _with_grams(variants).selectExpr(*columns).unionByName(ordinary.selectExpr(*columns))
     features = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "grams", "features", binary=True)
     examples = features.transform(stored(examples).coalesce(1))
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4)
-    model = regression.fit(examples.where("NOT is_calibrating"))
-
-    # Move the unknown class to half-way between the most licence-like ordinary text and the least licence-like notice.
-    highest, lowest = (
-        model.transform(examples.where("is_calibrating"))
-        .select("label", vector_to_array("rawPrediction").alias("scores"))
-        .selectExpr("label", "array_max(slice(scores, 2, size(scores))) - scores[0] AS lead")
-        .selectExpr(
-            f"percentile(lead, {1 - _CALIBRATION_ERRORS}) FILTER (WHERE label = 0)",
-            f"percentile(lead, {_CALIBRATION_ERRORS}) FILTER (WHERE label > 0)",
-        )
-        .first()
-    )
+    regression = LogisticRegression(family="multinomial", regParam=1e-5, standardization=False, maxIter=60, tol=1e-4)
+
+    model = regression.fit(examples)
     intercepts = model.interceptVector.toArray().tolist()
-    intercepts[0] += (highest + lowest) / 2
+    intercepts[0] += _unknown_lead(regression.fit(examples.where("NOT is_held_out")), examples.where("is_held_out"))
     return LicenseClassifier(notices, intercepts, dict(zip(vocabulary, model.coefficientMatrix.toArray().T.tolist())))
 
 
@@ -101,16 +102,18 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier, min_similarity
     """For each row of ``docs``: ``doc_id``, its ``license`` with that paragraph's ``position``, ``probability`` and
     ``similarity``, all confirmed ``families``, and ``n_unconfirmed``, the predictions that no notice bears out.
 
-    The licence is that of the confirmed paragraph closest to a notice, the earliest on a tie. Without one, as for a
-    null or empty text, it is "unknown" and the evidence is null. Every paragraph of every text is read. Null or
-    repeated ids and repeated rows each get their row, other columns are ignored, and no rows give no rows.
+    A grant goes before a mere reservation of rights. Among those, the licence is that of the confirmed paragraph closest
+    to a notice, the earliest on a tie. Without one, as for a null or empty text or a licence of no known family, it is
+    "unknown" and the evidence is null. Every paragraph of every text is read. Null or repeated ids and repeated rows
+    each get their row, other columns are ignored, and no rows give no rows.
     """
     evidence = "struct(family, position, probability, similarity)"
+    precedence = f"struct(family = {literal(NO_GRANT)}, -similarity, position)"
     summary = (
         _findings(docs, classifier, min_similarity)
         .groupBy("document")
         .agg(
-            F.expr(f"min_by({evidence}, struct(-similarity, position)) FILTER (WHERE confirmed) AS best"),
+            F.expr(f"min_by({evidence}, {precedence}) FILTER (WHERE confirmed) AS best"),
             F.expr("array_sort(collect_set(family) FILTER (WHERE confirmed)) AS families"),
             F.expr("count_if(NOT confirmed) AS n_unconfirmed"),
         )
@@ -138,7 +141,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
     """Add the hashes of a ``paragraph``'s word ``pairs``, and as ``grams`` the distinct ones of its words and pairs."""
     spelling = F.replace(F.lower("paragraph"), F.lit("licenc"), F.lit("licens"))
-    words = F.array_remove(F.split(spelling, r"[^\p{L}\p{N}]+"), "")
+    words = F.array_remove(F.split(F.regexp_replace(spelling, DENIAL, " "), r"[^\p{L}\p{N}]+"), "")
     earlier, later = (f"slice(words, {start}, greatest(size(words) - 1, 0))" for start in (1, 2))
     return (
         paragraphs.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
@@ -147,41 +150,61 @@ def _with_grams(paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def _templates(docs: DataFrame, notices: Mapping[str, Sequence[str]]) -> DataFrame:
-    rows = [{"family": family, "paragraph": notice} for family in notices for notice in notices[family]]
-    return _with_grams(literal_table(docs.sparkSession, rows, "family string, paragraph string")).selectExpr(
-        "family", "paragraph AS notice", "array_distinct(pairs) AS pairs"
-    )
+def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each ``notice`` of a ``family`` with its word ``pairs``, and as ``marks`` the n-grams of its telling words."""
+    rows = [
+        {"family": family, "notice": _MARKED.sub(r"\1", notice), "paragraph": "".join(_MARKED.findall(notice))}
+        for family in notices
+        for notice in notices[family]
+    ]
+    marked = _with_grams(literal_table(spark, rows, "family string, notice string, paragraph string"))
+    whole = _with_grams(marked.selectExpr("family", "grams AS marks", "notice AS paragraph"))
+    return whole.selectExpr("family", "paragraph AS notice", "marks", "array_distinct(pairs) AS pairs")
 
 
-def _variants(notices: Mapping[str, Sequence[str]]) -> list[dict[str, int | str]]:
-    """Equally many examples of each class: its texts with some words missing, among words that state no licence."""
+def _variants(wordings: Sequence[Sequence[str]], families: Sequence[str]) -> list[Columns]:
+    """Examples of each class: its texts with a version or with some words missing, among words that state no licence.
+
+    A fifth of the ways to state a licence are held out in all classes alike, and a fifth of the other licences too.
+    """
     chance, examples = random.Random(0), []
-    for label, texts in enumerate([LOOKALIKES, *notices.values()]):
-        for text in islice(cycle(texts), max(_EXAMPLES_PER_CLASS, len(texts))):
-            words = text.split()
-            # In a short statement every word may be the one that names the family.
-            words = [word for word in words if len(words) < 12 or chance.random() > 0.1]
-            trailing = chance.choice(LOOKALIKES) if chance.random() < 0.3 else ""
-            examples.append({"label": label, "paragraph": " ".join([chance.choice(LEAD_INS), *words, trailing])})
+    for label, (family, texts) in enumerate(zip([UNKNOWN, *families], wordings)):
+        for text in islice(cycle(texts), max(_EXAMPLES_PER_CLASS, 3 * len(texts))):
+            name = "".join(_MARKED.findall(text))
+            held_by = [_MARKED.sub("", text), name] if name and family == UNKNOWN else [_MARKED.sub("", text)]
+            is_held_out = text != texts[0] and any(crc32(key.encode()) % 5 == 0 for key in held_by)
+            words = _MARKED.sub("{}", text).split()
+            kept = [word for word in words if len(words) < 12 or "{}" in word or chance.random() > 0.1]
+            is_reserved = family not in (UNKNOWN, NO_GRANT) and chance.random() < 0.25
+            parts = [
+                chance.choice(LEAD_INS),
+                "All rights reserved." * is_reserved,
+                " ".join(kept).replace("{}", f"{name} {chance.choice(VERSIONS)}"),
+                chance.choice(LOOKALIKES) * (chance.random() < 0.15),
+            ]
+            examples.append({"label": label, "paragraph": " ".join(parts), "is_held_out": is_held_out})
     return examples
 
 
-def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], size: int) -> DataFrame:
-    """Up to ``size`` paragraphs of ordinary length that hold under a third of the word pairs of every notice."""
+def _unknown_lead(draft: LogisticRegressionModel, held_out: DataFrame) -> float:
+    """The log odds to add to the unknown class, so that its probability has the least log loss on ``held_out`` texts."""
+    scored = draft.transform(held_out).select("label", vector_to_array("rawPrediction").alias("scores"))
+    odds = "aggregate(slice(scores, 2, size(scores)), 0D, (total, score) -> total + exp(score - scores[0])) AS odds"
+    losses = (f"sum(log1p(pow(odds * exp({-lead}), IF(label = 0, 1, -1))))" for lead in _UNKNOWN_LEADS)
+    return min(zip(scored.selectExpr("label", odds).selectExpr(*losses).first(), _UNKNOWN_LEADS))[1]
+
+
+def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], vocabulary: list[int], size: int) -> DataFrame:
+    """The known ``grams`` of up to ``size`` paragraphs that lack every notice's marks or two thirds of its pairs."""
     one_in = max(docs.count() // max(size, 1), 1)
-    drawn = (
-        _paragraphs(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0))
-        .where(F.length("paragraph") <= _BACKGROUND_CHARACTERS)
-        .select("paragraph")
-        .distinct()
-        .orderBy(F.xxhash64("paragraph"))
-        .limit(size)
-    )
-    templates = [row.pairs for row in _templates(docs, notices).collect()]
-    wanted = F.from_json(F.lit(str(templates)), "array<array<long>>")
-    sample = stored(_with_grams(stored(drawn)))
-    return sample.where(F.forall(wanted, lambda pairs: 3 * F.size(F.array_intersect(pairs, "pairs")) < F.size(pairs)))
+    drawn = _paragraphs(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0))
+    known = f"array_intersect(grams, {constant(vocabulary, 'array<long>')}) AS grams"
+    reduced = stored(_with_grams(drawn).selectExpr("xxhash64(paragraph) AS draw", known))
+    templates = [row.asDict() for row in _templates(docs.sparkSession, notices).select("marks", "pairs").collect()]
+    listed = constant(templates, "array<struct<marks array<long>, pairs array<long>>>")
+    resembles = f"{_IS_MARKED} AND 3 * size(array_intersect(each.pairs, grams)) >= size(each.pairs)"
+    sample = reduced.distinct().orderBy("draw").limit(size).where(f"NOT exists({listed}, each -> {resembles})")
+    return sample.selectExpr("grams", "pmod(draw, 5) = 0 AS is_held_out")
 
 
 def _findings(docs: DataFrame, classifier: LicenseClassifier, min_similarity: float) -> DataFrame:
@@ -204,11 +227,13 @@ def _findings(docs: DataFrame, classifier: LicenseClassifier, min_similarity: fl
         .withColumn("top", F.array_max("scores"))
         .withColumn("family", F.lit(classifier.classes)[F.expr("array_position(scores, top) - 1")])
     )
-    templates = _templates(docs, classifier.notices).groupBy("family").agg(F.expr("collect_list(struct(*)) AS notices"))
-    similarity = "size(array_intersect(each.pairs, grams)) / greatest(size(each.pairs), 1)"
+    families = _templates(docs.sparkSession, classifier.notices).groupBy("family")
+    templates = families.agg(F.expr("collect_list(struct(*)) AS notices"))
+    similarity = f"IF({_IS_MARKED}, size(array_intersect(each.pairs, grams)) / greatest(size(each.pairs), 1), 0D)"
+    compared = f"each -> ({similarity} AS share, size(each.pairs) AS pairs, each.notice)"
     return (
         predictions.join(F.broadcast(templates), "family")
-        .withColumn("closest", F.expr(f"array_max(transform(notices, each -> ({similarity} AS share, each.notice)))"))
+        .withColumn("closest", F.expr(f"array_max(transform(notices, {compared}))"))
         .selectExpr(
             "document",
             "position",
@@ -216,6 +241,6 @@ def _findings(docs: DataFrame, classifier: LicenseClassifier, min_similarity: fl
             "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - top)) AS probability",
             "closest.notice",
             "closest.share AS similarity",
-            f"closest.share >= {min_similarity} AS confirmed",
+            f"closest.share >= {min_similarity} AND probability >= {MIN_PROBABILITY} AS confirmed",
         )
     )
