@@ -9,6 +9,8 @@ rows. All but the last return the columns that they were given, extra ones inclu
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +28,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
 
     Null and empty texts go, as do those without a letter and those that fit several languages equally. A document
-    with a null ``lang`` teaches nothing but is judged like the rest. Repeated rows stay or go together.
+    with a null ``lang`` teaches nothing but is judged like the rest. Repeated rows stay or go together. Without
+    any labelled text no language can be learned, and then all documents stay, with a warning.
     """
-    return drop_unidentified(docs, fit_languages(docs))
+    identifier = fit_languages(docs)
+    if not identifier.languages:
+        warnings.warn("No document has both a language and letters, so none is dropped for its language.", stacklevel=2)
+        return docs
+    return drop_unidentified(docs, identifier)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site lines. A wholly mirrored document stays as it is, so that the next stage keeps one copy.
+    """Remove cross-site lines. A mostly mirrored document stays as it is, so that the next stage keeps one copy.
 
-    Every row stays, repeated or not, with ``n_chars`` corrected where lines went. Null and empty texts are unchanged,
-    and a null ``source`` is no site.
+    Every row stays, repeated or not, with any ``n_chars`` corrected where lines went. Null and empty texts are
+    unchanged, and a null ``source`` is no site.
     """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
-    cleaned = F.col("original").withField("text", F.col("text")).withField("n_chars", length)
+    cleaned = F.col("original").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
+        cleaned = cleaned.withField("n_chars", length)
     return remove_boilerplate(rows, spare_mirrors=True).select(cleaned.alias("cleaned")).select("cleaned.*")
 
 

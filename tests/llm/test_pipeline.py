@@ -39,12 +39,30 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == kept[-1]
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), [(0, 0), (1, 10), (2, 7), (3, 10), (4, 10)])
+def test_a_mirrored_article_and_a_very_long_text_each_survive_whole(spark, tmp_path):
+    article, book = prose("article", 600), prose("book", 120_000)
+    rows = [(n, prose(n, 100, ["ka", "or"][n % 2]), ["ka", "or"][n % 2], f"site {n % 7}") for n in range(60)]
+    rows += [(100 + n, f"Reposted by site {n}\n{article}", "ka", f"site {n}") for n in range(6)] + [(200, book, "ka")]
+    docs, folder = table(spark, rows), write_folder(spark, tmp_path, [])
+    for _, stage in corpus_pipeline.STAGES:
+        kept, docs = docs, stored(stage(spark, docs, folder))
+    assert {row.doc_id: row.text for row in kept.where("doc_id >= 100").collect()} == {100: rows[60][1], 200: book}
+    assert docs.where("doc_id = 200").count() > 30
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark):
+    with pytest.warns(UserWarning, match="none is dropped"):
+        assert corpus_pipeline.keep_known_languages(spark, table(spark, [(1, prose(1))]), "").count() == 1
+
+
+@pytest.mark.filterwarnings("ignore:No document has")
+@pytest.mark.parametrize(("stage", "rows_left"), [(0, 10), (1, 10), (2, 7), (3, 10), (4, 10)])
 def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, stage, rows_left):
     folder = write_folder(spark, tmp_path, ODD_ROWS)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert len(corpus_pipeline.STAGES[stage][1](spark, docs, folder).collect()) == rows_left
 
 
+@pytest.mark.filterwarnings("ignore:No document has")
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []

@@ -16,6 +16,7 @@ from trowel.llm.cluster import identity, lookup, stored
 
 MIN_SITES = 5
 SKETCH_BITS = 10
+MIRROR_SHARE = 0.8
 
 _PADDING = " \t\r\f\v"
 # An estimate is trusted when it lies this many standard errors from the threshold.
@@ -33,8 +34,9 @@ def remove_boilerplate(
     spread, but its documents are cleaned too. A null text stays null and has no lines. Null or repeated ids and
     repeated rows are cleaned like any other, and no rows give no rows.
 
-    An article that many sites mirror consists of widespread lines only, and would vanish from all of them. With
-    ``spare_mirrors`` such a document is left whole, so that a later step can keep one copy.
+    An article that many sites mirror consists of widespread lines, and would leave nothing but each site's own header.
+    With ``spare_mirrors`` a document is left whole if ``MIRROR_SHARE`` of its characters would go, so that a later step
+    can keep one copy.
     """
     lines = stored(line_occurrences(docs, site))
     widespread = widespread_lines(lines, site_sketches(lines), min_sites)
@@ -54,7 +56,8 @@ def remove_boilerplate(
         .withColumn("rest", F.when(is_cut, F.array_join(F.expr(rest), "\n")))
     )
     if spare_mirrors:
-        is_cut &= F.btrim("rest", F.lit(_PADDING + "\n")) != ""
+        own_length = F.length(F.btrim("rest", F.lit(_PADDING + "\n")))
+        is_cut &= own_length > (1 - MIRROR_SHARE) * F.length("row.text")
     cleaned = (
         F.col("row")
         .withField("text", F.when(is_cut, F.col("rest")).otherwise(F.col("row.text")))
