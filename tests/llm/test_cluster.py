@@ -10,7 +10,7 @@ from trowel.llm.arrays import byte_slices, ranges, run_offsets, run_sums
 from trowel.llm.buckets import tiled
 from trowel.llm.characters import words_of
 from trowel.llm.cluster import literal_table, lookup, stored, sum_over_texts
-from trowel.llm.shared_files import create_file, read_range, require_unused
+from trowel.llm.shared_files import create_file, read_range, require_unused, resolved
 from trowel.session import shared_folder
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -85,3 +85,14 @@ def test_a_word_hashes_alike_in_any_case_and_place():
     words = words_of(pa.array(["“Élan”—élan", None, "x" * 2_000_000 + " ÉLAN. elan"]))
     assert words.offsets.tolist() == [0, 2, 2, 5]
     assert (words.hashes == words.hashes[0]).tolist() == [True, True, False, True, False]
+
+
+def test_a_path_without_a_scheme_resolves_as_spark_resolves_it(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    assert resolved(spark, "/data/tokens") == "file:/data/tokens"
+    settings.set("fs.viewfs.mounttable.cluster.link./data", "file:///")
+    settings.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert resolved(spark, "/data/tokens") == "viewfs://cluster/data/tokens"
+    finally:
+        settings.set("fs.defaultFS", "file:///")

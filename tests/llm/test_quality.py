@@ -17,6 +17,29 @@ SPOILED = [
 ]
 
 
+def test_every_split_is_the_best_of_an_exhaustive_search():
+    draw = np.random.default_rng(2)
+    matrix = draw.integers(0, 9, (400, 4)).astype(float)
+    labels = (matrix @ [1, -1, 0.5, 0] + draw.normal(0, 2, 400) > 2).astype(float)
+    settings = Boosting(trees=1, depth=3, feature_share=1)
+    forest = grow_forest(matrix, labels, settings)
+    guess = 1 / (1 + np.exp(-forest.prior))
+
+    def worth(rows: np.ndarray) -> float:
+        return (labels[rows] - guess).sum() ** 2 / (rows.sum() * guess * (1 - guess) + settings.ridge)
+
+    def sides(rows: np.ndarray, feature: int, threshold: float) -> list[np.ndarray]:
+        return [rows & (matrix[:, feature] <= threshold), rows & (matrix[:, feature] > threshold)]
+
+    reaching = [np.ones(400, bool)]
+    for node, split in enumerate(zip(forest.features[0], forest.thresholds[0])):
+        options = [sides(reaching[node], feature, cut) for feature in range(4) for cut in range(9)]
+        allowed = [pair for pair in options if min(side.sum() for side in pair) >= settings.min_leaf_rows]
+        reaching += sides(reaching[node], *split)
+        best = max(sum(map(worth, pair)) for pair in [*allowed, [reaching[node]]])
+        assert sum(map(worth, reaching[-2:])) == pytest.approx(best)
+
+
 def test_statistics_are_those_worked_out_by_hand():
     found = text_statistics(pa.array([None, "Go on!\nGo on!\n\nGo 42", "go on"]))
     assert not any(values[0] for values in found.values())

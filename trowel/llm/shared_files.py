@@ -11,6 +11,14 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from trowel.sources.files import Folder
+
+
+def resolved(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark reads it. Without this, tasks would take a path that has no scheme to be on their own disks."""
+    return Folder(spark, str(folder)).qualified()
 
 
 @lru_cache(maxsize=16)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from trowel.llm import simple8b
 from trowel.llm.arrays import as_binaries, offsets_of
 from trowel.llm.cluster import Columns, map_batches
-from trowel.llm.shared_files import create_file, read_range, require_unused
+from trowel.llm.shared_files import create_file, read_range, require_unused, resolved
 from trowel.llm.tokens import END_ID, Encoder
 
 _MAGIC = b"S8B1"
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     text is just the end id. Every row is written, repeated or not: null ids first, and equal ids in the order of
     their texts' hashes. Other columns are ignored, and no rows give a folder that reads as empty.
     """
-    require_unused(folder)
+    require_unused(folder := resolved(docs.sparkSession, folder))
     encoder = Encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -111,6 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, and ``ids`` as little-endian uint32."""
+    folder = resolved(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for listed, segment in _read_segments(folder, batches):
@@ -127,6 +128,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
     """The ids from position ``start`` of the corpus up to ``end``, as runs: ``start`` and ``ids``."""
+    folder = resolved(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for listed, segment in _read_segments(folder, batches):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trowel.llm.capture_index import BLOCK_LINES, IndexReader, index_shards, write_index
 from trowel.llm.cluster import Columns, literal_table, lookup, map_batches, stored
-from trowel.llm.shared_files import create_file, read_range, require_unused
+from trowel.llm.shared_files import create_file, read_range, require_unused, resolved
 from trowel.llm.warc_records import (
     RESPONSE,
     REVISIT,
@@ -65,7 +65,7 @@ def write_archives(
     "about:blank". Records are dated ``captured_at``, by default now. Other columns are ignored, and no rows give a
     folder that reads as empty.
     """
-    require_unused(folder)
+    require_unused(folder := resolved(pages.sparkSession, folder))
     captured_at = captured_at or datetime.now(UTC)
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -144,7 +144,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _fetch(wanted: DataFrame, prefix_of: Callable[..., str], folder: str) -> DataFrame:
     """Turn requests into index blocks, and those into records. A request for a whole site spreads over its blocks."""
-    spark, index = wanted.sparkSession, f"{folder}/index"
+    spark, folder = wanted.sparkSession, resolved(wanted.sparkSession, folder)
+    index = f"{folder}/index"
     shards = spark.sparkContext.broadcast(index_shards(spark, index))
 
     def to_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
