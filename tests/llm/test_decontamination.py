@@ -56,9 +56,13 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, plant
 
 
 def test_a_benchmark_of_any_size_takes_three_passes_over_the_corpus(spark, monkeypatch):
+    def noted(df, *arguments):
+        passes.append(df.columns)
+        return map_batches(df, *arguments)
+
     passes, map_batches = [], cluster.map_batches
     for module in (cluster, decontamination):
-        monkeypatch.setattr(module, "map_batches", lambda df, *rest: passes.append(df.columns) or map_batches(df, *rest))
+        monkeypatch.setattr(module, "map_batches", noted)
     docs = table(spark, [(item, hidden(item, text.split())) for item, text in ITEMS] + [(-1, prose(1, 900))])
     words = "array_join(transform(sequence(1, 40), word -> hex(xxhash64(id, word) & 1048575)), ' ') AS text"
     twenty_megabytes = spark.range(100, 85_000).selectExpr("id AS item_id", words)

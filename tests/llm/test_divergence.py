@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple], min_documents: int, top: int, times: int = 1)
     distances, best = [], []
     for lang, sources in counts.items():
         vocabulary = {term for term, n in documents[lang].items() if n >= min_documents}
-        q, p = shares(sum(sources.values(), Counter()), vocabulary), {s: shares(sources[s], vocabulary) for s in sources}
+        q = shares(sum(sources.values(), Counter()), vocabulary)
+        p = {source: shares(own, vocabulary) for source, own in sources.items()}
         for source, own in p.items():
             sums = {other: sum((own[t] - p[other][t]) ** 2 // (own[t] + p[other][t]) for t in own) for other in p}
             distances += ranked(lang, source, {other: value for other, value in sums.items() if other != source})

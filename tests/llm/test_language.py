@@ -9,7 +9,16 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, prose, sorted_rows, table, with_broken_text, with_clashing_columns
 from trowel.llm import queries, sharded_models
-from trowel.llm.kneser_ney import ORDER, SYMBOLS, Level, character_grams, cross_entropies, discount_of, discounted, suffix_mask
+from trowel.llm.kneser_ney import (
+    ORDER,
+    SYMBOLS,
+    Level,
+    character_grams,
+    cross_entropies,
+    discount_of,
+    discounted,
+    suffix_mask,
+)
 from trowel.llm.language import drop_unidentified, fit_languages, identify_languages
 from trowel.llm.sharded_models import ShardReader, fit_models
 
@@ -155,7 +164,7 @@ def test_over_a_thousand_labels_are_learned(spark):
 
 def test_a_model_that_is_not_held_is_read_once_for_many_megabytes(identifier, monkeypatch):
     reads, read_range = [], sharded_models.read_range
-    monkeypatch.setattr(sharded_models, "read_range", lambda uri, *extent: reads.append(uri) or read_range(uri, *extent))
+    monkeypatch.setattr(sharded_models, "read_range", lambda uri, *span: reads.append(uri) or read_range(uri, *span))
     unheld = [replace(model, reader=ShardReader(held_bytes=0)) for model in identifier.models]
     texts = [prose(lang, 50_000, lang) for lang in LEARNED]
     together, _ = cross_entropies(unheld, pa.array(texts * 8))

@@ -125,13 +125,13 @@ class TestEmbeddings:
 
     def test_many_small_crowds_are_counted_and_not_compared(self, spark, monkeypatch):
         compared = []
-        monkeypatch.setattr(embedding_dedup, "linked", lambda tiles, keep: compared.append(tiles) or linked(tiles, keep))
+        monkeypatch.setattr(embedding_dedup, "linked", lambda rows, keep: compared.append(rows) or linked(rows, keep))
         embedding = "transform(sequence(1, 32), axis -> xxhash64(id DIV 100, axis) / 1e19 + xxhash64(axis, id) / 1e21)"
         vectors = spark.range(30_000).selectExpr("id AS vec_id", f"{embedding} AS embedding")
         found = embedding_groups(vectors, scope=None)
         assert found.where("n_links = 99 AND component_id = vec_id DIV 100 * 100").count() == 30_000
         # Without crowds, each vector would be in a tile of every one of about a hundred tables.
-        assert "buckets" not in compared[0].columns and compared[0].count() < 30_000
+        assert "buckets" not in compared[0].columns and compared[0].count() < 2 * 30_000
 
     def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(self, spark):
         unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf]] * 2

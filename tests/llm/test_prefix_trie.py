@@ -67,7 +67,7 @@ def test_it_equals_a_walked_trie_at_any_band_height_and_stretch(spark, band_heig
 
 
 def test_a_deep_trie_takes_few_rounds(spark):
-    rows = [(conv_id, turn, "user", "on" if turn < 1000 * conv_id else "off") for conv_id in (1, 4) for turn in range(5000)]
+    rows = [(n, turn, "user", "on" if turn < 1000 * n else "off") for n in (1, 4) for turn in range(5000)]
     with stored_plans(spark) as steps:
         trie = build_trie(table(spark, rows, TURNS), band_height=32)
     assert sum("collect_list" in step for step in steps) == 3
@@ -75,7 +75,8 @@ def test_a_deep_trie_takes_few_rounds(spark):
 
 
 def test_tied_turns_have_one_order_and_nodes_can_show_their_turn(spark):
-    turns = table(spark, [(1, 0, "user", "a"), (1, 0, "bot", "b"), (2, None, "bot", "b"), (2, None, "user", "a")], TURNS)
+    rows = [(1, 0, "user", "a"), (1, 0, "bot", "b"), (2, None, "bot", "b"), (2, None, "user", "a")]
+    turns = table(spark, rows, TURNS)
     nodes = with_last_turns(build_trie(turns).nodes, turns)
     assert sorted_rows(nodes.select("role", "text", "n_convs")) == [("bot", "b", 2), ("user", "a", 2), (None, None, 2)]
 

@@ -41,7 +41,7 @@ def tagged(seed: object) -> str:
 
 def hosted_rows() -> list[tuple]:
     """Made-up hosts: twenty ordinary ones, a farm under three spellings, an unlucky tiny one and one with copies."""
-    texts = [(prose((host, n)) if n % 10 else tagged((host, n)), f"h{host}.example") for host in range(20) for n in range(20)]
+    texts = [((prose if n % 10 else tagged)((host, n)), f"h{host}.example") for host in range(20) for n in range(20)]
     farm = ["farm.example", "https://WWW.Farm.example:8080/a?b", "ftp://guest@farm.example/"]
     texts += [(tagged(n) if n % 10 else prose(n), farm[n % 3]) for n in range(300)]
     texts += [(tagged("once"), "tiny.example"), (tagged("twice"), "tiny.example"), (prose("fine"), "tiny.example")]

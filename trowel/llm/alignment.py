@@ -35,15 +35,16 @@ class LeakRules:
     """What counts as a leak, and how widely candidates are sought.
 
     * A **copy** has a longest common subsequence that covers ``copy_share`` of the item's words.
-    * A **paraphrase** covers ``paraphrase_share`` of them, and ``answer_share`` of the answer. An item without an answer
-      is taken to end in it. That last quarter may be reworded like the rest, so ``paraphrase_share`` of its words will
-      do, or ``ending_share`` of their TF-IDF weight.
+    * A **paraphrase** covers ``paraphrase_share`` of them, and ``answer_share`` of the answer. An item without an
+      answer is taken to end in it. That last quarter may be reworded like the rest, so ``paraphrase_share`` of its
+      words will do, or ``ending_share`` of their TF-IDF weight.
     * An **excerpt** has ``excerpt_words`` words in a row.
 
-    A few words are in common by chance, so a copy or paraphrase must also be *telling*. It is with ``sure_words`` words.
-    Fewer must carry ``ending_share`` of the answer's weight, and be most of the item or else rare: ``rare_odds`` to one
-    against. A whole item in a row is telling from ``sure_run`` words on; a shorter one if it is all of the document, or
-    too rare to turn up in such a corpus by itself. Where words are single letters, two count as one in these numbers.
+    A few words are in common by chance, so a copy or paraphrase must also be *telling*. It is with ``sure_words``
+    words. Fewer must carry ``ending_share`` of the answer's weight, and be most of the item or else rare: ``rare_odds``
+    to one against. A whole item in a row is telling from ``sure_run`` words on; a shorter one if it is all of the
+    document, or too rare to turn up in such a corpus by itself. Where words are single letters, two count as one in
+    these numbers.
     """
 
     copy_share: float = 0.8
@@ -90,7 +91,7 @@ class LeakRules:
         return {"kind": kind, "overlap": overlap, "longest_run": run, "has_answer": has_answer}
 
     def _few_will_do(self, common: int, item: Item, stretch: np.ndarray, space: LatentSpace) -> bool:
-        """Whether fewer than ``sure_words`` still tell: as over two thirds of that many and of the item, or by rarity."""
+        """Whether fewer than ``sure_words`` tell: as over two thirds of that many and of the item, or by rarity."""
         if 3 * common > 2 * max(self.sure_words / item.worth, len(item.words)):
             return True
         shared = terms_of(np.intersect1d(item.words, stretch))

@@ -102,7 +102,8 @@ class _Shard:
         """The leaks of these items in some ``documents``, whose texts have been cut into ``words`` and ``passages``."""
         found, checked = {}, set()
         for text, number, start, cosine in self._candidates(space, rules, passages):
-            own, known = slice(*self.words.offsets[number : number + 2]), found.get((text, number), {}).get("overlap", 0)
+            own = slice(*self.words.offsets[number : number + 2])
+            known = found.get((text, number), {}).get("overlap", 0)
             slack = PASSAGE_WORDS + max((own.stop - own.start) // 2 - STRIDE, 0)
             if known == 1 or (place := (text, number, 2 * start // slack)) in checked:
                 continue
@@ -175,7 +176,8 @@ def _matches(
     found = stored(_search(corpus, space, _indexed(benchmark, answer, space, shard_bytes), rules))
     space.destroy()
     evidence = F.struct("overlap", "longest_run", "has_answer", "cosine", "kind")
-    return found.groupBy("document", "item_id").agg(F.max(evidence).alias("best")).select("document", "item_id", "best.*")
+    best = found.groupBy("document", "item_id").agg(F.max(evidence).alias("best"))
+    return best.select("document", "item_id", "best.*")
 
 
 def _search(corpus: DataFrame, space: Broadcast, shards: Sequence[str], rules: LeakRules) -> DataFrame:

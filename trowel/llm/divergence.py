@@ -99,7 +99,8 @@ def distinctive_terms(corpus: TermProfiles, top: int = TOP_TERMS) -> DataFrame:
     leading = top_rows(levels, ["profile"], [F.desc("value")], top, "level").selectExpr("profile", "value", ahead)
     winning = scored.join(leading.where(f"ahead < {top}"), ["profile", "value"])
 
-    terms = top_rows(corpus.counts.join(winning, ["profile", "n", "lang_n"]), ["profile", "value"], ["term"], top, "tie")
+    expanded = corpus.counts.join(winning, ["profile", "n", "lang_n"])
+    terms = top_rows(expanded, ["profile", "value"], ["term"], top, "tie")
     ranked = terms.selectExpr("profile", "term AS item", "value", "INT(ahead + tie) AS rank").where(f"rank <= {top}")
     return ranked.join(corpus.profiles, "profile").select("lang", "source", "item", "value", "rank")
 
@@ -174,7 +175,8 @@ def _with_profile(rows: DataFrame, corpus: TermProfiles, spread: str) -> DataFra
 
 def _share(count: str, total: str) -> str:
     """A count's smoothed share. The product is a decimal, since a count of ten billion would overflow a long."""
-    return f"1 + CAST({count} + {SMOOTHING} AS DECIMAL(20)) * {SCALE} DIV ({total} + {SMOOTHING} * greatest(vocabulary, 1))"
+    scaled = f"CAST({count} + {SMOOTHING} AS DECIMAL(20)) * {SCALE}"
+    return f"1 + {scaled} DIV ({total} + {SMOOTHING} * greatest(vocabulary, 1))"
 
 
 def _discrimination(p: str, q: str) -> str:
@@ -182,7 +184,7 @@ def _discrimination(p: str, q: str) -> str:
 
 
 def _meet(ones: DataFrame, others: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
-    """Join the ``side`` of rows with equal ``keys`` as ``one`` and ``other``, in a tile for each two blocks of sources."""
+    """Join the ``side`` of rows with equal ``keys`` as ``one`` and ``other``, a tile for each two blocks."""
     own, every = "pmod(xxhash64(side.profile), blocks)", "explode(sequence(0, blocks - 1))"
     rest = "* EXCEPT (side, blocks)"
     left = ones.selectExpr(rest, "side AS one", f"{own} AS tile_row", f"{every} AS tile_column")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trowel.functions.expressions import named
 from trowel.llm.arrays import as_lists, mix, offsets_of, owners, ranges, run_sums, weight_slices
 from trowel.llm.buckets import CHUNK_ROWS, PairFilter, linked, tiled, with_group_first
 from trowel.llm.cluster import Columns, lookup, map_batches, stored
@@ -102,7 +103,8 @@ def embedding_groups(
     members = _crowd_members(points, hashed, min_cosine)
 
     # Vectors join their entries only after the lone ones, which are most, have gone.
-    entries = hashed.join(members, "node", "left").select("node", "crowd", F.posexplode("buckets").alias("table", "bucket"))
+    hashed = hashed.join(members, "node", "left")
+    entries = hashed.select("node", "crowd", F.posexplode("buckets").alias("table", "bucket"))
     tiles = tiled(entries, chunk_rows).join(points, "node")
     compared = linked(tiles, partial(_similar_once, hashes=hashes, min_cosine=min_cosine))
     links = stored(compared.unionByName(_crowd_links(members)))
@@ -179,7 +181,7 @@ def _crowd_members(points: DataFrame, hashed: DataFrame, min_cosine: float) -> D
         .agg(F.sum("value").alias("total"), F.count("*").alias("size"), F.expr("bool_or(node = crowd) AS is_led"))
         .where("is_led")
         .groupBy("crowd", "size")
-        .agg(F.expr("array_sort(collect_list((axis, total))).total AS centre"), F.expr("sqrt(sum(total * total)) AS norm"))
+        .agg(*named(centre="array_sort(collect_list((axis, total))).total", norm="sqrt(sum(total * total))"))
     )
     product = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, term) -> total + term)"
     is_near = f"norm > 0 AND {product} >= norm * {math.sqrt((1 + min_cosine) / 2) + 1e-9}D"

@@ -99,8 +99,8 @@ def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score
 
 def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     shared = spark.sparkContext.broadcast(identifier)
-    schema = "lang_pred string, score double, bits double"
-    return per_text(spark, lambda texts: shared.value.identify(texts), schema, at_once=_text_per_sweep(identifier.models))
+    schema, at_once = "lang_pred string, score double, bits double", _text_per_sweep(identifier.models)
+    return per_text(spark, lambda texts: shared.value.identify(texts), schema, at_once=at_once)
 
 
 def _text_per_sweep(models: list[ShardedModel]) -> int:

@@ -133,8 +133,8 @@ class Cells(NamedTuple):
     def of(cls, space: LatentSpace, queries: Passages) -> Cells:
         """File each query under the rarer half of every few words, so that any stretch of it can be found.
 
-        Terms that the corpus lacks find nothing, and stop words too much. A word may be common only because its text has
-        leaked widely, so it is a stop word only if over two queries use it. A query of stop words keeps its rarest.
+        Terms that the corpus lacks find nothing, and stop words too much. A word may be common only because its text
+        has leaked widely, so it is a stop word only if over two queries use it. A query of stop words keeps its rarest.
         """
         terms = queries.terms()
         users = np.bincount(np.unique(queries.text[:, None] * TERMS + terms) % TERMS, minlength=TERMS)
@@ -258,7 +258,7 @@ def _singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, taken: np.ndarray, weights: np.ndarray) -> None:
-    """``target[into] += weights * source[taken]`` for a sorted ``into`` that repeats: a sparse matrix times a dense one.
+    """``target[into] += weights * source[taken]`` for a sorted ``into`` that repeats: sparse times dense.
 
     Target rows with equally many entries are one stacked product.
     """

@@ -47,16 +47,16 @@ NAMES = {
 # By family, telling sentences of the licence texts and of the headers that they ask for.
 SENTENCES = {
     "MIT": (
-        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction.",
+        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
+        "associated documentation files, to deal in the Software without restriction.",
     ),
     "Apache": (
         "Licensed under the [Apache] License, Version 2.0.",
         "You may obtain a copy of the License at http://www.[apache.org/licenses]/LICENSE-2.0",
     ),
     "BSD": (
-        "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that "
-        "the following conditions are met.",
+        "[Redistribution and use in source and binary forms], with or without modification, are permitted provided "
+        "that the following conditions are met.",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is "

@@ -75,7 +75,8 @@ def fit_license_classifier(
     known = _with_grams(literal_table(spark, plain, "paragraph string"))
     vocabulary = sorted({gram for row in known.select("grams").collect() for gram in row.grams})
 
-    variants = literal_table(spark, _variants(wordings, list(notices)), "label int, paragraph string, is_held_out boolean")
+    schema = "label int, paragraph string, is_held_out boolean"
+    variants = literal_table(spark, _variants(wordings, list(notices)), schema)
     ordinary = _background(docs, notices, vocabulary, background).withColumn("label", F.lit(0))
     columns = ["label", "CAST(grams AS array<string>) AS grams", "is_held_out"]
     examples = _with_grams(variants).selectExpr(*columns).unionByName(ordinary.selectExpr(*columns))
@@ -102,10 +103,10 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier, min_similarity
     """For each row of ``docs``: ``doc_id``, its ``license`` with that paragraph's ``position``, ``probability`` and
     ``similarity``, all confirmed ``families``, and ``n_unconfirmed``, the predictions that no notice bears out.
 
-    A grant goes before a mere reservation of rights. Among those, the licence is that of the confirmed paragraph closest
-    to a notice, the earliest on a tie. Without one, as for a null or empty text or a licence of no known family, it is
-    "unknown" and the evidence is null. Every paragraph of every text is read. Null or repeated ids and repeated rows
-    each get their row, other columns are ignored, and no rows give no rows.
+    A grant goes before a mere reservation of rights. Among those, the licence is that of the confirmed paragraph
+    closest to a notice, the earliest on a tie. Without one, as for a null or empty text or a licence of no known
+    family, it is "unknown" and the evidence is null. Every paragraph of every text is read. Null or repeated ids and
+    repeated rows each get their row, other columns are ignored, and no rows give no rows.
     """
     evidence = "struct(family, position, probability, similarity)"
     precedence = f"struct(family = {literal(NO_GRANT)}, -similarity, position)"
@@ -187,7 +188,7 @@ def _variants(wordings: Sequence[Sequence[str]], families: Sequence[str]) -> lis
 
 
 def _unknown_lead(draft: LogisticRegressionModel, held_out: DataFrame) -> float:
-    """The log odds to add to the unknown class, so that its probability has the least log loss on ``held_out`` texts."""
+    """The log odds to add to the unknown class, for its probability to have the least log loss on ``held_out``."""
     scored = draft.transform(held_out).select("label", vector_to_array("rawPrediction").alias("scores"))
     odds = "aggregate(slice(scores, 2, size(scores)), 0D, (total, score) -> total + exp(score - scores[0])) AS odds"
     losses = (f"sum(log1p(pow(odds * exp({-lead}), IF(label = 0, 1, -1))))" for lead in _UNKNOWN_LEADS)

@@ -120,7 +120,7 @@ def clean_turns(turns: DataFrame) -> DataFrame:
 
 
 def numbered_turns(turns: DataFrame, ties: Sequence[str], stretch: int = STRETCH) -> DataFrame:
-    """Add each row's ``depth`` from 1, by ``turn`` (null first) and then ``ties``, and its conversation's ``n_turns``."""
+    """Add each row's ``depth`` from 1, by ``turn`` (null first) and ``ties``, and its conversation's ``n_turns``."""
     rows = derive(turns, stretch=f"coalesce(turn DIV {stretch}, {-(1 << 63)})")
     starts = derive(
         rows.groupBy("conv_id", "stretch").agg(*named(n_rows="count(*)")),
@@ -149,10 +149,11 @@ def _with_nodes(steps: DataFrame, stretch: int) -> DataFrame:
     carries = rows.groupBy("conv_id", "stretch").agg(*named(**{half: f"bit_xor({half})" for half in _HALVES}))
     earlier = {half: f"bit_xor({half}) OVER (PARTITION BY conv_id ORDER BY stretch) ^ {half}" for half in _HALVES}
     in_stretch = "OVER (PARTITION BY conv_id, stretch ORDER BY depth)"
+    parent = record(**{half: f"node.{half} ^ {half}" for half in _HALVES})
     return (
         rows.join(carries.select("conv_id", "stretch", *named(earlier=record(**earlier))), ["conv_id", "stretch"])
         .withColumn("node", F.expr(record(**{half: f"earlier.{half} ^ bit_xor({half}) {in_stretch}" for half in own})))
-        .withColumn("parent", F.expr(f"IF(depth > 0, {record(**{half: f'node.{half} ^ {half}' for half in own})}, NULL)"))
+        .withColumn("parent", F.expr(f"IF(depth > 0, {parent}, NULL)"))
         .select(*steps.columns, "node", "parent")
     )
 

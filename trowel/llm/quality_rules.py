@@ -112,7 +112,8 @@ def host_rates(checked: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Copies are no independent evidence, so a text counts once on its host. A failure is habitual if the shrunk rate is
     over the rule's limit and credibly over the prior mean too: what nearly every host does tells nothing about one.
     """
-    failed = {f"failed_{n}": f"count_if(array_contains(failed_rules, {literal(rule.name)}))" for n, rule in enumerate(rules)}
+    names = [literal(rule.name) for rule in rules]
+    failed = {f"failed_{n}": f"count_if(array_contains(failed_rules, {name}))" for n, name in enumerate(names)}
     hosts = (
         checked.where("host IS NOT NULL")
         .groupBy("host", "digest", "failed_rules")
@@ -120,7 +121,7 @@ def host_rates(checked: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         .groupBy("host")
         .agg(*named(n_docs="sum(copies)", n_texts="count(*)", **failed))
     )
-    by_rule = [{"rule": literal(rule.name), "failed": column} for rule, column in zip(rules, failed)]
+    by_rule = [{"rule": name, "failed": column} for name, column in zip(names, failed)]
     counts = derive(fan_out(stored(hosts), ["host", "n_docs", "n_texts"], by_rule), raw_rate="failed / n_texts")
 
     moments = counts.groupBy("rule").agg(F.avg("raw_rate"), F.var_samp("raw_rate"), F.expr("avg(1 / n_texts)"))

@@ -123,7 +123,7 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
-    """A trie's nodes, each named by its smallest member and depth, with a digest of the conversations that end there."""
+    """A trie's nodes, named by smallest member and depth, with a digest of the conversations that end there."""
     nodes = trie.nodes.join(ending_digests(trie.endings), "node", "left").drop("node", "parent", "content")
     return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
 

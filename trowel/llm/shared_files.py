@@ -17,7 +17,7 @@ from trowel.sources.files import Folder
 
 
 def resolved(spark: SparkSession, folder: str) -> str:
-    """``folder`` as Spark reads it. Without this, tasks would take a path that has no scheme to be on their own disks."""
+    """``folder`` as Spark reads it. Tasks would otherwise take a path without a scheme to be on their own disks."""
     return Folder(spark, str(folder)).qualified()
 
 
