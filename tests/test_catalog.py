@@ -15,12 +15,14 @@ from trowel.sources.snapshot import Snapshot
 @pytest.fixture(scope="module")
 def data(make_data):
     lines = [line("m", f"2026-{month:02}-02", 5) for month in range(1, 10)]
+    places = [{}, {"place": "lake", "country_c": "Uganda"}]
+    sheets = [("Lake", "builds"), ("Lake", "sqme"), (None, "sqme")]
     return make_data(
-        contracts=[contract(completed="2026-08-09"), contract(completed="2026-08-09", place="lake", country_c="Uganda")],
+        contracts=[contract(completed="2026-08-09", **place) for place in places],
         unit_targets=[target("North", "2026-08-01")],
         timesheets=[*lines, line("slow", "2026-01-05", 7, end_date="2026-08-03"), line("undated", None)],
         inspections=[visit("c", on) for on in ("2024-01-01", "2026-08-01")],
-        budget_plans=[budget("Uganda", *sheet, [8] * 12) for sheet in [("Lake", "builds"), ("Lake", "sqme"), (None, "sqme")]],
+        budget_plans=[budget("Uganda", *sheet, [8] * 12) for sheet in sheets],
         ledger_lines=[posting("2026-08-01", "Income", 100)],
     )
 
@@ -88,7 +90,8 @@ def test_a_failed_rebuild_or_load_leaves_the_old_rows_readable(spark, data, make
     with pytest.raises(PySparkException):
         deployment.rebuild_stored()
     reader = spark.newSession()
-    assert (reader.table("global_temp.country_financials").first().revenue, reader.table("field.contracts").count()) == (100, 2)
+    assert reader.table("global_temp.country_financials").first().revenue == 100
+    assert reader.table("field.contracts").count() == 2
 
 
 def test_publishing_again_over_the_named_sources_gives_all_fifteen(spark, deployment):

@@ -69,7 +69,8 @@ def test_a_late_visit_moves_the_start_back_a_new_signing_voids_it_and_days_pass(
     evaluated = [visit("wall", "2026-08-10", record_type="Mud plaster evaluation")]
     assert feeds.sync(inspections=evaluated) == ({}, {"wall": "2026-08-10"})
     signed_later = [change(1, id="wall", product="Plaster", signed="2026-08-15")]
-    assert feeds.sync("2026-10-01", contract_changes=signed_later) == ({("ana", "2026-10-01"): 9}, {"wall": "2026-08-20"})
+    next_day = feeds.sync("2026-10-01", contract_changes=signed_later)
+    assert next_day == ({("ana", "2026-10-01"): 9}, {"wall": "2026-08-20"})
 
 
 def test_readers_never_see_half_a_batch_and_replays_double_nothing(feeds, monkeypatch):

@@ -66,7 +66,8 @@ def test_each_list_is_paged_and_copied_in_the_order_of_its_numbering(spark, mess
     first = jobs.list_page(spark, "", name, "Rwanda", page_size=3, store_dir=folder).collect()
     second = jobs.list_page(spark, messy_dir, name, page_size=3, after=first[-1]).collect()
     assert [row[row_id] for row in first + second] == [row.row_id for row in numbered[:6]]
-    assert jobs.list_page(spark, "", name, page_size=3, after=numbered[3].after_id, store_dir=folder).collect() == second
+    by_id = jobs.list_page(spark, "", name, "Rwanda", page_size=3, after=numbered[3].after_id, store_dir=folder)
+    assert by_id.collect() == second
 
     copied = []
     for path in sorted(Path(Editions(spark, f"{folder}/lists/{name}").current()).glob("tsv/*.csv")):
@@ -101,6 +102,7 @@ def test_the_call_lists_go_on_from_a_pages_last_row(spark, make_data, job):
         ({"sort_by": "height"}, "Cannot sort"),
         ({"page_size": 0}, "at least one"),
         ({"after": "gone"}, "not on the list"),
+        ({"list_name": "masons", "after": "m6"}, "several countries"),
         ({"branch": "Lake"}, "whole countries"),
     ],
 )

@@ -1,4 +1,5 @@
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.results import assert_same_rows, keyed, plan_of, records
@@ -23,7 +24,10 @@ def session(spark, messy_dir):
     [
         ("", {}),
         ("'district', NULL, DATE '2026-08-10'", {"level": "district", "last_week_end": day("2026-08-10")}),
-        ("name => 'North', last_week_end => '2027-01-01'::DATE - 100", {"name": "North", "last_week_end": day("2026-09-23")}),
+        (
+            "name => 'North', last_week_end => '2027-01-01'::DATE - 100",
+            {"name": "North", "last_week_end": day("2026-09-23")},
+        ),
     ],
 )
 def test_worker_weekly_gives_the_rows_of_the_job(spark, session, messy_dir, arguments, options):
@@ -48,7 +52,7 @@ def test_without_arguments_capacity_focus_is_the_default_view(spark, session, me
 
 def test_a_month_beyond_the_calendar_is_empty_and_one_before_it_is_refused(session):
     assert session.sql("SELECT * FROM capacity_focus(month => DATE '2030-01-01')").collect() == []
-    with pytest.raises(PySparkException, match="starts with 2024-01"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="starts with 2024-01"):
         session.sql("SELECT * FROM capacity_focus(month => DATE '2023-12-31')").collect()
 
 

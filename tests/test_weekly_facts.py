@@ -24,7 +24,7 @@ def test_a_page_scans_each_large_table_once_and_its_country_reaches_the_scan(tun
     with stored_plans(session) as steps:
         plan = plan_of(page(session, messy_dir, country="Uganda"))
     lines = "\n".join([*steps, plan]).splitlines()
-    [timesheets], [_] = ([line for line in lines if f"{table}.parquet" in line] for table in ("timesheets", "contracts"))
+    [timesheets], [_] = ([line for line in lines if f"{name}.parquet" in line] for name in ("timesheets", "contracts"))
     assert "EqualTo(country,Uganda)" in timesheets
 
 
@@ -50,7 +50,8 @@ def test_facts_that_would_give_another_answer_are_refused(spark, store, page, op
 
 
 def test_each_page_counts_by_its_own_rules_and_quiet_weeks_have_a_row(spark, make_data):
-    built = [contract(completed="2026-08-09", **fields) for fields in ({}, {"phase": "2"}, {"record_type": "Contractor"})]
+    kinds = [{}, {"phase": "2"}, {"record_type": "Contractor"}]
+    built = [contract(completed="2026-08-09", **fields) for fields in kinds]
     data = make_data(unit_targets=[target("North", "2026-08-01")], contracts=[*built, contract(place="south")])
     weeks = keyed(jobs.weekly_facts(spark, data), "rules", "week_start")
     found = {rules: weeks[rules, "2026-08-08"] for rules in ("scorecard", "planning")}

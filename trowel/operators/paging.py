@@ -23,7 +23,7 @@ Cursor = Row | Mapping[str, object]
 
 @dataclass(frozen=True)
 class Pages:
-    """Pages of ``size`` rows in the order ``by``. Each value of the columns ``within``, null too, is a list of its own."""
+    """Pages of ``size`` rows in the order ``by``. Each value of the columns ``within``, null too, is one list."""
 
     by: ByAnything
     within: Sequence[str]
@@ -42,7 +42,8 @@ class Pages:
         depth = max(number, 1) * self.size
         if depth > int(rows.sparkSession.conf.get(_WINDOW_LIMIT_SETTING)):
             return self.numbered(rows).where(f"page = {number}")
-        return self._with_page(top_rows(rows, self.within, self.by.columns, depth, "position")).where(f"page = {number}")
+        leading = top_rows(rows, self.within, self.by.columns, depth, "position")
+        return self._with_page(leading).where(f"page = {number}")
 
     def after(self, rows: DataFrame, last: Cursor) -> DataFrame:
         """The page that follows the row ``last`` in its list, in order. That row itself need not exist any more."""

@@ -55,7 +55,8 @@ def _masons(snapshot: Snapshot, scope: Scope) -> DataFrame:
     if scope.territory is None:
         by_country = "district" if scope.country == config.TERRITORY_COUNTRY else "branch"
         level, name = by_country if scope.country and scope.branch else None, scope.branch
-    return roster(snapshot, scope.country, level, name, Selection.of(snapshot.today)).select(*ROSTER_COLUMNS, "mason_name")
+    masons = roster(snapshot, scope.country, level, name, Selection.of(snapshot.today))
+    return masons.select(*ROSTER_COLUMNS, "mason_name")
 
 
 def _journey(snapshot: Snapshot, scope: Scope) -> DataFrame:
@@ -102,10 +103,12 @@ def list_page(
     pages, row_id = chosen.pages(rows, sort_by, descending, page_size), chosen.default_order.tie_break
     if after is None:
         return pages.page(rows, 1).orderBy("country", "position").select(*rows.columns)
-    last = in_scope(rows, **{row_id: after}).first() if isinstance(after, str) else after
-    if last is None:
+    found = in_scope(rows, **{row_id: after}).take(2) if isinstance(after, str) else [after]
+    if not found:
         raise LookupError(f"{after!r} is not on the list; pass the whole row to go on from where it stood")
-    return pages.after(rows, last)
+    if len(found) > 1:
+        raise LookupError(f"{after!r} is on the lists of several countries; choose one, or pass the whole row")
+    return pages.after(rows, found[0])
 
 
 def sorted_list_pages(
@@ -119,8 +122,8 @@ def sorted_list_pages(
     """Write whole lists in a chosen order, and return each row's position and page and the id to ask for that page by.
 
     Each of ``orders`` names a list, and may go on with a column and a direction: "visits", "tasks:customer_name" or
-    "masons:pct_qa_pass:desc". ``after_id`` ends the page before, and is what ``list_page`` takes as ``after``. A list is
-    written as tab-separated text, in files that follow each other by name, to ``tsv`` in the folder that
+    "masons:pct_qa_pass:desc". ``after_id`` ends the page before, and is what ``list_page`` takes as ``after``. A list
+    is written as tab-separated text, in files that follow each other by name, to ``tsv`` in the folder that
     ``Editions(spark, "<store_dir>/lists/<list>").current()`` names.
     """
     snapshot, numbered = Snapshot(spark, data_dir, today), []

@@ -26,6 +26,7 @@ def masons_sql(level: str | None, name: str | None, period: Period) -> str:
     """Each mason's block of weeks up to the end of ``period``, beside their place's figures for the period."""
     weeks = period.weeks[-1].shifted(1 - config.BLOCK_WEEKS).through(period.weeks[-1])
     each_week = [f"week_start = {literal(week.start)}" for week in weeks]
+    is_chosen = one_of("week_start", (week.start for week in period.weeks))
     shares = (f"{total_where('pct_of_threshold', week)} AS pct_{n}" for n, week in enumerate(each_week, 1))
     letters = (
         first_label({letter: f"bool_or({week} AND {reached})" for letter, reached in _BANDS.items()}, _LOWEST_BAND)
@@ -36,7 +37,7 @@ def masons_sql(level: str | None, name: str | None, period: Period) -> str:
             SELECT country, level, name, mason_id, mason_name, {", ".join(shares)},
                 concat({", ".join(letters)}) AS form,
                 DOUBLE(sum({exact("earnings")})) AS approved_pay,
-                {total_where("builds_completed", one_of("week_start", (each.start for each in period.weeks)))} AS builds,
+                {total_where("builds_completed", is_chosen)} AS builds,
                 BIGINT({len(period.weeks) * config.WEEKLY_BUILDS_PER_MASON}) AS builds_target
             FROM worker_weekly({literal(level)}, {literal(name)}, {literal(period.end)})
             WHERE week_start >= {literal(weeks[0].start)}
@@ -52,7 +53,7 @@ def masons_sql(level: str | None, name: str | None, period: Period) -> str:
 
 
 def trend_sql(level: str | None, name: str | None, period: Period) -> str:
-    """Each place's masons who built, and their pay, in the weeks up to the end of ``period``, oldest ``point`` first."""
+    """Each place's masons who built, and their pay, in the weeks up to the end of ``period``, oldest first."""
     first = period.weeks[-1].shifted(1 - config.TREND_WEEKS)
     return f"""
         SELECT country, level, name, BIGINT({week_index("period_start")} - {first.index} + 1) AS point,
@@ -86,8 +87,8 @@ def planning_deep_dive(
 
     The chosen weeks are ``week_set`` of ``month``, by default this month's complete weeks, and ``builds`` counts in
     those. The form is of the four weeks up to the last of them, oldest first: G for reaching the pay bar, A for 80% of
-    it, R for less. Each place's five-week trend is stored as ``planning_trend``. Both are asked in plain SQL of the table
-    functions ``worker_weekly`` and ``capacity_focus``, which stay declared in the session.
+    it, R for less. Each place's five-week trend is stored as ``planning_trend``. Both are asked in plain SQL of the
+    table functions ``worker_weekly`` and ``capacity_focus``, which stay declared in the session.
     """
     if level not in (None, *_LEVELS):
         raise ValueError(f"There is no deep dive by {level!r}; choose one of {', '.join(_LEVELS)}")

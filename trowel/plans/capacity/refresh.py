@@ -40,8 +40,8 @@ class StoredPlanning(StoredPage):
         history = Grid.of_window(grid.snapshot, grid.country, max(months), since)
         needed = history.keeping(lambda each: each.is_single_week or each.month in months and not each.is_quarter)
         page = planning_page(fresh_facts(needed, PLANNING_RULES))
-        first_block = f"{week_index('month')} - {WEEKS_IN_MONTH * config.CHOSEN_HISTORY_MONTHS - config.BLOCK_WEEKS + 1}"
-        longest_streak = f"{week_index('focus_as_of')} - ({first_block}) + 1"
+        first_week = f"{week_index('month')} - {WEEKS_IN_MONTH * config.CHOSEN_HISTORY_MONTHS}"
+        longest_streak = f"{week_index('focus_as_of')} - ({first_week} + {config.BLOCK_WEEKS - 1}) + 1"
         return derive(page, focus_weeks=f"least(focus_weeks, {longest_streak})").select(*page.columns)
 
     def report(self, outcomes: dict[Piece, str]) -> DataFrame:

@@ -34,9 +34,9 @@ def register_table_functions(
 ) -> None:
     """Declare both functions in the snapshot's session. Arguments may be named, null or left out.
 
-    ``worker_weekly(level, name, last_week_end)`` and ``capacity_focus(country, month)`` give all the columns of the jobs
-    of those names. A null place means every place, and a null date the last 18 months. The planning page is worked out
-    from the facts of ``source``, for any month from ``since`` on.
+    ``worker_weekly(level, name, last_week_end)`` and ``capacity_focus(country, month)`` give all the columns of the
+    jobs of those names. A null place means every place, and a null date the last 18 months. The planning page is worked
+    out from the facts of ``source``, for any month from ``since`` on.
     """
     _register_worker_weekly(snapshot)
     _register_capacity_focus(snapshot, source, month_start(since))
@@ -53,7 +53,8 @@ def _register_worker_weekly(snapshot: Snapshot) -> None:
 
 def _register_capacity_focus(snapshot: Snapshot, source: FactSource, since: date) -> None:
     """Blocks and streaks depend on where a page's history starts, so one view holds the page of every month, each as a
-    ``span`` of its own. Every step of it keeps spans apart, which lets Spark move a call's choice of one to the facts."""
+    ``span`` of its own. Every step of it keeps spans apart, which lets Spark move a call's choice of one to the
+    facts."""
     months = months_between(since, month_start(snapshot.today, config.CHOSEN_HISTORY_MONTHS))
     spans = tuple(planning_grid(snapshot, None, month) for month in (None, *months))
     whole = Grid.of_window(snapshot, first_month=min(span.first_month for span in spans))
@@ -65,7 +66,8 @@ def _register_capacity_focus(snapshot: Snapshot, source: FactSource, since: date
         WHERE (capacity_focus.country IS NULL OR country = capacity_focus.country)
             AND span = CASE
                 WHEN capacity_focus.month IS NULL THEN 0
-                WHEN capacity_focus.month < {literal(since)} THEN raise_error('capacity_focus starts with {since:%Y-%m}')
+                WHEN capacity_focus.month < {literal(since)}
+                    THEN raise_error('capacity_focus starts with {since:%Y-%m}')
                 ELSE 1 + INT(months_between({month_of("capacity_focus.month")}, {literal(since)}))
             END
     """

@@ -80,7 +80,8 @@ class Deployment:
         store_dir: str | None = None,
         today: date = config.SNAPSHOT_DAY,
     ):
-        self._session, self._store_dir, self._today = sibling_session(spark), job_folder(spark, store_dir, database), today
+        self._store_dir, self._today = job_folder(spark, store_dir, database), today
+        self._session = sibling_session(spark)
         # A view lives as long as the application, so it must not remember which files its sources once had.
         self._session.conf.set("spark.sql.hive.filesourcePartitionFileCacheSize", "0")
         self.sources = SourceCatalog(self._session, database, f"{self._store_dir}/sources")
@@ -123,8 +124,9 @@ def control_totals(reader: SparkSession) -> DataFrame:
 
     def totals(name: str) -> DataFrame:
         has_country = "country" in reader.table(f"global_temp.{name}").columns
+        country = "country" if has_country else literal(config.TERRITORY_COUNTRY)
         query = f"""
-            SELECT {literal(name)} AS dataset, {"country" if has_country else literal(config.TERRITORY_COUNTRY)} AS country,
+            SELECT {literal(name)} AS dataset, {country} AS country,
                 count(*) AS row_count, DOUBLE(sum({exact(CONTROL_COLUMNS[name])})) AS control_total
             FROM global_temp.{name}
             GROUP BY 2

@@ -113,7 +113,7 @@ def _timing(grid: Grid, rules: Rules, event: str) -> tuple[str, str]:
 
 
 def _cashed_weeks(grid: Grid) -> DataFrame:
-    """What each live plan received in each week. Summed before the join, the suspense plan is a plan like the others."""
+    """What each live plan received in each week. Summed before the join, the suspense plan is like the others."""
     snapshot = grid.snapshot
     return (
         standing_instalments(snapshot.dated("instalments", grid.first_week.start, grid.last_week.end), snapshot.today)

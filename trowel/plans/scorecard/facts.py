@@ -26,7 +26,7 @@ from trowel.functions.calendar import month_of, start_of_indexed_week, week_inde
 from trowel.functions.expressions import constant, literal, named, one_of, only_if, within
 from trowel.functions.products import IS_SCORED
 from trowel.operators.joins import attach
-from trowel.operators.reshape import as_report, derive, fan_out, stack, zero_filled
+from trowel.operators.reshape import as_report, derive, stack, zero_filled
 from trowel.periods import WEEKS_IN_MONTH, month_start, reporting_periods
 from trowel.plans.core.hierarchy import UNIT, in_scope, units_with_region
 from trowel.plans.core.labour import weekly_labour
@@ -257,8 +257,8 @@ def weekly_facts(
     """
     year = Grid.year_to_date(Snapshot(spark, data_dir, today))
     since = month_start(year.first_month, -config.CHOSEN_HISTORY_MONTHS)
-    grid, pages = replace(year, periods=tuple(reporting_periods(since, today, today))), [SCORECARD_RULES, PLANNING_RULES]
-    store = FactStore(spark, job_folder(spark, store_dir, "weekly_facts"))
+    grid = replace(year, periods=tuple(reporting_periods(since, today, today)))
+    store, pages = FactStore(spark, job_folder(spark, store_dir, "weekly_facts")), [SCORECARD_RULES, PLANNING_RULES]
     store.write(grid, pages)
     flows = "contracts_sold contracts_collected contracts_built sqme_built revenue collected_not_built".split()
     units = zero_filled(stack(*(store.read(grid, rules).of("unit") for rules in pages)), flows)

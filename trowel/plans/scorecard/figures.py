@@ -29,7 +29,7 @@ FLOW_COLUMNS = """contracts_sold contracts_collected contracts_built sqme_sold s
 
 _WEEK_SHARE = 1 / WEEKS_IN_MONTH
 # These add up over units but not over time, so they are read at a period's last week.
-_STOCK_COLUMNS = ("collected_not_built",)
+_STOCK_COLUMNS = {"collected_not_built"}
 
 # Aggregates from units to places. A target with nothing to sum stays null, which is not the same as a target of 0.
 _TARGETS = {
@@ -78,7 +78,7 @@ def _weekly_mean(level: str) -> str:
 
 def _unit_periods(facts: WeeklyFacts) -> DataFrame:
     """Each known unit's flows and needs per period. Volumes add up; the people needed are a level and are averaged."""
-    flows = {name: sum_where(name, "is_last_week") if name in _STOCK_COLUMNS else f"sum({name})" for name in facts.flows}
+    flows = sums(facts.flows) | {name: sum_where(name, "is_last_week") for name in _STOCK_COLUMNS & set(facts.flows)}
     return (
         facts.grid.over_periods(derive(facts.of("unit"), **OWN_PLACE))
         .groupBy(*facts.keys, *PLACE_PERIOD)

@@ -87,7 +87,8 @@ class Grid:
         described = {(period.month, period.week_key): self._describe(period) for period in self.periods}
         table = constant([described.get((m, key)) for m in months for key in keys], f"array<struct<{_PERIOD_FIELDS}>>")
         in_month = f"INT(array_position({constant(keys, 'array<string>')}, week_key)) - 1"
-        return rows.selectExpr("*", f"inline(array(get({table}, {self._position('month')} * {len(keys)} + {in_month})))")
+        position = f"{self._position('month')} * {len(keys)} + {in_month}"
+        return rows.selectExpr("*", f"inline(array(get({table}, {position})))")
 
     def over_periods(self, weekly_rows: DataFrame) -> DataFrame:
         """Repeat rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""

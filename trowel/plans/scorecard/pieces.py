@@ -49,7 +49,7 @@ def outcome_rows(spark: SparkSession, outcomes: dict[Piece, str]) -> DataFrame:
 
 
 class StoredPage(ABC):
-    """This year's rows of a page at ``path``. Call ``refresh`` on a schedule; it picks up where the last call stopped."""
+    """This year's rows of a page at ``path``. Call ``refresh`` on a schedule; it picks up where it last stopped."""
 
     def __init__(self, snapshot: Snapshot, path: str):
         self.table = StoredTable(snapshot.spark, path)

@@ -124,7 +124,7 @@ def dated_within(table: str, columns: Collection[str], first: str, last: str) ->
 
 
 def padded(df: DataFrame, table: str) -> DataFrame:
-    """Add the columns of ``table`` that a narrow copy of it lacks. They cost nothing, and fail if they are ever read."""
+    """Add the columns of ``table`` that a narrow copy of it lacks. They cost nothing, and fail if ever read."""
     missing = (
         f"CAST(raise_error('{table}.{column} is not among the stored columns') AS {data_type}) AS {column}"
         for column, data_type in SCHEMAS[table].items()

@@ -171,8 +171,8 @@ def refresh_agent_cash(
 ) -> DataFrame:
     """Keep stored daily seller cash current: a changed contract takes its past payments and commission with it.
 
-    Only contract changes are followed here; ``refresh_from_all_feeds`` follows the instalments too. Each ``today`` has a
-    store of its own, begun from that day's other tables.
+    Only contract changes are followed here; ``refresh_from_all_feeds`` follows the instalments too. Each ``today`` has
+    a store of its own, begun from that day's other tables.
     """
     work_dir = job_folder(spark, store_dir, f"{AGENT_CASH.name}/{today.isoformat()}")
     return _follow_changes(AGENT_CASH, Snapshot(spark, data_dir, today), work_dir, batches)

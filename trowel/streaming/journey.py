@@ -38,7 +38,8 @@ class StoredJourney:
     def catch_up(self, everything: Snapshot, progress: int) -> None:
         """Restage every contract if the stored day is another: all have aged, and any may have a date that has come.
 
-        ``everything`` holds the contracts after batch ``progress``. A later batch is undone here, and has to come again.
+        ``everything`` holds the contracts after batch ``progress``. A later batch is undone here, and has to come
+        again.
         """
         self.start_from(everything)
         if self.table.stored.version().notes["as_of"] != (as_of := everything.today.isoformat()):

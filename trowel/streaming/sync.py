@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY
-from trowel.functions.expressions import constant, literal
+from trowel.functions.expressions import constant, literal, named
 from trowel.operators.reshape import derive, stack
 from trowel.plans.agents.cash import with_target_basis
 from trowel.session import checkpointed, job_folder
@@ -26,6 +26,7 @@ from trowel.streaming.updates import COPIES, Surroundings, Updates
 CHANGES = "contract_changes"
 GROWING = ("instalments", "timesheets", "inspections")
 
+_SIGNS_OF_WORK = ("timesheets", "inspections")
 _STORE = "live_feeds"
 _FEED_COLUMNS = {CHANGES: list(SCHEMAS[CHANGES])} | {name: COPIES[name].columns for name in GROWING}
 _CASH = "country cso_id day unit cash_received revenue_completed commission weekly_cash_target".split()
@@ -108,7 +109,7 @@ class FeedSync:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply rows that name their ``feed``, and hold their columns in a struct of that name."""
         batch = checkpointed(batch)
-        synced_at = dict(batch.selectExpr("feed", "STRING(synced_at) AS at").groupBy("feed").agg({"at": "max"}).collect())
+        synced_at = dict(batch.groupBy("feed").agg(*named(latest="STRING(max(synced_at))")).collect())
         rows = {name: batch.where(f"feed = {literal(name)}").select(f"{name}.*") for name in _FEED_COLUMNS}
         for name in synced_at.keys() & GROWING:
             self._surroundings.copy(name).add(rows[name].dropna(subset=COPIES[name].key), batch_id)
@@ -116,8 +117,8 @@ class FeedSync:
         changed = self._contracts.updates(rows[CHANGES])
         if synced_at.keys() & {CHANGES, "instalments"}:
             self._restate_cash(changed, checkpointed(self._surroundings.paid_days(rows["instalments"])))
-        if synced_at.keys() - {"instalments"}:
-            signs = (rows[name].selectExpr(f"{COPIES[name].key} AS contract_id") for name in ("timesheets", "inspections"))
+        if synced_at.keys() & {CHANGES, *_SIGNS_OF_WORK}:
+            signs = (rows[name].selectExpr(f"{COPIES[name].key} AS contract_id") for name in _SIGNS_OF_WORK)
             self.stores.journey.restage(self._including(changed, stack(*signs)), self._surroundings, batch_id)
         if CHANGES in synced_at:
             self._contracts.table.add(changed.new, batch_id)

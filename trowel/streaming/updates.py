@@ -58,7 +58,9 @@ class Updates:
         return self.rows.selectExpr(f"explode(array_compact(array(old.{field}, new.{field}))) AS {name}")
 
 
-def clustered_copy(snapshot: Snapshot, path: str, key: str, sources: Collection[str], rows: DataFrame) -> ClusteredTable:
+def clustered_copy(
+    snapshot: Snapshot, path: str, key: str, sources: Collection[str], rows: DataFrame
+) -> ClusteredTable:
     """``rows`` stored by ``key``. They are worked out again only if the files of their ``sources`` have changed."""
     copy = ClusteredTable(snapshot.spark, path, [key])
     stamps = [Folder(snapshot.spark, snapshot.path(name)).stamp() for name in sources]
@@ -94,7 +96,7 @@ class Surroundings:
         return self._with_places(self._places.read(), contracts, arrived)
 
     def around(self, updates: Updates, tables: Collection[str]) -> Callable[[DataFrame], Snapshot]:
-        """A maker of snapshots of the updated contracts, old or new, in which places and ``tables`` hold only their rows."""
+        """A maker of snapshots of the updated contracts, old or new, with only their rows of ``tables``."""
         found = {}
         for name in tables:
             if name == "instalments":
