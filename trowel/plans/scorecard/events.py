@@ -71,13 +71,20 @@ PLANNING_RULES = Rules(
 def weekly_events(grid: Grid, *pages: Rules) -> DataFrame:
     """One row per contract, ``event`` and ``week`` of the grid in which it applies under each of the ``rules``.
 
-    The contracts are scanned once for all of them. A "cashed" row has the ``amount`` of one plan's week.
+    The contracts are scanned once for all of them. A unit's contracts are brought together before they are repeated, so
+    that the repeats can be added up inside the task that made them. A "cashed" row has one plan's weekly ``amount``.
     """
     snapshot, events = grid.snapshot, {event for rules in pages for event in rules.events}
     contracts = in_scope(placed_contracts(snapshot).where(_IS_BUILD_WORK), country=grid.country)
     if "checked" in events:
         verdicts = first_pass_verdicts(snapshot, first_checks_since(grid.first_month), snapshot.today)
         contracts = contracts.join(verdicts, "contract_id", "left")
+    counts = {f"counts_in_{rules.name}": rules.counted for rules in pages}
+    if "cashed" in events:
+        # A second copy of each contract meets its payments, and counts for nothing else.
+        twice = contracts.selectExpr("*", "explode(array(FALSE, TRUE)) AS is_payer")
+        contracts = twice.join(_cashed_weeks(grid), ["contract_id", "is_payer"], "left")
+        counts = {name: f"{counted} AND NOT is_payer" for name, counted in counts.items()}
 
     variants, relevant = [], []
     for rules in pages:
@@ -85,20 +92,16 @@ def weekly_events(grid: Grid, *pages: Rules) -> DataFrame:
         timings = {event: _timing(grid, rules, event) for event in rules.events}
         variants += [{**own, "event": literal(event), "weeks": only_if(*timing)} for event, timing in timings.items()]
         relevant += [f"({applies})" for applies, _ in timings.values()]
-    counted = derive(contracts, **{f"counts_in_{rules.name}": rules.counted for rules in pages})
-    rows = fan_out(counted.where(" OR ".join(relevant)), ["* EXCEPT (collected, scored_sqme)"], variants)
-    if "cashed" not in events:
-        return rows.selectExpr("*", "explode(weeks) AS week")
-    paid = rows.where("weeks IS NOT NULL").join(_cashed_weeks(grid), ["contract_id", "event"], "left")
-    return paid.selectExpr("*", "explode(coalesce(cashed_weeks, weeks)) AS week")
+    by_unit = derive(contracts, **counts).where(" OR ".join(relevant)).hint("rebalance", *UNIT)
+    return fan_out(by_unit, ["* EXCEPT (collected, scored_sqme)"], variants).selectExpr("*", "explode(weeks) AS week")
 
 
 def _timing(grid: Grid, rules: Rules, event: str) -> tuple[str, str]:
     """The condition under which a contract can have ``event`` in the grid, and the array of its weeks."""
     first, last, counts = grid.first_week, grid.last_week, f"counts_in_{rules.name}"
     if event == "cashed":
-        # Money paid on an old or lost contract was still received. Its weeks come from the instalments.
-        return "NOT is_contractor", "array()"
+        # Money paid on an old or lost contract was still received.
+        return "cashed_week IS NOT NULL AND NOT is_contractor", "array(cashed_week)"
     if event not in STOCKS:
         day = {"sold": "signed", "collected": rules.collected, "built": "completed", "checked": "qa_date"}[event]
         last_day = min(last.end, grid.snapshot.today) if rules.stops_today else last.end
@@ -120,7 +123,7 @@ def _cashed_weeks(grid: Grid) -> DataFrame:
         .groupBy("plan_id", *named(week=week_index("paid_on")))
         .agg(*named(amount="sum(amount)"))
         .join(live_plans(snapshot), "plan_id")
-        .selectExpr("contract_id", "'cashed' AS event", "array(week) AS cashed_weeks", "amount")
+        .selectExpr("contract_id", "TRUE AS is_payer", "week AS cashed_week", "amount")
     )
 
 

@@ -99,17 +99,19 @@ def place_figures(facts: WeeklyFacts, *others: DataFrame) -> DataFrame:
     """Every place and period, described, with its flows and targets; with labour, also its headcounts and shortfalls.
 
     Flows, targets and gaps are carried up from unit rows to the wider places, while every row keeps its own headcounts.
-    One aggregation does both, and also picks up ``others``: further figures by place and period, null where absent.
+    One aggregation does both. ``others`` are further figures to be summed by place and period, and null where absent.
     """
     keys, rows = [*facts.keys, *PLACE_PERIOD], _unit_periods(facts)
     totals = {**PLACE_ATTRIBUTES, **{name: f"coalesce(sum({name}), 0)" for name in facts.flows}, **_TARGETS}
     if "labour" in facts.rules.topics:
         rows = derive(rows.join(headcounts(facts), keys, "full"), own_level="level", **_GAPS)
         totals |= {name: total_where(name, "level = own_level") for name in HEADCOUNTS} | _SHORTFALLS | _HIRES
-    totals |= sums(name for figures in others for name in figures.columns if name not in keys)
     places = fan_out(rows, ["* EXCEPT (level, name)"], [{"level": "level", "name": "name"}, *WIDER_PLACES])
-    figures = stack(places.where("name IS NOT NULL"), *others).groupBy(*keys).agg(*named(**totals))
-    return facts.grid.with_periods_described(figures.where("n_units > 0"))
+    figures = places.where("name IS NOT NULL").groupBy(*keys).agg(*named(**totals))
+    if others:
+        further = sums(name for other in others for name in other.columns if name not in keys)
+        figures = figures.join(stack(*others).groupBy(*keys).agg(*named(**further)), keys, "left")
+    return facts.grid.with_periods_described(figures)
 
 
 def revenue_targets(grid: Grid) -> DataFrame:
