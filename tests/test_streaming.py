@@ -47,8 +47,8 @@ def buckets_read(monkeypatch):
     found, matching = {}, ClusteredTable.matching
 
     def noted(table, rows):
-        first_layer = Path(table.stored.path, next(iter(table.stored.version().folders.values())))
-        found[Path(table.stored.path).name] = partitions_read(matching(table, rows)), len(list(first_layer.glob("b*")))
+        folder, [layer] = Path(table.stored.path.removeprefix("file:")), table.stored.version().folders.values()
+        found[folder.name] = partitions_read(matching(table, rows)), len(list(folder.glob(f"{layer}/bucket=*")))
         return matching(table, rows)
 
     with monkeypatch.context() as patch:

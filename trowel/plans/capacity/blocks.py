@@ -2,68 +2,92 @@
 
 Builds bunch at the end of a month, so one week against the next would only measure the calendar. Any four
 consecutive weeks hold exactly one month end, which makes blocks comparable.
+
+All of this is worked out on one narrow row per place and complete week, which the wide rows of a page then look up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.config import BLOCK_WEEKS
+from trowel.functions.aggregates import sums
 from trowel.functions.calendar import start_of_indexed_week, week_end
 from trowel.functions.expressions import literal, named, only_if, record
 from trowel.functions.numbers import exact, exact_ratio, ratio
 from trowel.operators.ordering import ByScore, number_rows
-from trowel.operators.reshape import as_report, derive, zero_filled
+from trowel.operators.reshape import as_report, derive, stack
 from trowel.operators.series import block_sums, over_series, with_streak
+from trowel.periods import Week
 from trowel.plans.capacity.constraints import planning_grid
 from trowel.plans.core.hierarchy import OWN_PLACE, PLACE, UNIT, spread_to_places
 from trowel.plans.scorecard.events import FUNNEL, PLANNING_RULES
 from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts
-from trowel.plans.scorecard.figures import place_figures
-from trowel.plans.scorecard.grid import Grid
 from trowel.sources.snapshot import Snapshot
 
-# The weekly figure behind each block sum.
+# The figure of a unit's week behind each block sum.
 _SUMMED = {
     "built": "contracts_built",
     "sold": "contracts_sold",
     "coll": "contracts_collected",
-    "sqme_built": "sqme_built",
+    "sqme_built": "coalesce(sqme_built, 0)",
     "target": "build_target",
-    "sales_target": "sales_target",
+    "sales_target": f"build_target * {config.SALES_UPLIFT}",
     "sqme_target": "sqme_target",
 }
+_CREWS = {"masons_4w": "count_if(worked)", "paid_4w": "count_if(paid)", "pay_4w": "coalesce(sum(pay), 0)"}
 _CREW_FIGURES = {"masons_prev_4w": "masons_4w", "paid_prev_4w": "paid_4w", "pay_prev_4w": "pay_4w"}
 _UNMEASURED = 9  # stands in for an attainment without a target, so that it is not named the weakest
 
+BLOCK_END = week_end(start_of_indexed_week("week"))
 BLOCK_COLUMNS = ["weeks_4w", *(f"{name}_{block}" for name in _SUMMED for block in ("4w", "prev_4w"))]
 CREW_COLUMNS = ["masons_4w", "masons_prev_4w", "epm_4w", "epm_prev_4w", "trig_masons", "trig_earnings"]
 FOCUS_COLUMNS = ["sqme_gap_4w", "focus_rank", "is_focus", "focus_weeks", "is_new_focus", "weakest_4w"]
 
 
-def _complete_weeks(grid: Grid) -> Grid:
-    return grid.keeping(lambda period: period.is_single_week and period.end < grid.snapshot.today)
-
+def weekly_history(facts: WeeklyFacts, with_focus: bool) -> DataFrame:
+    """Every place's complete weeks, each with the ``BLOCK_COLUMNS`` of the blocks that end with it.
 
-def with_block_week(grid: Grid, rows: DataFrame) -> DataFrame:
-    """Add the ``week`` with which each row's current block ends: the latest complete one up to the row's own last.
+    Facts with labour also give the ``CREW_COLUMNS``, and ``with_focus`` adds the ``FOCUS_COLUMNS``.
+    """
+    series = [*facts.keys, *PLACE]
+    units = facts.of("unit").where(f"week <= {_last_complete_week(facts)}")
+    parts, totals = [spread_to_places(units).select(*series, "week", *named(**_SUMMED))], sums(_SUMMED)
+    current = block_sums(series, "week", {"weeks_4w": "1"} | {f"{name}_4w": name for name in _SUMMED}, BLOCK_WEEKS)
+    blocks = current | block_sums(series, "week", {f"{name}_prev_4w": name for name in _SUMMED}, BLOCK_WEEKS, back=1)
+    readings = {"weakest_4w": only_if("sqme_target_4w != 0", _weakest_link())}
+    if "labour" in facts.rules.topics:
+        parts.append(_crew_members(facts))
+        totals, blocks, readings = totals | _CREWS, blocks | _earlier_crews(facts), readings | _crew_alerts()
+    if with_focus:
+        parts.append(_focus_ranks(facts, units))
+        totals |= sums(["focus_rank", "full_gap"])
+        blocks["is_focus"] = f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)"
+        readings["sqme_gap_4w"] = f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}"
+    # A crew also counts in blocks that end after the last complete week, and those have no unit's row.
+    weeks = stack(*parts).groupBy(*series, "week").agg(*named(**totals)).where("built IS NOT NULL")
+    history = derive(weeks, **blocks)
+    if with_focus:
+        history = with_streak(history, series, "week", "is_focus", "focus_weeks")
+        readings["is_new_focus"] = "focus_weeks = 1"
+    return derive(history, **readings).drop(*_SUMMED)
+
+
+def with_history(facts: WeeklyFacts, rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each place and period the ``history`` of the latest complete week up to its own last, as of ``focus_as_of``.
 
     So a week that is still open moves nothing, and a set of weeks reads like the last of them.
     """
-    week = f"least(last_week, {_complete_weeks(grid).last_week.index})"
-    return derive(rows, week=week, week_end=week_end(start_of_indexed_week("week")))
+    dated = derive(rows, week=f"least(last_week, {_last_complete_week(facts)})", focus_as_of=BLOCK_END)
+    return dated.join(history, [*facts.keys, *PLACE, "week"], "left")
 
 
-def with_blocks(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
-    """Add output and targets over the current and the previous block to rows with a block ``week``."""
-    figures, series = {"weeks": "1", **_SUMMED}, [*facts.keys, *PLACE]
-    weekly = {name: only_if("is_single_week AND is_complete", figure) for name, figure in figures.items()}
-    current = block_sums(series, "week", {f"{name}_4w": weekly[name] for name in weekly}, BLOCK_WEEKS)
-    previous = block_sums(series, "week", {f"{name}_prev_4w": weekly[name] for name in _SUMMED}, BLOCK_WEEKS, back=1)
-    return derive(derive(rows, **current, **previous), weakest_4w=only_if("sqme_target_4w != 0", _weakest_link()))
+def _last_complete_week(facts: WeeklyFacts) -> int:
+    return Week.of(facts.grid.snapshot.today).index - 1
 
 
 def _weakest_link() -> str:
@@ -80,67 +104,50 @@ def _weakest_link() -> str:
     return f"least({', '.join(scored)}).link"
 
 
-def with_crews(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
-    """Add the distinct masons working and paid in each row's current block, and their pay."""
-    keys, labour = [*facts.keys, *PLACE, "week"], spread_to_places(facts.of("person").where("work_lines IS NOT NULL"))
-    crews = (
-        labour.selectExpr("* EXCEPT (week)", f"explode(sequence(week, week + {BLOCK_WEEKS - 1})) AS week")
-        .groupBy(*keys, "person")
+def _crew_members(facts: WeeklyFacts) -> DataFrame:
+    """Each mason once for every place and block, by its last ``week``, in which they ``worked`` or were ``paid``."""
+    return (
+        spread_to_places(facts.of("person").where("work_lines IS NOT NULL"))
+        .selectExpr("* EXCEPT (week)", f"explode(sequence(week, week + {BLOCK_WEEKS - 1})) AS week")
+        .groupBy(*facts.keys, *PLACE, "week", "person")
         .agg(*named(worked="bool_or(work_lines > 0)", paid="bool_or(pay_lines > 0)", pay="sum(pay)"))
-        .groupBy(*keys)
-        .agg(*named(masons_4w="count_if(worked)", paid_4w="count_if(paid)", pay_4w="sum(pay)"))
     )
-    return zero_filled(rows.join(crews, keys, "left"), _CREW_FIGURES.values())
 
 
-def with_crew_alerts(facts: WeeklyFacts, crewed: DataFrame) -> DataFrame:
-    """Add masons and earnings per mason (epm) for both blocks, and flag a sharp fall from a full previous block."""
+def _earlier_crews(facts: WeeklyFacts) -> dict[str, str]:
+    """The crew's figures a block ago, which read 0 until the history holds that block in full."""
     has_baseline = f"week >= {facts.first_week} + {2 * BLOCK_WEEKS - 1}"
     frame = f"RANGE BETWEEN {BLOCK_WEEKS} PRECEDING AND {BLOCK_WEEKS} PRECEDING"
     a_block_ago = over_series([*facts.keys, *PLACE], "week", frame)
-    earlier = {then: f"IF({has_baseline}, max({now}) {a_block_ago}, 0)" for then, now in _CREW_FIGURES.items()}
+    return {then: f"IF({has_baseline}, max({now}) {a_block_ago}, 0)" for then, now in _CREW_FIGURES.items()}
+
+
+def _crew_alerts() -> dict[str, str]:
+    """Earnings per mason (epm) in both blocks, and whether they or the masons have fallen sharply."""
     # Pay per mason is compared cross-multiplied, so that a fall of exactly the alert share always counts.
     pay_fell = f"pay_4w * paid_prev_4w <= {config.ALERT_SHARE} * pay_prev_4w * paid_4w"
-    return derive(
-        derive(crewed, **earlier),
-        epm_4w=ratio("pay_4w", "paid_4w"),
-        epm_prev_4w=ratio("pay_prev_4w", "paid_prev_4w"),
-        trig_masons=f"masons_prev_4w > 0 AND masons_4w <= {config.ALERT_SHARE} * masons_prev_4w",
-        trig_earnings=f"pay_prev_4w > 0 AND {pay_fell}",
-    )
+    return {
+        "epm_4w": ratio("pay_4w", "paid_4w"),
+        "epm_prev_4w": ratio("pay_prev_4w", "paid_prev_4w"),
+        "trig_masons": f"masons_prev_4w > 0 AND masons_4w <= {config.ALERT_SHARE} * masons_prev_4w",
+        "trig_earnings": f"pay_prev_4w > 0 AND {pay_fell}",
+    }
 
 
-def _focus_ranks(facts: WeeklyFacts) -> DataFrame:
-    """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block.
-
-    That takes several shuffles and needs only area and targets, so wider rows never go through it.
-    """
-    units = facts.of("unit").where(f"week <= {_complete_weeks(facts.grid).last_week.index}")
+def _focus_ranks(facts: WeeklyFacts, units: DataFrame) -> DataFrame:
+    """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block."""
     weekly = {"target": "sqme_target", "built": "coalesce(sqme_built, 0)"}
     block = block_sums([*facts.keys, *UNIT], "week", weekly, BLOCK_WEEKS)
     is_full = f"week >= {facts.first_week} + {BLOCK_WEEKS - 1}"
     gap = only_if(is_full, f"{exact(block['target'])} - {exact(block['built'])}")
     peers = [*facts.keys, "country", "manager", "week"]
     gaps = units.select(*peers, *named(**OWN_PLACE, full_gap=gap))
-    return number_rows(gaps, peers, ByScore("full_gap", "name", descending=True), "focus_rank").drop("manager")
-
-
-def with_focus(facts: WeeklyFacts, rows: DataFrame) -> DataFrame:
-    """Add blocks and the focus list: each week, the units of each manager (or country) furthest behind on area."""
-    series = [*facts.keys, *PLACE]
-    listed = derive(
-        with_blocks(facts, rows.join(_focus_ranks(facts), [*series, "week"], "left")),
-        sqme_gap_4w=f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}",
-        is_focus=f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)",
-    )
-    return derive(with_streak(listed, series, "week", "is_focus", "focus_weeks"), is_new_focus="focus_weeks = 1")
+    return number_rows(gaps, peers, ByScore("full_gap", "name", descending=True), "focus_rank")
 
 
-def _weekly_output(snapshot: Snapshot, *more_topics: str) -> tuple[WeeklyFacts, DataFrame]:
-    """The facts of the current planning page's complete weeks, and just the figures that blocks add up."""
-    weeks = _complete_weeks(planning_grid(snapshot, None, snapshot.today))
-    facts = fresh_facts(weeks, PLANNING_RULES.only(*FUNNEL, *more_topics))
-    return facts, with_block_week(weeks, place_figures(facts.only(*FUNNEL)))
+def _current_history(snapshot: Snapshot, topics: Sequence[str], with_focus: bool) -> DataFrame:
+    facts = fresh_facts(planning_grid(snapshot, None, snapshot.today), PLANNING_RULES.only(*topics))
+    return derive(weekly_history(facts, with_focus), week_end=BLOCK_END)
 
 
 def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -148,8 +155,7 @@ def capacity_blocks(spark: SparkSession, data_dir: str, today: date = config.SNA
 
     An alert needs eight complete weeks, and fires when the figure has fallen by a fifth or more.
     """
-    facts, weeks = _weekly_output(Snapshot(spark, data_dir, today), "labour")
-    blocks = with_crew_alerts(facts, with_blocks(facts, with_crews(facts, weeks)))
+    blocks = _current_history(Snapshot(spark, data_dir, today), [*FUNNEL, "labour"], with_focus=False)
     return as_report(blocks, [*PLACE, "week_end", *BLOCK_COLUMNS, *CREW_COLUMNS])
 
 
@@ -159,5 +165,5 @@ def focus_ranking(spark: SparkSession, data_dir: str, today: date = config.SNAPS
     The list goes by the absolute gap in area over four complete weeks, so attention goes where most can be recovered.
     Branches, which have no manager, compete within their country.
     """
-    focus = with_focus(*_weekly_output(Snapshot(spark, data_dir, today)))
+    focus = _current_history(Snapshot(spark, data_dir, today), FUNNEL, with_focus=True)
     return as_report(focus, [*PLACE, "week_end", *FOCUS_COLUMNS])

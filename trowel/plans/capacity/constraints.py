@@ -12,7 +12,7 @@ from trowel.functions.numbers import excess, ratio
 from trowel.operators.reshape import as_report, derive
 from trowel.plans.scorecard.card import operating_rows
 from trowel.plans.scorecard.events import PLANNING_RULES
-from trowel.plans.scorecard.facts import WeeklyFacts, live_facts
+from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts
 from trowel.plans.scorecard.grid import PLACE_PERIOD, Grid
 from trowel.sources.snapshot import Snapshot
 
@@ -29,7 +29,7 @@ def planning_grid(snapshot: Snapshot, country: str | None, month: date | None) -
 
 
 def current_planning_facts(spark: SparkSession, data_dir: str, today: date) -> WeeklyFacts:
-    return live_facts(planning_grid(Snapshot(spark, data_dir, today), None, today), PLANNING_RULES)
+    return fresh_facts(planning_grid(Snapshot(spark, data_dir, today), None, today), PLANNING_RULES)
 
 
 def constrained_rows(facts: WeeklyFacts) -> DataFrame:

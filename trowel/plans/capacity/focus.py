@@ -12,16 +12,7 @@ from trowel.functions.calendar import week_label
 from trowel.functions.expressions import named
 from trowel.functions.numbers import ratio
 from trowel.operators.reshape import as_report, derive
-from trowel.plans.capacity.blocks import (
-    BLOCK_COLUMNS,
-    CREW_COLUMNS,
-    FOCUS_COLUMNS,
-    with_block_week,
-    with_blocks,
-    with_crew_alerts,
-    with_crews,
-    with_focus,
-)
+from trowel.plans.capacity.blocks import BLOCK_COLUMNS, CREW_COLUMNS, FOCUS_COLUMNS, weekly_history, with_history
 from trowel.plans.capacity.constraints import (
     CONSTRAINT_COLUMNS,
     DIAGNOSIS_COLUMNS,
@@ -31,7 +22,7 @@ from trowel.plans.capacity.constraints import (
     with_diagnosis,
 )
 from trowel.plans.capacity.sentences import SENTENCE_COLUMNS, with_sentences
-from trowel.plans.scorecard.events import PLANNING_RULES
+from trowel.plans.scorecard.events import FUNNEL, PLANNING_RULES
 from trowel.plans.scorecard.facts import WeeklyFacts, fact_source
 from trowel.plans.scorecard.grid import PLACE_PERIOD
 from trowel.sources.snapshot import Snapshot
@@ -54,7 +45,6 @@ _OWN_COLUMNS = """parent manager n_units month_label n_weeks is_single_week peri
 _LABELS = {
     "week_label": f"IF(is_single_week, {week_label('period_start')}, 'W' || array_join(split(week_key, ''), '+W'))",
     "is_current_week": "is_single_week AND NOT is_complete",
-    "focus_as_of": "week_end",
 }
 
 
@@ -63,15 +53,15 @@ def _own_figures(facts: WeeklyFacts) -> DataFrame:
     keys = [*facts.keys, "country", "last_week"]
     rates = facts.of("country").select(*keys[:-1], *named(last_week="week", approval_rate=ratio("approved", "lines")))
     # There is one rate per configured country and week of the calendar.
-    rows = with_block_week(facts.grid, constrained_rows(facts)).join(F.broadcast(rates), keys, "left")
-    workings = ["whole_masons_to_hire", "week", "week_end"]
+    rows = constrained_rows(facts).join(F.broadcast(rates), keys, "left")
+    workings = ["whole_masons_to_hire", "last_week"]
     return rows.selectExpr(*facts.keys, *PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *workings)
 
 
 def planning_page(facts: WeeklyFacts) -> DataFrame:
     """Everything that the planning page shows for each place and week set of the planning ``facts``."""
-    rows = with_diagnosis(with_crew_alerts(facts, with_focus(facts, with_crews(facts, _own_figures(facts)))))
-    carried = [*BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS]
+    rows = with_history(facts, with_diagnosis(_own_figures(facts)), weekly_history(facts, with_focus=True))
+    carried = ["focus_as_of", *BLOCK_COLUMNS, *CREW_COLUMNS, *FOCUS_COLUMNS]
     page = derive(with_sentences(rows), **_LABELS, **_BLOCK_SCORES)
     own = [*facts.keys, *PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *DIAGNOSIS_COLUMNS]
     return as_report(page, [*own, *_LABELS, *carried, *_BLOCK_SCORES, *SENTENCE_COLUMNS])
@@ -96,6 +86,6 @@ def capacity_focus(
 def capacity_takeaways(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """The plain-language constraint reading, diagnosis and takeaway for each place and week set."""
     facts = current_planning_facts(spark, data_dir, today)
-    diagnosed = with_block_week(facts.grid, with_diagnosis(constrained_rows(facts)))
-    rows = derive(with_sentences(with_blocks(facts, diagnosed)), focus_as_of="week_end")
+    blocks = weekly_history(facts.only(*FUNNEL), with_focus=False)
+    rows = with_sentences(with_history(facts, with_diagnosis(constrained_rows(facts)), blocks))
     return as_report(rows, [*PLACE_PERIOD, "constraint_type", "side", "focus_as_of", "weakest_4w", *SENTENCE_COLUMNS])

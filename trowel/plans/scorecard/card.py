@@ -71,7 +71,7 @@ def operating_rows(facts: WeeklyFacts, *others: DataFrame) -> DataFrame:
 
 def funnel_rows(grid: Grid, *more_topics: str) -> DataFrame:
     """The scorecard's ``operating_rows`` without backlog, cash, quality and ranks."""
-    return operating_rows(live_facts(grid, SCORECARD_RULES.only(*FUNNEL, "onsite", "labour", *more_topics)))
+    return operating_rows(fresh_facts(grid, SCORECARD_RULES.only(*FUNNEL, "onsite", "labour", *more_topics)))
 
 
 def scorecard(grid: Grid, source: FactSource = fresh_facts, months: Collection[date] | None = None) -> DataFrame:

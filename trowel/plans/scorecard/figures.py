@@ -17,7 +17,7 @@ from trowel.periods import WEEKS_IN_MONTH
 from trowel.plans.core.budgets import budget_entries
 from trowel.plans.core.hierarchy import OWN_PLACE, WIDER_PLACES, in_scope
 from trowel.plans.scorecard.events import FUNNEL, SCORECARD_RULES, STOCKS
-from trowel.plans.scorecard.facts import WeeklyFacts, live_facts
+from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts, live_facts
 from trowel.plans.scorecard.grid import PLACE_ATTRIBUTES, PLACE_PERIOD, Grid
 from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
 from trowel.sources.snapshot import Snapshot
@@ -127,7 +127,8 @@ def revenue_targets(grid: Grid) -> DataFrame:
 
 
 def _this_year(spark: SparkSession, data_dir: str, today: date, topics: Sequence[str]) -> WeeklyFacts:
-    return live_facts(Grid.year_to_date(Snapshot(spark, data_dir, today)), SCORECARD_RULES.only(*topics))
+    source = fresh_facts if "labour" in topics else live_facts
+    return source(Grid.year_to_date(Snapshot(spark, data_dir, today)), SCORECARD_RULES.only(*topics))
 
 
 def scorecard_flows(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
