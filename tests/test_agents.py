@@ -177,3 +177,18 @@ def test_filters_on_the_officers_page_change_no_rank_and_a_day_brings_its_month(
     assert values(spark.table("agent_standing_counts"), "standing", "officers") == {"Needs support": 1}
     [ana] = jobs.agent_scorecard(spark, officers, territory="North", day=day("2026-08-31")).collect()
     assert (ana.contracts_sold, ana.cash_day, ana.cash_month) == (2, 1, 1)
+
+
+def test_the_product_mix_sets_paint_and_gifts_beside_scored_sales(spark, make_data):
+    kinds = [{}, {"phase": "2"}, {"product": "Plaster", "d75": "2026-08-09"}, {"product": "Paint"}, {"value": 0}]
+    data = make_data(contracts=[contract(country_c="Uganda", place="lake", area=100, **kind) for kind in kinds])
+    [mix] = jobs.agent_product_mix(spark, data).collect()
+    assert (mix.contracts_sold, mix.contracts_sold_all, mix.floor_sold, mix.plaster_sold) == (2, 3, 1, 1)
+    assert (mix.sqme_sold, mix.sqme_collected, mix.paint_m2, mix.donated) == (233.3, 33.3, 100, 1)
+
+
+def test_tenure_runs_from_the_hiring_to_today_at_most(spark, make_data):
+    people = [{"id": "ana", "hire_date_c": "2026-08-22", "staff_position_c": " Driver "}]
+    months = keyed(jobs.agent_tenure(spark, make_data(people=people, contracts=[contract(d50="2026-09-02")])), "month")
+    assert {month: row.days_available for month, row in months.items()} == {"2026-08-01": 10, "2026-09-01": 17}
+    assert {(row.is_part_month, row.is_new_cso, row.is_ranked) for row in months.values()} == {(True, True, False)}

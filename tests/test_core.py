@@ -97,3 +97,18 @@ def test_a_later_years_branch_plan_counts_once_that_year_has_begun(spark, make_d
     assert jobs.unit_month_targets(spark, data).isEmpty()
     targets = jobs.scorecard_targets(spark, data, today=day("2027-01-25")).where("week_key = '1234'")
     assert values(targets.where("name = 'Rift'"), "month", "build_target") == {"2026-12-01": None, "2027-01-01": 8}
+
+
+def test_a_branchs_daily_targets_collapse_to_the_greatest_of_the_month(spark, make_data):
+    days = [("Lake Branch", "2026-07-01", 8), ("Lake", "2026-07-31", 9), (None, "2026-07-02", 99)]
+    targets = [target(name, on, country="Uganda", build_target=builds) for name, on, builds in days]
+    [month] = jobs.branch_month_targets(spark, make_data(unit_targets=targets)).collect()
+    assert (month.branch, month.build_target, month.sqme_target) == ("Lake", 9, 80)
+
+
+def test_every_product_text_of_a_live_contract_is_listed_with_its_class(spark, make_data):
+    texts = ["Plaster_Paint", "Plaster_Paint", "Cluster", "cluster", None]
+    data = make_data(contracts=[*(contract(product=text) for text in texts), contract(deleted=True)])
+    found = {text: row[1:] for text, row in keyed(jobs.product_classes(spark, data), "product_text").items()}
+    assert found.pop("Plaster_Paint") == ("Paint", 2)
+    assert found == {"Cluster": ("Floor", 1), "cluster": ("Other", 1), None: ("Unknown", 1)}

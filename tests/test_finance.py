@@ -92,3 +92,18 @@ def test_only_floors_and_plaster_count_towards_the_area_budget(spark, make_data)
         "2026-01-01": (10, 333, 666, 999, 343, 2008, 686, 0.5),
         "2026-02-01": (0, 0, 0, 0, 0, 0, 5, 0),
     }
+
+
+def test_the_budgeted_cost_is_a_ratio_of_sums_and_not_a_mean_of_ratios(spark, make_data):
+    figures = [("A", "sqme", 10), ("A", "cogs", 100), ("B", "sqme", 90), ("B", "cogs", 150), ("B", "revenue", 50)]
+    sheets = [budget("Uganda", branch, metric, [figure]) for branch, metric, figure in figures]
+    data = make_data(budget_plans=[*sheets, budget("Uganda", None, "rate_per_usd", [4])])
+    [january] = jobs.budget_cost_to_serve(spark, data).collect()
+    assert (january.layer, january.burn_budget, january.cts_budget, january.cts_budget_usd) == ("branch", -200, -2, 0.5)
+
+
+def test_a_days_revenue_has_every_phase_but_no_contractors_or_lost_work(spark, make_data):
+    kinds = [{}, {"phase": "2"}, {"record_type": "Contractor"}, {"stage_name": "Closed Lost"}]
+    data = make_data(contracts=[contract(completed="2026-12-01", value=0.1, **kind) for kind in kinds])
+    [built] = jobs.completed_value_daily(spark, data).collect()
+    assert (built.territory, built.contracts, built.jobs, built.completed_value) == ("North", 2, 1, 0.2)

@@ -147,3 +147,10 @@ def test_a_masons_days_show_work_and_pay_apart_even_outside_any_unit(spark, make
         "2026-09-01": (None, 1, 0, 0),
         "2026-09-02": (None, 1, 1, 50),
     }
+
+
+def test_approvals_count_by_end_date_with_or_without_a_mason(spark, make_data):
+    lines = [line(None, "2026-08-08"), line("m", "2026-08-01", end_date="2026-08-14", status=None)]
+    data = make_data(timesheets=[*lines, line("m", "2026-08-09", is_deleted=None)])
+    [week] = jobs.timesheet_approval_rate(spark, data).collect()
+    assert (str(week.week_start), week.lines, week.approval_rate) == ("2026-08-08", 2, 0.5)
