@@ -17,7 +17,7 @@ from trowel.llm.latent import COLUMNS, Cells, Passages, cosine_search, fit_laten
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 # Made-up benchmark items of 16 to 74 words.
 ITEMS = [(number, prose(f"item {number}", 16 + 2 * number)) for number in range(30)]
-ODD_ITEMS = [(90, None), (91, ""), (92, "ka ki"), ITEMS[0]]
+ODD_ITEMS = [(90, None), (91, ""), (92, "ko mu"), ITEMS[0]]
 
 
 def hidden(seed: object, words: list[str], around: int = 60) -> str:
