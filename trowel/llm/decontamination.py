@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trowel.llm.alignment import Item, LeakRules
-from trowel.llm.arrays import byte_slices, gathered, run_offsets
+from trowel.llm.arrays import SLICE_BYTES, byte_slices, gathered, run_offsets
 from trowel.llm.characters import Words, tokens_of
 from trowel.llm.cluster import Columns, identity, map_batches, map_groups, stored
 from trowel.llm.latent import PASSAGE_WORDS, STRIDE, Cells, LatentSpace, Passages, cosine_search, fit_latent_space
@@ -181,8 +181,10 @@ def _matches(
 
 
 def _search(corpus: DataFrame, space: Broadcast, shards: Sequence[str], rules: LeakRules) -> DataFrame:
+    at_once = _SEARCHED_BYTES if len(shards) > _SHARDS_HELD else SLICE_BYTES
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for some in gathered(batches, _SEARCHED_BYTES):
+        for some in gathered(batches, at_once):
             slices = (batch[part] for batch in some for part in byte_slices(batch["text"]))
             cut = [(rows["document"], words := tokens_of(rows["text"]), Passages(words)) for rows in slices]
             for shard in map(_read_shard, shards):
