@@ -42,8 +42,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM interprets a method longer than this, which is slower than not fusing the stage at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Every sort and hash table of a task starts by taking one page, and on a large heap Spark makes that 64 MB.
-    "spark.buffer.pageSize": "2m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
 }
