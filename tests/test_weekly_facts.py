@@ -5,6 +5,11 @@ import pytest
 from tests.results import assert_same_rows, keyed, partitions_read, plan_of, records, stored_plans
 from tests.tables import contract, day, target
 from trowel import jobs
+from trowel.plans.scorecard.events import PLANNING_RULES
+from trowel.plans.scorecard.facts import live_facts
+from trowel.plans.scorecard.figures import place_figures
+from trowel.plans.scorecard.grid import Grid
+from trowel.sources.snapshot import Snapshot
 
 PAGES = [jobs.capacity_focus, jobs.period_scorecard]
 
@@ -36,6 +41,19 @@ def test_both_pages_read_the_one_store_and_only_their_own_partitions(spark, mess
     assert_same_rows(rows, records(page(spark, messy_dir, "Rwanda", day("2026-07-01"))))
 
 
+@pytest.mark.parametrize("page", PAGES)
+def test_a_page_is_planned_once_and_sorts_no_rows_to_add_them_up(spark, store, page):
+    plan = plan_of(page(spark, store, store_dir=store))
+    assert "dynamicpruning" not in plan and "SortAggregate" not in plan
+
+
+def test_a_filter_on_finished_figures_reaches_the_timesheet_scans(tuned, messy_dir):
+    grid = Grid.year_to_date(Snapshot(tuned({"spark.sql.maxMetadataStringLength": "5000"}), messy_dir))
+    plan = plan_of(place_figures(live_facts(grid, PLANNING_RULES)).where("country = 'Kenya'"))
+    scans = [line for line in plan.splitlines() if "timesheets.parquet" in line]
+    assert scans and all("EqualTo(country,Kenya)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("page", "options", "lacking"),
     [

@@ -6,8 +6,8 @@ Contracts, payments, inspections, timesheets and targets are reduced, in one sca
 * ``person``: what a seller or mason did in a unit and week, since people cannot be added up;
 * ``country``: a country's timesheet lines and approvals in a week, whatever their unit.
 
-A page reads them several times over, so it stores them first, by country and month. They can also be stored ahead for
-both pages together, which then read no contract or timesheet at all.
+A page reads them several times over, so it stores them first. They can also be stored ahead for both pages together,
+by country and month, and the pages then read no contract or timesheet at all.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ from trowel.sources.files import Folder
 from trowel.sources.snapshot import Snapshot
 
 _KEYS = ["rules", "grain", *UNIT, "week", "person"]
-_PARTITIONS = ["country", "month"]
+# The folders go by a copy of the country. Were it the join key itself, Spark would plan half of the page once more
+# inside every scan of the facts, hoping to prune countries that the page always has.
+_PARTITIONS = ["of_country", "month"]
 
 # Who is behind an event, and what it shows them doing.
 _ACTORS = {
@@ -82,8 +84,8 @@ class WeeklyFacts:
         firsts = [span.first_week.index for span in self.spans]
         return f"get({constant(firsts, 'array<int>')}, span)" if firsts else str(self.grid.first_week.index)
 
-    def of(self, grain: str) -> DataFrame:
-        rows = self.rows.where(f"grain = {literal(grain)}")
+    def of(self, *grains: str) -> DataFrame:
+        rows = self.rows.where(one_of("grain", grains))
         if not self.spans:
             return rows
         covered = [set(span.weeks) for span in self.spans]
@@ -104,11 +106,15 @@ def live_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
 
 
 def fresh_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
-    """The facts as the sources are now, stored until the application ends."""
-    spark = grid.snapshot.spark
-    store = FactStore(spark, temporary_folder(spark, "weekly_facts"))
-    store.write(grid, [rules])
-    return store.read(grid, rules)
+    """The facts as the sources are now, stored until the application ends.
+
+    Their one page reads all their months, so they are not shuffled into folders. Each task sorts what it has, which
+    lets a reader skip the row groups of other grains and countries.
+    """
+    spark, rows = grid.snapshot.spark, _weekly_rows(grid, [rules])
+    folder = f"{temporary_folder(spark, 'weekly_facts')}/rows"
+    rows.sortWithinPartitions("grain", "country").write.parquet(folder)
+    return WeeklyFacts(grid, rules, spark.read.schema(rows.schema).parquet(folder))
 
 
 def fact_source(spark: SparkSession, store_dir: str | None) -> FactSource:
@@ -123,7 +129,7 @@ class FactStore:
         self._spark, self._editions = spark, Editions(spark, path)
 
     def write(self, grid: Grid, pages: Sequence[Rules]) -> None:
-        rows = derive(_weekly_rows(grid, pages), month=month_of(start_of_indexed_week("week")))
+        rows = derive(_weekly_rows(grid, pages), of_country="country", month=month_of(start_of_indexed_week("week")))
         with self._editions.replacement() as folder:
             arranged = rows.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "rules", "grain")
             arranged.write.partitionBy(*_PARTITIONS).parquet(folder)
@@ -140,7 +146,7 @@ class FactStore:
         first, last = grid.first_week, grid.last_week
         rows = self._spark.read.schema(StructType.fromJson(contents["schema"])).parquet(folder)
         rows = rows.where(f"{within('month', first.month, last.month)} AND {within('week', first.index, last.index)}")
-        return WeeklyFacts(grid, rules, in_scope(rows, country=grid.country, rules=rules.name).drop("month"))
+        return WeeklyFacts(grid, rules, in_scope(rows, of_country=grid.country, rules=rules.name).drop(*_PARTITIONS))
 
 
 def _extent(grid: Grid, rules: Rules) -> dict[str, list]:

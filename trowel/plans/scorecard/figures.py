@@ -18,7 +18,7 @@ from trowel.plans.core.budgets import budget_entries
 from trowel.plans.core.hierarchy import OWN_PLACE, WIDER_PLACES, in_scope
 from trowel.plans.scorecard.events import FUNNEL, SCORECARD_RULES, STOCKS
 from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts, live_facts
-from trowel.plans.scorecard.grid import PLACE_ATTRIBUTES, PLACE_PERIOD, Grid
+from trowel.plans.scorecard.grid import PLACE_ATTRIBUTES, PLACE_PERIOD, TERRITORY_ATTRIBUTES, Grid
 from trowel.plans.scorecard.people import HEADCOUNTS, headcounts
 from trowel.sources.snapshot import Snapshot
 
@@ -81,10 +81,10 @@ def _unit_periods(facts: WeeklyFacts) -> DataFrame:
     flows = sums(facts.flows) | {name: sum_where(name, "is_last_week") for name in _STOCK_COLUMNS & set(facts.flows)}
     return (
         facts.grid.over_periods(derive(facts.of("unit"), **OWN_PLACE))
-        .groupBy(*facts.keys, *PLACE_PERIOD)
+        .groupBy(*facts.keys, *PLACE_PERIOD, "unit", "district", "manager", "region")
         .agg(
-            *named(**flows, **{name: f"min({name})" for name in ("unit", "district", "manager", "region")}),
             *named(
+                **flows,
                 build_target=_volume("build_target"),
                 sqme_target=_volume("sqme_target"),
                 min_masons=_weekly_mean("masons_needed"),
@@ -104,10 +104,11 @@ def place_figures(facts: WeeklyFacts, *others: DataFrame) -> DataFrame:
     keys, rows = [*facts.keys, *PLACE_PERIOD], _unit_periods(facts)
     totals = {**PLACE_ATTRIBUTES, **{name: f"coalesce(sum({name}), 0)" for name in facts.flows}, **_TARGETS}
     if "labour" in facts.rules.topics:
-        rows = derive(rows.join(headcounts(facts), keys, "full"), own_level="level", **_GAPS)
+        # A reader's filter on the keys passes through a left join to both its sides; a full join would stop it.
+        rows = derive(headcounts(facts).join(rows, keys, "left"), own_level="level", **_GAPS)
         totals |= {name: total_where(name, "level = own_level") for name in HEADCOUNTS} | _SHORTFALLS | _HIRES
     places = fan_out(rows, ["* EXCEPT (level, name)"], [{"level": "level", "name": "name"}, *WIDER_PLACES])
-    figures = places.where("name IS NOT NULL").groupBy(*keys).agg(*named(**totals))
+    figures = places.where("name IS NOT NULL").groupBy(*keys, *named(**TERRITORY_ATTRIBUTES)).agg(*named(**totals))
     if others:
         further = sums(name for other in others for name in other.columns if name not in keys)
         figures = figures.join(stack(*others).groupBy(*keys).agg(*named(**further)), keys, "left")

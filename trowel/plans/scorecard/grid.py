@@ -17,11 +17,15 @@ from trowel.sources.snapshot import Snapshot
 
 PLACE_PERIOD = [*PLACE, "month", "week_key"]
 
-# Aggregates over the units of a place that describe it.
+# What describes a place, from its units. Spark sorts all rows to aggregate a text, so what only a territory has is
+# grouped by, and the first region in the alphabet is found by its number.
+TERRITORY_ATTRIBUTES = {
+    "parent": only_if("level = 'territory'", "district"),
+    "manager": only_if("level = 'territory'", "manager"),
+}
+_REGIONS = f"array({', '.join(map(literal, sorted(config.REGIONS.values())))})"
 PLACE_ATTRIBUTES = {
-    "parent": only_if("level = 'territory'", "min(district)"),
-    "manager": only_if("level = 'territory'", "min(manager)"),
-    "region": only_if("level != 'country'", "min(region)"),
+    "region": only_if("level != 'country'", f"get({_REGIONS}, INT(min(array_position({_REGIONS}, region))) - 1)"),
     "n_units": "count(unit)",
 }
 
@@ -182,7 +186,8 @@ def period_spine(spark: SparkSession, data_dir: str, today: date = config.SNAPSH
     columns = """parent manager region n_units n_weeks period_start period_end wednesdays is_complete is_whole_month
         period_label"""
     grid = Grid.year_to_date(Snapshot(spark, data_dir, today))
-    places = spread_to_places(units_with_region(grid.snapshot)).groupBy(*PLACE).agg(*named(**PLACE_ATTRIBUTES))
+    members = spread_to_places(units_with_region(grid.snapshot))
+    places = members.groupBy(*PLACE, *named(**TERRITORY_ATTRIBUTES)).agg(*named(**PLACE_ATTRIBUTES))
     calendar = constant(list(map(_key, grid.periods)), "array<struct<month date, week_key string>>")
     spine = grid.with_periods_described(places.selectExpr("*", f"inline({calendar})"))
     return as_report(spine, [*PLACE_PERIOD, *columns.split()])

@@ -45,17 +45,18 @@ HEADCOUNTS = {
 
 
 def headcounts(facts: WeeklyFacts) -> DataFrame:
-    """The ``HEADCOUNTS`` of each place and period in which anybody was active."""
+    """The ``HEADCOUNTS`` of every place and period. The units' own rows, with no person, give quiet ones a row too."""
     slots = range(WEEKS_IN_QUARTER)
     masks = {name: f"bit_or(IF({active}, shiftleft(1, slot), 0))" for name, active in _ACTIVITIES.items()}
     weekly_pay = {f"pay_{slot}": exact(total_where("pay", f"slot = {slot}")) for slot in slots}
     packed = (
-        derive(spread_to_places(facts.of("person")), slot=f"week % {WEEKS_IN_QUARTER}")
+        derive(spread_to_places(facts.of("person", "unit")), slot=f"week % {WEEKS_IN_QUARTER}")
         .groupBy(*facts.keys, *PLACE, "person", *named(quarter=f"week div {WEEKS_IN_QUARTER}"))
         .agg(*named(**masks, **weekly_pay))
     )
 
-    active = facts.grid.over_quarter_periods(packed).where(f"(({' | '.join(masks)}) & all_weeks) != 0")
+    is_active = f"(({' | '.join(masks)}) & all_weeks) != 0"
+    active = facts.grid.over_quarter_periods(packed).where(f"{is_active} OR person IS NULL")
     period_pay = " + ".join(f"IF((all_weeks & {1 << slot}) != 0, pay_{slot}, 0)" for slot in slots)
     earning = derive(active, earnings=f"IF({_PAID}, {period_pay}, NULL)")
     return earning.groupBy(*facts.keys, *PLACE_PERIOD).agg(*named(**HEADCOUNTS))
