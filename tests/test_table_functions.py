@@ -5,9 +5,13 @@ from pyspark.errors import PySparkException
 from tests.results import assert_same_rows, keyed, plan_of, records
 from tests.tables import contract, day, line, target
 from trowel import jobs
+from trowel.functions.expressions import literal
 from trowel.plans.capacity.sql_calls import default_views
 from trowel.plans.capacity.table_functions import register_table_functions
+from trowel.plans.scorecard.card import scorecard
 from trowel.plans.scorecard.facts import fresh_facts
+from trowel.plans.scorecard.grid import Grid
+from trowel.sources.schemas import SCHEMAS
 from trowel.sources.snapshot import Snapshot
 
 
@@ -56,6 +60,63 @@ def test_a_month_beyond_the_calendar_is_empty_and_one_before_it_is_refused(sessi
         session.sql("SELECT * FROM capacity_focus(month => DATE '2023-12-31')").collect()
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        (None,) * 6,
+        ("Rwanda", "district", None, day("2026-06-20"), day("2026-08-10"), "43"),
+        (None, None, "Kenya", None, day("2026-05-03"), "Q"),
+    ],
+)
+def test_worker_roster_gives_the_rows_of_the_job(spark, session, messy_dir, arguments):
+    jobs.worker_roster(spark, messy_dir, *arguments)
+    called = session.sql(f"SELECT * FROM worker_roster({', '.join(map(literal, arguments))})")
+    assert called.dtypes == spark.table("worker_roster").dtypes
+    assert (rows := records(called))
+    assert_same_rows(rows, records(spark.table("worker_roster")))
+
+
+def test_a_roster_of_unstarted_weeks_is_empty_and_an_unknown_week_is_refused(session):
+    assert session.sql("SELECT * FROM worker_roster(start_day => DATE '2026-09-01', week_set => '4')").collect() == []
+    with pytest.raises((PySparkException, Py4JJavaError), match="digits from 1 to 4"):
+        session.sql("SELECT * FROM worker_roster(week_set => '15')").collect()
+
+
+def test_a_rosters_country_and_weeks_reach_the_scans(session):
+    plan = plan_of(session.sql("SELECT * FROM worker_roster('Kenya', end_day => DATE '2026-08-31', week_set => '2')"))
+    assert "EqualTo(country,Kenya)" in plan and "NestedLoop" not in plan
+    assert "GreaterThanOrEqual(start_date,2026-07-08)" in plan and "LessThanOrEqual(date_c,2026-08-14)" in plan
+
+
+def test_without_a_people_table_a_mason_with_no_typed_name_goes_by_id(tuned, make_data):
+    data = make_data(unit_targets=[target("North", "2026-08-01")], timesheets=[line("m", "2026-08-03", 5, mason=None)])
+    own = tuned({})
+    tables = {name: Snapshot(own, data).table(name) for name in SCHEMAS if name != "people"}
+    register_table_functions(Snapshot(own, f"{data}/nowhere", tables=tables), names=["worker_roster"])
+    assert records(own.sql("SELECT mason_name, earnings FROM worker_roster()")) == [{"mason_name": "m", "earnings": 5}]
+
+
+@pytest.mark.parametrize("job", [jobs.worker_roster, jobs.worker_weekly])
+def test_braces_in_a_name_are_only_text(spark, messy_dir, job):
+    assert job(spark, messy_dir, name="{places} ${x} }").collect() == []
+
+
+# The windows end with the first and the second month of a quarter, and with today.
+@pytest.mark.parametrize(
+    "arguments", [("Rwanda", day("2026-07-20"), None), (None, day("2026-08-01"), day("2026-04-09")), (None,) * 3]
+)
+def test_period_scorecard_gives_the_rows_of_its_window(spark, session, messy_dir, arguments):
+    called = session.sql(f"SELECT * FROM period_scorecard({', '.join(map(literal, arguments))})")
+    card = scorecard(Grid.of_window(Snapshot(spark, messy_dir), *arguments))
+    assert called.dtypes == card.dtypes and "NestedLoop" not in plan_of(called)
+    assert_same_rows(records(called), records(card))
+
+
+def test_a_scorecard_from_before_the_calendar_is_refused(session):
+    with pytest.raises((PySparkException, Py4JJavaError), match="starts with 2023-07"):
+        session.sql("SELECT name FROM period_scorecard(first_month => DATE '2023-06-30')").collect()
+
+
 def test_a_calls_dates_reach_the_scans(session):
     plan = plan_of(session.sql("SELECT * FROM worker_weekly(NULL, NULL, DATE '2026-09-14')"))
     assert "GreaterThanOrEqual(start_date,2026-07-01)" in plan and "NestedLoop" not in plan

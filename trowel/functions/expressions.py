@@ -15,6 +15,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def select_list(*columns: str, **expressions: str) -> str:
+    """The same for SQL text, after the plain ``columns``."""
+    return ", ".join([*columns, *(f"{expression} AS `{name}`" for name, expression in expressions.items())])
+
+
 def literal(value: object) -> str:
     """``value`` as a SQL constant. A float becomes a decimal, so ``0.333`` is exactly that."""
     if value is None:

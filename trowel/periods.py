@@ -14,6 +14,8 @@ from itertools import combinations, groupby
 WEEKS_IN_MONTH = 4
 WEEKS_IN_QUARTER = 12
 QUARTER_KEY = "Q"
+# A quarter as a report sees it that ends with its first or its second month.
+SHORT_QUARTER_KEYS = ("Q1", "Q2")
 
 
 def month_start(day: date, offset: int = 0) -> date:
@@ -91,7 +93,7 @@ class Period:
 
     @property
     def is_quarter(self) -> bool:
-        return self.week_key == QUARTER_KEY
+        return self.week_key.startswith(QUARTER_KEY)
 
     @property
     def is_single_week(self) -> bool:

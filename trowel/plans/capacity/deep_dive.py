@@ -93,6 +93,7 @@ def planning_deep_dive(
     if level not in (None, *_LEVELS):
         raise ValueError(f"There is no deep dive by {level!r}; choose one of {', '.join(_LEVELS)}")
     period = _chosen_period(month_start(month or today), week_set, today)
-    register_table_functions(Snapshot(spark, data_dir, today), fresh_facts, min(config.RECORDS_SINCE, period.month))
+    since = min(config.RECORDS_SINCE, period.month)
+    register_table_functions(Snapshot(spark, data_dir, today), fresh_facts, since, ["worker_weekly", "capacity_focus"])
     materialize(spark.sql(trend_sql(level, name, period)), "planning_trend", store_dir)
     return spark.sql(masons_sql(level, name, period))

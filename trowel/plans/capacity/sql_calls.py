@@ -1,8 +1,8 @@
 """The capacity datasets for SQL users, callable with typed arguments.
 
-``worker_weekly`` and ``capacity_focus`` are table functions of plain SQL. The arguments of ``period_scorecard`` and
-``worker_roster`` decide which periods exist, so they have to be known before the dataset is planned. A call to any of
-the four may therefore go in braces, where ``spark.sql`` would take a DataFrame::
+All four are table functions of plain SQL. A function is planned before its arguments are known, so the two pages then
+scan their sources for every month. For a page that scans only its own window, and each source once, a call may also go
+in braces, where ``spark.sql`` would take a DataFrame::
 
     SELECT name, sqme_built
     FROM {period_scorecard('Uganda', DATE '2026-08-01')}
@@ -15,8 +15,6 @@ computed, and the dataset is then built for just those values.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,7 @@ from trowel.functions.expressions import literal, record
 from trowel.functions.products import register_product_class
 from trowel.plans.capacity.constraints import planning_grid
 from trowel.plans.capacity.focus import planning_page
-from trowel.plans.capacity.table_functions import register_table_functions
+from trowel.plans.capacity.table_functions import PARAMETERS, register_table_functions
 from trowel.plans.scorecard.card import scorecard
 from trowel.plans.scorecard.events import PLANNING_RULES
 from trowel.plans.scorecard.facts import fresh_facts, live_facts
@@ -35,12 +33,7 @@ from trowel.plans.workers.roster import Selection, roster
 from trowel.plans.workers.weekly import weekly_sheet
 from trowel.sources.catalog import share
 from trowel.sources.snapshot import Snapshot
-
-
-@dataclass(frozen=True)
-class _Dataset:
-    parameters: dict[str, str]  # SQL types by name. Every one may be null or left out.
-    build: Callable[..., DataFrame]
+from trowel.sources.templates import signature
 
 
 def _scorecard(snapshot: Snapshot, *window) -> DataFrame:
@@ -55,14 +48,11 @@ def _roster(snapshot: Snapshot, country: str | None, level: str | None, name: st
     return roster(snapshot, country, level, name, Selection.of(snapshot.today, *period))
 
 
-_PLACE = {"level": "STRING", "name": "STRING"}
 _DATASETS = {
-    "period_scorecard": _Dataset({"country": "STRING", "month": "DATE", "first_month": "DATE"}, _scorecard),
-    "capacity_focus": _Dataset({"country": "STRING", "month": "DATE"}, _planning_page),
-    "worker_roster": _Dataset(
-        {"country": "STRING", **_PLACE, "start_day": "DATE", "end_day": "DATE", "week_set": "STRING"}, _roster
-    ),
-    "worker_weekly": _Dataset({**_PLACE, "last_week_end": "DATE"}, weekly_sheet),
+    "period_scorecard": _scorecard,
+    "capacity_focus": _planning_page,
+    "worker_roster": _roster,
+    "worker_weekly": weekly_sheet,
 }
 _PLACEHOLDER = re.compile(rf"\{{\s*({'|'.join(_DATASETS)})\s*(\(.*?\))\s*\}}", re.DOTALL)
 
@@ -88,10 +78,9 @@ class CapacitySql:
         register_table_functions(snapshot)
         for name, view in default_views(snapshot).items():
             share(view, f"{name}_all")
-        for name, dataset in _DATASETS.items():
-            signature = ", ".join(f"{parameter} {kind} DEFAULT NULL" for parameter, kind in dataset.parameters.items())
-            arguments = record(**{parameter: parameter for parameter in dataset.parameters})
-            snapshot.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_arguments({signature}) RETURN {arguments}")
+        for name, parameters in PARAMETERS.items():
+            head = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_arguments({signature(parameters)})"
+            snapshot.spark.sql(f"{head} RETURN {record(**{parameter: parameter for parameter in parameters})}")
 
     def sql(self, text: str) -> DataFrame:
         """Run ``text``. As with ``spark.sql`` and DataFrame arguments, a literal brace beside a call is doubled."""
@@ -101,7 +90,7 @@ class CapacitySql:
             name, arguments = call.groups()
             values = spark.sql(f"SELECT {name}_arguments{arguments}").first()[0]
             key = f"{name}_{len(frames)}"
-            frames[key] = _DATASETS[name].build(self._snapshot, *values)
+            frames[key] = _DATASETS[name](self._snapshot, *values)
             return f"{{{key}}}"
 
         bound = _PLACEHOLDER.sub(bind, text)

@@ -1,19 +1,19 @@
-"""``worker_weekly`` and ``capacity_focus`` as table functions that plain SQL can call, filter and join::
+"""The four capacity datasets as table functions that plain SQL can call, filter and join::
 
     SELECT mason_name, earnings
     FROM worker_weekly('district', 'Hills', DATE '2026-09-14')
     WHERE NOT is_productive
 
-Spark inlines a call's constant arguments into the function's body, so they narrow the scans as a job's would.
+Spark inlines a call's constant arguments into the function's body. Those of the two mason lists narrow the scans as a
+job's would. The two pages read the facts of all their months, and keep the chosen ones before periods are added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-
-from pyspark.sql import SparkSession
+from functools import partial
 
 from trowel import config
 from trowel.functions.calendar import month_of
@@ -21,59 +21,68 @@ from trowel.functions.expressions import literal
 from trowel.periods import month_start, months_between
 from trowel.plans.capacity.constraints import planning_grid
 from trowel.plans.capacity.focus import planning_page
+from trowel.plans.core.hierarchy import is_in_scope
 from trowel.plans.scorecard.events import PLANNING_RULES
 from trowel.plans.scorecard.facts import FactSource, live_facts
 from trowel.plans.scorecard.grid import Grid
-from trowel.plans.workers.weekly import sheet_inputs, sheet_sql
+from trowel.plans.scorecard.windows import scorecard_template
+from trowel.plans.workers.roster import Selection, roster_template
+from trowel.plans.workers.weekly import sheet_template
 from trowel.sources.snapshot import Snapshot
-from trowel.sources.store import publish
+from trowel.sources.templates import Template
+
+_PLACE = {"level": "STRING", "name": "STRING"}
+PARAMETERS = {
+    "period_scorecard": {"country": "STRING", "month": "DATE", "first_month": "DATE"},
+    "capacity_focus": {"country": "STRING", "month": "DATE"},
+    "worker_roster": {"country": "STRING", **_PLACE, "start_day": "DATE", "end_day": "DATE", "week_set": "STRING"},
+    "worker_weekly": {**_PLACE, "last_week_end": "DATE"},
+}
 
 
 def register_table_functions(
-    snapshot: Snapshot, source: FactSource = live_facts, since: date = config.RECORDS_SINCE
+    snapshot: Snapshot,
+    source: FactSource = live_facts,
+    since: date = config.RECORDS_SINCE,
+    names: Iterable[str] = tuple(PARAMETERS),
 ) -> None:
-    """Declare both functions in the snapshot's session. Arguments may be named, null or left out.
+    """Declare the functions ``names``, with their ``PARAMETERS``, in the snapshot's session.
 
-    ``worker_weekly(level, name, last_week_end)`` and ``capacity_focus(country, month)`` give all the columns of the
-    jobs of those names. A null place means every place, and a null date the last 18 months. The planning page is worked
-    out from the facts of ``source``, for any month from ``since`` on.
+    Each gives all the columns of the job of its name. Arguments may be named, null or left out: a null place means
+    every place, and a null date the last 18 months, or for the roster the quarter so far. The two pages are worked out
+    from the facts of ``source``, for any month from ``since`` on.
     """
-    _register_worker_weekly(snapshot)
-    _register_capacity_focus(snapshot, source, month_start(since))
+    earliest = month_start(since, -config.CHOSEN_HISTORY_MONTHS)
+    templates = {
+        "period_scorecard": partial(scorecard_template, snapshot, source, earliest),
+        "capacity_focus": partial(_planning_template, snapshot, source, month_start(since)),
+        "worker_roster": partial(_roster_template, snapshot),
+        "worker_weekly": partial(sheet_template, snapshot),
+    }
+    for name in names:
+        templates[name](*(f"{name}.{parameter}" for parameter in PARAMETERS[name])).declare(name, PARAMETERS[name])
 
 
-def _register_worker_weekly(snapshot: Snapshot) -> None:
-    views = {}
-    for name, rows in sheet_inputs(snapshot).items():
-        publish(rows, views.setdefault(name, f"worker_weekly_{name}"))
-    parameters = {"level": "STRING", "name": "STRING", "last_week_end": "DATE"}
-    body = sheet_sql(snapshot, *(f"worker_weekly.{parameter}" for parameter in parameters))
-    _declare(snapshot.spark, "worker_weekly", parameters, body.format(**views))
+def _roster_template(snapshot: Snapshot, country: str, level: str, name: str, *period: str) -> Template:
+    return roster_template(snapshot, country, level, name, Selection.of_parameters(snapshot.today, *period))
 
 
-def _register_capacity_focus(snapshot: Snapshot, source: FactSource, since: date) -> None:
+def _planning_template(snapshot: Snapshot, source: FactSource, since: date, country: str, month: str) -> Template:
     """Blocks and streaks depend on where a page's history starts, so one view holds the page of every month, each as a
     ``span`` of its own. Every step of it keeps spans apart, which lets Spark move a call's choice of one to the
     facts."""
     months = months_between(since, month_start(snapshot.today, config.CHOSEN_HISTORY_MONTHS))
-    spans = tuple(planning_grid(snapshot, None, month) for month in (None, *months))
+    spans = tuple(planning_grid(snapshot, None, each) for each in (None, *months))
     whole = Grid.of_window(snapshot, first_month=min(span.first_month for span in spans))
     facts = source(whole.keeping(lambda period: not period.is_quarter), PLANNING_RULES)
-    publish(planning_page(replace(facts, spans=spans)), "capacity_focus_spans")
-    body = f"""
+    text = f"""
         SELECT * EXCEPT (span)
-        FROM capacity_focus_spans
-        WHERE (capacity_focus.country IS NULL OR country = capacity_focus.country)
+        FROM {{spans}}
+        WHERE {is_in_scope(country=country)}
             AND span = CASE
-                WHEN capacity_focus.month IS NULL THEN 0
-                WHEN capacity_focus.month < {literal(since)}
-                    THEN raise_error('capacity_focus starts with {since:%Y-%m}')
-                ELSE 1 + INT(months_between({month_of("capacity_focus.month")}, {literal(since)}))
+                WHEN {month} IS NULL THEN 0
+                WHEN {month} < {literal(since)} THEN raise_error('capacity_focus starts with {since:%Y-%m}')
+                ELSE 1 + INT(months_between({month_of(month)}, {literal(since)}))
             END
     """
-    _declare(snapshot.spark, "capacity_focus", {"country": "STRING", "month": "DATE"}, body)
-
-
-def _declare(spark: SparkSession, name: str, parameters: Mapping[str, str], body: str) -> None:
-    signature = ", ".join(f"{parameter} {kind} DEFAULT NULL" for parameter, kind in parameters.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURNS TABLE RETURN {body}")
+    return Template(snapshot, text, {"spans": lambda _: planning_page(replace(facts, spans=spans))})

@@ -19,6 +19,8 @@ from trowel.sources.snapshot import Snapshot, shared_plan
 
 UNIT = ["country", "unit"]
 PLACE = ["country", "level", "name"]
+# For SQL text. Null-safe keys give both sides a shuffle of their own, so that adaptive execution can split a hot unit.
+SAME_UNIT = "own.country <=> place.country AND own.unit <=> place.unit"
 
 # The places that a unit belongs to. Branches have no district or manager, and so no row at those levels.
 OWN_PLACE = {"level": f"IF({IN_TERRITORY_COUNTRY}, 'territory', 'branch')", "name": "unit"}
@@ -73,6 +75,11 @@ def in_scope(df: DataFrame, **wanted: str | int | None) -> DataFrame:
     return df.where(" AND ".join(conditions)) if conditions else df
 
 
+def is_in_scope(**wanted: str) -> str:
+    """``in_scope`` as a condition, for values that are expressions. Null means any."""
+    return " AND ".join(f"({value} IS NULL OR {column} = {value})" for column, value in wanted.items())
+
+
 @dataclass(frozen=True)
 class Scope:
     """The place that a page is opened for. Whatever is ``None`` is not narrowed down."""
@@ -95,14 +102,6 @@ class Scope:
         return fan_out(rows, ["*"], places).where("level IS NOT NULL")
 
 
-def units_of(snapshot: Snapshot, country: str | None, level: str | None, name: str | None) -> DataFrame:
-    """The known units inside the chosen places, each once."""
-    units = in_scope(known_units(snapshot), country=country)
-    if level is None and name is None:
-        return units
-    return in_scope(spread_to_places(units), level=level, name=name).select(*units.columns).distinct()
-
-
 def place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each managed unit to every place that contains it, with the place's size and the unit's region.
 

@@ -7,22 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from trowel import config
-from trowel.functions.expressions import first_label, literal, named, only_if, record
+from trowel.functions.expressions import first_label, literal, named, only_if, record, select_list
 from trowel.functions.text import mentions
 from trowel.operators.reshape import derive
 from trowel.periods import month_start
-from trowel.sources.schemas import IS_LIVE
+from trowel.sources.schemas import IS_LIVE, MONTH_COLUMNS, dated_within
 from trowel.sources.snapshot import Snapshot
 
 VERDICT_COLUMNS = ["contract_id", "qa_date", "steps_checked", "qa_passed"]
 
 
-def visits(inspections: DataFrame, last: date) -> DataFrame:
+def visits(inspections: DataFrame, last: date, *also_keep: str) -> DataFrame:
     """Live rows of the inspections table that name a contract and are dated up to ``last``."""
     steps = {step: f"startswith(record_type, {literal(step)})" for step in config.BUILD_STEPS.values()}
     is_research = mentions("type_c", [config.RESEARCH_ROLE_KEYWORD])
     by_qa = f"{mentions('type_c', config.QA_ROLE_KEYWORDS)} AND NOT {is_research}"
     return inspections.where(f"{IS_LIVE} AND opportunity_name_c IS NOT NULL AND date_c <= {literal(last)}").select(
+        *also_keep,
         *named(
             visit_id="id",
             contract_id="opportunity_name_c",
@@ -46,6 +47,10 @@ def first_visit(condition: str, *details: str) -> str:
     return f"min({visit}) FILTER (WHERE {condition})"
 
 
+_IS_CHECK = "by_qa AND step IS NOT NULL"
+_FIRST_CHECKS = {column: first_visit(f"step = {literal(step)}") for column, step in config.BUILD_STEPS.items()}
+
+
 def first_checks_since(window_start: date) -> date:
     """How far back to look for first checks, so that a recheck early in a report is not mistaken for one."""
     return month_start(window_start, -config.FIRST_CHECK_LOOKBACK_MONTHS)
@@ -56,9 +61,8 @@ def first_checks(inspections: DataFrame, first: date, last: date = date.max) ->
 
     It is a single aggregation, so it runs unchanged on a stream of inspections.
     """
-    firsts = {column: first_visit(f"step = {literal(step)}") for column, step in config.BUILD_STEPS.items()}
-    checks = visits(inspections, last).where(f"by_qa AND step IS NOT NULL AND day >= {literal(first)}")
-    return checks.groupBy("contract_id").agg(*named(**firsts))
+    checks = visits(inspections, last).where(f"{_IS_CHECK} AND day >= {literal(first)}")
+    return checks.groupBy("contract_id").agg(*named(**_FIRST_CHECKS))
 
 
 def with_verdict(checks: DataFrame, today: date) -> DataFrame:
@@ -76,3 +80,21 @@ def first_pass_verdicts(snapshot: Snapshot, first: date, last: date) -> DataFram
     """The verdict on each contract that quality staff checked from ``first`` to ``last``."""
     checks = first_checks(snapshot.dated("inspections", first, last), first, last)
     return with_verdict(checks, last).selectExpr(*VERDICT_COLUMNS)
+
+
+def step_checks(snapshot: Snapshot) -> DataFrame:
+    """All checks of build steps by quality staff, with the columns by which their table can be pruned."""
+    inspections = snapshot.partitioned("inspections")
+    months = [column for column in MONTH_COLUMNS["inspections"] if column in inspections.columns]
+    return visits(inspections, date.max, "date_c", *months).where(_IS_CHECK)
+
+
+def verdicts_sql(snapshot: Snapshot, first: str, last: str) -> str:
+    """``first_pass_verdicts`` as a template's text over the ``step_checks``, for dates that are expressions."""
+    is_dated = dated_within("inspections", snapshot.partitioned("inspections").columns, first, last)
+    return f"""
+        SELECT contract_id,
+            least({", ".join(f"{step}.day" for step in _FIRST_CHECKS)}) AS qa_date,
+            {" AND ".join(f"coalesce({step}.passed, TRUE)" for step in _FIRST_CHECKS)} AS qa_passed
+        FROM (SELECT contract_id, {select_list(**_FIRST_CHECKS)} FROM {{checks}} WHERE {is_dated} GROUP BY contract_id)
+    """

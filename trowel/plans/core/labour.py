@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from trowel.functions.calendar import week_index
 from trowel.functions.countries import IN_OPERATING_COUNTRY, IN_TERRITORY_COUNTRY
-from trowel.functions.expressions import named, only_if, within
+from trowel.functions.expressions import named, only_if, record, select_list, within
 from trowel.functions.numbers import amount
 from trowel.functions.text import non_blank
 from trowel.operators.reshape import fan_out
+from trowel.sources.schemas import dated_within
 from trowel.sources.snapshot import Snapshot
 
 IS_WORK = "mason_id IS NOT NULL AND fivetran_deleted = FALSE"
@@ -71,6 +72,35 @@ def subtotals_by_unit(
     )
 
 
+SUBTOTAL_RELATIONS = {
+    "lines": lambda snapshot: snapshot.partitioned("timesheets").where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY}"),
+    "sites": site_branches,
+}
+
+
+def subtotals_sql(
+    snapshot: Snapshot, first: str, last: str, key: Mapping[str, str], totals: Mapping[str, str], **marks: str
+) -> str:
+    """``subtotals_by_unit`` of each mason's ``labour_events`` as a template's text, for dates that are expressions.
+
+    An aggregate may not mention a function's parameters, so ``totals`` read them through ``marks`` on each event.
+    """
+    is_dated = dated_within("timesheets", snapshot.partitioned("timesheets").columns, first, last)
+    return f"""
+        SELECT country, {SITE_UNIT} AS unit, mason_id, {", ".join([*key, *totals])}
+        FROM (
+            SELECT country, mason_id, {select_list(**SITE, **key, **totals)}
+            FROM (
+                SELECT {select_list("*", **marks)}
+                FROM {{lines}} LATERAL VIEW inline(array({", ".join(record(**event) for event in LINE_EVENTS)})) events
+                WHERE {is_dated} AND day >= {first} AND day <= {last}
+            )
+            GROUP BY country, mason_id, {", ".join([*SITE.values(), *key.values()])}
+        )
+        LEFT JOIN {{sites}} USING (site)
+    """
+
+
 def weekly_labour(snapshot: Snapshot, first: date, last: date) -> DataFrame:
     """Subtotals by country, unit, mason and week index, from one scan: ``work_lines``, ``pay_lines`` and ``pay``, and
     how many ``lines`` ended in the week and were ``approved``. Only those last two count lines without a mason."""

@@ -96,11 +96,16 @@ class Grid:
 
     def over_periods(self, weekly_rows: DataFrame) -> DataFrame:
         """Repeat rows with a ``week`` index for each period that holds it: eight sets and a quarter at most."""
+        return weekly_rows.selectExpr("*", self.periods_of_week)
+
+    @property
+    def periods_of_week(self) -> str:
+        """The generator behind ``over_periods``."""
         by_week = {week: [] for week in self.weeks}
         for period in self.periods:
             for week in period.weeks:
                 by_week[week].append({**_key(period), "is_last_week": week == period.weeks[-1]})
-        return _look_up(weekly_rows, list(by_week.values()), "is_last_week boolean", f"week - {self.first_week.index}")
+        return _look_up(list(by_week.values()), "is_last_week boolean", f"week - {self.first_week.index}")
 
     def over_month_periods(self, monthly_rows: DataFrame) -> DataFrame:
         """Repeat rows for each period with weeks in their ``month``: ``own_weeks`` of the period's ``n_weeks``."""
@@ -113,8 +118,8 @@ class Grid:
             for month in self._months
         ]
         rows = monthly_rows.where(within("month", self.first_week.month, self.last_week.month))
-        fields = "n_weeks tinyint, own_weeks tinyint"
-        return _look_up(rows.withColumnRenamed("month", "own_month"), by_month, fields, self._position("own_month"))
+        periods = _look_up(by_month, "n_weeks tinyint, own_weeks tinyint", self._position("own_month"))
+        return rows.withColumnRenamed("month", "own_month").selectExpr("*", periods)
 
     def over_quarter_periods(self, quarterly_rows: DataFrame) -> DataFrame:
         """Repeat place rows with a ``quarter`` index for each period in it, the period's weeks given as bit masks."""
@@ -132,8 +137,8 @@ class Grid:
             ]
             for quarter in range(first, last + 1)
         ]
-        fields = "all_weeks int, final_week int, wednesdays int"
-        return _look_up(_by_place_and_quarter(quarterly_rows), by_quarter, fields, f"INT(quarter) - {first}")
+        periods = _look_up(by_quarter, "all_weeks int, final_week int, wednesdays int", f"INT(quarter) - {first}")
+        return _by_place_and_quarter(quarterly_rows).selectExpr("*", periods)
 
     @property
     def _months(self) -> list[date]:
@@ -176,9 +181,9 @@ def _by_place_and_quarter(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PLACE, "quarter")
 
 
-def _look_up(rows: DataFrame, periods: list[list[dict]], fields: str, position: str) -> DataFrame:
+def _look_up(periods: list[list[dict]], fields: str, position: str) -> str:
     table = constant(periods, f"array<array<struct<month date, week_key string, {fields}>>>")
-    return rows.selectExpr("*", f"inline(get({table}, {position}))")
+    return f"inline(get({table}, {position}))"
 
 
 def period_spine(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import SNAPSHOT_DAY
-from trowel.functions.expressions import literal, named
+from trowel.functions.expressions import literal, named, only_if
 from trowel.functions.numbers import exact_ratio
 from trowel.operators.ordering import ByScore, number_rows
 from trowel.operators.reshape import derive, fan_out
-from trowel.periods import QUARTER_KEY
+from trowel.periods import QUARTER_KEY, SHORT_QUARTER_KEYS
 from trowel.plans.core.hierarchy import DISTRICT_PLACE, OWN_PLACE, PLACE, spread_to_places
 from trowel.plans.scorecard.events import SCORECARD_RULES
 from trowel.plans.scorecard.facts import WeeklyFacts, live_facts
@@ -41,9 +41,13 @@ def area_ranks(facts: WeeklyFacts) -> DataFrame:
     ranked = number_rows(scored, peers, ByScore("attainment", "name", descending=True), "position")
 
     # A position is its own period's rank and the next one's previous rank, even if the place does not compete then.
-    next_month = f"add_months(month, IF(week_key = {literal(QUARTER_KEY)}, 3, 1))"
-    roles = [{"month": "month", "rank_sqme": "position"}, {"month": next_month, "rank_prev": "position"}]
-    return fan_out(ranked, [*PLACE, "week_key"], roles)
+    is_quarter = f"week_key = {literal(QUARTER_KEY)}"
+    following = {"month": f"add_months(month, IF({is_quarter}, 3, 1))", "week_key": "week_key", "rank_prev": "position"}
+    roles = [{"month": "month", "week_key": "week_key", "rank_sqme": "position"}, following]
+    # A quarter that is cut short still moves against the whole one before it.
+    short_keys = sorted({period.week_key for period in facts.grid.periods}.intersection(SHORT_QUARTER_KEYS))
+    roles += [{**following, "week_key": only_if(is_quarter, literal(key))} for key in short_keys]
+    return fan_out(ranked, PLACE, roles)
 
 
 def scorecard_ranks(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:

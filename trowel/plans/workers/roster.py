@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
 from trowel.functions.aggregates import heaviest, latest, sum_where, sums, total_where
-from trowel.functions.calendar import week_index
+from trowel.functions.calendar import month_of, start_of_indexed_week, wednesdays, week_index, week_number
 from trowel.functions.countries import CURRENCY, IN_OPERATING_COUNTRY, WEEKLY_BAR
-from trowel.functions.expressions import literal, named, one_of, record, within
+from trowel.functions.expressions import literal, record, select_list
 from trowel.functions.numbers import ratio
-from trowel.operators.joins import attach
-from trowel.operators.reshape import as_report, derive, zero_filled
-from trowel.periods import QUARTER_KEY, Week, month_start, quarter_start
+from trowel.operators.reshape import as_report
+from trowel.periods import QUARTER_KEY, WEEKS_IN_MONTH, Week, month_start, quarter_start
 from trowel.plans.core.contracts import GATE_MILESTONE, placed_contracts
-from trowel.plans.core.hierarchy import UNIT, in_scope, known_units, units_of
-from trowel.plans.core.inspections import first_pass_verdicts
-from trowel.plans.core.labour import labour_events, subtotals_by_unit
+from trowel.plans.core.hierarchy import SAME_UNIT, is_in_scope, known_units, spread_to_places
+from trowel.plans.core.inspections import step_checks, verdicts_sql
+from trowel.plans.core.labour import SUBTOTAL_RELATIONS, subtotals_sql
 from trowel.plans.core.people import person_names
 from trowel.plans.core.targets import monthly_targets
 from trowel.plans.scorecard.events import SCORECARD_RULES
-from trowel.plans.workers.pay import scored_against
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
+from trowel.sources.templates import Template, argument
 
-_MASON = ["country", "mason_id"]
+_ALL_WEEKS = "1234"
+_BAD_WEEK_SET = f"A week set is {QUARTER_KEY!r} or digits from 1 to 4"
 _FORM_PAY = [f"form_pay_{position}" for position in range(1, config.FORM_WEEKS + 1)]
 ROSTER_COLUMNS = """country mason_id unit status timesheets builds_completed sqme_completed revenue builds_on_time
     builds_late pct_on_time jobs_in_hand sqme_in_hand weekly_rate time_needed_weeks earnings is_productive form
@@ -36,14 +36,36 @@ _DETAIL_COLUMNS = """level name mason_name unit_parent weeks currency weekly_thr
     period_start period_end wednesdays""".split()
 
 
+def _known_names(snapshot: Snapshot) -> DataFrame:
+    """For masons on whose lines no name was typed. Without a people table they go by their ids."""
+    if snapshot.has("people"):
+        return person_names(snapshot, "mason")
+    return snapshot.spark.sql("SELECT STRING(NULL) AS mason_id, STRING(NULL) AS mason_name WHERE FALSE")
+
+
+_RELATIONS = {
+    **SUBTOTAL_RELATIONS,
+    "contracts": lambda snapshot: placed_contracts(snapshot).where("is_master AND mason_id IS NOT NULL"),
+    "checks": step_checks,
+    "units": known_units,
+    "places": lambda snapshot: spread_to_places(known_units(snapshot)),
+    "targets": monthly_targets,
+    "names": _known_names,
+}
+
+
 @dataclass(frozen=True)
 class Selection:
-    """The started weeks that a roster covers.
+    """The started weeks that a roster covers: those from index ``first_week`` to ``last_week`` among ``numbers``.
 
     Work and pay count in the chosen weeks only. Builds count from the first chosen week to the last, gaps included.
+    All but ``today`` are expressions.
     """
 
-    weeks: tuple[Week, ...]
+    first_week: str
+    last_week: str
+    numbers: str
+    wednesdays: str
     today: date
 
     @classmethod
@@ -54,157 +76,234 @@ class Selection:
 
         The default is the quarter so far.
         """
-        week_set = week_set or QUARTER_KEY
-        if week_set != QUARTER_KEY and not set(week_set) <= set("1234"):
-            raise ValueError(f"A week set is {QUARTER_KEY!r} or digits from 1 to 4, not {week_set!r}")
+        numbers = _ALL_WEEKS if week_set in (None, "", QUARTER_KEY) else week_set
+        if not set(numbers) <= set(_ALL_WEEKS):
+            raise ValueError(f"{_BAD_WEEK_SET}, not {week_set!r}")
         end = min(end or today, today)
         candidates = Week.of(month_start(start or quarter_start(end))).through(Week.of(end))
-        weeks = tuple(week for week in candidates if week_set == QUARTER_KEY or str(week.number) in week_set)
+        return cls.of_weeks([week for week in candidates if str(week.number) in numbers], today, numbers)
+
+    @classmethod
+    def of_weeks(cls, weeks: list[Week], today: date, numbers: str = _ALL_WEEKS) -> Selection:
         if not weeks:
             raise ValueError("None of the chosen weeks has started")
-        return cls(weeks, today)
+        pay_days = sum(week.wednesdays for week in weeks)
+        return cls(*map(literal, (weeks[0].index, weeks[-1].index, numbers, pay_days)), today)
 
-    @property
-    def start(self) -> date:
-        return self.weeks[0].start
+    @classmethod
+    def of_parameters(cls, today: date, start: str, end: str, week_set: str) -> Selection:
+        """Like ``of``, for expressions. If none of the weeks has started, the first lies after the last."""
+        numbers = f"""CASE
+            WHEN coalesce({week_set}, '') IN ('', {literal(QUARTER_KEY)}) THEN '{_ALL_WEEKS}'
+            WHEN translate({week_set}, '{_ALL_WEEKS}', '') = '' THEN {week_set}
+            ELSE raise_error({literal(_BAD_WEEK_SET)})
+        END"""
+
+        def skipped(in_turn: str) -> str:
+            """How many of the week numbers ``in_turn`` come before the first chosen one."""
+            return f"(regexp_instr({in_turn}, '[' || {numbers} || ']') - 1)"
+
+        end = f"least({end}, {literal(today)})"
+        first_month = f"coalesce({month_of(start)}, trunc({end}, 'quarter'))"
+        backwards = f"substr('{_ALL_WEEKS[::-1] * 2}', {WEEKS_IN_MONTH + 1} - {week_number(end)})"
+        first = f"({week_index(first_month)} + {skipped(literal(_ALL_WEEKS))})"
+        last = f"({week_index(end)} - {skipped(backwards)})"
+        pay_days = f"IF({_is_among(numbers, 'w')}, {wednesdays(_first_day('w'), _last_day('w'))}, 0)"
+        return cls(first, last, numbers, f"aggregate(sequence({first}, {last}), 0L, (n, w) -> n + {pay_days})", today)
 
     @property
-    def end(self) -> date:
-        return min(self.weeks[-1].end, self.today)
+    def start(self) -> str:
+        return _first_day(self.first_week)
 
     @property
-    def wednesdays(self) -> int:
-        return sum(week.wednesdays for week in self.weeks)
+    def end(self) -> str:
+        return f"least({_last_day(self.last_week)}, {literal(self.today)})"
 
-    @property
-    def form_weeks(self) -> list[Week]:
-        """The five weeks up to the last chosen one, oldest first, across month ends."""
-        return self.weeks[-1].shifted(1 - config.FORM_WEEKS).through(self.weeks[-1])
+
+def _first_day(week: str) -> str:
+    return start_of_indexed_week(f"({week})")
 
 
-def mason_labour(snapshot: Snapshot, units: DataFrame, selection: Selection) -> DataFrame:
-    """Per mason, from one pass over the timesheets: work and pay, usual unit, latest name and each form week's pay."""
-    events = labour_events(snapshot, min(selection.start, selection.form_weeks[0].start), selection.end)
-    is_chosen = one_of("week", [week.index for week in selection.weeks])
+def _last_day(week: str) -> str:
+    return f"date_sub({_first_day(f'{week} + 1')}, 1)"
+
+
+def _is_among(numbers: str, week: str) -> str:
+    return f"contains({numbers}, STRING({week} % {WEEKS_IN_MONTH} + 1))"
+
+
+def _labour_sql(snapshot: Snapshot, selection: Selection, units: str) -> str:
+    """Per mason, from one pass over the timesheets: work and pay, usual unit, latest name and each form week's pay.
+
+    The form weeks are the five up to the last chosen one, across month ends.
+    """
+    marks = {
+        "week": week_index("day"),
+        "is_chosen": f"week >= {selection.first_week} AND {_is_among(selection.numbers, 'week')}",
+        "form_position": f"week - {selection.last_week} + {config.FORM_WEEKS}",
+    }
     totals = {
-        "timesheets": f"count_if({is_chosen} AND NOT is_pay)",
-        "earnings": sum_where("pay", is_chosen),
-        **{column: total_where("pay", f"week = {week.index}") for column, week in zip(_FORM_PAY, selection.form_weeks)},
+        "timesheets": "count_if(is_chosen AND NOT is_pay)",
+        "earnings": sum_where("pay", "is_chosen"),
+        **{column: total_where("pay", f"form_position = {at}") for at, column in enumerate(_FORM_PAY, start=1)},
     }
-    keys = {"mason_id": "mason_id", "typed_name": "mason"}
-    subtotals = subtotals_by_unit(snapshot, derive(events, week=week_index("day")), keys, {**totals, "day": "max(day)"})
-    name = {"typed_name": latest("typed_name", "day"), "day": "max(day) FILTER (WHERE typed_name IS NOT NULL)"}
-    anywhere = subtotals.groupBy(*UNIT, "mason_id").agg(*named(**sums(totals), **name))
-    per_unit = attach(anywhere, units, UNIT, "left_semi")
-    work_unit = heaviest("unit", "nullif(timesheets, 0)")
-    return per_unit.groupBy(*_MASON).agg(*named(**sums(totals), typed_name=name["typed_name"], work_unit=work_unit))
+    first = _first_day(f"least({selection.first_week}, {selection.last_week} - {config.FORM_WEEKS - 1})")
+    key, measures = {"typed_name": "mason"}, {**totals, "last_seen": "max(day)"}
+    name = latest("typed_name", "last_seen")
+    return f"""
+        SELECT country, mason_id,
+            {select_list(**sums(totals), typed_name=name, work_unit=heaviest("unit", "nullif(timesheets, 0)"))}
+        FROM (
+            SELECT country, unit, mason_id, {select_list(**sums(totals), typed_name=name)},
+                max(last_seen) FILTER (WHERE typed_name IS NOT NULL) AS last_seen
+            FROM ({subtotals_sql(snapshot, first, selection.end, key, measures, **marks)})
+            GROUP BY country, unit, mason_id
+        ) AS own
+        LEFT SEMI JOIN {units} AS place ON {SAME_UNIT}
+        GROUP BY country, mason_id
+    """
 
 
-def _form_guide(selection: Selection) -> str:
-    """Over ``mason_labour``: the form weeks as an ordered list, each scored against its own bar."""
+def _with_form_guide(masons: str, selection: Selection) -> str:
+    """Add ``weeks`` to ``masons`` with their labour: the form weeks, oldest first, each scored against its own bar."""
     entries = []
-    for position, (pay, week) in enumerate(zip(_FORM_PAY, selection.form_weeks), start=1):
-        threshold = f"{WEEKLY_BAR} * {week.wednesdays}"
+    for position, column in enumerate(_FORM_PAY, start=1):
+        week, pay = f"(last_week - {config.FORM_WEEKS - position})", f"coalesce({column}, 0)"
+        start, end = f"form_start_{position}", f"date_sub(form_start_{position + 1}, 1)"
+        threshold = f"{WEEKLY_BAR} * {wednesdays(start, end)}"
         entries.append(
             record(
                 position=f"{position}L",
-                week_start=literal(week.start),
-                week_end=literal(week.end),
-                week_label=literal(f"W{week.number} {week.start:%b}"),
-                is_complete=literal(week.end < selection.today),
-                is_selected=literal(week in selection.weeks),
+                week_start=start,
+                week_end=end,
+                week_label=f"concat('W', {week_number(start)}, date_format({start}, ' MMM'))",
+                is_complete=f"{end} < {literal(selection.today)}",
+                is_selected=f"{week} >= first_week AND {_is_among('numbers', week)}",
                 earnings=f"DOUBLE({pay})",
                 threshold=f"DOUBLE({threshold})",
                 pct_of_threshold=ratio(pay, threshold),
                 is_productive=f"{pay} >= {threshold}",
             )
         )
-    return f"array({', '.join(entries)})"
+    chosen = {"first_week": selection.first_week, "last_week": selection.last_week, "numbers": selection.numbers}
+    positions = range(1, config.FORM_WEEKS + 2)
+    starts = {f"form_start_{at}": _first_day(f"last_week + {at} - {config.FORM_WEEKS}") for at in positions}
+    dated = f"SELECT *, {select_list(**chosen, **starts)} FROM ({masons})"
+    return f"SELECT *, array({', '.join(entries)}) AS weeks FROM ({dated})"
 
 
-def mason_workload(snapshot: Snapshot, units: DataFrame, selection: Selection) -> DataFrame:
+def _workload_sql(selection: Selection, units: str) -> str:
     """Per mason: what they finished in the selection, and what was buildable but unfinished at its end."""
-    end = selection.end
-    recently_buildable = within(f"coalesce({GATE_MILESTONE}, signed)", end - timedelta(config.ONSITE_DAYS), end)
-    contracts = derive(
-        placed_contracts(snapshot).where(f"{SCORECARD_RULES.counted} AND mason_id IS NOT NULL"),
-        is_done=within("completed", selection.start, end),
-        is_in_hand=f"{recently_buildable} AND (completed IS NULL OR completed > {literal(end)})",
-    )
-    return (
-        attach(contracts.where("is_done OR is_in_hand"), units, UNIT, "left_semi")
-        .groupBy(*_MASON)
-        .agg(
-            *named(
-                builds_completed="count_if(is_done AND is_job)",
-                builds_on_time="count_if(is_done AND is_job AND build_on_time = 1)",
-                builds_late="count_if(is_done AND is_job AND build_on_time = 0)",
-                pct_on_time=ratio("builds_on_time", "builds_on_time + builds_late"),
-                sqme_completed=total_where("scored_sqme", "is_done"),
-                revenue=total_where("value", "is_done"),
-                jobs_in_hand="count_if(is_in_hand AND is_job)",
-                sqme_in_hand=total_where("scored_sqme", "is_in_hand"),
-                built_unit="min(unit) FILTER (WHERE is_done)",
-                hand_unit="min(unit) FILTER (WHERE is_in_hand)",
-            )
-        )
+    end, buildable = selection.end, f"coalesce({GATE_MILESTONE}, signed)"
+    totals = select_list(
+        builds_completed="count_if(is_done AND is_job)",
+        builds_on_time="count_if(is_done AND is_job AND build_on_time = 1)",
+        builds_late="count_if(is_done AND is_job AND build_on_time = 0)",
+        pct_on_time=ratio("builds_on_time", "builds_on_time + builds_late"),
+        sqme_completed=total_where("scored_sqme", "is_done"),
+        revenue=total_where("value", "is_done"),
+        jobs_in_hand="count_if(is_in_hand AND is_job)",
+        sqme_in_hand=total_where("scored_sqme", "is_in_hand"),
+        built_unit="min(unit) FILTER (WHERE is_done)",
+        hand_unit="min(unit) FILTER (WHERE is_in_hand)",
     )
+    return f"""
+        SELECT country, mason_id, {totals}
+        FROM (
+            SELECT *, {end} AS last_day,
+                completed >= {selection.start} AND completed <= last_day AS is_done,
+                {buildable} >= date_sub(last_day, {config.ONSITE_DAYS}) AND {buildable} <= last_day
+                    AND (completed IS NULL OR completed > last_day) AS is_in_hand
+            FROM {{contracts}}
+            WHERE {SCORECARD_RULES.counted}
+        ) AS own
+        LEFT SEMI JOIN {units} AS place ON {SAME_UNIT}
+        WHERE is_done OR is_in_hand
+        GROUP BY country, mason_id
+    """
 
 
-def mason_quality(snapshot: Snapshot, end: date) -> DataFrame:
+def _quality_sql(snapshot: Snapshot, end: str) -> str:
     """Per mason: first-check results of their contracts in the 90 days to ``end``. One month would be too few."""
-    verdicts = first_pass_verdicts(snapshot, end - timedelta(config.SKILL_SCAN_DAYS), end)
-    return (
-        placed_contracts(snapshot)
-        .where(f"is_master AND mason_id IS NOT NULL AND {IN_OPERATING_COUNTRY}")
-        .join(verdicts.where(f"qa_date >= {literal(end - timedelta(config.SKILL_DAYS))}"), "contract_id")
-        .groupBy(*_MASON)
-        .agg(*named(qa_measured="count(*)", qa_passed="count_if(qa_passed)", pct_qa_pass="avg(DOUBLE(qa_passed))"))
-    )
+    return f"""
+        SELECT country, mason_id,
+            count(*) AS qa_measured, count_if(qa_passed) AS qa_passed, avg(DOUBLE(qa_passed)) AS pct_qa_pass
+        FROM {{contracts}}
+        JOIN ({verdicts_sql(snapshot, f"date_sub({end}, {config.SKILL_SCAN_DAYS})", end)}) USING (contract_id)
+        WHERE {IN_OPERATING_COUNTRY} AND qa_date >= date_sub({end}, {config.SKILL_DAYS})
+        GROUP BY country, mason_id
+    """
 
 
-def _unit_rates(snapshot: Snapshot, month: date) -> DataFrame:
-    """Each known unit's district, and the area that one of its masons should build in a week of ``month``."""
-    rate = f"{ratio('sqme_target', 'min_productive_masons')} / {config.WEEKS_PER_MONTH} AS weekly_rate"
-    rates = monthly_targets(snapshot).where(f"month = {literal(month)}").selectExpr(*UNIT, rate)
-    return known_units(snapshot).selectExpr(*UNIT, "district AS unit_parent").join(rates, UNIT, "left")
+def _unit_rates_sql(day: str) -> str:
+    """Each known unit's district, and the area that one of its masons should build per week in ``day``'s month."""
+    return f"""
+        SELECT country, unit, district AS unit_parent, weekly_rate
+        FROM {{units}}
+        LEFT JOIN (
+            SELECT country, unit,
+                {ratio("sqme_target", "min_productive_masons")} / {config.WEEKS_PER_MONTH} AS weekly_rate
+            FROM {{targets}}
+            WHERE month = {month_of(day)}
+        ) USING (country, unit)
+    """
 
 
-def roster(
-    snapshot: Snapshot, country: str | None, level: str | None, name: str | None, selection: Selection
-) -> DataFrame:
-    """The masons of the chosen places who worked, built or hold a job. ``None`` means every place."""
-    units = units_of(snapshot, country, level, name)
+def roster_template(snapshot: Snapshot, country: str, level: str, name: str, selection: Selection) -> Template:
+    """The masons who worked, built or hold a job in the chosen places, given as expressions. Null means every place."""
+    units = f"(SELECT country, unit FROM {{places}} WHERE {is_in_scope(country=country, level=level, name=name)})"
     labour, workload, quality = (
-        in_scope(part, country=country)
+        f"(SELECT * FROM ({part}) WHERE {is_in_scope(country=country)})"
         for part in (
-            mason_labour(snapshot, units, selection),
-            mason_workload(snapshot, units, selection),
-            mason_quality(snapshot, selection.end),
+            _labour_sql(snapshot, selection, units),
+            _workload_sql(selection, units),
+            _quality_sql(snapshot, selection.end),
         )
     )
-    listed = labour.join(workload, _MASON, "full").where("timesheets > 0 OR builds_completed > 0 OR jobs_in_hand > 0")
-    placed = derive(listed.join(quality, _MASON, "left"), unit="coalesce(work_unit, built_unit, hand_unit)")
-    rated = attach(placed, _unit_rates(snapshot, month_start(selection.end)), UNIT)
-    masons = rated.join(person_names(snapshot, "mason"), "mason_id", "left")
-    counted = """timesheets earnings builds_completed builds_on_time builds_late sqme_completed revenue jobs_in_hand
-        sqme_in_hand qa_measured qa_passed""".split()
-    described = derive(
-        zero_filled(derive(masons, time_needed_weeks=ratio("sqme_in_hand", "weekly_rate")), [*counted, *_FORM_PAY]),
-        mason_name="coalesce(typed_name, mason_name, mason_id)",
-        status="IF(timesheets + builds_completed > 0, 'Working', 'Assigned, not started')",
-        weeks=_form_guide(selection),
-        form="array_join(transform(weeks, week -> IF(week.is_productive, 'Y', 'N')), '')",
-        level=f"STRING({literal(level)})",
-        name=f"STRING({literal(name)})",
-        currency=CURRENCY,
-        weekly_threshold=f"DOUBLE({WEEKLY_BAR})",
-        period_start=literal(selection.start),
-        period_end=literal(selection.end),
-        wednesdays=literal(selection.wednesdays),
-    )
-    scored = scored_against(described, "weekly_threshold * wednesdays")
-    return as_report(scored, [*ROSTER_COLUMNS, *_DETAIL_COLUMNS])
+    masons = f"""
+        SELECT own.*, unit_parent, weekly_rate, mason_name AS known_name
+        FROM (
+            SELECT *, coalesce(work_unit, built_unit, hand_unit) AS unit
+            FROM {labour} FULL JOIN {workload} USING (country, mason_id) LEFT JOIN {quality} USING (country, mason_id)
+            WHERE timesheets > 0 OR builds_completed > 0 OR jobs_in_hand > 0
+        ) AS own
+        LEFT JOIN ({_unit_rates_sql(selection.end)}) AS place ON {SAME_UNIT}
+        LEFT JOIN {{names}} AS person ON own.mason_id = person.mason_id
+    """
+    counts = "timesheets builds_completed builds_on_time builds_late jobs_in_hand qa_measured qa_passed".split()
+    amounts = ["earnings", "sqme_completed", "revenue", "sqme_in_hand"]
+    threshold = f"{WEEKLY_BAR} * wednesdays"
+    shown = {
+        **{column: column for column in (*ROSTER_COLUMNS, *_DETAIL_COLUMNS)},
+        **{column: f"coalesce({column}, 0)" for column in counts},
+        **{column: f"DOUBLE(coalesce({column}, 0))" for column in amounts},
+        "status": "IF(timesheets > 0 OR builds_completed > 0, 'Working', 'Assigned, not started')",
+        "time_needed_weeks": ratio("sqme_in_hand", "weekly_rate"),
+        "is_productive": f"coalesce(earnings, 0) >= {threshold}",
+        "form": "array_join(transform(weeks, week -> IF(week.is_productive, 'Y', 'N')), '')",
+        "level": level,
+        "name": name,
+        "mason_name": "coalesce(typed_name, known_name, mason_id)",
+        "currency": CURRENCY,
+        "weekly_threshold": f"DOUBLE({WEEKLY_BAR})",
+        "threshold": f"DOUBLE({threshold})",
+        "pct_of_threshold": ratio("coalesce(earnings, 0)", threshold),
+        "period_start": _first_day("first_week"),
+        "period_end": f"least({_last_day('last_week')}, {literal(selection.today)})",
+    }
+    text = f"""
+        SELECT {select_list(**shown)}
+        FROM (SELECT *, BIGINT({selection.wednesdays}) AS wednesdays FROM ({_with_form_guide(masons, selection)}))
+        WHERE first_week <= last_week
+    """
+    return Template(snapshot, text, _RELATIONS)
+
+
+def roster(
+    snapshot: Snapshot, country: str | None, level: str | None, name: str | None, selection: Selection
+) -> DataFrame:
+    """The ``roster_template`` for given places."""
+    return roster_template(snapshot, *map(argument, (country, level, name)), selection).run()
 
 
 def worker_roster(
@@ -232,8 +331,8 @@ def worker_work_in_hand(spark: SparkSession, data_dir: str, today: date = config
 
     A job is in hand for 90 days after it became buildable, whatever its project status says.
     """
-    snapshot = Snapshot(spark, data_dir, today)
-    return as_report(mason_workload(snapshot, known_units(snapshot), Selection.of(today)))
+    workload = _workload_sql(Selection.of(today), "{units}")
+    return as_report(Template(Snapshot(spark, data_dir, today), workload, _RELATIONS).run())
 
 
 def worker_form_guide(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
@@ -242,12 +341,13 @@ def worker_form_guide(spark: SparkSession, data_dir: str, today: date = config.S
     It tells one bad week from a pattern. A long fourth week can have two pay days, and then its bar is doubled.
     """
     snapshot = Snapshot(spark, data_dir, today)
-    selection = Selection(tuple(Selection.of(today).form_weeks), today)
-    labour = mason_labour(snapshot, known_units(snapshot), selection)
-    weeks = labour.selectExpr(*_MASON, f"inline({_form_guide(selection)})")
+    selection = Selection.of_weeks(Week.of(today).shifted(1 - config.FORM_WEEKS).through(Week.of(today)), today)
+    masons = Template(snapshot, _with_form_guide(_labour_sql(snapshot, selection, "{units}"), selection), _RELATIONS)
+    weeks = masons.run().selectExpr("country", "mason_id", "inline(weeks)")
     return weeks.drop("week_end", "is_selected", "pct_of_threshold")
 
 
 def worker_quality(spark: SparkSession, data_dir: str, today: date = config.SNAPSHOT_DAY) -> DataFrame:
     """Each mason's first-check pass rate over the last 90 days, as a stand-in for skill."""
-    return mason_quality(Snapshot(spark, data_dir, today), today)
+    snapshot = Snapshot(spark, data_dir, today)
+    return Template(snapshot, _quality_sql(snapshot, literal(today)), _RELATIONS).run()

@@ -1,12 +1,7 @@
-"""Each mason's weeks: work, pay and builds against the productive bar.
-
-The sheet is stated as SQL text whose arguments are expressions. The job gives it constants and the table function its
-parameters, so the two cannot drift apart.
-"""
+"""Each mason's weeks: work, pay and builds against the productive bar."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,49 +10,34 @@ from trowel import config
 from trowel.functions.aggregates import latest, sums, total_where
 from trowel.functions.calendar import month_of, wednesdays, week_end, week_label, week_number, week_start
 from trowel.functions.countries import CURRENCY, IN_OPERATING_COUNTRY, WEEKLY_BAR
-from trowel.functions.expressions import literal, named, record
+from trowel.functions.expressions import literal, named
 from trowel.functions.numbers import ratio
 from trowel.operators.ordering import ByScore, histogram_median, running_total
 from trowel.operators.reshape import as_report, derive, zero_filled
 from trowel.periods import month_start
 from trowel.plans.core.contracts import placed_contracts
-from trowel.plans.core.hierarchy import DISTRICT_PLACE, OWN_PLACE, UNIT, known_units, spread_to_places
-from trowel.plans.core.labour import (
-    IS_WORK,
-    LABOUR_TOTALS,
-    LINE_EVENTS,
-    SITE,
-    SITE_UNIT,
-    labour_events,
-    site_branches,
-    subtotals_by_unit,
-)
+from trowel.plans.core.hierarchy import DISTRICT_PLACE, OWN_PLACE, SAME_UNIT, UNIT, known_units, spread_to_places
+from trowel.plans.core.labour import LABOUR_TOTALS, SUBTOTAL_RELATIONS, labour_events, subtotals_by_unit, subtotals_sql
 from trowel.plans.workers.pay import WEEK_THRESHOLD
-from trowel.sources.schemas import dated_within
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import publish
+from trowel.sources.templates import Template, argument
 
 _COLUMNS = """country level name mason_id week_start mason_name week_label is_complete_week timesheets earnings
     builds_completed threshold pct_of_threshold is_productive""".split()
-# Null-safe keys give both sides a shuffle of their own, so that adaptive execution can split a hot unit.
-_SAME_UNIT = "own.country <=> place.country AND own.unit <=> place.unit"
+_IS_BUILT_JOB = "is_master AND is_job AND NOT is_house AND mason_id IS NOT NULL"
+_RELATIONS = {
+    **SUBTOTAL_RELATIONS,
+    "jobs": lambda snapshot: placed_contracts(snapshot).where(_IS_BUILT_JOB),
+    "places": lambda snapshot: spread_to_places(known_units(snapshot), [OWN_PLACE, DISTRICT_PLACE]),
+}
 
 
 def _default_span(today: date) -> tuple[date, date]:
     return month_start(today, -config.DEFAULT_HISTORY_MONTHS), today
 
 
-def sheet_inputs(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The relations that ``sheet_sql`` names in braces. None of them depends on the sheet's arguments."""
-    return {
-        "lines": snapshot.partitioned("timesheets").where(f"{IS_WORK} AND {IN_OPERATING_COUNTRY}"),
-        "sites": site_branches(snapshot),
-        "jobs": placed_contracts(snapshot).where("is_master AND is_job AND NOT is_house AND mason_id IS NOT NULL"),
-        "places": spread_to_places(known_units(snapshot), [OWN_PLACE, DISTRICT_PLACE]),
-    }
-
-
-def sheet_sql(snapshot: Snapshot, level: str, name: str, last_day: str) -> str:
+def sheet_template(snapshot: Snapshot, level: str, name: str, last_day: str) -> Template:
     """The mason-weeks of the chosen territories, districts and branches, given as expressions; null means every place.
 
     They run from the start of the month that holds the fifth week before ``last_day``, or from 18 months back, up to
@@ -66,11 +46,11 @@ def sheet_sql(snapshot: Snapshot, level: str, name: str, last_day: str) -> str:
     earliest, today = map(literal, _default_span(snapshot.today))
     first = f"coalesce({month_of(f'date_sub({last_day}, {config.WEEKLY_LOOKBACK_DAYS})')}, {earliest})"
     last = f"least({last_day}, {today})"
-    spellings = _subtotals_sql(snapshot, first, last, {"typed_name": "mason"}, {"last_seen": "max(day)"})
-    return f"""
+    spellings = subtotals_sql(snapshot, first, last, {"typed_name": "mason"}, {"last_seen": "max(day)"})
+    text = f"""
         WITH names AS (
             SELECT mason_id AS named_mason, {latest("typed_name", "last_seen")} AS latest_name
-            FROM ({spellings}) AS own LEFT SEMI JOIN {{places}} AS place ON {_SAME_UNIT}
+            FROM ({spellings}) AS own LEFT SEMI JOIN {{places}} AS place ON {SAME_UNIT}
             GROUP BY mason_id
         )
         SELECT country, level, name, mason_id, week_start,
@@ -90,6 +70,7 @@ def sheet_sql(snapshot: Snapshot, level: str, name: str, last_day: str) -> str:
         FROM ({_weeks_sql(snapshot, first, last)}) LEFT JOIN names ON mason_id <=> named_mason
         WHERE ({level} IS NULL OR level = {level}) AND ({name} IS NULL OR name = {name})
     """
+    return Template(snapshot, text, _RELATIONS)
 
 
 def _weeks_sql(snapshot: Snapshot, first: str, last: str) -> str:
@@ -99,38 +80,21 @@ def _weeks_sql(snapshot: Snapshot, first: str, last: str) -> str:
         SELECT own.country, level, name, mason_id, week_start,
             coalesce(sum(work_lines), 0) AS timesheets, coalesce(sum(pay), 0) AS pay, sum(builds) AS builds_completed
         FROM (
-            {_subtotals_sql(snapshot, first, last, {"week_start": week_start("day")}, totals)}
+            {subtotals_sql(snapshot, first, last, {"week_start": week_start("day")}, totals)}
             UNION ALL
             SELECT country, unit, mason_id, {week_start("completed")}, NULL, NULL, count(*)
             FROM {{jobs}}
             WHERE completed >= {first} AND completed <= {last}
             GROUP BY 1, 2, 3, 4
         ) AS own
-        JOIN {{places}} AS place ON {_SAME_UNIT}
+        JOIN {{places}} AS place ON {SAME_UNIT}
         GROUP BY ALL
     """
 
 
-def _subtotals_sql(snapshot: Snapshot, first: str, last: str, key: Mapping[str, str], totals: Mapping[str, str]) -> str:
-    """``subtotals_by_unit`` of each mason's ``labour_events``, for dates that are expressions."""
-    is_dated = dated_within("timesheets", snapshot.partitioned("timesheets").columns, first, last)
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in {**SITE, **key, **totals}.items())
-    return f"""
-        SELECT country, {SITE_UNIT} AS unit, mason_id, {", ".join([*key, *totals])}
-        FROM (
-            SELECT country, mason_id, {columns}
-            FROM {{lines}} LATERAL VIEW inline(array({", ".join(record(**event) for event in LINE_EVENTS)})) events
-            WHERE {is_dated} AND day >= {first} AND day <= {last}
-            GROUP BY country, mason_id, {", ".join([*SITE.values(), *key.values()])}
-        )
-        LEFT JOIN {{sites}} USING (site)
-    """
-
-
 def weekly_sheet(snapshot: Snapshot, level: str | None, name: str | None, last_week_end: date | None) -> DataFrame:
-    """``sheet_sql`` for given values."""
-    text = sheet_sql(snapshot, literal(level), literal(name), f"CAST({literal(last_week_end)} AS DATE)")
-    return snapshot.spark.sql(text, **sheet_inputs(snapshot))
+    """The ``sheet_template`` for given values."""
+    return sheet_template(snapshot, argument(level), argument(name), argument(last_week_end, "DATE")).run()
 
 
 def worker_weekly(
@@ -167,7 +131,7 @@ def productivity_bands(spark: SparkSession, data_dir: str, today: date = config.
     """
     snapshot = Snapshot(spark, data_dir, today)
     week = ["country", "week_start"]
-    mason_weeks = spark.sql(_weeks_sql(snapshot, *map(literal, _default_span(today))), **sheet_inputs(snapshot))
+    mason_weeks = Template(snapshot, _weeks_sql(snapshot, *map(literal, _default_span(today))), _RELATIONS).run()
     in_units = mason_weeks.where("level != 'district'").withColumnRenamed("pay", "earnings")
     histogram = in_units.groupBy(*week, "earnings").agg(*named(masons="count(*)"))
     cumulative = running_total(histogram, week, ByScore("earnings"), "masons")

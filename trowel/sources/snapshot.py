@@ -9,6 +9,7 @@ from functools import wraps
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -54,6 +55,16 @@ class Snapshot:
             self._tables[name] = conform(self._sources[name], name)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there at all. One with the wrong columns still raises."""
+        try:
+            self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return False
+        return True
+
     def partitioned(self, name: str) -> DataFrame:
         """The checked table with all its columns, so also those that it is partitioned by."""
         self.table(name)
