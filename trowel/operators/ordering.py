@@ -87,7 +87,9 @@ def running_total(df: DataFrame, groups: Sequence[str], by: ByScore, weight: str
         group_total="sum(_sum) OVER (PARTITION BY _part.peers)",
     )
     in_band = f"sum({weight}) OVER (PARTITION BY _part ORDER BY {by.order} ROWS UNBOUNDED PRECEDING)"
-    return rows.join(bands, "_part").selectExpr(*df.columns, f"_before + {in_band} AS running", "group_total")
+    # With the window before the join, the rows are shuffled while the bands' totals are still being worked out.
+    summed = derive(rows, _in_band=in_band).join(bands, "_part")
+    return summed.selectExpr(*df.columns, "_before + _in_band AS running", "group_total")
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], by: ByScore, name: str) -> DataFrame:
