@@ -25,6 +25,8 @@ _ACTIVITIES = {
     "onsite": "onsite",
     "worked": "work_lines > 0",
     "paid": "pay_lines > 0",
+    # A unit's own weeks count as nobody, but give its places a row in quiet periods too.
+    "nobody": "person IS NULL",
 }
 
 _WORKED = "(worked & all_weeks) != 0"
@@ -45,7 +47,7 @@ HEADCOUNTS = {
 
 
 def headcounts(facts: WeeklyFacts) -> DataFrame:
-    """The ``HEADCOUNTS`` of every place and period. The units' own rows, with no person, give quiet ones a row too."""
+    """The ``HEADCOUNTS`` of every place and period."""
     slots = range(WEEKS_IN_QUARTER)
     masks = {name: f"bit_or(IF({active}, shiftleft(1, slot), 0))" for name, active in _ACTIVITIES.items()}
     weekly_pay = {f"pay_{slot}": exact(total_where("pay", f"slot = {slot}")) for slot in slots}
@@ -55,8 +57,7 @@ def headcounts(facts: WeeklyFacts) -> DataFrame:
         .agg(*named(**masks, **weekly_pay))
     )
 
-    is_active = f"(({' | '.join(masks)}) & all_weeks) != 0"
-    active = facts.grid.over_quarter_periods(packed).where(f"{is_active} OR person IS NULL")
+    active = facts.grid.over_quarter_periods(packed).where(f"(({' | '.join(masks)}) & all_weeks) != 0")
     period_pay = " + ".join(f"IF((all_weeks & {1 << slot}) != 0, pay_{slot}, 0)" for slot in slots)
     earning = derive(active, earnings=f"IF({_PAID}, {period_pay}, NULL)")
     return earning.groupBy(*facts.keys, *PLACE_PERIOD).agg(*named(**HEADCOUNTS))
