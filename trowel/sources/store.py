@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -158,7 +159,12 @@ def materialize(df: DataFrame, name: str, store_dir: str | None) -> DataFrame:
     version = table.write(df)
     files = Folder(spark, f"{table.path}/{version.folders[WHOLE]}").qualified().replace("`", "``")
     view = f"`{spark.catalog.currentDatabase()}`.`{name}`"
-    # Altering a view is one step, whereas replacing it leaves a moment without one.
-    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE OR REPLACE"
-    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{files}`")
+    definition = f"VIEW {view} AS SELECT * FROM parquet.`{files}`"
+    try:
+        spark.sql(f"CREATE {definition}")
+    except AnalysisException as error:
+        if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "VIEW_ALREADY_EXISTS"):
+            raise
+        # Altering a view is one step, whereas replacing it leaves a moment without one.
+        spark.sql(f"ALTER {definition}")
     return table.read(version=version)
