@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -145,3 +147,9 @@ def test_the_deep_dive_scores_four_weeks_but_counts_builds_in_the_chosen_ones(tu
 def test_the_deep_dive_refuses_what_it_cannot_show(spark, messy_dir, options):
     with pytest.raises(ValueError, match="no deep dive|no started weeks"):
         jobs.planning_deep_dive(spark, messy_dir, **options)
+
+
+def test_a_call_for_one_month_ranks_no_other_months_history(session):
+    lines = plan_of(session.sql("SELECT * FROM capacity_focus(NULL, DATE '2026-09-01')")).splitlines()
+    readers = [above for above, line in zip(lines, lines[1:]) if "Generate explode" in line and "[span#" in line]
+    assert readers and all(re.search(r"Filter .*\(span#\d+ = 33\)", reader) for reader in readers)

@@ -79,3 +79,9 @@ def test_each_page_counts_by_its_own_rules_and_quiet_weeks_have_a_row(spark, mak
     }
     quiet = weeks["planning", "2025-07-01"]
     assert (len(weeks), quiet.contracts_sold, quiet.build_target) == (2 * 59, 0, None)
+
+
+def test_the_weeks_of_all_units_are_dealt_out_before_they_are_added_up(spark, messy_dir):
+    plan = plan_of(live_facts(Grid.year_to_date(Snapshot(spark, messy_dir)), PLANNING_RULES.only()).rows)
+    weeks = next(line for line in plan.splitlines() if "Generate explode" in line and "[week#" in line)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("partial_max(is_targeted") : plan.index(weeks)]

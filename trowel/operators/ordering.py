@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trowel.functions.expressions import named, record
-from trowel.operators.reshape import derive
+from trowel.operators.reshape import derive, stack
 
 Order = Sequence[Column | str]
 
@@ -25,12 +25,14 @@ _SAMPLED_BAND_BITS = 10
 class ByAnything:
     """Order by a ``value`` of any type, nulls last, with any number of ties, and then by an id that is never null.
 
-    The bands are cut at a fixed number of rows drawn by hash, so they are even whatever the values and ids are.
+    The bands are cut at a fixed number of rows drawn by hash, so they are even whatever the values and ids are. Any
+    cuts give the same result, so they may be ``drawn_from`` similar rows that are cheaper to work out.
     """
 
     value: str
     tie_break: str | None = None
     descending: bool = False
+    drawn_from: DataFrame | None = None
 
     @property
     def order(self) -> str:
@@ -46,7 +48,8 @@ class ByAnything:
         """A row's ``_band`` is the number of cuts before it, found by binary search."""
         key = record(value=self.value, tie_break=self.tie_break)
         comparison = f"(one, other) -> {self._follows('one', 'other')} - {self._follows('other', 'one')}"
-        drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(2**_SAMPLED_BAND_BITS - 1)
+        pool = rows if self.drawn_from is None else self.drawn_from
+        drawn = pool.orderBy(F.xxhash64(*pool.columns)).limit(2**_SAMPLED_BAND_BITS - 1)
         cuts = drawn.agg(F.expr(f"array_sort(collect_list({key}), {comparison})")).scalar()
         strides = ", ".join(str(2**bit) for bit in reversed(range(_SAMPLED_BAND_BITS)))
         step = f"(passed, stride) -> passed + stride * {self._follows(key, 'get(cuts, passed + stride - 1)')}"
@@ -77,19 +80,20 @@ def running_total(df: DataFrame, groups: Sequence[str], by: ByScore, weight: str
     """Add ``running``, the sum of ``weight`` up to each row of its group, and ``group_total``.
 
     ``by`` must leave no ties within a group. All columns of ``df`` go through two shuffles, so it should be narrow.
+    A later filter on ``groups`` is applied before both.
     """
-    part = record(peers=f"struct({', '.join(groups)})", band="_band")
     # The rows are distinct already. Saying so gives all their readers one shuffle, so that they are computed once.
-    rows = by.with_band(df.distinct()).selectExpr(*df.columns, f"{part} AS _part")
+    rows = by.with_band(df.distinct()).selectExpr(*df.columns, "_band", f"{weight} AS _weight", "TRUE AS _is_row")
+    group, band = f"PARTITION BY {', '.join(groups)}" if groups else "", [*groups, "_band"]
     bands = derive(
-        rows.groupBy("_part").agg(*named(_sum=f"sum({weight})")),
-        _before="sum(_sum) OVER (PARTITION BY _part.peers ORDER BY _part.band) - _sum",
-        group_total="sum(_sum) OVER (PARTITION BY _part.peers)",
+        rows.groupBy(*band).agg(*named(_sum="sum(_weight)")),
+        _before=f"sum(_sum) OVER ({group} ORDER BY _band) - _sum",
+        _total=f"sum(_sum) OVER ({group})",
     )
-    in_band = f"sum({weight}) OVER (PARTITION BY _part ORDER BY {by.order} ROWS UNBOUNDED PRECEDING)"
-    # With the window before the join, the rows are shuffled while the bands' totals are still being worked out.
-    summed = derive(rows, _in_band=in_band).join(bands, "_part")
-    return summed.selectExpr(*df.columns, "_before + _in_band AS running", "group_total")
+    # Each band's totals go ahead of its rows. Unlike a join, a union hands every filter on to both its sides.
+    so_far = f"OVER (PARTITION BY {', '.join(band)} ORDER BY _is_row NULLS FIRST, {by.order} ROWS UNBOUNDED PRECEDING)"
+    totals = {"running": f"max(_before) {so_far} + sum(_weight) {so_far}", "group_total": f"max(_total) {so_far}"}
+    return derive(stack(rows, bands), **totals).where("_is_row").selectExpr(*df.columns, *totals)
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], by: ByScore, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ All of this is worked out on one narrow row per place and complete week, which t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ _SUMMED = {
 }
 _CREWS = {"masons_4w": "count_if(worked)", "paid_4w": "count_if(paid)", "pay_4w": "coalesce(sum(pay), 0)"}
 _CREW_FIGURES = {"masons_prev_4w": "masons_4w", "paid_prev_4w": "paid_4w", "pay_prev_4w": "pay_4w"}
+_PEERS = ["country", "manager", "week"]
 _UNMEASURED = 9  # stands in for an attainment without a target, so that it is not named the weakest
 
 BLOCK_END = week_end(start_of_indexed_week("week"))
@@ -54,8 +56,7 @@ def weekly_history(facts: WeeklyFacts, with_focus: bool) -> DataFrame:
 
     Facts with labour also give the ``CREW_COLUMNS``, and ``with_focus`` adds the ``FOCUS_COLUMNS``.
     """
-    series = [*facts.keys, *PLACE]
-    units = facts.of("unit").where(f"week <= {_last_complete_week(facts)}")
+    series, units = [*facts.keys, *PLACE], _complete_unit_weeks(facts)
     parts, totals = [spread_to_places(units).select(*series, "week", *named(**_SUMMED))], sums(_SUMMED)
     current = block_sums(series, "week", {"weeks_4w": "1"} | {f"{name}_4w": name for name in _SUMMED}, BLOCK_WEEKS)
     blocks = current | block_sums(series, "week", {f"{name}_prev_4w": name for name in _SUMMED}, BLOCK_WEEKS, back=1)
@@ -64,7 +65,7 @@ def weekly_history(facts: WeeklyFacts, with_focus: bool) -> DataFrame:
         parts.append(_crew_members(facts))
         totals, blocks, readings = totals | _CREWS, blocks | _earlier_crews(facts), readings | _crew_alerts()
     if with_focus:
-        parts.append(_focus_ranks(facts, units))
+        parts.append(_focus_ranks(facts))
         totals |= sums(["focus_rank", "full_gap"])
         blocks["is_focus"] = f"coalesce(focus_rank <= {config.FOCUS_SIZE} AND full_gap > 0, FALSE)"
         readings["sqme_gap_4w"] = f"{exact('sqme_target_4w')} - {exact('sqme_built_4w')}"
@@ -90,6 +91,10 @@ def _last_complete_week(facts: WeeklyFacts) -> int:
     return Week.of(facts.grid.snapshot.today).index - 1
 
 
+def _complete_unit_weeks(facts: WeeklyFacts) -> DataFrame:
+    return facts.of("unit").where(f"week <= {_last_complete_week(facts)}")
+
+
 def _weakest_link() -> str:
     """Which link of the chain has the lowest attainment in the current block; the first listed on ties."""
     links = [
@@ -134,15 +139,20 @@ def _crew_alerts() -> dict[str, str]:
     }
 
 
-def _focus_ranks(facts: WeeklyFacts, units: DataFrame) -> DataFrame:
-    """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block."""
+def _full_gaps(facts: WeeklyFacts) -> DataFrame:
+    """The area that each unit is behind over the block that ends with each week; null until that block is full."""
     weekly = {"target": "sqme_target", "built": "coalesce(sqme_built, 0)"}
     block = block_sums([*facts.keys, *UNIT], "week", weekly, BLOCK_WEEKS)
     is_full = f"week >= {facts.first_week} + {BLOCK_WEEKS - 1}"
     gap = only_if(is_full, f"{exact(block['target'])} - {exact(block['built'])}")
-    peers = [*facts.keys, "country", "manager", "week"]
-    gaps = units.select(*peers, *named(**OWN_PLACE, full_gap=gap))
-    return number_rows(gaps, peers, ByScore("full_gap", "name", descending=True), "focus_rank")
+    return _complete_unit_weeks(facts).select(*facts.keys, *_PEERS, *named(**OWN_PLACE, full_gap=gap))
+
+
+def _focus_ranks(facts: WeeklyFacts) -> DataFrame:
+    """Each unit's weekly rank among its manager's (or country's) units by the area it is behind over a full block."""
+    # A reader's choice of one span does not reach the drawing of the cuts, so that reads each week only once.
+    by_gap = ByScore("full_gap", "name", descending=True, drawn_from=_full_gaps(replace(facts, spans=())))
+    return number_rows(_full_gaps(facts), [*facts.keys, *_PEERS], by_gap, "focus_rank")
 
 
 def _current_history(snapshot: Snapshot, topics: Sequence[str], with_focus: bool) -> DataFrame:

@@ -33,7 +33,7 @@ from trowel.plans.core.labour import weekly_labour
 from trowel.plans.core.targets import monthly_targets
 from trowel.plans.scorecard.events import PLANNING_RULES, SCORECARD_RULES, Rules, weekly_events
 from trowel.plans.scorecard.grid import Grid
-from trowel.session import job_folder, temporary_folder
+from trowel.session import in_small_tasks, job_folder, temporary_folder
 from trowel.sources.editions import Editions
 from trowel.sources.files import Folder
 from trowel.sources.snapshot import Snapshot
@@ -109,11 +109,13 @@ def fresh_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
     """The facts as the sources are now, stored until the application ends.
 
     Their one page reads all their months, so they are not shuffled into folders. Each task sorts what it has, which
-    lets a reader skip the row groups of other grains and countries.
+    lets a reader skip the row groups of other grains and countries. Tasks are small, since a contract of a few bytes
+    becomes many wide weekly rows in them.
     """
     spark, rows = grid.snapshot.spark, _weekly_rows(grid, [rules])
     folder = f"{temporary_folder(spark, 'weekly_facts')}/rows"
-    rows.sortWithinPartitions("grain", "country").write.parquet(folder)
+    with in_small_tasks(rows) as facts:
+        facts.sortWithinPartitions("grain", "country").write.parquet(folder)
     return WeeklyFacts(grid, rules, spark.read.schema(rows.schema).parquet(folder))
 
 
@@ -184,7 +186,9 @@ def _unit_weeks(grid: Grid) -> DataFrame:
     of_month = f"explode(sequence({week_index('month')}, {week_index('month')} + {WEEKS_IN_MONTH - 1}))"
     targets = monthly_targets(grid.snapshot).select(*UNIT, *named(**_WEEKLY_TARGETS, week=of_month))
     targeted = targets.where(within("week", grid.first_week.index, grid.last_week.index))
-    return derive(stack(grid.units.selectExpr(*UNIT, weeks), targeted), grain="'unit'", person="STRING(NULL)")
+    # The list of units is so small in bytes that Spark gives it to one task, which must not add up all their weeks.
+    by_unit = stack(grid.units.selectExpr(*UNIT, weeks), targeted).hint("rebalance", *UNIT)
+    return derive(by_unit, grain="'unit'", person="STRING(NULL)")
 
 
 def _timesheet_weeks(grid: Grid) -> DataFrame:

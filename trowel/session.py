@@ -8,6 +8,8 @@ import shutil
 import tempfile
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,9 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
 }
 
+# Spark sizes tasks by compressed bytes. These sizes are for rows that take many times as much in a task's memory.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m", "spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are designed for. Under ``spark-submit``, leave ``master`` out."""
@@ -103,6 +108,19 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
+@contextmanager
+def in_small_tasks(df: DataFrame) -> Iterator[DataFrame]:
+    """Yield ``df`` in a session of its own with the ``SMALL_TASKS`` sizes, so that no other job is affected by them."""
+    session, view = sibling_session(df.sparkSession), f"rows_{uuid.uuid4().hex}"
+    for key, value in SMALL_TASKS.items():
+        session.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield session.table(f"global_temp.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
