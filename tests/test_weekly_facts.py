@@ -9,6 +9,7 @@ from trowel.plans.scorecard.events import PLANNING_RULES
 from trowel.plans.scorecard.facts import live_facts
 from trowel.plans.scorecard.figures import place_figures
 from trowel.plans.scorecard.grid import Grid
+from trowel.session import SMALL_TASKS
 from trowel.sources.snapshot import Snapshot
 
 PAGES = [jobs.capacity_focus, jobs.period_scorecard]
@@ -81,6 +82,15 @@ def test_each_page_counts_by_its_own_rules_and_quiet_weeks_have_a_row(spark, mak
     assert (len(weeks), quiet.contracts_sold, quiet.build_target) == (2 * 59, 0, None)
 
 
+def test_facts_are_stored_by_small_tasks_whatever_size_the_session_prefers(tuned, messy_dir, tmp_path, monkeypatch):
+    size, merging = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions"
+    monkeypatch.setitem(SMALL_TASKS, size, "1k")
+    session = tuned({size: "1g", f"{merging}.minPartitionSize": "1", f"{merging}.parallelismFirst": "false"})
+    jobs.weekly_facts(session, messy_dir, str(tmp_path))
+    assert len(list(tmp_path.rglob("of_country=Rwanda/month=2026-08-01/*.parquet"))) > 1
+    assert session.conf.get(size) == "1g" and not session.catalog.listTables("global_temp", "rows_*")
+
+
 def test_the_weeks_of_all_units_are_dealt_out_before_they_are_added_up(spark, messy_dir):
     plan = plan_of(live_facts(Grid.year_to_date(Snapshot(spark, messy_dir)), PLANNING_RULES.only()).rows)
     weeks = next(line for line in plan.splitlines() if "Generate explode" in line and "[week#" in line)

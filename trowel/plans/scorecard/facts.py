@@ -132,8 +132,8 @@ class FactStore:
 
     def write(self, grid: Grid, pages: Sequence[Rules]) -> None:
         rows = derive(_weekly_rows(grid, pages), of_country="country", month=month_of(start_of_indexed_week("week")))
-        with self._editions.replacement() as folder:
-            arranged = rows.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "rules", "grain")
+        with self._editions.replacement() as folder, in_small_tasks(rows) as facts:
+            arranged = facts.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "rules", "grain")
             arranged.write.partitionBy(*_PARTITIONS).parquet(folder)
             contents = {"schema": rows.schema.jsonValue(), "pages": {each.name: _extent(grid, each) for each in pages}}
             Folder(self._spark, folder).create_text("_contents.json", json.dumps(contents))
