@@ -264,3 +264,16 @@ def test_the_journey_follows_changes_and_days_through_a_stop(spark, make_data, t
         "revived": ("B", "C", 48),
         "new": (None, "B", 48),
     }
+
+
+def test_a_large_table_is_split_without_a_shuffle_and_merged_with_one(tuned, tmp_path, small_buckets):
+    session = tuned({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = session.range(5000, numPartitions=2).selectExpr("nullif(id, 0) AS key", "md5(STRING(id)) AS bulk")
+    table = KeyedTable(session, str(tmp_path), ["key"])
+    with stored_plans(session) as steps:
+        table.start_from(rows.selectExpr("*", "'old' AS note"))
+        table.add(rows.where("key IS NULL OR key < 4000").selectExpr("*", "'new' AS note"), 0)
+    assert [step.count("Exchange") for step in steps] == [0, 0, 0, 1]
+    assert values(table.read().groupBy("note").count(), "note", "count") == {"new": 4000, "old": 1000}
+    found = table.matching(rows.where("key IS NULL OR key IN (7, 4500)"))
+    assert values(found, "key", "note") == {None: "new", 7: "new", 4500: "old"}

@@ -44,14 +44,15 @@ class SyncedContracts:
         """The number of the last batch whose changes are in."""
         return self.table.stored.version().progress
 
-    def updates(self, changes: DataFrame) -> Updates:
-        """The contracts that ``changes`` move on.
+    def updates(self, changes: DataFrame, old_fields: Collection[str] = ()) -> Updates:
+        """The contracts that ``changes`` move on, with just the ``old_fields`` of the versions that they replace.
 
         The winner depends only on the versions seen, so order, repeats and batch boundaries make no difference.
         """
         newest = checkpointed(newest_rows(changes.selectExpr(*self._columns), ["id"], VERSION_ORDER))
         offered = newest.selectExpr("id", "struct(*) AS new")
-        held = self.table.matching(newest).selectExpr("id", "struct(*) AS old")
+        recalled = ", ".join(dict.fromkeys([*old_fields, *VERSION_ORDER]))
+        held = self.table.matching(newest).selectExpr("id", f"struct({recalled}) AS old")
         old, new = (record(**{field: f"{row}.{field}" for field in VERSION_ORDER}) for row in ("old", "new"))
         return Updates(checkpointed(offered.join(held, "id", "left").where(f"old IS NULL OR {new} > {old}")))
 
@@ -127,12 +128,12 @@ class RefreshedDataset:
 
     def __init__(self, dataset: DailyDataset, snapshot: Snapshot, work_dir: str):
         self._snapshot, self._surroundings = snapshot, Surroundings(snapshot, work_dir)
-        self._store = MonthlyStore(dataset, snapshot.spark, work_dir)
+        self._store, self._fields = MonthlyStore(dataset, snapshot.spark, work_dir), dataset.fields
         self.contracts, self.table = SyncedContracts(snapshot, work_dir, dataset.fields), self._store.table
         self._store.catch_up(self._surroundings.whole(self.contracts.table.read()))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        updates = self.contracts.updates(changes)
+        updates = self.contracts.updates(changes, self._fields)
         self._store.restate(self._snapshot, updates, self._surroundings)
         self.contracts.table.add(updates.new, batch_id)
 

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from trowel.operators.joins import FEW_KEYS, join_null_safe
 from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
+from trowel.session import in_small_tasks
 from trowel.sources.files import Folder
 from trowel.sources.store import StoredTable, Version, spread_by
 
 BUCKET_BYTES = 64 << 20
 MAX_BUCKETS = 1 << 14
+# Up to this many, each task writes a file into every bucket. With more, those files would be too small.
+FEW_BUCKETS = 32
+_MERGERS_PER_BUCKET = 4
 
 
 class ClusteredTable:
@@ -70,8 +74,11 @@ class ClusteredTable:
 
     def _write(self, rows: DataFrame, buckets: int, **commit: object) -> Version:
         rows, name = derive(rows, bucket=self._bucket(buckets)), f"{self.stored.version().number}/{buckets}"
-        arranged = spread_by(rows, "bucket") if buckets > 1 else rows
-        return self.stored.write(arranged, piece=name, partition_by=["bucket"], **commit)
+        return self.stored.write(rows, piece=name, partition_by=["bucket"], **commit)
+
+    def _by_bucket(self, layers: list[DataFrame], buckets: int) -> DataFrame:
+        """The combined ``layers`` after one shuffle, which leaves a task the rows of few buckets."""
+        return spread_by(derive(stack(*layers), bucket=self._bucket(buckets)), "bucket")
 
     def _tidy(self, version: Version) -> None:
         """Merge the layers that have been outgrown, and give one that is too large for its buckets more of them."""
@@ -85,21 +92,30 @@ class ClusteredTable:
                 break
             names, size = [name, *names], size + own_size
         buckets = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
-        if len(names) > 1 or buckets > 1:
-            merged = self._combined([self._layer(name, version) for name in names])
-            self._write(merged, buckets, replacing=names, progress=version.progress)
+        commit = {"replacing": names, "progress": version.progress}
+        if len(names) > 1 or buckets > FEW_BUCKETS:
+            layers = [self._layer(name, version) for name in names]
+            self._write(self._by_bucket(layers, buckets) if buckets > 1 else self._combined(layers), buckets, **commit)
+        elif buckets > 1:
+            with in_small_tasks(self._layer(names[0], version)) as rows:
+                self._write(rows, buckets, **commit)
 
 
 class KeyedTable(ClusteredTable):
     """One row per key. The keys of a batch must be unique, and its rows replace those stored under them."""
 
     def _combined(self, layers: list[DataFrame]) -> DataFrame:
+        """Layers meet only each other's keys, so a reader of a few columns reads and shuffles no others."""
         oldest, *newer = layers
         if not newer:
             return oldest
-        aged = stack(*(derive(layer, _age=str(age)) for age, layer in enumerate(newer)))
-        recent = newest_rows(aged, self.keys, ["_age"]) if len(newer) > 1 else aged
-        return stack(join_null_safe(oldest, aged.select(*self.keys), self.keys, "left_anti"), recent.drop("_age"))
+        replaced = stack(*(layer.select(*self.keys) for layer in newer))
+        return stack(join_null_safe(oldest, replaced, self.keys, "left_anti"), self._combined(newer))
+
+    def _by_bucket(self, layers: list[DataFrame], buckets: int) -> DataFrame:
+        share = self._bucket(buckets * _MERGERS_PER_BUCKET)
+        aged = stack(*(derive(layer, _share=share, _age=str(age)) for age, layer in enumerate(layers)))
+        return newest_rows(aged.repartition("_share"), ["_share", *self.keys], ["_age"]).select(*layers[0].columns)
 
 
 def _buckets_in(layer: str) -> int:

@@ -114,7 +114,7 @@ class FeedSync:
         for name in synced_at.keys() & GROWING:
             self._surroundings.copy(name).add(rows[name].dropna(subset=COPIES[name].key), batch_id)
 
-        changed = self._contracts.updates(rows[CHANGES])
+        changed = self._contracts.updates(rows[CHANGES], AGENT_CASH.fields)
         if synced_at.keys() & {CHANGES, "instalments"}:
             self._restate_cash(changed, checkpointed(self._surroundings.paid_days(rows["instalments"])))
         if synced_at.keys() & {CHANGES, *_SIGNS_OF_WORK}:

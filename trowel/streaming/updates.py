@@ -41,7 +41,10 @@ COPIES = {
 
 
 class Updates:
-    """Checkpointed ``rows`` with a contract's ``id``, its ``old`` version (null if it is new) and its ``new`` one."""
+    """Checkpointed ``rows`` with a contract's ``id``, its ``new`` version, and the ``old`` one if that replaces any.
+
+    The old version may have fewer fields than the new.
+    """
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
@@ -55,7 +58,8 @@ class Updates:
 
     def values(self, field: str, name: str) -> DataFrame:
         """What ``field`` holds in either version, as the column ``name``."""
-        return self.rows.selectExpr(f"explode(array_compact(array(old.{field}, new.{field}))) AS {name}")
+        held = f"old.{field}, new.{field}" if field in self.old.columns else f"new.{field}"
+        return self.rows.selectExpr(f"explode(array_compact(array({held}))) AS {name}")
 
 
 def clustered_copy(
