@@ -10,7 +10,9 @@ from trowel import jobs
 from trowel.functions.expressions import one_of
 from trowel.plans.scorecard import refresh
 from trowel.plans.scorecard.refresh import StoredScorecard
+from trowel.session import SMALL_TASKS
 from trowel.sources.snapshot import Snapshot
+from trowel.sources.store import StoredTable
 
 NOON = datetime(2026, 9, 17, 12, tzinfo=timezone.utc)
 
@@ -88,3 +90,16 @@ class TestScheduling:
     def test_a_fault_in_every_piece_costs_one_more_build_each(self):
         self.broken, self.builds_before_stop = [1, 2, 3, 4, 5], 1 + 5
         assert self.run() == ("fffff", [None] * 5)
+
+
+def test_pieces_are_built_in_small_tasks(spark, make_data, tmp_path, monkeypatch):
+    sizes = []
+
+    def noted(table, rows, **options):
+        sizes.append({key: rows.sparkSession.conf.get(key) for key in SMALL_TASKS})
+
+    monkeypatch.setattr(refresh, "scorecard", lambda grid, months: spark.range(1))
+    monkeypatch.setattr(StoredTable, "write", noted)
+    snapshot = Snapshot(spark, make_data(unit_targets=[target("North", "2026-01-01")]))
+    StoredScorecard(snapshot, str(tmp_path)).refresh(NOON)
+    assert sizes == [SMALL_TASKS]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trowel.functions.expressions import constant, lookup
 from trowel.periods import month_start
 from trowel.plans.scorecard.grid import Grid
+from trowel.session import in_small_tasks
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable, Version, country_month
 
@@ -94,8 +95,9 @@ class StoredPage(ABC):
         names, countries = [piece.name for piece in pieces], {piece.country for piece in pieces}
         grid = replace(self.grid, country=countries.pop()) if len(countries) == 1 else self.grid
         try:
-            rows = self.build(grid, {piece.month for piece in pieces})
-            self.table.write(rows, split_by=country_month("month"), replacing=names, built_at=now)
+            # Facts are small in bytes, but are repeated over places and periods; larger tasks would spill.
+            with in_small_tasks(self.build(grid, {piece.month for piece in pieces})) as rows:
+                self.table.write(rows, split_by=country_month("month"), replacing=names, built_at=now)
         except AnalysisException:
             raise
         except (PySparkException, Py4JJavaError, OSError):
