@@ -12,6 +12,7 @@ from trowel import jobs
 from trowel.sources.store import StoredTable
 from trowel.streaming.journey import StoredJourney
 from trowel.streaming.sync import CHANGES, GROWING, LiveStores, read_live_data
+from trowel.streaming.updates import Surroundings
 
 
 class Feeds:
@@ -87,3 +88,26 @@ def test_readers_never_see_half_a_batch_and_replays_double_nothing(feeds, monkey
             feeds.sync()
         assert feeds.released() == before
     assert feeds.sync() == ({("bo", "2026-08-04"): 11}, {"wall": "2026-08-20"})
+
+
+def test_only_a_first_sign_of_its_kind_restages_and_a_payment_copies_only_cash_fields(feeds, monkeypatch):
+    worked = [line("m", "2026-08-20", opportunity_id=name) for name in ("wall", "later")]
+    feeds.sync(contract_changes=[change(1, id="later")], timesheets=worked)
+    redone, around = {}, Surroundings.around
+
+    def noted(surroundings, updates, tables):
+        ids = {row.id for row in updates.new.collect()}
+        store = "cash" if "instalments" in tables else "journey"
+        redone[store] = ids, updates.old.count(), "customer_name" in updates.new.columns
+        return around(surroundings, updates, tables)
+
+    monkeypatch.setattr(Surroundings, "around", noted)
+    cash, starts = feeds.sync(
+        timesheets=[line("m", "2026-08-25", opportunity_id="later")],
+        inspections=[visit("wall", "2026-08-27", record_type="Mud plaster evaluation")],
+        instalments=[instalment("later", "2026-08-04", 5)],
+    )
+    assert redone == {"cash": ({"later"}, 0, False), "journey": ({"wall"}, 0, True)}
+    assert (cash, starts) == ({("ana", "2026-08-04"): 5}, {"wall": "2026-08-20", "later": "2026-08-20"})
+    checks = values(feeds.spark.table("live_customer_journey"), "contract_id", "first_plaster_eval")
+    assert checks == {"wall": day("2026-08-27"), "later": None}

@@ -62,24 +62,25 @@ def with_payment_position(contracts: DataFrame) -> DataFrame:
     )
 
 
+def signs_of_work(timesheets: DataFrame, inspections: DataFrame, today: date) -> DataFrame:
+    """Each line's ``contract_id`` and day ``worked``, and each plaster check's day ``evaluated``, up to ``today``."""
+    lines = timesheets.where(f"{IS_NOT_WITHDRAWN} AND start_date <= {literal(today)}")
+    visits = inspections.where("NOT is_deleted <=> TRUE AND NOT _fivetran_deleted <=> TRUE")
+    evaluations = visits.where(f"{one_of('record_type', config.PLASTER_FORMS)} AND date_c <= {literal(today)}")
+    return stack(
+        lines.selectExpr("opportunity_id AS contract_id", "start_date AS worked"),
+        evaluations.selectExpr("opportunity_name_c AS contract_id", "date_c AS evaluated"),
+    )
+
+
 def with_start_dates(snapshot: Snapshot, contracts: DataFrame) -> DataFrame:
     """Add ``started``, the earliest sign of work, which is often a timesheet or a visit and not a contract field.
 
     Signs from before the signing don't count, and only the contract knows that date. So each contract's lines and
     visits are first reduced to their distinct days: a set bounded by the calendar, however many rows there are.
     """
-    today = literal(snapshot.today)
-    lines = snapshot.table("timesheets").where(f"{IS_NOT_WITHDRAWN} AND start_date <= {today}")
-    evaluations = (
-        snapshot.table("inspections")
-        .where("NOT is_deleted <=> TRUE AND NOT _fivetran_deleted <=> TRUE")
-        .where(f"{one_of('record_type', config.PLASTER_FORMS)} AND date_c <= {today}")
-    )
     signs = (
-        stack(
-            lines.selectExpr("opportunity_id AS contract_id", "start_date AS worked"),
-            evaluations.selectExpr("opportunity_name_c AS contract_id", "date_c AS evaluated"),
-        )
+        signs_of_work(snapshot.table("timesheets"), snapshot.table("inspections"), snapshot.today)
         .groupBy("contract_id")
         .agg(*named(days_worked="collect_set(worked)", days_evaluated="collect_set(evaluated)"))
     )

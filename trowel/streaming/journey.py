@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY, SNAPSHOT_DAY
-from trowel.functions.expressions import literal
+from trowel.functions.expressions import literal, named
 from trowel.operators.reshape import derive
 from trowel.plans.journey.stages import JOURNEY_COLUMNS, journey_rows
-from trowel.session import job_folder
+from trowel.session import checkpointed, job_folder
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import Version, publish
 from trowel.streaming.contracts import SyncedContracts
@@ -51,6 +51,14 @@ class StoredJourney:
         changed = updates.rows.selectExpr("id AS contract_id")
         self.table.add(_staged(snapshot, changed.join(self.table.matching(changed), "contract_id", "left")), batch_id)
 
+    def moved_by(self, signs: DataFrame) -> DataFrame:
+        """The ``contract_id`` of the rows that new ``signs_of_work`` can change: only the first of each kind counts."""
+        firsts = checkpointed(signs.groupBy("contract_id").agg(*named(line="min(worked)", visit="min(evaluated)")))
+        is_earlier = """NOT least(line, first_timesheet) <=> first_timesheet
+            OR NOT least(visit, first_plaster_eval) <=> first_plaster_eval"""
+        stored = self.table.matching(firsts).where("stage_code IS NOT NULL")
+        return stored.join(firsts, "contract_id").where(is_earlier).select("contract_id")
+
     def read(self, version: Version | None = None) -> DataFrame:
         return self.table.read(version).where("stage_code IS NOT NULL")
 

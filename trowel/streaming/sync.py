@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel.config import FEED_DAY
-from trowel.functions.expressions import constant, literal, named
+from trowel.functions.expressions import constant, literal, named, record
 from trowel.operators.reshape import derive, stack
 from trowel.plans.agents.cash import with_target_basis
+from trowel.plans.journey.terms import signs_of_work
 from trowel.session import checkpointed, job_folder
 from trowel.sources.files import Folder
 from trowel.sources.schemas import SCHEMAS
@@ -118,8 +119,9 @@ class FeedSync:
         if synced_at.keys() & {CHANGES, "instalments"}:
             self._restate_cash(changed, checkpointed(self._surroundings.paid_days(rows["instalments"])))
         if synced_at.keys() & {CHANGES, *_SIGNS_OF_WORK}:
-            signs = (rows[name].selectExpr(f"{COPIES[name].key} AS contract_id") for name in _SIGNS_OF_WORK)
-            self.stores.journey.restage(self._including(changed, stack(*signs)), self._surroundings, batch_id)
+            signs = signs_of_work(rows["timesheets"], rows["inspections"], self._snapshot.today)
+            touched = self._including(changed, self.stores.journey.moved_by(signs), SCHEMAS["contracts"])
+            self.stores.journey.restage(touched, self._surroundings, batch_id)
         if CHANGES in synced_at:
             self._contracts.table.add(changed.new, batch_id)
         self.stores.release({name: time for name, time in synced_at.items() if time})
@@ -131,13 +133,15 @@ class FeedSync:
             moved = events.join(changed.ids, "contract_id", "left_semi")
             return stack(moved, events.join(paid_days, ["contract_id", "day"], "left_semi"))
 
-        self.stores.cash.restate(self._snapshot, self._including(changed, paid_days), self._surroundings, news)
+        touched = self._including(changed, paid_days, AGENT_CASH.fields)
+        self.stores.cash.restate(self._snapshot, touched, self._surroundings, news)
 
-    def _including(self, changed: Updates, rows: DataFrame) -> Updates:
-        """The ``changed`` contracts, and as they stand the other known ones that ``rows`` name by ``contract_id``."""
+    def _including(self, changed: Updates, rows: DataFrame, fields: Collection[str]) -> Updates:
+        """The ``fields`` of the ``changed`` contracts, and of the other known ones that ``rows`` name."""
         others = rows.select("contract_id").distinct().join(changed.ids, "contract_id", "left_anti")
         standing = self._contracts.table.matching(checkpointed(others.toDF("id")))
-        return Updates(checkpointed(stack(changed.rows, standing.selectExpr("id", "struct(*) AS old", "old AS new"))))
+        moved = derive(changed.rows, new=record(**{field: f"new.{field}" for field in fields}))
+        return Updates(checkpointed(stack(moved, standing.selectExpr("id", f"struct({', '.join(fields)}) AS new"))))
 
 
 def read_live_data(spark: SparkSession, store_dir: str) -> LiveData:
