@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.results import keyed, partitions_read, plan_of, stored_plans, values
 from tests.tables import PLACES, change, contract, day, deliver, instalment, line, plan, visit
 from trowel import jobs
+from trowel.operators import joins
 from trowel.sources.snapshot import Snapshot
 from trowel.sources.store import StoredTable
-from trowel.streaming import feeds
+from trowel.streaming import feeds, updates
 from trowel.streaming import keyed as keyed_tables
 from trowel.streaming.contracts import AGENT_CASH, RefreshedDataset
 from trowel.streaming.keyed import ClusteredTable, KeyedTable
@@ -277,3 +278,33 @@ def test_a_large_table_is_split_without_a_shuffle_and_merged_with_one(tuned, tmp
     assert values(table.read().groupBy("note").count(), "note", "count") == {"new": 4000, "old": 1000}
     found = table.matching(rows.where("key IS NULL OR key IN (7, 4500)"))
     assert values(found, "key", "note") == {None: "new", 7: "new", 4500: "old"}
+
+
+def test_many_keys_are_found_by_shuffling_only_the_rows_that_may_have_one(tuned, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "FEW_KEYS", 0)
+    session = tuned({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, keys = (session.range(size).selectExpr("nullif(id, 0) AS id") for size in (5000, 100))
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.start_from(rows)
+    found = table.matching(keys)
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi.*FileScan", plan_of(found), re.DOTALL)
+    assert {row.id for row in found.collect()} == {None, *range(1, 100)}
+    assert (joins.sifted(rows, keys).count(), joins.sifted(rows, keys, "left_anti").count()) == (100, 4900)
+
+
+def test_other_contracts_keep_their_events_once_even_if_they_pass_a_crowded_sieve(
+    spark, make_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(updates, "FEW_KEYS", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    names = [f"c{number}" for number in range(90)]
+    data = make_data(
+        contracts=[contract(id=name) for name in names],
+        contract_changes=[change(number, id=name, cso="bo") for number, name in enumerate(names[:30])],
+        payment_plans=[plan(name) for name in names],
+        instalments=[instalment(name, "2026-02-02", 5) for name in names],
+    )
+    snapshot = Snapshot(spark, data)
+    refreshed = RefreshedDataset(AGENT_CASH, snapshot, str(tmp_path))
+    refreshed.apply(snapshot.table("contract_changes"), 0)
+    assert values(refreshed.table.read(), "cso_id", "cash_received") == {"ana": 300, "bo": 150}

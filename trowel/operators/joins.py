@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trowel.operators.reshape import zero_filled
 
 FEW_KEYS = 500_000
+SIEVE_WORDS = 1 << 19
 
 
 def broadcast_if_few(keys: DataFrame, limit: int = FEW_KEYS) -> DataFrame:
@@ -24,6 +25,19 @@ def broadcast_if_few(keys: DataFrame, limit: int = FEW_KEYS) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def sifted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that may have one of ``keys``, or with "left_anti" all others, found without shuffling them.
+
+    This goes ahead of an exact join with keys that are too many to broadcast. They set bits in a Bloom filter of
+    ``SIEVE_WORDS`` longs, which more keys only make less selective. The key columns must have the same types in both.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({digest}, {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52))
+    sieve = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null is a key value like any other."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -72,6 +72,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         split_by: str | None = None,
         replacing: Collection[str] | None = None,
+        carried: DataFrame | None = None,
         built_at: datetime | None = None,
         progress: int = -1,
         notes: dict | None = None,
@@ -79,7 +80,8 @@ class StoredTable:
         """Store ``df`` as the one piece ``piece``, or as the pieces that the expression ``split_by`` names.
 
         With ``replacing``, only those pieces change, and any of them that gets no rows is cleared. Otherwise the
-        whole table is replaced.
+        whole table is replaced. ``carried`` are further rows for ``split_by`` that still lie as they were read from
+        their pieces, and so are written without a shuffle.
         """
         old = self.version()
         folder = f"data/{uuid.uuid4().hex}"
@@ -87,7 +89,7 @@ class StoredTable:
             df.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
             written = {piece: folder}
         else:
-            written = self._write_pieces(derive(df, piece=split_by), folder, replacing)
+            written = self._write_pieces(df, carried, split_by, folder, replacing)
 
         kept = [] if replacing is None else [name for name in old.folders if name not in replacing]
         stamp = (built_at or datetime.now(timezone.utc)).isoformat()
@@ -115,11 +117,17 @@ class StoredTable:
         superseded, data = writes(numbers[:-kept]) - writes(numbers[-kept:]), f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name in superseded]
 
-    def _write_pieces(self, rows: DataFrame, folder: str, only: Collection[str] | None) -> dict[str, str]:
-        if only is not None:
-            rows = rows.where(one_of("piece", only))
-        target = f"{self.path}/{folder}"
-        spread_by(rows, "piece").write.partitionBy("piece").parquet(target)
+    def _write_pieces(
+        self, df: DataFrame, carried: DataFrame | None, split_by: str, folder: str, only: Collection[str] | None
+    ) -> dict[str, str]:
+        def in_pieces(rows: DataFrame) -> DataFrame:
+            rows = derive(rows, piece=split_by)
+            return rows if only is None else rows.where(one_of("piece", only))
+
+        rows, target = spread_by(in_pieces(df), "piece"), f"{self.path}/{folder}"
+        if carried is not None:
+            rows = rows.unionByName(in_pieces(carried))
+        rows.write.partitionBy("piece").parquet(target)
         return {unquote(name.removeprefix("piece=")): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 

@@ -112,9 +112,9 @@ class MonthlyStore:
         old, new = (self._dataset.events(snapshot_of(rows)) for rows in (updates.old, updates.new))
         events = checkpointed(stack(derive(old, is_new="FALSE"), derive(new, is_new="TRUE")))
         if touched := pieces_in(news(events), self._piece):
-            others = self.events.read(touched).join(updates.ids, "contract_id", "left_anti")
-            current = stack(events.where("is_new").drop("is_new"), others)
-            self.events.write(current, split_by=self._piece, replacing=touched)
+            in_place, shuffled = updates.leaving_out(self.events.read(touched))
+            moved = stack(events.where("is_new").drop("is_new"), shuffled)
+            self.events.write(moved, split_by=self._piece, replacing=touched, carried=in_place)
             rows = self._dataset.rows(snapshot, self.events.read(touched))
             self.table.write(rows, split_by=self._piece, replacing=touched)
 

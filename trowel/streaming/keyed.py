@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trowel.operators.joins import FEW_KEYS, join_null_safe
+from trowel.operators.joins import FEW_KEYS, join_null_safe, sifted
 from trowel.operators.ordering import newest_rows
 from trowel.operators.reshape import derive, stack
 from trowel.session import in_small_tasks
@@ -55,8 +55,11 @@ class ClusteredTable:
         """The stored rows that share a key with one of the checkpointed ``rows``, from just those keys' buckets."""
         version, keys = self.stored.version(), rows.select(*self.keys)
         wanted = dict(keys.groupBy(F.expr(self._bucket(MAX_BUCKETS))).count().collect())
-        keys = F.broadcast(keys) if sum(wanted.values()) <= FEW_KEYS else keys
-        layers = (self._layer(name, version, wanted) for name in version.folders)
+        layers = [self._layer(name, version, wanted) for name in version.folders]
+        if sum(wanted.values()) <= FEW_KEYS:
+            keys = F.broadcast(keys)
+        else:
+            layers = [sifted(layer, keys) for layer in layers]
         return self._combined([join_null_safe(layer, keys, self.keys, "left_semi") for layer in layers])
 
     def _combined(self, layers: list[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from trowel.operators.joins import broadcast_if_few
+from trowel.operators.joins import FEW_KEYS, broadcast_if_few, sifted
 from trowel.plans.core.places import location_places, sales_places
 from trowel.session import checkpointed
 from trowel.sources.files import Folder
@@ -56,6 +56,13 @@ class Updates:
         """Their ``contract_id``, to be broadcast if they are few."""
         return broadcast_if_few(self.rows.selectExpr("id AS contract_id"))
 
+    def leaving_out(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` of all other contracts: those that are told without a shuffle, and the few that need one."""
+        if self.rows.count() <= FEW_KEYS:
+            return rows.join(self.ids, "contract_id", "left_anti"), rows.limit(0)
+        ids = self.rows.selectExpr("id AS contract_id")
+        return sifted(rows, ids, "left_anti"), sifted(rows, ids).join(ids, "contract_id", "left_anti")
+
     def values(self, field: str, name: str) -> DataFrame:
         """What ``field`` holds in either version, as the column ``name``."""
         held = f"old.{field}, new.{field}" if field in self.old.columns else f"new.{field}"
