@@ -6,7 +6,7 @@ from tests.results import assert_same_rows, keyed, partitions_read, plan_of, rec
 from tests.tables import contract, day, target
 from trowel import jobs
 from trowel.plans.scorecard.events import PLANNING_RULES
-from trowel.plans.scorecard.facts import live_facts
+from trowel.plans.scorecard.facts import fresh_facts, live_facts
 from trowel.plans.scorecard.figures import place_figures
 from trowel.plans.scorecard.grid import Grid
 from trowel.session import SMALL_TASKS
@@ -95,3 +95,10 @@ def test_the_weeks_of_all_units_are_dealt_out_before_they_are_added_up(spark, me
     plan = plan_of(live_facts(Grid.year_to_date(Snapshot(spark, messy_dir)), PLANNING_RULES.only()).rows)
     weeks = next(line for line in plan.splitlines() if "Generate explode" in line and "[week#" in line)
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("partial_max(is_targeted") : plan.index(weeks)]
+
+
+def test_a_units_weeks_are_stored_in_one_file(tuned, make_data):
+    session = tuned({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    grid = Grid.year_to_date(Snapshot(session, make_data(unit_targets=[target("North", "2026-08-01")])))
+    rows = fresh_facts(grid, PLANNING_RULES.only()).rows.selectExpr("unit", "input_file_name() AS file").collect()
+    assert len({row.file for row in rows if row.unit == "North"}) == 1

@@ -112,10 +112,10 @@ def fresh_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
     lets a reader skip the row groups of other grains and countries. Tasks are small, since a contract of a few bytes
     becomes many wide weekly rows in them.
     """
-    spark, rows = grid.snapshot.spark, _weekly_rows(grid, [rules])
+    spark, rows = grid.snapshot.spark, _by_unit(_weekly_rows(grid, [rules]))
     folder = f"{temporary_folder(spark, 'weekly_facts')}/rows"
     with in_small_tasks(rows) as facts:
-        facts.sortWithinPartitions("grain", "country").write.parquet(folder)
+        facts.sortWithinPartitions("grain", *UNIT, "person", "week").write.parquet(folder)
     return WeeklyFacts(grid, rules, spark.read.schema(rows.schema).parquet(folder))
 
 
@@ -180,6 +180,14 @@ def _weekly_rows(grid: Grid, pages: Sequence[Rules]) -> DataFrame:
     return attach(totals, derive(units, is_known="TRUE"), UNIT).where("is_known OR grain = 'country'").drop("is_known")
 
 
+def _by_unit(facts: DataFrame) -> DataFrame:
+    """Bring a unit's weeks together before a page repeats them over places, periods and blocks.
+
+    The repeats are then added up inside the task that made them. Scattered over many tasks, nearly all are shuffled.
+    """
+    return facts.hint("rebalance", *UNIT)
+
+
 def _unit_weeks(grid: Grid) -> DataFrame:
     """Every week of every known unit, so that quiet ones have a row too, and the weeks of the months with targets."""
     weeks = f"explode({constant([week.index for week in grid.weeks], 'array<int>')}) AS week"
