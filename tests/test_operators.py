@@ -118,6 +118,13 @@ def test_attaching_a_summary_splits_a_hot_key_where_a_plain_join_cannot(tuned):
     assert not is_split(rows.join(summary, "key", "left"))
 
 
+def test_an_attached_summary_that_nobody_reads_is_not_worked_out(spark):
+    rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS key")
+    attached = attach(rows, rows.groupBy("key").count(), ["key"])
+    assert "Join" not in plan_of(attached.select("id"))
+    assert [row["count"] for row in attached.orderBy("id").collect()] == [None, 2, 2, None, 2, 2]
+
+
 def test_fan_out_pads_unlike_variants(spark):
     rows = fan_out(spark.range(5, 6), ["id"], [{"kind": "'a'", "x": "id + 1"}, {"y": "0.5D", "kind": "'b'"}])
     assert [tuple(row) for row in rows.collect()] == [(5, "a", 6, None), (5, "b", None, 0.5)]

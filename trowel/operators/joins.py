@@ -40,8 +40,12 @@ def sifted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFram
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null is a key value like any other."""
+    return _join_by(left, right, keys, how, "<=>")
+
+
+def _join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *comparisons: str) -> DataFrame:
     twins = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    condition = " AND ".join(f"`{key}` {equals} `{twin}`" for equals in comparisons for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
@@ -50,9 +54,10 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
     In a plain join Spark would reuse the summary's partitioning, and adaptive execution can only split a skewed
     partition when both sides come straight from a shuffle. Null-safe keys hash differently, so both sides get
-    one. Null keys still match nothing.
+    one. The keys are also compared plainly. So null keys match nothing, and Spark sees that a row has one match at
+    most, which lets it drop a left join whose columns nobody reads.
     """
-    return join_null_safe(rows, summary.dropna(subset=list(keys)), keys, how)
+    return _join_by(rows, summary, keys, how, "<=>", "=")
 
 
 def fill_gaps(spine: DataFrame, keys: Sequence[str], *actuals: DataFrame) -> DataFrame:

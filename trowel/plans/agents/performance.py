@@ -77,8 +77,9 @@ def _against_standards(rows: DataFrame) -> DataFrame:
 
 def _with_territory_targets(snapshot: Snapshot, months: DataFrame) -> DataFrame:
     """Attach the territory's targets. A month in which nobody has any borrows those of the month after it."""
-    targets = territory_targets(snapshot).selectExpr(
-        "unit AS territory", "month AS target_month", "manager", "build_target", "sqme_target", "TRUE AS is_targeted"
+    keys = {"country": "country", "territory": "unit", "target_month": "month"}
+    targets = territory_targets(snapshot).select(
+        *named(**keys, is_targeted="TRUE"), "manager", "build_target", "sqme_target"
     )
     served = (
         targets.selectExpr("target_month", "explode(array(target_month, add_months(target_month, -1))) AS month")
@@ -86,7 +87,7 @@ def _with_territory_targets(snapshot: Snapshot, months: DataFrame) -> DataFrame:
         .agg(*named(nearest="min(target_month)"))
     )
     dated = derive(attach(months, served, ["month"]), target_month="coalesce(nearest, month)")
-    return attach(dated, targets, ["territory", "target_month"])
+    return attach(dated, targets, list(keys))
 
 
 def territory_performance(snapshot: Snapshot) -> DataFrame:

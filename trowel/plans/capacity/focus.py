@@ -51,8 +51,10 @@ _LABELS = {
 def _own_figures(facts: WeeklyFacts) -> DataFrame:
     """Each week set's own figures, with the approval rate of its last week to show how settled its pay is."""
     keys = [*facts.keys, "country", "last_week"]
-    rates = facts.of("country").select(*keys[:-1], *named(last_week="week", approval_rate=ratio("approved", "lines")))
-    # There is one rate per configured country and week of the calendar.
+    # There is one rate per configured country and week of the calendar. Grouping tells Spark so, and it then reads no
+    # timesheets for a reader who does not ask for the rate.
+    weeks = facts.of("country").groupBy(*keys[:-1], *named(last_week="week"))
+    rates = weeks.agg(*named(approval_rate=ratio("sum(approved)", "sum(lines)")))
     rows = constrained_rows(facts).join(F.broadcast(rates), keys, "left")
     workings = ["whole_masons_to_hire", "last_week"]
     return rows.selectExpr(*facts.keys, *PLACE_PERIOD, *_OWN_COLUMNS, *CONSTRAINT_COLUMNS, *workings)

@@ -27,7 +27,7 @@ from trowel.plans.capacity.focus import planning_page
 from trowel.plans.capacity.table_functions import PARAMETERS, register_table_functions
 from trowel.plans.scorecard.card import scorecard
 from trowel.plans.scorecard.events import PLANNING_RULES
-from trowel.plans.scorecard.facts import fresh_facts, live_facts
+from trowel.plans.scorecard.facts import facts_in_parts, fresh_facts
 from trowel.plans.scorecard.grid import Grid
 from trowel.plans.workers.roster import Selection, roster
 from trowel.plans.workers.weekly import weekly_sheet
@@ -60,8 +60,8 @@ _PLACEHOLDER = re.compile(rf"\{{\s*({'|'.join(_DATASETS)})\s*(\(.*?\))\s*\}}", r
 def default_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The calls without arguments: every place, 18 months back. They are plans over the sources and hold no rows."""
     return {
-        "period_scorecard": scorecard(Grid.of_window(snapshot), live_facts),
-        "capacity_focus": planning_page(live_facts(planning_grid(snapshot, None, None), PLANNING_RULES)),
+        "period_scorecard": scorecard(Grid.of_window(snapshot), facts_in_parts),
+        "capacity_focus": planning_page(facts_in_parts(planning_grid(snapshot, None, None), PLANNING_RULES)),
         "worker_weekly": weekly_sheet(snapshot, None, None, None),
     }
 

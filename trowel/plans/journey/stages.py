@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trowel import config
-from trowel.functions.expressions import first_label, first_match, literal, lookup, one_of
+from trowel.functions.expressions import first_label, literal, lookup, one_of
 from trowel.functions.numbers import at_least_zero, share_reaches
 from trowel.operators.reshape import as_report, derive, derive_once
 from trowel.plans.core.contracts import sales_contracts
 from trowel.plans.core.people import person_names
 from trowel.plans.journey.terms import on_journey, with_payment_position, with_start_dates
-from trowel.sources.snapshot import Snapshot, shared_plan
+from trowel.sources.snapshot import Relation, Snapshot, shared_plan
 from trowel.sources.store import publish
 
 
@@ -206,12 +207,25 @@ def _cleanup_reason(today: date) -> str:
 @shared_plan
 def staged_contracts(snapshot: Snapshot) -> DataFrame:
     """Journey contracts with their stage and time in it. ``branch`` is the sales branch, and ``sqme`` is rounded."""
+    return _staged(snapshot, derive_once)
+
+
+def _staged_if_read(snapshot: Snapshot) -> DataFrame:
+    """``staged_contracts`` for a view, whose reader may want no stage and then scans no timesheets or inspections.
+
+    Spark never leaves out what ``derive_once`` adds. Without it a filter repeats the decision list wherever its column
+    mentions the stage, so each column does that only a few times.
+    """
+    return _staged(snapshot, derive)
+
+
+def _staged(snapshot: Snapshot, with_columns: Callable[..., DataFrame]) -> DataFrame:
     contracts = with_start_dates(snapshot, with_payment_position(on_journey(sales_contracts(snapshot), snapshot.today)))
-    anchors = ((f"stage_code = {literal(stage.code)}", stage.waiting_since) for stage in STAGES)
+    position = lookup("stage_code", {stage.code: number for number, stage in enumerate(STAGES)})
     is_old_work = f"{one_of('stage_code', _OLD_WORK_STAGES)} AND NOT {_IS_CURRENT_COHORT}"
     return derive(
-        derive_once(contracts, stage_code=first_label({stage.code: stage.when for stage in STAGES})),
-        anchor_date=first_match(anchors),
+        with_columns(contracts, stage_code=first_label({stage.code: stage.when for stage in STAGES})),
+        anchor_date=f"get(array({', '.join(stage.waiting_since for stage in STAGES)}), {position})",
         days_in_stage=at_least_zero(f"datediff({literal(snapshot.today)}, anchor_date)"),
         app_bucket=f"IF({is_old_work}, {_OLD_WORK_BUCKET}, {_stage_attribute('app_bucket')})",
         branch="sales_branch",
@@ -255,10 +269,10 @@ def journey_cleanup(spark: SparkSession, data_dir: str, today: date = config.SNA
     return as_report(checked.where("cleanup_reason IS NOT NULL"), ["contract_id", "stage_code", "cleanup_reason"])
 
 
-def journey_rows(snapshot: Snapshot) -> DataFrame:
+def journey_rows(snapshot: Snapshot, staged: Relation = staged_contracts) -> DataFrame:
     """The ``JOURNEY_COLUMNS``, and further ones for drilling down, of every journey contract."""
     journey = derive(
-        with_contacts(snapshot, staged_contracts(snapshot)),
+        with_contacts(snapshot, staged(snapshot)),
         **{name: _stage_attribute(name) for name in ("stage_class", "queue_owner", "simple_bucket")},
         stage_label=_stage_attribute("label"),
         bucket_label=lookup("app_bucket", APP_BUCKETS),
@@ -273,4 +287,5 @@ def customer_journey(spark: SparkSession, data_dir: str, today: date = config.SN
 
     Bad records are flagged, never dropped or corrected. The published view has further columns for drilling down.
     """
-    return publish(journey_rows(Snapshot(spark, data_dir, today)), "customer_journey").selectExpr(*JOURNEY_COLUMNS)
+    journey = journey_rows(Snapshot(spark, data_dir, today), _staged_if_read)
+    return publish(journey, "customer_journey").selectExpr(*JOURNEY_COLUMNS)

@@ -31,7 +31,7 @@ from trowel.periods import WEEKS_IN_MONTH, month_start, reporting_periods
 from trowel.plans.core.hierarchy import UNIT, in_scope, units_with_region
 from trowel.plans.core.labour import weekly_labour
 from trowel.plans.core.targets import monthly_targets
-from trowel.plans.scorecard.events import PLANNING_RULES, SCORECARD_RULES, Rules, weekly_events
+from trowel.plans.scorecard.events import FUNNEL, PLANNING_RULES, SCORECARD_RULES, Rules, weekly_events
 from trowel.plans.scorecard.grid import Grid
 from trowel.session import in_small_tasks, job_folder, temporary_folder
 from trowel.sources.editions import Editions
@@ -57,16 +57,27 @@ _WEEKLY_TARGETS = {
     "monthly_standard": "min_build_productivity",
 }
 _PERSON_LINES, _COUNTRY_LINES = ("work_lines", "pay_lines", "pay"), ("lines", "approved")
+# Beside the funnel, the events that feed a unit's measures. Each needs another table, or many weeks of each contract.
+_COSTLY_EVENTS = ("backlog", "checked", "cashed")
 
 
 @dataclass(frozen=True)
 class WeeklyFacts:
-    """The facts of ``grid`` under ``rules``. With ``spans``, they are repeated for each of those shorter grids."""
+    """The facts of ``grid`` under ``rules``. With ``spans``, they are repeated for each of those shorter grids.
+
+    With ``unit_rows``, the units' flows are planned there, apart from the ``rows`` that people are counted from.
+    """
 
     grid: Grid
     rules: Rules
     rows: DataFrame
     spans: tuple[Grid, ...] = ()
+    unit_rows: DataFrame | None = None
+
+    @property
+    def in_parts(self) -> bool:
+        """Whether figures should be planned in parts too, so that a reader pays only for those that it asks for."""
+        return self.unit_rows is not None
 
     @property
     def flows(self) -> list[str]:
@@ -85,7 +96,7 @@ class WeeklyFacts:
         return f"get({constant(firsts, 'array<int>')}, span)" if firsts else str(self.grid.first_week.index)
 
     def of(self, *grains: str) -> DataFrame:
-        rows = self.rows.where(one_of("grain", grains))
+        rows = self.unit_rows if self.in_parts and grains == ("unit",) else self.rows.where(one_of("grain", grains))
         if not self.spans:
             return rows
         covered = [set(span.weeks) for span in self.spans]
@@ -101,10 +112,30 @@ FactSource = Callable[[Grid, Rules], WeeklyFacts]
 
 
 def live_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
-    """The facts as a plan over the sources, for views that must stay current and jobs that read each grain once."""
+    """The facts as a plan over the sources, for calls that must stay current and jobs that read each grain once."""
     return WeeklyFacts(grid, rules, _weekly_rows(grid, [rules]))
 
 
+def facts_in_parts(grid: Grid, rules: Rules) -> WeeklyFacts:
+    """The same as ``live_facts``, for views, which are worked out again by each reader for the columns that it wants.
+
+    Spark cannot leave a source out of one aggregation of all. It does drop a left join to an aggregate of the join's
+    keys if none of its columns is read, so each kind of flow is joined to the units' weeks in that way.
+    """
+
+    def having(*topics: str) -> Rules:
+        return rules.only(*(topic for topic in rules.topics if topic in topics))
+
+    units, unit_week = _weekly_rows(grid, [having("region")]), [*UNIT, "week"]
+    for part in (having(*FUNNEL), *map(having, _COSTLY_EVENTS)):
+        if measures := _flow_measures([part], grid.snapshot.today):
+            flows = weekly_events(grid, part).groupBy(*unit_week).agg(*named(**measures))
+            counts = [name for name, data_type in flows.dtypes if name in measures and data_type == "bigint"]
+            units = zero_filled(units.join(flows, unit_week, "left"), counts)
+    people = _weekly_rows(grid, [having(*FUNNEL, "onsite", "labour")])
+    return WeeklyFacts(grid, rules, people, unit_rows=_by_unit(units))
+
+
 def fresh_facts(grid: Grid, rules: Rules) -> WeeklyFacts:
     """The facts as the sources are now, stored until the application ends.
 

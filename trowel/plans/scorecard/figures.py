@@ -15,7 +15,7 @@ from trowel.functions.numbers import at_least_zero, exact, ratio
 from trowel.operators.reshape import as_report, derive, fan_out, stack
 from trowel.periods import WEEKS_IN_MONTH
 from trowel.plans.core.budgets import budget_entries
-from trowel.plans.core.hierarchy import OWN_PLACE, WIDER_PLACES, in_scope
+from trowel.plans.core.hierarchy import OWN_PLACE, PLACE, WIDER_PLACES, in_scope, spread_to_places
 from trowel.plans.scorecard.events import FUNNEL, SCORECARD_RULES, STOCKS
 from trowel.plans.scorecard.facts import WeeklyFacts, fresh_facts, live_facts
 from trowel.plans.scorecard.grid import PLACE_ATTRIBUTES, PLACE_PERIOD, TERRITORY_ATTRIBUTES, Grid
@@ -76,15 +76,19 @@ def _weekly_mean(level: str) -> str:
     return f"({exact(f'sum({level})')} / TINYINT(nullif(count({level}), 0)))"
 
 
+def _period_flows(facts: WeeklyFacts) -> dict[str, str]:
+    """Aggregates from weeks to periods."""
+    return sums(facts.flows) | {name: sum_where(name, "is_last_week") for name in _STOCK_COLUMNS & set(facts.flows)}
+
+
 def _unit_periods(facts: WeeklyFacts) -> DataFrame:
     """Each known unit's flows and needs per period. Volumes add up; the people needed are a level and are averaged."""
-    flows = sums(facts.flows) | {name: sum_where(name, "is_last_week") for name in _STOCK_COLUMNS & set(facts.flows)}
     return (
         facts.grid.over_periods(derive(facts.of("unit"), **OWN_PLACE))
         .groupBy(*facts.keys, *PLACE_PERIOD, "unit", "district", "manager", "region")
         .agg(
             *named(
-                **flows,
+                **_period_flows(facts),
                 build_target=_volume("build_target"),
                 sqme_target=_volume("sqme_target"),
                 min_masons=_weekly_mean("masons_needed"),
@@ -95,20 +99,41 @@ def _unit_periods(facts: WeeklyFacts) -> DataFrame:
     )
 
 
+def _place_flows(facts: WeeklyFacts) -> DataFrame:
+    """Every place and period with its attributes and flows, which can be added up by place while they are weekly."""
+    weeks = (
+        spread_to_places(facts.of("unit"))
+        .groupBy(*facts.keys, *PLACE, "week", *named(**TERRITORY_ATTRIBUTES))
+        .agg(*named(**PLACE_ATTRIBUTES, **sums(facts.flows)))
+    )
+    # With a place's weeks together, their repeats are added up inside the task that made them.
+    return (
+        facts.grid.over_periods(weeks.hint("rebalance", *PLACE))
+        .groupBy(*facts.keys, *PLACE_PERIOD, *TERRITORY_ATTRIBUTES, *PLACE_ATTRIBUTES)
+        .agg(*named(**{name: f"coalesce({total}, 0)" for name, total in _period_flows(facts).items()}))
+    )
+
+
 def place_figures(facts: WeeklyFacts, *others: DataFrame) -> DataFrame:
     """Every place and period, described, with its flows and targets; with labour, also its headcounts and shortfalls.
 
     Flows, targets and gaps are carried up from unit rows to the wider places, while every row keeps its own headcounts.
     One aggregation does both. ``others`` are further figures to be summed by place and period, and null where absent.
+
+    Of facts in parts the flows are added up on their own, so that Spark can leave out the rest if it is not read.
     """
-    keys, rows = [*facts.keys, *PLACE_PERIOD], _unit_periods(facts)
-    totals = {**PLACE_ATTRIBUTES, **{name: f"coalesce(sum({name}), 0)" for name in facts.flows}, **_TARGETS}
+    keys, rows, totals = [*facts.keys, *PLACE_PERIOD], _unit_periods(facts), dict(_TARGETS)
     if "labour" in facts.rules.topics:
         # A reader's filter on the keys passes through a left join to both its sides; a full join would stop it.
         rows = derive(headcounts(facts).join(rows, keys, "left"), own_level="level", **_GAPS)
         totals |= {name: total_where(name, "level = own_level") for name in HEADCOUNTS} | _SHORTFALLS | _HIRES
     places = fan_out(rows, ["* EXCEPT (level, name)"], [{"level": "level", "name": "name"}, *WIDER_PLACES])
-    figures = places.where("name IS NOT NULL").groupBy(*keys, *named(**TERRITORY_ATTRIBUTES)).agg(*named(**totals))
+    places = places.where("name IS NOT NULL")
+    if facts.in_parts:
+        figures = _place_flows(facts).join(places.groupBy(*keys).agg(*named(**totals)), keys, "left")
+    else:
+        totals = {**PLACE_ATTRIBUTES, **{name: f"coalesce(sum({name}), 0)" for name in facts.flows}, **totals}
+        figures = places.groupBy(*keys, *named(**TERRITORY_ATTRIBUTES)).agg(*named(**totals))
     if others:
         further = sums(name for other in others for name in other.columns if name not in keys)
         figures = figures.join(stack(*others).groupBy(*keys).agg(*named(**further)), keys, "left")

@@ -47,6 +47,7 @@ def sheet_template(snapshot: Snapshot, level: str, name: str, last_day: str) ->
     first = f"coalesce({month_of(f'date_sub({last_day}, {config.WEEKLY_LOOKBACK_DAYS})')}, {earliest})"
     last = f"least({last_day}, {today})"
     spellings = subtotals_sql(snapshot, first, last, {"typed_name": "mason"}, {"last_seen": "max(day)"})
+    # Names are joined as ``attach`` would: a hot mason can be split, and they are not looked up unless they are read.
     text = f"""
         WITH names AS (
             SELECT mason_id AS named_mason, {latest("typed_name", "last_seen")} AS latest_name
@@ -67,7 +68,8 @@ def sheet_template(snapshot: Snapshot, level: str, name: str, last_day: str) ->
             {wednesdays("week_start", "week_end")} AS wednesdays,
             {CURRENCY} AS currency,
             DOUBLE({WEEKLY_BAR}) AS weekly_threshold
-        FROM ({_weeks_sql(snapshot, first, last)}) LEFT JOIN names ON mason_id <=> named_mason
+        FROM ({_weeks_sql(snapshot, first, last)})
+        LEFT JOIN names ON mason_id <=> named_mason AND mason_id = named_mason
         WHERE ({level} IS NULL OR level = {level}) AND ({name} IS NULL OR name = {name})
     """
     return Template(snapshot, text, _RELATIONS)
