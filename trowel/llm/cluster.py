@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import json
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -35,6 +37,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLAB_VALUES = 1 << 13
 _TASKS_PER_SUBTOTAL = 1024
 _shipped: WeakSet[SparkContext] = WeakSet()
+# Only the GNU C library has this function.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -99,8 +103,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        with _returning_memory():
+            for columns in function(batches):
+                yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 
@@ -113,7 +118,8 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(function(tuple(part.as_py() for part in key), rows), arrow_schema)
+        with _returning_memory():
+            return pa.Table.from_pylist(function(tuple(part.as_py() for part in key), rows), arrow_schema)
 
     return df.groupBy(*keys).applyInArrow(run, schema)
 
@@ -131,9 +137,10 @@ def per_text(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in map(pa.concat_arrays, gathered(batches, at_once)):
-            for part in byte_slices(texts, at_once):
-                yield pa.RecordBatch.from_pydict(function(texts[part]), arrow_schema).to_struct_array()
+        with _returning_memory():
+            for texts in map(pa.concat_arrays, gathered(batches, at_once)):
+                for part in byte_slices(texts, at_once):
+                    yield pa.RecordBatch.from_pydict(function(texts[part]), arrow_schema).to_struct_array()
 
     return F.arrow_udf(run, fields)(text)
 
@@ -171,6 +178,26 @@ def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None],
     return total
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Give a worker's freed memory back to the system: first what the job before held, then what this work used.
+
+    Spark reuses its Python workers. Arrow and the C library each keep what was freed for themselves, so a worker would
+    stay as large as the greatest needs of all its jobs together.
+    """
+    _release_freed()
+    try:
+        yield
+    finally:
+        _release_freed()
+
+
+def _release_freed() -> None:
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
+
+
 def _in_hadoop(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

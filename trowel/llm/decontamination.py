@@ -13,7 +13,8 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,20 @@ class _Shard:
             yield from zip(*(column[best].tolist() for column in (*keys, cosine)))
 
 
+@dataclass(frozen=True)
+class _Index:
+    """All shards of a benchmark, to broadcast. A worker keeps the first ones until it turns to other work."""
+
+    uris: Sequence[str]
+
+    @cached_property
+    def _held(self) -> list[_Shard]:
+        return list(map(_read_shard, self.uris[:_SHARDS_HELD]))
+
+    def shards(self) -> Iterator[_Shard]:
+        return chain(self._held, map(_read_shard, self.uris[_SHARDS_HELD:]))
+
+
 def _write_shard(uri: str, items: pa.Table, space: LatentSpace) -> None:
     ids, texts, answers = (items[name].combine_chunks() for name in ("item_id", "text", "answer"))
     words, content = tokens_of(texts), io.BytesIO()
@@ -143,7 +158,6 @@ def _write_shard(uri: str, items: pa.Table, space: LatentSpace) -> None:
         stream.write(content.getvalue())
 
 
-@lru_cache(maxsize=_SHARDS_HELD)
 def _read_shard(uri: str) -> _Shard:
     with open_file(uri) as stream:
         arrays = np.load(io.BytesIO(stream.read()))
@@ -182,12 +196,13 @@ def _matches(
 
 def _search(corpus: DataFrame, space: Broadcast, shards: Sequence[str], rules: LeakRules) -> DataFrame:
     at_once = _SEARCHED_BYTES if len(shards) > _SHARDS_HELD else SLICE_BYTES
+    index = corpus.sparkSession.sparkContext.broadcast(_Index(shards))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for some in gathered(batches, at_once):
             slices = (batch[part] for batch in some for part in byte_slices(batch["text"]))
             cut = [(rows["document"], words := tokens_of(rows["text"]), Passages(words)) for rows in slices]
-            for shard in map(_read_shard, shards):
+            for shard in index.value.shards():
                 for texts in cut:
                     yield from shard.search(space.value, rules, *texts)
 

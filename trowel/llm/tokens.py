@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, filterfalse, islice
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -35,18 +36,29 @@ class Encoder:
     """Encodes documents in tasks. The tokenizer file is read once and broadcast, so executors need no copy of it."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int = END_ID):
-        self._definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._definition = spark.sparkContext.broadcast(_Definition(Path(tokenizer_path).read_text(encoding="utf-8")))
         self._end_id = end_id
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For a few rows at a time: the rows, the ids of their ``text`` with an end id after each, and the offsets."""
-        tokenizer = _load(self._definition.value)
+        tokenizer = self._definition.value.tokenizer
         for batch in batches:
             for part in byte_slices(batch["text"]):
                 ids, offsets = tokenizer.encode(batch["text"][part])
                 yield batch[part], np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
+@dataclass(frozen=True)
+class _Definition:
+    """A tokenizer file to broadcast. A worker keeps its tokenizer and learned words until it turns to other work."""
+
+    content: str
+
+    @cached_property
+    def tokenizer(self) -> _TextTokenizer | _WordTokenizer:
+        return _load(self.content)
+
+
 class _TextTokenizer:
     """Hands each text to the library as it is."""
 
@@ -115,7 +127,6 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     return np.array(encoding.ids, ID_TYPE)
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> _TextTokenizer | _WordTokenizer:
     """Word by word, if that gives the same ids for a text that tries each shortcut and for every added token."""
     # Spark already runs a task on every core.
